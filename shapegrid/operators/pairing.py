@@ -1,0 +1,246 @@
+"""Bringing series together for comparison, in tasks of bounded size.
+
+There are two ways to do it.
+
+* A query batch that fits the broadcast budget visits the collection where it lies: one scan, and
+  no shuffle of the collection.
+* Otherwise both sides get *meeting keys*, such that any pair of interest has the same key at some
+  position, and are shuffled by them. Rare keys share a bin; a crowded bin is cut into slices, and
+  each pair of slices is a *tile* of its own. A pair is open only at the first position where its
+  keys agree, so it is seen exactly once however many keys it shares.
+
+Either way a ``reduce`` function turns each :class:`Comparison` into the few rows worth keeping.
+"""
+
+from __future__ import annotations
+
+import itertools
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from shapegrid.functions.arrow import chunks, fields, to_matrix
+from shapegrid.functions.blocks import Block, Comparison, Side
+from shapegrid.model import GridModel
+from shapegrid.operators.sketching import with_buckets
+from shapegrid.operators.skew import crowded_keys, with_slices
+from shapegrid.runtime import Limits, collect_if_small, materialize
+
+_LEFT_ROWS_PER_STEP = 256
+_BIN_ROWS = 384
+_BIN = ("band", "bin")
+
+# Shuffling one series costs about as much as comparing this many pairs.
+_PAIRS_PER_SHUFFLED_ROW = 1000
+_MAX_BANDS = 64
+
+
+@dataclass(frozen=True)
+class PairJob:
+    """What to do with series that meet: ``reduce`` yields tables of ``schema``."""
+
+    reduce: Callable[[Comparison], Iterable[pa.Table]]
+    schema: str
+    left: Side
+    right: Side
+    model: GridModel | None = None
+    skip_flat: bool = False
+    reach: int = 0
+
+    def read(self, rows: pa.Table, side: Side) -> Block:
+        return Block.read(rows, side, self.model, self.skip_flat)
+
+    def run(
+        self, left: Block, right: Block, open_pairs: Callable[[np.ndarray], np.ndarray] | None = None
+    ) -> Iterator[pa.RecordBatch]:
+        """Reduce two blocks, a few left rows at a time. ``open_pairs`` gives those rows' open pairs."""
+        for start in range(0, len(left) if len(right) else 0, _LEFT_ROWS_PER_STEP):
+            step = np.arange(start, min(start + _LEFT_ROWS_PER_STEP, len(left)))
+            mask = open_pairs(step) if open_pairs else np.ones((len(step), len(right)), dtype=bool)
+            met = np.flatnonzero(mask.any(axis=0))
+            if len(met):
+                mask = mask if len(met) == len(right) else mask.take(met, axis=1)
+                for rows in self.reduce(Comparison(left.take(step), right.take(met), mask, self.model, self.reach)):
+                    yield from rows.to_batches()
+
+
+def match_schema(left: DataFrame, left_side: Side, right: DataFrame, right_side: Side, voting: bool) -> str:
+    """The schema of :meth:`Comparison.matches`."""
+    sides = [*fields(left, left_side.columns), *fields(right, right_side.columns, right_side.prefix)]
+    return ", ".join([*sides, *(["votes bigint"] if voting else []), "distance double", "correlation double"])
+
+
+def compare_with_queries(
+    queries: DataFrame, series: DataFrame, length: int, job: PairJob, min_votes: int = 0
+) -> DataFrame:
+    """Run ``job`` with queries on the left and series on the right.
+
+    Pairs with fewer than ``min_votes`` votes may be left out. A repeated series row may be seen
+    once per scanned chunk, so the job must tolerate that or be given distinct rows.
+    """
+    queries, series = _needed(queries, job.left, job.model), _needed(series, job.right, job.model)
+    held = collect_if_small(queries, row_bytes=8 * length * (1 + len(job.left.carry)) + 256)
+    if held is None:
+        return _shuffle_queries(queries, series, job, 0 if job.reach else min_votes)
+    shared = series.sparkSession.sparkContext.broadcast(held)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if shared.value.num_rows:
+            left = job.read(shared.value, job.left)
+            for rows in chunks(batches):
+                yield from job.run(left, job.read(rows, job.right))
+
+    return (series if held.num_rows else series.limit(0)).mapInArrow(scan, job.schema)
+
+
+def compare_across(left: DataFrame, right: DataFrame, rows: int, job: PairJob) -> DataFrame:
+    """Run ``job`` on the pairs of a left and a right row whose ``meeting_keys`` agree somewhere.
+
+    Both frames are read twice. ``rows`` is about the size of the larger one.
+    """
+    capacity = Limits.of(left.sparkSession).tile_rows
+    left, right = _binned(left, job.left.columns, rows), _binned(right, job.right.columns, rows)
+    crowded_left = crowded_keys(left, _BIN, capacity, "left_slices")
+    crowded_right = crowded_keys(right, _BIN, capacity, "right_slices")
+
+    def tiled(binned: DataFrame, side: Side, own: str, other: str):
+        sliced = with_slices(with_slices(binned, crowded_left, _BIN, "left_slices"), crowded_right, _BIN, "right_slices")
+        # Fresh names keep the two sides apart when both come from one frame.
+        return sliced.selectExpr(
+            *(f"`{name}` AS `{name}`" for name in binned.columns),
+            f"pmod(hash({', '.join(side.key)}), {own}_slices) AS {own}_slice",
+            f"explode(sequence(0, {other}_slices - 1)) AS {other}_slice",
+        ).groupBy(*_BIN, "left_slice", "right_slice")
+
+    no_rows = _arrow_schema(job.schema).empty_table()
+
+    def tile(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        if not (left_rows.num_rows and right_rows.num_rows):
+            return no_rows
+        mine, theirs = job.read(left_rows, job.left), job.read(right_rows, job.right)
+        found = list(job.run(mine, theirs, _first_meeting(mine, theirs, left_rows["band"][0].as_py())))
+        return pa.Table.from_batches(found).cast(no_rows.schema) if found else no_rows
+
+    tiles = tiled(left, job.left, "left", "right").cogroup(tiled(right, job.right, "right", "left"))
+    return tiles.applyInArrow(tile, job.schema)
+
+
+def compare_within(series: DataFrame, rows: int, job: PairJob, both_orders: bool) -> DataFrame:
+    """Run ``job`` on the pairs of different series whose ``meeting_keys`` agree somewhere.
+
+    A pair comes with its lower key on the left, and the other way round too if ``both_orders``.
+    The frame, of about ``rows`` distinct series, is read twice.
+    """
+    binned = _binned(series, [*job.left.columns, *job.right.columns], rows)
+    crowded = crowded_keys(binned, _BIN, Limits.of(series.sparkSession).tile_rows)
+    sliced = with_slices(binned, crowded, _BIN).selectExpr(
+        "*", f"pmod(hash({', '.join(job.right.key)}), slices) AS slice", "explode(sequence(0, slices - 1)) AS partner"
+    )
+    tiles = sliced.selectExpr("*", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
+    schema = _arrow_schema(job.schema)
+
+    def tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        band, _, low, high = (part.as_py() for part in key)
+        block = job.read(pa.Table.from_batches(batches), job.right)
+        slices = block.column("slice")
+        for left_slice, right_slice in sorted({(low, high), (high, low)}):
+            i, j = np.flatnonzero(slices == left_slice), np.flatnonzero(slices == right_slice)
+            yield from (found.cast(schema) for found in _compare_slices(job, block, i, j, band, both_orders))
+
+    return tiles.drop("slices", "partner").groupBy(*_BIN, "low", "high").applyInArrow(tile, job.schema)
+
+
+def vote_bands(model: GridModel, min_votes: int, rows: int) -> list[list[int]]:
+    """Sets of grids such that a pair with ``min_votes`` votes agrees in every grid of at least one.
+
+    Such a pair disagrees in at most ``m`` grids, so of ``m + r`` groups of grids at least ``r`` are
+    untouched. A larger ``r`` makes more copies of each series but far fewer chance meetings; it is
+    chosen for a collection of ``rows`` series.
+    """
+    grids = model.spec.grids
+    misses = grids - min_votes
+    # Projections of real series are correlated, so cells collide more often than their number suggests.
+    chance = model.cells_per_grid**-0.85
+
+    def bands(intact: int) -> list[list[int]]:
+        groups = np.array_split(np.arange(grids), misses + intact)
+        return [np.concatenate(chosen).tolist() for chosen in itertools.combinations(groups, intact)]
+
+    choices = [bands(r) for r in range(1, min_votes + 1) if r == 1 or math.comb(misses + r, r) <= _MAX_BANDS]
+    return min(choices, key=lambda choice: sum(_PAIRS_PER_SHUFFLED_ROW + rows * chance ** len(band) for band in choice))
+
+
+def with_band_keys(series: DataFrame, model: GridModel, bands: list[list[int]], within: Sequence[str] = ()) -> DataFrame:
+    """Add one meeting key per band, from the series' ``buckets`` in it and the ``within`` columns."""
+    dim = model.spec.grid_dim
+    keys = [
+        f"xxhash64({', '.join([*within, *(f'slice(buckets, {grid * dim + 1}, {dim})' for grid in band)])})"
+        for band in bands
+    ]
+    return series.withColumn("meeting_keys", F.expr(f"array({', '.join(keys)})"))
+
+
+def placed_once(series: DataFrame, side: Side, model: GridModel, skip_flat: bool) -> DataFrame:
+    """Each series once, with its ``buckets``, materialised for the passes of a tiled comparison."""
+    columns = list(dict.fromkeys([*side.columns, "points"]))
+    placed = with_buckets(series.select(*columns).dropDuplicates(list(side.key)), model, keep=columns)
+    return materialize(placed.where("NOT flat") if skip_flat else placed)
+
+
+def _shuffle_queries(queries: DataFrame, series: DataFrame, job: PairJob, min_votes: int) -> DataFrame:
+    sides = [(queries, job.left), (series, job.right)]
+    if min_votes:
+        frames = [placed_once(frame, side, job.model, job.skip_flat) for frame, side in sides]
+        sizes = [frame.count() for frame in frames]
+        bands = vote_bands(job.model, min_votes, min(sizes))
+        keyed = [with_band_keys(frame, job.model, bands) for frame in frames]
+    else:
+        frames = [materialize(frame.dropDuplicates(list(side.key))) for frame, side in sides]
+        sizes = [frame.count() for frame in frames]
+        keyed = [frame.selectExpr("*", "array(0L) AS meeting_keys") for frame in frames]
+    return compare_across(*keyed, max(sizes), job)
+
+
+def _needed(frame: DataFrame, side: Side, model: GridModel | None) -> DataFrame:
+    stored = ["buckets"] if model is not None and "buckets" in frame.columns else []
+    return frame.selectExpr(*dict.fromkeys([*side.columns, "points", *stored]))
+
+
+def _binned(series: DataFrame, keep: Sequence[str], rows: int) -> DataFrame:
+    columns = dict.fromkeys([*keep, "points", "meeting_keys"])
+    bins = rows // _BIN_ROWS + 1
+    per_band = series.selectExpr(*columns, "posexplode(meeting_keys) AS (band, meeting_key)")
+    return per_band.selectExpr(*columns, "band", f"pmod(meeting_key, {bins}) AS bin")
+
+
+def _first_meeting(left: Block, right: Block, band: int) -> Callable[[np.ndarray], np.ndarray]:
+    """For some left rows, the pairs whose keys agree at ``band`` and at no earlier position."""
+    mine, theirs = (np.ascontiguousarray(to_matrix(block.rows["meeting_keys"], np.int64).T) for block in (left, right))
+
+    def open_pairs(step: np.ndarray) -> np.ndarray:
+        mask = mine[band, step, None] == theirs[band]
+        for earlier in range(band):
+            mask &= mine[earlier, step, None] != theirs[earlier]
+        return mask
+
+    return open_pairs
+
+
+def _compare_slices(
+    job: PairJob, block: Block, i: np.ndarray, j: np.ndarray, band: int, both_orders: bool
+) -> Iterator[pa.RecordBatch]:
+    left, right = replace(block.take(i), side=job.left), block.take(j)
+    meeting = _first_meeting(left, right, band)
+    in_order = np.not_equal if both_orders else np.less
+    return job.run(left, right, lambda step: meeting(step) & in_order(i[step, None], j))
+
+
+def _arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
