@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,12 +26,25 @@ SERIES_PER_PIVOT = 256
 
 _FIRST_LISTS = 3
 _AUDITED_SERIES = 1024
-_FIRST_SUSPECTS = 2048
 # Suspects are checked against growing shares of the collection, and most drop out after the first.
 _SIXTEENTHS = (0, 1, 4, 16)
 
 
-def knn_graph(series: DataFrame, length: int, k: int = 10, recall: float = 0.87, seed: int = 42) -> DataFrame:
+class _Listing(NamedTuple):
+    length: int
+    lists: int
+    series_per_pivot: int
+    seed: int
+
+
+def knn_graph(
+    series: DataFrame,
+    length: int,
+    k: int = 10,
+    recall: float = 0.87,
+    seed: int = 42,
+    series_per_pivot: int = SERIES_PER_PIVOT,
+) -> DataFrame:
     """``series_id, rank, neighbor_id, distance``: about the ``k`` nearest others of each non-flat series.
 
     Distances are exact. Recall is measured on a sample of the series against an exact scan, and the
@@ -48,7 +62,7 @@ def knn_graph(series: DataFrame, length: int, k: int = 10, recall: float = 0.87,
         return materialize(exact.groupBy("series_id").agg(F.expr("max(distance) AS radius"), F.expr("count(*) AS due")))
 
     def attempt(lists: int) -> DataFrame:
-        return materialize(_listed_neighbours(shapes, count, length, k, lists, seed))
+        return materialize(_listed_neighbours(shapes, count, k, _Listing(length, lists, series_per_pivot, seed)))
 
     lists = _FIRST_LISTS
     graph, radii = concurrently(spark, [lambda: attempt(lists), true_radii])
@@ -67,7 +81,14 @@ def knn_graph(series: DataFrame, length: int, k: int = 10, recall: float = 0.87,
     return others.where(f"rank <= {k}")
 
 
-def discords(series: DataFrame, length: int, k: int = 10, seed: int = 42, first_suspects: int = _FIRST_SUSPECTS) -> DataFrame:
+def discords(
+    series: DataFrame,
+    length: int,
+    k: int = 10,
+    seed: int = 42,
+    first_suspects: int = 2048,
+    series_per_pivot: int = SERIES_PER_PIVOT,
+) -> DataFrame:
     """``rank, series_id, neighbor_id, distance``: exactly the ``k`` non-flat series farthest from all others.
 
     The nearest series on a shared list bounds each series' true distance from above. Those with the
@@ -75,7 +96,8 @@ def discords(series: DataFrame, length: int, k: int = 10, seed: int = 42, first_
     the bar is then compared with more and more of the collection until it drops below or is exact.
     """
     shapes = materialize(CopyGroups(series, skip_flat=True).representatives(k + 1))
-    listed = _listed_neighbours(shapes, shapes.count(), length, 1, 1, seed).select("series_id", "neighbor_id", "distance")
+    listed = _listed_neighbours(shapes, shapes.count(), 1, _Listing(length, 1, series_per_pivot, seed))
+    listed = listed.select("series_id", "neighbor_id", "distance")
     bounded = materialize(shapes.join(listed, "series_id", "left").fillna({"distance": float("inf")}))
     farthest_first = [F.desc("distance"), "series_id"]
 
@@ -119,9 +141,9 @@ def _recall(graph: DataFrame, radii: DataFrame) -> float:
     return hits.agg(F.expr("coalesce(sum(hits) / sum(due), 1D)")).first()[0]
 
 
-def _listed_neighbours(shapes: DataFrame, count: int, length: int, k: int, lists: int, seed: int) -> DataFrame:
-    """Each series' ``k`` nearest among those that share one of its ``lists`` pivot lists."""
-    members = _enlist(shapes, shapes, count, length, lists, seed)
+def _listed_neighbours(shapes: DataFrame, count: int, k: int, listing: _Listing) -> DataFrame:
+    """Each series' ``k`` nearest among those that share one of its pivot lists."""
+    members = _enlist(shapes, shapes, count, listing)
     left, right = Side(["series_id", "pivot_id"], ["fingerprint"]), Side(["series_id", "pivot_id"], prefix="other_")
 
     def reduce(pairs: Comparison) -> Iterator[pa.Table]:
@@ -129,20 +151,21 @@ def _listed_neighbours(shapes: DataFrame, count: int, length: int, k: int, lists
         yield found.rename_columns({"other_series_id": "neighbor_id"})
 
     job = PairJob(reduce, "series_id bigint, fingerprint binary, neighbor_id bigint, distance double", left, right)
-    found = compare_within(members, 8 * count * lists, job, both_orders=True)
+    found = compare_within(members, 8 * count * listing.lists, job, both_orders=True)
     return top_k(found, k, per=["series_id"], key=["neighbor_id"])
 
 
-def _enlist(rows: DataFrame, population: DataFrame, count: float, length: int, lists: int, seed: int) -> DataFrame:
+def _enlist(rows: DataFrame, population: DataFrame, count: float, listing: _Listing) -> DataFrame:
     """``rows`` once per list, with the ``pivot_id`` of each of their nearest pivots of ``population``.
 
     When there are too many pivots to compare every row with all of them, the pivots are put on lists
     of their own, one level up, and a row only considers the pivots on the lists nearest to it.
     """
-    if count <= SERIES_PER_PIVOT * (lists + 20):
+    length, lists, series_per_pivot, seed = listing
+    if count <= series_per_pivot * (lists + 20):
         return rows.selectExpr("*", "0L AS pivot_id", "array(0L) AS meeting_keys")
-    pivots = population.where(in_sample(1 / SERIES_PER_PIVOT, seed)).select("series_id", "points")
-    pivot_count = count / SERIES_PER_PIVOT
+    pivots = population.where(in_sample(1 / series_per_pivot, seed)).select("series_id", "points")
+    pivot_count = count / series_per_pivot
 
     def reduce(pairs: Comparison) -> Iterator[pa.Table]:
         flipped = Comparison(pairs.right, pairs.left, pairs.open.T.copy(), None)
@@ -153,8 +176,8 @@ def _enlist(rows: DataFrame, population: DataFrame, count: float, length: int, l
         offers = compare_with_queries(pivots, rows, length, job)
     else:
         pivots = materialize(pivots)
-        listed_pivots = _enlist(pivots, pivots, pivot_count, length, 1, seed + 1)
-        listed_rows = _enlist(rows, pivots, pivot_count, length, lists, seed + 1)
+        listed_pivots = _enlist(pivots, pivots, pivot_count, listing._replace(lists=1, seed=seed + 1))
+        listed_rows = _enlist(rows, pivots, pivot_count, listing._replace(seed=seed + 1))
         sides = [Side(["series_id", "pivot_id"], prefix=prefix) for prefix in ("pivot_", "")]
         offers = compare_across(listed_pivots, listed_rows, int(count), PairJob(reduce, job.schema, *sides))
     nearest = top_k(offers, lists, per=["series_id"], key=["pivot_series_id"])

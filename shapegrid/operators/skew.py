@@ -48,9 +48,9 @@ def join_skewed(
     crowded = crowded_keys(many if census is None else census, on, Limits.of(many.sparkSession).task_rows)
     if crowded is None:
         return many.join(few, list(on), how)
-    salted = with_slices(many, crowded, on).withColumn("salt", F.expr(f"pmod(hash({spread_by}), slices)"))
-    copied = with_slices(few, crowded, on).withColumn("salt", F.expr("explode(sequence(0, slices - 1))"))
-    return salted.drop("slices").join(copied.drop("slices"), [*on, "salt"], how).drop("salt")
+    salted = with_slices(many, crowded, on, "salts").selectExpr("*", f"pmod(hash({spread_by}), salts) AS salt")
+    copied = with_slices(few, crowded, on, "salts").selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
+    return salted.drop("salts").join(copied.drop("salts"), [*on, "salt"], how).drop("salt")
 
 
 def already_known(arrivals: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -63,5 +63,4 @@ def _text_files(tables: Tables, name: str) -> str:
 
 
 def _object_files(tables: Tables) -> str:
-    objectfile.write_records(tables.read("series_blobs"), tables.out("archives"))
-    return tables.out("archives/*.obj")
+    return objectfile.write_records(tables.read("series_blobs"), tables.out("archives"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shapegrid.functions.arrow import chunks
 from shapegrid.runtime import broadcast_if_small
-from shapegrid.sources.folders import Folder
+from shapegrid.sources.folders import Folder, file_name_of, parts_folder
 from shapegrid.sources.java_records import DamagedRecord, decode_record
 
 _KEY_CLASS = "org.apache.hadoop.io.NullWritable"
@@ -23,7 +23,6 @@ _VALUE_CLASS = "org.apache.hadoop.io.BytesWritable"
 _OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 
 _RECORDS_PER_CHUNK = 512
-_PART_BYTES = 64 << 20
 
 
 def read_objectfile(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +39,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     key_class, value_class = (spark._jvm.Class.forName(name) for name in (_KEY_CLASS, _VALUE_CLASS))
     values = spark._jsc.sequenceFile(path, key_class, value_class, spark.sparkContext.defaultParallelism).values()
     records = DataFrame(spark._jsparkSession.createDataFrame(values, value_class), spark)
-    name = F.regexp_extract(F.input_file_name(), r"([^/]+)(?:/part-[^/]*)?$", 1)
+    name = file_name_of(F.input_file_name(), is_uri=False)
     return records.select(name.alias("file_name"), F.expr("substring(bytes, 1, length) AS payload"))
 
 
@@ -56,13 +55,14 @@ def decode_records(records: DataFrame) -> DataFrame:
     return records.select("file_name", "payload").mapInArrow(task, schema)
 
 
-def write_records(records: DataFrame, path: str) -> None:
+def write_records(records: DataFrame, path: str, part_bytes: int = 64 << 20) -> str:
     """Restore object files in the new folder ``path`` from rows of ``file_name, record_no, payload``.
 
     One job writes all parts of all files, a large file in several, and they are then given their names.
+    Returns the glob that reads them all.
     """
     spark = records.sparkSession
-    sizes = records.groupBy("file_name").agg(F.expr(f"int(sum(length(payload)) div {_PART_BYTES}) + 1 AS parts"))
+    sizes = records.groupBy("file_name").agg(F.expr(f"int(sum(length(payload)) div {part_bytes}) + 1 AS parts"))
     files = dict(sorted(sizes.collect())) or {"empty.obj": 1}
     firsts = list(itertools.accumulate(files.values(), initial=0))
     layout = spark.createDataFrame(pa.table({"file_name": list(files), "parts": list(files.values()), "first": firsts[:-1]}))
@@ -74,7 +74,8 @@ def write_records(records: DataFrame, path: str) -> None:
     pairs.saveAsNewAPIHadoopFile(folder / "_parts", _OUTPUT_FORMAT, _KEY_CLASS, _VALUE_CLASS)
     for (name, parts), first in zip(files.items(), firsts, strict=False):
         for part in range(parts):
-            folder.move(f"_parts/part-r-{first + part:05d}", f"{name}/part-{part:05d}")
+            folder.move(f"_parts/part-r-{first + part:05d}", f"{parts_folder(name)}/part-{part:05d}")
+    return folder / "file_name=*"
 
 
 def _rows_of(payload: bytes) -> list[tuple]:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shapegrid.sources.folders import file_name_of
+
 # Possessive quantifiers keep matching linear, and its stack flat, on lines with thousands of values.
 _ID = r"[+-]?+[0-9]++"
 _VALUE = r"\s*+[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|NaN|Infinity)\s*+"
@@ -20,13 +22,9 @@ def read_text(spark: SparkSession, path: str, first_col: int = 1, strict: bool =
 
 
 def with_file(text: DataFrame) -> DataFrame:
-    """``file_path, file_name, line`` of Spark's text source.
-
-    A file that :func:`write_lines` wrote in several parts goes by the name of their folder.
-    """
-    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    name = F.when(folder != "", _unescape(_unescape(folder))).otherwise(_unescape(F.col("_metadata.file_name")))
-    return text.select("_metadata.file_path", name.alias("file_name"), F.col("value").alias("line"))
+    """``file_path, file_name, line`` of Spark's text source."""
+    path = F.col("_metadata.file_path")
+    return text.select(path, file_name_of(path, is_uri=True).alias("file_name"), F.col("value").alias("line"))
 
 
 def parse_lines(lines: DataFrame, first_col: int = 1, strict: bool = False) -> DataFrame:
@@ -56,7 +54,3 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def write_text(series: DataFrame, path: str) -> None:
     """Write series without null points as lines that :func:`read_text` reads back unchanged."""
     series.selectExpr("concat_ws(',', series_id, CAST(points AS ARRAY<STRING>))").write.text(path)
-
-
-def _unescape(name: Column) -> Column:
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
