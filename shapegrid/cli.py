@@ -47,7 +47,9 @@ def parse_options(arguments: Sequence[str] | None = None) -> RunOptions:
     model.add_argument("--seed", type=int, help=f"seed of matrix and sample (default {GridSpec.seed})")
 
     search = parser.add_argument_group("query processing")
-    search.add_argument("--threshold", type=float, default=0.0, help="fraction of grids in which a candidate must collide")
+    search.add_argument(
+        "--threshold", type=float, default=0.0, help="fraction of grids in which a candidate must collide"
+    )
     search.add_argument("-k", type=int, default=10, help="matches per query (default 10)")
     search.add_argument("--stats-only", action="store_true", help="count candidates instead of saving results")
 

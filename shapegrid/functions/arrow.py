@@ -26,14 +26,14 @@ def to_matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> n
     return values.to_numpy().astype(dtype, copy=False).reshape(len(column), width)
 
 
-def scatter(column: pa.ChunkedArray, field: str, width: int, dtype: type) -> np.ndarray:
-    """One matrix row per array of structs, with each struct's ``field`` at its ``pos`` and 0 elsewhere."""
+def scatter(column: pa.ChunkedArray, field: str, width: int) -> np.ndarray:
+    """One matrix row per array of structs, holding at each ``pos`` the sum of those structs' ``field``."""
     lists = column.combine_chunks()
     entries = lists.flatten()
-    matrix = np.zeros((len(lists), width), dtype)
-    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    matrix[row, entries.field("pos").to_numpy()] = entries.field(field).to_numpy()
-    return matrix
+    places = np.repeat(
+        np.arange(len(lists)) * width, lists.value_lengths().to_numpy()
+    ) + entries.field("pos").to_numpy()
+    return np.bincount(places, entries.field(field).to_numpy(), len(lists) * width).reshape(len(lists), width)
 
 
 def to_column(values: np.ndarray | pa.Array) -> pa.Array:

@@ -1,6 +1,6 @@
 """Comparing two bounded blocks of series inside one task.
 
-Spark decides which blocks meet (see ``operators.pairing``). A job then narrows a boolean matrix of
+Spark decides which blocks meet (see ``operators.scanning`` and ``operators.tiles``). A job then narrows a boolean matrix of
 pairs by votes and distance, and hands only the survivors, or a summary of them, back to Spark.
 """
 
@@ -27,16 +27,21 @@ from shapegrid.model import GridModel
 
 # Above this share of open pairs, screening all of them by a matrix product beats measuring each.
 _DENSE_SHARE = 0.02
+_GROUPS_PER_MATCH = 12
 _ROUNDING_STEP = 10.0**-DISTANCE_DECIMALS
 
 
 @dataclass(frozen=True)
 class Side:
-    """The columns of one side of a comparison, and the prefix they get in its output."""
+    """The columns of one side of a comparison and the prefix they get in its output.
+
+    A side that is ``placed`` has stored ``buckets``, which spare a scan the projection.
+    """
 
     key: Sequence[str] = ("series_id",)
     carry: Sequence[str] = ()
     prefix: str = ""
+    placed: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -145,8 +150,11 @@ class Comparison:
     def _contenders(self, mask: np.ndarray, k: int) -> np.ndarray:
         """Drop the pairs that cannot be among a left row's ``k`` nearest, even after rounding."""
         error = rough_error(self.left.z.shape[1])
-        squares = np.where(mask, self.rough_squares, np.inf)
-        kth = squares.min(axis=1) if k == 1 else np.partition(squares, k - 1, axis=1)[:, k - 1]
+        squares = self.rough_squares if mask.all() else np.where(mask, self.rough_squares, np.inf)
+        # The k-th smallest of some groups' minima is at least the k-th smallest value, and quicker to find.
+        groups = min(_GROUPS_PER_MATCH * k, len(self.right))
+        grouped = squares[:, : len(self.right) // groups * groups].reshape(len(squares), -1, groups)
+        kth = squares.min(axis=1) if k == 1 else np.partition(grouped.min(axis=1), k - 1, axis=1)[:, k - 1]
         farthest = np.square(np.sqrt(kth + error) + _ROUNDING_STEP) + error
         return mask & (squares <= farthest[:, None])
 
@@ -165,6 +173,19 @@ def count_votes(model: GridModel, left: np.ndarray, right: np.ndarray, reach: in
     return votes
 
 
+def first_meetings(left: np.ndarray, right: np.ndarray, band: int) -> np.ndarray:
+    """The pairs of rows of two key matrices that agree in column ``band`` and in no earlier column."""
+    mask = left[:, band, None] == np.ascontiguousarray(right[:, band])
+    earlier = 0
+    while earlier < band and _is_dense(mask):
+        mask &= left[:, earlier, None] != np.ascontiguousarray(right[:, earlier])
+        earlier += 1
+    if earlier < band:
+        i, j = _positions(mask)
+        mask[i, j] = (left[i, earlier:band] != right[j, earlier:band]).all(axis=1)
+    return mask
+
+
 def _is_dense(mask: np.ndarray) -> bool:
     return np.count_nonzero(mask) > _DENSE_SHARE * mask.size
 

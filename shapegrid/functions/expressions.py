@@ -1,4 +1,4 @@
-"""Spark SQL expressions over series. They all stay inside generated JVM code."""
+"""Spark SQL expressions over series."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from __future__ import annotations
 def has_no_null(points: str = "points") -> str:
     """True for an array without null elements.
 
-    Searching for an absent value gives null exactly when the array holds a null. Unlike ``exists``
-    with a lambda, these two functions are compiled, and this test runs on every scanned row.
+    This runs on every scanned row. A search for a value is false, rather than null, only if the
+    array holds no null, and is much cheaper than the lambda, which settles the remaining rows.
     """
-    return f"array_contains(array_remove({points}, 0F), 0F) IS NOT NULL"
+    return f"(array_contains({points}, -3E38F) <=> false OR NOT exists({points}, point -> point IS NULL))"
 
 
 def is_usable(length: int, points: str = "points") -> str:

@@ -24,7 +24,9 @@ def build_index(series: DataFrame, path: str, start: GridSpec | GridModel, overw
     store = _claim(series.sparkSession, path, overwrite)
     screened = screen(series, _spec_of(start).length)
     model = fit(accepted(screened), start)
-    store.commit(replace=stage_load(store, screened, model), notes={"model": model.to_dict(), "ready": True}, start_over=True)
+    store.commit(
+        replace=stage_load(store, screened, model), notes={"model": model.to_dict(), "ready": True}, start_over=True
+    )
     return GridIndex(store)
 
 
@@ -33,7 +35,10 @@ def empty_index(like: DataFrame, path: str, model: GridModel) -> GridIndex:
     if not model.fitted:
         raise ValueError("an empty index needs a fitted model")
     store = _claim(like.sparkSession, path, overwrite=False)
-    store.commit(replace=empty_load(store, screen(like, model.spec.length), model), notes={"model": model.to_dict(), "ready": True})
+    store.commit(
+        replace=empty_load(store, screen(like, model.spec.length), model),
+        notes={"model": model.to_dict(), "ready": True},
+    )
     return GridIndex(store)
 
 

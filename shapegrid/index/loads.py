@@ -45,4 +45,7 @@ def empty_load(store: Store, screened: DataFrame, model: GridModel) -> dict[str,
 
 
 def _as_tables(accepted: Part, rejected: Part) -> dict[str, Part]:
-    return {"series": accepted.drop("reason", "bad_line", "bad_record"), "quarantine": rejected.drop("buckets", "version")}
+    return {
+        "series": accepted.drop("reason", "bad_line", "bad_record"),
+        "quarantine": rejected.drop("buckets", "version"),
+    }

@@ -71,7 +71,7 @@ class GridIndex:
 
         ``carry`` names stored columns, such as ``points``, to return with each match.
         """
-        return search(self.series(), queries, Criteria.voting(self.model, threshold), k, carry=carry)
+        return search(self.series(), queries, Criteria.voting(self.model, threshold, placed=True), k, carry=carry)
 
     def candidates(self, queries: DataFrame, threshold: float) -> DataFrame:
         """``query_id, series_id, votes`` for usable queries, from the postings alone."""
@@ -107,7 +107,13 @@ class ShardedIndex:
 
     def search(self, queries: DataFrame, threshold: float, k: int = 10) -> DataFrame:
         """:meth:`GridIndex.search` with the ``shard_no`` that holds each series."""
-        return search(self._union(GridIndex.series), queries, Criteria.voting(self.model, threshold), k, carry=["shard_no"])
+        return search(
+            self._union(GridIndex.series),
+            queries,
+            Criteria.voting(self.model, threshold, placed=True),
+            k,
+            carry=["shard_no"],
+        )
 
     def _union(self, table) -> DataFrame:
         numbered = (table(shard).withColumn("shard_no", F.lit(number)) for number, shard in enumerate(self.shards))

@@ -35,7 +35,12 @@ def build_tuned_index(
     """
     collection = usable(series, length)
     best = settings_for_recall(collection, typical_queries, candidate_models(collection, length), recall, k)[0]
-    log.info("chose %s at %d votes: recall %.3f in calibration by an exact scan", best.model.spec, best.min_votes, best.recall)
+    log.info(
+        "chose %s at %d votes: recall %.3f in calibration by an exact scan",
+        best.model.spec,
+        best.min_votes,
+        best.recall,
+    )
     index = build_index(series, path, best.model)
     index.store.commit(notes={"tuning": {"min_votes": best.min_votes, "recall": best.recall, "k": k}})
     return index
@@ -45,6 +50,6 @@ def search_tuned(index: GridIndex, queries: DataFrame) -> tuple[DataFrame, int]:
     """Full lists for usable queries at the stored threshold, and how many candidates' distances that took."""
     tuning, model = index.store.notes["tuning"], index.model
     measured = queries.sparkSession.sparkContext.accumulator(0)
-    criteria = Criteria(model.spec.length, model, tuning["min_votes"])
+    criteria = Criteria(model.spec.length, model, tuning["min_votes"], placed=True)
     matches = materialize(relaxed_search(index.series(), queries, criteria, tuning["k"], measured))
     return matches, measured.value

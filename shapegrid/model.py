@@ -90,7 +90,7 @@ class GridModel:
             _check_matrix("bounds", self.bounds, (self.spec.sketch_size, self.spec.grid_size))
             if (np.diff(self.bounds, axis=1) < 0).any():
                 raise ValueError("a component's bounds must not descend")
-        if self.axis_size >= 2**31 or self.cells_per_grid >= 2**63:
+        if self.axis_size >= 2**31 or self.cells_per_grid > 2**62:
             raise ValueError("a grid has too many cells; lower grid_dim or use fewer, wider buckets")
 
     @classmethod

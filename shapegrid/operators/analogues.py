@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shapegrid.functions.expressions import all_finite
 from shapegrid.operators.search import Criteria, search
-from shapegrid.operators.sketching import with_stats, with_z
+from shapegrid.operators.sketching import points_once, with_stats, with_z
 from shapegrid.runtime import materialize
 
 
@@ -19,7 +19,7 @@ def classify(series: DataFrame, labels: DataFrame, queries: DataFrame, criteria:
     ``labels`` has one row of ``series_id, label`` per labelled series. ``support`` of the query's
     ``neighbors`` have the winning label; among tied labels, that of the nearer series wins.
     """
-    labelled = series.select("series_id", "points").dropDuplicates(["series_id"]).join(labels, "series_id")
+    labelled = points_once(series).join(labels, "series_id")
     per_label = search(labelled, queries, criteria, k, carry=["label"]).groupBy("query_id", "label")
     tally = per_label.agg(F.expr("int(count(*)) AS support"), F.expr("min(rank) AS best_rank"))
     winners = tally.groupBy("query_id").agg(
@@ -47,14 +47,18 @@ def forecast(series: DataFrame, queries: DataFrame, history: int, k: int = 10) -
         return scaled.selectExpr("query_id", "mean", "stdev", "posexplode(future) AS (step, point)")
 
     asked = split(queries, "query_id")
-    analogues = search(split(series, "series_id"), asked, Criteria(history, skip_flat=True), k, carry=["points", "future"])
+    analogues = search(
+        split(series, "series_id"), asked, Criteria(history, skip_flat=True), k, carry=["points", "future"]
+    )
     expected = future_points(analogues).groupBy("query_id", "step").agg(F.expr("avg((point - mean) / stdev) AS scaled"))
     return expected.join(future_points(asked.dropDuplicates(["query_id"])), ["query_id", "step"]).selectExpr(
         "query_id", f"step + {history} AS pos", "mean + stdev * scaled AS forecast", "point AS actual"
     )
 
 
-def refine_queries(series: DataFrame, queries: DataFrame, criteria: Criteria, passes: int = 3, k: int = 10) -> DataFrame:
+def refine_queries(
+    series: DataFrame, queries: DataFrame, criteria: Criteria, passes: int = 3, k: int = 10
+) -> DataFrame:
     """Search ``passes`` times, each time for the average of the query and its previous matches.
 
     All are normalised before they are averaged. The matches of every pass are returned, numbered

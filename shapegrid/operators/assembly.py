@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +31,10 @@ def to_series(totals: DataFrame, periods: range, id_column: str) -> DataFrame:
     """
 
     def compute(rows: pa.Table) -> Columns:
-        return {"points": scatter(rows["entries"], "total", len(periods), np.float64)}
+        return {"points": scatter(rows["entries"], "total", len(periods))}
 
     entries = F.expr(f"collect_list(struct(period - ({periods.start}) AS pos, total)) AS entries")
-    sparse = totals.groupBy(F.col("key").alias(id_column)).agg(entries)
+    sparse = totals.repartition("key").groupBy(F.col("key").alias(id_column)).agg(entries)
     return materialize(derive(sparse, compute, "points array<double>", [id_column], reads=["entries"]))
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,48 +17,51 @@ from pyspark.sql import functions as F
 
 from shapegrid.functions.arrow import Columns, derive, to_matrix
 from shapegrid.functions.numeric import znormalize
+from shapegrid.functions.packed_cells import PackedCells
 from shapegrid.model import GridModel
 from shapegrid.operators.skew import join_skewed
 from shapegrid.runtime import materialize
 
 
+def fingerprints(
+    series: DataFrame, skip_flat: bool, model: GridModel | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each usable series once, with a 128-bit ``fingerprint`` of its shape and, under a model, its packed cells."""
+    packing = None if model is None else PackedCells(model)
+
+    def compute(rows: pa.Table) -> Columns:
+        z, flat = znormalize(to_matrix(rows["points"]))
+        prints = pa.array([hashlib.blake2b(shape, digest_size=16).digest() for shape in z])
+        return {"flat": flat, "fingerprint": prints, **(packing.pack(z) if packing else {})}
+
+    added = "flat boolean, fingerprint binary" + (f", {packing.schema}" if packing else "")
+    rows = derive(series, compute, added, ["series_id", *keep])
+    return (rows.where("NOT flat") if skip_flat else rows).drop("flat").distinct()
+
+
 @dataclass(frozen=True)
 class CopyGroups:
-    """Usable series grouped by a 128-bit fingerprint of their normalised points, and by the ``by`` columns."""
-
-    series: DataFrame
-    skip_flat: bool
-    by: Sequence[str] = ()
+    """The materialised ``members`` from :func:`fingerprints`; those equal in all but their id are a group."""
 
-    @property
-    def key(self) -> list[str]:
-        return ["fingerprint", *self.by]
+    members: DataFrame
+    key: list[str]
 
-    @cached_property
-    def members(self) -> DataFrame:
-        """Each series once, without its points, beside the key of its group."""
-        return materialize(self._fingerprinted([], None).distinct())
+    @classmethod
+    def of(cls, members: DataFrame, by: Sequence[str] = ()) -> CopyGroups:
+        """``by`` names the columns that do not follow from the fingerprint."""
+        return cls(materialize(members), ["fingerprint", *by])
 
     def groups(self) -> DataFrame:
-        """Per group, its lowest ``series_id`` and its number of ``copies``."""
-        return self.members.groupBy(*self.key).agg(F.expr("min(series_id) AS series_id"), F.expr("count(*) AS copies"))
+        """The member with the lowest id of each group, and the group's number of ``copies``."""
+        shared = [name for name in self.members.columns if name != "series_id"]
+        return self.members.groupBy(*shared).agg(F.expr("min(series_id) AS series_id"), F.expr("count(*) AS copies"))
 
-    def representatives(self, count: int = 1, model: GridModel | None = None) -> DataFrame:
-        """The ``count`` lowest ids of each group, with ``points``, ``copy_no`` and, under a model, ``buckets``."""
-        number = f"dense_rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY series_id) AS copy_no"
-        numbered = self._fingerprinted(["points"], model).selectExpr("*", number)
-        return numbered.where(f"copy_no <= {count}").dropDuplicates([*self.key, "copy_no"])
+    def lowest(self, count: int) -> DataFrame:
+        """The ``count`` members with the lowest ids of each group, numbered from 1 in ``copy_no``."""
+        number = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY series_id) AS copy_no"
+        return self.members.selectExpr("*", number).where(f"copy_no <= {count}")
 
     def spread(self, per_group: DataFrame, how: str = "inner") -> DataFrame:
-        """Give every member the rows that ``per_group`` holds under its group's key."""
-        return join_skewed(self.members, per_group.drop("series_id"), self.key, "series_id", how).drop("fingerprint")
-
-    def _fingerprinted(self, carry: Sequence[str], model: GridModel | None) -> DataFrame:
-        def compute(rows: pa.Table) -> Columns:
-            z, flat = znormalize(to_matrix(rows["points"]))
-            prints = pa.array([hashlib.blake2b(shape, digest_size=16).digest() for shape in z])
-            return {"fingerprint": prints, "flat": flat} | ({} if model is None else {"buckets": model.buckets(z)})
-
-        added = "fingerprint binary, flat boolean" + ("" if model is None else ", buckets array<int>")
-        rows = derive(self.series, compute, added, keep=["series_id", *self.by, *carry])
-        return (rows.where("NOT flat") if self.skip_flat else rows).drop("flat")
+        """Give every member, as ``series_id``, the rows that ``per_group`` holds under its group's key."""
+        members = self.members.select("series_id", *self.key)
+        return join_skewed(members, per_group.drop("series_id"), self.key, "series_id", how).drop("fingerprint")

@@ -13,17 +13,21 @@ from shapegrid.functions.arrow import Columns, derive, fields, to_matrix, with_c
 from shapegrid.functions.blocks import Comparison, Side, count_votes
 from shapegrid.functions.numeric import to_distance, znormalize
 from shapegrid.model import GridModel
-from shapegrid.operators.pairing import compare_with_queries, match_schema
+from shapegrid.operators.scanning import compare_with_queries
 from shapegrid.operators.search import QUERY_SIDE, Criteria, scan_matches
+from shapegrid.operators.sketching import points_once
 from shapegrid.operators.skew import join_skewed
+from shapegrid.operators.tiles import match_schema
 from shapegrid.operators.topk import top_k
 from shapegrid.operators.voting import with_distance
-from shapegrid.runtime import materialize
+from shapegrid.runtime import materialize, small_frame
 
 
 def score_pairs(pairs: DataFrame, series: DataFrame) -> DataFrame:
     """The ``distance`` of each distinct ``left_id, right_id``; null if either names no series."""
-    return with_distance(_with_both_series(pairs, series, "left"), "left_points", "right_points", ["left_id", "right_id"])
+    return with_distance(
+        _with_both_series(pairs, series, "left"), "left_points", "right_points", ["left_id", "right_id"]
+    )
 
 
 def sketch_distortion(pairs: DataFrame, series: DataFrame, model: GridModel) -> DataFrame:
@@ -34,7 +38,9 @@ def sketch_distortion(pairs: DataFrame, series: DataFrame, model: GridModel) ->
     """
 
     def compute(rows: pa.Table) -> Columns:
-        (left, left_flat), (right, right_flat) = (znormalize(to_matrix(rows[f"{side}_points"])) for side in ("left", "right"))
+        (left, left_flat), (right, right_flat) = (
+            znormalize(to_matrix(rows[f"{side}_points"])) for side in ("left", "right")
+        )
         return {
             "flat": left_flat | right_flat,
             "distance": to_distance(np.square(left - right).sum(axis=1)),
@@ -44,7 +50,9 @@ def sketch_distortion(pairs: DataFrame, series: DataFrame, model: GridModel) ->
 
     added = "flat boolean, distance double, estimate double, votes int"
     measured = derive(_with_both_series(pairs, series, "inner"), compute, added, [], ["left_points", "right_points"])
-    banded = measured.where("NOT flat AND distance > 0").selectExpr("int(distance) AS band", "estimate / distance AS ratio", "votes")
+    banded = measured.where("NOT flat AND distance > 0").selectExpr(
+        "int(distance) AS band", "estimate / distance AS ratio", "votes"
+    )
     return banded.groupBy("band").agg(
         F.expr("count(*) AS pairs"),
         F.expr("avg(ratio) AS mean_ratio"),
@@ -87,10 +95,8 @@ def recall_curves(series: DataFrame, queries: DataFrame, models: Sequence[GridMo
     ``answered_queries``, the ``candidate_fraction`` of all pairs, and the ``recall`` of the true
     ``k`` nearest. Tasks count votes into histograms, so no pair becomes a row.
     """
-    scaffold = [
-        {"model_no": number, "votes": votes} for number, model in enumerate(models) for votes in range(model.spec.grids + 1)
-    ]
-    levels = series.sparkSession.createDataFrame(pa.Table.from_pylist(scaffold), "model_no int, votes int")
+    every_level = [(number, votes) for number, model in enumerate(models) for votes in range(model.spec.grids + 1)]
+    levels = small_frame(series.sparkSession, every_level, "model_no int, votes int")
     counts = (
         _vote_histogram(series, queries, models)
         .unionByName(_true_neighbour_votes(series, queries, models, k), allowMissingColumns=True)
@@ -129,7 +135,7 @@ def distance_quantiles(
 
     schema = ", ".join([*fields(queries, QUERY_SIDE.columns), "distance double, weight bigint"])
     job = Criteria(length).job(reduce, schema, QUERY_SIDE, Side())
-    runs = compare_with_queries(queries, _once(series), length, job)
+    runs = compare_with_queries(queries, points_once(series), length, job)
     # Distances are rounded and at most 2 * sqrt(length), so a query's window does not grow without limit.
     merged = runs.groupBy("query_id", "distance").agg(F.expr("sum(weight) AS weight"))
     running = merged.selectExpr(
@@ -142,14 +148,10 @@ def distance_quantiles(
     return wanted.where(crossing).select("query_id", "percent", "distance")
 
 
-def _once(series: DataFrame) -> DataFrame:
-    return series.select("series_id", "points").dropDuplicates(["series_id"])
-
-
 def _with_both_series(pairs: DataFrame, series: DataFrame, how: str) -> DataFrame:
     """Distinct pairs without null ids, with the points of both sides. Either side may be skewed."""
     distinct = materialize(pairs.select("left_id", "right_id").dropna().distinct())
-    points = _once(series)
+    points = points_once(series)
     left = join_skewed(distinct, points.toDF("left_id", "left_points"), ["left_id"], "right_id", how)
     return join_skewed(left, points.toDF("right_id", "right_points"), ["right_id"], "left_id", how, census=distinct)
 
@@ -166,12 +168,18 @@ def _vote_histogram(series: DataFrame, queries: DataFrame, models: Sequence[Grid
             votes = count_votes(model, model.buckets(pairs.left.z), model.buckets(pairs.right.z))
             counts = np.stack([np.bincount(row, minlength=model.spec.grids + 1) for row in votes])
             i, level = np.nonzero(counts)
-            found = {"model_no": np.full(len(i), number, np.int32), "votes": level.astype(np.int32), "pairs": counts[i, level]}
+            found = {
+                "model_no": np.full(len(i), number, np.int32),
+                "votes": level.astype(np.int32),
+                "pairs": counts[i, level],
+            }
             yield with_columns(pairs.left.output(i), found)
 
     length = models[0].spec.length
     schema = ", ".join([*fields(queries, QUERY_SIDE.columns), "model_no int, votes int, pairs bigint"])
-    partial = compare_with_queries(queries, _once(series), length, Criteria(length).job(reduce, schema, QUERY_SIDE, Side()))
+    partial = compare_with_queries(
+        queries, points_once(series), length, Criteria(length).job(reduce, schema, QUERY_SIDE, Side())
+    )
     counts = partial.groupBy("model_no", "query_id", "votes").agg(F.expr("sum(pairs) AS pairs"))
     best = "bigint(votes = max(votes) OVER (PARTITION BY model_no, query_id)) AS best"
     return counts.selectExpr("model_no", "votes", "pairs", best)

@@ -73,7 +73,9 @@ def fit_bounds(
 def _share_ends(sketches: DataFrame, count: int, last_kept: dict[int, int], model: GridModel) -> dict[int, np.ndarray]:
     """The bounds per bucket count, found together: each count and component is one group of values."""
     components, limit = model.spec.sketch_size, model.sketch_limit
-    variants = F.array(*(F.struct(F.lit(size).alias("size"), F.lit(last).alias("last")) for size, last in last_kept.items()))
+    variants = F.array(
+        *(F.struct(F.lit(size).alias("size"), F.lit(last).alias("last")) for size, last in last_kept.items())
+    )
     values = (
         sketches.select("series_id", "sketch", F.inline(variants))
         .where("series_id <= last")

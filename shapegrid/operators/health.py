@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -49,7 +50,9 @@ def bucket_drift(postings: DataFrame, spec: GridSpec, by: Sequence[str] = ()) ->
     What the fuller buckets have too much, the others lack, so empty buckets need no rows.
     """
     group = [*by, "component"]
-    counts = bucket_counts(postings, spec, by).selectExpr("*", f"sum(series) OVER (PARTITION BY {', '.join(group)}) AS total")
+    counts = bucket_counts(postings, spec, by).selectExpr(
+        "*", f"sum(series) OVER (PARTITION BY {', '.join(group)}) AS total"
+    )
     size = spec.grid_size
     return counts.groupBy(*group).agg(
         F.expr("sum(series) AS series_count"),
@@ -65,13 +68,15 @@ def audit(postings: DataFrame, collection: DataFrame, model: GridModel) -> DataF
     ``wrong_grids`` counts the grids concerned.
     """
     spec = model.spec
-    stored, due = from_postings(postings, spec).toDF("series_id", "stored"), place(collection, model).toDF("series_id", "due")
-    starts = range(1, spec.sketch_size + 1, spec.grid_dim)
-    wrong = " + ".join(
-        f"int(slice(stored, {start}, {spec.grid_dim}) IS DISTINCT FROM slice(due, {start}, {spec.grid_dim}))" for start in starts
-    )
+    stored, due = from_postings(postings, spec).toDF(
+        "series_id", "stored"
+    ), place(collection, model).toDF("series_id", "due")
+    same = [f"stored[{component}] <=> due[{component}]" for component in range(spec.sketch_size)]
+    wrong = " + ".join(f"int(NOT ({' AND '.join(cell)}))" for cell in itertools.batched(same, spec.grid_dim))
     problem = "CASE WHEN stored IS NULL THEN 'missing' WHEN due IS NULL THEN 'orphan' ELSE 'stale' END"
-    compared = stored.join(due, "series_id", "full").selectExpr("series_id", f"{problem} AS problem", f"{wrong} AS wrong_grids")
+    compared = stored.join(due, "series_id", "full").selectExpr(
+        "series_id", f"{problem} AS problem", f"{wrong} AS wrong_grids"
+    )
     return compared.where("wrong_grids > 0")
 
 

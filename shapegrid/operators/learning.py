@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shapegrid.functions.arrow import Columns, chunks, derive, to_matrix
 from shapegrid.functions.features import shape_features
 from shapegrid.functions.numeric import project, rough_squared_distances, znormalize
-from shapegrid.operators.sketching import without_flat
+from shapegrid.operators.sketching import points_once, without_flat
 from shapegrid.runtime import collect_if_small, log, materialize
 
 _SEEDING_ROWS = 4096
@@ -34,7 +34,9 @@ def sum_over(rows: DataFrame, addend: Callable[[pa.Table], np.ndarray], shape: t
         places = np.flatnonzero(total)
         yield pa.record_batch({"place": places, "total": total[places]})
 
-    sums = rows.mapInArrow(task, "place bigint, total double").groupBy("place").agg(F.expr("sum(total) AS total")).toArrow()
+    sums = rows.mapInArrow(task, "place bigint, total double").groupBy("place").agg(
+        F.expr("sum(total) AS total")
+    ).toArrow()
     total = np.zeros(shape)
     total.flat[sums["place"].to_numpy()] = sums["total"].to_numpy()
     return total
@@ -51,7 +53,7 @@ def principal_directions(series: DataFrame, length: int, count: int) -> tuple[np
         extended = _with_ones(z[~flat])
         return extended.T @ extended
 
-    totals = sum_over(_once(series).select("points"), products, (length + 1, length + 1))
+    totals = sum_over(points_once(series).select("points"), products, (length + 1, length + 1))
     if not totals[-1, -1]:
         return np.zeros((0, length)), np.zeros(0)
     averages = totals / totals[-1, -1]
@@ -69,7 +71,7 @@ def cluster(
     A centre is the average of its members. Starting centres come from a seeded sample of fixed
     size; passes over all series follow until at most ``tolerance`` of them would change cluster.
     """
-    shapes = materialize(without_flat(_once(series)))
+    shapes = materialize(without_flat(points_once(series)))
     sample = shapes.orderBy(F.xxhash64(F.lit(seed), "series_id")).limit(_SEEDING_ROWS).select("points").toArrow()
     if not sample.num_rows:
         return shapes.selectExpr("series_id", "0 AS cluster_no", "0D AS distance"), np.zeros((0, length))
@@ -100,7 +102,7 @@ class ShapeClassifier:
     @classmethod
     def train(cls, series: DataFrame, labelled: DataFrame, length: int, shrinkage: float = 0.01) -> ShapeClassifier:
         """Learn from the usable series that have a row of ``series_id, label`` in ``labelled``."""
-        examples = materialize(_once(series).join(labelled, "series_id").select("points", "label"))
+        examples = materialize(points_once(series).join(labelled, "series_id").select("points", "label"))
         width = shape_features(np.zeros((1, length))).shape[1]
         names = collect_if_small(examples.select("label").distinct(), row_bytes=8 * width + 64)
         if names is None:
@@ -140,10 +142,6 @@ def accuracy(predictions: DataFrame, labels: DataFrame) -> tuple[float | None, i
     return tuple(predictions.join(labels, "series_id").selectExpr("avg(int(predicted <=> label))", "count(*)").first())
 
 
-def _once(series: DataFrame) -> DataFrame:
-    return series.select("series_id", "points").dropDuplicates(["series_id"])
-
-
 def _with_ones(matrix: np.ndarray) -> np.ndarray:
     return np.column_stack([matrix, np.ones(len(matrix))])
 

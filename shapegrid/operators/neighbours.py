@@ -2,48 +2,91 @@
 
 Grid votes only find close pairs. Here a seeded share of the series become *pivots*, every series
 joins the lists of its nearest pivots, and series are compared with those that share a list.
+Neighbours travel as one array per series, ``nearest``, of ``distance, neighbor_id`` in ascending order.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shapegrid.functions.arrow import chunks, with_columns
 from shapegrid.functions.blocks import Comparison, Side
 from shapegrid.functions.expressions import in_sample
-from shapegrid.operators.copies import CopyGroups
-from shapegrid.operators.pairing import PairJob, compare_across, compare_with_queries, compare_within
+from shapegrid.functions.numeric import to_distance
+from shapegrid.operators.copies import CopyGroups, fingerprints
 from shapegrid.operators.search import Criteria, scan_matches
+from shapegrid.operators.sketching import points_once
+from shapegrid.operators.tiles import PairJob, compare_across, compare_within, in_bins, in_shared_bins
 from shapegrid.operators.topk import top_k
 from shapegrid.runtime import Limits, concurrently, log, materialize
 
-SERIES_PER_PIVOT = 256
+_NEAREST = "series_id bigint, nearest array<struct<distance: double, neighbor_id: bigint>>"
+_LISTED = Side(["series_id", "pivot_id"])
+_LIST_KEY = "array(xxhash64(pivot_id))"
 
-_FIRST_LISTS = 3
 _AUDITED_SERIES = 1024
 # Suspects are checked against growing shares of the collection, and most drop out after the first.
 _SIXTEENTHS = (0, 1, 4, 16)
 
 
-class _Listing(NamedTuple):
-    length: int
-    lists: int
-    series_per_pivot: int
-    seed: int
+@dataclass(frozen=True)
+class PivotLists:
+    """One series in ``series_per_pivot`` is a pivot, and every series is on the ``lists`` of that many."""
+
+    lists: int = 3
+    series_per_pivot: int = 256
+    seed: int = 1
+
+    def neighbours(self, shapes: DataFrame, count: int, k: int) -> DataFrame:
+        """The ``k`` nearest among the series that share a list, for each of ``count`` distinct series."""
+        # More bins than lists, so that a tile seldom holds two.
+        binned = in_bins(self._enlist(shapes, shapes, count), _LIST_KEY, 8 * count * self.lists)
+        return _merged(compare_within(binned, _LIST_KEY, _nearest_job(k, _LISTED), both_orders=True), k)
+
+    def _enlist(self, rows: DataFrame, population: DataFrame, count: int) -> DataFrame:
+        """``rows`` once for each ``pivot_id`` among their nearest pivots of ``population``.
+
+        When there are too many pivots to compare every row with all, the pivots are put on lists of
+        their own, one level up, and a row only considers those on the lists nearest to it.
+        """
+        capacity = Limits.of(rows.sparkSession).tile_rows
+        pivots = population.where(in_sample(1 / self.series_per_pivot, self.seed))
+        held = pivots.limit(capacity + 1).toArrow()
+        if held.num_rows > capacity:
+            nearest = self._nearest_of_many(rows, materialize(pivots), count)
+        elif held.num_rows > self.lists**2:
+            nearest = self._nearest_of_few(rows, held)
+        else:
+            return rows.selectExpr("*", "0L AS pivot_id")
+        listed = materialize(rows.join(nearest, "series_id"))
+        return listed.selectExpr("series_id", "points", "explode(nearest.neighbor_id) AS pivot_id")
+
+    def _nearest_of_few(self, rows: DataFrame, pivots: pa.Table) -> DataFrame:
+        shared, job = rows.sparkSession.sparkContext.broadcast(pivots), _nearest_job(self.lists, Side())
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            right = job.read(shared.value, job.right)
+            for chunk in chunks(batches):
+                yield from job.run(job.read(chunk, job.left), right)
+
+        return rows.mapInArrow(task, job.schema)
+
+    def _nearest_of_many(self, rows: DataFrame, pivots: DataFrame, count: int) -> DataFrame:
+        upper, pivot_count = replace(self, seed=self.seed + 1), count // self.series_per_pivot
+        sides = upper._enlist(rows, pivots, pivot_count), upper._enlist(pivots, pivots, pivot_count)
+        binned = in_shared_bins(*sides, _LIST_KEY, count)
+        return _merged(compare_across(*binned, _LIST_KEY, _nearest_job(self.lists, _LISTED)), self.lists)
 
 
 def knn_graph(
-    series: DataFrame,
-    length: int,
-    k: int = 10,
-    recall: float = 0.87,
-    seed: int = 42,
-    series_per_pivot: int = SERIES_PER_PIVOT,
+    series: DataFrame, length: int, k: int = 10, recall: float = 0.87, pivots: PivotLists = PivotLists()
 ) -> DataFrame:
     """``series_id, rank, neighbor_id, distance``: about the ``k`` nearest others of each non-flat series.
 
@@ -51,43 +94,34 @@ def knn_graph(
     number of lists per series is doubled until it reaches ``recall``. A series whose lists hold
     fewer than ``k`` others is searched exactly.
     """
-    spark = series.sparkSession
-    copies = CopyGroups(series, skip_flat=True)
-    shapes, _ = concurrently(spark, [lambda: materialize(copies.representatives(k + 1)), lambda: copies.members])
+    copies, shapes = _distinct_shapes(series, k)
     count = shapes.count()
-    audited = shapes.where(in_sample(_AUDITED_SERIES / max(count, 1), seed - 1))
-
-    def true_radii() -> DataFrame:
-        exact = _exact_neighbours(audited, shapes, length, k)
-        return materialize(exact.groupBy("series_id").agg(F.expr("max(distance) AS radius"), F.expr("count(*) AS due")))
-
-    def attempt(lists: int) -> DataFrame:
-        return materialize(_listed_neighbours(shapes, count, k, _Listing(length, lists, series_per_pivot, seed)))
-
-    lists = _FIRST_LISTS
-    graph, radii = concurrently(spark, [lambda: attempt(lists), true_radii])
-    while (reached := _recall(graph, radii)) < recall:
-        lists *= 2
-        graph = attempt(lists)
-    log.info("neighbour graph: recall %.3f on the audited series with %d lists per series", reached, lists)
-
-    short = shapes.join(graph.where(f"rank = {min(k, count - 1)}"), "series_id", "left_anti")
-    found = graph.unionByName(_exact_neighbours(short, shapes, length, k)).select("fingerprint", "neighbor_id", "distance")
-    # A group's list names its own members too; each member then leaves itself out.
-    with_own = found.union(shapes.selectExpr("fingerprint", "series_id", "0D"))
-    spread = copies.spread(top_k(with_own, k + 1, per=["fingerprint"], key=["neighbor_id"]))
-    rank = "rank - int(distance > 0 OR neighbor_id > series_id) AS rank"
-    others = spread.where("neighbor_id != series_id").selectExpr("series_id", rank, "neighbor_id", "distance")
-    return others.where(f"rank <= {k}")
+    audited = shapes.where(in_sample(_AUDITED_SERIES / max(count, 1), pivots.seed - 1))
+    graph, truth = concurrently(
+        series.sparkSession,
+        [
+            lambda: materialize(pivots.neighbours(shapes, count, k)),
+            lambda: materialize(_exact_neighbours(audited, shapes, length, k)),
+        ],
+    )
+    while (reached := _recall(graph, truth)) < recall:
+        pivots = replace(pivots, lists=2 * pivots.lists)
+        graph = materialize(pivots.neighbours(shapes, count, k))
+    log.info("neighbour graph: recall %.3f on the audited series with %d lists per series", reached, pivots.lists)
+
+    full = graph.where(f"size(nearest) = {min(k, count - 1)}")
+    if full.count() < count:
+        full = full.union(_exact_neighbours(shapes.join(full, "series_id", "left_anti"), shapes, length, k))
+    # Copies take the list of their lowest id, with that id put in and their own left out.
+    with_first = "sort_array(array_append(nearest, struct(0D AS distance, series_id AS neighbor_id))) AS nearest"
+    lists = copies.spread(copies.groups().join(full, "series_id").selectExpr("fingerprint", with_first))
+    others = f"slice(filter(nearest, other -> other.neighbor_id != series_id), 1, {k})"
+    ranked = lists.selectExpr("series_id", f"posexplode({others}) AS (pos, other)")
+    return ranked.selectExpr("series_id", "pos + 1 AS rank", "other.neighbor_id", "other.distance")
 
 
 def discords(
-    series: DataFrame,
-    length: int,
-    k: int = 10,
-    seed: int = 42,
-    first_suspects: int = 2048,
-    series_per_pivot: int = SERIES_PER_PIVOT,
+    series: DataFrame, length: int, k: int = 10, first_suspects: int = 2048, pivots: PivotLists = PivotLists(lists=1)
 ) -> DataFrame:
     """``rank, series_id, neighbor_id, distance``: exactly the ``k`` non-flat series farthest from all others.
 
@@ -95,91 +129,69 @@ def discords(
     highest bounds are measured exactly, which sets a bar; any other series whose bound still clears
     the bar is then compared with more and more of the collection until it drops below or is exact.
     """
-    shapes = materialize(CopyGroups(series, skip_flat=True).representatives(k + 1))
-    listed = _listed_neighbours(shapes, shapes.count(), 1, _Listing(length, 1, series_per_pivot, seed))
-    listed = listed.select("series_id", "neighbor_id", "distance")
-    bounded = materialize(shapes.join(listed, "series_id", "left").fillna({"distance": float("inf")}))
-    farthest_first = [F.desc("distance"), "series_id"]
-
-    first = bounded.orderBy(*farthest_first).limit(max(first_suspects, k))
-    measured = materialize(_exact_neighbours(first, shapes, length, 1).select(*listed.columns))
-    leaders = measured.orderBy(*farthest_first).limit(k).collect()
+    _, shapes = _distinct_shapes(series, k)
+    bounds = materialize(
+        shapes.select("series_id").join(pivots.neighbours(shapes, shapes.count(), 1), "series_id", "left")
+    )
+    distance = F.expr("coalesce(nearest[0].distance, double('Infinity'))")
+
+    def farthest(rows: DataFrame, limit: int) -> DataFrame:
+        return rows.orderBy(distance.desc(), "series_id").limit(limit)
+
+    first = shapes.join(F.broadcast(farthest(bounds, max(first_suspects, k))), "series_id", "left_semi")
+    measured = materialize(_exact_neighbours(first, shapes, length, 1))
+    leaders = farthest(measured, k).select(distance, "series_id").collect()
     if len(leaders) == k:
-        bar, last_id = leaders[-1].distance, leaders[-1].series_id
-        clears = (F.col("distance") > bar) | ((F.col("distance") == bar) & (F.col("series_id") < last_id))
-        suspects = bounded.where(clears).join(F.broadcast(measured), "series_id", "left_anti")
+        bar, last_id = leaders[-1]
+        clears = (distance > bar) | ((distance == bar) & (F.col("series_id") < last_id))
+        suspects = bounds.where(clears).join(F.broadcast(measured), "series_id", "left_anti")
         for start, end in itertools.pairwise(_SIXTEENTHS):
             if suspects.isEmpty():
                 break
-            share = shapes.where(f"pmod(hash(series_id), {_SIXTEENTHS[-1]}) BETWEEN {start} AND {end - 1}")
-            suspects = materialize(_tighten(suspects, share, length).where(clears))
-        else:
-            measured = measured.union(suspects.select(*listed.columns))
-    top = measured.orderBy(*farthest_first).limit(k)
-    return top.selectExpr("row_number() OVER (ORDER BY distance DESC, series_id) AS rank", *listed.columns)
-
+            share = shapes.where(f"pmod(xxhash64(series_id), {_SIXTEENTHS[-1]}) BETWEEN {start} AND {end - 1}")
+            offers = _exact_neighbours(shapes.join(suspects, "series_id", "left_semi"), share, length, 1)
+            suspects = materialize(_merged(suspects.dropna().union(offers), 1, every=suspects).where(clears))
+        measured = measured.union(suspects.dropna())
+    top = farthest(measured, k).selectExpr("series_id", "inline(nearest)")
+    rank = "row_number() OVER (ORDER BY distance DESC, series_id) AS rank"
+    return top.selectExpr(rank, "series_id", "neighbor_id", "distance")
 
-def _tighten(suspects: DataFrame, others: DataFrame, length: int) -> DataFrame:
-    """Replace each suspect's neighbour by one among ``others`` if that is nearer."""
-    offers = _exact_neighbours(suspects, others, length, 1).selectExpr("series_id", "struct(distance, neighbor_id) AS offer")
-    best = suspects.join(offers, "series_id", "left").withColumn("best", F.expr("least(offer, struct(distance, neighbor_id))"))
-    return best.select("series_id", "fingerprint", "points", "best.*")
-
-
-def _exact_neighbours(some: DataFrame, shapes: DataFrame, length: int, k: int) -> DataFrame:
-    queries = some.selectExpr("series_id AS query_id", "fingerprint", "points")
-    matches = scan_matches(shapes, queries, Criteria(length), k=k + 1, query_carry=["fingerprint"])
-    others = matches.where("series_id != query_id").selectExpr(
-        "query_id AS series_id", "fingerprint", "series_id AS neighbor_id", "distance"
-    )
-    return top_k(others, k, per=["series_id"], key=["neighbor_id"])
 
+def _distinct_shapes(series: DataFrame, k: int) -> tuple[CopyGroups, DataFrame]:
+    """The non-flat series with their points, but no more copies of one than can matter among ``k`` neighbours."""
+    copies = CopyGroups.of(fingerprints(series, skip_flat=True))
+    return copies, materialize(points_once(series).join(copies.lowest(k + 1), "series_id", "left_semi"))
 
-def _recall(graph: DataFrame, radii: DataFrame) -> float:
-    per_series = radii.join(graph, "series_id", "left").groupBy("series_id", "due")
-    hits = per_series.agg(F.expr("count_if(distance <= radius) AS hits"))
-    return hits.agg(F.expr("coalesce(sum(hits) / sum(due), 1D)")).first()[0]
 
+def _nearest_job(k: int, side: Side) -> PairJob:
+    def reduce(pairs: Comparison) -> Iterator[pa.Table]:
+        i, j, squares = pairs.measure(pairs.open, k)
+        found = pa.StructArray.from_arrays(
+            [to_distance(squares), pairs.right.column("series_id")[j]], ["distance", "neighbor_id"]
+        )
+        rows, starts = np.unique(i, return_index=True)
+        nearest = pa.ListArray.from_arrays(np.append(starts, len(i)).astype(np.int32), found)
+        yield with_columns(pairs.left.output(rows).select(["series_id"]), {"nearest": nearest})
 
-def _listed_neighbours(shapes: DataFrame, count: int, k: int, listing: _Listing) -> DataFrame:
-    """Each series' ``k`` nearest among those that share one of its pivot lists."""
-    members = _enlist(shapes, shapes, count, listing)
-    left, right = Side(["series_id", "pivot_id"], ["fingerprint"]), Side(["series_id", "pivot_id"], prefix="other_")
+    return PairJob(reduce, _NEAREST, side, side)
 
-    def reduce(pairs: Comparison) -> Iterator[pa.Table]:
-        found = pairs.matches(pairs.open, k).select(["series_id", "fingerprint", "other_series_id", "distance"])
-        yield found.rename_columns({"other_series_id": "neighbor_id"})
 
-    job = PairJob(reduce, "series_id bigint, fingerprint binary, neighbor_id bigint, distance double", left, right)
-    found = compare_within(members, 8 * count * listing.lists, job, both_orders=True)
-    return top_k(found, k, per=["series_id"], key=["neighbor_id"])
+def _merged(lists: DataFrame, k: int, every: DataFrame | None = None) -> DataFrame:
+    """One list per series from the few that its tiles gave. The series of ``every`` stay even without one."""
+    nearest = f"slice(sort_array(array_distinct(flatten(collect_list(nearest)))), 1, {k}) AS nearest"
+    merged = lists.repartition("series_id").groupBy("series_id").agg(F.expr(nearest))
+    return merged if every is None else every.select("series_id").join(merged, "series_id", "left")
 
 
-def _enlist(rows: DataFrame, population: DataFrame, count: float, listing: _Listing) -> DataFrame:
-    """``rows`` once per list, with the ``pivot_id`` of each of their nearest pivots of ``population``.
+def _exact_neighbours(some: DataFrame, shapes: DataFrame, length: int, k: int) -> DataFrame:
+    matches = scan_matches(shapes, some.withColumnRenamed("series_id", "query_id"), Criteria(length), k=k + 1)
+    nearest = F.expr("sort_array(collect_list(struct(distance, series_id AS neighbor_id)))")
+    return top_k(
+        matches.where("series_id != query_id"), k
+    ).groupBy("query_id").agg(nearest).toDF("series_id", "nearest")
 
-    When there are too many pivots to compare every row with all of them, the pivots are put on lists
-    of their own, one level up, and a row only considers the pivots on the lists nearest to it.
-    """
-    length, lists, series_per_pivot, seed = listing
-    if count <= series_per_pivot * (lists + 20):
-        return rows.selectExpr("*", "0L AS pivot_id", "array(0L) AS meeting_keys")
-    pivots = population.where(in_sample(1 / series_per_pivot, seed)).select("series_id", "points")
-    pivot_count = count / series_per_pivot
 
-    def reduce(pairs: Comparison) -> Iterator[pa.Table]:
-        flipped = Comparison(pairs.right, pairs.left, pairs.open.T.copy(), None)
-        yield flipped.matches(flipped.open, lists).select(["series_id", "pivot_series_id", "distance"])
-
-    job = PairJob(reduce, "series_id bigint, pivot_series_id bigint, distance double", Side(prefix="pivot_"), Side())
-    if pivot_count <= Limits.of(rows.sparkSession).tile_rows:
-        offers = compare_with_queries(pivots, rows, length, job)
-    else:
-        pivots = materialize(pivots)
-        listed_pivots = _enlist(pivots, pivots, pivot_count, listing._replace(lists=1, seed=seed + 1))
-        listed_rows = _enlist(rows, pivots, pivot_count, listing._replace(seed=seed + 1))
-        sides = [Side(["series_id", "pivot_id"], prefix=prefix) for prefix in ("pivot_", "")]
-        offers = compare_across(listed_pivots, listed_rows, int(count), PairJob(reduce, job.schema, *sides))
-    nearest = top_k(offers, lists, per=["series_id"], key=["pivot_series_id"])
-    keys = nearest.selectExpr("series_id", "pivot_series_id AS pivot_id", "array(xxhash64(pivot_series_id)) AS meeting_keys")
-    return materialize(rows.join(keys, "series_id"))
+def _recall(graph: DataFrame, truth: DataFrame) -> float:
+    due = truth.selectExpr("series_id", "size(nearest) AS due", "array_max(nearest.distance) AS radius")
+    hits = "coalesce(array_size(filter(nearest, other -> other.distance <= radius)), 0)"
+    return due.join(graph, "series_id", "left").selectExpr(f"coalesce(sum({hits}) / sum(due), 1D)").first()[0]

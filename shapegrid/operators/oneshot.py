@@ -25,7 +25,9 @@ def fit_and_search(
     graded = with_reason(series.select("series_id", "points"), spec.length)
     noted = materialize(graded.where(f"reason IS NOT NULL OR {in_sample(spec.sample_fraction, spec.seed)}"))
     refused = rejected(noted).selectExpr("'series' AS input", "series_id AS id", "reason")
-    refused = refused.union(rejected(with_reason(queries, spec.length, "query_id")).selectExpr("'queries'", "query_id", "reason"))
+    refused = refused.union(
+        rejected(with_reason(queries, spec.length, "query_id")).selectExpr("'queries'", "query_id", "reason")
+    )
 
     collection = usable(series, spec.length)
     model, tally = concurrently(

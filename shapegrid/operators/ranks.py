@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from shapegrid.runtime import Limits
 
 _BINS = 256
+# Counting a value is far cheaper than sorting it, so brackets are narrowed well below what a task could sort.
+_SORTED_VALUES = 8192
 
 
 class Bracket(NamedTuple):
@@ -32,7 +34,7 @@ def values_at_ranks(values: DataFrame, groups: Sequence[Bracket]) -> dict[tuple[
     all its values. A histogram pass shrinks every bracket to the bins that hold its ranks, until it
     is small enough to sort or holds one repeated value. Only counts and the answers are collected.
     """
-    capacity = Limits.of(values.sparkSession).task_rows
+    capacity = min(_SORTED_VALUES, Limits.of(values.sparkSession).task_rows)
     found, sortable, pending = {}, [], list(groups)
     while pending:
         wide = []

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from shapegrid.functions.blocks import Comparison, Side
 from shapegrid.model import GridModel
-from shapegrid.operators.pairing import PairJob, compare_with_queries, match_schema
+from shapegrid.operators.scanning import compare_with_queries
 from shapegrid.operators.sketching import ID
+from shapegrid.operators.tiles import PairJob, Reducer, match_schema
 from shapegrid.operators.topk import top_k
 
 QUERY_SIDE = Side(key=("query_id",))
@@ -31,7 +32,8 @@ class Criteria:
 
     With a ``model``, those with ``min_votes`` votes, where a grid votes if the two cells are at
     most ``reach`` bucket steps apart; without one, all pairs. ``radius`` bounds their distance, and
-    ``skip_flat`` leaves out flat series on both sides.
+    ``skip_flat`` leaves out flat series on both sides. ``placed`` tells that the series bring their
+    ``buckets`` under this model with them, as those of an index do.
     """
 
     length: int
@@ -40,6 +42,7 @@ class Criteria:
     reach: int = 0
     radius: float | None = None
     skip_flat: bool = False
+    placed: bool = False
 
     @classmethod
     def voting(cls, model: GridModel, threshold: float, **options) -> Criteria:
@@ -50,8 +53,8 @@ class Criteria:
         mask = pairs.voted(self.min_votes)
         return mask if self.radius is None else pairs.within(mask, self.radius)
 
-    def job(self, reduce, schema: str, left: Side, right: Side) -> PairJob:
-        return PairJob(reduce, schema, left, right, self.model, self.skip_flat, self.reach)
+    def job(self, reduce: Reducer, schema: str, left: Side, right: Side) -> PairJob:
+        return PairJob(reduce, schema, left, replace(right, placed=self.placed), self.model, self.skip_flat, self.reach)
 
 
 def scan_matches(

@@ -6,8 +6,9 @@ Each tile is reduced on the spot to what the job needs: nearest matches, counts
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,16 @@ from shapegrid.functions.expressions import signature
 from shapegrid.functions.graphs import spanning_pairs
 from shapegrid.functions.numeric import radius_for, to_distance
 from shapegrid.model import GridModel, GridSpec
-from shapegrid.operators.copies import CopyGroups
+from shapegrid.operators.banding import Bands, cells_once, compare_voted_within
+from shapegrid.operators.copies import CopyGroups, fingerprints
 from shapegrid.operators.graph import connected_components, nearest_seeds
-from shapegrid.operators.pairing import compare_within, match_schema, placed_once, vote_bands, with_band_keys
 from shapegrid.operators.search import Criteria
-from shapegrid.operators.sketching import ID, with_buckets
+from shapegrid.operators.sketching import ID, points_once, with_buckets
 from shapegrid.operators.skew import join_skewed
+from shapegrid.operators.tiles import match_schema
 from shapegrid.operators.topk import top_k
 from shapegrid.operators.voting import with_distance
-from shapegrid.runtime import concurrently, materialize
+from shapegrid.runtime import materialize
 
 OTHER = "other_"
 
@@ -41,13 +43,13 @@ def similar_pairs(
     The higher key is in the ``other_`` columns, beside ``votes``, ``distance`` and ``correlation``.
     """
     left, right = Side([*within, *key]), Side([*within, *key], prefix=OTHER)
-    placed = placed_once(series, left, criteria.model, criteria.skip_flat)
+    cells = cells_once(series, left, criteria.model, criteria.skip_flat)
 
     def reduce(pairs: Comparison) -> Iterator[pa.Table]:
         yield pairs.matches(criteria.candidates(pairs))
 
-    schema = match_schema(placed, left, placed, right, voting=True)
-    found = _compare(placed, criteria, reduce, schema, left, right, both_orders=False, within=within)
+    job = criteria.job(reduce, match_schema(cells, left, cells, right, voting=True), left, right)
+    found = compare_voted_within(cells, series, job, criteria.min_votes, both_orders=False, within=within)
     return found.where(" AND ".join(["true", *(f"{name} = {OTHER}{name}" for name in within)]))
 
 
@@ -56,24 +58,22 @@ def correlated_pairs(
 ) -> DataFrame:
     """Pairs of non-flat series whose Pearson ``correlation`` reaches ``min_correlation``.
 
-    Every pair returned is verified. A pair right at the limit is missed with probability
-    ``miss_chance``, closer pairs less often, and equal shapes never: a random hyperplane separates
-    two series in proportion to their angle, and a pair is found if one whole set of planes does not.
+    Every pair returned is verified. A pair right at the limit is missed with probability at most
+    ``miss_chance``, closer pairs less often, and equal shapes never.
     """
     if not 0 < min_correlation < 1:
         raise ValueError(f"min_correlation must be in (0, 1), not {min_correlation}")
-    same_side = 1 - math.acos(min_correlation) / math.pi
-    # More planes per set keep chance meetings rare as the collection grows, but need more sets.
-    wanted = round(1.5 * math.log2(series.count() / 64 + 1))
-    planes = max(1, min(wanted, int(math.log(0.1) / math.log(same_side)), 62))
-    sets = math.ceil(math.log(miss_chance) / math.log1p(-(same_side**planes)))
+    bands = _hyperplane_bands(length, min_correlation, miss_chance, series.count(), seed)
+    criteria = Criteria(length, radius=radius_for(min_correlation, length))
+    left, right = Side(), Side(prefix=OTHER)
+    cells = cells_once(series, left, bands.model, skip_flat=True)
 
-    spec = GridSpec(length, sketch_size=planes * sets, grid_dim=planes, grid_size=2, seed=seed)
-    normals = np.random.default_rng(seed).standard_normal((spec.sketch_size, length))
-    model = GridModel(spec, normals, np.zeros((spec.sketch_size, 2)))
-    radius = radius_for(min_correlation, length)
-    pairs = similar_pairs(series, Criteria(length, model, min_votes=1, radius=radius, skip_flat=True))
-    return pairs.where(F.col("correlation") >= min_correlation).drop("votes")
+    def reduce(pairs: Comparison) -> Iterator[pa.Table]:
+        yield pairs.matches(criteria.candidates(pairs))
+
+    job = criteria.job(reduce, match_schema(cells, left, cells, right, voting=False), left, right)
+    pairs = compare_voted_within(cells, series, job, bands, both_orders=False)
+    return pairs.where(F.col("correlation") >= min_correlation)
 
 
 def self_search(series: DataFrame, criteria: Criteria, k: int = 10) -> DataFrame:
@@ -81,15 +81,17 @@ def self_search(series: DataFrame, criteria: Criteria, k: int = 10) -> DataFrame
 
     Only the ``k`` lowest ids among copies can appear in any list, and all copies have the same list.
     """
-    copies = CopyGroups(series, criteria.skip_flat)
-    placed = _representatives(copies, criteria.model, k)
+    copies = CopyGroups.of(fingerprints(series, criteria.skip_flat, criteria.model))
+    cells = materialize(copies.lowest(k))
     left, right = Side(carry=["fingerprint"]), Side(prefix=OTHER)
 
     def reduce(pairs: Comparison) -> Iterator[pa.Table]:
         yield pairs.matches(criteria.candidates(pairs), k)
 
-    others = _compare(placed, criteria, reduce, match_schema(placed, left, placed, right, True), left, right, True)
-    itself = placed.selectExpr("fingerprint", "series_id AS match_id", f"{criteria.model.spec.grids}L AS votes", "0D AS distance")
+    job = criteria.job(reduce, match_schema(cells, left, cells, right, voting=True), left, right)
+    others = compare_voted_within(cells, series, job, criteria.min_votes, both_orders=True)
+    all_votes = f"{criteria.model.spec.grids}L AS votes"
+    itself = cells.selectExpr("fingerprint", "series_id AS match_id", all_votes, "0D AS distance")
     matches = itself.union(others.select("fingerprint", f"{OTHER}series_id", "votes", "distance"))
     lists = copies.spread(top_k(matches, k, per=["fingerprint"], key=["match_id"]))
     return lists.selectExpr("series_id AS query_id", "rank", "match_id AS series_id", "votes", "distance")
@@ -100,9 +102,8 @@ def earlier_copies(series: DataFrame, criteria: Criteria, order: str) -> DataFra
 
     The columns are ``series_id``, ``order``, ``earlier_copies``, ``earlier_id`` and ``distance``.
     """
-    copies = CopyGroups(series, criteria.skip_flat, by=[order])
-    counts = copies.groups().drop("series_id")
-    placed = materialize(copies.representatives(1, criteria.model).join(counts, copies.key))
+    copies = CopyGroups.of(fingerprints(series, criteria.skip_flat, criteria.model, keep=[order]), by=[order])
+    groups = materialize(copies.groups())
     left, right = Side(carry=copies.key), Side(carry=[order, "copies"])
 
     def reduce(pairs: Comparison) -> Iterator[pa.Table]:
@@ -115,8 +116,9 @@ def earlier_copies(series: DataFrame, criteria: Criteria, order: str) -> DataFra
         }
         yield with_columns(pairs.left.output(i), found)
 
-    schema = ", ".join([*fields(placed, left.columns), "copies bigint, earlier_id bigint, distance double"])
-    per_tile = _compare(placed, criteria, reduce, schema, left, right, both_orders=True)
+    schema = ", ".join([*fields(groups, left.columns), "copies bigint, earlier_id bigint, distance double"])
+    job = criteria.job(reduce, schema, left, right)
+    per_tile = compare_voted_within(groups, series, job, criteria.min_votes, both_orders=True)
     per_group = per_tile.groupBy(*copies.key).agg(
         F.expr("sum(copies) AS copies"), F.expr("min(struct(distance, earlier_id)) AS best")
     )
@@ -127,19 +129,19 @@ def earlier_copies(series: DataFrame, criteria: Criteria, order: str) -> DataFra
 
 def families(series: DataFrame, criteria: Criteria) -> DataFrame:
     """Series connected by chains of candidate pairs: ``series_id``, ``family_id`` (its lowest id), ``family_size``."""
-    copies = CopyGroups(series, criteria.skip_flat)
-    placed = _representatives(copies, criteria.model)
+    copies = CopyGroups.of(fingerprints(series, criteria.skip_flat, criteria.model))
+    groups = materialize(copies.groups())
 
     def reduce(pairs: Comparison) -> Iterator[pa.Table]:
         i, j = spanning_pairs(criteria.candidates(pairs))
         yield pa.table({"a": pairs.left.column("series_id")[i], "b": pairs.right.column("series_id")[j]})
 
-    links = _compare(placed, criteria, reduce, "a bigint, b bigint", Side(), Side(), both_orders=False)
-    components = connected_components(links).toDF("series_id", "family_id")
-    groups = copies.groups().join(components, "series_id", "left")
-    groups = materialize(groups.withColumn("family_id", F.coalesce("family_id", "series_id")))
-    sizes = groups.groupBy("family_id").agg(F.expr("sum(copies) AS family_size"))
-    sized = join_skewed(groups, sizes, ["family_id"], spread_by="series_id")
+    job = criteria.job(reduce, "a bigint, b bigint", Side(), Side())
+    links = compare_voted_within(groups, series, job, criteria.min_votes, both_orders=False)
+    named = groups.join(connected_components(links).toDF("series_id", "component"), "series_id", "left")
+    named = materialize(named.selectExpr("fingerprint", "copies", "coalesce(component, series_id) AS family_id"))
+    sizes = named.groupBy("family_id").agg(F.expr("sum(copies) AS family_size"))
+    sized = join_skewed(named, sizes, ["family_id"], spread_by="fingerprint")
     return copies.spread(sized).select("series_id", "family_id", "family_size")
 
 
@@ -150,9 +152,9 @@ def propagate_labels(series: DataFrame, labels: DataFrame, criteria: Criteria) -
     as ``origin_id``, the lower id on a tie, and the number of ``hops``; all are null if none is reachable.
     """
     flags = labels.selectExpr("series_id", "true AS labelled")
-    marked = series.select("series_id", "points").dropDuplicates(["series_id"]).join(flags, "series_id", "left")
-    copies = CopyGroups(marked.fillna({"labelled": False}), criteria.skip_flat, by=["labelled"])
-    placed = _representatives(copies, criteria.model)
+    marked = fingerprints(series, criteria.skip_flat, criteria.model).join(flags, "series_id", "left")
+    copies = CopyGroups.of(marked.fillna({"labelled": False}), by=["labelled"])
+    groups = materialize(copies.groups())
     side = Side(carry=["labelled"])
 
     def reduce(pairs: Comparison) -> Iterator[pa.Table]:
@@ -165,8 +167,8 @@ def propagate_labels(series: DataFrame, labels: DataFrame, criteria: Criteria) -
         i, j = np.nonzero(linked)
         yield pa.table({"source": pairs.right.column("series_id")[j], "target": pairs.left.column("series_id")[i]})
 
-    edges = _compare(placed, criteria, reduce, "source bigint, target bigint", side, side, both_orders=True)
-    groups = copies.groups()
+    job = criteria.job(reduce, "source bigint, target bigint", side, side)
+    edges = compare_voted_within(groups, series, job, criteria.min_votes, both_orders=True)
     reached = nearest_seeds(edges, groups.where("labelled").selectExpr("series_id AS node"))
     reached = materialize(reached.toDF("series_id", "hops", "origin_id"))
     named = join_skewed(reached, labels.toDF("origin_id", "label"), ["origin_id"], spread_by="series_id")
@@ -177,37 +179,37 @@ def propagate_labels(series: DataFrame, labels: DataFrame, criteria: Criteria) -
 
 def signature_groups(series: DataFrame, model: GridModel) -> DataFrame:
     """The signatures that several series share, with how far those lie from the one with the lowest id."""
-    placed = placed_once(series, Side(), model, skip_flat=False)
-    signed = placed.selectExpr("series_id", "points", "flat", f"{signature(grid_size=model.axis_size)} AS signature")
+    signed = with_buckets(series, model).selectExpr(
+        "series_id", "flat", f"{signature(grid_size=model.axis_size)} AS signature"
+    )
+    signed = materialize(signed.distinct())
     groups = signed.groupBy("signature").agg(
         F.expr("count(*) AS members"),
         F.expr("count_if(flat) AS flat_members"),
         F.expr("min(series_id) AS first_series_id"),
     )
-    firsts = groups.where("members > 1").join(
-        placed.selectExpr("series_id AS first_series_id", "points AS first_points"), "first_series_id"
-    )
-    pairs = join_skewed(signed, firsts, ["signature"], spread_by="series_id")
+    points = points_once(series)
+    firsts = groups.where("members > 1").join(points.toDF("first_series_id", "first_points"), "first_series_id")
+    pairs = join_skewed(signed, firsts, ["signature"], spread_by="series_id").join(points, "series_id")
     measured = with_distance(pairs, "first_points", "points", keep=groups.columns)
     return measured.groupBy(*groups.columns).agg(F.expr("max(distance) AS max_distance"))
 
 
-def _representatives(copies: CopyGroups, model: GridModel, count: int = 1) -> DataFrame:
-    """The materialised representatives. The member list is needed later, so it is made alongside."""
-    jobs = [lambda: materialize(copies.representatives(count, model)), lambda: copies.members]
-    return concurrently(copies.series.sparkSession, jobs)[0]
-
+def _hyperplane_bands(length: int, correlation: float, miss_chance: float, rows: int, seed: int) -> Bands:
+    """Bands of random hyperplanes, each plane a grid with two cells, that seldom part correlated series.
 
-def _compare(
-    placed: DataFrame,
-    criteria: Criteria,
-    reduce: Callable[[Comparison], Iterable[pa.Table]],
-    schema: str,
-    left: Side,
-    right: Side,
-    both_orders: bool,
-    within: Sequence[str] = (),
-) -> DataFrame:
-    rows = placed.count()
-    keyed = with_band_keys(placed, criteria.model, vote_bands(criteria.model, criteria.min_votes, rows), within)
-    return compare_within(keyed, rows, criteria.job(reduce, schema, left, right), both_orders)
+    A plane separates two series in proportion to their angle (Charikar, "Similarity Estimation
+    Techniques from Rounding Algorithms"). Nine tenths of ``miss_chance`` go to a pair sharing no
+    band, and the rest to its having too few votes.
+    """
+    same_side = 1 - math.acos(correlation) / math.pi
+    # Wider bands keep chance meetings rare as the collection grows, but more of them are needed.
+    width = max(1, min(round(2 * math.log2(rows / 64 + 1)), int(math.log(0.1, same_side))))
+    count = math.ceil(math.log(0.9 * miss_chance, 1 - same_side**width))
+    planes = width * count
+
+    chances = functools.reduce(np.convolve, [[1 - same_side, same_side]] * planes)
+    min_votes = int(np.searchsorted(np.cumsum(chances), 0.1 * miss_chance))
+    normals = np.random.default_rng(seed).standard_normal((planes, length))
+    model = GridModel(GridSpec(length, planes, grid_dim=1, grid_size=2), normals, np.zeros((planes, 2)))
+    return Bands(model, min_votes, np.arange(planes).reshape(count, width).tolist())

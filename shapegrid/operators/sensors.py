@@ -17,10 +17,11 @@ from shapegrid.functions.arrow import Columns, derive, scatter
 from shapegrid.functions.blocks import Comparison, Side
 from shapegrid.functions.expressions import is_finite
 from shapegrid.functions.numeric import fill_gaps
-from shapegrid.operators.pairing import PairJob, compare_within, match_schema
 from shapegrid.operators.search import Criteria, scan_matches
+from shapegrid.operators.skew import crowded_keys
+from shapegrid.operators.tiles import PairJob, compare_within, in_bins, match_schema
 from shapegrid.operators.topk import top_k
-from shapegrid.runtime import materialize, parallelism
+from shapegrid.runtime import Limits, materialize, parallelism
 
 SLOT_MINUTES = 15
 SLOTS = 24 * 60 // SLOT_MINUTES
@@ -35,38 +36,41 @@ def slotted(readings: DataFrame) -> DataFrame:
     return known.selectExpr("*", "to_date(measured_at) AS series_day", f"{slot} AS slot")
 
 
-def sensor_days(readings: DataFrame, min_slots: int = MIN_SLOTS) -> DataFrame:
-    """:func:`assemble_days` of raw readings, in which repeated rows count once."""
-    return assemble_days(slotted(readings).select("reading_id", *DAY_KEY, "slot", "reading").distinct(), min_slots)
+def sensor_days(readings: DataFrame, min_slots: int = MIN_SLOTS, counts: str = "true") -> DataFrame:
+    """One row per sensor and day of :func:`slotted` readings, in which repeated rows count once.
 
+    Readings that meet the condition ``counts`` are ``counted``; the others are only tallied as
+    ``set_aside``. ``slots`` is the number of slots with counted readings and ``readings`` lists each
+    slot's number of them. ``points`` are the slots' averages with gaps interpolated, or null below
+    ``min_slots``.
 
-def assemble_days(readings: DataFrame, min_slots: int = MIN_SLOTS, counts: str = "true") -> DataFrame:
-    """One row per sensor and day of distinct, slotted readings.
-
-    Readings that meet the condition ``counts`` are ``counted``; the others are only tallied as ``set_aside``.
-    ``slots`` counts the slots with readings and ``readings`` lists each slot's number of them.
-    ``points`` are the slots' averages with gaps interpolated, or null below ``min_slots``.
+    An ordinary day is shuffled once, whole. A crowded one is reduced first by reading and then by
+    slot, so that no task gets more than its ``SLOTS`` totals.
     """
 
     def compute(rows: pa.Table) -> Columns:
-        numbers = scatter(rows["entries"], "counted", SLOTS, np.int64)
-        averages = scatter(rows["entries"], "total", SLOTS, np.float64) / np.maximum(numbers, 1)
-        return {"readings": numbers, "filled": fill_gaps(averages, numbers > 0)}
-
-    per_slot = readings.groupBy(*DAY_KEY, "slot").agg(
-        F.expr(f"sum(if({counts}, double(reading), 0)) AS total"),
-        F.expr(f"count_if({counts}) AS counted"),
-        F.expr("count(*) AS seen"),
-    )
-    per_day = per_slot.groupBy(*DAY_KEY).agg(
-        F.expr("int(count_if(counted > 0)) AS slots"),
-        F.expr("sum(counted) AS counted"),
-        F.expr("sum(seen - counted) AS set_aside"),
-        F.expr("collect_list(struct(slot AS pos, total, counted)) AS entries"),
-    )
-    tallies = [*DAY_KEY, "slots", "counted", "set_aside"]
-    days = derive(per_day, compute, "readings array<bigint>, filled array<double>", tallies, reads=["entries"])
-    return days.selectExpr(*tallies, "readings", f"if(slots >= {min_slots}, filled, NULL) AS points")
+        counted, seen = (scatter(rows["entries"], name, SLOTS).astype(np.int64) for name in ("counted", "seen"))
+        averages = scatter(rows["entries"], "total", SLOTS) / np.maximum(counted, 1)
+        return {
+            "slots": (counted > 0).sum(axis=1, dtype=np.int32),
+            "counted": counted.sum(axis=1),
+            "set_aside": (seen - counted).sum(axis=1),
+            "readings": counted,
+            "points": fill_gaps(averages, counted > 0),
+        }
+
+    amounts = [f"if({counts}, double(reading), 0) AS total", f"bigint({counts}) AS counted", "1L AS seen"]
+    entries = readings.selectExpr(*DAY_KEY, "slot AS pos", "reading_id", *amounts)
+    crowded = crowded_keys(entries, DAY_KEY, Limits.of(readings.sparkSession).tile_rows)
+    if crowded is not None:
+        ordinary, busy = (entries.join(crowded, list(DAY_KEY), how) for how in ("left_anti", "left_semi"))
+        per_slot = busy.distinct().groupBy(*DAY_KEY, "pos")
+        entries = ordinary.union(per_slot.agg(F.min("reading_id"), F.sum("total"), F.sum("counted"), F.sum("seen")))
+    distinct_entries = F.expr("collect_set(struct(pos, reading_id, total, counted, seen)) AS entries")
+    gathered = entries.repartition(*DAY_KEY).groupBy(*DAY_KEY).agg(distinct_entries)
+    added = "slots int, counted bigint, set_aside bigint, readings array<bigint>, points array<double>"
+    days = derive(gathered, compute, added, DAY_KEY, reads=["entries"])
+    return days.withColumn("points", F.expr(f"if(slots >= {min_slots}, points, NULL)"))
 
 
 def complete(days: DataFrame) -> DataFrame:
@@ -97,7 +101,7 @@ def subsequence_search(days: DataFrame, queries: DataFrame, criteria: Criteria,
 
 def unusual_days(days: DataFrame) -> DataFrame:
     """Each non-flat day's ``nearest_day`` of the same sensor, ranked within the sensor by falling ``distance``."""
-    days = materialize(days.selectExpr(*DAY_KEY, "points", "array(xxhash64(sensor_id)) AS meeting_keys"))
+    days, keys = materialize(days.select(*DAY_KEY, "points")), "array(xxhash64(sensor_id))"
     left, right = Side(DAY_KEY), Side(DAY_KEY, prefix="other_")
 
     def reduce(pairs: Comparison) -> Iterator[pa.Table]:
@@ -105,6 +109,7 @@ def unusual_days(days: DataFrame) -> DataFrame:
         yield pairs.matches(pairs.open & same_sensor, k=1)
 
     job = PairJob(reduce, match_schema(days, left, days, right, voting=False), left, right, skip_flat=True)
-    nearest = top_k(compare_within(days, days.count(), job, both_orders=True), 1, per=DAY_KEY, key=["other_series_day"])
+    found = compare_within(in_bins(days, keys, 8 * days.count()), keys, job, both_orders=True)
+    nearest = top_k(found, 1, per=DAY_KEY, key=["other_series_day"])
     rank = "row_number() OVER (PARTITION BY sensor_id ORDER BY distance DESC, series_day) AS rank"
     return nearest.drop("rank").selectExpr(*DAY_KEY, "other_series_day AS nearest_day", "distance", rank)

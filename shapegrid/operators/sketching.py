@@ -22,6 +22,11 @@ from shapegrid.model import GridModel, GridSpec
 ID = ("series_id",)
 
 
+def points_once(series: DataFrame, key: Sequence[str] = ID) -> DataFrame:
+    """Key and points of each series once. This shuffles the points, so it is for where they must be joined."""
+    return series.select(*key, "points").dropDuplicates(list(key))
+
+
 def with_stats(series: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
     """``point_count``, ``mean`` and population ``stdev`` of series of any length.
 
@@ -37,7 +42,9 @@ def with_stats(series: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
             mean[same], stdev[same] = moments(to_matrix(points.take(same)))
         return {"mean": pa.array(mean, mask=lengths == 0), "stdev": pa.array(stdev, mask=lengths == 0)}
 
-    sized = series.selectExpr(*keep, "array_size(points) AS point_count", f"if({has_no_null()}, points, NULL) AS complete")
+    sized = series.selectExpr(
+        *keep, "array_size(points) AS point_count", f"if({has_no_null()}, points, NULL) AS complete"
+    )
     return derive(sized, compute, "mean double, stdev double", [*keep, "point_count"], reads=["complete"])
 
 

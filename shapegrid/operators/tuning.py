@@ -15,10 +15,11 @@ from shapegrid.operators.evaluation import recall_curves
 from shapegrid.operators.fitting import fit_bounds
 from shapegrid.operators.search import Criteria, search
 from shapegrid.operators.sketching import with_buckets
-from shapegrid.runtime import concurrently, materialize
+from shapegrid.runtime import concurrently, materialize, small_frame
 
 # Measuring one point of a candidate takes about as long as comparing this many grid cells.
 _CELLS_PER_POINT = 20
+_PARAMETERS = "sketch_size int, grid_dim int, grid_size int"
 
 
 @dataclass(frozen=True)
@@ -32,10 +33,6 @@ class Setting:
     candidate_fraction: float
     search_seconds: float | None = None
 
-    @property
-    def criteria(self) -> Criteria:
-        return Criteria(self.model.spec.length, self.model, self.min_votes)
-
     @property
     def work_per_pair(self) -> float:
         return self.model.spec.grids + self.candidate_fraction * self.model.spec.length * _CELLS_PER_POINT
@@ -51,7 +48,11 @@ def fit_variants(
     widest = GridModel.unfitted(replace(base, sketch_size=max(sketch_sizes), grid_dim=1))
     bounds = fit_bounds(series, widest, grid_sizes, base.sample_fraction)
     return [
-        GridModel(replace(base, sketch_size=size, grid_dim=dim, grid_size=buckets), widest.weights[:size], bounds[buckets][:size])
+        GridModel(
+            replace(base, sketch_size=size, grid_dim=dim, grid_size=buckets),
+            widest.weights[:size],
+            bounds[buckets][:size],
+        )
         for size, dim, buckets in itertools.product(sketch_sizes, grid_dims, grid_sizes)
     ]
 
@@ -60,11 +61,8 @@ def compare_models(
     series: DataFrame, queries: DataFrame, models: Sequence[GridModel], threshold: float, k: int = 10
 ) -> DataFrame:
     """Per model, its parameters and its ``candidate_pairs`` and ``recall`` at one vote fraction."""
-    rows = ", ".join(
-        f"({number}, {spec.sketch_size}, {spec.grid_dim}, {spec.grid_size}, {spec.votes_needed(threshold)})"
-        for number, spec in enumerate(model.spec for model in models)
-    )
-    described = series.sparkSession.sql(f"VALUES {rows} AS models(model_no, sketch_size, grid_dim, grid_size, min_votes)")
+    rows = [(number, *_parameters(model), model.spec.votes_needed(threshold)) for number, model in enumerate(models)]
+    described = small_frame(series.sparkSession, rows, f"model_no int, {_PARAMETERS}, min_votes int")
     curves = recall_curves(series, queries, models, k).join(described, ["model_no", "min_votes"])
     return curves.select("sketch_size", "grid_dim", "grid_size", "min_votes", "candidate_pairs", "recall")
 
@@ -80,7 +78,9 @@ def settings_for_recall(
         raise ValueError(f"the recall target must be in (0, 1], not {target}")
     curves = recall_curves(series, queries, models, k).fillna({"candidate_fraction": 0.0})
     reaching = curves.withColumn("recall", F.expr("if(min_votes = 0, 1D, recall)")).where(F.col("recall") >= target)
-    strictest = reaching.groupBy("model_no").agg(F.expr("max(struct(min_votes, recall, candidate_pairs, candidate_fraction))"))
+    strictest = reaching.groupBy("model_no").agg(
+        F.expr("max(struct(min_votes, recall, candidate_pairs, candidate_fraction))")
+    )
     settings = [Setting(models[number], *measured) for number, measured in sorted(strictest.collect())]
     return sorted(settings, key=lambda setting: setting.work_per_pair)
 
@@ -91,19 +91,29 @@ def time_searches(series: DataFrame, queries: DataFrame, settings: Sequence[Sett
     stored = concurrently(series.sparkSession, [lambda placed=placed: materialize(placed) for placed in placements])
 
     def seconds(placed: DataFrame, setting: Setting) -> float:
+        criteria = Criteria(setting.model.spec.length, setting.model, setting.min_votes, placed=True)
         started = time.perf_counter()
-        search(placed, queries, setting.criteria, k).write.format("noop").mode("append").save()
+        search(placed, queries, criteria, k).write.format("noop").mode("append").save()
         return time.perf_counter() - started
 
     # The first search also pays for compiling the plan, so it is not counted.
     seconds(stored[0], settings[0])
-    clocked = [replace(setting, search_seconds=seconds(placed, setting)) for placed, setting in zip(stored, settings, strict=True)]
+    clocked = [
+        replace(setting, search_seconds=seconds(placed, setting))
+        for placed, setting in zip(stored, settings, strict=True)
+    ]
     return sorted(clocked, key=lambda setting: setting.search_seconds)
 
 
 def describe(spark: SparkSession, settings: Sequence[Setting], chosen: Setting) -> DataFrame:
     """One row per setting, with its model's parameters and its measurements."""
-    rows = [{**vars(setting.model.spec), **vars(setting), "chosen": setting is chosen} for setting in settings]
-    columns = """sketch_size int, grid_dim int, grid_size int, min_votes int, recall double,
-                 candidate_pairs bigint, search_seconds double, chosen boolean"""
-    return spark.createDataFrame(rows, columns)
+    rows = [
+        (*_parameters(one.model), one.min_votes, one.recall, one.candidate_pairs, one.search_seconds, one is chosen)
+        for one in settings
+    ]
+    measured = "min_votes int, recall double, candidate_pairs bigint, search_seconds double, chosen boolean"
+    return small_frame(spark, rows, f"{_PARAMETERS}, {measured}")
+
+
+def _parameters(model: GridModel) -> tuple[int, int, int]:
+    return model.spec.sketch_size, model.spec.grid_dim, model.spec.grid_size

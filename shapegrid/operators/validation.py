@@ -62,7 +62,9 @@ def grade(series: DataFrame, length: int) -> DataFrame:
     accepted, because they are indexed as all zeros.
     """
     others = [name for name in series.columns if name != "series_id"]
-    once = series.groupBy("series_id").agg(*(F.first(name).alias(name) for name in others), F.expr("count(*) AS copies"))
+    once = series.groupBy("series_id").agg(
+        *(F.first(name).alias(name) for name in others), F.expr("count(*) AS copies")
+    )
     status = f"""coalesce({defect(length)}, CASE WHEN NOT ({all_finite()}) THEN 'not_finite'
                                                  WHEN stdev <= {FLAT_STDEV} THEN 'flat' ELSE 'ok' END)"""
     graded = with_stats(once, keep=once.columns).selectExpr(*once.columns, "point_count", f"{status} AS status")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shapegrid.functions.arrow import Columns, derive, to_matrix
 from shapegrid.functions.numeric import to_distance, znormalize
 from shapegrid.model import GridModel, GridSpec
-from shapegrid.operators.sketching import place, to_postings
+from shapegrid.operators.sketching import place, points_once, to_postings
 from shapegrid.operators.skew import join_skewed
 from shapegrid.operators.topk import top_k
 from shapegrid.runtime import broadcast_rows, collect_if_small, materialize, parallelism
@@ -36,6 +36,9 @@ def collisions(postings: DataFrame, queries: DataFrame, model: GridModel) -> Dat
     held = collect_if_small(placed, row_bytes=64 * spec.grids)
     if held is not None:
         asked = queries.sparkSession.createDataFrame(held, placed.schema)
+        if held.num_rows > 2 * model.cells_per_grid:
+            # Collisions will far outnumber postings, so the shuffle that counting needs is done first.
+            postings = postings.repartition("series_id")
         return postings.join(F.broadcast(to_postings(asked, spec, ["query_id"])), spec.cell_columns)
     parts = parallelism(postings.sparkSession)
     salted = postings.selectExpr("*", f"pmod(hash(series_id), {parts}) AS salt")
@@ -98,7 +101,7 @@ def candidate_stats(pairs: DataFrame, queries: DataFrame, collection_size: int)
 
 def fetch_series(pairs: DataFrame, series: DataFrame) -> DataFrame:
     """Attach each candidate's ``points``. Candidates that ``series`` does not hold are dropped."""
-    points = series.select("series_id", "points").dropDuplicates(["series_id"])
+    points = points_once(series)
     return join_skewed(materialize(pairs), points, ["series_id"], spread_by="query_id")
 
 

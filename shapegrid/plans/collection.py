@@ -54,7 +54,9 @@ def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def propagate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the shapes given by hand along chains of near copies."""
     tables = Tables(spark, data_dir)
-    return selfjoin.propagate_labels(tables.series(), tables.labels(), _near_copies(tables)).withColumnRenamed("label", "shape")
+    return selfjoin.propagate_labels(
+        tables.series(), tables.labels(), _near_copies(tables)
+    ).withColumnRenamed("label", "shape")
 
 
 def knn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,9 @@ def learned_projection(spark: SparkSession, data_dir: str, out: str | None = Non
     """Learn and store the directions that keep most of the variation, to supply in place of a random matrix."""
     tables = Tables(spark, data_dir, out)
     weights, variances = learning.principal_directions(tables.series(), LENGTH, SPEC.sketch_size)
-    matrix = publish(vectors_table(spark, "component", weights=weights, variance=variances), tables.out("projection"), "matrix")
+    matrix = publish(
+        vectors_table(spark, "component", weights=weights, variance=variances), tables.out("projection"), "matrix"
+    )
     return matrix.selectExpr("component", "posexplode(weights) AS (pos, weight)", "variance")
 
 

@@ -23,7 +23,9 @@ SELF_SEARCH = sql.statement(
     "SELECT a AS query_id, rank, b AS series_id, votes, distance FROM found",
 )
 
-NEAR_DUPLICATE_PAIRS = sql.statement(_LINKS, "SELECT a AS series_a, b AS series_b, votes, distance FROM links WHERE a < b")
+NEAR_DUPLICATE_PAIRS = sql.statement(
+    _LINKS, "SELECT a AS series_a, b AS series_b, votes, distance FROM links WHERE a < b"
+)
 
 SIGNATURE_GROUPS = sql.statement(
     sql.PLACED_SERIES,

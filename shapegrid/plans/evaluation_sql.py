@@ -10,7 +10,10 @@ _SCORED = f"""scored AS (
     FROM pairs JOIN series l ON l.series_id = left_id JOIN series r ON r.series_id = right_id)"""
 
 ZNORM_DISTANCE = sql.statement(
-    sql.SERIES, _PAIRS, _SCORED, "SELECT left_id, right_id, distance FROM pairs LEFT JOIN scored USING (left_id, right_id)"
+    sql.SERIES,
+    _PAIRS,
+    _SCORED,
+    "SELECT left_id, right_id, distance FROM pairs LEFT JOIN scored USING (left_id, right_id)",
 )
 
 SKETCH_DISTORTION = sql.statement(

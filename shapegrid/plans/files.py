@@ -42,9 +42,13 @@ def build_index_from_object_files(spark: SparkSession, data_dir: str, out: str |
 def text_files_search(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """From text files to text files: build an index, search it, and return what the result lines hold."""
     tables = Tables(spark, data_dir, out)
-    collection, queries = concurrently(spark, [partial(_text_files, tables, name) for name in ("series_lines", "query_lines")])
+    collection, queries = concurrently(
+        spark, [partial(_text_files, tables, name) for name in ("series_lines", "query_lines")]
+    )
     index = build_index(read_series(spark, collection), tables.out("index"), SPEC)
-    publish_answers(read_queries(spark, queries), LENGTH, partial(index.search, threshold=SIMILAR), tables.out("results"))
+    publish_answers(
+        read_queries(spark, queries), LENGTH, partial(index.search, threshold=SIMILAR), tables.out("results")
+    )
     return parse_results(read_result_lines(spark, tables.out("results")))
 
 

@@ -15,6 +15,7 @@ from shapegrid.operators import health
 from shapegrid.operators.changes import after_changes
 from shapegrid.operators.sketching import place, postings_of, to_postings
 from shapegrid.plans.tables import CLOSE, LENGTH, SIMILAR, SPEC, Tables
+from shapegrid.runtime import small_frame
 from shapegrid.sources.models import vectors_table
 
 
@@ -72,7 +73,9 @@ def audit_index(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """Find the series that a stored index has wrong once the feed of corrections has changed its collection."""
     tables = Tables(spark, data_dir, out)
     index = tables.index()
-    return health.audit(index.postings(), after_changes(tables.series(), tables.read("series_changes"), LENGTH), index.model)
+    return health.audit(
+        index.postings(), after_changes(tables.series(), tables.read("series_changes"), LENGTH), index.model
+    )
 
 
 def refit_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -120,11 +123,16 @@ def staged_entry_point(spark: SparkSession, data_dir: str, out: str | None = Non
     ]
     reports = [run_stages(spark, options) for options in runs]
     rows = [
-        (number, *(stage in report.seconds for stage in (BUILD, OPTIMIZE, SEARCH)), report.indexed_series, report.result_rows)
+        (
+            number,
+            *(stage in report.seconds for stage in (BUILD, OPTIMIZE, SEARCH)),
+            report.indexed_series,
+            report.result_rows,
+        )
         for number, report in enumerate(reports, start=1)
     ]
     columns = "run_no int, built boolean, optimized boolean, searched boolean, indexed_series bigint, result_rows bigint"
-    return spark.createDataFrame(rows, columns)
+    return small_frame(spark, rows, columns)
 
 
 def _deliveries(tables: Tables) -> list[DataFrame]:

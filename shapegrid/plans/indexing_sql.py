@@ -4,11 +4,15 @@ from shapegrid.plans import shared_sql as sql
 
 _UNDER_MODEL = sql.placed("series", "series_id", "model")
 
-BUILD_INDEX = sql.statement(sql.SERIES, sql.seeded_matrix(), sql.fitted("model", "series"), _UNDER_MODEL, sql.ALL_POSTINGS)
+BUILD_INDEX = sql.statement(
+    sql.SERIES, sql.seeded_matrix(), sql.fitted("model", "series"), _UNDER_MODEL, sql.ALL_POSTINGS
+)
 
 WRITE_POSTINGS = sql.statement(sql.PLACED_SERIES, sql.ALL_POSTINGS)
 
-RESUME_INDEX_BUILD = sql.statement(sql.SERIES, sql.fitted("model", "series", "grid_model"), _UNDER_MODEL, sql.ALL_POSTINGS)
+RESUME_INDEX_BUILD = sql.statement(
+    sql.SERIES, sql.fitted("model", "series", "grid_model"), _UNDER_MODEL, sql.ALL_POSTINGS
+)
 
 APPEND_TO_INDEX = sql.statement(
     sql.SERIES,

@@ -25,9 +25,11 @@ COARSE_BUCKETS = 4
 def assemble_daily_series(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store one series per complete sensor day, set the others aside, and return the series slot by slot."""
     tables = Tables(spark, data_dir, out)
-    days = sensors.sensor_days(tables.read("sensor_readings"))
+    days = sensors.sensor_days(sensors.slotted(tables.read("sensor_readings")))
     store = publish_split(days, tables.out("sensor_days"), "points IS NOT NULL", "complete", "incomplete")
-    log.info("%d sensor days have fewer than %d slots with readings", store.read("incomplete").count(), sensors.MIN_SLOTS)
+    log.info(
+        "%d sensor days have fewer than %d slots with readings", store.read("incomplete").count(), sensors.MIN_SLOTS
+    )
     slots = store.read("complete").selectExpr(*DAY_KEY, "readings", "posexplode(points) AS (slot, slot_value)")
     return slots.selectExpr(*DAY_KEY, "slot", "slot_value", "readings[slot] AS readings")
 
@@ -50,7 +52,8 @@ def correlated_sensors(spark: SparkSession, data_dir: str, min_correlation: floa
     """Day by day, the pairs of sensors that move together."""
     tables = Tables(spark, data_dir)
     criteria = tables.criteria(CLOSE, radius=radius_for(min_correlation, LENGTH), skip_flat=True)
-    pairs = similar_pairs(_days(tables), criteria, key=["sensor_id"], within=["series_day"])
+    days = materialize(_days(tables).select(*DAY_KEY, "points"))
+    pairs = similar_pairs(days, criteria, key=["sensor_id"], within=["series_day"])
     return pairs.where(pairs.correlation >= min_correlation).selectExpr(
         "series_day", "sensor_id AS sensor_a", "other_sensor_id AS sensor_b", "votes", "correlation"
     )
@@ -63,7 +66,9 @@ def unusual_sensor_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users whose daily activity follows each event type's overall curve most closely."""
-    events = Tables(spark, data_dir).read("events").dropna(subset=["ts", "user_id", "event_type"]).where(is_finite("value"))
+    events = Tables(spark, data_dir).read("events").dropna(
+        subset=["ts", "user_id", "event_type"]
+    ).where(is_finite("value"))
     day = "unix_date(to_date(ts))"
     days = assembly.period_range(events, day)
     users, types = concurrently(
@@ -91,14 +96,16 @@ def part_demand_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read embedding vectors as series, and find the ten nearest to each label's average vector."""
-    embeddings = Tables(spark, data_dir).read("embeddings").selectExpr("vec_id AS series_id", "embedding AS points", "label")
+    embeddings = Tables(spark, data_dir).read("embeddings").selectExpr(
+        "vec_id AS series_id", "embedding AS points", "label"
+    )
     vectors = usable(embeddings, EMBEDDING_LENGTH).where(all_finite())
     matches = _fit_and_search(vectors, assembly.combine(vectors, "label", "avg"), EMBEDDING_LENGTH, "label")
     return matches.selectExpr("query_id AS query_label", "rank", "series_id AS vec_id", "label", "votes", "distance")
 
 
 def _days(tables: Tables) -> DataFrame:
-    return sensors.complete(sensors.sensor_days(tables.read("sensor_readings")))
+    return sensors.complete(sensors.sensor_days(sensors.slotted(tables.read("sensor_readings"))))
 
 
 def _fit_and_search(series: DataFrame, queries: DataFrame, length: int, *carry: str) -> DataFrame:

@@ -16,7 +16,9 @@ def validate_series(spark: SparkSession, data_dir: str, out: str | None = None)
     tables = Tables(spark, data_dir, out)
     graded = validation.grade(tables.read("time_series"), LENGTH)
     store = publish_split(graded, tables.out("validated"), "accepted", "clean", "quarantine")
-    return store.read("clean").union(store.read("quarantine")).select("series_id", "copies", "point_count", "status", "accepted")
+    return store.read("clean").union(store.read("quarantine")).select(
+        "series_id", "copies", "point_count", "status", "accepted"
+    )
 
 
 def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,9 @@ def sample_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact equal-depth bucket bounds of a new model."""
     model = fitting.fit(Tables(spark, data_dir).series(), SPEC)
-    return vectors_table(spark, "component", bounds=model.bounds).selectExpr("component", "posexplode(bounds) AS (bucket, upper_bound)")
+    return vectors_table(spark, "component", bounds=model.bounds).selectExpr(
+        "component", "posexplode(bounds) AS (bucket, upper_bound)"
+    )
 
 
 def approx_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:

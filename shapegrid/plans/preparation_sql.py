@@ -47,12 +47,16 @@ MODEL_SAVE_LOAD = sql.statement(
     sql.SERIES, sql.QUERIES, sql.fit_and_vote(), "SELECT query_id, grid_id, dim_1, dim_2 FROM queries_postings"
 )
 
-SKETCH_PROJECT = sql.statement(sql.PLACED_SERIES, "SELECT series_id, component, value AS sketch_value FROM series_sketches")
+SKETCH_PROJECT = sql.statement(
+    sql.PLACED_SERIES, "SELECT series_id, component, value AS sketch_value FROM series_sketches"
+)
 
 QUANTIZE_EQUIDEPTH = sql.statement(sql.PLACED_SERIES, sql.SIGNATURES, "SELECT * FROM signatures")
 
 QUANTIZE_FIXED_WIDTH = sql.statement(
-    sql.PLACED_SERIES, sql.fixed_width("cells", "series_sketches"), "SELECT series_id, component, bucket AS cell FROM cells"
+    sql.PLACED_SERIES,
+    sql.fixed_width("cells", "series_sketches"),
+    "SELECT series_id, component, bucket AS cell FROM cells",
 )
 
 GRID_POSTINGS = sql.statement(sql.PLACED_SERIES, sql.ALL_POSTINGS)

@@ -41,7 +41,9 @@ def queries_per_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close candidates of every query, with the series' raw points."""
     tables = Tables(spark, data_dir)
-    return voting.fetch_series(_candidates(tables, CLOSE), tables.series()).select("query_id", "series_id", "votes", "points")
+    return voting.fetch_series(_candidates(tables, CLOSE), tables.series()).select(
+        "query_id", "series_id", "votes", "points"
+    )
 
 
 def attach_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +89,16 @@ def union_shards(spark: SparkSession, data_dir: str, out: str | None = None) ->
     series, model = tables.read("time_series"), tables.model()
     shard_no = F.expr(f"coalesce(pmod(source_id, {SHARDS}), 0)")
     paths = [tables.out(f"shard-{number}") for number in range(SHARDS)]
-    concurrently(spark, [partial(build_index, series.where(shard_no == number), path, model) for number, path in enumerate(paths)])
+    concurrently(
+        spark,
+        [partial(build_index, series.where(shard_no == number), path, model) for number, path in enumerate(paths)],
+    )
     return ShardedIndex(spark, paths).candidates(tables.queries(), SIMILAR)
 
 
-def postings_jdbc(spark: SparkSession, data_dir: str, out: str | None = None, shards: JdbcShards | None = None) -> DataFrame:
+def postings_jdbc(
+    spark: SparkSession, data_dir: str, out: str | None = None, shards: JdbcShards | None = None
+) -> DataFrame:
     """Keep the postings in relational ``shards``, and find the queries' candidates from there.
 
     Without ``shards``, four databases inside this process are used, which only a local session can do.
@@ -108,7 +115,9 @@ def approx_query_cost(spark: SparkSession, data_dir: str, out: str | None = None
     """Store a small summary per cell, and estimate from those alone how many series each query touches."""
     tables = Tables(spark, data_dir, out)
     model = tables.model()
-    summaries = publish(health.cell_summaries(postings_of(tables.series(), model), SPEC), tables.out("summaries"), "cells")
+    summaries = publish(
+        health.cell_summaries(postings_of(tables.series(), model), SPEC), tables.out("summaries"), "cells"
+    )
     return health.query_cost(summaries, tables.queries(), model)
 
 

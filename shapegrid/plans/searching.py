@@ -45,7 +45,9 @@ def candidate_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per query, with its raw points and the list of its close matches with theirs."""
     tables = Tables(spark, data_dir)
-    return topk.nest(search.search(tables.series(), tables.queries(), tables.criteria(CLOSE), carry=["points"]), tables.queries())
+    return topk.nest(
+        search.search(tables.series(), tables.queries(), tables.criteria(CLOSE), carry=["points"]), tables.queries()
+    )
 
 
 def merge_topk(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -79,7 +81,9 @@ def fixed_width_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_probe_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search with the cells beside a query's own voting too, which raises recall without a new index."""
     tables = Tables(spark, data_dir)
-    return search.search(tables.series(), tables.queries(), tables.criteria(CLOSE, reach=1)).select(*RANKED, "votes", "distance")
+    return search.search(tables.series(), tables.queries(), tables.criteria(CLOSE, reach=1)).select(
+        *RANKED, "votes", "distance"
+    )
 
 
 def anticorrelated_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ SIMILARITY_SEARCH = sql.statement(sql.SERIES, sql.QUERIES, sql.fit_and_vote(), s
 
 SEARCH_INDEX = sql.statement(sql.MATCHES, sql.SIMILAR, sql.RANKED_MATCHES)
 
-CANDIDATE_FILTER = sql.statement(sql.MATCHES, "SELECT query_id, series_id, votes, distance FROM matches WHERE votes >= 7")
+CANDIDATE_FILTER = sql.statement(
+    sql.MATCHES, "SELECT query_id, series_id, votes, distance FROM matches WHERE votes >= 7"
+)
 
 NESTED_RESULTS = sql.statement(
     sql.MATCHES,
@@ -121,7 +123,9 @@ QUERY_REFINEMENT_SEARCH = sql.statement(
     sql.PLACED_SERIES,
     sql.QUERIES,
     *(_refinement(number) for number in (1, 2, 3)),
-    " UNION ALL ".join(f"SELECT query_id, {n} AS round_no, rank, series_id, distance FROM found_{n}" for n in (1, 2, 3)),
+    " UNION ALL ".join(
+        f"SELECT query_id, {n} AS round_no, rank, series_id, distance FROM found_{n}" for n in (1, 2, 3)
+    ),
 )
 
 KNN_CLASSIFY = sql.statement(

@@ -24,7 +24,9 @@ STREAM_INDEX_CHANGES = sql.statement(
 
 STREAM_QUERY_ANSWERS = sql.statement(sql.MATCHES, sql.SIMILAR, sql.WITH_UNMATCHED)
 
-STREAM_STANDING_TOPK = sql.statement(sql.MATCHES, sql.SIMILAR, "SELECT query_id, rank, series_id, batch_no, distance FROM found")
+STREAM_STANDING_TOPK = sql.statement(
+    sql.MATCHES, sql.SIMILAR, "SELECT query_id, rank, series_id, batch_no, distance FROM found"
+)
 
 STREAM_EXPIRING_WATCHES = sql.statement(
     sql.MATCHES,

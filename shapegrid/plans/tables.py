@@ -65,7 +65,9 @@ class Tables:
 
     def labels(self, holdout: bool = False) -> DataFrame:
         """``series_id, label``: the shapes given by hand, either those for training or those held out."""
-        return self.read("series_labels").where(f"shape IS NOT NULL AND holdout = {holdout}").selectExpr("series_id", "shape AS label")
+        return self.read("series_labels").where(f"shape IS NOT NULL AND holdout = {holdout}").selectExpr(
+            "series_id", "shape AS label"
+        )
 
     def model(self) -> GridModel:
         """The supplied model."""

@@ -7,7 +7,7 @@ import re
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -84,6 +86,13 @@ def collect_if_small(frame: DataFrame, row_bytes: int) -> pa.Table | None:
     return rows if rows.num_rows <= capacity else None
 
 
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as a frame that lives in the plan, so that reading it starts no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def broadcast_rows(rows: pa.Table, like: DataFrame) -> DataFrame:
     """Rows from :func:`collect_if_small` as the broadcast side of a join."""
     return F.broadcast(like.sparkSession.createDataFrame(rows, like.schema))

@@ -48,7 +48,11 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches, _RECORDS_PER_CHUNK):
-            if decoded := [(name, *row) for name, payload in zip(*rows.to_pydict().values(), strict=True) for row in _rows_of(payload)]:
+            if decoded := [
+                (name, *row)
+                for name, payload in zip(*rows.to_pydict().values(), strict=True)
+                for row in _rows_of(payload)
+            ]:
                 yield _to_batch(*zip(*decoded, strict=True))
 
     schema = "file_name string, series_id bigint, points array<float>, bad_record binary, reason string"
@@ -65,7 +69,9 @@ def write_records(records: DataFrame, path: str, part_bytes: int = 64 << 20) ->
     sizes = records.groupBy("file_name").agg(F.expr(f"int(sum(length(payload)) div {part_bytes}) + 1 AS parts"))
     files = dict(sorted(sizes.collect())) or {"empty.obj": 1}
     firsts = list(itertools.accumulate(files.values(), initial=0))
-    layout = spark.createDataFrame(pa.table({"file_name": list(files), "parts": list(files.values()), "first": firsts[:-1]}))
+    layout = spark.createDataFrame(
+        pa.table({"file_name": list(files), "parts": list(files.values()), "first": firsts[:-1]})
+    )
     numbered = records.join(broadcast_if_small(layout, row_bytes=256), "file_name")
     in_parts = numbered.repartitionById(firsts[-1], F.expr("int(first + pmod(hash(record_no), parts))"))
 

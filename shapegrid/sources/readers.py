@@ -25,7 +25,9 @@ def read_series(spark: SparkSession, path: str, format: str | None = None, first
     """
     match format or format_of(path):
         case "text":
-            return read_text(spark, path, first_col).selectExpr("*", "if(bad_line IS NULL, NULL, 'malformed') AS reason")
+            return read_text(spark, path, first_col).selectExpr(
+                "*", "if(bad_line IS NULL, NULL, 'malformed') AS reason"
+            )
         case "parquet":
             return spark.read.parquet(path)
         case "object":

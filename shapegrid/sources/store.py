@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from shapegrid.runtime import small_frame
 from shapegrid.sources.folders import Folder
 
 
@@ -38,7 +39,9 @@ class Part:
         for field in other.schema:
             known = fields.setdefault(field.name, StructField(field.name, field.dataType)).dataType
             if known.simpleString() != field.dataType.simpleString():
-                raise ValueError(f"{field.name} is stored as {known.simpleString()}, not {field.dataType.simpleString()}")
+                raise ValueError(
+                    f"{field.name} is stored as {known.simpleString()}, not {field.dataType.simpleString()}"
+                )
         return Part(self.folders + other.folders, StructType(list(fields.values())), self.format)
 
 
@@ -66,8 +69,10 @@ class Store:
         if part is None and or_empty is None:
             raise FileNotFoundError(f"{self.folder.path} holds no table {table!r}")
         if part is None or not part.folders:
-            return self.spark.createDataFrame([], part.schema if part else or_empty).limit(0)
-        return self.spark.read.schema(part.schema).format(part.format).load([self.folder / name for name in part.folders])
+            return small_frame(self.spark, [], part.schema if part else or_empty)
+        return self.spark.read.schema(part.schema).format(part.format).load(
+            [self.folder / name for name in part.folders]
+        )
 
     def stage(self, rows: DataFrame, label: str, format: str = "parquet") -> Part:
         """Write rows where no reader looks until they are committed."""

@@ -43,12 +43,16 @@ def parse_lines(lines: DataFrame, first_col: int = 1, strict: bool = False) -> D
     # A generator is a barrier for the optimiser: later filters use its result rather than parse the line again.
     identified = lines.withColumn("series_id", F.explode(F.array(series_id)))
     points = f"if(series_id IS NULL, NULL, CAST({values} AS ARRAY<FLOAT>))"
-    return identified.selectExpr("*", f"explode(array({points})) AS points", "if(series_id IS NULL, line, NULL) AS bad_line")
+    return identified.selectExpr(
+        "*", f"explode(array({points})) AS points", "if(series_id IS NULL, line, NULL) AS bad_line"
+    )
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Restore text files from rows of ``file_name, line``. Each becomes a folder that many tasks can write to."""
-    lines.select("file_name", "line").write.partitionBy("file_name").text(path)
+    """Restore text files from rows of ``file_name, line_no, line``. Each becomes a folder that many tasks can write to."""
+    # Readers drop a byte order mark at the start of a part, so lines that begin with one go last.
+    ordered = lines.sortWithinPartitions("file_name", F.col("line").startswith("\ufeff"), "line_no")
+    ordered.select("file_name", "line").write.partitionBy("file_name").text(path)
 
 
 def write_text(series: DataFrame, path: str) -> None:

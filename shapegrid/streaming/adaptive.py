@@ -48,7 +48,10 @@ class AdaptiveIndex:
 
     def _commit(self, counts: np.ndarray, parts: dict | None = None, **changed: int) -> None:
         store = self.index.store
-        store.commit(append=parts, notes={"balance": {**self.state, **changed, "counts": counts.tolist(), "version": store.version + 1}})
+        store.commit(
+            append=parts,
+            notes={"balance": {**self.state, **changed, "counts": counts.tolist(), "version": store.version + 1}},
+        )
 
     def _current_counts(self) -> np.ndarray:
         """The noted counts, unless the index has changed since they were taken."""

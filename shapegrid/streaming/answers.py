@@ -23,7 +23,9 @@ class QueryAnswers:
     def __call__(self, queries: DataFrame) -> None:
         store = self.store
         answered = store.read("answers") if store.has("answers") else None
-        asked, refused = store.stage_screened(screen_new(queries, answered, self.index.model.spec.length, "query_id"), "queries")
+        asked, refused = store.stage_screened(
+            screen_new(queries, answered, self.index.model.spec.length, "query_id"), "queries"
+        )
         fresh = store.read(asked)
         matches = self.index.search(fresh, self.threshold, self.k).select("query_id", "rank", "series_id", "distance")
         store.commit(append={"answers": store.stage(with_unmatched(matches, fresh), "answers"), "quarantine": refused})
@@ -40,7 +42,9 @@ class StandingTopK:
     again is either in a list already or loses once more.
     """
 
-    def __init__(self, queries: DataFrame, path: str, criteria: Criteria, k: int = 10, carry: Sequence[str] = ()) -> None:
+    def __init__(
+        self, queries: DataFrame, path: str, criteria: Criteria, k: int = 10, carry: Sequence[str] = ()
+    ) -> None:
         self.queries, self.criteria, self.k, self.carry = queries, criteria, k, carry
         self.store = Store(queries.sparkSession, path)
 

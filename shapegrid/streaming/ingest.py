@@ -26,7 +26,9 @@ class TextIngest:
             lines = lines.join(done, "file_path", "left_anti")
         reason = f"CASE WHEN series_id IS NULL THEN 'malformed' WHEN size(points) != {self.length} THEN 'wrong_length' END"
         graded = parse_lines(lines).selectExpr("*", f"{reason} AS reason")
-        rows = graded.selectExpr("file_path", "file_name", "series_id", "points", "if(reason IS NULL, NULL, line) AS line", "reason")
+        rows = graded.selectExpr(
+            "file_path", "file_name", "series_id", "points", "if(reason IS NULL, NULL, line) AS line", "reason"
+        )
         loaded, refused = store.stage_screened(rows, "lines")
         ledger = (
             store.read(loaded + refused)
@@ -48,5 +50,7 @@ class TextIngest:
 
     def ledger(self) -> DataFrame:
         """Per ``file_name``: its ``line_count``, and how many lines were ``malformed``, of ``wrong_length`` or ``loaded``."""
-        entries = self.store.read("ledger", or_empty=", ".join(["file_name string", *(f"{name} bigint" for name in _COUNTS)]))
+        entries = self.store.read(
+            "ledger", or_empty=", ".join(["file_name string", *(f"{name} bigint" for name in _COUNTS)])
+        )
         return entries.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapegrid.operators.search import Criteria, scan_matches
-from shapegrid.operators.sensors import DAY_KEY, assemble_days, complete, slotted
+from shapegrid.operators.sensors import DAY_KEY, complete, sensor_days, slotted
 from shapegrid.operators.skew import already_known
 from shapegrid.runtime import broadcast_if_small
 from shapegrid.sources.store import Part, Store
@@ -49,7 +49,7 @@ class DailySeries:
         if earlier is not None:
             touched = broadcast_if_small(relevant.select(*DAY_KEY).distinct())
             relevant = relevant.unionByName(earlier.join(touched, list(DAY_KEY), "left_semi"))
-        days = assemble_days(relevant, counts="NOT late").selectExpr(
+        days = sensor_days(relevant, counts="NOT late").selectExpr(
             *DAY_KEY, "counted AS timely", "set_aside AS late", "slots", "points", f"{store.version + 1} AS version"
         )
         return {"readings": timely, "late_readings": late, "days": store.stage(days, "days")}
@@ -71,7 +71,9 @@ class SensorAlerts(DailySeries):
 
     def __call__(self, readings: DataFrame) -> None:
         parts = self._stage(readings)
-        matches = scan_matches(complete(self.store.read(parts["days"])), self.queries, self.criteria, key=DAY_KEY, carry=["version"])
+        matches = scan_matches(
+            complete(self.store.read(parts["days"])), self.queries, self.criteria, key=DAY_KEY, carry=["version"]
+        )
         self.store.commit(append={**parts, "alerts": self.store.stage(matches, "alerts")})
 
     def alerts(self) -> DataFrame:

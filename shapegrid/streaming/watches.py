@@ -51,7 +51,9 @@ class ExpiringWatches:
         store.commit(append=parts)
 
     def alerts(self) -> DataFrame:
-        return self.store.read("alerts", or_empty="query_id bigint, series_id bigint, recorded_at timestamp_ntz, distance double")
+        return self.store.read(
+            "alerts", or_empty="query_id bigint, series_id bigint, recorded_at timestamp_ntz, distance double"
+        )
 
     def _alerts(self, series_part: Part, watches_part: Part) -> DataFrame:
         series = self.store.read(series_part).selectExpr("id AS series_id", "points", "at AS recorded_at")

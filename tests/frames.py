@@ -15,7 +15,9 @@ def walks(count: int, length: int = 96, seed: int = 0) -> np.ndarray:
 
 def series_frame(spark: SparkSession, points, first_id: int = 0) -> DataFrame:
     rows = points.tolist() if isinstance(points, np.ndarray) else points
-    table = pa.table({"series_id": range(first_id, first_id + len(rows)), "points": pa.array(rows, pa.list_(pa.float32()))})
+    table = pa.table(
+        {"series_id": range(first_id, first_id + len(rows)), "points": pa.array(rows, pa.list_(pa.float32()))}
+    )
     return spark.createDataFrame(table, "series_id bigint, points array<float>").coalesce(2)
 
 

@@ -27,7 +27,9 @@ def java_record(pairs: list[tuple[int, list[float]]], element: str = "F") -> byt
         return struct.pack(">H", len(value)) + value.encode()
 
     def described(name: str, fields: list[bytes], superclass: bytes = b"p") -> bytes:
-        return b"r" + text(name) + bytes(8) + b"\x02" + struct.pack(">H", len(fields)) + b"".join(fields) + b"x" + superclass
+        return b"r" + text(name) + bytes(8) + b"\x02" + struct.pack(
+            ">H", len(fields)
+        ) + b"".join(fields) + b"x" + superclass
 
     members = [b"L" + text(name) + b"t" + text("Ljava/lang/Object;") for name in ("_1", "_2")]
     record = b"\xac\xed\x00\x05u" + described("[Lscala.Tuple2;", []) + struct.pack(">i", len(pairs))
@@ -114,7 +116,9 @@ def _series(random: np.random.Generator, ids: list[int], shapes: list) -> pa.Tab
 
 
 def _queries(patterns: list) -> pa.Table:
-    rows = [(n - 3, points, None if n == 5 else START + timedelta(days=14 + n % 5)) for n, points in enumerate(patterns)]
+    rows = [
+        (n - 3, points, None if n == 5 else START + timedelta(days=14 + n % 5)) for n, points in enumerate(patterns)
+    ]
     return _table([*rows, *rows[::4], (99, *rows[0][1:])], query_id=pa.int64(), points=POINTS, asked_at=TIME)
 
 
@@ -132,14 +136,25 @@ def _lines(ids, shapes: list, files: list[str]) -> pa.Table:
     ]
     values = lines[0].partition(",")[2]
     # Deliberately malformed and oddly written lines, a repeated one, and an id used for two series.
-    odd = ["", "id,v1", f"+0070001,{values},,", f"70002, {values}\t", f"7e3,{values}", f"{2**63},{values}", "5,nan", "6,1;2"]
+    odd = [
+        "",
+        "id,v1",
+        f"+0070001,{values},,",
+        f"70002, {values}\t",
+        f"7e3,{values}",
+        f"{2**63},{values}",
+        "5,nan",
+        "6,1;2",
+    ]
     odd += [lines[2], lines[3].partition(",")[0] + "," + values]
     rows = [(files[n % 5 % len(files)], n + 1, line) for n, line in enumerate(lines + odd)]
     return _table(rows, file_name=pa.string(), line_no=pa.int64(), line=pa.string())
 
 
 def blob_pairs(ids: list[int], shapes: list) -> list[tuple[int, list[float]]]:
-    pairs = [(series_id, points) for series_id, points in zip(ids, shapes, strict=True) if None not in (points or [None])]
+    pairs = [
+        (series_id, points) for series_id, points in zip(ids, shapes, strict=True) if None not in (points or [None])
+    ]
     return [*pairs, pairs[0], (pairs[1][0], pairs[2][1])]
 
 
@@ -157,24 +172,40 @@ def _changes(random: np.random.Generator, ids: list[int]) -> pa.Table:
     targets = [ids[7]] * 20 + ids[:30] + list(range(9000, 9012))
     kinds = ["upsert"] * 6 + ["delete"] * 2 + ["UPSERT", None]
     rows = [
-        (n, *(choices[random.integers(len(choices))] for choices in (targets, kinds, contents)), START + timedelta(n % 4))
+        (
+            n,
+            *(choices[random.integers(len(choices))] for choices in (targets, kinds, contents)),
+            START + timedelta(n % 4),
+        )
         for n in range(150)
     ]
     return _table(
-        rows + rows[::9], change_id=pa.int64(), series_id=pa.int64(), change_kind=pa.string(), points=POINTS, changed_at=TIME
+        rows + rows[::9],
+        change_id=pa.int64(),
+        series_id=pa.int64(),
+        change_kind=pa.string(),
+        points=POINTS,
+        changed_at=TIME,
     )
 
 
 def _pairs(random: np.random.Generator, ids: list[int]) -> pa.Table:
     choices = [*ids, None, None, 123456789]
     drawn = [choices[n] for n in random.integers(len(choices), size=600)]
-    rows = [*zip(drawn[:200], drawn[200:400], strict=True), *((ids[3], other) for other in drawn[400:]), (ids[0], ids[0])]
+    rows = [
+        *zip(drawn[:200], drawn[200:400], strict=True),
+        *((ids[3], other) for other in drawn[400:]),
+        (ids[0], ids[0]),
+    ]
     return _table(rows + [row[::-1] for row in rows[::3]] + rows[::10], left_id=pa.int64(), right_id=pa.int64())
 
 
 def _labels(random: np.random.Generator, ids: list[int]) -> pa.Table:
     labelled = [*ids[4:120:2], ids[189], *ids[200::9], 123456789]
-    rows = [(series_id, ["walk", "Walk", "step", None][random.integers(7) % 4], n % 5 == 0) for n, series_id in enumerate(labelled)]
+    rows = [
+        (series_id, ["walk", "Walk", "step", None][random.integers(7) % 4], n % 5 == 0)
+        for n, series_id in enumerate(labelled)
+    ]
     return _table(rows, series_id=pa.int64(), shape=pa.string(), holdout=pa.bool_())
 
 
@@ -186,7 +217,9 @@ def _readings(random: np.random.Generator, patterns: list) -> pa.Table:
     rows = []
     for sensor, curve in curves.items():
         for slot, value in enumerate(curve):
-            if (sensor == 5 and 100 <= slot < 117) or (sensor == 6 and (slot < 16 or slot > 380 or slot % 96 == 50 and slot > 96)):
+            if (sensor == 5 and 100 <= slot < 117) or (
+                sensor == 6 and (slot < 16 or slot > 380 or slot % 96 == 50 and slot > 96)
+            ):
                 continue
             for repeat in range(4 if sensor == -4 else 1):
                 measured = START + timedelta(days=5, minutes=15 * slot + 4 * repeat)
@@ -223,10 +256,17 @@ def _other_sources(random: np.random.Generator) -> dict[str, pa.Table]:
     vectors += [None, [], vectors[0][1:], [None, *vectors[0][1:]], [NAN, *vectors[0][1:]], [1.0] * 64]
     return {
         "events": _table(
-            events + events[:50], event_id=pa.int64(), ts=TIME, user_id=pa.int64(), event_type=pa.string(), value=pa.float64()
+            events + events[:50],
+            event_id=pa.int64(),
+            ts=TIME,
+            user_id=pa.int64(),
+            event_type=pa.string(),
+            value=pa.float64(),
         ),
         "lineitem": _table(items + items[:50], l_partkey=pa.int64(), l_shipdate=TIME, l_quantity=pa.float64()),
-        "part": _table([(n, ["a", "A", "b", None][n % 4]) for n in range(5, 60)], p_partkey=pa.int64(), p_brand=pa.string()),
+        "part": _table(
+            [(n, ["a", "A", "b", None][n % 4]) for n in range(5, 60)], p_partkey=pa.int64(), p_brand=pa.string()
+        ),
         "embeddings": _table(
             [(n, vector, sometimes(n % 4, None)) for n, vector in enumerate(vectors)],
             vec_id=pa.int64(),

@@ -20,7 +20,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def is_close(actual: object, expected: object) -> bool:
     """Equality in which floats may differ in their last digits and NaN equals NaN, at any depth."""
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(actual) and math.isnan(expected))
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (
+            math.isnan(actual) and math.isnan(expected)
+        )
     if isinstance(actual, dict) and isinstance(expected, dict):
         return list(actual) == list(expected) and is_close(list(actual.values()), list(expected.values()))
     if isinstance(actual, list | tuple) and isinstance(expected, list | tuple):
@@ -31,11 +33,19 @@ def is_close(actual: object, expected: object) -> bool:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
+    exact = [
+        field.name
+        for field in actual.schema
+        if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))
+    ]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
         if not pa.types.is_nested(actual[name].type):
             assert actual[name].type == expected[name].type, f"{name} is {actual[name].type}, not {expected[name].type}"
         if not actual[name].equals(expected[name]):
-            for row, (mine, theirs) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
-                assert is_close(mine, theirs), f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+            for row, (mine, theirs) in enumerate(
+                zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
+            ):
+                assert is_close(
+                    mine, theirs
+                ), f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"

@@ -109,7 +109,9 @@ def test_tuning_chooses_the_fastest_setting_that_reaches_the_target(spark, data_
 def test_correlated_pairs_are_true_and_nearly_complete(setup):
     shapes = brute.load(setup[1]).without_flat()
     correlations = np.corrcoef(shapes.points)
-    truth = {(shapes.ids[i], shapes.ids[j]): correlations[i, j] for i, j in np.argwhere(np.triu(correlations >= 0.99, 1))}
+    truth = {
+        (shapes.ids[i], shapes.ids[j]): correlations[i, j] for i, j in np.argwhere(np.triu(correlations >= 0.99, 1))
+    }
     pairs = collection.correlated_pairs(*setup).collect()
     found = {(a, b): correlation for a, b, correlation in pairs}
     assert len(pairs) == len(found) >= 0.9 * len(truth)
@@ -125,7 +127,7 @@ def test_the_neighbour_graph_is_mostly_right(setup):
 def test_pivot_lists_reach_the_recall_on_one_and_on_two_levels(request, session):
     points = np.vstack([walks(1200, length=24), np.random.default_rng(0).standard_normal((300, 24)).astype(np.float32)])
     series = series_frame(request.getfixturevalue(session), points)
-    graph = neighbours.knn_graph(series, 24, k=5, recall=0.95, series_per_pivot=4).toPandas()
+    graph = neighbours.knn_graph(series, 24, k=5, recall=0.95, pivots=neighbours.PivotLists(3, 4)).toPandas()
     assert graph_recall(graph, brute.Collection(np.arange(1500), points, brute.normalize(points)), 5) >= 0.93
 
 
@@ -141,7 +143,9 @@ def test_discords_are_exact_when_the_first_bounds_are_loose(spark):
     truth = brute.distances(brute.normalize(points), brute.normalize(points))
     np.fill_diagonal(truth, np.inf)
     farthest = np.argsort(-truth.min(axis=1), kind="stable")[:5]
-    found = neighbours.discords(series_frame(spark, points), 24, k=5, first_suspects=5, series_per_pivot=8)
+    found = neighbours.discords(
+        series_frame(spark, points), 24, k=5, first_suspects=5, pivots=neighbours.PivotLists(1, 8)
+    )
     assert sorted(found.collect()) == [(n + 1, i, truth[i].argmin(), truth[i].min()) for n, i in enumerate(farthest)]
 
 
@@ -151,7 +155,9 @@ def test_clusters_are_settled_tight_and_reproducible(setup, tmp_path):
     own = found.cluster_no.to_numpy()
     centres = {number: shapes.z[own == number].mean(axis=0) for number in np.unique(own)}
     assert found.series_id.tolist() == shapes.ids.tolist() and set(centres) <= set(range(16))
-    assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(shapes.z - [centres[n] for n in own], axis=1), abs=1e-9)
+    assert found.distance.to_numpy() == pytest.approx(
+        np.linalg.norm(shapes.z - [centres[n] for n in own], axis=1), abs=1e-9
+    )
     assert (found.distance <= brute.distances(list(centres.values()), shapes.z).min(axis=0) + 1e-6).mean() >= 0.95
     stored = dict(Store(setup[0], f"{tmp_path}/clusters").read("centres").collect())
     assert all(stored[number] == pytest.approx(centre) for number, centre in centres.items())
@@ -192,12 +198,16 @@ def test_the_classifier_beats_the_most_frequent_shape_on_held_out_series(spark,
 def test_equal_points_get_equal_shapes(spark, odd_dir):
     predicted = dict(collection.shape_classifier(spark, odd_dir).collect())
     series = brute.load(odd_dir)
-    pairs = {(points.tobytes(), predicted[series_id]) for series_id, points in zip(series.ids, series.points, strict=True)}
+    pairs = {
+        (points.tobytes(), predicted[series_id]) for series_id, points in zip(series.ids, series.points, strict=True)
+    }
     assert len(pairs) == len(dict(pairs)) and set(predicted.values()) <= {"walk", "Walk", "step"}
 
 
 @pytest.mark.parametrize(("labelled", "expected"), [(0, None), (1, "walk")])
 def test_a_classifier_with_next_to_nothing_to_learn_from(spark, labelled, expected):
     series = series_frame(spark, walks(3))
-    trained = learning.ShapeClassifier.train(series, spark.range(labelled).selectExpr("id AS series_id", "'walk' AS label"), 96)
+    trained = learning.ShapeClassifier.train(
+        series, spark.range(labelled).selectExpr("id AS series_id", "'walk' AS label"), 96
+    )
     assert [row.predicted for row in trained.predict(series).collect()] == [expected] * 3

@@ -67,7 +67,9 @@ def test_credentials_reach_the_shards_but_not_the_log(monkeypatch):
 
 
 def test_databases_give_the_same_results_as_parquet(spark, inputs):
-    search = RunOptions(f"{inputs}/index", queries=f"{inputs}/queries.csv", threshold=0.2, result_path=f"{inputs}/plain")
+    search = RunOptions(
+        f"{inputs}/index", queries=f"{inputs}/queries.csv", threshold=0.2, result_path=f"{inputs}/plain"
+    )
     with embedded_shards(spark, 3) as shards:
         for name in ("first.csv", "more.txt"):
             run_stages(spark, RunOptions(f"{inputs}/index", f"{inputs}/{name}", force_build=True, shards=shards))
@@ -81,7 +83,9 @@ def test_a_failed_shard_is_reported_and_the_retry_doubles_nothing(spark, tmp_pat
     postings = postings_of(series_frame(spark, POINTS), model)
     with embedded_shards(spark, 2) as shards:
         with pytest.raises(ShardWriteError, match="shard 1"):
-            save_sharded(postings, model, replace(shards, urls=[shards.urls[0], "jdbc:derby:memory:absent"]), str(tmp_path))
+            save_sharded(
+                postings, model, replace(shards, urls=[shards.urls[0], "jdbc:derby:memory:absent"]), str(tmp_path)
+            )
         with pytest.raises(FileNotFoundError):
             open_sharded(spark, str(tmp_path))
 
@@ -95,4 +99,6 @@ def test_a_failed_shard_is_reported_and_the_retry_doubles_nothing(spark, tmp_pat
 def test_postings_stored_twice_vote_once(spark):
     model = GridModel.unfitted(GridSpec(20, cell_width=4))
     postings, queries = postings_of(series_frame(spark, POINTS), model), queries_frame(spark, POINTS[:5])
-    assert rows(voting.candidates(postings.union(postings), queries, model, 0.2)) == rows(voting.candidates(postings, queries, model, 0.2))
+    assert rows(voting.candidates(postings.union(postings), queries, model, 0.2)) == rows(
+        voting.candidates(postings, queries, model, 0.2)
+    )

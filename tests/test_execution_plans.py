@@ -29,7 +29,9 @@ def test_a_search_shuffles_once_and_only_its_best_matches(spark, data_dir, capsy
 
 
 def test_postings_are_made_distinct_without_their_points(spark, data_dir, capsys):
-    assert "points" not in set.union(*shuffled_columns(plan_of(preparation.quantize_equidepth(spark, data_dir), capsys)))
+    assert "points" not in set.union(
+        *shuffled_columns(plan_of(preparation.quantize_equidepth(spark, data_dir), capsys))
+    )
 
 
 def test_votes_are_counted_where_the_postings_already_are(spark, data_dir, capsys):
@@ -44,7 +46,13 @@ def test_a_lookup_pushes_its_cells_into_the_scan(spark, data_dir, capsys):
 
 @pytest.mark.parametrize(
     "job",
-    [searching.exact_knn, probing.topk_per_query, evaluation.znorm_distance, collection.self_search, measurements.correlated_sensors],
+    [
+        searching.exact_knn,
+        probing.topk_per_query,
+        evaluation.znorm_distance,
+        collection.self_search,
+        measurements.correlated_sensors,
+    ],
 )
 def test_beyond_the_budget_nothing_is_broadcast_or_cross_joined(spark, odd_dir, capsys, job):
     session = spark.newSession()

@@ -38,7 +38,9 @@ def test_a_larger_fraction_only_adds_series(spark):
 
 
 def test_spark_and_the_model_agree_on_the_matrix(spark):
-    weights = [row.weight for row in sorted(random_matrix(series_frame(spark, walks(3, length=5)), 4, seed=9).collect())]
+    weights = [
+        row.weight for row in sorted(random_matrix(series_frame(spark, walks(3, length=5)), 4, seed=9).collect())
+    ]
     assert weights == random_weights(GridSpec(5, sketch_size=4, seed=9)).ravel().tolist()
 
 
@@ -72,7 +74,9 @@ def test_screening_merges_copies_and_rejects_conflicts(spark):
 def test_a_one_off_search_reports_what_it_rejects(spark, caplog):
     points = walks(20).tolist()
     with caplog.at_level(logging.WARNING, "shapegrid"):
-        matches, refused = fit_and_search(series_frame(spark, [*points, None]), queries_frame(spark, [points[3], [1.0]]), GridSpec(96), 1.0)
+        matches, refused = fit_and_search(
+            series_frame(spark, [*points, None]), queries_frame(spark, [points[3], [1.0]]), GridSpec(96), 1.0
+        )
     assert [(row.query_id, row.series_id, row.votes, row.distance) for row in matches.collect()] == [(0, 3, 15, 0)]
     assert sorted(refused.collect()) == [("queries", 1, "wrong_length"), ("series", 20, "missing")]
     assert "rejected 1 rows of the series: missing" in caplog.text

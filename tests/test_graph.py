@@ -18,7 +18,9 @@ def breadth_first(edges: list[tuple[int, int]], seeds: list[int]) -> dict[int, t
         targets[source].append(target)
     reached = frontier = {seed: (0, seed) for seed in seeds}
     while frontier:
-        offers = sorted(((hops + 1, origin), target) for node, (hops, origin) in frontier.items() for target in targets[node])
+        offers = sorted(
+            ((hops + 1, origin), target) for node, (hops, origin) in frontier.items() for target in targets[node]
+        )
         frontier = {target: offer for offer, target in reversed(offers) if target not in reached}
         reached = reached | frontier
     return reached

@@ -51,7 +51,8 @@ def failing_commit():
 def changes(spark, *feed: tuple):
     """Rows of change id, series id, kind, the number of the walk that gives the points, and day of the month."""
     return spark.createDataFrame(
-        [(*head, None if walk is None else POINTS[walk].tolist(), datetime(2025, 5, day)) for *head, walk, day in feed], CHANGES
+        [(*head, None if walk is None else POINTS[walk].tolist(), datetime(2025, 5, day)) for *head, walk, day in feed],
+        CHANGES,
     ).coalesce(1)
 
 
@@ -132,7 +133,9 @@ def test_a_second_writer_cannot_overwrite_the_first(spark, series, model, path):
 
 def test_late_and_repeated_changes_do_no_harm_even_after_optimising(spark, series, model, path):
     index = build_index(series.where("series_id < 4"), path, model)
-    newer = changes(spark, (1, 0, "delete", None, 5), (2, 1, "upsert", 50, 5), (3, 9, "upsert", 51, 5), (4, 2, "merge", 1, 5))
+    newer = changes(
+        spark, (1, 0, "delete", None, 5), (2, 1, "upsert", 50, 5), (3, 9, "upsert", 51, 5), (4, 2, "merge", 1, 5)
+    )
     older = changes(spark, (5, 0, "upsert", 52, 1), (1, 1, "delete", None, 5), (7, 3, "delete", None, 1))
     with failing_commit():
         apply_changes(index, newer)
@@ -143,7 +146,9 @@ def test_late_and_repeated_changes_do_no_harm_even_after_optimising(spark, serie
     expected = {1: POINTS[50].tolist(), 2: POINTS[2].tolist(), 9: POINTS[51].tolist()}
     assert sorted(index.series().select("series_id", "points").collect()) == sorted(expected.items())
     assert rows(index.postings()) == rows(postings_of(index.series(), model))
-    assert {(row.change_id, row.reason) for row in index.store.read("rejected_changes").collect()} == {(4, "unknown_kind")}
+    assert {
+        (row.change_id, row.reason) for row in index.store.read("rejected_changes").collect()
+    } == {(4, "unknown_kind")}
     assert index.model == model
 
 

@@ -27,7 +27,9 @@ def test_a_high_level_costs_no_accuracy():
     assert moments(np.array([[10000.0, 10001.0, 10002.0]]))[1] == pytest.approx(0.8164966)
 
 
-@pytest.mark.parametrize("points", [[5], [5, 5, 5], [1, np.nan, 3], [1, np.inf, 3], [0, 1e-6, 2e-6], [1e200, 0, -1e200]])
+@pytest.mark.parametrize(
+    "points", [[5], [5, 5, 5], [1, np.nan, 3], [1, np.inf, 3], [0, 1e-6, 2e-6], [1e200, 0, -1e200]]
+)
 def test_flat_series_become_zeros(points):
     z, flat = znormalize(np.array([points], dtype=float))
     assert flat.all() and not z.any()
@@ -43,7 +45,8 @@ def test_fixed_width_cells_mirror_around_zero():
 
 
 @pytest.mark.parametrize(
-    ("fraction", "grids", "votes"), [(0.6, 15, 9), (0.5, 15, 7), (0.01, 15, 1), (0.58, 50, 29), (0.53, 100, 52), (1, 15, 15)]
+    ("fraction", "grids", "votes"),
+    [(0.6, 15, 9), (0.5, 15, 7), (0.01, 15, 1), (0.58, 50, 29), (0.53, 100, 52), (1, 15, 15)],
 )
 def test_votes_needed(fraction, grids, votes):
     assert GridSpec(8, sketch_size=grids, grid_dim=1).votes_needed(fraction) == votes
@@ -82,7 +85,9 @@ def test_fast_buckets_are_exact_for_series_that_lie_on_bounds():
     assert (np.sort(model.buckets(z), axis=0) == np.arange(8)[:, None]).all()
 
 
-@given(st.lists(st.one_of(st.none(), st.floats(-1e6, 1e6)), min_size=1, max_size=30).filter(lambda row: set(row) != {None}))
+@given(
+    st.lists(st.one_of(st.none(), st.floats(-1e6, 1e6)), min_size=1, max_size=30).filter(lambda row: set(row) != {None})
+)
 def test_gaps_are_filled_like_numpy_interpolates(row):
     known = np.array([value is not None for value in row])
     values = np.array([value or 0.0 for value in row])
@@ -97,5 +102,7 @@ def test_unusable_series_are_an_error_rather_than_cut(arrays):
 
 
 def test_chunks_regroup_batches_without_losing_rows():
-    batches = [pa.record_batch({"n": pa.array(range(start, end), pa.int64())}) for start, end in [(0, 3), (3, 3), (3, 11)]]
+    batches = [
+        pa.record_batch({"n": pa.array(range(start, end), pa.int64())}) for start, end in [(0, 3), (3, 3), (3, 11)]
+    ]
     assert [chunk["n"].to_pylist() for chunk in chunks(batches, 5)] == [[0, 1, 2, 3, 4], [5, 6, 7, 8, 9], [10]]

@@ -89,7 +89,9 @@ def test_corruption_never_raises_anything_else(position, noise):
 
 def test_the_archived_records_decode_as_they_do_in_java(spark, data_dir):
     records = rows_of(data_dir, "series_blobs")
-    expected = [(record["file_name"], *pair) for record in records for pair in decoded_by_the_jvm(spark, record["payload"])]
+    expected = [
+        (record["file_name"], *pair) for record in records for pair in decoded_by_the_jvm(spark, record["payload"])
+    ]
     found = files.read_series_objectfile(spark, data_dir).selectExpr("file_name", "series_id", "string(points)")
     assert len(expected) > 300 and sorted(found.collect()) == sorted(expected)
 

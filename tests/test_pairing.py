@@ -11,11 +11,12 @@ import pytest
 from shapegrid.functions.blocks import Block, Comparison, Side, count_votes
 from shapegrid.model import GridModel, GridSpec
 from shapegrid.operators import voting
+from shapegrid.operators.banding import Bands
 from shapegrid.operators.fitting import fit
-from shapegrid.operators.pairing import PairJob, compare_within, vote_bands
 from shapegrid.operators.search import Criteria, all_matches, relaxed_search, search
 from shapegrid.operators.sketching import postings_of
 from shapegrid.operators.skew import join_skewed
+from shapegrid.operators.tiles import PairJob, compare_within, in_bins
 from shapegrid.operators.topk import merge_top_k
 from tests.brute_force import distances, normalize
 from tests.frames import queries_frame, rows, series_frame, walks
@@ -52,22 +53,27 @@ def test_neighbouring_cells_vote_but_diagonal_ones_do_not():
 @pytest.mark.parametrize("size", [100, 10**7, 10**12])
 @pytest.mark.parametrize("min_votes", [1, 3, 9, 12, 15])
 def test_any_set_of_enough_grids_contains_a_band(min_votes, size):
-    bands = [set(band) for band in vote_bands(GridModel.unfitted(GridSpec(8)), min_votes, size)]
-    assert all(any(band.issubset(agreeing) for band in bands) for agreeing in itertools.combinations(range(15), min_votes))
+    bands = [set(band) for band in Bands.covering(GridModel.unfitted(GridSpec(8)), min_votes, size).grids]
+    assert all(
+        any(band.issubset(agreeing) for band in bands) for agreeing in itertools.combinations(range(15), min_votes)
+    )
 
 
 def test_bands_widen_as_the_collection_grows():
-    small, huge = (vote_bands(GridModel.unfitted(GridSpec(8)), 12, size) for size in (10**4, 10**12))
+    small, huge = (Bands.covering(GridModel.unfitted(GridSpec(8)), 12, size).grids for size in (10**4, 10**12))
     assert min(map(len, huge)) > min(map(len, small))
 
 
 def test_a_crowded_key_is_cut_into_bounded_tiles_that_see_each_pair_once(cramped):
-    series = series_frame(cramped, walks(600, length=4)).selectExpr("*", "array(series_id % 2, series_id % 3) AS meeting_keys")
+    keys = "array(series_id % 2, series_id % 3)"
+    binned = in_bins(series_frame(cramped, walks(600, length=4)), keys, 600)
 
     def reduce(pairs: Comparison):
         yield pa.table({"width": [len(pairs.right)], "pairs": [int(pairs.open.sum())]})
 
-    tiles = compare_within(series, 600, PairJob(reduce, "width bigint, pairs bigint", Side(), Side()), both_orders=False)
+    tiles = compare_within(
+        binned, keys, PairJob(reduce, "width bigint, pairs bigint", Side(), Side()), both_orders=False
+    )
     widest, seen = tiles.selectExpr("max(width)", "sum(pairs)").first()
     assert widest < 150
     assert seen == sum((a - b) % 2 == 0 or (a - b) % 3 == 0 for a, b in itertools.combinations(range(600), 2))
@@ -94,7 +100,9 @@ def test_scan_tiles_and_joins_find_the_same_candidates(spark, cramped, spec):
     found = []
     for session in (spark, cramped):
         series, queries = series_frame(session, points), queries_frame(session, points[:20])
-        found.append(rows(all_matches(series, queries, Criteria.voting(model, 0.4)).select("query_id", "series_id", "votes")))
+        found.append(
+            rows(all_matches(series, queries, Criteria.voting(model, 0.4)).select("query_id", "series_id", "votes"))
+        )
         found.append(rows(voting.candidates(postings_of(series, model), queries, model, 0.4)))
     assert len(found[0]) > 20 and (7, 7, spec.grids) in found[0]
     assert all(other == found[0] for other in found)
@@ -110,7 +118,9 @@ def test_a_search_spans_many_chunks_and_repeats_in_other_partitions(spark):
 
 def test_overlapping_lists_merge_into_the_list_of_the_whole(spark):
     series, queries = series_frame(spark, walks(60)), queries_frame(spark, walks(3, seed=1))
-    parts = [search(series.where(part), queries, Criteria(96), k=5) for part in ("series_id < 40", "series_id > 20", "false")]
+    parts = [
+        search(series.where(part), queries, Criteria(96), k=5) for part in ("series_id < 40", "series_id > 20", "false")
+    ]
     assert rows(merge_top_k(parts, 5)) == rows(search(series, queries, Criteria(96), k=5))
 
 

@@ -23,7 +23,11 @@ def _definitions() -> dict:
         if module.name.endswith("_sql") and module.name != "shared_sql":
             jobs = importlib.import_module(f"shapegrid.plans.{module.name.removesuffix('_sql')}")
             statements = vars(importlib.import_module(f"shapegrid.plans.{module.name}"))
-            found |= {name: (job, statements[name.upper()]) for name, job in vars(jobs).items() if name.islower() and name.upper() in statements}
+            found |= {
+                name: (job, statements[name.upper()])
+                for name, job in vars(jobs).items()
+                if name.islower() and name.upper() in statements
+            }
     return found
 
 

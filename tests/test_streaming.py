@@ -139,4 +139,6 @@ def test_the_last_search_of_a_growing_index_sees_every_series(spark, data_dir, t
     assert len(states) == 3 and states[-1].refits >= 1 and states[-1].indexed_series == index.size()
     assert audit(index.postings(), tables.series(), index.model).isEmpty()
     columns = ["query_id", "rank", "series_id", "votes", "distance"]
-    assert rows(searches.where("search_no = 3").select(*columns)) == rows(index.search(tables.queries(), 0.2).select(*columns))
+    assert rows(searches.where("search_no = 3").select(*columns)) == rows(
+        index.search(tables.queries(), 0.2).select(*columns)
+    )

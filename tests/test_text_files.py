@@ -67,11 +67,18 @@ def test_a_plain_file_goes_by_its_own_name(spark, tmp_path):
 
 
 def test_the_format_follows_the_end_of_the_path():
-    assert list(map(format_of, ["a.txt", "a.csv/", "a.parquet", "a.obj", "a"])) == ["text", "text", "parquet", "object", "object"]
+    assert list(map(format_of, ["a.txt", "a.csv/", "a.parquet", "a.obj", "a"])) == [
+        "text",
+        "text",
+        "parquet",
+        "object",
+        "object",
+    ]
 
 
 @pytest.mark.parametrize(
-    "text", ["0.0", "-0.0", "0.001", "9.999999E-4", "1.5E-4", "9999999.0", "1.0E7", "3.355445E7", "NaN", "-Infinity", "100.0"]
+    "text",
+    ["0.0", "-0.0", "0.001", "9.999999E-4", "1.5E-4", "9999999.0", "1.0E7", "3.355445E7", "NaN", "-Infinity", "100.0"],
 )
 def test_floats_are_written_in_jvm_style(text):
     assert format_float(np.float32(text)) == text
