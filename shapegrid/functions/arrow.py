@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Rows worked on at a time, so that a task's temporary matrices stay close to the processor.
+# How much a task works on at a time, which bounds its temporary matrices.
 CHUNK_ROWS = 4096
+CHUNK_BYTES = 8 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -30,9 +31,8 @@ def scatter(column: pa.ChunkedArray, field: str, width: int) -> np.ndarray:
     """One matrix row per array of structs, holding at each ``pos`` the sum of those structs' ``field``."""
     lists = column.combine_chunks()
     entries = lists.flatten()
-    places = np.repeat(
-        np.arange(len(lists)) * width, lists.value_lengths().to_numpy()
-    ) + entries.field("pos").to_numpy()
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    places = rows * width + entries.field("pos").to_numpy()
     return np.bincount(places, entries.field(field).to_numpy(), len(lists) * width).reshape(len(lists), width)
 
 
@@ -58,12 +58,13 @@ def fields(frame: DataFrame, names: Iterable[str], prefix: str = "") -> list[str
     return [f"`{prefix}{name}` {frame.schema[name].dataType.simpleString()}" for name in names]
 
 
-def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_ROWS) -> Iterator[pa.Table]:
-    """A task's input in pieces of ``size`` rows; the last may be shorter, but is not empty."""
+def chunks(batches: Iterable[pa.RecordBatch], rows: int = CHUNK_ROWS) -> Iterator[pa.Table]:
+    """A task's input in non-empty pieces of ``rows`` rows, or of fewer where those exceed ``CHUNK_BYTES``."""
     waiting = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        waiting = rows if waiting is None else pa.concat_tables([waiting, rows])
+    for batch in filter(len, batches):
+        size = min(rows, max(1, CHUNK_BYTES * batch.num_rows // max(batch.nbytes, 1)))
+        arrived = pa.Table.from_batches([batch])
+        waiting = arrived if waiting is None else pa.concat_tables([waiting, arrived])
         while waiting.num_rows >= size:
             yield waiting.slice(0, size)
             waiting = waiting.slice(size)

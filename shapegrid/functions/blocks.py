@@ -1,7 +1,8 @@
 """Comparing two bounded blocks of series inside one task.
 
-Spark decides which blocks meet (see ``operators.scanning`` and ``operators.tiles``). A job then narrows a boolean matrix of
-pairs by votes and distance, and hands only the survivors, or a summary of them, back to Spark.
+Spark decides which blocks meet (see ``operators.scanning`` and ``operators.tiles``). A job then
+narrows a boolean matrix of pairs by votes and distance, and hands only the survivors, or a summary
+of them, back to Spark.
 """
 
 from __future__ import annotations

@@ -26,9 +26,20 @@ def stage_series(store: Store, screened: DataFrame, model: GridModel) -> dict[st
     return _as_tables(*store.stage_screened(placed(store, screened, model, "reason IS NULL"), "series"))
 
 
+def stage_series_by(store: Store, screened: DataFrame, model: GridModel, by: str) -> list[dict[str, Part]]:
+    """:func:`stage_series`, still in one pass, with separate parts for each value of the column ``by``."""
+    rows = placed(store, screened, model, "reason IS NULL")
+    parts = store.stage_by(rows, "series", f"if(reason IS NULL, concat_ws('-', 'load', {by}), 'rejected')")
+    nothing = Part((), rows.schema)
+    return [
+        _as_tables(nothing, part) if name == "rejected" else _as_tables(part, nothing) for name, part in parts.items()
+    ]
+
+
 def stage_postings(store: Store, series: Part, spec: GridSpec, grids: Sequence[int] = ()) -> Part:
     """Write the postings of written series, reading nothing but their ids and buckets."""
-    return store.stage(to_postings(store.read(series), spec, ["series_id", "version"], grids), "postings")
+    postings = to_postings(store.read(series), spec, ["series_id", "version"], grids)
+    return store.stage(postings, "postings") if series.folders else Part((), postings.schema)
 
 
 def stage_load(store: Store, screened: DataFrame, model: GridModel) -> dict[str, Part]:
@@ -39,9 +50,8 @@ def stage_load(store: Store, screened: DataFrame, model: GridModel) -> dict[str,
 
 def empty_load(store: Store, screened: DataFrame, model: GridModel) -> dict[str, Part]:
     """The tables of :func:`stage_load` with their columns and no rows."""
-    rows = placed(store, screened, model)
-    postings = to_postings(rows, model.spec, ["series_id", "version"])
-    return {**_as_tables(Part((), rows.schema), Part((), rows.schema)), "postings": Part((), postings.schema)}
+    nothing = Part((), placed(store, screened, model).schema)
+    return {**_as_tables(nothing, nothing), "postings": stage_postings(store, nothing, model.spec)}
 
 
 def _as_tables(accepted: Part, rejected: Part) -> dict[str, Part]:

@@ -23,7 +23,7 @@ from shapegrid.functions.blocks import Side
 from shapegrid.functions.numeric import znormalize
 from shapegrid.functions.packed_cells import PackedCells
 from shapegrid.model import GridModel
-from shapegrid.operators.sketching import points_once
+from shapegrid.operators.sketching import ID, points_once
 from shapegrid.operators.tiles import PairJob, compare_across, compare_within, in_bins, in_shared_bins
 from shapegrid.runtime import materialize
 
@@ -100,24 +100,48 @@ def cells_once(series: DataFrame, side: Side, model: GridModel, skip_flat: bool)
     return materialize((cells.where("NOT flat") if skip_flat else cells).drop("flat").dropDuplicates(list(side.key)))
 
 
-def compare_voted_within(
-    cells: DataFrame,
-    series: DataFrame,
-    job: PairJob,
-    bands: Bands | int,
-    both_orders: bool,
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """Run ``job`` on at least those pairs of ``cells`` that are partners and equal in the ``within`` columns.
-
-    ``cells`` is as :func:`cells_once` makes it, and ``series`` supplies the points. A number for
-    ``bands`` stands for those that cover so many votes under the job's model.
-    """
-    count, key = cells.count(), list(job.left.key)
-    bands = bands if isinstance(bands, Bands) else Bands.covering(job.model, bands, count)
-    binned = in_bins(cells, bands.keys(within), count)
-    involved = bands.with_partner(binned, binned, "slices > 1", " OR ".join(f"a.{name} != b.{name}" for name in key))
-    return compare_within(involved.join(points_once(series, key), key), bands.keys(within), job, both_orders)
+@dataclass(frozen=True)
+class Meetings:
+    """One collection in the bins of its bands: all its cells, and the points of the series that may have a partner."""
+
+    binned: DataFrame
+    involved: DataFrame
+    keys: str
+
+    @classmethod
+    def by_votes(
+        cls,
+        cells: DataFrame,
+        series: DataFrame,
+        model: GridModel,
+        min_votes: int,
+        key: Sequence[str] = ID,
+        within: Sequence[str] = (),
+    ) -> Meetings:
+        """Where all pairs meet that have ``min_votes`` and are equal in the ``within`` part of their key.
+
+        ``cells`` is as :func:`cells_once` makes it, and ``series`` supplies the points.
+        """
+        count = cells.count()
+        return cls.in_bands(cells, series, Bands.covering(model, min_votes, count), count, key, within)
+
+    @classmethod
+    def in_bands(
+        cls,
+        cells: DataFrame,
+        series: DataFrame,
+        bands: Bands,
+        count: int,
+        key: Sequence[str] = ID,
+        within: Sequence[str] = (),
+    ) -> Meetings:
+        binned = in_bins(cells, bands.keys(within), count)
+        different = " OR ".join(f"a.{name} != b.{name}" for name in key)
+        involved = bands.with_partner(binned, binned, "slices > 1", different)
+        return cls(binned, involved.join(points_once(series, key), list(key)), bands.keys(within))
+
+    def compare(self, job: PairJob, both_orders: bool, first_look: bool = False) -> DataFrame:
+        return compare_within(self.involved, self.keys, job, both_orders, first_look)
 
 
 def compare_voted_across(left: DataFrame, right: DataFrame, job: PairJob, min_votes: int) -> DataFrame:

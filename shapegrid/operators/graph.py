@@ -33,13 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """``node, hops, origin``: the seed with the shortest path to each reachable node, the lower on a tie.
 
-    ``edges`` has ``source`` and ``target``, and ``seeds`` has ``node``. The edges of a component
-    go to one task, which finishes it in one pass however long its chains are. Only components too
-    large for that are split, and exchange their progress until nothing improves.
+    ``edges`` has ``source`` and ``target`` and is read several times; ``seeds`` has ``node``. The
+    edges of a component go to one task, which finishes it in one pass however long its chains are.
+    Only components too large for that are split, and exchange their progress until nothing improves.
     """
     spark = edges.sparkSession
     capacity = Limits.of(spark).task_rows
-    edges = materialize(edges.select("source", "target"))
     bins = max(parallelism(spark), 4 * edges.count() // capacity)
     components = connected_components(edges).toDF("target", "component")
     binned = materialize(
@@ -51,7 +50,7 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     parts = with_slices(binned, crowded, ["bin"]).selectExpr("*", "pmod(hash(source, target), slices) AS slice")
 
     reached = _advance(parts, seeds.selectExpr("node", "0 AS hops", "node AS origin"))
-    while crowded is not None and not (reached := materialize(reached)).where("improved").isEmpty():
+    while crowded is not None and not reached.where("improved").isEmpty():
         reached = _advance(parts.where("slices > 1"), reached.drop("improved"))
     return reached.drop("improved")
 
@@ -73,6 +72,10 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _contract(links: DataFrame) -> DataFrame:
+    """Replace each chunk of links by one link per node, to the lowest node that the chunk connects it to.
+
+    Chunks are cut from sorted rows, so a task that is run again emits the very same links.
+    """
     capacity = Limits.of(links.sparkSession).task_rows
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +84,7 @@ def _contract(links: DataFrame) -> DataFrame:
             root = ids[lowest_connected(a, b, len(ids))]
             yield pa.record_batch({"node": ids[ids != root], "parent": root[ids != root]})
 
-    return links.mapInArrow(task, "node bigint, parent bigint")
+    return links.sortWithinPartitions("parent", "node").mapInArrow(task, "node bigint, parent bigint")
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -109,7 +112,7 @@ def _advance(parts: DataFrame, reached: DataFrame) -> DataFrame:
     offers = started.groupBy("bin", "slice").applyInArrow(follow, "node bigint, hops int, origin bigint")
     known_and_offered = reached.withColumn("improved", F.lit(False)).union(offers.withColumn("improved", F.lit(True)))
     best = known_and_offered.groupBy("node").agg(F.expr("min(struct(hops, origin, improved)) AS best"))
-    return best.select("node", "best.*")
+    return materialize(best.select("node", "best.*"))
 
 
 def _renumber(rows: pa.Table, *columns: str) -> tuple[np.ndarray, np.ndarray]:

@@ -34,9 +34,8 @@ def sum_over(rows: DataFrame, addend: Callable[[pa.Table], np.ndarray], shape: t
         places = np.flatnonzero(total)
         yield pa.record_batch({"place": places, "total": total[places]})
 
-    sums = rows.mapInArrow(task, "place bigint, total double").groupBy("place").agg(
-        F.expr("sum(total) AS total")
-    ).toArrow()
+    per_task = rows.mapInArrow(task, "place bigint, total double")
+    sums = per_task.groupBy("place").agg(F.expr("sum(total) AS total")).toArrow()
     total = np.zeros(shape)
     total.flat[sums["place"].to_numpy()] = sums["total"].to_numpy()
     return total

@@ -44,11 +44,12 @@ class PivotLists:
     series_per_pivot: int = 256
     seed: int = 1
 
-    def neighbours(self, shapes: DataFrame, count: int, k: int) -> DataFrame:
+    def neighbours(self, shapes: DataFrame, count: int, k: int, first_look: bool = False) -> DataFrame:
         """The ``k`` nearest among the series that share a list, for each of ``count`` distinct series."""
         # More bins than lists, so that a tile seldom holds two.
-        binned = in_bins(self._enlist(shapes, shapes, count), _LIST_KEY, 8 * count * self.lists)
-        return _merged(compare_within(binned, _LIST_KEY, _nearest_job(k, _LISTED), both_orders=True), k)
+        binned = in_bins(self._enlist(shapes, shapes, count), _LIST_KEY, count * self.lists, per_tile=32)
+        found = compare_within(binned, _LIST_KEY, _nearest_job(k, _LISTED), both_orders=True, first_look=first_look)
+        return _merged(found, k)
 
     def _enlist(self, rows: DataFrame, population: DataFrame, count: int) -> DataFrame:
         """``rows`` once for each ``pivot_id`` among their nearest pivots of ``population``.
@@ -94,6 +95,8 @@ def knn_graph(
     number of lists per series is doubled until it reaches ``recall``. A series whose lists hold
     fewer than ``k`` others is searched exactly.
     """
+    if not 0 <= recall <= 1:
+        raise ValueError(f"recall must be in [0, 1], not {recall}")
     copies, shapes = _distinct_shapes(series, k)
     count = shapes.count()
     audited = shapes.where(in_sample(_AUDITED_SERIES / max(count, 1), pivots.seed - 1))
@@ -130,9 +133,8 @@ def discords(
     the bar is then compared with more and more of the collection until it drops below or is exact.
     """
     _, shapes = _distinct_shapes(series, k)
-    bounds = materialize(
-        shapes.select("series_id").join(pivots.neighbours(shapes, shapes.count(), 1), "series_id", "left")
-    )
+    listed = pivots.neighbours(shapes, shapes.count(), 1, first_look=True)
+    bounds = materialize(shapes.select("series_id").join(listed, "series_id", "left"))
     distance = F.expr("coalesce(nearest[0].distance, double('Infinity'))")
 
     def farthest(rows: DataFrame, limit: int) -> DataFrame:
@@ -186,9 +188,8 @@ def _merged(lists: DataFrame, k: int, every: DataFrame | None = None) -> DataFra
 def _exact_neighbours(some: DataFrame, shapes: DataFrame, length: int, k: int) -> DataFrame:
     matches = scan_matches(shapes, some.withColumnRenamed("series_id", "query_id"), Criteria(length), k=k + 1)
     nearest = F.expr("sort_array(collect_list(struct(distance, series_id AS neighbor_id)))")
-    return top_k(
-        matches.where("series_id != query_id"), k
-    ).groupBy("query_id").agg(nearest).toDF("series_id", "nearest")
+    ranked = top_k(matches.where("series_id != query_id"), k)
+    return ranked.groupBy("query_id").agg(nearest).toDF("series_id", "nearest")
 
 
 def _recall(graph: DataFrame, truth: DataFrame) -> float:

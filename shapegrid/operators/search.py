@@ -56,6 +56,18 @@ class Criteria:
     def job(self, reduce: Reducer, schema: str, left: Side, right: Side) -> PairJob:
         return PairJob(reduce, schema, left, replace(right, placed=self.placed), self.model, self.skip_flat, self.reach)
 
+    def matching(
+        self, left: DataFrame, left_side: Side, right: DataFrame, right_side: Side, k: int | None = None
+    ) -> PairJob:
+        """The job that lists the candidate pairs, or with ``k`` those that may be among a left row's nearest."""
+
+        def reduce(pairs: Comparison) -> Iterator[pa.Table]:
+            yield pairs.matches(self.candidates(pairs), k)
+
+        return self.job(
+            reduce, match_schema(left, left_side, right, right_side, self.model is not None), left_side, right_side
+        )
+
 
 def scan_matches(
     series: DataFrame,
@@ -72,13 +84,7 @@ def scan_matches(
     With ``k``, pairs that cannot be among a query's ``k`` nearest may be left out. Repeated series
     rows may give repeated pairs, which :func:`search` and :func:`all_matches` drop.
     """
-    left, right = replace(QUERY_SIDE, carry=query_carry), Side(key, carry)
-
-    def reduce(pairs: Comparison) -> Iterator[pa.Table]:
-        yield pairs.matches(criteria.candidates(pairs), k)
-
-    schema = match_schema(queries, left, series, right, voting=criteria.model is not None)
-    job = criteria.job(reduce, schema, left, right)
+    job = criteria.matching(queries, replace(QUERY_SIDE, carry=query_carry), series, Side(key, carry), k)
     return compare_with_queries(queries, series, criteria.length, job, criteria.min_votes)
 
 

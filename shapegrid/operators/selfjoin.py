@@ -1,7 +1,7 @@
 """Comparing the series of one collection with one another through their grid cells.
 
 Series meet only if a whole band of their grids agrees, which no pair with enough votes can avoid.
-Each tile is reduced on the spot to what the job needs: nearest matches, counts or spanning links.
+Each tile is reduced on the spot to what the job needs: pairs, nearest matches or counts.
 """
 
 from __future__ import annotations
@@ -18,16 +18,13 @@ from pyspark.sql import functions as F
 from shapegrid.functions.arrow import fields, with_columns
 from shapegrid.functions.blocks import Comparison, Side
 from shapegrid.functions.expressions import signature
-from shapegrid.functions.graphs import spanning_pairs
 from shapegrid.functions.numeric import radius_for, to_distance
 from shapegrid.model import GridModel, GridSpec
-from shapegrid.operators.banding import Bands, cells_once, compare_voted_within
+from shapegrid.operators.banding import Bands, Meetings, cells_once
 from shapegrid.operators.copies import CopyGroups, fingerprints
-from shapegrid.operators.graph import connected_components, nearest_seeds
 from shapegrid.operators.search import Criteria
 from shapegrid.operators.sketching import ID, points_once, with_buckets
 from shapegrid.operators.skew import join_skewed
-from shapegrid.operators.tiles import match_schema
 from shapegrid.operators.topk import top_k
 from shapegrid.operators.voting import with_distance
 from shapegrid.runtime import materialize
@@ -44,12 +41,9 @@ def similar_pairs(
     """
     left, right = Side([*within, *key]), Side([*within, *key], prefix=OTHER)
     cells = cells_once(series, left, criteria.model, criteria.skip_flat)
-
-    def reduce(pairs: Comparison) -> Iterator[pa.Table]:
-        yield pairs.matches(criteria.candidates(pairs))
-
-    job = criteria.job(reduce, match_schema(cells, left, cells, right, voting=True), left, right)
-    found = compare_voted_within(cells, series, job, criteria.min_votes, both_orders=False, within=within)
+    job = criteria.matching(cells, left, cells, right)
+    meetings = Meetings.by_votes(cells, series, criteria.model, criteria.min_votes, left.key, within)
+    found = meetings.compare(job, both_orders=False)
     return found.where(" AND ".join(["true", *(f"{name} = {OTHER}{name}" for name in within)]))
 
 
@@ -63,16 +57,12 @@ def correlated_pairs(
     """
     if not 0 < min_correlation < 1:
         raise ValueError(f"min_correlation must be in (0, 1), not {min_correlation}")
-    bands = _hyperplane_bands(length, min_correlation, miss_chance, series.count(), seed)
+    count = series.count()
+    bands = _hyperplane_bands(length, min_correlation, miss_chance, count, seed)
     criteria = Criteria(length, radius=radius_for(min_correlation, length))
-    left, right = Side(), Side(prefix=OTHER)
-    cells = cells_once(series, left, bands.model, skip_flat=True)
-
-    def reduce(pairs: Comparison) -> Iterator[pa.Table]:
-        yield pairs.matches(criteria.candidates(pairs))
-
-    job = criteria.job(reduce, match_schema(cells, left, cells, right, voting=False), left, right)
-    pairs = compare_voted_within(cells, series, job, bands, both_orders=False)
+    cells = cells_once(series, Side(), bands.model, skip_flat=True)
+    job = criteria.matching(cells, Side(), cells, Side(prefix=OTHER))
+    pairs = Meetings.in_bands(cells, series, bands, count).compare(job, both_orders=False)
     return pairs.where(F.col("correlation") >= min_correlation)
 
 
@@ -83,13 +73,8 @@ def self_search(series: DataFrame, criteria: Criteria, k: int = 10) -> DataFrame
     """
     copies = CopyGroups.of(fingerprints(series, criteria.skip_flat, criteria.model))
     cells = materialize(copies.lowest(k))
-    left, right = Side(carry=["fingerprint"]), Side(prefix=OTHER)
-
-    def reduce(pairs: Comparison) -> Iterator[pa.Table]:
-        yield pairs.matches(criteria.candidates(pairs), k)
-
-    job = criteria.job(reduce, match_schema(cells, left, cells, right, voting=True), left, right)
-    others = compare_voted_within(cells, series, job, criteria.min_votes, both_orders=True)
+    job = criteria.matching(cells, Side(carry=["fingerprint"]), cells, Side(prefix=OTHER), k)
+    others = Meetings.by_votes(cells, series, criteria.model, criteria.min_votes).compare(job, both_orders=True)
     all_votes = f"{criteria.model.spec.grids}L AS votes"
     itself = cells.selectExpr("fingerprint", "series_id AS match_id", all_votes, "0D AS distance")
     matches = itself.union(others.select("fingerprint", f"{OTHER}series_id", "votes", "distance"))
@@ -118,7 +103,7 @@ def earlier_copies(series: DataFrame, criteria: Criteria, order: str) -> DataFra
 
     schema = ", ".join([*fields(groups, left.columns), "copies bigint, earlier_id bigint, distance double"])
     job = criteria.job(reduce, schema, left, right)
-    per_tile = compare_voted_within(groups, series, job, criteria.min_votes, both_orders=True)
+    per_tile = Meetings.by_votes(groups, series, criteria.model, criteria.min_votes).compare(job, both_orders=True)
     per_group = per_tile.groupBy(*copies.key).agg(
         F.expr("sum(copies) AS copies"), F.expr("min(struct(distance, earlier_id)) AS best")
     )
@@ -127,62 +112,10 @@ def earlier_copies(series: DataFrame, criteria: Criteria, order: str) -> DataFra
     )
 
 
-def families(series: DataFrame, criteria: Criteria) -> DataFrame:
-    """Series connected by chains of candidate pairs: ``series_id``, ``family_id`` (its lowest id), ``family_size``."""
-    copies = CopyGroups.of(fingerprints(series, criteria.skip_flat, criteria.model))
-    groups = materialize(copies.groups())
-
-    def reduce(pairs: Comparison) -> Iterator[pa.Table]:
-        i, j = spanning_pairs(criteria.candidates(pairs))
-        yield pa.table({"a": pairs.left.column("series_id")[i], "b": pairs.right.column("series_id")[j]})
-
-    job = criteria.job(reduce, "a bigint, b bigint", Side(), Side())
-    links = compare_voted_within(groups, series, job, criteria.min_votes, both_orders=False)
-    named = groups.join(connected_components(links).toDF("series_id", "component"), "series_id", "left")
-    named = materialize(named.selectExpr("fingerprint", "copies", "coalesce(component, series_id) AS family_id"))
-    sizes = named.groupBy("family_id").agg(F.expr("sum(copies) AS family_size"))
-    sized = join_skewed(named, sizes, ["family_id"], spread_by="fingerprint")
-    return copies.spread(sized).select("series_id", "family_id", "family_size")
-
-
-def propagate_labels(series: DataFrame, labels: DataFrame, criteria: Criteria) -> DataFrame:
-    """Give each series the ``label`` of the labelled series that the fewest candidate pairs lead to.
-
-    ``labels`` has one row of ``series_id, label`` per labelled series. The result adds that series
-    as ``origin_id``, the lower id on a tie, and the number of ``hops``; all are null if none is reachable.
-    """
-    flags = labels.selectExpr("series_id", "true AS labelled")
-    marked = fingerprints(series, criteria.skip_flat, criteria.model).join(flags, "series_id", "left")
-    copies = CopyGroups.of(marked.fillna({"labelled": False}), by=["labelled"])
-    groups = materialize(copies.groups())
-    side = Side(carry=["labelled"])
-
-    def reduce(pairs: Comparison) -> Iterator[pa.Table]:
-        # A labelled series needs no way in, and its neighbour needs only the one from the lowest such id.
-        linked = criteria.candidates(pairs) & ~pairs.left.column("labelled")[:, None]
-        direct = linked & pairs.right.column("labelled")
-        beside = np.flatnonzero(direct.any(axis=1))
-        linked[beside] = False
-        linked[beside, direct[beside].argmax(axis=1)] = True
-        i, j = np.nonzero(linked)
-        yield pa.table({"source": pairs.right.column("series_id")[j], "target": pairs.left.column("series_id")[i]})
-
-    job = criteria.job(reduce, "source bigint, target bigint", side, side)
-    edges = compare_voted_within(groups, series, job, criteria.min_votes, both_orders=True)
-    reached = nearest_seeds(edges, groups.where("labelled").selectExpr("series_id AS node"))
-    reached = materialize(reached.toDF("series_id", "hops", "origin_id"))
-    named = join_skewed(reached, labels.toDF("origin_id", "label"), ["origin_id"], spread_by="series_id")
-    inherited = copies.spread(groups.join(named, "series_id"), "left").where("NOT labelled")
-    own = copies.members.where("labelled").join(labels, "series_id").selectExpr("series_id", "label", "series_id", "0")
-    return inherited.select("series_id", "label", "origin_id", "hops").union(own)
-
-
 def signature_groups(series: DataFrame, model: GridModel) -> DataFrame:
     """The signatures that several series share, with how far those lie from the one with the lowest id."""
-    signed = with_buckets(series, model).selectExpr(
-        "series_id", "flat", f"{signature(grid_size=model.axis_size)} AS signature"
-    )
-    signed = materialize(signed.distinct())
+    digits = f"{signature(grid_size=model.axis_size)} AS signature"
+    signed = materialize(with_buckets(series, model).selectExpr("series_id", "flat", digits).distinct())
     groups = signed.groupBy("signature").agg(
         F.expr("count(*) AS members"),
         F.expr("count_if(flat) AS flat_members"),

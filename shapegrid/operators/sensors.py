@@ -1,7 +1,6 @@
 """From raw sensor readings to daily series, and the searches that are particular to them.
 
-A day has ``SLOTS`` quarter hours. Readings are averaged per slot before a day is gathered, so a
-day's row has the same size however often its sensor reports.
+A day has ``SLOTS`` quarter hours, and its series holds the average reading of each.
 """
 
 from __future__ import annotations
@@ -85,7 +84,8 @@ def windows(days: DataFrame) -> DataFrame:
     ahead = "OVER (PARTITION BY sensor_id ORDER BY series_day)"
     two_days = f"if(lead(series_day) {ahead} = date_add(series_day, 1), concat(points, lead(points) {ahead}), points)"
     spans = days.repartition(parallelism(days.sparkSession), "sensor_id").selectExpr(*DAY_KEY, f"{two_days} AS span")
-    return spans.selectExpr("*", f"explode(sequence(0, least(size(span) - {SLOTS}, {SLOTS - 1}))) AS slot").selectExpr(
+    starts = spans.selectExpr("*", f"explode(sequence(0, least(size(span) - {SLOTS}, {SLOTS - 1}))) AS slot")
+    return starts.selectExpr(
         "sensor_id",
         f"CAST(series_day AS TIMESTAMP_NTZ) + make_dt_interval(0, 0, slot * {SLOT_MINUTES}) AS window_start",
         f"slice(span, slot + 1, {SLOTS}) AS points",
@@ -109,7 +109,7 @@ def unusual_days(days: DataFrame) -> DataFrame:
         yield pairs.matches(pairs.open & same_sensor, k=1)
 
     job = PairJob(reduce, match_schema(days, left, days, right, voting=False), left, right, skip_flat=True)
-    found = compare_within(in_bins(days, keys, 8 * days.count()), keys, job, both_orders=True)
+    found = compare_within(in_bins(days, keys, days.count(), per_tile=32), keys, job, both_orders=True)
     nearest = top_k(found, 1, per=DAY_KEY, key=["other_series_day"])
     rank = "row_number() OVER (PARTITION BY sensor_id ORDER BY distance DESC, series_day) AS rank"
     return nearest.drop("rank").selectExpr(*DAY_KEY, "other_series_day AS nearest_day", "distance", rank)

@@ -122,6 +122,14 @@ def postings_of(series: DataFrame, model: GridModel, key: str = "series_id") ->
     return to_postings(place(series, model, key), model.spec, [key])
 
 
+def in_cell_order(postings: DataFrame, spec: GridSpec) -> DataFrame:
+    """Postings sorted by grid, cell and id, so that Parquet's statistics let a lookup skip other cells.
+
+    The id is part of the range key, so a crowded cell spreads over as many files as it needs.
+    """
+    return postings.orderBy(*spec.cell_columns, "series_id")
+
+
 def from_postings(postings: DataFrame, spec: GridSpec) -> DataFrame:
     """Gather postings into one row of ``buckets`` per series; a missing posting leaves nulls."""
     buckets = [f"max(if(grid_id = {grid}, {dim}, NULL))" for grid in range(spec.grids) for dim in spec.dims]

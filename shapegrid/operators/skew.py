@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shapegrid.runtime import Limits, broadcast_if_small, broadcast_rows, collect_if_small
 

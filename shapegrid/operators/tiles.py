@@ -25,8 +25,10 @@ from shapegrid.runtime import Limits
 
 Reducer = Callable[[Comparison], Iterable[pa.Table]]
 
+BIN = ("band", "bin")
+
 _LEFT_ROWS_PER_STEP = 256
-_BIN = ("band", "bin")
+_BINS_PER_TILE = 4
 
 
 @dataclass(frozen=True)
@@ -66,28 +68,38 @@ def match_schema(left: DataFrame, left_side: Side, right: DataFrame, right_side:
     return ", ".join([*sides, *(["votes bigint"] if voting else []), "distance double", "correlation double"])
 
 
-def in_bins(rows: DataFrame, keys: str, count: int) -> DataFrame:
+def in_bins(rows: DataFrame, keys: str, count: int, per_tile: int = _BINS_PER_TILE) -> DataFrame:
     """About ``count`` rows, once per element of the SQL array ``keys``, ready for :func:`compare_within`.
 
     Adds ``band``, ``meeting_key``, ``bin`` and the bin's number of ``slices``, which takes a pass.
+    On average ``per_tile`` bins would fill one tile, so only those with a popular key are crowded.
     """
-    binned = _binned(rows, keys, count)
-    return with_slices(binned, crowded_keys(binned, _BIN, Limits.of(rows.sparkSession).tile_rows), _BIN)
+    binned = _binned(rows, keys, count, per_tile)
+    return with_slices(binned, crowded_keys(binned, BIN, Limits.of(rows.sparkSession).tile_rows), BIN)
 
 
 def in_shared_bins(left: DataFrame, right: DataFrame, keys: str, count: int) -> list[DataFrame]:
-    """:func:`in_bins` for :func:`compare_across`: both frames get ``left_slices`` and ``right_slices``."""
-    sides = sliced = [_binned(left, keys, count), _binned(right, keys, count)]
-    for side, name in zip(sides, ("left_slices", "right_slices"), strict=True):
-        crowded = crowded_keys(side, _BIN, Limits.of(side.sparkSession).tile_rows, name)
-        sliced = [with_slices(rows, crowded, _BIN, name) for rows in sliced]
+    """:func:`in_bins` for :func:`compare_across`."""
+    return with_shared_slices(_binned(left, keys, count), _binned(right, keys, count))
+
+
+def with_shared_slices(left: DataFrame, right: DataFrame) -> list[DataFrame]:
+    """Tell the rows of two frames in the same bins their bin's ``left_slices`` and ``right_slices``."""
+    sliced = [left, right]
+    for side, name in ((left, "left_slices"), (right, "right_slices")):
+        crowded = crowded_keys(side, BIN, Limits.of(side.sparkSession).tile_rows, name)
+        sliced = [with_slices(rows, crowded, BIN, name) for rows in sliced]
     return sliced
 
 
-def compare_within(binned: DataFrame, keys: str, job: PairJob, both_orders: bool) -> DataFrame:
+def compare_within(
+    binned: DataFrame, keys: str, job: PairJob, both_orders: bool, first_look: bool = False
+) -> DataFrame:
     """Run ``job`` on the pairs of different rows that meet.
 
     A pair comes with its lower key on the left, and the other way round too if ``both_orders``.
+    A ``first_look`` pairs each slice only with itself and the next, which is linear even in a
+    crowded bin. It is for callers that use what it finds to settle the other pairs more cheaply.
     """
     schema = _arrow_schema(job.schema)
     in_order = np.not_equal if both_orders else np.less
@@ -104,14 +116,16 @@ def compare_within(binned: DataFrame, keys: str, job: PairJob, both_orders: bool
         for mine, theirs in sorted({(low, high), (high, low)}):
             yield from (found.cast(schema) for found in compare(block, band, members[mine], members[theirs]))
 
+    partners = "greatest(slice - 1, 0), least(slice + 1, slices - 1)" if first_look else "0, slices - 1"
     sliced = binned.selectExpr(
-        *dict.fromkeys([*job.left.columns, *job.right.columns, "points", *_BIN]),
+        *dict.fromkeys([*job.left.columns, *job.right.columns, "points", *BIN]),
         f"slice({keys}, 1, band + 1) AS meeting_keys",
         f"pmod(hash({', '.join(job.right.key)}), slices) AS slice",
-        "explode(sequence(0, slices - 1)) AS partner",
+        "slices",
     )
-    tiles = sliced.selectExpr("*", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
-    return tiles.drop("partner").groupBy(*_BIN, "low", "high").applyInArrow(tile, job.schema)
+    paired = sliced.selectExpr("*", f"explode(sequence({partners})) AS partner")
+    tiles = paired.selectExpr("*", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
+    return tiles.drop("slices", "partner").groupBy(*BIN, "low", "high").applyInArrow(tile, job.schema)
 
 
 def compare_across(left: DataFrame, right: DataFrame, keys: str, job: PairJob) -> DataFrame:
@@ -128,19 +142,18 @@ def compare_across(left: DataFrame, right: DataFrame, keys: str, job: PairJob) -
     def tiled(binned: DataFrame, side: Side, own: str, other: str) -> GroupedData:
         # Aliases keep the two sides' columns apart when both come from one frame.
         return binned.selectExpr(
-            *(f"{name} AS {name}" for name in dict.fromkeys([*side.columns, "points", *_BIN])),
+            *(f"{name} AS {name}" for name in dict.fromkeys([*side.columns, "points", *BIN])),
             f"slice({keys}, 1, band + 1) AS meeting_keys",
             f"pmod(hash({', '.join(side.key)}), {own}_slices) AS {own}_slice",
             f"explode(sequence(0, {other}_slices - 1)) AS {other}_slice",
-        ).groupBy(*_BIN, "left_slice", "right_slice")
+        ).groupBy(*BIN, "left_slice", "right_slice")
 
     tiles = tiled(left, job.left, "left", "right").cogroup(tiled(right, job.right, "right", "left"))
     return tiles.applyInArrow(tile, job.schema)
 
 
-def _binned(rows: DataFrame, keys: str, count: int) -> DataFrame:
-    """Bins are a quarter of a tile on average, so that only those with a popular key are crowded."""
-    bins = 4 * count // Limits.of(rows.sparkSession).tile_rows + 1
+def _binned(rows: DataFrame, keys: str, count: int, per_tile: int = _BINS_PER_TILE) -> DataFrame:
+    bins = per_tile * count // Limits.of(rows.sparkSession).tile_rows + 1
     per_band = rows.selectExpr("*", f"posexplode({keys}) AS (band, meeting_key)")
     return per_band.selectExpr("*", f"pmod(meeting_key, {bins}) AS bin")
 

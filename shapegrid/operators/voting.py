@@ -22,6 +22,8 @@ from shapegrid.operators.skew import join_skewed
 from shapegrid.operators.topk import top_k
 from shapegrid.runtime import broadcast_rows, collect_if_small, materialize, parallelism
 
+PAIR = ("query_id", "series_id")
+
 _MASK_BITS = 64
 
 
@@ -46,8 +48,8 @@ def collisions(postings: DataFrame, queries: DataFrame, model: GridModel) -> Dat
     return salted.join(copied.hint("merge"), [*spec.cell_columns, "salt"]).drop("salt")
 
 
-def count_votes(collided: DataFrame, spec: GridSpec, carry: Sequence[str] = ()) -> DataFrame:
-    """``votes`` per query and series, and a ``grid_mask`` with one bit for each of the first 64 grids.
+def count_votes(collided: DataFrame, spec: GridSpec, per: Sequence[str] = PAIR) -> DataFrame:
+    """``votes`` per pair, and a ``grid_mask`` with one bit for each of the first 64 grids.
 
     Votes are counted as set bits, so a posting that was stored twice still votes once.
     """
@@ -56,7 +58,7 @@ def count_votes(collided: DataFrame, spec: GridSpec, carry: Sequence[str] = ())
         for word in range((spec.grids - 1) // _MASK_BITS + 1)
     ]
     votes = " + ".join(f"bit_count({mask})" for mask in masks)
-    return collided.groupBy("query_id", "series_id", *carry).agg(
+    return collided.groupBy(*per).agg(
         F.expr(f"bigint({votes}) AS votes"), F.expr(f"{masks[0]} AS grid_mask")
     )
 
@@ -66,8 +68,8 @@ def candidates(
 ) -> DataFrame:
     """``query_id, series_id, votes`` of the pairs that collide in the fraction ``threshold`` of the grids."""
     needed = model.spec.votes_needed(threshold)
-    votes = count_votes(collisions(postings, queries, model), model.spec, carry)
-    return votes.where(f"votes >= {needed}").select("query_id", "series_id", "votes", *carry)
+    votes = count_votes(collisions(postings, queries, model), model.spec, [*PAIR, *carry])
+    return votes.where(f"votes >= {needed}").select(*PAIR, "votes", *carry)
 
 
 def lookup(postings: DataFrame, points: Sequence[float], model: GridModel, threshold: float) -> DataFrame:
@@ -81,8 +83,8 @@ def lookup(postings: DataFrame, points: Sequence[float], model: GridModel, thres
         " AND ".join(f"{name} = {value}" for name, value in zip(spec.cell_columns, [grid, *cell], strict=True))
         for grid, cell in enumerate(model.buckets(z).reshape(spec.grids, spec.grid_dim))
     ]
-    hits = postings.where(" OR ".join(cells))
-    return hits.groupBy("series_id").agg(F.expr("count(*) AS votes")).where(f"votes >= {needed}")
+    votes = count_votes(postings.where(" OR ".join(cells)), spec, per=["series_id"])
+    return votes.where(f"votes >= {needed}").select("series_id", "votes")
 
 
 def queries_per_candidate(pairs: DataFrame) -> DataFrame:

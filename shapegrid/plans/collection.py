@@ -6,7 +6,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shapegrid.operators import learning, neighbours, selfjoin
+from shapegrid.operators import families, learning, neighbours, selfjoin
 from shapegrid.operators.search import Criteria
 from shapegrid.plans.tables import CLOSE, LENGTH, NEAR_COPY, SPEC, Tables
 from shapegrid.runtime import log
@@ -48,15 +48,14 @@ def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of series that chains of near copies connect."""
     tables = Tables(spark, data_dir)
-    return selfjoin.families(tables.series(), _near_copies(tables))
+    return families.families(tables.series(), _near_copies(tables))
 
 
 def propagate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the shapes given by hand along chains of near copies."""
     tables = Tables(spark, data_dir)
-    return selfjoin.propagate_labels(
-        tables.series(), tables.labels(), _near_copies(tables)
-    ).withColumnRenamed("label", "shape")
+    labelled = families.propagate_labels(tables.series(), tables.labels(), _near_copies(tables))
+    return labelled.withColumnRenamed("label", "shape")
 
 
 def knn_graph(spark: SparkSession, data_dir: str) -> DataFrame:

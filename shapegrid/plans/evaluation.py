@@ -32,9 +32,8 @@ def search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each vote threshold costs in candidates and gives in recall."""
     tables = Tables(spark, data_dir)
-    return evaluation.recall_curves(
-        tables.series(), tables.queries(), [tables.model()]
-    ).where("min_votes > 0").drop("model_no")
+    curve = evaluation.recall_curves(tables.series(), tables.queries(), [tables.model()])
+    return curve.where("min_votes > 0").drop("model_no")
 
 
 def grid_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

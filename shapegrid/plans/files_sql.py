@@ -4,6 +4,7 @@ from shapegrid.plans import shared_sql as sql
 
 _BLANKS = r"[ \t\n\v\f\r]*"
 _NUMBER = r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)"
+_FIELD = _BLANKS + _NUMBER + _BLANKS
 
 
 def parsed(name: str, table: str) -> str:
@@ -11,7 +12,7 @@ def parsed(name: str, table: str) -> str:
     return f"""{name}_fields AS (SELECT file_name, line, string_split(rtrim(line, ','), ',') AS fields FROM {table}),
     {name}_ids AS (
         SELECT *, if(regexp_full_match(fields[1], '[+-]?[0-9]+')
-                     AND list_filter(fields[2:], lambda f: NOT regexp_full_match(f, '{_BLANKS}{_NUMBER}{_BLANKS}')) = [],
+                     AND list_filter(fields[2:], lambda f: NOT regexp_full_match(f, '{_FIELD}')) = [],
                      try_cast(fields[1] AS BIGINT), NULL) AS series_id
         FROM {name}_fields),
     {name} AS (

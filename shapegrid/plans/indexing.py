@@ -5,18 +5,18 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shapegrid.functions.expressions import is_usable
 from shapegrid.index import building, maintenance
 from shapegrid.index.stages import BUILD, OPTIMIZE, SEARCH, RunOptions, run_stages
 from shapegrid.index.stored import GridIndex
 from shapegrid.operators import health
 from shapegrid.operators.changes import after_changes
 from shapegrid.operators.sketching import place, postings_of, to_postings
+from shapegrid.operators.validation import usable
 from shapegrid.plans.tables import CLOSE, LENGTH, SIMILAR, SPEC, Tables
 from shapegrid.runtime import small_frame
 from shapegrid.sources.models import vectors_table
+from shapegrid.sources.store import Store
 
 
 def build_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ def optimize_index(spark: SparkSession, data_dir: str, out: str | None = None) -
     """Store one load per delivery, order the postings by cell, and list the cells of the result."""
     tables = Tables(spark, data_dir, out)
     index = building.empty_index(tables.read("time_series"), tables.out("index"), tables.model())
-    maintenance.append_loads(index, _deliveries(tables))
+    maintenance.append_loads(index, tables.read("time_series"), by="batch_no")
     maintenance.optimize(index)
     return health.cell_directory(index.postings(), SPEC)
 
@@ -131,16 +131,15 @@ def staged_entry_point(spark: SparkSession, data_dir: str, out: str | None = Non
         )
         for number, report in enumerate(reports, start=1)
     ]
-    columns = "run_no int, built boolean, optimized boolean, searched boolean, indexed_series bigint, result_rows bigint"
-    return small_frame(spark, rows, columns)
+    stages = "built boolean, optimized boolean, searched boolean"
+    return small_frame(spark, rows, f"run_no int, {stages}, indexed_series bigint, result_rows bigint")
 
 
 def _deliveries(tables: Tables) -> list[DataFrame]:
-    """The raw rows of each delivery in order. Those before the first with a usable series go with that one."""
-    series = tables.read("time_series")
-    batches = series.groupBy("batch_no").agg(F.expr(f"any({is_usable(LENGTH)}) AS usable")).collect()
-    first = min((batch.batch_no for batch in batches if batch.usable), default=None)
-    if first is None:
-        return [series]
-    later = sorted(batch.batch_no for batch in batches if batch.batch_no > first)
-    return [series.where(f"batch_no <= {first}"), *(series.where(f"batch_no = {number}") for number in later)]
+    """The collection split by delivery in one pass. Leading deliveries without a usable series join the next."""
+    store = Store(tables.spark, tables.out("deliveries"))
+    parts = store.stage_by(tables.read("time_series"), "series", "batch_no")
+    deliveries = [store.read(parts[number]) for number in sorted(parts, key=int)] or [tables.read("time_series")]
+    while len(deliveries) > 1 and usable(deliveries[0], LENGTH).isEmpty():
+        deliveries[:2] = [deliveries[0].union(deliveries[1])]
+    return deliveries

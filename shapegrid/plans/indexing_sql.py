@@ -46,7 +46,8 @@ CELL_OCCUPANCY = sql.statement(
 BUCKET_DRIFT = sql.statement(
     sql.PLACED_SERIES,
     """counted AS (
-        SELECT batch_no, component, bucket, count(*) AS n FROM series_buckets JOIN series USING (series_id) GROUP BY ALL)""",
+        SELECT batch_no, component, bucket, count(*) AS n
+        FROM series_buckets JOIN series USING (series_id) GROUP BY ALL)""",
     """every_bucket AS (
         SELECT batch_no, component, bucket, coalesce(n, 0) AS n, sum(n) OVER (PARTITION BY batch_no, component) AS size
         FROM (SELECT DISTINCT batch_no, component FROM counted) CROSS JOIN range(8) b(bucket)
@@ -64,7 +65,8 @@ AUDIT_INDEX = sql.statement(
     sql.PLACED_SERIES,
     _CURRENT,
     """SELECT series_id,
-              CASE WHEN stored.dim_1 IS NULL THEN 'missing' WHEN due.dim_1 IS NULL THEN 'orphan' ELSE 'stale' END AS problem,
+              CASE WHEN stored.dim_1 IS NULL THEN 'missing'
+                   WHEN due.dim_1 IS NULL THEN 'orphan' ELSE 'stale' END AS problem,
               count(*)::INT AS wrong_grids
        FROM series_postings stored FULL JOIN latest_postings due USING (series_id, grid_id)
        WHERE stored.dim_1 IS DISTINCT FROM due.dim_1 OR stored.dim_2 IS DISTINCT FROM due.dim_2

@@ -66,18 +66,12 @@ def unusual_sensor_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users whose daily activity follows each event type's overall curve most closely."""
-    events = Tables(spark, data_dir).read("events").dropna(
-        subset=["ts", "user_id", "event_type"]
-    ).where(is_finite("value"))
+    events = Tables(spark, data_dir).read("events")
+    events = events.dropna(subset=["ts", "user_id", "event_type"]).where(is_finite("value"))
     day = "unix_date(to_date(ts))"
     days = assembly.period_range(events, day)
-    users, types = concurrently(
-        spark,
-        [
-            lambda: assembly.to_series(assembly.totals_over_time(events, "user_id", day, "value"), days, "series_id"),
-            lambda: assembly.to_series(assembly.totals_over_time(events, "event_type", day, "value"), days, "query_id"),
-        ],
-    )
+    users = assembly.to_series(assembly.totals_over_time(events, "user_id", day, "value"), days, "series_id")
+    types = assembly.to_series(assembly.totals_over_time(events, "event_type", day, "value"), days, "query_id")
     matches = _fit_and_search(users, types, len(days))
     return matches.selectExpr("query_id AS event_type", "rank", "series_id AS user_id", "votes", "distance")
 

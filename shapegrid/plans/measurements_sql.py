@@ -90,7 +90,8 @@ UNUSUAL_SENSOR_DAYS = sql.statement(
 
 def _summed(name: str, key: str) -> str:
     """Normalised sums per ``key`` and period of ``facts``, over all periods from the first to the last."""
-    return f"""{name}_sums AS (SELECT {key}, period, sum(value) AS total FROM facts WHERE {key} IS NOT NULL GROUP BY ALL),
+    return f"""{name}_sums AS (
+        SELECT {key}, period, sum(value) AS total FROM facts WHERE {key} IS NOT NULL GROUP BY ALL),
     {name}_points AS (
         SELECT {key}, list(coalesce(total, 0) ORDER BY period) AS points
         FROM (SELECT DISTINCT {key} FROM {name}_sums)
@@ -99,7 +100,9 @@ def _summed(name: str, key: str) -> str:
     {sql.normalized(name, f"{name}_points")}"""
 
 
-_SEARCH_FACTS = f"{_summed('series', 'series_id')}, {_summed('queries', 'query_id')}, {sql.fit_and_vote(4)}, {sql.SIMILAR}"
+_SEARCH_FACTS = ",\n".join(
+    [_summed("series", "series_id"), _summed("queries", "query_id"), sql.fit_and_vote(4), sql.SIMILAR]
+)
 
 USER_ACTIVITY_SEARCH = sql.statement(
     """facts AS (

@@ -30,7 +30,8 @@ RANDOM_MATRIX = sql.statement(
     """usual AS (
         SELECT len(points) AS length FROM time_series WHERE len(points) > 0
         GROUP BY length ORDER BY count(DISTINCT series_id) DESC, length LIMIT 1)""",
-    "places AS (SELECT component::INT AS component, unnest(range(length))::INT AS pos FROM usual, range(30) c(component))",
+    """places AS (
+        SELECT component::INT AS component, unnest(range(length))::INT AS pos FROM usual, range(30) c(component))""",
     f"SELECT component, pos, {sql.SIGN} AS weight FROM places",
 )
 

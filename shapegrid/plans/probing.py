@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shapegrid.index.building import build_index
 from shapegrid.index.stored import ShardedIndex
 from shapegrid.operators import health, voting
-from shapegrid.operators.sketching import postings_of
+from shapegrid.operators.sketching import in_cell_order, postings_of
 from shapegrid.operators.topk import with_unmatched
 from shapegrid.plans.tables import CLOSE, LENGTH, SIMILAR, SPEC, Tables
 from shapegrid.runtime import concurrently, materialize, timed
@@ -75,12 +75,15 @@ def search_stats(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def lookup_single_query(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The candidates of the first query, found by filtering stored postings for its cells."""
+    """The candidates of the first query, found by reading only its cells from postings stored in cell order."""
     tables = Tables(spark, data_dir, out)
-    index, query = concurrently(spark, [tables.index, tables.queries().orderBy("query_id").first])
+    model = tables.model()
+    postings = publish(in_cell_order(postings_of(tables.series(), model), SPEC), tables.out("postings"), "postings")
+    query = tables.queries().orderBy("query_id").first()
     if query is None:
-        return index.candidates(tables.queries(), SIMILAR)
-    return index.lookup(query.points, SIMILAR).selectExpr(f"{query.query_id}L AS query_id", "series_id", "votes")
+        return voting.candidates(postings, tables.queries(), model, SIMILAR)
+    found = voting.lookup(postings, query.points, model, SIMILAR)
+    return found.select(F.lit(query.query_id).cast("bigint").alias("query_id"), "series_id", "votes")
 
 
 def union_shards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

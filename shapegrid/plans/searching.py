@@ -19,10 +19,15 @@ from shapegrid.sources.store import publish
 RANKED = ("query_id", "rank", "series_id")
 
 
-def similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """With no index yet, fit a model on the collection and find each query's ten most similar series."""
-    tables = Tables(spark, data_dir)
-    matches, _ = fit_and_search(tables.read("time_series"), tables.read("query_series"), SPEC, SIMILAR)
+def similarity_search(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """With no index yet, fit a model on the collection and find each query's ten most similar series.
+
+    Rejected rows are counted in the log, and listed in ``out`` if that is given.
+    """
+    tables = Tables(spark, data_dir, out)
+    matches, refused = fit_and_search(tables.read("time_series"), tables.read("query_series"), SPEC, SIMILAR)
+    if out:
+        publish(refused, tables.out("rejected"), "rows")
     return matches.select(*RANKED, "votes", "distance")
 
 

@@ -48,7 +48,8 @@ def posted(name: str, buckets: str, key: str, grid_dim: int = 2) -> str:
     dims = ", ".join(
         f"max(bucket) FILTER (component % {grid_dim} = {axis}) AS dim_{axis + 1}" for axis in range(grid_dim)
     )
-    return f"{name} AS MATERIALIZED (SELECT {key}, component // {grid_dim} AS grid_id, {dims} FROM {buckets} GROUP BY ALL)"
+    return f"""{name} AS MATERIALIZED (
+        SELECT {key}, component // {grid_dim} AS grid_id, {dims} FROM {buckets} GROUP BY ALL)"""
 
 
 def placed(source: str, key: str, model: str = "grid_model", grid_size: int = 8) -> str:

@@ -35,9 +35,7 @@ def stream_text_ingest(spark: SparkSession, data_dir: str, out: str | None = Non
     """Load text files as they appear in a folder, and return the ledger of what each held."""
     tables = Tables(spark, data_dir, out)
     ingest = TextIngest(spark, tables.out("loaded"), LENGTH)
-    files = Deliveries(
-        tables.read("series_lines").drop("line_no"), tables.out("files"), _scattered("file_name"), text=True
-    )
+    files = Deliveries(tables.read("series_lines"), tables.out("files"), _scattered("file_name"), text=True)
     replay([files], ingest, tables.out("progress"))
     return ingest.ledger()
 
@@ -83,13 +81,7 @@ def stream_expiring_watches(spark: SparkSession, data_dir: str, out: str | None
     """Match arriving series with arriving queries, each of which watches for seven days."""
     tables = Tables(spark, data_dir, out)
     job = ExpiringWatches(spark, tables.out("watches"), tables.criteria(radius=ALERT_RADIUS, skip_flat=True), days=7)
-    series, queries = concurrently(
-        spark,
-        [
-            partial(_arrivals, tables, "time_series", "series_id"),
-            partial(_arrivals, tables, "query_series", "query_id"),
-        ],
-    )
+    series, queries = _arrivals(tables, "time_series", "series_id"), _arrivals(tables, "query_series", "query_id")
     replay([series, queries], job, tables.out("progress"), job.arrivals(series.stream, queries.stream))
     return job.alerts()
 
@@ -106,9 +98,8 @@ def stream_daily_series(spark: SparkSession, data_dir: str, out: str | None = No
 def stream_sensor_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Raise an alert whenever arriving readings make a sensor's day match a standing query."""
     tables = Tables(spark, data_dir, out)
-    job = SensorAlerts(
-        tables.queries(), tables.out("sensor_days"), tables.criteria(radius=ALERT_RADIUS, skip_flat=True)
-    )
+    criteria = tables.criteria(radius=ALERT_RADIUS, skip_flat=True)
+    job = SensorAlerts(tables.queries(), tables.out("sensor_days"), criteria)
     replay([_arrivals(tables, "sensor_readings", "reading_id")], job, tables.out("progress"))
     return job.alerts()
 
@@ -138,9 +129,8 @@ def stream_adaptive_refit(spark: SparkSession, data_dir: str, out: str | None =
         adaptive(batch)
         results.commit(append={"matches": results.stage(current_matches(), "matches")})
 
-    replay(
-        [Deliveries(series, tables.out("time_series"), "(batch_no - 1) div 3")], grow_and_search, tables.out("progress")
-    )
+    arrivals = Deliveries(series, tables.out("time_series"), "(batch_no - 1) div 3")
+    replay([arrivals], grow_and_search, tables.out("progress"))
     return results.read("matches") if results.version else current_matches()
 
 

@@ -28,10 +28,14 @@ SCHEMAS = {
     "series_lines": "file_name string, line_no bigint, line string",
     "query_lines": "file_name string, line_no bigint, line string",
     "series_blobs": "file_name string, record_no bigint, payload binary",
-    "series_changes": "change_id bigint, series_id bigint, change_kind string, points array<float>, changed_at timestamp_ntz",
+    "series_changes": (
+        "change_id bigint, series_id bigint, change_kind string, points array<float>, changed_at timestamp_ntz"
+    ),
     "series_pairs": "left_id bigint, right_id bigint",
     "series_labels": "series_id bigint, shape string, holdout boolean",
-    "sensor_readings": "reading_id bigint, sensor_id bigint, measured_at timestamp_ntz, received_at timestamp_ntz, reading float",
+    "sensor_readings": (
+        "reading_id bigint, sensor_id bigint, measured_at timestamp_ntz, received_at timestamp_ntz, reading float"
+    ),
 }
 
 

@@ -5,7 +5,6 @@ An object file is a Hadoop sequence file, or a folder of them, whose records eac
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,15 +43,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """``file_name, series_id, points`` per series; a damaged record gives one row with ``bad_record`` and a ``reason``."""
+    """``file_name, series_id, points`` per series of the records.
+
+    A damaged record gives no series, but one row with its bytes as ``bad_record`` and a ``reason``.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches, _RECORDS_PER_CHUNK):
-            if decoded := [
-                (name, *row)
-                for name, payload in zip(*rows.to_pydict().values(), strict=True)
-                for row in _rows_of(payload)
-            ]:
+            named = zip(rows["file_name"].to_pylist(), rows["payload"].to_pylist(), strict=True)
+            if decoded := [(name, *row) for name, payload in named for row in _rows_of(payload)]:
                 yield _to_batch(*zip(*decoded, strict=True))
 
     schema = "file_name string, series_id bigint, points array<float>, bad_record binary, reason string"
@@ -66,21 +65,22 @@ def write_records(records: DataFrame, path: str, part_bytes: int = 64 << 20) ->
     Returns the glob that reads them all.
     """
     spark = records.sparkSession
-    sizes = records.groupBy("file_name").agg(F.expr(f"int(sum(length(payload)) div {part_bytes}) + 1 AS parts"))
-    files = dict(sorted(sizes.collect())) or {"empty.obj": 1}
-    firsts = list(itertools.accumulate(files.values(), initial=0))
-    layout = spark.createDataFrame(
-        pa.table({"file_name": list(files), "parts": list(files.values()), "first": firsts[:-1]})
-    )
-    numbered = records.join(broadcast_if_small(layout, row_bytes=256), "file_name")
-    in_parts = numbered.repartitionById(firsts[-1], F.expr("int(first + pmod(hash(record_no), parts))"))
-
     folder = Folder(spark, path)
+    sizes = records.groupBy("file_name").agg(F.expr(f"sum(length(payload)) div {part_bytes} + 1"))
+    files, part_names = [], []
+    for name, parts in sorted(sizes.collect()):
+        files.append((name, len(part_names), parts))
+        part_names += [f"{parts_folder(name)}/part-{part:05d}" for part in range(parts)]
+    if not files:
+        return folder.make("empty")
+
+    layout = small_frame(spark, files, "file_name string, first_part int, parts int")
+    numbered = records.join(broadcast_if_small(layout, row_bytes=256), "file_name")
+    in_parts = numbered.repartitionById(len(part_names), F.expr("first_part + pmod(hash(record_no), parts)"))
     pairs = in_parts.sortWithinPartitions("record_no").select("payload").rdd.map(lambda row: (None, bytearray(row[0])))
     pairs.saveAsNewAPIHadoopFile(folder / "_parts", _OUTPUT_FORMAT, _KEY_CLASS, _VALUE_CLASS)
-    for (name, parts), first in zip(files.items(), firsts, strict=False):
-        for part in range(parts):
-            folder.move(f"_parts/part-r-{first + part:05d}", f"{parts_folder(name)}/part-{part:05d}")
+    for number, part_name in enumerate(part_names):
+        folder.move(f"_parts/part-r-{number:05d}", part_name)
     return folder / "file_name=*"
 
 

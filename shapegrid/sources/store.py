@@ -33,6 +33,14 @@ class Part:
     def drop(self, *names: str) -> Part:
         return self.select(*(name for name in self.schema.names if name not in names))
 
+    def ending_in(self, outcomes: tuple[str, ...]) -> Part:
+        """The folders that :meth:`Store.stage_by` wrote for outcomes with one of these endings."""
+        return Part(tuple(name for name in self.folders if name.endswith(outcomes)), self.schema, self.format)
+
+    def __sub__(self, other: Part) -> Part:
+        dropped = set(other.folders)
+        return Part(tuple(name for name in self.folders if name not in dropped), self.schema, self.format)
+
     def __add__(self, other: Part) -> Part:
         """Both parts as one table. A column that only one of them has is null in the other."""
         fields = {field.name: field for field in self.schema}
@@ -80,19 +88,23 @@ class Store:
         rows.write.format(format).save(self.folder / name)
         return Part((name,), rows.schema, format)
 
-    def stage_split(
-        self, rows: DataFrame, label: str, outcome: str, outcomes: Sequence[str], order: Sequence[str] = ()
-    ) -> list[Part]:
-        """Write rows in one pass as one part per value in ``outcomes`` of the SQL expression ``outcome``.
+    def stage_by(self, rows: DataFrame, label: str, outcome: str, order: Sequence[str] = ()) -> dict[str, Part]:
+        """Write rows in one pass as one part per value that the SQL expression ``outcome`` takes.
 
         Each file is sorted by ``order``, so that filters on those columns can skip most of it.
         """
         name = self._new_name(label)
         labelled = rows.selectExpr("*", f"{outcome} AS outcome").sortWithinPartitions("outcome", *order)
         labelled.write.partitionBy("outcome").parquet(self.folder / name)
-        written = self.folder.names(name)
-        folders = [f"outcome={value}" for value in outcomes]
-        return [Part((f"{name}/{folder}",) if folder in written else (), rows.schema) for folder in folders]
+        folders = [folder for folder in self.folder.names(name) if folder.startswith("outcome=")]
+        return {folder.removeprefix("outcome="): Part((f"{name}/{folder}",), rows.schema) for folder in folders}
+
+    def stage_split(
+        self, rows: DataFrame, label: str, outcome: str, outcomes: Sequence[str], order: Sequence[str] = ()
+    ) -> list[Part]:
+        """:meth:`stage_by` for known ``outcomes``: one part for each, in that order, empty or not."""
+        parts = self.stage_by(rows, label, outcome, order)
+        return [parts.get(value, Part((), rows.schema)) for value in outcomes]
 
     def stage_screened(self, rows: DataFrame, label: str) -> list[Part]:
         """Write rows in one pass as two parts: those with a null ``reason``, and the rejected ones."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +50,14 @@ def parse_lines(lines: DataFrame, first_col: int = 1, strict: bool = False) -> D
     )
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Restore text files from rows of ``file_name, line_no, line``. Each becomes a folder that many tasks can write to."""
+def write_lines(lines: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
+    """Restore text files from rows of ``file_name, line_no, line``, below one folder per value of ``folders``.
+
+    Each file becomes a folder of parts, so that many tasks can write a large one.
+    """
     # Readers drop a byte order mark at the start of a part, so lines that begin with one go last.
-    ordered = lines.sortWithinPartitions("file_name", F.col("line").startswith("\ufeff"), "line_no")
-    ordered.select("file_name", "line").write.partitionBy("file_name").text(path)
+    ordered = lines.sortWithinPartitions(*folders, "file_name", F.col("line").startswith("\ufeff"), "line_no")
+    ordered.select(*folders, "file_name", "line").write.partitionBy(*folders, "file_name").text(path)
 
 
 def write_text(series: DataFrame, path: str) -> None:

@@ -9,7 +9,7 @@ from shapegrid.operators.skew import already_known
 from shapegrid.sources.store import Store
 from shapegrid.sources.text import parse_lines
 
-_COUNTS = ("line_count", "malformed", "wrong_length", "loaded")
+_LEDGER = "file_name string, line_count bigint, malformed bigint, wrong_length bigint, loaded bigint"
 
 
 class TextIngest:
@@ -24,7 +24,8 @@ class TextIngest:
         if store.has("ledger"):
             done = already_known(lines.select("file_path").distinct(), store.read("ledger"), ["file_path"])
             lines = lines.join(done, "file_path", "left_anti")
-        reason = f"CASE WHEN series_id IS NULL THEN 'malformed' WHEN size(points) != {self.length} THEN 'wrong_length' END"
+        reason = f"""CASE WHEN series_id IS NULL THEN 'malformed'
+                          WHEN size(points) != {self.length} THEN 'wrong_length' END"""
         graded = parse_lines(lines).selectExpr("*", f"{reason} AS reason")
         rows = graded.selectExpr(
             "file_path", "file_name", "series_id", "points", "if(reason IS NULL, NULL, line) AS line", "reason"
@@ -49,8 +50,6 @@ class TextIngest:
         )
 
     def ledger(self) -> DataFrame:
-        """Per ``file_name``: its ``line_count``, and how many lines were ``malformed``, of ``wrong_length`` or ``loaded``."""
-        entries = self.store.read(
-            "ledger", or_empty=", ".join(["file_name string", *(f"{name} bigint" for name in _COUNTS)])
-        )
-        return entries.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        """Per ``file_name``: its ``line_count``, split into ``malformed``, ``wrong_length`` and ``loaded``."""
+        entries = self.store.read("ledger", or_empty=_LEDGER).drop("file_path")
+        return entries.groupBy("file_name").sum().toDF(*entries.columns)

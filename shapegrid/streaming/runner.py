@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shapegrid.sources.folders import Folder
-from shapegrid.sources.text import with_file
+from shapegrid.sources.text import with_file, write_lines
 
 BatchJob = Callable[[DataFrame], None]
 
@@ -41,18 +41,18 @@ def start(stream: DataFrame, job: BatchJob, checkpoint: str, every: str | None =
 class Deliveries:
     """A table cut into files by the whole-numbered expression ``by``, to be moved into an ``inbox`` in that order.
 
-    With ``text``, the rows are ``file_name, line`` and become text files; otherwise Parquet.
+    With ``text``, the rows are ``file_name, line_no, line`` and become text files; otherwise Parquet.
     """
 
     def __init__(self, rows: DataFrame, path: str, by: str, text: bool = False) -> None:
         spark = rows.sparkSession
         self._folder = Folder(spark, path)
         self.inbox = self._folder.make("inbox")
-        writer = rows.selectExpr("*", f"{by} AS delivery").write
+        numbered = rows.selectExpr("*", f"{by} AS delivery")
         if text:
-            writer.partitionBy("delivery", "file_name").text(self._folder / "waiting")
+            write_lines(numbered, self._folder / "waiting", folders=["delivery"])
         else:
-            writer.partitionBy("delivery").parquet(self._folder / "waiting")
+            numbered.write.partitionBy("delivery").parquet(self._folder / "waiting")
         self.stream = text_stream(spark, self.inbox) if text else parquet_stream(spark, self.inbox, rows.schema)
 
     def waiting(self) -> list[str]:

@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shapegrid.operators.search import Criteria, scan_matches
 from shapegrid.operators.sensors import DAY_KEY, complete, sensor_days, slotted
-from shapegrid.operators.skew import already_known
-from shapegrid.runtime import broadcast_if_small
+from shapegrid.operators.skew import join_skewed
+from shapegrid.runtime import materialize
 from shapegrid.sources.store import Part, Store
 
+_DAYS = "sensor_id bigint, series_day date, timely bigint, late bigint, slots int, points array<double>"
+_ALERTS = "query_id bigint, sensor_id bigint, series_day date, votes bigint, distance double"
+_READINGS = ("readings", "late_readings")
+
+
+@dataclass(frozen=True)
+class _Change:
+    """The sensor days that a batch has touched, assembled anew, and their dates."""
+
+    days: DataFrame
+    dates: tuple[str, ...]
+
 
 class DailySeries:
-    """Stores new ``readings`` and ``late_readings``, and assembles anew the sensor ``days`` that they touch.
+    """Stores new ``readings`` and ``late_readings``, and keeps one current row per sensor day in ``days``.
 
     A reading is late if it was received more than ``late_hours`` after it was measured. It is then
-    counted, but has no part in the points. Readings are stored in order of their date, and a batch
-    reads only those of the dates it holds.
+    counted, but has no part in the points. All tables have a folder per date, and a batch reads and
+    rewrites only those of the dates it holds.
     """
 
     def __init__(self, spark: SparkSession, path: str, late_hours: int = 24) -> None:
@@ -25,62 +38,54 @@ class DailySeries:
         self.late_hours = late_hours
 
     def __call__(self, readings: DataFrame) -> None:
-        self.store.commit(append=self._stage(readings))
-
-    def days(self) -> DataFrame:
-        """The current row of every sensor day: ``timely`` and ``late`` counts, ``slots`` and, if complete, ``points``."""
-        columns = "sensor_id bigint, series_day date, timely bigint, late bigint, slots int, points array<double>, version int"
-        versions = self.store.read("days", or_empty=columns)
-        latest = F.expr("max_by(struct(timely, late, slots, points, version), version) AS latest")
-        return versions.groupBy(*DAY_KEY).agg(latest).select(*DAY_KEY, "latest.*")
-
-    def _stage(self, readings: DataFrame) -> dict[str, Part]:
         store = self.store
         is_late = f"coalesce(received_at > measured_at + INTERVAL {self.late_hours} HOURS, false) AS late"
         arrivals = slotted(readings).selectExpr("*", is_late)
-        earlier = self._stored_on_same_dates(arrivals)
-        if earlier is not None:
-            arrivals = arrivals.join(already_known(arrivals, earlier, ["reading_id"]), "reading_id", "left_anti")
-        timely, late = store.stage_split(
-            arrivals.distinct(), "readings", "if(late, 'late', 'timely')", ["timely", "late"], order=["series_day"]
+        dates = tuple(
+            date for (date,) in arrivals.select("series_day").distinct().selectExpr("string(series_day)").collect()
         )
+        nothing = Part((), arrivals.schema)
+        earlier = store.read(sum((store.tables.get(table, nothing).ending_in(dates) for table in _READINGS), nothing))
+
+        fresh = arrivals.dropDuplicates(["reading_id"]).join(earlier, "reading_id", "left_anti")
+        staged = store.stage_by(fresh, "readings", "concat(if(late, 'late_readings', 'readings'), '-', series_day)")
+        added = {
+            table: sum((part for name, part in staged.items() if name.startswith(table)), nothing)
+            for table in _READINGS
+        }
+
+        fresh = store.read(sum(staged.values(), nothing))
+        same_days = join_skewed(earlier, fresh.select(*DAY_KEY).distinct(), DAY_KEY, spread_by="reading_id")
+        days = sensor_days(fresh.unionByName(same_days), counts="NOT late")
+        days = days.selectExpr(*DAY_KEY, "counted AS timely", "set_aside AS late", "slots", "points")
+        store.commit(append=added, replace=self._updated_tables(_Change(materialize(days), dates)))
 
-        relevant = store.read(timely + late)
-        if earlier is not None:
-            touched = broadcast_if_small(relevant.select(*DAY_KEY).distinct())
-            relevant = relevant.unionByName(earlier.join(touched, list(DAY_KEY), "left_semi"))
-        days = sensor_days(relevant, counts="NOT late").selectExpr(
-            *DAY_KEY, "counted AS timely", "set_aside AS late", "slots", "points", f"{store.version + 1} AS version"
-        )
-        return {"readings": timely, "late_readings": late, "days": store.stage(days, "days")}
+    def days(self) -> DataFrame:
+        """The row of every sensor day. Its ``points`` are null until it is complete."""
+        return self.store.read("days", or_empty=_DAYS)
 
-    def _stored_on_same_dates(self, arrivals: DataFrame) -> DataFrame | None:
-        if not self.store.version:
-            return None
-        dates = [row.series_day for row in arrivals.select("series_day").distinct().collect()]
-        stored = self.store.read(self.store.tables["readings"] + self.store.tables["late_readings"])
-        return stored.where(F.col("series_day").isin(dates))
+    def _updated_tables(self, change: _Change) -> dict[str, Part]:
+        return {"days": self._updated("days", change.days, change)}
+
+    def _updated(self, table: str, rows: DataFrame, change: _Change) -> Part:
+        """A table in which ``rows`` take the place of whatever it held for the changed days."""
+        stored = self.store.tables.get(table, Part((), rows.schema))
+        rewritten = stored.ending_in(change.dates)
+        unchanged = self.store.read(rewritten).join(change.days, list(DAY_KEY), "left_anti")
+        return sum(self.store.stage_by(rows.unionByName(unchanged), table, "series_day").values(), stored - rewritten)
 
 
 class SensorAlerts(DailySeries):
-    """Also matches every day that changes with standing queries. An alert lapses when its day changes again."""
+    """Also matches every day that changes with standing queries, replacing that day's rows in ``alerts``."""
 
     def __init__(self, queries: DataFrame, path: str, criteria: Criteria, late_hours: int = 24) -> None:
         super().__init__(queries.sparkSession, path, late_hours)
         self.queries, self.criteria = queries, criteria
 
-    def __call__(self, readings: DataFrame) -> None:
-        parts = self._stage(readings)
-        matches = scan_matches(
-            complete(self.store.read(parts["days"])), self.queries, self.criteria, key=DAY_KEY, carry=["version"]
-        )
-        self.store.commit(append={**parts, "alerts": self.store.stage(matches, "alerts")})
-
     def alerts(self) -> DataFrame:
-        """``query_id, sensor_id, series_day, votes, distance`` of the alerts that stand."""
-        columns = "query_id bigint, sensor_id bigint, series_day date, version int, votes bigint, distance double"
-        standing = self.store.read("alerts", or_empty=columns)
-        if self.store.version:
-            current = self.store.read("days").groupBy(*DAY_KEY).agg(F.expr("max(version) AS version"))
-            standing = standing.join(current, [*DAY_KEY, "version"], "left_semi")
-        return standing.select("query_id", *DAY_KEY, "votes", "distance")
+        return self.store.read("alerts", or_empty=_ALERTS)
+
+    def _updated_tables(self, change: _Change) -> dict[str, Part]:
+        matches = scan_matches(complete(change.days), self.queries, self.criteria, key=DAY_KEY)
+        alerts = matches.select("query_id", *DAY_KEY, "votes", "distance")
+        return {**super()._updated_tables(change), "alerts": self._updated("alerts", alerts, change)}

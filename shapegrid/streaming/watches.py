@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +12,8 @@ from shapegrid.operators.validation import usable
 from shapegrid.runtime import concurrently
 from shapegrid.sources.store import Part, Store
 
+_ALERTS = "query_id bigint, series_id bigint, recorded_at timestamp_ntz, distance double"
+
 
 class ExpiringWatches:
     """Alerts once for every candidate series recorded within ``days`` from when a query was asked.
@@ -28,10 +29,9 @@ class ExpiringWatches:
 
     def arrivals(self, series: DataFrame, queries: DataFrame) -> DataFrame:
         """Both streams as the one that this job consumes."""
-        both = series.selectExpr("'series' AS kind", "series_id AS id", "points", "recorded_at AS at").union(
-            queries.selectExpr("'watches'", "query_id", "points", "asked_at")
-        )
-        return usable(both, self.criteria.length, "id").where("at IS NOT NULL")
+        recorded = series.selectExpr("'series' AS kind", "series_id AS id", "points", "recorded_at AS at")
+        asked = queries.selectExpr("'watches' AS kind", "query_id AS id", "points", "asked_at AS at")
+        return usable(recorded.union(asked), self.criteria.length, "id").where("at IS NOT NULL")
 
     def __call__(self, arrivals: DataFrame) -> None:
         store = self.store
@@ -41,25 +41,35 @@ class ExpiringWatches:
         fresh = arrivals.dropDuplicates(["kind", "id"])
         new_series, new_watches = store.stage_split(fresh, "arrivals", "kind", ["series", "watches"], order=["at"])
 
-        none = Part((), new_series.schema)
-        old_series, all_watches = store.tables.get("series", none), store.tables.get("watches", none) + new_watches
-        meetings = [(series, watches) for series, watches in ((new_series, all_watches), (old_series, new_watches))]
-        jobs = [lambda pair=pair: self._alerts(*pair) for pair in meetings if all(part.folders for part in pair)]
+        nothing = Part((), new_series.schema)
+        old_series, old_watches = store.tables.get("series", nothing), store.tables.get("watches", nothing)
+        meetings = [(new_series, old_watches + new_watches), (old_series, new_watches)]
+        jobs = [
+            partial(self._alerts, series, watches) for series, watches in meetings if series.folders and watches.folders
+        ]
         parts = {"series": new_series, "watches": new_watches}
         if alerts := concurrently(store.spark, jobs):
             parts["alerts"] = store.stage(reduce(DataFrame.union, alerts), "alerts")
         store.commit(append=parts)
 
     def alerts(self) -> DataFrame:
-        return self.store.read(
-            "alerts", or_empty="query_id bigint, series_id bigint, recorded_at timestamp_ntz, distance double"
-        )
+        return self.store.read("alerts", or_empty=_ALERTS)
 
     def _alerts(self, series_part: Part, watches_part: Part) -> DataFrame:
+        """Each side is first cut to the time that the other spans, which leaves out expired watches."""
+        life = f"INTERVAL {self.days} DAYS"
         series = self.store.read(series_part).selectExpr("id AS series_id", "points", "at AS recorded_at")
         watches = self.store.read(watches_part).selectExpr("id AS query_id", "points", "at AS asked_at")
-        first, last = watches.selectExpr("min(asked_at)", "max(asked_at)").first()
-        watched = series.where(f"recorded_at >= '{first}' AND recorded_at < '{last + timedelta(days=self.days)}'")
+        first_asked, last_asked = _span(watches, "asked_at")
+        first_recorded, last_recorded = _span(series, "recorded_at")
+        watched = series.where(f"recorded_at BETWEEN {first_asked} AND {last_asked} + {life}")
+        watches = watches.where(f"asked_at BETWEEN {first_recorded} - {life} AND {last_recorded}")
         matches = scan_matches(watched, watches, self.criteria, carry=["recorded_at"], query_carry=["asked_at"])
-        active = matches.where(f"recorded_at >= asked_at AND recorded_at < asked_at + INTERVAL {self.days} DAYS")
+        active = matches.where(f"recorded_at >= asked_at AND recorded_at < asked_at + {life}")
         return active.select("query_id", "series_id", "recorded_at", "distance")
+
+
+def _span(rows: DataFrame, column: str) -> list[str]:
+    """The earliest and the latest time in a column, as SQL literals."""
+    kind = rows.schema[column].dataType.simpleString()
+    return [f"{kind} '{time}'" for time in rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()]

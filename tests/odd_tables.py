@@ -27,9 +27,8 @@ def java_record(pairs: list[tuple[int, list[float]]], element: str = "F") -> byt
         return struct.pack(">H", len(value)) + value.encode()
 
     def described(name: str, fields: list[bytes], superclass: bytes = b"p") -> bytes:
-        return b"r" + text(name) + bytes(8) + b"\x02" + struct.pack(
-            ">H", len(fields)
-        ) + b"".join(fields) + b"x" + superclass
+        header = b"r" + text(name) + bytes(8) + b"\x02"
+        return header + struct.pack(">H", len(fields)) + b"".join(fields) + b"x" + superclass
 
     members = [b"L" + text(name) + b"t" + text("Ljava/lang/Object;") for name in ("_1", "_2")]
     record = b"\xac\xed\x00\x05u" + described("[Lscala.Tuple2;", []) + struct.pack(">i", len(pairs))

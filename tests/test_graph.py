@@ -9,7 +9,15 @@ from hypothesis import given
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from shapegrid.functions.graphs import lowest_connected, spanning_pairs
+from shapegrid.model import GridModel, GridSpec
+from shapegrid.operators.families import families, propagate_labels
 from shapegrid.operators.graph import connected_components, nearest_seeds
+from shapegrid.operators.search import Criteria
+from tests.brute_force import distances, normalize
+from tests.frames import series_frame, walks
+
+# All series share every cell, so that they crowd one bin and only their distance tells them apart.
+NEAR_IN_ONE_CELL = Criteria.voting(GridModel.unfitted(GridSpec(96)).with_bounds(np.full((30, 8), 1e3)), 0.8, radius=1)
 
 
 def breadth_first(edges: list[tuple[int, int]], seeds: list[int]) -> dict[int, tuple[int, int]]:
@@ -59,3 +67,29 @@ def test_nearest_seeds_equal_a_breadth_first_search(request, session, chain_leng
         spark.createDataFrame(edges, "source bigint, target bigint"), spark.createDataFrame(zip(seeds), "node bigint")
     )
     assert sorted(found.collect()) == sorted((node, *best) for node, best in breadth_first(edges, seeds).items())
+
+
+def test_small_families_are_found_in_a_bin_that_a_large_one_crowds(cramped):
+    random = np.random.default_rng(2)
+    twins = np.repeat(walks(60, seed=1), 2, axis=0)
+    points = np.vstack([np.repeat(walks(1), 600, axis=0), twins]) + 1e-3 * random.standard_normal((720, 96))
+    found = families(series_frame(cramped, points), NEAR_IN_ONE_CELL)
+    assert sorted(found.collect()) == [(n, 0, 600) if n < 600 else (n, n - n % 2, 2) for n in range(720)]
+
+
+@pytest.mark.parametrize("listed_links", [10, 1000])
+def test_labels_cross_dense_groups_whether_or_not_their_links_are_listed(spark, listed_links):
+    random = np.random.default_rng(3)
+    sizes = [1, 40, 40, 1, 1, 1, 40, 1, 1]
+    phases = np.repeat(0.07 * np.arange(len(sizes)), sizes)
+    points = np.sin(np.arange(96) * np.pi / 24 + phases[:, None]) + 1e-3 * random.standard_normal((len(phases), 96))
+    z = normalize(points)
+    labels = {0: "early", len(points) - 1: "late"}
+    expected = breadth_first(np.argwhere(distances(z, z) <= 1).tolist(), list(labels))
+
+    given_labels = spark.createDataFrame(labels.items(), "series_id bigint, label string")
+    found = propagate_labels(series_frame(spark, points), given_labels, NEAR_IN_ONE_CELL, listed_links)
+    assert max(expected.values())[0] == 4
+    assert sorted(found.collect()) == sorted(
+        (n, labels[origin], origin, hops) for n, (hops, origin) in expected.items()
+    )

@@ -63,8 +63,10 @@ def test_lookup_equals_the_batch(index):
 def test_result_lines(spark, index, queries, tmp_path):
     publish_answers(queries, 4, partial(index.search, threshold=0.5, k=3), str(tmp_path))
     assert [row.line for row in sorted(read_result_lines(spark, str(tmp_path)).collect())] == [
-        "((101,[0.0,0.0,2.0,2.0]),[((1,[1.0,1.0,3.0,3.0]),0.0),((2,[10.0,10.0,30.0,30.0]),0.0),((8,[5.0,5.0,5.0,5.0]),2.0)])",
-        "((102,[7.0,7.0,7.0,7.0]),[((8,[5.0,5.0,5.0,5.0]),0.0),((1,[1.0,1.0,3.0,3.0]),2.0),((2,[10.0,10.0,30.0,30.0]),2.0)])",
+        "((101,[0.0,0.0,2.0,2.0]),[((1,[1.0,1.0,3.0,3.0]),0.0),"
+        "((2,[10.0,10.0,30.0,30.0]),0.0),((8,[5.0,5.0,5.0,5.0]),2.0)])",
+        "((102,[7.0,7.0,7.0,7.0]),[((8,[5.0,5.0,5.0,5.0]),0.0),"
+        "((1,[1.0,1.0,3.0,3.0]),2.0),((2,[10.0,10.0,30.0,30.0]),2.0)])",
         "((103,[4.0,0.0,0.0,0.0]),[])",
     ]
 
