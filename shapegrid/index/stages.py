@@ -18,7 +18,7 @@ from shapegrid.operators.validation import accepted, common_length, screen
 from shapegrid.runtime import timed
 from shapegrid.sources.jdbc import JdbcShards, open_sharded, save_sharded
 from shapegrid.sources.readers import FORMATS, read_queries, read_series
-from shapegrid.sources.result_lines import parse_results, read_result_lines
+from shapegrid.sources.result_lines import RESULT_LINES, parse_results, read_result_lines
 from shapegrid.sources.store import Store
 
 BUILD, OPTIMIZE, SEARCH = "grid construction", "index creation", "query processing"
@@ -77,6 +77,7 @@ class RunReport:
     seconds: dict[str, float]
     indexed_series: int
     result_rows: int = 0
+    result_folder: str | None = None
     statistics: dict[str, int] | None = None
 
 
@@ -154,10 +155,11 @@ def _save_results(index: GridIndex, queries: DataFrame, options: RunOptions) ->
     search = partial(_search, index, options)
     results = publish_answers(queries, index.model.spec.length, search, options.result_path, options.result_format)
     if options.result_format == "text":
-        matches = parse_results(read_result_lines(results.spark, options.result_path)).where("rank > 0")
+        table, matches = RESULT_LINES, parse_results(read_result_lines(results.spark, options.result_path))
     else:
-        matches = results.read(MATCHES)
-    return {"result_rows": matches.count()}
+        table, matches = MATCHES, results.read(MATCHES)
+    (folder,) = results.tables[table].folders
+    return {"result_rows": matches.where("rank > 0").count(), "result_folder": results.folder / folder}
 
 
 def _count_candidates(index: GridIndex, queries: DataFrame, options: RunOptions) -> dict:

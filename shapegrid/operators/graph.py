@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shapegrid.functions.arrow import chunks
 from shapegrid.functions.graphs import UNREACHED, lowest_connected, relax
 from shapegrid.operators.skew import crowded_keys, join_skewed, with_slices
-from shapegrid.runtime import Limits, materialize, parallelism
+from shapegrid.runtime import Limits, materialize, parallelism, write_and_read
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     while True:
-        links = materialize(_contract(_small_star(links)))
+        links = write_and_read(_contract(_small_star(links)))
         if _is_star_forest(links):
             return links.toDF("node", "component")
         links = _large_star(links)
@@ -67,7 +67,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
     Tasks contract their links first, so a node brings at most one parent per task to the window.
     """
-    lowest = _contract(links).selectExpr("*", "min(parent) OVER (PARTITION BY node) AS lowest")
+    distinct = _contract(links).repartition("node").distinct()
+    lowest = distinct.selectExpr("*", "min(parent) OVER (PARTITION BY node) AS lowest")
     return lowest.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
 
 
@@ -112,7 +113,7 @@ def _advance(parts: DataFrame, reached: DataFrame) -> DataFrame:
     offers = started.groupBy("bin", "slice").applyInArrow(follow, "node bigint, hops int, origin bigint")
     known_and_offered = reached.withColumn("improved", F.lit(False)).union(offers.withColumn("improved", F.lit(True)))
     best = known_and_offered.groupBy("node").agg(F.expr("min(struct(hops, origin, improved)) AS best"))
-    return materialize(best.select("node", "best.*"))
+    return write_and_read(best.select("node", "best.*"))
 
 
 def _renumber(rows: pa.Table, *columns: str) -> tuple[np.ndarray, np.ndarray]:

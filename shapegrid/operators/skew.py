@@ -44,7 +44,7 @@ def join_skewed(
     that key's rows of ``few`` are copied to each of them. Keys are first counted in ``many``, or
     in ``census`` if that holds them more cheaply.
     """
-    crowded = crowded_keys(many if census is None else census, on, Limits.of(many.sparkSession).task_rows)
+    crowded = crowded_keys(many if census is None else census, on, Limits.of(many.sparkSession).task_rows, "salts")
     if crowded is None:
         return many.join(few, list(on), how)
     salted = with_slices(many, crowded, on, "salts").selectExpr("*", f"pmod(hash({spread_by}), salts) AS salt")

@@ -74,6 +74,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_and_read(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate, which every pass of joins raises to a power until
+    planning stalls on the arithmetic. A written table has its true size.
+    """
+    path = new_folder(frame.sparkSession, "state")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage should have when its cost is arithmetic rather than bytes."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapegrid.functions.arrow import chunks
-from shapegrid.runtime import broadcast_if_small
+from shapegrid.runtime import broadcast_if_small, small_frame
 from shapegrid.sources.folders import Folder, file_name_of, parts_folder
 from shapegrid.sources.java_records import DamagedRecord, decode_record
 

@@ -39,6 +39,7 @@ def test_the_stages_follow_the_options_and_the_folder(spark, inputs, capsys):
     search = ["--queries", f"{inputs}/queries.csv", "--threshold", "1"]
     searched = run(*search, "--results", f"{inputs}/results", "--result-format", "parquet")
     assert (list(searched["seconds"]), searched["result_rows"]) == ([SEARCH], 10)
+    assert spark.read.parquet(searched["result_folder"]).where("query_id = series_id").count() == 10
     assert run(*search, "--stats-only")["statistics"] == {
         "queries": 10,
         "answered_queries": 10,

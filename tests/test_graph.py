@@ -56,6 +56,13 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(request, session):
     assert sorted(connected_components(frame).collect()) == sorted(expected.items())
 
 
+def test_repeated_links_converge_even_if_no_task_can_merge_them(spark):
+    session = spark.newSession()
+    session.conf.set("spark.shapegrid.taskRows", "1")
+    links = session.createDataFrame([(1, 2), (2, 3), (1, 3)] * 3, "a bigint, b bigint")
+    assert sorted(connected_components(links).collect()) == [(2, 1), (3, 1)]
+
+
 @pytest.mark.parametrize(("session", "chain_length"), [("spark", 500), ("cramped", 5)])
 def test_nearest_seeds_equal_a_breadth_first_search(request, session, chain_length):
     tangle = np.random.default_rng(1).integers(1000, 1060, size=(120, 2)).tolist()
