@@ -7,6 +7,7 @@ of them, back to Spark.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -72,6 +73,14 @@ class Block:
     def __len__(self) -> int:
         return len(self.z)
 
+    @cached_property
+    def copies(self) -> list[list[int]]:
+        """The positions of each normalised shape that occurs more than once."""
+        positions = defaultdict(list)
+        for position, shape in enumerate(self.z):
+            positions[shape.tobytes()].append(position)
+        return [group for group in positions.values() if len(group) > 1]
+
     def take(self, positions: np.ndarray) -> Block:
         """The series at the given ascending positions."""
         if len(positions) == len(self):
@@ -157,7 +166,12 @@ class Comparison:
         grouped = squares[:, : len(self.right) // groups * groups].reshape(len(squares), -1, groups)
         kth = squares.min(axis=1) if k == 1 else np.partition(grouped.min(axis=1), k - 1, axis=1)[:, k - 1]
         farthest = np.square(np.sqrt(kth + error) + _ROUNDING_STEP) + error
-        return mask & (squares <= farthest[:, None])
+        mask = mask & (squares <= farthest[:, None])
+        if np.count_nonzero(mask) > len(self.left) * groups:
+            # So many ties mean copies, and only the first k of those can make a list.
+            for copies in self.right.copies:
+                mask[:, copies] &= mask[:, copies].cumsum(axis=1, dtype=np.int32) <= k
+        return mask
 
 
 def count_votes(model: GridModel, left: np.ndarray, right: np.ndarray, reach: int = 0) -> np.ndarray:

@@ -29,6 +29,8 @@ from shapegrid.operators.search import Criteria, search
 from shapegrid.sources.models import stored_model
 from shapegrid.sources.store import Store
 
+_MAX_FETCHED_IDS = 2000
+
 
 class IndexNotReady(RuntimeError):
     """The folder holds no index, or one whose build has not finished."""
@@ -69,9 +71,18 @@ class GridIndex:
     def search(self, queries: DataFrame, threshold: float, k: int = 10, carry: Sequence[str] = ()) -> DataFrame:
         """Each usable query's ``k`` nearest among the series that share its cell in ``threshold`` of the grids.
 
-        ``carry`` names stored columns, such as ``points``, to return with each match.
+        ``carry`` names stored columns, such as ``points``, to return with each match. A batch has
+        candidates in every file, so it is answered in one scan of the series. A few queries ask the
+        postings first, and if their candidates are few as well, only those series are read.
         """
-        return search(self.series(), queries, Criteria.voting(self.model, threshold, placed=True), k, carry=carry)
+        model, series = self.model, self.series()
+        criteria = Criteria.voting(model, threshold, placed=True)
+        few = voting.few_queries(model)
+        if len(queries.select("query_id").take(few + 1)) <= few:
+            wanted = self.candidates(queries, threshold).take(_MAX_FETCHED_IDS + 1)
+            if len(wanted) <= _MAX_FETCHED_IDS:
+                series = series.where(f"series_id IN ({', '.join(str(row.series_id) for row in wanted) or 'NULL'})")
+        return search(series, queries, criteria, k, carry=carry)
 
     def candidates(self, queries: DataFrame, threshold: float) -> DataFrame:
         """``query_id, series_id, votes`` for usable queries, from the postings alone."""

@@ -35,12 +35,8 @@ def build_tuned_index(
     """
     collection = usable(series, length)
     best = settings_for_recall(collection, typical_queries, candidate_models(collection, length), recall, k)[0]
-    log.info(
-        "chose %s at %d votes: recall %.3f in calibration by an exact scan",
-        best.model.spec,
-        best.min_votes,
-        best.recall,
-    )
+    log.info("calibration measured %d exact distances", best.all_pairs)
+    log.info("chose %s at %d votes, for a recall of %.3f", best.model.spec, best.min_votes, best.recall)
     index = build_index(series, path, best.model)
     index.store.commit(notes={"tuning": {"min_votes": best.min_votes, "recall": best.recall, "k": k}})
     return index

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.functions.expressions import all_finite
-from shapegrid.operators.search import Criteria, search
-from shapegrid.operators.sketching import points_once, with_stats, with_z
+from shapegrid.operators.search import Criteria, scan_matches, search
+from shapegrid.operators.sketching import with_stats, with_z
+from shapegrid.operators.topk import top_k
 from shapegrid.runtime import materialize
 
 
@@ -19,8 +20,8 @@ def classify(series: DataFrame, labels: DataFrame, queries: DataFrame, criteria:
     ``labels`` has one row of ``series_id, label`` per labelled series. ``support`` of the query's
     ``neighbors`` have the winning label; among tied labels, that of the nearer series wins.
     """
-    labelled = points_once(series).join(labels, "series_id")
-    per_label = search(labelled, queries, criteria, k, carry=["label"]).groupBy("query_id", "label")
+    labelled = scan_matches(series, queries, criteria).join(labels, "series_id")
+    per_label = top_k(labelled, k).groupBy("query_id", "label")
     tally = per_label.agg(F.expr("int(count(*)) AS support"), F.expr("min(rank) AS best_rank"))
     winners = tally.groupBy("query_id").agg(
         F.expr("max_by(label, struct(support, -best_rank)) AS label"),

@@ -11,6 +11,7 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +32,24 @@ def fingerprints(
 
     def compute(rows: pa.Table) -> Columns:
         z, flat = znormalize(to_matrix(rows["points"]))
-        prints = pa.array([hashlib.blake2b(shape, digest_size=16).digest() for shape in z])
-        return {"flat": flat, "fingerprint": prints, **(packing.pack(z) if packing else {})}
+        return {"flat": flat, "fingerprint": _digests(z), **(packing.pack(z) if packing else {})}
 
     added = "flat boolean, fingerprint binary" + (f", {packing.schema}" if packing else "")
     rows = derive(series, compute, added, ["series_id", *keep])
     return (rows.where("NOT flat") if skip_flat else rows).drop("flat").distinct()
 
 
+def without_surplus_copies(series: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Distinct usable series, but of those with one shape only the ``count`` with the lowest ``key``."""
+
+    def compute(rows: pa.Table) -> Columns:
+        return {"fingerprint": _digests(znormalize(to_matrix(rows["points"]))[0])}
+
+    number = f"dense_rank() OVER (PARTITION BY fingerprint ORDER BY {', '.join(key)}) AS copy_no"
+    numbered = derive(series, compute, "fingerprint binary", series.columns).selectExpr("*", number)
+    return numbered.where(f"copy_no <= {count}").select(*series.columns)
+
+
 @dataclass(frozen=True)
 class CopyGroups:
     """The materialised ``members`` from :func:`fingerprints`; those equal in all but their id are a group."""
@@ -65,3 +76,7 @@ class CopyGroups:
         """Give every member, as ``series_id``, the rows that ``per_group`` holds under its group's key."""
         members = self.members.select("series_id", *self.key)
         return join_skewed(members, per_group.drop("series_id"), self.key, "series_id", how).drop("fingerprint")
+
+
+def _digests(z: np.ndarray) -> pa.Array:
+    return pa.array([hashlib.blake2b(shape, digest_size=16).digest() for shape in z])

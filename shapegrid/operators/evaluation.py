@@ -71,7 +71,7 @@ def search_recall(series: DataFrame, queries: DataFrame, criteria: Criteria, k:
             yield with_columns(found, {"exact": np.full(found.num_rows, exact)})
 
     schema = match_schema(queries, QUERY_SIDE, series, Side(), voting=True) + ", exact boolean"
-    found = compare_with_queries(queries, series, criteria.length, criteria.job(reduce, schema, QUERY_SIDE, Side()))
+    found = compare_with_queries(queries, series, criteria.length, criteria.job(reduce, schema, QUERY_SIDE, Side(), k))
     per_query = top_k(found, k, per=["query_id", "exact"]).groupBy("query_id")
     lists = per_query.agg(
         F.expr("collect_list(series_id) FILTER (WHERE NOT exact) AS found"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.model import GridModel, GridSpec
-from shapegrid.operators.sketching import from_postings, place, postings_of
+from shapegrid.operators.sketching import from_postings, postings_of
 
 # A HyperLogLog sketch of 2**13 registers takes 4 KiB and has a standard error of about 1.2%.
 _HLL_LOG_REGISTERS = 13
@@ -61,16 +61,13 @@ def bucket_drift(postings: DataFrame, spec: GridSpec, by: Sequence[str] = ()) ->
     )
 
 
-def audit(postings: DataFrame, collection: DataFrame, model: GridModel) -> DataFrame:
-    """The series whose postings do not match the usable series of ``collection``.
+def audit(postings: DataFrame, placed: DataFrame, spec: GridSpec) -> DataFrame:
+    """The series whose postings do not match the ``series_id, buckets`` of a ``placed`` collection.
 
     ``problem`` is ``missing`` (not indexed), ``orphan`` (only indexed) or ``stale``, and
     ``wrong_grids`` counts the grids concerned.
     """
-    spec = model.spec
-    stored, due = from_postings(postings, spec).toDF(
-        "series_id", "stored"
-    ), place(collection, model).toDF("series_id", "due")
+    stored, due = from_postings(postings, spec).toDF("series_id", "stored"), placed.toDF("series_id", "due")
     same = [f"stored[{component}] <=> due[{component}]" for component in range(spec.sketch_size)]
     wrong = " + ".join(f"int(NOT ({' AND '.join(cell)}))" for cell in itertools.batched(same, spec.grid_dim))
     problem = "CASE WHEN stored IS NULL THEN 'missing' WHEN due IS NULL THEN 'orphan' ELSE 'stale' END"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from shapegrid.functions.arrow import chunks
 from shapegrid.functions.blocks import Side
 from shapegrid.operators.banding import compare_voted_across
+from shapegrid.operators.copies import without_surplus_copies
 from shapegrid.operators.tiles import PairJob, compare_across, in_shared_bins
 from shapegrid.runtime import collect_if_small, materialize
 
@@ -38,12 +39,13 @@ def compare_with_queries(
     held = collect_if_small(queries, row_bytes=8 * length * (1 + len(job.left.carry)) + 256)
     if held is not None:
         return _scan(held, series, job)
+    queries, series = queries.dropDuplicates(list(job.left.key)), series.dropDuplicates(list(job.right.key))
+    if job.nearest:
+        series = without_surplus_copies(series, job.right.key, job.nearest)
+    queries, series = materialize(queries), materialize(series)
     if min_votes and not job.reach:
         return compare_voted_across(queries, series, job, min_votes)
-    sides = [
-        materialize(frame.dropDuplicates(list(side.key))) for frame, side in ((queries, job.left), (series, job.right))
-    ]
-    return compare_across(*in_shared_bins(*sides, _ONE_KEY, count=0), _ONE_KEY, job)
+    return compare_across(*in_shared_bins(queries, series, _ONE_KEY, count=0), _ONE_KEY, job)
 
 
 def _scan(queries: pa.Table, series: DataFrame, job: PairJob) -> DataFrame:

@@ -53,8 +53,9 @@ class Criteria:
         mask = pairs.voted(self.min_votes)
         return mask if self.radius is None else pairs.within(mask, self.radius)
 
-    def job(self, reduce: Reducer, schema: str, left: Side, right: Side) -> PairJob:
-        return PairJob(reduce, schema, left, replace(right, placed=self.placed), self.model, self.skip_flat, self.reach)
+    def job(self, reduce: Reducer, schema: str, left: Side, right: Side, nearest: int | None = None) -> PairJob:
+        right = replace(right, placed=self.placed)
+        return PairJob(reduce, schema, left, right, self.model, self.skip_flat, self.reach, nearest)
 
     def matching(
         self, left: DataFrame, left_side: Side, right: DataFrame, right_side: Side, k: int | None = None
@@ -64,9 +65,8 @@ class Criteria:
         def reduce(pairs: Comparison) -> Iterator[pa.Table]:
             yield pairs.matches(self.candidates(pairs), k)
 
-        return self.job(
-            reduce, match_schema(left, left_side, right, right_side, self.model is not None), left_side, right_side
-        )
+        schema = match_schema(left, left_side, right, right_side, voting=self.model is not None)
+        return self.job(reduce, schema, left_side, right_side, k)
 
 
 def scan_matches(
@@ -130,8 +130,8 @@ def relaxed_search(
         if measured is not None:
             measured.add(int(qualified.sum()))
 
-    job = criteria.job(reduce, match_schema(queries, QUERY_SIDE, series, Side(), voting=True), QUERY_SIDE, Side())
-    found = compare_with_queries(queries, series, criteria.length, job)
+    schema = match_schema(queries, QUERY_SIDE, series, Side(), voting=True)
+    found = compare_with_queries(queries, series, criteria.length, criteria.job(reduce, schema, QUERY_SIDE, Side(), k))
     per_level = top_k(found.selectExpr("*", f"int(least(votes, {start})) AS level"), k, per=["query_id", "level"])
     all_levels = "PARTITION BY query_id ORDER BY level DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     stopped = per_level.selectExpr("*", f"coalesce(nth_value(level, {k}) OVER ({all_levels}), 0) AS min_votes")
@@ -146,16 +146,19 @@ def opposite_search(series: DataFrame, queries: DataFrame, criteria: Criteria, k
 
 def search_as_of(series: DataFrame, queries: DataFrame, criteria: Criteria, days: int, k: int = 10) -> DataFrame:
     """Search only the series whose ``recorded_at`` lies in the ``days`` before a query's ``asked_at``."""
-    matches = scan_matches(
-        series.where("recorded_at IS NOT NULL"),
-        queries.where("asked_at IS NOT NULL"),
-        criteria,
-        carry=["recorded_at"],
-        query_carry=["asked_at"],
-    )
+    first, last = time_span(queries, "asked_at")
+    relevant = series.where(f"recorded_at >= {first} - INTERVAL {days} DAYS AND recorded_at < {last}")
+    matches = scan_matches(relevant, queries, criteria, carry=["recorded_at"], query_carry=["asked_at"])
     return top_k(matches.where(f"recorded_at >= asked_at - INTERVAL {days} DAYS AND recorded_at < asked_at"), k)
 
 
+def time_span(rows: DataFrame, column: str) -> list[str]:
+    """The earliest and the latest time in a column as SQL literals, for filters that reach a scan."""
+    kind = rows.schema[column].dataType.simpleString()
+    ends = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+    return [f"CAST(NULL AS {kind})" if time is None else f"{kind} '{time}'" for time in ends]
+
+
 def best_per_group(series: DataFrame, queries: DataFrame, criteria: Criteria, group: str) -> DataFrame:
     """Per query and non-null value of the series' ``group`` column: its ``candidates`` and the nearest one."""
     matches = all_matches(series.where(f"{group} IS NOT NULL"), queries, criteria, carry=[group])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shapegrid.runtime import Limits, broadcast_if_small, broadcast_rows, collect_if_small
 
@@ -55,8 +56,10 @@ def join_skewed(
 def already_known(arrivals: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys of ``arrivals`` that ``known`` holds too, ready for an anti-join.
 
-    ``known`` is usually far larger. Probing it with the arrivals' keys first lets a small delivery
-    be checked by one narrow scan, without shuffling either side's rows.
+    ``known`` is usually far larger. It is cut to the arrivals' range of the last key column, which
+    skips nearly all of it where ids grow over time, and probed with their keys. A small delivery is
+    thus checked without shuffling either side's rows.
     """
-    repeats = known.select(*key).join(arrivals.select(*key), list(key), "left_semi")
-    return broadcast_if_small(repeats, row_bytes=256)
+    low, high = arrivals.agg(F.min(key[-1]), F.max(key[-1])).first()
+    in_range = known.select(*key).where(F.col(key[-1]).between(low, high))
+    return broadcast_if_small(in_range.join(arrivals.select(*key).distinct(), list(key), "left_semi"), row_bytes=256)

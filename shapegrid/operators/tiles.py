@@ -33,7 +33,11 @@ _BINS_PER_TILE = 4
 
 @dataclass(frozen=True)
 class PairJob:
-    """What to do with series that meet: ``reduce`` yields tables of ``schema``."""
+    """What to do with series that meet: ``reduce`` yields tables of ``schema``.
+
+    A job that only wants each left row's few ``nearest`` says how many, so that further copies of a
+    series need not be compared.
+    """
 
     reduce: Reducer
     schema: str
@@ -42,6 +46,7 @@ class PairJob:
     model: GridModel | None = None
     skip_flat: bool = False
     reach: int = 0
+    nearest: int | None = None
 
     def read(self, rows: pa.Table, side: Side) -> Block:
         return Block.read(rows, side, self.model, self.skip_flat)
@@ -97,7 +102,7 @@ def compare_within(
 ) -> DataFrame:
     """Run ``job`` on the pairs of different rows that meet.
 
-    A pair comes with its lower key on the left, and the other way round too if ``both_orders``.
+    A pair comes with its lower key on the left, and in reverse too if ``both_orders``.
     A ``first_look`` pairs each slice only with itself and the next, which is linear even in a
     crowded bin. It is for callers that use what it finds to settle the other pairs more cheaply.
     """

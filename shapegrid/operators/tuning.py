@@ -6,6 +6,7 @@ import itertools
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ class Setting:
     candidate_fraction: float
     search_seconds: float | None = None
 
+    @property
+    def all_pairs(self) -> int:
+        """How many pairs of query and series were compared to measure this."""
+        return round(self.candidate_pairs / self.candidate_fraction) if self.candidate_pairs else 0
+
     @property
     def work_per_pair(self) -> float:
         return self.model.spec.grids + self.candidate_fraction * self.model.spec.length * _CELLS_PER_POINT
@@ -88,7 +94,7 @@ def settings_for_recall(
 def time_searches(series: DataFrame, queries: DataFrame, settings: Sequence[Setting], k: int = 10) -> list[Setting]:
     """The settings with the time that one search of stored buckets takes on this cluster, fastest first."""
     placements = [with_buckets(series, setting.model, ["series_id", "points"]) for setting in settings]
-    stored = concurrently(series.sparkSession, [lambda placed=placed: materialize(placed) for placed in placements])
+    stored = concurrently(series.sparkSession, [partial(materialize, placed) for placed in placements])
 
     def seconds(placed: DataFrame, setting: Setting) -> float:
         criteria = Criteria(setting.model.spec.length, setting.model, setting.min_votes, placed=True)

@@ -25,6 +25,12 @@ from shapegrid.runtime import broadcast_rows, collect_if_small, materialize, par
 PAIR = ("query_id", "series_id")
 
 _MASK_BITS = 64
+_MAX_FILTERED_CELLS = 128
+
+
+def few_queries(model: GridModel) -> int:
+    """Up to this many queries touch so few cells that it pays to tell the storage which."""
+    return min(model.cells_per_grid // 8, _MAX_FILTERED_CELLS // model.spec.grids)
 
 
 def collisions(postings: DataFrame, queries: DataFrame, model: GridModel) -> DataFrame:
@@ -36,16 +42,19 @@ def collisions(postings: DataFrame, queries: DataFrame, model: GridModel) -> Dat
     spec = model.spec
     placed = place(queries, model, "query_id")
     held = collect_if_small(placed, row_bytes=64 * spec.grids)
-    if held is not None:
-        asked = queries.sparkSession.createDataFrame(held, placed.schema)
-        if held.num_rows > 2 * model.cells_per_grid:
-            # Collisions will far outnumber postings, so the shuffle that counting needs is done first.
-            postings = postings.repartition("series_id")
-        return postings.join(F.broadcast(to_postings(asked, spec, ["query_id"])), spec.cell_columns)
-    parts = parallelism(postings.sparkSession)
-    salted = postings.selectExpr("*", f"pmod(hash(series_id), {parts}) AS salt")
-    copied = to_postings(placed, spec, ["query_id"]).selectExpr("*", f"explode(sequence(0, {parts - 1})) AS salt")
-    return salted.join(copied.hint("merge"), [*spec.cell_columns, "salt"]).drop("salt")
+    if held is None:
+        parts = parallelism(postings.sparkSession)
+        salted = postings.selectExpr("*", f"pmod(xxhash64(series_id), {parts}) AS salt")
+        copied = to_postings(placed, spec, ["query_id"]).selectExpr("*", f"explode(sequence(0, {parts - 1})) AS salt")
+        return salted.join(copied.hint("merge"), [*spec.cell_columns, "salt"]).drop("salt")
+
+    if 0 < held.num_rows <= few_queries(model):
+        postings = postings.where(_in_cells(to_matrix(held["buckets"], np.int32), spec))
+    elif held.num_rows > 2 * model.cells_per_grid:
+        # Collisions will far outnumber postings, so the shuffle that counting needs is done first.
+        postings = postings.repartition("series_id")
+    asked = queries.sparkSession.createDataFrame(held, placed.schema)
+    return postings.join(F.broadcast(to_postings(asked, spec, ["query_id"])), spec.cell_columns)
 
 
 def count_votes(collided: DataFrame, spec: GridSpec, per: Sequence[str] = PAIR) -> DataFrame:
@@ -79,11 +88,7 @@ def lookup(postings: DataFrame, points: Sequence[float], model: GridModel, thres
     if len(points) != spec.length or None in points:
         raise ValueError(f"a query needs exactly {spec.length} points, none of them null")
     z, _ = znormalize(np.array([points], dtype=np.float64))
-    cells = [
-        " AND ".join(f"{name} = {value}" for name, value in zip(spec.cell_columns, [grid, *cell], strict=True))
-        for grid, cell in enumerate(model.buckets(z).reshape(spec.grids, spec.grid_dim))
-    ]
-    votes = count_votes(postings.where(" OR ".join(cells)), spec, per=["series_id"])
+    votes = count_votes(postings.where(_in_cells(model.buckets(z), spec)), spec, per=["series_id"])
     return votes.where(f"votes >= {needed}").select("series_id", "votes")
 
 
@@ -141,3 +146,12 @@ def refine(
     """
     both = attach_queries(fetch_series(pairs, series), queries, length)
     return top_k(with_distance(both, "query_points", "points", keep=[*pairs.columns, *carry]), k)
+
+
+def _in_cells(buckets: np.ndarray, spec: GridSpec) -> str:
+    """A filter for the postings in any cell of some rows of buckets, simple enough for Parquet and JDBC."""
+    cells = {(grid, *cell) for row in buckets for grid, cell in enumerate(row.reshape(spec.grids, -1).tolist())}
+    return " OR ".join(
+        " AND ".join(f"{name} = {value}" for name, value in zip(spec.cell_columns, cell, strict=True))
+        for cell in sorted(cells)
+    )

@@ -10,7 +10,7 @@ from shapegrid.index import building, maintenance
 from shapegrid.index.stages import BUILD, OPTIMIZE, SEARCH, RunOptions, run_stages
 from shapegrid.index.stored import GridIndex
 from shapegrid.operators import health
-from shapegrid.operators.changes import after_changes
+from shapegrid.operators.changes import placed_after_changes
 from shapegrid.operators.sketching import place, postings_of, to_postings
 from shapegrid.operators.validation import usable
 from shapegrid.plans.tables import CLOSE, LENGTH, SIMILAR, SPEC, Tables
@@ -73,9 +73,8 @@ def audit_index(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """Find the series that a stored index has wrong once the feed of corrections has changed its collection."""
     tables = Tables(spark, data_dir, out)
     index = tables.index()
-    return health.audit(
-        index.postings(), after_changes(tables.series(), tables.read("series_changes"), LENGTH), index.model
-    )
+    current = placed_after_changes(tables.series(), tables.read("series_changes"), index.model)
+    return health.audit(index.postings(), current, SPEC)
 
 
 def refit_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -55,8 +55,9 @@ def write_lines(lines: DataFrame, path: str, folders: Sequence[str] = ()) -> Non
 
     Each file becomes a folder of parts, so that many tasks can write a large one.
     """
+    gathered = lines.hint("rebalance", *folders, "file_name")
     # Readers drop a byte order mark at the start of a part, so lines that begin with one go last.
-    ordered = lines.sortWithinPartitions(*folders, "file_name", F.col("line").startswith("\ufeff"), "line_no")
+    ordered = gathered.sortWithinPartitions(*folders, "file_name", F.col("line").startswith("\ufeff"), "line_no")
     ordered.select(*folders, "file_name", "line").write.partitionBy(*folders, "file_name").text(path)
 
 

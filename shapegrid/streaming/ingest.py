@@ -22,7 +22,7 @@ class TextIngest:
     def __call__(self, lines: DataFrame) -> None:
         store = self.store
         if store.has("ledger"):
-            done = already_known(lines.select("file_path").distinct(), store.read("ledger"), ["file_path"])
+            done = already_known(lines, store.read("ledger"), ["file_path"])
             lines = lines.join(done, "file_path", "left_anti")
         reason = f"""CASE WHEN series_id IS NULL THEN 'malformed'
                           WHEN size(points) != {self.length} THEN 'wrong_length' END"""

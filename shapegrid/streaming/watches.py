@@ -6,7 +6,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shapegrid.operators.search import Criteria, scan_matches
+from shapegrid.operators.search import Criteria, scan_matches, time_span
 from shapegrid.operators.skew import already_known
 from shapegrid.operators.validation import usable
 from shapegrid.runtime import concurrently
@@ -60,16 +60,10 @@ class ExpiringWatches:
         life = f"INTERVAL {self.days} DAYS"
         series = self.store.read(series_part).selectExpr("id AS series_id", "points", "at AS recorded_at")
         watches = self.store.read(watches_part).selectExpr("id AS query_id", "points", "at AS asked_at")
-        first_asked, last_asked = _span(watches, "asked_at")
-        first_recorded, last_recorded = _span(series, "recorded_at")
+        first_asked, last_asked = time_span(watches, "asked_at")
+        first_recorded, last_recorded = time_span(series, "recorded_at")
         watched = series.where(f"recorded_at BETWEEN {first_asked} AND {last_asked} + {life}")
         watches = watches.where(f"asked_at BETWEEN {first_recorded} - {life} AND {last_recorded}")
         matches = scan_matches(watched, watches, self.criteria, carry=["recorded_at"], query_carry=["asked_at"])
         active = matches.where(f"recorded_at >= asked_at AND recorded_at < asked_at + {life}")
         return active.select("query_id", "series_id", "recorded_at", "distance")
-
-
-def _span(rows: DataFrame, column: str) -> list[str]:
-    """The earliest and the latest time in a column, as SQL literals."""
-    kind = rows.schema[column].dataType.simpleString()
-    return [f"{kind} '{time}'" for time in rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()]

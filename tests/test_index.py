@@ -17,7 +17,7 @@ from shapegrid.index.stored import GridIndex, IndexNotReady, ShardedIndex
 from shapegrid.model import GridModel, GridSpec
 from shapegrid.operators.fitting import fit
 from shapegrid.operators.health import audit
-from shapegrid.operators.sketching import postings_of
+from shapegrid.operators.sketching import place, postings_of
 from shapegrid.sources.models import load_model, save_model
 from shapegrid.sources.store import Store
 from tests.frames import queries_frame, rows, series_frame, walks
@@ -93,6 +93,16 @@ def test_an_index_is_replaced_only_on_request_and_only_when_complete(spark, seri
     assert len(replaced.store.unused_folders()) == 4
 
 
+def test_a_few_queries_read_only_their_candidates(spark, series, model, path, capsys):
+    index = build_index(series, path, model)
+    batch = queries_frame(spark, POINTS[:10])
+    few = index.search(batch.where("query_id < 2"), 0.5)
+    few.explain("formatted")
+    assert "PushedFilters: [In(series_id" in capsys.readouterr().out
+    assert rows(few) == rows(index.search(batch, 0.5).where("query_id < 2"))
+    assert index.search(queries_frame(spark, walks(1, length=16, seed=5)), 1.0).isEmpty()
+
+
 def test_other_search_parameters_are_refused(spark, series, model, path):
     build_index(series, path, model)
     with pytest.raises(ValueError, match="sketch_size=8"):
@@ -169,7 +179,7 @@ def test_a_refit_switches_bounds_and_postings_together(spark, series, model, pat
     assert refit(index)
     assert index.model != earlier_reader.model == model
     for reader in (earlier_reader, GridIndex.open(spark, path)):
-        assert audit(reader.postings(), series, reader.model).isEmpty()
+        assert audit(reader.postings(), place(series, reader.model), SPEC).isEmpty()
 
 
 def test_too_few_series_keep_the_old_bounds(series, model, path):
@@ -179,7 +189,7 @@ def test_too_few_series_keep_the_old_bounds(series, model, path):
 
 def test_an_audit_notices_a_single_lost_posting(series, model):
     postings = postings_of(series, model).where("NOT (series_id = 7 AND grid_id = 2)")
-    assert rows(audit(postings, series, model)) == [(7, "stale", 1)]
+    assert rows(audit(postings, place(series, model), SPEC)) == [(7, "stale", 1)]
 
 
 def test_shards_answer_like_one_index_and_must_share_a_model(spark, series, model, tmp_path):

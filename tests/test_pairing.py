@@ -37,6 +37,15 @@ def test_nearest_pairs_break_rounded_ties_by_id(noise):
     assert (nearest.reshape(5, 7) == expected).all()
 
 
+def test_among_many_copies_each_row_gets_its_own_first_open_ones():
+    points = np.vstack([walks(20), np.repeat(walks(2), 300, axis=0)])
+    pairs = comparison(walks(2), points)
+    mask = np.random.default_rng(2).random(pairs.open.shape) < 0.5
+    _, nearest, _ = pairs.measure(mask, k=3)
+    expected = np.argsort(np.where(mask, distances(pairs.left.z, pairs.right.z), np.inf), axis=1, kind="stable")
+    assert (nearest.reshape(2, 3) == expected[:, :3]).all()
+
+
 def test_a_radius_includes_the_pairs_that_round_to_it():
     pairs = comparison(walks(10), walks(40))
     expected = distances(pairs.left.z, pairs.right.z)

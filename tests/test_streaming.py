@@ -13,6 +13,7 @@ from shapegrid.index.stored import GridIndex
 from shapegrid.model import GridSpec
 from shapegrid.operators.fitting import fit
 from shapegrid.operators.health import audit
+from shapegrid.operators.sketching import place
 from shapegrid.plans import streams, streams_sql
 from shapegrid.plans.tables import Tables
 from shapegrid.streaming.adaptive import AdaptiveIndex
@@ -129,7 +130,7 @@ def test_an_index_refits_only_when_its_series_drift(spark, tmp_path):
         job = AdaptiveIndex(GridIndex.open(spark, str(tmp_path)))
         job(different)
     assert (job.state["refits"], job.size(), job.drift()) == (1, 800, 0)
-    assert audit(job.index.postings(), usual.union(different), job.index.model).isEmpty()
+    assert audit(job.index.postings(), place(usual.union(different), job.index.model), model.spec).isEmpty()
 
 
 def test_the_last_search_of_a_growing_index_sees_every_series(spark, data_dir, tmp_path):
@@ -137,7 +138,7 @@ def test_the_last_search_of_a_growing_index_sees_every_series(spark, data_dir, t
     tables, index = Tables(spark, data_dir), GridIndex.open(spark, f"{tmp_path}/index")
     states = sorted(searches.select("search_no", "indexed_series", "refits").distinct().collect())
     assert len(states) == 3 and states[-1].refits >= 1 and states[-1].indexed_series == index.size()
-    assert audit(index.postings(), tables.series(), index.model).isEmpty()
+    assert audit(index.postings(), place(tables.series(), index.model), index.model.spec).isEmpty()
     columns = ["query_id", "rank", "series_id", "votes", "distance"]
     assert rows(searches.where("search_no = 3").select(*columns)) == rows(
         index.search(tables.queries(), 0.2).select(*columns)
