@@ -7,7 +7,6 @@ of them, back to Spark.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,6 +20,7 @@ from shapegrid.functions.numeric import (
     DISTANCE_DECIMALS,
     rough_error,
     rough_squared_distances,
+    rounded_distance_range,
     squared_distances,
     to_distance,
     znormalize,
@@ -73,14 +73,6 @@ class Block:
     def __len__(self) -> int:
         return len(self.z)
 
-    @cached_property
-    def copies(self) -> list[list[int]]:
-        """The positions of each normalised shape that occurs more than once."""
-        positions = defaultdict(list)
-        for position, shape in enumerate(self.z):
-            positions[shape.tobytes()].append(position)
-        return [group for group in positions.values() if len(group) > 1]
-
     def take(self, positions: np.ndarray) -> Block:
         """The series at the given ascending positions."""
         if len(positions) == len(self):
@@ -167,12 +159,26 @@ class Comparison:
         kth = squares.min(axis=1) if k == 1 else np.partition(grouped.min(axis=1), k - 1, axis=1)[:, k - 1]
         farthest = np.square(np.sqrt(kth + error) + _ROUNDING_STEP) + error
         mask = mask & (squares <= farthest[:, None])
-        if np.count_nonzero(mask) > len(self.left) * groups:
-            # So many ties mean copies, and only the first k of those can make a list.
-            for copies in self.right.copies:
-                mask[:, copies] &= mask[:, copies].cumsum(axis=1, dtype=np.int32) <= k
+        before = 2 * mask.size
+        while len(self.left) * groups < (remaining := np.count_nonzero(mask)) < 0.9 * before:
+            mask, before = self._break_ties(mask, k), remaining
         return mask
 
+    def _break_ties(self, mask: np.ndarray, k: int) -> np.ndarray:
+        """Thin out the many contenders that a group of copies, exact or rescaled, brings.
+
+        Seen from one of the copies, the others are tiny vectors, so a matrix product pins their
+        rounded distances down, and equal ones are decided by position without being measured.
+        """
+        origin = self.right.z[np.count_nonzero(mask, axis=0).argmax()]
+        least, most = rounded_distance_range(self.left.z - origin, self.right.z - origin)
+        position = np.arange(len(self.right)) / len(self.right)
+        most += position
+        most[~mask] = np.inf
+        most.partition(k - 1, axis=1)
+        least += position
+        return mask & (least <= most[:, k - 1, None])
+
 
 def count_votes(model: GridModel, left: np.ndarray, right: np.ndarray, reach: int = 0) -> np.ndarray:
     """Votes between every row of two bucket matrices."""

@@ -66,15 +66,27 @@ def squared_distances(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.
 
 def rough_squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared distances of all rows to all rows by one matrix product, good to :func:`rough_error`."""
-    squares = (-2.0 * left) @ right.T
-    squares += np.einsum("ij,ij->i", left, left)[:, None]
-    squares += np.einsum("ij,ij->i", right, right)
-    return squares
+    extended_left = np.column_stack([-2.0 * left, _squared_norms(left), np.ones(len(left))])
+    return extended_left @ np.column_stack([right, np.ones(len(right)), _squared_norms(right)]).T
 
 
 def rough_error(length: int) -> float:
     """Worst rounding error of :func:`rough_squared_distances` on normalised series."""
-    return 4 * length * (length + 2) * float(np.finfo(np.float64).eps)
+    return 2 * length * _relative_error(length)
+
+
+def rounded_distance_range(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the most that each pair's rounded distance can be, in units of its last decimal."""
+    relative = _relative_error(left.shape[1])
+    error = np.add.outer(relative * _squared_norms(left), relative * _squared_norms(right))
+    most = rough_squared_distances(left, right)
+    least = np.maximum(most - error, 0.0)
+    most += error
+    for squares in (least, most):
+        np.sqrt(squares, out=squares)
+        squares *= 10**DISTANCE_DECIMALS
+        np.rint(squares, out=squares)
+    return least, most
 
 
 def to_distance(squares: np.ndarray) -> np.ndarray:
@@ -85,3 +97,12 @@ def to_distance(squares: np.ndarray) -> np.ndarray:
 def radius_for(correlation: float, length: int) -> float:
     """A distance that no two normalised series with at least this Pearson correlation exceed, even once rounded."""
     return float(np.sqrt(2 * length * (1 - correlation))) + 10.0**-DISTANCE_DECIMALS
+
+
+def _squared_norms(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
+
+
+def _relative_error(length: int) -> float:
+    """How far two ways of summing a squared distance can differ, as a share of the two rows' squared norms."""
+    return 3 * (length + 4) * float(np.finfo(np.float64).eps)

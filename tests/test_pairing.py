@@ -28,10 +28,13 @@ def comparison(left: np.ndarray, right: np.ndarray) -> Comparison:
     return Comparison(*blocks, np.ones((len(left), len(right)), dtype=bool), None)
 
 
-@pytest.mark.parametrize("noise", [0, 1e-7, 1e-4, 1])
-def test_nearest_pairs_break_rounded_ties_by_id(noise):
-    points = walks(1) + noise * np.random.default_rng(1).standard_normal((60, 96))
-    pairs = comparison(points[:5], points)
+@pytest.mark.parametrize("noise", [0, 1e-7, 1e-6, 1e-4, 1])
+@pytest.mark.parametrize("copies", [20, 700])
+def test_nearest_pairs_break_rounded_ties_by_id(noise, copies):
+    random = np.random.default_rng(1)
+    points = np.tile(walks(3), (copies, 1))
+    points += noise * random.random((len(points), 1)) * random.standard_normal(points.shape)
+    pairs = comparison(np.vstack([points[:4], np.ones(96)]), points)
     _, nearest, _ = pairs.measure(pairs.open, k=7)
     expected = np.argsort(distances(pairs.left.z, pairs.right.z), axis=1, kind="stable")[:, :7]
     assert (nearest.reshape(5, 7) == expected).all()
