@@ -36,8 +36,7 @@ def publish_answers(
         lines = format_results(nest(answer(carry=["points"]), store.read(asked)))
         results = {RESULT_LINES: store.stage(lines, RESULT_LINES, "text")}
     else:
-        results = {
-            MATCHES: store.stage(answer(carry=[]).select("query_id", "rank", "series_id", "votes", "distance"), MATCHES)
-        }
+        matches = answer(carry=[]).select("query_id", "rank", "series_id", "votes", "distance")
+        results = {MATCHES: store.stage(matches, MATCHES)}
     store.commit(replace={**results, REJECTED_QUERIES: refused}, start_over=True)
     return store

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -112,7 +112,9 @@ def run_stages(spark: SparkSession, options: RunOptions) -> RunReport:
     return RunReport(seconds, index.size(), **outcome)
 
 
-def _frame(spark: SparkSession, source: str | DataFrame, read, options: RunOptions) -> DataFrame:
+def _frame(
+    spark: SparkSession, source: str | DataFrame, read: Callable[..., DataFrame], options: RunOptions
+) -> DataFrame:
     return read(spark, source, options.input_format, options.first_col) if isinstance(source, str) else source
 
 
@@ -126,6 +128,7 @@ def _construct(store: Store, series: DataFrame, options: RunOptions) -> None:
         index = finish_build(series, options.index_path)
     if options.shards:
         save_sharded(index.postings(), index.model, options.shards, store.folder / "shards")
+        index.store.commit(notes={"series_in_shards": index.size()})
 
 
 def _new_spec(series: DataFrame, parameters: Mapping[str, float]) -> GridSpec:
@@ -141,6 +144,8 @@ def _candidates(index: GridIndex, queries: DataFrame, options: RunOptions) -> Da
     if not options.shards:
         return index.candidates(queries, options.threshold)
     postings, model = open_sharded(index.store.spark, index.store.folder / "shards", options.shards.properties)
+    if model != index.model or index.store.has("changes") or index.store.notes.get("series_in_shards") != index.size():
+        raise ValueError("the index has changed since its postings were written to the databases")
     return voting.candidates(postings, queries, model, options.threshold)
 
 

@@ -9,14 +9,14 @@ The folder is a :class:`~shapegrid.sources.store.Store`, with the model in its n
 ``quarantine``, ``rejected_changes``
     the rows that were turned away, each with a ``reason``;
 ``changes``, ``unmerged_changes``
-    the change that last decided each series, and those of them whose old rows are still stored.
+    the changes that were applied, and those of them whose old rows are still stored.
 
 Rows carry the ``version`` that wrote them, and a change hides the earlier rows of its series.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import reduce
 
@@ -65,6 +65,10 @@ class GridIndex:
         """The rejected rows of all loads, each once."""
         return self.store.read("quarantine").distinct()
 
+    def rejected_changes(self) -> DataFrame:
+        """The invalid rows of all feeds of changes, each once."""
+        return self.store.read("rejected_changes", or_empty="change_id bigint, reason string").distinct()
+
     def size(self) -> int:
         return self.series().count()
 
@@ -118,15 +122,10 @@ class ShardedIndex:
 
     def search(self, queries: DataFrame, threshold: float, k: int = 10) -> DataFrame:
         """:meth:`GridIndex.search` with the ``shard_no`` that holds each series."""
-        return search(
-            self._union(GridIndex.series),
-            queries,
-            Criteria.voting(self.model, threshold, placed=True),
-            k,
-            carry=["shard_no"],
-        )
-
-    def _union(self, table) -> DataFrame:
+        criteria = Criteria.voting(self.model, threshold, placed=True)
+        return search(self._union(GridIndex.series), queries, criteria, k, carry=["shard_no"])
+
+    def _union(self, table: Callable[[GridIndex], DataFrame]) -> DataFrame:
         numbered = (table(shard).withColumn("shard_no", F.lit(number)) for number, shard in enumerate(self.shards))
         return reduce(lambda so_far, rows: so_far.unionByName(rows, allowMissingColumns=True), numbered)
 

@@ -1,13 +1,16 @@
 """Bringing a batch of queries to a collection.
 
 A batch that fits the broadcast budget visits the collection where it lies: one scan, and no shuffle
-of the collection. A larger one is shuffled with it, by bands of grids if the job needs votes, and
-otherwise into tiles that cover all pairs.
+of the collection. A batch several times that size does so in as many scans, which cost little beside
+the comparing itself. Only a batch that is a collection in its own right is shuffled with the series:
+by bands of grids if the job needs votes, and otherwise into tiles that cover all pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,8 +20,9 @@ from shapegrid.functions.blocks import Side
 from shapegrid.operators.banding import compare_voted_across
 from shapegrid.operators.copies import without_surplus_copies
 from shapegrid.operators.tiles import PairJob, compare_across, in_shared_bins
-from shapegrid.runtime import collect_if_small, materialize
+from shapegrid.runtime import Limits, collect_if_small, materialize
 
+_MAX_SCANS = 16
 _ONE_KEY = "array(0L)"
 
 
@@ -31,23 +35,31 @@ def compare_with_queries(
     A repeated series row may be seen once per scanned chunk, so the job must tolerate that or be
     given distinct rows.
     """
-
-    def needed(frame: DataFrame, side: Side) -> DataFrame:
-        return frame.selectExpr(*dict.fromkeys([*side.columns, "points", *(["buckets"] if side.placed else [])]))
-
-    queries, series = needed(queries, job.left), needed(series, job.right)
-    held = collect_if_small(queries, row_bytes=8 * length * (1 + len(job.left.carry)) + 256)
+    queries, series = _needed(queries, job.left), _needed(series, job.right)
+    row_bytes = 8 * length * (1 + len(job.left.carry)) + 256
+    held = collect_if_small(queries, row_bytes)
     if held is not None:
         return _scan(held, series, job)
-    queries, series = queries.dropDuplicates(list(job.left.key)), series.dropDuplicates(list(job.right.key))
-    if job.nearest:
-        series = without_surplus_copies(series, job.right.key, job.nearest)
-    queries, series = materialize(queries), materialize(series)
+
+    queries = materialize(queries.dropDuplicates(list(job.left.key)))
+    size, budget = queries.count() * row_bytes, Limits.of(queries.sparkSession).broadcast_bytes
+    if size <= _MAX_SCANS * budget:
+        scans = math.ceil(size / budget)
+        share = f"pmod(xxhash64({', '.join(job.left.key)}), {scans})"
+        parts = (queries.where(f"{share} = {number}").toArrow() for number in range(scans))
+        return reduce(DataFrame.union, (_scan(part, series, job) for part in parts))
+
+    series = series.dropDuplicates(list(job.right.key))
+    series = materialize(without_surplus_copies(series, job.right.key, job.nearest) if job.nearest else series)
     if min_votes and not job.reach:
         return compare_voted_across(queries, series, job, min_votes)
     return compare_across(*in_shared_bins(queries, series, _ONE_KEY, count=0), _ONE_KEY, job)
 
 
+def _needed(frame: DataFrame, side: Side) -> DataFrame:
+    return frame.selectExpr(*dict.fromkeys([*side.columns, "points", *(["buckets"] if side.placed else [])]))
+
+
 def _scan(queries: pa.Table, series: DataFrame, job: PairJob) -> DataFrame:
     shared = series.sparkSession.sparkContext.broadcast(queries)
 

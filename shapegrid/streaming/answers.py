@@ -30,6 +30,10 @@ class QueryAnswers:
         matches = self.index.search(fresh, self.threshold, self.k).select("query_id", "rank", "series_id", "distance")
         store.commit(append={"answers": store.stage(with_unmatched(matches, fresh), "answers"), "quarantine": refused})
 
+    def quarantine(self) -> DataFrame:
+        """The unusable queries, each once."""
+        return self.store.read("quarantine", or_empty="query_id bigint, reason string").distinct()
+
     def answers(self) -> DataFrame:
         """``query_id, rank, series_id, distance``; a query without candidates has rank 0 and nulls."""
         return self.store.read("answers", or_empty="query_id bigint, rank int, series_id bigint, distance double")

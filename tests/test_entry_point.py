@@ -79,6 +79,16 @@ def test_databases_give_the_same_results_as_parquet(spark, inputs):
     assert rows(read_result_lines(spark, f"{inputs}/sharded")) == rows(read_result_lines(spark, f"{inputs}/plain"))
 
 
+def test_databases_that_missed_an_append_are_not_searched(spark, inputs):
+    build = RunOptions(f"{inputs}/index", f"{inputs}/first.csv", force_build=True, parameters={"cell_width": 4})
+    with embedded_shards(spark, 1) as shards:
+        run_stages(spark, replace(build, shards=shards))
+        run_stages(spark, replace(build, series=f"{inputs}/more.txt"))
+        search = RunOptions(build.index_path, queries=build.series, threshold=1, save_results=False, shards=shards)
+        with pytest.raises(ValueError, match="has changed since"):
+            run_stages(spark, search)
+
+
 def test_a_failed_shard_is_reported_and_the_retry_doubles_nothing(spark, tmp_path):
     model = GridModel.unfitted(GridSpec(20, cell_width=4))
     postings = postings_of(series_frame(spark, POINTS), model)

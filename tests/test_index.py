@@ -156,7 +156,7 @@ def test_late_and_repeated_changes_do_no_harm_even_after_optimising(spark, serie
     expected = {1: POINTS[50].tolist(), 2: POINTS[2].tolist(), 9: POINTS[51].tolist()}
     assert sorted(index.series().select("series_id", "points").collect()) == sorted(expected.items())
     assert rows(index.postings()) == rows(postings_of(index.series(), model))
-    assert set(index.store.read("rejected_changes").select("change_id", "reason").collect()) == {(4, "unknown_kind")}
+    assert index.rejected_changes().select("change_id", "reason").collect() == [(4, "unknown_kind")]
     assert index.model == model
 
 

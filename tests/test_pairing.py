@@ -128,6 +128,18 @@ def test_a_search_spans_many_chunks_and_repeats_in_other_partitions(spark):
     assert found.sort_values(["query_id", "rank"]).series_id.tolist() == expected.ravel().tolist()
 
 
+def test_a_batch_of_a_few_budgets_is_answered_in_as_many_scans(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.shapegrid.broadcastBytes", "10240")
+    in_one, in_parts = (
+        search(series_frame(one, walks(100)), queries_frame(one, walks(25, seed=1)), Criteria(96))
+        for one in (spark, session)
+    )
+    in_parts.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 3
+    assert rows(in_parts) == rows(in_one)
+
+
 def test_overlapping_lists_merge_into_the_list_of_the_whole(spark):
     series, queries = series_frame(spark, walks(60)), queries_frame(spark, walks(3, seed=1))
     parts = [

@@ -85,7 +85,7 @@ def test_a_query_is_answered_once(tables):
         job = QueryAnswers(index, tables.out("answers"), 0.2)
         job(batch)
     assert_matches_sql(job.answers(), streams_sql.STREAM_QUERY_ANSWERS, tables)
-    assert {row.reason for row in job.store.read("quarantine").collect()} == {"missing", "wrong_length", "null_point"}
+    assert {row.reason for row in job.quarantine().collect()} == {"missing", "wrong_length", "null_point"}
 
 
 def test_standing_lists_are_published_after_each_batch(tables):
