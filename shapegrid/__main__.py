@@ -1,3 +1,5 @@
+"""Runs the command line."""
+
 from shapegrid.cli import main
 
 if __name__ == "__main__":

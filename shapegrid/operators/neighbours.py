@@ -155,8 +155,9 @@ def discords(
             suspects = materialize(_merged(suspects.dropna().union(offers), 1, every=suspects).where(clears))
         measured = measured.union(suspects.dropna())
     top = farthest(measured, k).selectExpr("series_id", "inline(nearest)")
-    rank = "row_number() OVER (ORDER BY distance DESC, series_id) AS rank"
-    return top.selectExpr(rank, "series_id", "neighbor_id", "distance")
+    in_order = top.agg(F.expr("sort_array(collect_list(struct(-distance, series_id, neighbor_id, distance))) AS top"))
+    ranked = in_order.selectExpr("posexplode(top) AS (pos, one)")
+    return ranked.selectExpr("pos + 1 AS rank", "one.series_id", "one.neighbor_id", "one.distance")
 
 
 def _distinct_shapes(series: DataFrame, k: int) -> tuple[CopyGroups, DataFrame]:

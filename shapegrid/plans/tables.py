@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shapegrid.index.building import build_index
@@ -10,7 +12,7 @@ from shapegrid.model import GridModel, GridSpec
 from shapegrid.operators.search import Criteria
 from shapegrid.operators.sensors import SLOTS
 from shapegrid.operators.validation import usable
-from shapegrid.runtime import new_folder
+from shapegrid.runtime import shared_folder
 from shapegrid.sources.models import model_from_table
 
 # A series is one day in quarter hours.
@@ -47,13 +49,14 @@ class Tables:
 
     def __init__(self, spark: SparkSession, data_dir: str, out: str | None = None) -> None:
         self.spark, self.data_dir = spark, str(data_dir).rstrip("/")
-        self._out = out or new_folder(spark, "job")
+        self._out, self._own_folder = out, f"job-{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
     def out(self, name: str) -> str:
-        return f"{self._out}/{name}"
+        folder = self._out or f"{shared_folder(self.spark)}/{self._own_folder}"
+        return f"{folder}/{name}"
 
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read

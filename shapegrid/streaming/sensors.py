@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shapegrid.operators.search import Criteria, scan_matches
 from shapegrid.operators.sensors import DAY_KEY, complete, sensor_days, slotted
-from shapegrid.operators.skew import join_skewed
-from shapegrid.runtime import materialize
+from shapegrid.runtime import broadcast_if_small, materialize
 from shapegrid.sources.store import Part, Store
 
 _DAYS = "sensor_id bigint, series_day date, timely bigint, late bigint, slots int, points array<double>"
 _ALERTS = "query_id bigint, sensor_id bigint, series_day date, votes bigint, distance double"
-_READINGS = ("readings", "late_readings")
 
 
 @dataclass(frozen=True)
@@ -41,24 +39,19 @@ class DailySeries:
         store = self.store
         is_late = f"coalesce(received_at > measured_at + INTERVAL {self.late_hours} HOURS, false) AS late"
         arrivals = slotted(readings).selectExpr("*", is_late)
-        dates = tuple(
-            date for (date,) in arrivals.select("series_day").distinct().selectExpr("string(series_day)").collect()
-        )
+        dates = tuple(row.series_day.isoformat() for row in arrivals.select("series_day").distinct().collect())
         nothing = Part((), arrivals.schema)
-        earlier = store.read(sum((store.tables.get(table, nothing).ending_in(dates) for table in _READINGS), nothing))
+        stored = store.tables.get("readings", nothing) + store.tables.get("late_readings", nothing)
+        earlier = store.read(stored.ending_in(dates))
 
-        fresh = arrivals.dropDuplicates(["reading_id"]).join(earlier, "reading_id", "left_anti")
-        staged = store.stage_by(fresh, "readings", "concat(if(late, 'late_readings', 'readings'), '-', series_day)")
-        added = {
-            table: sum((part for name, part in staged.items() if name.startswith(table)), nothing)
-            for table in _READINGS
-        }
+        unseen = arrivals.distinct().join(earlier, "reading_id", "left_anti")
+        added = {"readings": nothing, "late_readings": nothing}
+        table_and_date = "concat(if(late, 'late_readings', 'readings'), '-', series_day)"
+        for outcome, part in store.stage_by(unseen, "readings", table_and_date).items():
+            added[outcome.partition("-")[0]] += part
 
-        fresh = store.read(sum(staged.values(), nothing))
-        same_days = join_skewed(earlier, fresh.select(*DAY_KEY).distinct(), DAY_KEY, spread_by="reading_id")
-        days = sensor_days(fresh.unionByName(same_days), counts="NOT late")
-        days = days.selectExpr(*DAY_KEY, "counted AS timely", "set_aside AS late", "slots", "points")
-        store.commit(append=added, replace=self._updated_tables(_Change(materialize(days), dates)))
+        days = _reassembled(store.read(added["readings"] + added["late_readings"]), earlier)
+        store.commit(append=added, replace=self._updated_tables(_Change(days, dates)))
 
     def days(self) -> DataFrame:
         """The row of every sensor day. Its ``points`` are null until it is complete."""
@@ -89,3 +82,10 @@ class SensorAlerts(DailySeries):
         matches = scan_matches(complete(change.days), self.queries, self.criteria, key=DAY_KEY)
         alerts = matches.select("query_id", *DAY_KEY, "votes", "distance")
         return {**super()._updated_tables(change), "alerts": self._updated("alerts", alerts, change)}
+
+
+def _reassembled(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The materialised sensor days that have ``fresh`` readings, from those and the ``earlier`` ones."""
+    touched = broadcast_if_small(fresh.select(*DAY_KEY).distinct())
+    days = sensor_days(fresh.unionByName(earlier.join(touched, list(DAY_KEY), "left_semi")), counts="NOT late")
+    return materialize(days.selectExpr(*DAY_KEY, "counted AS timely", "set_aside AS late", "slots", "points"))
