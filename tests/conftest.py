@@ -1,12 +1,21 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import SparkSession
 
+from tests.definitions import DEFINITIONS
 from tests.odd_tables import write_odd_tables
+from tests.sql_check import run_sql
+
+# Spark jobs run beside the property tests, so the time that an example takes says nothing about it.
+settings.register_profile("beside_spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside_spark")
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +60,25 @@ def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def sql_runs(request):
+    """Future results of the selected jobs and of their SQL.
+
+    They run in the background from the first test on, since on small tables each leaves most cores idle.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.path.name == "test_sql_definitions.py"]
+    setups = {"shared": ("spark", "data_dir"), "odd": ("cramped", "odd_dir")}
+
+    def run(name: str, session: SparkSession, folder: str):
+        job, sql = DEFINITIONS[name]
+        return job(session, folder).toArrow(), run_sql(sql, folder)
+
+    pool, futures = ThreadPoolExecutor(3), {}
+    for case in cases:
+        session, folder = map(request.getfixturevalue, setups[case["tables"]])
+        ensure_callback_server_started(session.sparkContext._gateway)
+        futures[case["name"], case["tables"]] = pool.submit(run, case["name"], session, folder)
+    yield futures
+    pool.shutdown(cancel_futures=True)

@@ -43,8 +43,16 @@ def path(tmp_path):
 
 
 @contextmanager
-def failing_commit():
-    with mock.patch.object(Store, "commit", side_effect=OSError("lost")), pytest.raises(OSError, match="lost"):
+def failing_commit(path: str):
+    """Within the block, the job fails when it is about to commit to ``path``."""
+    commit = Store.commit
+
+    def commit_elsewhere(store: Store, **changes) -> None:
+        if store.folder.path == path:
+            raise OSError("lost")
+        commit(store, **changes)
+
+    with mock.patch.object(Store, "commit", commit_elsewhere), pytest.raises(OSError, match="lost"):
         yield
 
 
@@ -85,7 +93,7 @@ def test_an_index_is_replaced_only_on_request_and_only_when_complete(spark, seri
     build_index(series, path, model)
     with pytest.raises(FileExistsError):
         build_index(series, path, model)
-    with failing_commit():
+    with failing_commit(path):
         build_index(series.where("series_id < 9"), path, model, overwrite=True)
     earlier_reader = GridIndex.open(spark, path)
     replaced = build_index(series.where("series_id < 9"), path, model, overwrite=True)
@@ -122,7 +130,7 @@ def test_a_build_can_stop_after_any_step(spark, series, model, path, steps):
 def test_failed_repeated_and_overlapping_appends_add_each_series_once(spark, series, model, path):
     index = build_index(series.where("series_id < 30"), path, model)
     later = series.where("series_id > 20").union(series_frame(spark, [POINTS[59].tolist(), [1.0]], first_id=5))
-    with failing_commit():
+    with failing_commit(path):
         append(index, later)
     assert GridIndex.open(spark, path).size() == 30
     append(index, later)
@@ -147,7 +155,7 @@ def test_late_and_repeated_changes_do_no_harm_even_after_optimising(spark, serie
         spark, (1, 0, "delete", None, 5), (2, 1, "upsert", 50, 5), (3, 9, "upsert", 51, 5), (4, 2, "merge", 1, 5)
     )
     older = changes(spark, (5, 0, "upsert", 52, 1), (1, 1, "delete", None, 5), (7, 3, "delete", None, 1))
-    with failing_commit():
+    with failing_commit(path):
         apply_changes(index, newer)
     apply_changes(index, newer)
     optimize(index)
@@ -163,7 +171,7 @@ def test_late_and_repeated_changes_do_no_harm_even_after_optimising(spark, serie
 def test_optimising_orders_the_files_and_leaves_readers_undisturbed(spark, series, model, path):
     index = build_index(series, path, model)
     before = index.postings()
-    with failing_commit():
+    with failing_commit(path):
         optimize(index)
     optimize(index)
     optimize(index)

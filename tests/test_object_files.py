@@ -103,6 +103,11 @@ def test_records_survive_a_trip_through_files_of_several_parts(spark, odd_dir, t
     assert rows(objectfile.read_records(spark, pattern)) == rows(records.drop("record_no"))
 
 
+def test_no_records_give_no_series(spark, odd_dir, tmp_path):
+    path = objectfile.write_records(spark.read.parquet(f"{odd_dir}/series_blobs.parquet").limit(0), str(tmp_path))
+    assert objectfile.read_objectfile(spark, path).count() == 0
+
+
 def test_damaged_records_are_quarantined_with_a_reason(spark, odd_dir, tmp_path):
     files.read_series_objectfile(spark, odd_dir, str(tmp_path))
     reasons = [row.reason for row in Store(spark, f"{tmp_path}/typed").read("quarantine").collect()]

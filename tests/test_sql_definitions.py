@@ -6,54 +6,15 @@ low that nothing is broadcast and every crowded key is split.
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
-
-from shapegrid import plans
-from tests.sql_check import assert_same_rows, run_sql
-
-
-def _definitions() -> dict:
-    found = {}
-    for module in pkgutil.iter_modules(plans.__path__):
-        if module.name.endswith("_sql") and module.name != "shared_sql":
-            jobs = importlib.import_module(f"shapegrid.plans.{module.name.removesuffix('_sql')}")
-            statements = vars(importlib.import_module(f"shapegrid.plans.{module.name}"))
-            found |= {
-                name: (job, statements[name.upper()])
-                for name, job in vars(jobs).items()
-                if name.islower() and name.upper() in statements
-            }
-    return found
-
-
-DEFINITIONS = _definitions()
-
-
-@pytest.fixture(scope="module")
-def runs(request, spark, cramped, data_dir, odd_dir):
-    """The selected jobs, started a few at a time: on small tables each leaves most cores idle."""
-    ensure_callback_server_started(spark.sparkContext._gateway)
-    setups = {"shared": (spark, data_dir), "odd": (cramped, odd_dir)}
-
-    def run(name: str, tables: str):
-        job, sql = DEFINITIONS[name]
-        session, folder = setups[tables]
-        return job(session, folder).toArrow(), run_sql(sql, folder)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+from tests.definitions import DEFINITIONS
+from tests.sql_check import assert_same_rows
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 @pytest.mark.parametrize("tables", ["shared", "odd"])
-def test_job_returns_what_its_sql_does(runs, name, tables):
-    actual, expected = runs[name, tables].result()
+def test_job_returns_what_its_sql_does(sql_runs, name, tables):
+    actual, expected = sql_runs[name, tables].result()
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)

@@ -11,7 +11,7 @@ from shapegrid.plans import files, searching_sql
 from shapegrid.sources.readers import format_of
 from shapegrid.sources.result_lines import format_float
 from shapegrid.sources.store import Store
-from shapegrid.sources.text import parse_lines, read_text, write_text
+from shapegrid.sources.text import parse_lines, read_text, write_lines, write_text
 from tests.frames import rows, series_frame, walks
 from tests.sql_check import is_close, run_sql
 
@@ -61,6 +61,13 @@ def test_series_survive_a_trip_through_text(spark, tmp_path):
     assert rows(read_text(spark, f"{tmp_path}/series.csv").select("series_id", "points")) == rows(series)
 
 
+def test_restored_files_keep_their_names_and_every_line(spark, tmp_path):
+    lines = [(".µ 1.csv", 1, "\ufeff1,2"), (".µ 1.csv", 2, ""), ("part-7.txt", 1, "x")]
+    write_lines(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"), f"{tmp_path}/files")
+    found = read_text(spark, f"{tmp_path}/files").select("file_name", "bad_line")
+    assert sorted(found.collect()) == sorted((name, line) for name, _, line in lines)
+
+
 def test_a_plain_file_goes_by_its_own_name(spark, tmp_path):
     (tmp_path / "a b+c%41.csv").write_bytes(b"1,2\r\n3,4")
     assert rows(read_text(spark, str(tmp_path))) == [("a b+c%41.csv", 1, [2], None), ("a b+c%41.csv", 3, [4], None)]
