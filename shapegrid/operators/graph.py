@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shapegrid.functions.arrow import chunks
 from shapegrid.functions.graphs import UNREACHED, lowest_connected, relax
 from shapegrid.operators.skew import crowded_keys, join_skewed, with_slices
-from shapegrid.runtime import Limits, materialize, parallelism, write_and_read
+from shapegrid.runtime import Limits, materialize, parallelism, release, write_and_read
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,11 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pair of steps every task also contracts the edges it happens to hold.
     """
     links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    while True:
-        links = write_and_read(_contract(_small_star(links)))
-        if _is_star_forest(links):
-            return links.toDF("node", "component")
-        links = _large_star(links)
+    links = write_and_read(_contract(_small_star(links)))
+    while not _is_star_forest(links):
+        earlier, links = links, write_and_read(_contract(_small_star(_large_star(links))))
+        release(earlier)
+    return links.toDF("node", "component")
 
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -51,7 +51,9 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
     reached = _advance(parts, seeds.selectExpr("node", "0 AS hops", "node AS origin"))
     while crowded is not None and not reached.where("improved").isEmpty():
-        reached = _advance(parts.where("slices > 1"), reached.drop("improved"))
+        earlier, reached = reached, _advance(parts.where("slices > 1"), reached.drop("improved"))
+        release(earlier)
+    release(binned)
     return reached.drop("improved")
 
 

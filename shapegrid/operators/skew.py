@@ -16,8 +16,12 @@ def crowded_keys(rows: DataFrame, on: Sequence[str], capacity: int, name: str =
     The result is broadcast if it is small enough, which spares the rows a shuffle on the very key
     that is crowded.
     """
-    counts = rows.groupBy(*on).count().where(f"count > {capacity}")
-    crowded = counts.selectExpr(*on, f"int(ceil(count / {capacity})) AS {name}")
+    return over_capacity(rows.groupBy(*on).count(), on, capacity, name)
+
+
+def over_capacity(counts: DataFrame, on: Sequence[str], capacity: int, name: str = "slices") -> DataFrame | None:
+    """:func:`crowded_keys` from a frame that already holds each key's ``count``."""
+    crowded = counts.where(f"count > {capacity}").selectExpr(*on, f"int(ceil(count / {capacity})) AS {name}")
     held = collect_if_small(crowded, row_bytes=128)
     if held is None:
         return crowded
@@ -46,6 +50,13 @@ def join_skewed(
     in ``census`` if that holds them more cheaply.
     """
     crowded = crowded_keys(many if census is None else census, on, Limits.of(many.sparkSession).task_rows, "salts")
+    return join_salted(many, few, on, spread_by, crowded, how)
+
+
+def join_salted(
+    many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, crowded: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """:func:`join_skewed` for crowded keys that are already known, each with its number of ``salts``."""
     if crowded is None:
         return many.join(few, list(on), how)
     salted = with_slices(many, crowded, on, "salts").selectExpr("*", f"pmod(hash({spread_by}), salts) AS salt")

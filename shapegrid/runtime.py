@@ -10,8 +10,10 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,6 +28,10 @@ log = logging.getLogger("shapegrid")
 
 PARALLEL_JOBS = 8
 
+# The folders that this process made for intermediate results: by frame, and by enclosing scratch_scope.
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -71,7 +77,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    return _note_scratch(stored, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
 def write_and_read(frame: DataFrame) -> DataFrame:
@@ -82,7 +89,39 @@ def write_and_read(frame: DataFrame) -> DataFrame:
     """
     path = new_folder(frame.sparkSession, "state")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _note_scratch(frame.sparkSession.read.schema(frame.schema).parquet(path), path)
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the files behind results of :func:`materialize` or :func:`write_and_read`; other frames are ignored."""
+    for frame in frames:
+        if folder := _scratch_folders.pop(frame, None):
+            _delete_scratch(frame.sparkSession, folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete, on leaving the block, all intermediate results made inside it. Write or collect what must last."""
+    made: list[str] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            _delete_scratch(spark, folder)
+
+
+def _note_scratch(frame: DataFrame, folder: str) -> DataFrame:
+    _scratch_folders[frame] = folder
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return frame
+
+
+def _delete_scratch(spark: SparkSession, folder: str) -> None:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -118,7 +157,7 @@ def broadcast_if_small(frame: DataFrame, row_bytes: int = 64) -> DataFrame:
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
 
 
