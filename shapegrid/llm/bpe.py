@@ -110,13 +110,15 @@ def _convert_and_join(lists: pa.ListArray, convert: Callable[[pa.Array], pa.Arra
     return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, convert(coded.dictionary).take(coded.indices)), b"")
 
 
-def encode(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: WordBpe, round_trip: bool = False) -> DataFrame:
     """``doc_id, n_tokens, token_ids`` for every row, the ids packed as little-endian unsigned 32-bit integers.
 
     The ids are those of the tokenizers package without added special tokens; a special token that a
-    text spells out is recognised. Nothing is shuffled. Null, empty and blank texts have no tokens,
-    and long texts and words are encoded whole. Repeated rows and null ids each get a row, other
-    columns are ignored, and an empty table gives no rows.
+    text spells out is recognised. ``round_trip`` also does :func:`decode`, in the same Python worker,
+    which takes half the memory of a second one. Nothing is shuffled.
+
+    Null, empty and blank texts have no tokens, and long texts and words are encoded whole. Repeated
+    rows and null ids each get a row, other columns are ignored, and an empty table gives no rows.
     """
 
     def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,8 +126,15 @@ def encode(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
             packed = tokenizer.encode(block["text"])
             counts = pc.divide(pc.binary_length(packed).cast(pa.int64()), 4)
             yield pa.record_batch({"doc_id": block["doc_id"], "n_tokens": counts, "token_ids": packed})
+            pa.default_memory_pool().release_unused()
+
+    def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _with_decoded(tokenizer, encode_blocks(batches))
 
-    return texts(docs).mapInArrow(encode_blocks, "doc_id bigint, n_tokens bigint, token_ids binary")
+    schema = "doc_id bigint, n_tokens bigint, token_ids binary"
+    if round_trip:
+        return texts(docs).mapInArrow(encode_and_decode, f"{schema}, decoded string")
+    return texts(docs).mapInArrow(encode_blocks, schema)
 
 
 def decode(encoded: DataFrame, tokenizer: WordBpe) -> DataFrame:
@@ -134,10 +143,11 @@ def decode(encoded: DataFrame, tokenizer: WordBpe) -> DataFrame:
     It lists the tokens of ``token_ids`` with their word-end marks, as the tokenizers package does
     for a file without a decoder. Null and empty ids give an empty text.
     """
+    rows = encoded.drop("decoded")
+    schema = StructType([*rows.schema, StructField("decoded", StringType())])
+    return rows.mapInArrow(lambda batches: _with_decoded(tokenizer, batches), schema)
 
-    def decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "token_ids"):
-            yield block.append_column("decoded", tokenizer.decode(block["token_ids"]))
 
-    rows = encoded.drop("decoded")
-    return rows.mapInArrow(decode_blocks, StructType([*rows.schema, StructField("decoded", StringType())]))
+def _with_decoded(tokenizer: WordBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, "token_ids"):
+        yield block.append_column("decoded", tokenizer.decode(block["token_ids"]))

@@ -54,7 +54,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """:func:`token_digests` of any documents, with their packed ids. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer = bpe.WordBpe(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.encode(docs, tokenizer, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
