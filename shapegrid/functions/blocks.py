@@ -180,13 +180,19 @@ class Comparison:
         return mask & (least <= most[:, k - 1, None])
 
 
+def votes_between(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
+    """Votes between all series of two sides, each given as one array of cell codes per grid."""
+    votes = np.zeros((len(left[0]), len(right[0])), np.min_scalar_type(len(left)))
+    for mine, theirs in zip(left, right, strict=True):
+        votes += (mine[:, None] == theirs).view(np.uint8)
+    return votes
+
+
 def count_votes(model: GridModel, left: np.ndarray, right: np.ndarray, reach: int = 0) -> np.ndarray:
     """Votes between every row of two bucket matrices."""
-    votes = np.zeros((len(left), len(right)), np.min_scalar_type(model.spec.grids))
     if reach == 0:
-        for mine, theirs in zip(model.cell_codes(left), model.cell_codes(right), strict=True):
-            votes += (mine[:, None] == theirs).view(np.uint8)
-        return votes
+        return votes_between(model.cell_codes(left), model.cell_codes(right))
+    votes = np.zeros((len(left), len(right)), np.min_scalar_type(model.spec.grids))
     narrow = np.min_scalar_type(-model.axis_size * model.spec.grid_dim)
     left, right = (np.ascontiguousarray(buckets.T, dtype=narrow) for buckets in (left, right))
     for axes in np.arange(model.spec.sketch_size).reshape(model.spec.grids, -1):

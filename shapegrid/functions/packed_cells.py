@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -27,6 +27,23 @@ class PackedCells:
             words[name] |= codes.astype(np.int64) << shift
         return words
 
+    def of_buckets(self) -> list[str]:
+        """SQL for the words of a row with stored ``buckets``."""
+        spec, size = self.model.spec, self.model.axis_size
+        lowest = 0 if spec.cell_width is None else size // 2
+        lanes = {name: [] for name in self.columns}
+        for grid in range(spec.grids):
+            name, shift = self._lane(grid)
+            for axis in range(spec.grid_dim):
+                lanes[name].append(f"(buckets[{grid * spec.grid_dim + axis}] + {lowest}) * {size**axis << shift}L")
+        return [" + ".join(terms) for terms in lanes.values()]
+
+    def unpack(self, words: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """The cell codes of each grid, from one array per word."""
+        narrow = np.min_scalar_type(self.model.cells_per_grid - 1)
+        for name, shift in map(self._lane, range(self.model.spec.grids)):
+            yield (words[self.columns.index(name)] >> shift & (1 << self._bits) - 1).astype(narrow)
+
     def cells_in(self, grids: Iterable[int]) -> list[str]:
         """SQL expressions that are all equal for two series exactly if their cells in ``grids`` are."""
         return [f"{name} & {mask}L" for name, mask in self._masks(grids).items()]

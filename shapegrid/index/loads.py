@@ -23,7 +23,8 @@ def placed(store: Store, rows: DataFrame, model: GridModel, condition: str = "tr
 
 def stage_series(store: Store, screened: DataFrame, model: GridModel) -> dict[str, Part]:
     """Write screened rows in one pass, as new parts of the ``series`` and ``quarantine`` tables."""
-    return _as_tables(*store.stage_screened(placed(store, screened, model, "reason IS NULL"), "series"))
+    rows = placed(store, screened, model, "reason IS NULL")
+    return _as_tables(*store.stage_screened(rows, "series", order=["series_id"]))
 
 
 def stage_series_by(store: Store, screened: DataFrame, model: GridModel, by: str) -> list[dict[str, Part]]:

@@ -29,8 +29,6 @@ from shapegrid.operators.search import Criteria, search
 from shapegrid.sources.models import stored_model
 from shapegrid.sources.store import Store
 
-_MAX_FETCHED_IDS = 2000
-
 
 class IndexNotReady(RuntimeError):
     """The folder holds no index, or one whose build has not finished."""
@@ -56,10 +54,10 @@ class GridIndex:
         return stored_model(self.store)
 
     def series(self) -> DataFrame:
-        return self._current("series")
+        return self.current("series").drop("version")
 
     def postings(self) -> DataFrame:
-        return self._current("postings")
+        return self.current("postings").drop("version")
 
     def quarantine(self) -> DataFrame:
         """The rejected rows of all loads, each once."""
@@ -75,18 +73,10 @@ class GridIndex:
     def search(self, queries: DataFrame, threshold: float, k: int = 10, carry: Sequence[str] = ()) -> DataFrame:
         """Each usable query's ``k`` nearest among the series that share its cell in ``threshold`` of the grids.
 
-        ``carry`` names stored columns, such as ``points``, to return with each match. A batch has
-        candidates in every file, so it is answered in one scan of the series. A few queries ask the
-        postings first, and if their candidates are few as well, only those series are read.
+        ``carry`` names stored columns, such as ``points``, to return with each match. Votes are
+        counted on the stored buckets, and only the candidates' points are normalised and measured.
         """
-        model, series = self.model, self.series()
-        criteria = Criteria.voting(model, threshold, placed=True)
-        few = voting.few_queries(model)
-        if len(queries.select("query_id").take(few + 1)) <= few:
-            wanted = self.candidates(queries, threshold).take(_MAX_FETCHED_IDS + 1)
-            if len(wanted) <= _MAX_FETCHED_IDS:
-                series = series.where(f"series_id IN ({', '.join(str(row.series_id) for row in wanted) or 'NULL'})")
-        return search(series, queries, criteria, k, carry=carry)
+        return search(self.series(), queries, Criteria.voting(self.model, threshold, placed=True), k, carry=carry)
 
     def candidates(self, queries: DataFrame, threshold: float) -> DataFrame:
         """``query_id, series_id, votes`` for usable queries, from the postings alone."""
@@ -96,12 +86,13 @@ class GridIndex:
         """``series_id, votes`` for one query. An optimised index reads only that query's cells."""
         return voting.lookup(self.postings(), points, self.model, threshold)
 
-    def _current(self, table: str) -> DataFrame:
+    def current(self, table: str) -> DataFrame:
+        """The rows of ``series`` or ``postings`` that no change has replaced, with the ``version`` that wrote them."""
         rows = self.store.read(table)
         if self.store.has("unmerged_changes"):
             changes = self.store.read("unmerged_changes").toDF("changed_id", "changed_in")
             rows = rows.join(changes, F.expr("series_id = changed_id AND version < changed_in"), "left_anti")
-        return rows.drop("version")
+        return rows
 
 
 class ShardedIndex:

@@ -12,17 +12,24 @@ import math
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shapegrid.functions.arrow import chunks
-from shapegrid.functions.blocks import Side
+from shapegrid.functions.arrow import chunks, to_matrix
+from shapegrid.functions.blocks import Side, votes_between
+from shapegrid.functions.numeric import znormalize
+from shapegrid.functions.packed_cells import PackedCells
+from shapegrid.model import GridModel
 from shapegrid.operators.banding import compare_voted_across
 from shapegrid.operators.copies import without_surplus_copies
+from shapegrid.operators.skew import only_ids
 from shapegrid.operators.tiles import PairJob, compare_across, in_shared_bins
 from shapegrid.runtime import Limits, collect_if_small, materialize
 
 _MAX_SCANS = 16
+_QUERIES_PER_STEP = 32
 _ONE_KEY = "array(0L)"
 
 
@@ -39,7 +46,7 @@ def compare_with_queries(
     row_bytes = 8 * length * (1 + len(job.left.carry)) + 256
     held = collect_if_small(queries, row_bytes)
     if held is not None:
-        return _scan(held, series, job)
+        return _scan(held, series, job, min_votes)
 
     queries = materialize(queries.dropDuplicates(list(job.left.key)))
     size, budget = queries.count() * row_bytes, Limits.of(queries.sparkSession).broadcast_bytes
@@ -47,7 +54,7 @@ def compare_with_queries(
         scans = math.ceil(size / budget)
         share = f"pmod(xxhash64({', '.join(job.left.key)}), {scans})"
         parts = (queries.where(f"{share} = {number}").toArrow() for number in range(scans))
-        return reduce(DataFrame.union, (_scan(part, series, job) for part in parts))
+        return reduce(DataFrame.union, (_scan(part, series, job, min_votes) for part in parts))
 
     series = series.dropDuplicates(list(job.right.key))
     series = materialize(without_surplus_copies(series, job.right.key, job.nearest) if job.nearest else series)
@@ -60,7 +67,30 @@ def _needed(frame: DataFrame, side: Side) -> DataFrame:
     return frame.selectExpr(*dict.fromkeys([*side.columns, "points", *(["buckets"] if side.placed else [])]))
 
 
-def _scan(queries: pa.Table, series: DataFrame, job: PairJob) -> DataFrame:
+def _candidate_series(queries: pa.Table, series: DataFrame, model: GridModel, min_votes: int) -> DataFrame:
+    """The placed series that have ``min_votes`` with some query.
+
+    Votes are counted on the stored buckets alone, packed into a few words. Only the winners' points are
+    then read; if they are too many to list, the scan of the points applies the same test as it goes.
+    """
+    packing = PackedCells(model)
+    asked = model.cell_codes(model.buckets(znormalize(to_matrix(queries["points"]))[0]))
+
+    @F.arrow_udf("boolean")
+    def is_candidate(*words: pa.Array) -> pa.Array:
+        cells = list(packing.unpack([word.to_numpy() for word in words]))
+        found = np.zeros(len(words[0]), bool)
+        for some in np.array_split(asked, math.ceil(asked.shape[1] / _QUERIES_PER_STEP), axis=1):
+            found |= votes_between(some, cells).max(axis=0) >= min_votes
+        return pa.array(found)
+
+    voted = series.where(is_candidate(*map(F.expr, packing.of_buckets())))
+    return only_ids(series, voted, otherwise=voted)
+
+
+def _scan(queries: pa.Table, series: DataFrame, job: PairJob, min_votes: int) -> DataFrame:
+    if job.right.placed and min_votes and not job.reach and queries.num_rows:
+        series = _candidate_series(queries, series, job.model, min_votes)
     shared = series.sparkSession.sparkContext.broadcast(queries)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from shapegrid.functions.arrow import Columns, derive, to_column, to_matrix
 from shapegrid.functions.expressions import has_no_null
 from shapegrid.functions.numeric import moments, znormalize
 from shapegrid.model import GridModel, GridSpec
+from shapegrid.runtime import broadcast_rows, collect_if_small
 
 ID = ("series_id",)
 
@@ -27,6 +28,17 @@ def points_once(series: DataFrame, key: Sequence[str] = ID) -> DataFrame:
     return series.select(*key, "points").dropDuplicates(list(key))
 
 
+def each_once(series: DataFrame) -> DataFrame:
+    """:func:`points_once` for a scan: only the rows whose id repeats are shuffled, if those ids can be broadcast."""
+    rows = series.select(*ID, "points")
+    repeated = rows.groupBy(*ID).count().where("count > 1").select(*ID)
+    held = collect_if_small(repeated, row_bytes=32)
+    if held is None:
+        return points_once(rows)
+    single, several = (rows.join(broadcast_rows(held, repeated), list(ID), how) for how in ("left_anti", "left_semi"))
+    return single.union(points_once(several))
+
+
 def with_stats(series: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
     """``point_count``, ``mean`` and population ``stdev`` of series of any length.
 

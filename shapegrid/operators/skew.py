@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.runtime import Limits, broadcast_if_small, broadcast_rows, collect_if_small
+from shapegrid.runtime import Limits, broadcast_if_small, broadcast_rows, collect_if_small, small_frame
+
+# Up to this many ids are handed to the storage, which can then skip the pages that hold none of them.
+_MAX_PUSHED_IDS = 1000
 
 
 def crowded_keys(rows: DataFrame, on: Sequence[str], capacity: int, name: str = "slices") -> DataFrame | None:
@@ -64,6 +67,21 @@ def join_salted(
     return salted.drop("salts").join(copied.drop("salts"), [*on, "salt"], how).drop("salt")
 
 
+def only_ids(series: DataFrame, wanted: DataFrame, otherwise: DataFrame | None = None) -> DataFrame:
+    """``series`` cut down, without a shuffle, to the ids that ``wanted`` holds, if those fit the broadcast budget.
+
+    If they do not, the result is ``otherwise``, or all of ``series``.
+    """
+    held = collect_if_small(wanted.select("series_id"), row_bytes=16)
+    if held is None:
+        return series if otherwise is None else otherwise
+    ids = held["series_id"].drop_null().unique()
+    if len(ids) <= _MAX_PUSHED_IDS:
+        return series.where(f"series_id IN ({', '.join(map(str, ids.to_pylist())) or 'NULL'})")
+    listed = small_frame(series.sparkSession, [[ids.to_numpy()]], "ids array<bigint>")
+    return series.join(F.broadcast(listed.selectExpr("explode(ids) AS series_id")), "series_id", "left_semi")
+
+
 def already_known(arrivals: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys of ``arrivals`` that ``known`` holds too, ready for an anti-join.
 

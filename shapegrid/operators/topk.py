@@ -29,6 +29,19 @@ def merge_top_k(lists: Sequence[DataFrame], k: int) -> DataFrame:
     return top_k(reduce(DataFrame.unionByName, (ranked.drop("rank") for ranked in lists)), k)
 
 
+def compare_lists(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each match of either ranking, with both ranks and distances, and a ``status`` that says how it changed."""
+    old, new = (
+        ranked.selectExpr("query_id", "series_id", f"rank AS {age}_rank", f"distance AS {age}_distance")
+        for age, ranked in (("old", old), ("new", new))
+    )
+    status = """CASE WHEN old_rank IS NULL THEN 'entered' WHEN new_rank IS NULL THEN 'left'
+                     WHEN old_rank = new_rank AND old_distance = new_distance THEN 'same' ELSE 'moved' END"""
+    return old.join(new, ["query_id", "series_id"], "full").selectExpr(
+        "query_id", "series_id", f"{status} AS status", "old_rank", "new_rank", "old_distance", "new_distance"
+    )
+
+
 def with_unmatched(ranked: DataFrame, queries: DataFrame) -> DataFrame:
     """Add one row, with rank 0 and nulls, for each query that has no match."""
     return queries.select("query_id").distinct().join(ranked, "query_id", "left").fillna({"rank": 0})

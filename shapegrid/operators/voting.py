@@ -18,9 +18,9 @@ from shapegrid.functions.arrow import Columns, derive, to_matrix
 from shapegrid.functions.numeric import to_distance, znormalize
 from shapegrid.model import GridModel, GridSpec
 from shapegrid.operators.sketching import place, points_once, to_postings
-from shapegrid.operators.skew import join_skewed
-from shapegrid.operators.topk import top_k
-from shapegrid.runtime import broadcast_rows, collect_if_small, materialize, parallelism
+from shapegrid.operators.skew import join_skewed, only_ids
+from shapegrid.operators.topk import top_k, with_unmatched
+from shapegrid.runtime import broadcast_rows, collect_if_small, log, materialize, parallelism
 
 PAIR = ("query_id", "series_id")
 
@@ -58,7 +58,7 @@ def collisions(postings: DataFrame, queries: DataFrame, model: GridModel) -> Dat
 
 
 def count_votes(collided: DataFrame, spec: GridSpec, per: Sequence[str] = PAIR) -> DataFrame:
-    """``votes`` per pair, and a ``grid_mask`` with one bit for each of the first 64 grids.
+    """``votes`` per pair, and ``grid_masks`` with one bit for each grid, 64 to an element.
 
     Votes are counted as set bits, so a posting that was stored twice still votes once.
     """
@@ -68,7 +68,7 @@ def count_votes(collided: DataFrame, spec: GridSpec, per: Sequence[str] = PAIR)
     ]
     votes = " + ".join(f"bit_count({mask})" for mask in masks)
     return collided.groupBy(*per).agg(
-        F.expr(f"bigint({votes}) AS votes"), F.expr(f"{masks[0]} AS grid_mask")
+        F.expr(f"bigint({votes}) AS votes"), F.expr(f"array({', '.join(masks)}) AS grid_masks")
     )
 
 
@@ -108,8 +108,8 @@ def candidate_stats(pairs: DataFrame, queries: DataFrame, collection_size: int)
 
 def fetch_series(pairs: DataFrame, series: DataFrame) -> DataFrame:
     """Attach each candidate's ``points``. Candidates that ``series`` does not hold are dropped."""
-    points = points_once(series)
-    return join_skewed(materialize(pairs), points, ["series_id"], spread_by="query_id")
+    pairs = materialize(pairs)
+    return join_skewed(pairs, points_once(only_ids(series, pairs)), ["series_id"], spread_by="query_id")
 
 
 def attach_queries(pairs: DataFrame, queries: DataFrame, length: int) -> DataFrame:
@@ -148,6 +148,24 @@ def refine(
     return top_k(with_distance(both, "query_points", "points", keep=[*pairs.columns, *carry]), k)
 
 
+def refine_and_count(pairs: DataFrame, series: DataFrame, queries: DataFrame, length: int, k: int = 10) -> DataFrame:
+    """:func:`refine` for a collection that may have lost series, with a row of rank 0 for a query without matches.
+
+    Each row tells how many ``candidates`` its query had, and how many of those could be ``measured``.
+    The number of series fetched and of candidates gone is logged.
+    """
+    pairs = materialize(pairs)
+    both = attach_queries(fetch_series(pairs, series), queries, length)
+    measured = materialize(with_distance(both, "query_points", "points", keep=pairs.columns))
+    fetched = measured.select("series_id").distinct().count()
+    log.info("fetched %d series; %d candidates were gone", fetched, pairs.count() - measured.count())
+    ranked = with_unmatched(top_k(measured, k), queries)
+    for name, rows in (("candidates", pairs), ("measured", measured)):
+        counts = rows.groupBy("query_id").agg(F.count("*").alias(name))
+        ranked = ranked.join(counts, "query_id", "left").fillna({name: 0})
+    return ranked
+
+
 def _in_cells(buckets: np.ndarray, spec: GridSpec) -> str:
     """A filter for the postings in any cell of some rows of buckets, simple enough for Parquet and JDBC."""
     cells = {(grid, *cell) for row in buckets for grid, cell in enumerate(row.reshape(spec.grids, -1).tolist())}

@@ -7,9 +7,9 @@ import re
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import TypeVar
@@ -129,6 +129,34 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def partitioned(spark: SparkSession, num_partitions: int | None) -> AbstractContextManager[None]:
+    """Within the block, shuffles make this many partitions and scans aim for no fewer. None leaves both to Spark."""
+    if num_partitions is not None and num_partitions < 1:
+        raise ValueError(f"num_partitions must be at least 1, not {num_partitions}")
+    wanted = {
+        "spark.sql.shuffle.partitions": num_partitions,
+        "spark.sql.files.minPartitionNum": num_partitions,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    return settings(spark, wanted if num_partitions else {})
+
+
 def collect_if_small(frame: DataFrame, row_bytes: int) -> pa.Table | None:
     """All rows of ``frame`` if they fit the broadcast budget, otherwise None."""
     capacity = Limits.of(frame.sparkSession).broadcast_bytes // row_bytes

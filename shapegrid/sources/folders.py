@@ -31,6 +31,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._locate(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def make(self, name: str) -> str:
         """The path of a subfolder, which is created if need be."""
         self._files.mkdirs(self._locate(name))

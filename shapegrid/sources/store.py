@@ -3,7 +3,9 @@
 Spark writes each new piece of a table to a folder of its own. A numbered JSON file under
 ``_commits`` then lists the folders that make up every table, so readers see all of a change or none
 of it, and a job that stops halfway leaves nothing visible. Nothing is ever overwritten or deleted.
-One writer at a time is assumed; a second one fails when it finds its commit number taken.
+
+There must be one writer at a time. A second one fails when it finds its commit number taken, but
+only a file system whose rename refuses to replace, such as HDFS, stops two that commit at once.
 """
 
 from __future__ import annotations
@@ -18,6 +20,12 @@ from pyspark.sql.types import StructField, StructType
 from shapegrid.runtime import small_frame
 from shapegrid.sources.folders import Folder
 
+# An appended table with more folders than this has the smaller half of them merged.
+MAX_FOLDERS = 32
+
+# Small pages let a filter on the sort order of a file skip most of it.
+_PAGE_ROWS = 1024
+
 
 @dataclass(frozen=True)
 class Part:
@@ -54,10 +62,13 @@ class Part:
 
 
 class Store:
-    """The tables and ``notes`` of the latest commit at the time of opening, and of own commits since."""
+    """The tables and ``notes`` of the latest commit at the time of opening, and of own commits since.
+
+    The data of a ``hidden`` store is passed over by readers of plain files in the same folder.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, hidden: bool = False) -> None:
+        self.spark, self._data = spark, "_data" if hidden else "data"
         self.folder = Folder(spark, path)
         self.version = self._latest_version()
         state = self.folder.read_json(_commit_name(self.version)) if self.version else {"tables": {}, "notes": {}}
@@ -95,7 +106,8 @@ class Store:
         """
         name = self._new_name(label)
         labelled = rows.selectExpr("*", f"{outcome} AS outcome").sortWithinPartitions("outcome", *order)
-        labelled.write.partitionBy("outcome").parquet(self.folder / name)
+        writer = labelled.write.option("parquet.page.row.count.limit", _PAGE_ROWS) if order else labelled.write
+        writer.partitionBy("outcome").parquet(self.folder / name)
         folders = [folder for folder in self.folder.names(name) if folder.startswith("outcome=")]
         return {folder.removeprefix("outcome="): Part((f"{name}/{folder}",), rows.schema) for folder in folders}
 
@@ -106,9 +118,10 @@ class Store:
         parts = self.stage_by(rows, label, outcome, order)
         return [parts.get(value, Part((), rows.schema)) for value in outcomes]
 
-    def stage_screened(self, rows: DataFrame, label: str) -> list[Part]:
+    def stage_screened(self, rows: DataFrame, label: str, order: Sequence[str] = ()) -> list[Part]:
         """Write rows in one pass as two parts: those with a null ``reason``, and the rejected ones."""
-        return self.stage_split(rows, label, "if(reason IS NULL, 'accepted', 'rejected')", ["accepted", "rejected"])
+        outcome = "if(reason IS NULL, 'accepted', 'rejected')"
+        return self.stage_split(rows, label, outcome, ["accepted", "rejected"], order)
 
     def commit(
         self,
@@ -120,7 +133,7 @@ class Store:
         """Publish staged parts and notes at once. ``start_over`` leaves all earlier ones behind."""
         tables = {**({} if start_over else self.tables), **(replace or {})}
         for name, part in (append or {}).items():
-            tables[name] = tables[name] + part if name in tables else part
+            tables[name] = self._compacted(tables[name] + part, name) if name in tables else part
         notes = {**({} if start_over else self.notes), **(notes or {})}
         listed = {
             name: {"folders": part.folders, "schema": part.schema.jsonValue(), "format": part.format}
@@ -131,11 +144,29 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed. Their owner may delete them once no job is running."""
-        used = {name.split("/")[1] for part in self.tables.values() for name in part.folders}
-        return [self.folder / f"data/{name}" for name in self.folder.names("data") if name not in used]
+        used = {name.partition("/outcome=")[0] for part in self.tables.values() for name in part.folders}
+        written = [f"{data}/{name}" for data in ("data", "_data") for name in self.folder.names(data)]
+        return [self.folder / name for name in written if name not in used]
+
+    def show(self, part: Part | None, name: str) -> Part | None:
+        """Move a staged part to the fixed subfolder ``name``. What was there before joins the unused folders."""
+        if self.folder.exists(name):
+            self.folder.move(name, self._new_name("replaced"))
+        if part is None:
+            return None
+        self.folder.move(*part.folders, name)
+        return Part((name,), part.schema, part.format)
+
+    def _compacted(self, table: Part, label: str) -> Part:
+        """Small folders are merged and large ones left alone, so a row is rewritten only a few times."""
+        if len(table.folders) <= MAX_FOLDERS:
+            return table
+        by_size = sorted(table.folders, key=self.folder.size, reverse=True)
+        small = Part(tuple(by_size[MAX_FOLDERS // 2 :]), table.schema, table.format)
+        return table - small + self.stage(self.read(small), label, table.format)
 
     def _new_name(self, label: str) -> str:
-        return f"data/{self.version + 1:06d}-{label}-{uuid.uuid4().hex[:12]}"
+        return f"{self._data}/{self.version + 1:06d}-{label}-{uuid.uuid4().hex[:12]}"
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so the last is found in a few probes rather than a listing."""

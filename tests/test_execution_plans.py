@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -39,6 +41,20 @@ def test_votes_are_counted_where_the_postings_already_are(spark, data_dir, capsy
     assert "BroadcastHashJoin" in plan and len(shuffled_columns(plan)) == 1
 
 
+def test_candidates_are_picked_before_any_points_are_shuffled(spark, data_dir, capsys):
+    plan = plan_of(probing.fetch_candidates(spark, data_dir), capsys)
+    assert re.search(r"PushedFilters: .*In\(series_id", plan) and plan.count("time_series.parquet") == 1
+
+
+def test_a_scope_deletes_the_intermediate_results_made_inside_it(spark):
+    outside = runtime.write_and_read(spark.range(3))
+    with runtime.scratch_scope(spark):
+        (inside,) = runtime.concurrently(spark, [lambda: runtime.write_and_read(spark.range(3))])
+        files = [Path(urlparse(name).path) for name in inside.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and outside.count() == 3
+
+
 def test_a_lookup_pushes_its_cells_into_the_scan(spark, data_dir, capsys):
     plan = plan_of(probing.lookup_single_query(spark, data_dir), capsys)
     assert re.search(r"PushedFilters: .*EqualTo\(grid_id,14\)", plan) and not re.search(r"\bpoints\b", plan)

@@ -17,7 +17,9 @@ from shapegrid.index.stored import GridIndex, IndexNotReady, ShardedIndex
 from shapegrid.model import GridModel, GridSpec
 from shapegrid.operators.fitting import fit
 from shapegrid.operators.health import audit
+from shapegrid.operators.search import Criteria, search
 from shapegrid.operators.sketching import place, postings_of
+from shapegrid.operators.tiles import PairJob
 from shapegrid.sources.models import load_model, save_model
 from shapegrid.sources.store import Store
 from tests.frames import queries_frame, rows, series_frame, walks
@@ -111,6 +113,32 @@ def test_a_few_queries_read_only_their_candidates(spark, series, model, path, ca
     assert index.search(queries_frame(spark, walks(1, length=16, seed=5)), 1.0).isEmpty()
 
 
+@pytest.mark.parametrize(("threshold", "budget"), [(0.25, 1 << 20), (1.0, 1 << 20), (0.5, 4000)])
+def test_only_the_points_of_candidates_reach_python(spark, model, path, threshold, budget):
+    session = spark.newSession()
+    session.conf.set("spark.shapegrid.broadcastBytes", budget)
+    index = build_index(series_frame(session, walks(3000, length=16, seed=3)), path, model)
+    queries, seen = queries_frame(session, POINTS[:4]), session.sparkContext.accumulator(0)
+
+    class CountingJob(PairJob):
+        def read(self, rows, side):
+            seen.add(rows.num_rows if side.placed else 0)
+            return super().read(rows, side)
+
+    with mock.patch("shapegrid.operators.search.PairJob", CountingJob):
+        found = index.search(queries, threshold)
+    assert rows(found) == rows(search(index.series(), queries, Criteria.voting(model, threshold)))
+    assert 0 < seen.value == index.candidates(queries, threshold).select("series_id").distinct().count() < 3000
+
+
+def test_a_repeated_append_revives_no_deleted_series(spark, series, model, path):
+    index = build_index(series, path, model)
+    apply_changes(index, changes(spark, (1, 7, "delete", None, 5)))
+    optimize(index)
+    append(index, series)
+    assert index.size() == 59
+
+
 def test_other_search_parameters_are_refused(spark, series, model, path):
     build_index(series, path, model)
     with pytest.raises(ValueError, match="sketch_size=8"):
