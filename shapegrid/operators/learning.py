@@ -12,19 +12,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.functions.arrow import Columns, chunks, derive, to_matrix
+from shapegrid.functions.arrow import Columns, chunks, derive, to_column, to_matrix
 from shapegrid.functions.features import shape_features
 from shapegrid.functions.numeric import project, rough_squared_distances, znormalize
-from shapegrid.operators.sketching import points_once, without_flat
+from shapegrid.operators.sketching import each_once, points_once, without_flat
+from shapegrid.operators.skew import only_ids
 from shapegrid.runtime import collect_if_small, log, materialize
 
-_SEEDING_ROWS = 4096
-_SEEDING_TRIES = 4
-_SEEDING_STEPS = 20
-
 
 def sum_over(rows: DataFrame, addend: Callable[[pa.Table], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The total, over all chunks of ``rows``, of an array of the given shape."""
@@ -52,7 +49,7 @@ def principal_directions(series: DataFrame, length: int, count: int) -> tuple[np
         extended = _with_ones(z[~flat])
         return extended.T @ extended
 
-    totals = sum_over(points_once(series).select("points"), products, (length + 1, length + 1))
+    totals = sum_over(each_once(series).select("points"), products, (length + 1, length + 1))
     if not totals[-1, -1]:
         return np.zeros((0, length)), np.zeros(0)
     averages = totals / totals[-1, -1]
@@ -63,18 +60,17 @@ def principal_directions(series: DataFrame, length: int, count: int) -> tuple[np
 
 
 def cluster(
-    series: DataFrame, length: int, clusters: int, tolerance: float = 0.03, seed: int = 42
+    series: DataFrame, length: int, clusters: int, tolerance: float = 0.02, seed: int = 42
 ) -> tuple[DataFrame, np.ndarray]:
     """k-means of the non-flat normalised series: ``series_id, cluster_no, distance``, and the centres.
 
-    A centre is the average of its members. Starting centres come from a seeded sample of fixed
-    size; passes over all series follow until at most ``tolerance`` of them would change cluster.
+    A centre is the average of its members. Starting centres are drawn from all series, and passes
+    over all series follow until at most ``tolerance`` of them would change cluster.
     """
-    shapes = materialize(without_flat(points_once(series)))
-    sample = shapes.orderBy(F.xxhash64(F.lit(seed), "series_id")).limit(_SEEDING_ROWS).select("points").toArrow()
-    if not sample.num_rows:
+    shapes = materialize(without_flat(each_once(series)))
+    if shapes.isEmpty():
         return shapes.selectExpr("series_id", "0 AS cluster_no", "0D AS distance"), np.zeros((0, length))
-    assigning = _starting_centres(znormalize(to_matrix(sample["points"]))[0], clusters, seed)
+    assigning = _starting_centres(shapes, length, clusters, seed)
     centres, _ = _lloyd_pass(shapes, assigning, assigning)
     while True:
         following, moved = _lloyd_pass(shapes, centres, assigning)
@@ -101,7 +97,8 @@ class ShapeClassifier:
     @classmethod
     def train(cls, series: DataFrame, labelled: DataFrame, length: int, shrinkage: float = 0.01) -> ShapeClassifier:
         """Learn from the usable series that have a row of ``series_id, label`` in ``labelled``."""
-        examples = materialize(points_once(series).join(labelled, "series_id").select("points", "label"))
+        known = points_once(only_ids(series, labelled))
+        examples = materialize(known.join(labelled, "series_id").select("points", "label"))
         width = shape_features(np.zeros((1, length))).shape[1]
         names = collect_if_small(examples.select("label").distinct(), row_bytes=8 * width + 64)
         if names is None:
@@ -175,20 +172,27 @@ def _lloyd_pass(shapes: DataFrame, centres: np.ndarray, previous: np.ndarray) ->
     return _averages(totals[:, 1:], centres), totals[:, 0].sum() / totals[:, -1].sum()
 
 
-def _starting_centres(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """The best of a few k-means++ starts, each settled on the sample."""
-    random = np.random.default_rng(seed)
+def _starting_centres(shapes: DataFrame, length: int, clusters: int, seed: int) -> np.ndarray:
+    """k-means++, with one pass over the series for each centre."""
+    centres = np.zeros((0, length))
+    for number in range(clusters):
+        centres = np.vstack([centres, _draw_centre(shapes, centres, F.xxhash64(F.lit([seed, number]), "series_id"))])
+    return centres
+
 
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return np.maximum(rough_squared_distances(sample, centres).min(axis=1), 1e-12)
+def _draw_centre(shapes: DataFrame, centres: np.ndarray, random_bits: Column) -> np.ndarray:
+    """One series, drawn in proportion to its squared distance from the nearest of ``centres``.
 
-    def attempt() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < clusters:
-            weights = gaps(centres)
-            centres = np.vstack([centres, random.choice(sample, 1, p=weights / weights.sum())])
-        for _ in range(_SEEDING_STEPS):
-            centres = _averages(_group_sums(_with_ones(sample), _nearest(sample, centres), clusters), centres)
-        return centres
+    Each series gets an exponential waiting time at that rate, and the shortest wins.
+    """
 
-    return min((attempt() for _ in range(_SEEDING_TRIES)), key=lambda centres: gaps(centres).sum())
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chunks(batches):
+            z, _ = znormalize(to_matrix(rows["points"]))
+            rates = np.maximum(rough_squared_distances(z, centres).min(axis=1), 1e-8) if len(centres) else 1
+            waits = rows["wait"].to_numpy() / rates
+            first = [waits.argmin()]
+            yield pa.record_batch({"wait": waits[first], "z": to_column(z[first])})
+
+    timed = shapes.select("points", (-F.log(random_bits / 2.0**64 + 0.5)).alias("wait"))
+    return np.array(timed.mapInArrow(task, "wait double, z array<double>").orderBy("wait").first().z)

@@ -8,6 +8,7 @@ Neighbours travel as one array per series, ``nearest``, of ``distance, neighbor_
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.functions.arrow import chunks, with_columns
+from shapegrid.functions.arrow import with_columns
 from shapegrid.functions.blocks import Comparison, Side
 from shapegrid.functions.expressions import in_sample
 from shapegrid.functions.numeric import to_distance
@@ -25,13 +26,12 @@ from shapegrid.operators.search import Criteria, scan_matches
 from shapegrid.operators.sketching import points_once
 from shapegrid.operators.tiles import PairJob, compare_across, compare_within, in_bins, in_shared_bins
 from shapegrid.operators.topk import top_k
-from shapegrid.runtime import Limits, concurrently, log, materialize
+from shapegrid.runtime import concurrently, log, materialize
 
 _NEAREST = "series_id bigint, nearest array<struct<distance: double, neighbor_id: bigint>>"
 _LISTED = Side(["series_id", "pivot_id"])
 _LIST_KEY = "array(xxhash64(pivot_id))"
 
-_AUDITED_SERIES = 1024
 # Suspects are checked against growing shares of the collection, and most drop out after the first.
 _SIXTEENTHS = (0, 1, 4, 16)
 
@@ -44,62 +44,63 @@ class PivotLists:
     series_per_pivot: int = 256
     seed: int = 1
 
+    def __post_init__(self) -> None:
+        if self.lists < 1 or self.series_per_pivot < 2:
+            raise ValueError("a series needs at least one list, and a pivot at least two series")
+
     def neighbours(self, shapes: DataFrame, count: int, k: int, first_look: bool = False) -> DataFrame:
         """The ``k`` nearest among the series that share a list, for each of ``count`` distinct series."""
         # More bins than lists, so that a tile seldom holds two.
-        binned = in_bins(self._enlist(shapes, shapes, count), _LIST_KEY, count * self.lists, per_tile=32)
+        binned = in_bins(self._enlist(shapes, count), _LIST_KEY, count * self.lists, per_tile=32)
         found = compare_within(binned, _LIST_KEY, _nearest_job(k, _LISTED), both_orders=True, first_look=first_look)
         return _merged(found, k)
 
-    def _enlist(self, rows: DataFrame, population: DataFrame, count: int) -> DataFrame:
-        """``rows`` once for each ``pivot_id`` among their nearest pivots of ``population``.
+    def _enlist(self, shapes: DataFrame, count: int) -> DataFrame:
+        """Each series once for each ``pivot_id`` among its nearest pivots.
 
-        When there are too many pivots to compare every row with all, the pivots are put on lists of
-        their own, one level up, and a row only considers those on the lists nearest to it.
+        The pivots have pivots of their own, level above level. All series start on one list, and on
+        each level down they move to the lists of the nearest pivots that share a list with them.
         """
-        capacity = Limits.of(rows.sparkSession).tile_rows
-        pivots = population.where(in_sample(1 / self.series_per_pivot, self.seed))
-        held = pivots.limit(capacity + 1).toArrow()
-        if held.num_rows > capacity:
-            nearest = self._nearest_of_many(rows, materialize(pivots), count)
-        elif held.num_rows > self.lists**2:
-            nearest = self._nearest_of_few(rows, held)
-        else:
-            return rows.selectExpr("*", "0L AS pivot_id")
-        listed = materialize(rows.join(nearest, "series_id"))
-        return listed.selectExpr("series_id", "points", "explode(nearest.neighbor_id) AS pivot_id")
-
-    def _nearest_of_few(self, rows: DataFrame, pivots: pa.Table) -> DataFrame:
-        shared, job = rows.sparkSession.sparkContext.broadcast(pivots), _nearest_job(self.lists, Side())
-
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            right = job.read(shared.value, job.right)
-            for chunk in chunks(batches):
-                yield from job.run(job.read(chunk, job.left), right)
-
-        return rows.mapInArrow(task, job.schema)
-
-    def _nearest_of_many(self, rows: DataFrame, pivots: DataFrame, count: int) -> DataFrame:
-        upper, pivot_count = replace(self, seed=self.seed + 1), count // self.series_per_pivot
-        sides = upper._enlist(rows, pivots, pivot_count), upper._enlist(pivots, pivots, pivot_count)
-        binned = in_shared_bins(*sides, _LIST_KEY, count)
-        return _merged(compare_across(*binned, _LIST_KEY, _nearest_job(self.lists, _LISTED)), self.lists)
+        listed = shapes.selectExpr("*", "0L AS pivot_id")
+        for is_pivot in reversed(list(self._levels(shapes))):
+            binned = in_shared_bins(listed, listed.where(is_pivot), _LIST_KEY, count)
+            nearest = _merged(compare_across(*binned, _LIST_KEY, _nearest_job(self.lists, _LISTED)), self.lists)
+            listed = materialize(shapes.join(nearest, "series_id"))
+            listed = listed.selectExpr("series_id", "points", "explode(nearest.neighbor_id) AS pivot_id")
+        return listed
+
+    def _levels(self, shapes: DataFrame) -> Iterator[str]:
+        """The condition for being a pivot on each level, up to where every series would be on all lists."""
+        conditions = []
+        for seed in itertools.count(self.seed):
+            conditions.append(in_sample(1 / self.series_per_pivot, seed))
+            if shapes.where(is_pivot := " AND ".join(conditions)).count() <= self.lists:
+                return
+            yield is_pivot
 
 
 def knn_graph(
-    series: DataFrame, length: int, k: int = 10, recall: float = 0.87, pivots: PivotLists = PivotLists()
+    series: DataFrame,
+    length: int,
+    k: int = 10,
+    recall: float = 0.87,
+    margin: float = 0.05,
+    confidence: float = 0.999,
+    pivots: PivotLists = PivotLists(),
 ) -> DataFrame:
     """``series_id, rank, neighbor_id, distance``: about the ``k`` nearest others of each non-flat series.
 
     Distances are exact. Recall is measured on a sample of the series against an exact scan, and the
-    number of lists per series is doubled until it reaches ``recall``. A series whose lists hold
-    fewer than ``k`` others is searched exactly.
+    number of lists per series is doubled until it reaches ``recall``. By Hoeffding's inequality the
+    sample is large enough that, with the given ``confidence``, the true recall is at most ``margin``
+    lower. A series whose lists hold fewer than ``k`` others is searched exactly.
     """
     if not 0 <= recall <= 1:
         raise ValueError(f"recall must be in [0, 1], not {recall}")
     copies, shapes = _distinct_shapes(series, k)
     count = shapes.count()
-    audited = shapes.where(in_sample(_AUDITED_SERIES / max(count, 1), pivots.seed - 1))
+    audit_size = -math.log(1 - confidence) / (2 * margin**2)
+    audited = shapes.where(in_sample(audit_size / max(count, 1), pivots.seed - 1))
     graph, truth = concurrently(
         series.sparkSession,
         [

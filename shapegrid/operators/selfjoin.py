@@ -48,21 +48,27 @@ def similar_pairs(
 
 
 def correlated_pairs(
-    series: DataFrame, length: int, min_correlation: float, miss_chance: float = 0.01, seed: int = 42
+    series: DataFrame,
+    length: int,
+    min_correlation: float,
+    miss_chance: float = 0.01,
+    band_width: int = 20,
+    seed: int = 42,
 ) -> DataFrame:
     """Pairs of non-flat series whose Pearson ``correlation`` reaches ``min_correlation``.
 
     Every pair returned is verified. A pair right at the limit is missed with probability at most
-    ``miss_chance``, closer pairs less often, and equal shapes never.
+    ``miss_chance``, closer pairs less often, and equal shapes never. Whether a pair is found depends
+    on its two series and the parameters alone. Series meet if they lie on the same side of all
+    ``band_width`` planes of a band; wider bands make chance meetings rarer, but more are needed.
     """
     if not 0 < min_correlation < 1:
         raise ValueError(f"min_correlation must be in (0, 1), not {min_correlation}")
-    count = series.count()
-    bands = _hyperplane_bands(length, min_correlation, miss_chance, count, seed)
+    bands = _hyperplane_bands(length, min_correlation, miss_chance, band_width, seed)
     criteria = Criteria(length, radius=radius_for(min_correlation, length))
     cells = cells_once(series, Side(), bands.model, skip_flat=True)
     job = criteria.matching(cells, Side(), cells, Side(prefix=OTHER))
-    pairs = Meetings.in_bands(cells, series, bands, count).compare(job, both_orders=False)
+    pairs = Meetings.in_bands(cells, series, bands, cells.count()).compare(job, both_orders=False)
     return pairs.where(F.col("correlation") >= min_correlation)
 
 
@@ -128,7 +134,7 @@ def signature_groups(series: DataFrame, model: GridModel) -> DataFrame:
     return measured.groupBy(*groups.columns).agg(F.expr("max(distance) AS max_distance"))
 
 
-def _hyperplane_bands(length: int, correlation: float, miss_chance: float, rows: int, seed: int) -> Bands:
+def _hyperplane_bands(length: int, correlation: float, miss_chance: float, width: int, seed: int) -> Bands:
     """Bands of random hyperplanes, each plane a grid with two cells, that seldom part correlated series.
 
     A plane separates two series in proportion to their angle (Charikar, "Similarity Estimation
@@ -136,8 +142,6 @@ def _hyperplane_bands(length: int, correlation: float, miss_chance: float, rows:
     band, and the rest to its having too few votes.
     """
     same_side = 1 - math.acos(correlation) / math.pi
-    # Wider bands keep chance meetings rare as the collection grows, but more of them are needed.
-    width = max(1, min(round(2 * math.log2(rows / 64 + 1)), int(math.log(0.1, same_side))))
     count = math.ceil(math.log(0.9 * miss_chance, 1 - same_side**width))
     planes = width * count
 

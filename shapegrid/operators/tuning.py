@@ -6,20 +6,22 @@ import itertools
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapegrid.model import GridModel, GridSpec
 from shapegrid.operators.evaluation import recall_curves
-from shapegrid.operators.fitting import fit_bounds
+from shapegrid.operators.fitting import TooFewSeries, fit_bounds
 from shapegrid.operators.search import Criteria, search
-from shapegrid.operators.sketching import with_buckets
-from shapegrid.runtime import concurrently, materialize, small_frame
+from shapegrid.operators.sketching import buckets_of
+from shapegrid.runtime import scratch_scope, small_frame, write_and_read
+
+SKETCH_SIZES = (30, 60)
+GRID_DIMS = (1, 2)
+GRID_SIZES = (4, 8)
 
-# Measuring one point of a candidate takes about as long as comparing this many grid cells.
-_CELLS_PER_POINT = 20
 _PARAMETERS = "sketch_size int, grid_dim int, grid_size int"
 
 
@@ -34,14 +36,13 @@ class Setting:
     candidate_fraction: float
     search_seconds: float | None = None
 
-    @property
-    def all_pairs(self) -> int:
-        """How many pairs of query and series were compared to measure this."""
-        return round(self.candidate_pairs / self.candidate_fraction) if self.candidate_pairs else 0
 
-    @property
-    def work_per_pair(self) -> float:
-        return self.model.spec.grids + self.candidate_fraction * self.model.spec.length * _CELLS_PER_POINT
+def candidate_models(series: DataFrame, length: int) -> list[GridModel]:
+    """The models worth trying on usable series. A collection too small to fit gets cells of fixed width."""
+    try:
+        return fit_variants(series, GridSpec(length), SKETCH_SIZES, GRID_DIMS, GRID_SIZES)
+    except TooFewSeries:
+        return [GridModel.unfitted(GridSpec(length, cell_width=length**0.5))]
 
 
 def fit_variants(
@@ -76,7 +77,7 @@ def compare_models(
 def settings_for_recall(
     series: DataFrame, queries: DataFrame, models: Sequence[GridModel], target: float, k: int = 10
 ) -> list[Setting]:
-    """Each model's setting for ``target`` recall on these queries, those with the least work first.
+    """Each model's setting for ``target`` recall on these queries.
 
     Every model has one, since at 0 votes all series are candidates.
     """
@@ -87,27 +88,31 @@ def settings_for_recall(
     strictest = reaching.groupBy("model_no").agg(
         F.expr("max(struct(min_votes, recall, candidate_pairs, candidate_fraction))")
     )
-    settings = [Setting(models[number], *measured) for number, measured in sorted(strictest.collect())]
-    return sorted(settings, key=lambda setting: setting.work_per_pair)
+    return [Setting(models[number], *measured) for number, measured in sorted(strictest.collect())]
 
 
-def time_searches(series: DataFrame, queries: DataFrame, settings: Sequence[Setting], k: int = 10) -> list[Setting]:
-    """The settings with the time that one search of stored buckets takes on this cluster, fastest first."""
-    placements = [with_buckets(series, setting.model, ["series_id", "points"]) for setting in settings]
-    stored = concurrently(series.sparkSession, [partial(materialize, placed) for placed in placements])
+def time_searches(
+    series: DataFrame, queries: DataFrame, settings: Sequence[Setting], k: int = 10, repeats: int = 3
+) -> list[Setting]:
+    """The settings with the median time that a search of stored buckets takes on this cluster, fastest first.
 
-    def seconds(placed: DataFrame, setting: Setting) -> float:
-        criteria = Criteria(setting.model.spec.length, setting.model, setting.min_votes, placed=True)
+    The points are stored once, beside one column of buckets per setting. The settings take turns, so
+    that a change in the cluster's load affects them alike.
+    """
+    buckets = [buckets_of(setting.model).alias(f"buckets_{number}") for number, setting in enumerate(settings)]
+
+    def seconds(stored: DataFrame, number: int) -> float:
+        model, placed = settings[number].model, stored.withColumnRenamed(f"buckets_{number}", "buckets")
+        criteria = Criteria(model.spec.length, model, settings[number].min_votes, placed=True)
         started = time.perf_counter()
         search(placed, queries, criteria, k).write.format("noop").mode("append").save()
         return time.perf_counter() - started
 
-    # The first search also pays for compiling the plan, so it is not counted.
-    seconds(stored[0], settings[0])
-    clocked = [
-        replace(setting, search_seconds=seconds(placed, setting))
-        for placed, setting in zip(stored, settings, strict=True)
-    ]
+    with scratch_scope(series.sparkSession):
+        stored = write_and_read(series.select("series_id", "points", *buckets))
+        turns = [[seconds(stored, number) for number in range(len(settings))] for _ in range(repeats)]
+    medians = np.median(turns, axis=0).tolist()
+    clocked = [replace(setting, search_seconds=median) for setting, median in zip(settings, medians, strict=True)]
     return sorted(clocked, key=lambda setting: setting.search_seconds)
 
 

@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shapegrid.index.tuned import candidate_models
 from shapegrid.operators import evaluation, tuning
 from shapegrid.plans.tables import LENGTH, SIMILAR, SPEC, Tables
 
-FINALISTS = 3
-
 
 def znorm_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance of each requested pair of series after normalising both."""
@@ -52,10 +49,10 @@ def distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def auto_tune_index(spark: SparkSession, data_dir: str, recall: float = 0.9) -> DataFrame:
     """Per candidate model, the strictest threshold that reaches ``recall``, and which model is ``chosen``.
 
-    The three that promise the least work are timed on this cluster, and the fastest wins.
+    Every model is timed several times on this cluster, and the fastest wins.
     """
     tables = Tables(spark, data_dir)
     series, queries = tables.series(), tables.queries()
-    settings = tuning.settings_for_recall(series, queries, candidate_models(series, LENGTH), recall)
-    ordered = [*tuning.time_searches(series, queries, settings[:FINALISTS]), *settings[FINALISTS:]]
+    settings = tuning.settings_for_recall(series, queries, tuning.candidate_models(series, LENGTH), recall)
+    ordered = tuning.time_searches(series, queries, settings)
     return tuning.describe(spark, ordered, chosen=ordered[0])
