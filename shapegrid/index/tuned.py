@@ -1,51 +1,102 @@
-"""An index that chooses its own parameters and vote threshold to reach a recall target."""
+"""An index whose searches choose a vote threshold for each query, so as to reach a recall target.
+
+A query's best-voted series show a distance within which its true neighbours lie. The chance that a
+series at that distance shares a cell follows from the geometry of random projections, and with it
+the most votes that can be asked for. No exact search is needed, and no knowledge of the queries.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from statistics import NormalDist
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shapegrid.functions.arrow import Columns, derive, to_matrix
+from shapegrid.functions.blocks import Comparison, Side
+from shapegrid.functions.numeric import znormalize
 from shapegrid.index.building import build_index
 from shapegrid.index.stored import GridIndex
 from shapegrid.model import GridModel, GridSpec
-from shapegrid.operators.fitting import TooFewSeries
-from shapegrid.operators.search import Criteria, relaxed_search
-from shapegrid.operators.tuning import fit_variants, settings_for_recall
-from shapegrid.operators.validation import usable
-from shapegrid.runtime import log, materialize
-
-SKETCH_SIZES = (30, 60)
-GRID_DIMS = (1, 2)
-GRID_SIZES = (4, 8)
-
+from shapegrid.operators.scanning import compare_with_queries
+from shapegrid.operators.search import Criteria
+from shapegrid.operators.tiles import match_schema
+from shapegrid.operators.topk import top_k
+from shapegrid.runtime import materialize
 
-def candidate_models(series: DataFrame, length: int) -> list[GridModel]:
-    """The models worth trying on usable series. A collection too small to fit gets cells of fixed width."""
-    try:
-        return fit_variants(series, GridSpec(length), SKETCH_SIZES, GRID_DIMS, GRID_SIZES)
-    except TooFewSeries:
-        return [GridModel.unfitted(GridSpec(length, cell_width=length**0.5))]
+SKETCH_SIZE, GRID_SIZE = 120, 4
 
+# How many of its best-voted series a query measures first, for each match that it wants.
+_PROBES_PER_MATCH = 3
 
-def build_tuned_index(
-    series: DataFrame, typical_queries: DataFrame, path: str, length: int, recall: float, k: int = 10
-) -> GridIndex:
-    """Index raw series under the cheapest setting that reaches ``recall`` on some usable, typical queries.
 
-    Finding their true neighbours takes one exact scan, which later batches do not repeat.
-    """
-    collection = usable(series, length)
-    best = settings_for_recall(collection, typical_queries, candidate_models(collection, length), recall, k)[0]
-    log.info("calibration measured %d exact distances", best.all_pairs)
-    log.info("chose %s at %d votes, for a recall of %.3f", best.model.spec, best.min_votes, best.recall)
-    index = build_index(series, path, best.model)
-    index.store.commit(notes={"tuning": {"min_votes": best.min_votes, "recall": best.recall, "k": k}})
+def build_tuned_index(series: DataFrame, path: str, length: int, recall: float, k: int = 10) -> GridIndex:
+    """Index raw series for :func:`search_tuned`, in many coarse grids whose votes grade distance finely."""
+    if not 0 < recall <= 1:
+        raise ValueError(f"the recall target must be in (0, 1], not {recall}")
+    model = GridModel.unfitted(GridSpec(length, SKETCH_SIZE, grid_dim=1, grid_size=GRID_SIZE))
+    quantiles = [*NormalDist(0, length**0.5).quantiles(GRID_SIZE), model.sketch_limit]
+    index = build_index(series, path, model.with_bounds(np.tile(quantiles, (SKETCH_SIZE, 1))))
+    index.store.commit(notes={"tuning": {"recall": recall, "k": k}})
     return index
 
 
 def search_tuned(index: GridIndex, queries: DataFrame) -> tuple[DataFrame, int]:
-    """Full lists for usable queries at the stored threshold, and how many candidates' distances that took."""
-    tuning, model = index.store.notes["tuning"], index.model
+    """Full lists for usable queries, and how many exact distances it took in all to find them."""
+    model, recall, k = index.model, *(index.store.notes["tuning"][name] for name in ("recall", "k"))
+    series, probes = index.series(), _PROBES_PER_MATCH * k
     measured = queries.sparkSession.sparkContext.accumulator(0)
-    criteria = Criteria(model.spec.length, model, tuning["min_votes"], placed=True)
-    matches = materialize(relaxed_search(index.series(), queries, criteria, tuning["k"], measured))
-    return matches, measured.value
+
+    def scan(asked: DataFrame, side: Side, choose: Callable[[Comparison], np.ndarray], keep: int) -> DataFrame:
+        def reduce(pairs: Comparison) -> Iterator[pa.Table]:
+            chosen = pairs.open & choose(pairs)
+            measured.add(int(chosen.sum()))
+            yield pairs.matches(chosen, keep)
+
+        schema = match_schema(asked, side, series, Side(), voting=True)
+        job = Criteria(model.spec.length, model, placed=True).job(reduce, schema, side, Side(), keep)
+        return compare_with_queries(asked, series, model.spec.length, job)
+
+    def best_voted(pairs: Comparison) -> np.ndarray:
+        chosen = np.zeros_like(pairs.open)
+        np.put_along_axis(chosen, np.argsort(~pairs.votes, axis=1, kind="stable")[:, :probes], True, axis=1)
+        return chosen
+
+    def enough_votes(pairs: Comparison) -> np.ndarray:
+        # Flat series are equally far from a query whatever their votes, so the first few always count.
+        first_flat = pairs.right.flat & (np.cumsum(pairs.right.flat) <= k)
+        return (pairs.votes >= pairs.left.column("min_votes")[:, None]) | first_flat
+
+    def thresholds(rows: pa.Table) -> Columns:
+        z, _ = znormalize(to_matrix(rows["points"]))
+        return {"min_votes": votes_for_recall(model, z, rows["radius"].to_numpy(), recall)}
+
+    by_votes = F.expr("dense_rank() OVER (PARTITION BY query_id ORDER BY votes DESC, series_id)")
+    probed = scan(queries, Side(["query_id"]), best_voted, probes).withColumn("rank", by_votes)
+    first = materialize(top_k(probed.where(f"rank <= {probes}"), k).drop("rank"))
+    radii = queries.join(first.groupBy("query_id").agg(F.max("distance").alias("radius")), "query_id")
+    tuned = derive(radii, thresholds, "min_votes int", ["query_id", "points"], reads=["points", "radius"])
+    further = scan(tuned, Side(["query_id"], ["min_votes"]), enough_votes, k).drop("min_votes")
+    return materialize(top_k(first.unionByName(further), k)), measured.value
+
+
+def votes_for_recall(model: GridModel, z: np.ndarray, radius: np.ndarray, recall: float) -> np.ndarray:
+    """For each query, the most votes that a series at its ``radius`` gets with probability ``recall``.
+
+    At correlation r, such a series' projection is normal around r times the query's, with variance
+    ``length * (1 - r**2)``. The grids, of one projection each, vote independently.
+    """
+    length, components = model.spec.length, np.arange(model.spec.sketch_size)
+    correlation = (1 - np.square(radius) / (2 * length))[:, None]
+    spread = np.sqrt(length * np.maximum(1 - np.square(correlation), 1e-12))
+    sketch = model.sketch(z)
+    edges = np.pad(model.bounds[:, :-1], [(0, 0), (1, 1)], constant_values=(-np.inf, np.inf))
+    low, high = ((edges[components, model.quantize(sketch) + side] - correlation * sketch) / spread for side in (0, 1))
+    below = np.vectorize(NormalDist().cdf)
+    at_least = np.eye(1, len(components) + 1).repeat(len(z), axis=0)
+    for chance in (below(high) - below(low)).T:
+        at_least[:, 1:] += chance[:, None] * (at_least[:, :-1] - at_least[:, 1:])
+    return (at_least[:, 1:] >= recall).sum(axis=1, dtype=np.int32)

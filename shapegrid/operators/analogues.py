@@ -11,7 +11,7 @@ from shapegrid.functions.expressions import all_finite
 from shapegrid.operators.search import Criteria, scan_matches, search
 from shapegrid.operators.sketching import with_stats, with_z
 from shapegrid.operators.topk import top_k
-from shapegrid.runtime import materialize
+from shapegrid.runtime import broadcast_if_small, materialize
 
 
 def classify(series: DataFrame, labels: DataFrame, queries: DataFrame, criteria: Criteria, k: int = 10) -> DataFrame:
@@ -20,7 +20,8 @@ def classify(series: DataFrame, labels: DataFrame, queries: DataFrame, criteria:
     ``labels`` has one row of ``series_id, label`` per labelled series. ``support`` of the query's
     ``neighbors`` have the winning label; among tied labels, that of the nearer series wins.
     """
-    labelled = scan_matches(series, queries, criteria).join(labels, "series_id")
+    known = series.join(broadcast_if_small(labels, row_bytes=128), "series_id")
+    labelled = scan_matches(known, queries, criteria, k=k, carry=["label"])
     per_label = top_k(labelled, k).groupBy("query_id", "label")
     tally = per_label.agg(F.expr("int(count(*)) AS support"), F.expr("min(rank) AS best_rank"))
     winners = tally.groupBy("query_id").agg(

@@ -15,7 +15,7 @@ from shapegrid.functions.numeric import to_distance, znormalize
 from shapegrid.model import GridModel
 from shapegrid.operators.scanning import compare_with_queries
 from shapegrid.operators.search import QUERY_SIDE, Criteria, scan_matches
-from shapegrid.operators.sketching import points_once
+from shapegrid.operators.sketching import each_once, points_once
 from shapegrid.operators.skew import join_skewed
 from shapegrid.operators.tiles import match_schema
 from shapegrid.operators.topk import top_k
@@ -135,17 +135,23 @@ def distance_quantiles(
 
     schema = ", ".join([*fields(queries, QUERY_SIDE.columns), "distance double, weight bigint"])
     job = Criteria(length).job(reduce, schema, QUERY_SIDE, Side())
-    runs = compare_with_queries(queries, points_once(series), length, job)
-    # Distances are rounded and at most 2 * sqrt(length), so a query's window does not grow without limit.
-    merged = runs.groupBy("query_id", "distance").agg(F.expr("sum(weight) AS weight"))
-    running = merged.selectExpr(
-        "*",
-        "sum(weight) OVER (PARTITION BY query_id ORDER BY distance) AS reached",
-        "sum(weight) OVER (PARTITION BY query_id) AS total",
-    )
-    wanted = running.selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS percent")
+    runs = compare_with_queries(queries, each_once(series), length, job)
+    merged = materialize(runs.groupBy("query_id", "distance").agg(F.expr("sum(weight) AS weight")))
+    # A histogram finds the hundredth that holds each quantile, and that has at most 10,000 rounded distances.
+    binned = merged.selectExpr("*", "int(100 * distance) AS bin")
     crossing = "100 * (reached - weight) < percent * total AND percent * total <= 100 * reached"
-    return wanted.where(crossing).select("query_id", "percent", "distance")
+    bins = (
+        binned.groupBy("query_id", "bin")
+        .agg(F.expr("sum(weight) AS weight"))
+        .withColumn("reached", F.expr("sum(weight) OVER (PARTITION BY query_id ORDER BY bin)"))
+        .withColumn("total", F.expr("sum(weight) OVER (PARTITION BY query_id)"))
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where(crossing)
+        .selectExpr("query_id", "bin", "percent", "total", "reached - weight AS below")
+    )
+    reached = F.expr("below + sum(weight) OVER (PARTITION BY query_id, bin, percent ORDER BY distance)")
+    inside = binned.join(bins, ["query_id", "bin"]).withColumn("reached", reached)
+    return inside.where(crossing).select("query_id", "percent", "distance")
 
 
 def _with_both_series(pairs: DataFrame, series: DataFrame, how: str) -> DataFrame:
@@ -178,7 +184,7 @@ def _vote_histogram(series: DataFrame, queries: DataFrame, models: Sequence[Grid
     length = models[0].spec.length
     schema = ", ".join([*fields(queries, QUERY_SIDE.columns), "model_no int, votes int, pairs bigint"])
     partial = compare_with_queries(
-        queries, points_once(series), length, Criteria(length).job(reduce, schema, QUERY_SIDE, Side())
+        queries, each_once(series), length, Criteria(length).job(reduce, schema, QUERY_SIDE, Side())
     )
     counts = partial.groupBy("model_no", "query_id", "votes").agg(F.expr("sum(pairs) AS pairs"))
     best = "bigint(votes = max(votes) OVER (PARTITION BY model_no, query_id)) AS best"

@@ -12,7 +12,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,15 +107,12 @@ def all_matches(
     return scan_matches(series, queries, criteria, key=key, carry=carry).dropDuplicates(["query_id", *key])
 
 
-def relaxed_search(
-    series: DataFrame, queries: DataFrame, criteria: Criteria, k: int = 10, measured: Accumulator | None = None
-) -> DataFrame:
+def relaxed_search(series: DataFrame, queries: DataFrame, criteria: Criteria, k: int = 10) -> DataFrame:
     """Like :func:`search`, but each query needs fewer and fewer votes until ``k`` series qualify.
 
     ``min_votes`` tells where it stopped; at 0 every series qualifies. One scan serves all
     thresholds: it keeps the ``k`` nearest series per query and number of votes, which is enough
-    both to find where a query stops and to rank what qualifies there. ``measured`` counts the pairs
-    whose distance was needed.
+    both to find where a query stops and to rank what qualifies there.
     """
     start = criteria.min_votes
 
@@ -127,8 +123,6 @@ def relaxed_search(
             mask = pairs.open & (levels == level) & (qualified < k)[:, None]
             qualified += np.count_nonzero(mask, axis=1)
             yield pairs.matches(mask, k)
-        if measured is not None:
-            measured.add(int(qualified.sum()))
 
     schema = match_schema(queries, QUERY_SIDE, series, Side(), voting=True)
     found = compare_with_queries(queries, series, criteria.length, criteria.job(reduce, schema, QUERY_SIDE, Side(), k))
@@ -148,8 +142,32 @@ def search_as_of(series: DataFrame, queries: DataFrame, criteria: Criteria, days
     """Search only the series whose ``recorded_at`` lies in the ``days`` before a query's ``asked_at``."""
     first, last = time_span(queries, "asked_at")
     relevant = series.where(f"recorded_at >= {first} - INTERVAL {days} DAYS AND recorded_at < {last}")
-    matches = scan_matches(relevant, queries, criteria, carry=["recorded_at"], query_carry=["asked_at"])
-    return top_k(matches.where(f"recorded_at >= asked_at - INTERVAL {days} DAYS AND recorded_at < asked_at"), k)
+    asked = queries.selectExpr("*", f"asked_at - INTERVAL {days} DAYS AS since")
+    left, right = replace(QUERY_SIDE, carry=["since", "asked_at"]), Side(carry=["recorded_at"])
+
+    def reduce(pairs: Comparison) -> Iterator[pa.Table]:
+        recorded, (since, until) = pairs.right.column("recorded_at"), map(pairs.left.column, left.carry)
+        yield pairs.matches(criteria.candidates(pairs) & (since[:, None] <= recorded) & (recorded < until[:, None]), k)
+
+    job = criteria.job(reduce, match_schema(asked, left, series, right, criteria.model is not None), left, right)
+    return top_k(compare_with_queries(asked, relevant, criteria.length, job, criteria.min_votes).drop("since"), k)
+
+
+def nearest_per_group(
+    series: DataFrame, queries: DataFrame, criteria: Criteria, group: str, k: int, key: Sequence[str] = ID
+) -> DataFrame:
+    """Each query's ``k`` nearest candidates within each value of the series' ``group`` column, ranked there."""
+    right = Side(key, carry=[] if group in key else [group])
+
+    def reduce(pairs: Comparison) -> Iterator[pa.Table]:
+        found = pairs.matches(criteria.candidates(pairs)).sort_by("distance")
+        owners = found.select(["query_id", group]).to_pandas()
+        yield found.filter(owners.groupby(["query_id", group], dropna=False).cumcount().to_numpy() < k)
+
+    schema = match_schema(queries, QUERY_SIDE, series, right, criteria.model is not None)
+    job = criteria.job(reduce, schema, QUERY_SIDE, right)
+    found = compare_with_queries(queries, series, criteria.length, job, criteria.min_votes)
+    return top_k(found, k, per=["query_id", group], key=key)
 
 
 def time_span(rows: DataFrame, column: str) -> list[str]:

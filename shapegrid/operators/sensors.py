@@ -16,7 +16,7 @@ from shapegrid.functions.arrow import Columns, derive, scatter
 from shapegrid.functions.blocks import Comparison, Side
 from shapegrid.functions.expressions import is_finite
 from shapegrid.functions.numeric import fill_gaps
-from shapegrid.operators.search import Criteria, scan_matches
+from shapegrid.operators.search import Criteria, nearest_per_group
 from shapegrid.operators.skew import crowded_keys
 from shapegrid.operators.tiles import PairJob, compare_within, in_bins, match_schema
 from shapegrid.operators.topk import top_k
@@ -81,9 +81,10 @@ def windows(days: DataFrame) -> DataFrame:
 
     Each day is joined to the next before it is cut, so the windows themselves are never shuffled.
     """
-    ahead = "OVER (PARTITION BY sensor_id ORDER BY series_day)"
-    two_days = f"if(lead(series_day) {ahead} = date_add(series_day, 1), concat(points, lead(points) {ahead}), points)"
-    spans = days.repartition(parallelism(days.sparkSession), "sensor_id").selectExpr(*DAY_KEY, f"{two_days} AS span")
+    both_days = "posexplode(array(series_day, date_sub(series_day, 1))) AS (half, series_day)"
+    halves = days.selectExpr("sensor_id", "points", both_days).repartition(parallelism(days.sparkSession), *DAY_KEY)
+    own, following = (F.first(F.expr(f"if(half = {half}, points, NULL)"), ignorenulls=True) for half in (0, 1))
+    spans = halves.groupBy(*DAY_KEY).agg(F.concat(own, F.coalesce(following, F.array())).alias("span")).dropna()
     starts = spans.selectExpr("*", f"explode(sequence(0, least(size(span) - {SLOTS}, {SLOTS - 1}))) AS slot")
     return starts.selectExpr(
         "sensor_id",
@@ -94,9 +95,8 @@ def windows(days: DataFrame) -> DataFrame:
 
 def subsequence_search(days: DataFrame, queries: DataFrame, criteria: Criteria, k: int = 10) -> DataFrame:
     """Each query's ``k`` nearest sensors, each by its nearest candidate window, the earliest on a tie."""
-    matches = scan_matches(windows(days), queries, criteria, key=["sensor_id", "window_start"])
-    per_sensor = matches.groupBy("query_id", "sensor_id").agg(F.expr("min(struct(distance, window_start)) AS best"))
-    return top_k(per_sensor.select("query_id", "sensor_id", "best.*"), k, key=["sensor_id"])
+    per_sensor = nearest_per_group(windows(days), queries, criteria, "sensor_id", 1, key=["sensor_id", "window_start"])
+    return top_k(per_sensor.select("query_id", "sensor_id", "distance", "window_start"), k, key=["sensor_id"])
 
 
 def unusual_days(days: DataFrame) -> DataFrame:

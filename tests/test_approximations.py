@@ -11,7 +11,7 @@ from shapegrid.index.building import build_index
 from shapegrid.index.stored import GridIndex
 from shapegrid.index.tuned import build_tuned_index, search_tuned
 from shapegrid.model import GridSpec
-from shapegrid.operators import learning, neighbours
+from shapegrid.operators import learning, neighbours, selfjoin
 from shapegrid.operators.evaluation import search_recall
 from shapegrid.operators.fitting import fit
 from shapegrid.operators.search import Criteria
@@ -87,17 +87,28 @@ def test_a_tuned_index_reaches_its_recall_and_can_be_reused(setup, tmp_path):
     again, measured = search_tuned(GridIndex.open(setup[0], f"{tmp_path}/index"), Tables(*setup).queries())
     assert rows(again.select(*matches.columns)) == rows(matches)
     assert len(found) <= measured < truth.size
+    assert Store(setup[0], f"{tmp_path}/index").notes["last_search"]["exact_distances"] > 0
+
+
+def test_a_tuned_index_measures_a_small_share_for_queries_it_has_not_seen(spark, tmp_path):
+    points, asked = walks(8000), walks(60, seed=1)
+    index = build_tuned_index(series_frame(spark, points), str(tmp_path), 96, recall=0.95)
+    matches, measured = search_tuned(index, queries_frame(spark, asked))
+    found, truth = matches.toPandas(), brute.distances(brute.normalize(asked), brute.normalize(points))
+    assert (found.distance <= np.sort(truth, axis=1)[found.query_id, 9] + 1e-6).mean() >= 0.9
+    assert len(found) == 600 and measured < 0.1 * truth.size
 
 
 def test_a_collection_too_small_to_tune_is_searched_whole(spark, tmp_path):
     queries = queries_frame(spark, walks(2, seed=1))
-    index = build_tuned_index(series_frame(spark, walks(3)), queries, str(tmp_path), 96, recall=0.9)
+    index = build_tuned_index(series_frame(spark, walks(3)), str(tmp_path), 96, recall=0.9)
     assert search_tuned(index, queries)[0].count() == 6
 
 
 def test_tuning_chooses_the_fastest_setting_that_reaches_the_target(spark, data_dir):
     settings = evaluation.auto_tune_index(spark, data_dir).toPandas()
     (chosen,) = settings[settings.chosen].itertuples()
+    assert len(settings) == 8 and (settings.search_seconds > 0).all()
     assert (settings.recall >= 0.9).all() and chosen.search_seconds == settings.search_seconds.min()
 
     tables = Tables(spark, data_dir)
@@ -119,16 +130,29 @@ def test_correlated_pairs_are_true_and_nearly_complete(setup):
     assert all(pair in found for pair, correlation in truth.items() if correlation > 1 - 1e-15)
 
 
+def test_which_correlated_pairs_are_found_depends_on_no_other_row_and_no_limit(spark, cramped):
+    points = np.vstack([walks(150), walks(150) + np.random.default_rng(0).normal(0, 0.3, (150, 96)).astype(np.float32)])
+    more = series_frame(cramped, points).union(series_frame(cramped, np.vstack([points, walks(300, seed=1)])))
+    alone, among = (
+        selfjoin.correlated_pairs(series, 96, 0.99, miss_chance=0.5).where("other_series_id < 300")
+        for series in (series_frame(spark, points), more)
+    )
+    assert 20 < len(found := rows(alone)) < np.triu(np.corrcoef(points) >= 0.99, 1).sum() and found == rows(among)
+
+
 def test_the_neighbour_graph_is_mostly_right(setup):
     assert graph_recall(collection.knn_graph(*setup).toPandas(), brute.load(setup[1]).without_flat(), 10) >= 0.8
 
 
-@pytest.mark.parametrize("session", ["spark", "cramped"])
-def test_pivot_lists_reach_the_recall_on_one_and_on_two_levels(request, session):
+def test_pivot_lists_reach_the_recall_over_several_levels_whatever_the_limits(spark, cramped):
     points = np.vstack([walks(1200, length=24), np.random.default_rng(0).standard_normal((300, 24)).astype(np.float32)])
-    series = series_frame(request.getfixturevalue(session), points)
-    graph = neighbours.knn_graph(series, 24, k=5, recall=0.95, pivots=neighbours.PivotLists(3, 4)).toPandas()
-    assert graph_recall(graph, brute.Collection(np.arange(1500), points, brute.normalize(points)), 5) >= 0.93
+    plain, repeated = series_frame(spark, points), series_frame(cramped, points).union(series_frame(cramped, points))
+    graph, again = (
+        neighbours.knn_graph(series, 24, k=5, recall=0.95, pivots=neighbours.PivotLists(3, 4))
+        for series in (plain, repeated)
+    )
+    assert rows(graph) == rows(again)
+    assert graph_recall(graph.toPandas(), brute.Collection(np.arange(1500), points, brute.normalize(points)), 5) >= 0.93
 
 
 @pytest.mark.parametrize("count", [0, 1, 4])
