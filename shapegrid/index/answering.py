@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 
 from shapegrid.operators.topk import nest
 from shapegrid.operators.validation import screen
+from shapegrid.runtime import scratch_scope
 from shapegrid.sources.result_lines import RESULT_LINES, format_results
 from shapegrid.sources.store import Store
 
 RESULT_FORMATS = ("text", "parquet")
 MATCHES = "matches"
 REJECTED_QUERIES = "rejected_queries"
+TEXT_FOLDER = "format=text"
 
 
 def publish_answers(
@@ -23,20 +25,23 @@ def publish_answers(
     """Screen raw queries, answer the accepted ones with ``search(queries, carry=...)``, and publish both.
 
     The results are one text line per query in the table ``lines``, or one Parquet row per match in
-    ``matches``. They replace whatever an earlier run published at ``path``.
+    ``matches``. They replace whatever an earlier run published at ``path``. Text always lies in the
+    subfolder ``TEXT_FOLDER`` and all else is hidden, so a plain text read of ``path`` gives just the lines.
     """
     if format not in RESULT_FORMATS:
         raise ValueError(f"the result format must be one of {', '.join(RESULT_FORMATS)}, not {format!r}")
-    store = Store(queries.sparkSession, path)
+    store = Store(queries.sparkSession, path, hidden=True)
     if "model" in store.notes:
         raise ValueError(f"{path} holds an index; results need a folder of their own")
     asked, refused = store.stage_screened(screen(queries, length, "query_id"), "queries")
     answer = partial(search, store.read(asked))
-    if format == "text":
-        lines = format_results(nest(answer(carry=["points"]), store.read(asked)))
-        results = {RESULT_LINES: store.stage(lines, RESULT_LINES, "text")}
-    else:
-        matches = answer(carry=[]).select("query_id", "rank", "series_id", "votes", "distance")
-        results = {MATCHES: store.stage(matches, MATCHES)}
+    with scratch_scope(store.spark):
+        if format == "text":
+            lines = format_results(nest(answer(carry=["points"]), store.read(asked)))
+            results = {RESULT_LINES: store.show(store.stage(lines, RESULT_LINES, "text"), TEXT_FOLDER)}
+        else:
+            matches = answer(carry=[]).select("query_id", "rank", "series_id", "votes", "distance")
+            results = {MATCHES: store.stage(matches, MATCHES)}
+            store.show(None, TEXT_FOLDER)
     store.commit(replace={**results, REJECTED_QUERIES: refused}, start_over=True)
     return store

@@ -11,7 +11,8 @@ from shapegrid.index.stored import GridIndex
 from shapegrid.model import GridModel, GridSpec
 from shapegrid.operators.fitting import fit
 from shapegrid.operators.validation import accepted, screen
-from shapegrid.runtime import log
+from shapegrid.runtime import log, scratch_scope
+from shapegrid.sources.readers import parsed_once
 from shapegrid.sources.store import Store
 
 
@@ -22,11 +23,11 @@ def build_index(series: DataFrame, path: str, start: GridSpec | GridModel, overw
     ``overwrite`` is set, in which case it can be searched until the new one is complete.
     """
     store = _claim(series.sparkSession, path, overwrite)
-    screened = screen(series, _spec_of(start).length)
-    model = fit(accepted(screened), start)
-    store.commit(
-        replace=stage_load(store, screened, model), notes={"model": model.to_dict(), "ready": True}, start_over=True
-    )
+    with scratch_scope(store.spark):
+        screened = screen(parsed_once(series), _spec_of(start).length)
+        model = fit(accepted(screened), start)
+        notes = {"model": model.to_dict(), "ready": True, "built_after": store.version}
+        store.commit(replace=stage_load(store, screened, model), notes=notes, start_over=True)
     return GridIndex(store)
 
 

@@ -10,7 +10,7 @@ from shapegrid.index.answering import publish_answers
 from shapegrid.index.building import build_index
 from shapegrid.operators.search import search
 from shapegrid.plans.tables import CLOSE, LENGTH, SIMILAR, SPEC, Tables
-from shapegrid.runtime import concurrently
+from shapegrid.runtime import concurrently, new_folder
 from shapegrid.sources import objectfile, text
 from shapegrid.sources.readers import read_queries, read_series
 from shapegrid.sources.result_lines import parse_results, read_result_lines
@@ -45,7 +45,7 @@ def text_files_search(spark: SparkSession, data_dir: str, out: str | None = None
     collection, queries = concurrently(
         spark, [partial(_text_files, tables, name) for name in ("series_lines", "query_lines")]
     )
-    index = build_index(read_series(spark, collection), tables.out("index"), SPEC)
+    index = build_index(read_series(spark, collection), tables.out("index"), SPEC, overwrite=True)
     publish_answers(
         read_queries(spark, queries), LENGTH, partial(index.search, threshold=SIMILAR), tables.out("results")
     )
@@ -61,10 +61,10 @@ def write_results_text(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def _text_files(tables: Tables, name: str) -> str:
-    path = tables.out(f"{name}.txt")
+    path = f"{new_folder(tables.spark, 'files')}/{name}.txt"
     text.write_lines(tables.read(name), path)
     return path
 
 
 def _object_files(tables: Tables) -> str:
-    return objectfile.write_records(tables.read("series_blobs"), tables.out("archives"))
+    return objectfile.write_records(tables.read("series_blobs"), new_folder(tables.spark, "files"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shapegrid.runtime import write_and_read
 from shapegrid.sources.objectfile import read_objectfile
 from shapegrid.sources.text import read_text
 
@@ -35,6 +36,11 @@ def read_series(spark: SparkSession, path: str, format: str | None = None, first
     raise ValueError(f"format must be one of {', '.join(FORMATS)}, not {format!r}")
 
 
+def parsed_once(rows: DataFrame) -> DataFrame:
+    """Rows that can be read several times. Those parsed from text or object files are stored first."""
+    return write_and_read(rows) if "reason" in rows.columns else rows
+
+
 def read_queries(spark: SparkSession, path: str, format: str | None = None, first_col: int = 1) -> DataFrame:
     """Like :func:`read_series`, with the id as ``query_id``."""
     rows = read_series(spark, path, format, first_col)

@@ -37,7 +37,7 @@ def format_results(nested: DataFrame) -> DataFrame:
     def compute(rows: pa.Table) -> Columns:
         lists = rows["matches"].combine_chunks()
         found = lists.flatten()
-        matches = _entries(found.field("series_id"), found.field("points"), _floats(found.field("distance")))
+        matches = _entries(found.field("series_id"), found.field("points"), format_floats(found.field("distance")))
         ids, points = rows["query_id"].combine_chunks(), rows["query_points"].combine_chunks()
         return {"value": _entries(ids, points, _bracketed(lists, matches))}
 
@@ -63,13 +63,16 @@ def parse_results(lines: DataFrame) -> DataFrame:
 
 
 def _entries(ids: pa.Array, points: pa.ListArray, rest: pa.Array) -> pa.Array:
-    return _concat("((", ids.cast(pa.string()), ",", _bracketed(points, _floats(points.flatten())), "),", rest, ")")
+    return _concat("((", ids.cast(pa.string()), ",", _bracketed(points, format_floats(points.flatten())), "),", rest, ")")
 
 
-def _floats(values: pa.Array) -> pa.Array:
-    """Measured values repeat a lot, so each distinct bit pattern is formatted once."""
-    patterns, positions = np.unique(values.to_numpy().astype(np.float32).view(np.uint32), return_inverse=True)
-    return pa.array([format_float(value) for value in patterns.view(np.float32)], pa.string()).take(positions)
+def format_floats(values: pa.Array) -> pa.Array:
+    """:func:`format_float` of a whole column. Arrow spells all values that need no exponent in one call."""
+    floats = values.to_numpy().astype(np.float32)
+    plain = pa.array(floats).cast(pa.string())
+    plain = _concat(plain, pc.if_else(pc.match_substring(plain, "."), "", ".0"))
+    unusual = ~((floats == 0) | ((1e-3 <= np.abs(floats)) & (np.abs(floats) < 1e7)))
+    return pc.replace_with_mask(plain, unusual, pa.array(map(format_float, floats[unusual]), pa.string()))
 
 
 def _bracketed(lists: pa.ListArray, texts: pa.Array) -> pa.Array:

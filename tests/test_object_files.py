@@ -120,3 +120,15 @@ def test_object_files_and_text_give_the_same_index(spark, odd_dir, tmp_path):
     assert rows(files.build_index_from_object_files(spark, odd_dir, str(tmp_path))) == rows(from_text.postings())
     reasons = {row.reason for row in GridIndex.open(spark, f"{tmp_path}/index").quarantine().collect()}
     assert {"cut_short", "wrong_length", "conflicting_id"} <= reasons
+
+
+def test_a_build_decodes_each_record_once(spark, odd_dir, tmp_path):
+    records, seen = spark.read.parquet(f"{odd_dir}/series_blobs.parquet"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    build_index(objectfile.decode_records(records.mapInArrow(counting, records.schema)), str(tmp_path), GridSpec(96))
+    assert seen.value == records.count()

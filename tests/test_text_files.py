@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from shapegrid.plans import files, searching_sql
 from shapegrid.sources.readers import format_of
-from shapegrid.sources.result_lines import format_float
+from shapegrid.sources.result_lines import format_float, format_floats
 from shapegrid.sources.store import Store
 from shapegrid.sources.text import parse_lines, read_text, write_lines, write_text
 from tests.frames import rows, series_frame, walks
@@ -91,6 +92,11 @@ def test_floats_are_written_in_jvm_style(text):
     assert format_float(np.float32(text)) == text
 
 
+@given(st.lists(st.floats(width=32) | st.floats(-4096, 4096, width=32)))
+def test_floats_are_written_alike_in_bulk(values):
+    assert format_floats(pa.array(values, pa.float32())).to_pylist() == list(map(format_float, np.float32(values)))
+
+
 @given(st.floats(width=32, allow_nan=False))
 def test_a_written_float_reads_back_the_same(value):
     assert np.float32(format_float(np.float32(value))) == np.float32(value)
@@ -111,3 +117,13 @@ def test_result_lines_spell_out_the_nested_results_and_a_rerun_replaces_them(req
         assert sorted(files.write_results_text(spark, folder, str(tmp_path)).collect()) == expected
     reasons = {row.reason for row in Store(spark, f"{tmp_path}/results").read("rejected_queries").collect()}
     assert reasons == {"missing", "wrong_length", "null_point"}
+
+
+@pytest.mark.parametrize("job", [files.write_results_text, files.text_files_search])
+def test_a_plain_read_of_the_result_folder_gives_the_last_run_alone(spark, data_dir, odd_dir, tmp_path, job):
+    runs = []
+    for folder in (data_dir, odd_dir):
+        asked = {row.query_id for row in job(spark, folder, str(tmp_path)).collect()}
+        runs.append([row.value for row in spark.read.text(f"{tmp_path}/results").collect()])
+        assert sorted(int(line[2:].partition(",")[0]) for line in runs[-1]) == sorted(asked)
+    assert not set(runs[0]) & set(runs[1])
