@@ -35,6 +35,7 @@ def parse_options(arguments: Sequence[str] | None = None) -> RunOptions:
     data.add_argument("--input-format", choices=FORMATS, help="format of both inputs, whatever their paths end in")
     data.add_argument("--result-format", choices=RESULT_FORMATS, default="text")
     data.add_argument("--first-col", type=int, default=1, help="field of a text line where values start (default 1)")
+    data.add_argument("--num-partitions", type=int, help="tasks per stage (default: as the Spark session decides)")
 
     model = parser.add_argument_group("grid construction")
     model.add_argument("--force-build", action="store_true", help="build, or append to the index if there is one")
@@ -76,6 +77,7 @@ def parse_options(arguments: Sequence[str] | None = None) -> RunOptions:
             input_format=given.input_format,
             first_col=given.first_col,
             shards=_shards(given) if given.jdbc_url else None,
+            num_partitions=given.num_partitions,
         )
     except ValueError as error:
         parser.error(str(error))

@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from shapegrid.index.answering import MATCHES, RESULT_FORMATS, publish_answers
 from shapegrid.index.building import begin_build, finish_build
 from shapegrid.index.maintenance import append, optimize
+from shapegrid.index.mirror import ShardMirror
 from shapegrid.index.stored import GridIndex, check_parameters
 from shapegrid.model import GridModel, GridSpec
 from shapegrid.operators import voting
 from shapegrid.operators.validation import accepted, common_length, screen
-from shapegrid.runtime import timed
-from shapegrid.sources.jdbc import JdbcShards, open_sharded, save_sharded
-from shapegrid.sources.readers import FORMATS, read_queries, read_series
+from shapegrid.runtime import partitioned, scratch_scope, timed
+from shapegrid.sources.jdbc import JdbcShards
+from shapegrid.sources.readers import FORMATS, parsed_once, read_queries, read_series
 from shapegrid.sources.result_lines import RESULT_LINES, parse_results, read_result_lines
 from shapegrid.sources.store import Store
 
 BUILD, OPTIMIZE, SEARCH = "grid construction", "index creation", "query processing"
+SYNC = "shard synchronisation"
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,8 @@ class RunOptions:
 
     ``parameters`` are fields of :class:`GridSpec`. A new index takes the defaults for the others, and
     the most frequent length of its series; an existing index must agree with those given.
-    With ``shards``, postings are also kept in those databases and searches take their votes from there.
+    With ``shards``, postings are also kept in those databases and searches take their votes from there;
+    every run that builds or optimises brings them up to date. ``num_partitions`` sets the parallelism of all stages.
     """
 
     index_path: str
@@ -46,12 +49,14 @@ class RunOptions:
     input_format: str | None = None
     first_col: int = 1
     shards: JdbcShards | None = None
+    num_partitions: int | None = None
 
     def __post_init__(self) -> None:
         GridSpec(**{"length": 1, **self.parameters})
         problems = {
             "the vote fraction must be in [0, 1]": not 0 <= self.threshold <= 1,
             "k must be at least 1": self.k < 1,
+            "num_partitions must be at least 1": self.num_partitions is not None and self.num_partitions < 1,
             "first_col must not be negative": self.first_col < 0,
             f"the input format must be one of {FORMATS}": self.input_format not in (None, *FORMATS),
             f"the result format must be one of {RESULT_FORMATS}": self.result_format not in RESULT_FORMATS,
@@ -99,16 +104,20 @@ def run_stages(spark: SparkSession, options: RunOptions) -> RunReport:
     queries = _frame(spark, options.queries, read_queries, options) if options.searches else None
 
     seconds, outcome = {}, {}
-    if builds:
-        with timed(BUILD, seconds):
-            _construct(store, _frame(spark, options.series, read_series, options), options)
-    index = GridIndex.open(spark, options.index_path)
-    if options.optimizes:
-        with timed(OPTIMIZE, seconds):
-            optimize(index)
-    if queries is not None:
-        with timed(SEARCH, seconds):
-            outcome = (_save_results if options.save_results else _count_candidates)(index, queries, options)
+    with partitioned(spark, options.num_partitions), scratch_scope(spark):
+        if builds:
+            with timed(BUILD, seconds):
+                _construct(store, _frame(spark, options.series, read_series, options), options)
+        index = GridIndex.open(spark, options.index_path)
+        if options.optimizes:
+            with timed(OPTIMIZE, seconds):
+                optimize(index)
+        if options.shards and (builds or options.optimizes):
+            with timed(SYNC, seconds):
+                ShardMirror(index, options.shards).sync()
+        if queries is not None:
+            with timed(SEARCH, seconds):
+                outcome = (_save_results if options.save_results else _count_candidates)(index, queries, options)
     return RunReport(seconds, index.size(), **outcome)
 
 
@@ -119,16 +128,13 @@ def _frame(
 
 
 def _construct(store: Store, series: DataFrame, options: RunOptions) -> None:
+    series = parsed_once(series)
     if store.notes.get("ready"):
-        index = GridIndex(store)
-        append(index, series)
-    else:
-        if "ready" not in store.notes:
-            begin_build(store.spark, options.index_path, _new_spec(series, options.parameters))
-        index = finish_build(series, options.index_path)
-    if options.shards:
-        save_sharded(index.postings(), index.model, options.shards, store.folder / "shards")
-        index.store.commit(notes={"series_in_shards": index.size()})
+        append(GridIndex(store), series)
+        return
+    if "ready" not in store.notes:
+        begin_build(store.spark, options.index_path, _new_spec(series, options.parameters))
+    finish_build(series, options.index_path)
 
 
 def _new_spec(series: DataFrame, parameters: Mapping[str, float]) -> GridSpec:
@@ -143,9 +149,10 @@ def _new_spec(series: DataFrame, parameters: Mapping[str, float]) -> GridSpec:
 def _candidates(index: GridIndex, queries: DataFrame, options: RunOptions) -> DataFrame:
     if not options.shards:
         return index.candidates(queries, options.threshold)
-    postings, model = open_sharded(index.store.spark, index.store.folder / "shards", options.shards.properties)
-    if model != index.model or index.store.has("changes") or index.store.notes.get("series_in_shards") != index.size():
-        raise ValueError("the index has changed since its postings were written to the databases")
+    mirror = ShardMirror(index, options.shards)
+    if not mirror.is_current():
+        raise ValueError("the index has changed since its postings were written to the databases; run without a search")
+    postings, model = mirror.open()
     return voting.candidates(postings, queries, model, options.threshold)
 
 

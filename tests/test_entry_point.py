@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 
@@ -12,7 +13,7 @@ from shapegrid.index.stages import BUILD, OPTIMIZE, SEARCH, RunOptions, run_stag
 from shapegrid.model import GridModel, GridSpec
 from shapegrid.operators import voting
 from shapegrid.operators.sketching import postings_of
-from shapegrid.sources.jdbc import ShardWriteError, embedded_shards, open_sharded, save_sharded
+from shapegrid.sources.jdbc import JdbcShards, ShardWriteError, embedded_shards, open_sharded, save_sharded
 from shapegrid.sources.result_lines import read_result_lines
 from tests.frames import queries_frame, rows, series_frame, walks
 
@@ -87,6 +88,29 @@ def test_databases_that_missed_an_append_are_not_searched(spark, inputs):
         search = RunOptions(build.index_path, queries=build.series, threshold=1, save_results=False, shards=shards)
         with pytest.raises(ValueError, match="has changed since"):
             run_stages(spark, search)
+        run_stages(spark, RunOptions(build.index_path, shards=shards))
+        assert run_stages(spark, search).statistics["answered_queries"] == 50
+
+
+def test_an_append_sends_the_databases_only_its_own_postings(spark, inputs):
+    sent, write = [], JdbcShards.write
+
+    def counting(shards, postings, *arguments, **options) -> None:
+        sent.append(postings.count())
+        write(shards, postings, *arguments, **options)
+
+    with embedded_shards(spark, 2) as shards, mock.patch.object(JdbcShards, "write", counting):
+        for name in ("first.csv", "more.txt", "more.txt"):
+            run_stages(spark, RunOptions(f"{inputs}/index", f"{inputs}/{name}", force_build=True, shards=shards))
+    assert sent == [50 * 15, 30 * 15, 0]
+
+
+def test_the_number_of_partitions_is_an_option(spark, inputs):
+    session = spark.newSession()
+    arguments = ["--index", f"{inputs}/index", "--series", f"{inputs}/first.csv", "--num-partitions", "3"]
+    run_stages(session, cli.parse_options(arguments))
+    assert len(list(inputs.glob("index/data/*-series-*/*/*.parquet"))) == 3
+    assert session.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
 
 
 def test_a_failed_shard_is_reported_and_the_retry_doubles_nothing(spark, tmp_path):
