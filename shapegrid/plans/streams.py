@@ -23,7 +23,7 @@ from shapegrid.sources.store import Store
 from shapegrid.streaming.adaptive import AdaptiveIndex
 from shapegrid.streaming.answers import QueryAnswers, StandingTopK
 from shapegrid.streaming.ingest import TextIngest
-from shapegrid.streaming.runner import Deliveries, replay
+from shapegrid.streaming.runner import Deliveries, OncePerBatch, replay
 from shapegrid.streaming.sensors import DailySeries, SensorAlerts
 from shapegrid.streaming.watches import ExpiringWatches
 
@@ -125,12 +125,12 @@ def stream_adaptive_refit(spark: SparkSession, data_dir: str, out: str | None =
             f"{results.version + 1} AS search_no", *state, "query_id", "rank", "series_id", "votes", "distance"
         )
 
-    def grow_and_search(batch: DataFrame) -> None:
+    def grow_and_search(batch: DataFrame) -> DataFrame:
         adaptive(batch)
-        results.commit(append={"matches": results.stage(current_matches(), "matches")})
+        return current_matches()
 
     arrivals = Deliveries(series, tables.out("time_series"), "(batch_no - 1) div 3")
-    replay([arrivals], grow_and_search, tables.out("progress"))
+    replay([arrivals], OncePerBatch(results, "matches", grow_and_search), tables.out("progress"))
     return results.read("matches") if results.version else current_matches()
 
 
@@ -140,4 +140,5 @@ def _scattered(column: str) -> str:
 
 
 def _arrivals(tables: Tables, name: str, key: str) -> Deliveries:
-    return Deliveries(tables.read(name), tables.out(name), _scattered(key))
+    """Each row is dealt on its own, so the repeat of a row may come in a later delivery."""
+    return Deliveries(tables.read(name), tables.out(name), _scattered(f"{key}, monotonically_increasing_id()"))

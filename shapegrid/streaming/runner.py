@@ -9,16 +9,37 @@ rather than in executor memory.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shapegrid.runtime import scratch_scope
 from shapegrid.sources.folders import Folder
+from shapegrid.sources.store import Store
 from shapegrid.sources.text import with_file, write_lines
 
-BatchJob = Callable[[DataFrame], None]
+
+@dataclass(frozen=True)
+class OncePerBatch:
+    """Appends what ``produce`` makes of each batch to a table, for output that has no key to tell a repeat by.
+
+    The batch's number is committed with its rows, so a batch that is delivered again is skipped.
+    """
+
+    store: Store
+    table: str
+    produce: Callable[[DataFrame], DataFrame]
+
+    def __call__(self, batch: DataFrame, number: int) -> None:
+        if number > self.store.notes.get("last_batch", -1):
+            rows = self.store.stage(self.produce(batch), self.table)
+            self.store.commit(append={self.table: rows}, notes={"last_batch": number})
+
+
+BatchJob = Callable[[DataFrame], None] | OncePerBatch
 
 
 def parquet_stream(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
@@ -34,8 +55,15 @@ def text_stream(spark: SparkSession, inbox: str) -> DataFrame:
 def start(stream: DataFrame, job: BatchJob, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Run ``job`` at an interval such as ``"1 minute"``, or without one until all present input is done."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, _: job(batch))
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+    def run(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            if isinstance(job, OncePerBatch):
+                job(batch, number)
+            else:
+                job(batch)
+
+    return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 class Deliveries:

@@ -8,71 +8,84 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shapegrid.operators.search import Criteria, scan_matches
 from shapegrid.operators.sensors import DAY_KEY, complete, sensor_days, slotted
-from shapegrid.runtime import broadcast_if_small, materialize
+from shapegrid.runtime import broadcast_if_small, collect_if_small, materialize
 from shapegrid.sources.store import Part, Store
 
+# The readings of a shard are merged when they lie in this many folders.
+_MAX_SHARD_FOLDERS = 8
+
 _DAYS = "sensor_id bigint, series_day date, timely bigint, late bigint, slots int, points array<double>"
 _ALERTS = "query_id bigint, sensor_id bigint, series_day date, votes bigint, distance double"
 
 
 @dataclass(frozen=True)
 class _Change:
-    """The sensor days that a batch has touched, assembled anew, and their dates."""
+    """The sensor days that a batch has touched, assembled anew, and the shards that they lie in."""
 
     days: DataFrame
-    dates: tuple[str, ...]
+    shards: tuple[str, ...]
 
 
 class DailySeries:
     """Stores new ``readings`` and ``late_readings``, and keeps one current row per sensor day in ``days``.
 
     A reading is late if it was received more than ``late_hours`` after it was measured. It is then
-    counted, but has no part in the points. All tables have a folder per date, and a batch reads and
-    rewrites only those of the dates it holds.
+    counted, but has no part in the points. All tables are cut into shards, by date and into
+    ``buckets`` by sensor, and a batch rewrites only those in which it brings something new. The
+    number of buckets is fixed by the first batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, late_hours: int = 24) -> None:
+    def __init__(self, spark: SparkSession, path: str, late_hours: int = 24, buckets: int = 4) -> None:
         self.store = Store(spark, path)
-        self.late_hours = late_hours
+        self.late_hours, self.buckets = late_hours, self.store.notes.get("buckets", buckets)
+        self._shard = f"concat(series_day, '.', pmod(xxhash64(sensor_id), {self.buckets}))"
 
     def __call__(self, readings: DataFrame) -> None:
         store = self.store
         is_late = f"coalesce(received_at > measured_at + INTERVAL {self.late_hours} HOURS, false) AS late"
         arrivals = slotted(readings).selectExpr("*", is_late)
-        dates = tuple(row.series_day.isoformat() for row in arrivals.select("series_day").distinct().collect())
         nothing = Part((), arrivals.schema)
-        stored = store.tables.get("readings", nothing) + store.tables.get("late_readings", nothing)
-        earlier = store.read(stored.ending_in(dates))
-
-        unseen = arrivals.distinct().join(earlier, "reading_id", "left_anti")
-        added = {"readings": nothing, "late_readings": nothing}
-        table_and_date = "concat(if(late, 'late_readings', 'readings'), '-', series_day)"
-        for outcome, part in store.stage_by(unseen, "readings", table_and_date).items():
-            added[outcome.partition("-")[0]] += part
-
-        days = _reassembled(store.read(added["readings"] + added["late_readings"]), earlier)
-        store.commit(append=added, replace=self._updated_tables(_Change(days, dates)))
+        tables = {name: store.tables.get(name, nothing) for name in ("readings", "late_readings")}
+        stored = sum(tables.values(), nothing)
+        concerned = collect_if_small(arrivals.selectExpr(self._shard).distinct(), row_bytes=32)
+        earlier = store.read(stored if concerned is None else stored.ending_in(tuple(concerned[0].to_pylist())))
+
+        added = self._stage_readings(arrivals.distinct().join(earlier, "reading_id", "left_anti"))
+        shards = tuple({outcome.partition("-")[2] for outcome in added})
+        days = _reassembled(store.read(sum(added.values(), nothing)), earlier)
+        crowded = tuple(shard for shard in shards if len(stored.ending_in((shard,)).folders) >= _MAX_SHARD_FOLDERS)
+        merged = self._stage_readings(store.read(stored.ending_in(crowded))) if crowded else {}
+        tables = {name: part - part.ending_in(crowded) for name, part in tables.items()}
+        for outcome, part in [*merged.items(), *added.items()]:
+            tables[outcome.partition("-")[0]] += part
+        store.commit(replace={**tables, **self._updated_tables(_Change(days, shards))}, notes={"buckets": self.buckets})
 
     def days(self) -> DataFrame:
         """The row of every sensor day. Its ``points`` are null until it is complete."""
         return self.store.read("days", or_empty=_DAYS)
 
+    def _stage_readings(self, rows: DataFrame) -> dict[str, Part]:
+        """One part per table and shard. Rows are gathered by shard first, so that each has few files."""
+        outcome = f"concat(if(late, 'late_readings', 'readings'), '-', {self._shard})"
+        gathered = rows.selectExpr("*", f"{self._shard} AS shard").hint("rebalance", "shard").drop("shard")
+        return self.store.stage_by(gathered, "readings", outcome)
+
     def _updated_tables(self, change: _Change) -> dict[str, Part]:
         return {"days": self._updated("days", change.days, change)}
 
     def _updated(self, table: str, rows: DataFrame, change: _Change) -> Part:
         """A table in which ``rows`` take the place of whatever it held for the changed days."""
         stored = self.store.tables.get(table, Part((), rows.schema))
-        rewritten = stored.ending_in(change.dates)
+        rewritten = stored.ending_in(change.shards)
         unchanged = self.store.read(rewritten).join(change.days, list(DAY_KEY), "left_anti")
-        return sum(self.store.stage_by(rows.unionByName(unchanged), table, "series_day").values(), stored - rewritten)
+        return sum(self.store.stage_by(rows.unionByName(unchanged), table, self._shard).values(), stored - rewritten)
 
 
 class SensorAlerts(DailySeries):
     """Also matches every day that changes with standing queries, replacing that day's rows in ``alerts``."""
 
-    def __init__(self, queries: DataFrame, path: str, criteria: Criteria, late_hours: int = 24) -> None:
-        super().__init__(queries.sparkSession, path, late_hours)
+    def __init__(self, queries: DataFrame, path: str, criteria: Criteria, **options: int) -> None:
+        super().__init__(queries.sparkSession, path, **options)
         self.queries, self.criteria = queries, criteria
 
     def alerts(self) -> DataFrame:

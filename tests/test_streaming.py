@@ -16,11 +16,12 @@ from shapegrid.operators.health import audit
 from shapegrid.operators.sketching import place
 from shapegrid.plans import streams, streams_sql
 from shapegrid.plans.tables import Tables
+from shapegrid.sources.store import MAX_FOLDERS, Store
 from shapegrid.streaming.adaptive import AdaptiveIndex
 from shapegrid.streaming.answers import QueryAnswers, StandingTopK
 from shapegrid.streaming.ingest import TextIngest
-from shapegrid.streaming.runner import Deliveries, start, text_stream
-from shapegrid.streaming.sensors import SensorAlerts
+from shapegrid.streaming.runner import Deliveries, OncePerBatch, start, text_stream
+from shapegrid.streaming.sensors import DailySeries, SensorAlerts
 from shapegrid.streaming.watches import ExpiringWatches
 from tests.frames import rows, series_frame, walks
 from tests.sql_check import assert_same_rows, run_sql
@@ -118,6 +119,38 @@ def test_alerts_of_partly_read_days_are_replaced(tables):
     assert job.store.read("late_readings").count() == job.days().groupBy().sum("late").first()[0] > 0
 
 
+def test_a_batch_of_one_sensor_rewrites_one_shard_and_folders_stay_few(spark, tmp_path, monkeypatch):
+    def readings(first: int, sensors: int):
+        moments = [f"TIMESTAMP_NTZ '2025-04-21 10:00' AS {name}" for name in ("measured_at", "received_at")]
+        ids = [f"id + {first} AS reading_id", "id AS sensor_id"]
+        return spark.range(sensors).selectExpr(*ids, *moments, "1F AS reading")
+
+    monkeypatch.setattr("shapegrid.streaming.sensors._MAX_SHARD_FOLDERS", 2)
+    job = DailySeries(spark, str(tmp_path), buckets=4)
+    job(readings(0, sensors=40))
+    before = set(job.store.tables["days"].folders)
+    for first in (100, 200, 300):
+        job(readings(first, sensors=1))
+    assert len(before) == 4 and len(before & set(job.store.tables["days"].folders)) == 3
+    assert len(job.store.tables["readings"].folders) == 5 and job.store.read("readings").count() == 43
+    assert rows(job.days().where("timely > 1").select("sensor_id", "timely")) == [(0, 4)]
+
+
+def test_an_appended_table_keeps_a_bounded_number_of_folders(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for batch in range(100):
+        store.commit(append={"rows": store.stage(spark.range(batch, batch + 1, 1, 1), "rows")})
+        assert len(store.tables["rows"].folders) <= MAX_FOLDERS
+    assert sorted(row.id for row in store.read("rows").collect()) == list(range(100))
+
+
+def test_a_numbered_batch_is_appended_once(spark, tmp_path):
+    for number in (0, 1, 1):
+        job = OncePerBatch(Store(spark, str(tmp_path)), "rows", lambda batch: batch)
+        job(spark.range(5), number)
+    assert job.store.read("rows").count() == 10
+
+
 def test_an_index_refits_only_when_its_series_drift(spark, tmp_path):
     usual = series_frame(spark, walks(400))
     different = series_frame(spark, walks(400, seed=1) + 5 * walks(1, seed=2), first_id=400)
