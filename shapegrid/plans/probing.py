@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from contextlib import nullcontext
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapegrid.index.building import build_index
+from shapegrid.index import maintenance
+from shapegrid.index.building import build_index, empty_index
+from shapegrid.index.mirror import ShardMirror
 from shapegrid.index.stored import ShardedIndex
 from shapegrid.operators import health, voting
+from shapegrid.operators.changes import series_after_changes
 from shapegrid.operators.sketching import in_cell_order, postings_of
 from shapegrid.operators.topk import with_unmatched
 from shapegrid.plans.tables import CLOSE, LENGTH, SIMILAR, SPEC, Tables
-from shapegrid.runtime import concurrently, materialize, timed
+from shapegrid.runtime import concurrently, materialize, scratch_scope, timed
 from shapegrid.sources.jdbc import JdbcShards, embedded_shards, open_sharded, save_sharded
-from shapegrid.sources.store import publish
+from shapegrid.sources.models import stored_model
+from shapegrid.sources.store import Store, publish
 
 SHARDS = 4
 
@@ -30,7 +34,7 @@ def cell_collision_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def vote_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every query and series that share a cell, with the number of grids and a bit for each."""
     votes = voting.count_votes(_collisions(Tables(spark, data_dir)), SPEC)
-    return votes.selectExpr("query_id", "series_id", "votes", "int(grid_mask) AS grid_mask")
+    return votes.selectExpr("query_id", "series_id", "votes", "int(grid_masks[0]) AS grid_mask")
 
 
 def queries_per_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +118,52 @@ def postings_jdbc(
         return materialize(voting.candidates(postings, tables.queries(), stored_model, SIMILAR))
 
 
+def sync_database_shards(
+    spark: SparkSession, data_dir: str, out: str | None = None, shards: JdbcShards | None = None
+) -> DataFrame:
+    """Keep ``shards`` in step with an index through its life, and tell how each step changed each cell there.
+
+    The steps are one append per delivery, the feed of corrections, the last append once more, and a refit.
+    """
+    tables = Tables(spark, data_dir, out)
+    series = tables.series()
+    index = empty_index(series, tables.out("index"), tables.model())
+    staging = Store(spark, tables.out("deliveries"))
+    parts = staging.stage_by(series, "series", "batch_no")
+    deliveries = [staging.read(parts[number]) for number in sorted(parts, key=int)]
+    steps = [
+        *(("append", partial(maintenance.append, index, delivery)) for delivery in deliveries),
+        ("merge", partial(maintenance.apply_changes, index, tables.read("series_changes"))),
+        ("retry", partial(maintenance.append, index, deliveries[-1] if deliveries else series)),
+        ("refit", partial(maintenance.refit, index)),
+    ]
+    held, reports = index.postings(), []
+    with nullcontext(shards) if shards else embedded_shards(spark, SHARDS) as databases:
+        mirror = ShardMirror(index, databases)
+        for number, (kind, step) in enumerate(steps, start=1):
+            step()
+            mirror.sync()
+            before, held = held, materialize(mirror.open()[0])
+            changed = health.cell_changes(before, held, SPEC)
+            reports.append(changed.selectExpr(f"{number} AS step_no", f"'{kind}' AS step_kind", "*"))
+    return reduce(DataFrame.union, reports)
+
+
+def search_external_collection(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Probe an index that holds no points, and measure its candidates in the collection as corrections have left it."""
+    tables = Tables(spark, data_dir, out)
+    with timed("grid construction"):
+        index, model = Store(spark, tables.out("index")), tables.model()
+        postings = index.stage(postings_of(tables.series(), model), "postings")
+        index.commit(replace={"postings": postings}, notes={"model": model.to_dict()})
+    with timed("query processing"), scratch_scope(spark):
+        pairs = voting.candidates(index.read("postings"), tables.queries(), stored_model(index), CLOSE)
+        collection = series_after_changes(tables.series(), tables.read("series_changes"), LENGTH)
+        matches = voting.refine_and_count(pairs, collection, tables.queries(), LENGTH)
+        columns = ["query_id", "rank", "series_id", "votes", "distance", "candidates", "measured"]
+        return publish(matches.select(*columns), tables.out("results"), "matches")
+
+
 def approx_query_cost(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store a small summary per cell, and estimate from those alone how many series each query touches."""
     tables = Tables(spark, data_dir, out)

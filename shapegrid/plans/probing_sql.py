@@ -48,3 +48,46 @@ UNION_SHARDS = sql.statement(
 )
 
 POSTINGS_JDBC = sql.statement(sql.MATCHES, "SELECT query_id, series_id, votes FROM matches_votes WHERE votes >= 3")
+
+SEARCH_EXTERNAL_COLLECTION = sql.statement(
+    sql.MATCHES,
+    sql.CHANGED_SERIES,
+    sql.normalized("changed", "changed_series"),
+    f"""checked AS (
+        SELECT query_id, series_id, votes, {sql.distance("q.z", "s.z")} AS distance
+        FROM matches_votes JOIN queries q USING (query_id) LEFT JOIN changed s USING (series_id) WHERE votes >= 9)""",
+    "counts AS (SELECT query_id, count(*) AS candidates, count(distance) AS measured FROM checked GROUP BY ALL)",
+    sql.nearest("found", "checked", "distance IS NOT NULL"),
+    """SELECT query_id, coalesce(rank, 0) AS rank, series_id, votes, distance,
+              coalesce(candidates, 0) AS candidates, coalesce(measured, 0) AS measured
+       FROM queries LEFT JOIN found USING (query_id) LEFT JOIN counts USING (query_id)""",
+)
+
+SYNC_DATABASE_SHARDS = sql.statement(
+    sql.PLACED_SERIES,
+    sql.CHANGED_SERIES,
+    sql.normalized("changed", "changed_series"),
+    sql.placed("changed", "series_id"),
+    "refitted AS (SELECT * FROM changed)",
+    sql.fitted("model", "refitted", matrix="grid_model", sample="true"),
+    sql.placed("refitted", "series_id", "model"),
+    """appends AS (
+        SELECT batch_no, row_number() OVER (ORDER BY batch_no) AS step_no
+        FROM (SELECT DISTINCT batch_no FROM usable_series))""",
+    """steps AS (
+        SELECT step_no, 'append' AS step_kind FROM appends
+        UNION ALL SELECT (SELECT count(*) FROM appends) + n, kind
+        FROM (VALUES (1, 'merge'), (2, 'retry'), (3, 'refit')) later(n, kind))""",
+    """held AS (
+        SELECT step_no, p.* FROM series_postings p JOIN usable_series s USING (series_id)
+        JOIN appends ON s.batch_no <= appends.batch_no
+        UNION ALL SELECT step_no, p.* FROM changed_postings p, steps WHERE step_kind IN ('merge', 'retry')
+        UNION ALL SELECT step_no, p.* FROM refitted_postings p, steps WHERE step_kind = 'refit')""",
+    """compared AS (
+        SELECT * FROM (SELECT *, true AS is_in FROM held)
+        FULL JOIN (SELECT * REPLACE (step_no + 1 AS step_no), true AS was_in FROM held)
+        USING (step_no, series_id, grid_id, dim_1, dim_2))""",
+    """SELECT step_no::INT AS step_no, step_kind, grid_id, dim_1, dim_2, count(is_in) AS postings,
+              count(*) - count(was_in) AS added, count(*) - count(is_in) AS removed
+       FROM compared JOIN steps USING (step_no) GROUP BY ALL""",
+)

@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shapegrid.index.answering import MATCHES, publish_answers
+from shapegrid.index.maintenance import apply_changes
 from shapegrid.index.stored import GridIndex
 from shapegrid.index.tuned import build_tuned_index, search_tuned
 from shapegrid.operators import analogues, search, topk
 from shapegrid.operators.oneshot import fit_and_search
 from shapegrid.operators.search import Criteria
 from shapegrid.plans.tables import CLOSE, LENGTH, SIMILAR, SPEC, Tables
-from shapegrid.runtime import log
+from shapegrid.runtime import log, partitioned
 from shapegrid.sources.store import publish
 
 RANKED = ("query_id", "rank", "series_id")
@@ -40,6 +41,33 @@ def search_index(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return publish_answers(tables.read("query_series"), LENGTH, answer, tables.out("results"), "parquet").read(MATCHES)
 
 
+def bulk_feed_search(
+    spark: SparkSession, data_dir: str, out: str | None = None, num_partitions: int | None = None
+) -> DataFrame:
+    """Match every upsert in the feed of corrections against a stored index, as one batch of any size."""
+    tables = Tables(spark, data_dir, out)
+    feed = tables.read("series_changes").where("change_kind = 'upsert'").selectExpr("change_id AS query_id", "points")
+    with partitioned(spark, num_partitions):
+        index = tables.index()
+
+        def answer(queries: DataFrame, carry: list[str]) -> DataFrame:
+            return topk.with_unmatched(index.search(queries, CLOSE, carry=carry), queries)
+
+        results = publish_answers(feed, LENGTH, answer, tables.out("results"), "parquet")
+    return results.read(MATCHES).withColumnRenamed("query_id", "change_id")
+
+
+def refresh_saved_results(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Save a search's results, correct the index, replace the results, and tell how each match has changed."""
+    tables = Tables(spark, data_dir, out)
+    index = tables.index()
+    answer = partial(index.search, threshold=SIMILAR)
+    save = partial(publish_answers, tables.read("query_series"), LENGTH, answer, tables.out("results"), "parquet")
+    saved = save().read(MATCHES)
+    apply_changes(index, tables.read("series_changes"))
+    return topk.compare_lists(saved, save().read(MATCHES))
+
+
 def candidate_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every query and series that collide in half of the grids, with their distance."""
     tables = Tables(spark, data_dir)
@@ -58,8 +86,8 @@ def nested_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_topk(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store each query's ten best matches within every delivery, then merge those lists into one."""
     tables = Tables(spark, data_dir, out)
-    matches = search.scan_matches(tables.series(), tables.queries(), tables.criteria(), carry=["batch_no"])
-    lists = publish(topk.top_k(matches, 10, per=["batch_no", "query_id"]), tables.out("per_delivery"), "lists")
+    matches = search.nearest_per_group(tables.series(), tables.queries(), tables.criteria(), "batch_no", 10)
+    lists = publish(matches, tables.out("per_delivery"), "lists")
     return topk.merge_top_k([lists], 10).select(*RANKED, "batch_no", "distance")
 
 
@@ -128,9 +156,10 @@ def query_refinement_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def recall_target_search(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Ten neighbours per query with at least 90% recall, from a stored index that tunes itself."""
     tables = Tables(spark, data_dir, out)
-    index = build_tuned_index(tables.read("time_series"), tables.queries(), tables.out("index"), LENGTH, recall=0.93)
+    index = build_tuned_index(tables.read("time_series"), tables.out("index"), LENGTH, recall=0.95)
     matches, measured = search_tuned(index, tables.queries())
     log.info("the search measured %d exact distances", measured)
+    index.store.commit(notes={"last_search": {"exact_distances": measured}})
     return matches.select(*RANKED, "distance")
 
 

@@ -156,3 +156,30 @@ ANALOG_FORECAST = sql.statement(
     """SELECT query_id, pos::INT AS pos, mean + stdev * scaled AS forecast, whole[pos + 1] AS actual
        FROM expected JOIN queries USING (query_id)""",
 )
+
+BULK_FEED_SEARCH = sql.statement(
+    sql.PLACED_SERIES,
+    "feed AS (SELECT change_id AS query_id, points FROM series_changes WHERE change_kind = 'upsert')",
+    sql.usable("usable_feed", "feed", "query_id"),
+    sql.normalized("queries", "usable_feed"),
+    sql.placed("queries", "query_id"),
+    sql.voted(),
+    sql.CLOSE,
+    """SELECT query_id AS change_id, coalesce(rank, 0) AS rank, series_id, votes, distance
+       FROM queries LEFT JOIN found USING (query_id)""",
+)
+
+REFRESH_SAVED_RESULTS = sql.statement(
+    sql.MATCHES,
+    sql.SIMILAR,
+    sql.CHANGED_SERIES,
+    sql.normalized("changed", "changed_series"),
+    sql.placed("changed", "series_id"),
+    sql.voted("later", series="changed"),
+    sql.nearest("refreshed", "later", "votes >= 3"),
+    """SELECT query_id, series_id,
+              CASE WHEN a.rank IS NULL THEN 'entered' WHEN b.rank IS NULL THEN 'left'
+                   WHEN a.rank != b.rank OR a.distance != b.distance THEN 'moved' ELSE 'same' END AS status,
+              a.rank AS old_rank, b.rank AS new_rank, a.distance AS old_distance, b.distance AS new_distance
+       FROM found a FULL JOIN refreshed b USING (query_id, series_id)""",
+)
