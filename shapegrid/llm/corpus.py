@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.operators.skew import crowded_keys, join_salted, join_skewed
-from shapegrid.runtime import Limits, broadcast_rows, collect_if_small, parallelism, write_and_read
+from shapegrid.runtime import Limits, broadcast_rows, collect_if_small, parallelism, settings, write_and_read
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Keys have this one type, as stored ones do. A join would cast any other, and then shuffle its rows again.
+KEY_TYPE = "struct<no_id: boolean, doc_id: bigint, checksum: bigint>"
 
 
 def whole_text() -> Column:
@@ -29,8 +30,7 @@ def row_key(*more: Column) -> Column:
     Keys sort by id, with null ids last.
     """
     doc_id = F.col("doc_id").cast("long")
-    checksum = F.xxhash64(whole_text(), *more)
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), checksum.alias("checksum"))
+    return F.struct(doc_id.isNull(), doc_id, F.xxhash64(whole_text(), *more)).cast(KEY_TYPE)
 
 
 def with_row_key(docs: DataFrame, *more: Column) -> DataFrame:
@@ -43,13 +43,8 @@ def stage(frame: DataFrame) -> DataFrame:
 
     Later steps then survive the loss of any executor, and local disks hold one step at a time.
     """
-    conf = frame.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
         return write_and_read(frame)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def fair_share(rows: DataFrame) -> int:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.llm.batches import binary_column, blocks, flat_bytes, whole_groups
-from shapegrid.llm.corpus import fair_share, row_key, stage, whole_text
+from shapegrid.llm.corpus import KEY_TYPE, fair_share, row_key, stage, whole_text
 from shapegrid.llm.stretches import cut_stretches
 from shapegrid.llm.suffix_array import maximal_repeats
 from shapegrid.operators.skew import crowded_keys, join_salted, over_capacity
@@ -35,8 +35,6 @@ MIN_LENGTH = 100
 # The most distinct stretches of one anchor that go into one suffix array.
 _MAX_VARIANTS = 20_000
 
-_KEY = "struct<no_id: boolean, doc_id: bigint, checksum: bigint>"
-
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """``doc_id, n_bytes, removed, kept`` for every row: the maximal removed ``start, end`` and the bytes that are left.
@@ -171,7 +169,7 @@ def _suspect_passages(rows: DataFrame, window: int, gram: int) -> DataFrame:
     ).join(rows.groupBy("doc_id").count().where("count = 1"), "doc_id", "left_semi")
     ranges = "coalesce(arrays_zip(low, high), array(struct(0 AS low, int(NULL) AS high))) AS ranges"
     marked = rows.join(gaps, "doc_id", "left").selectExpr("key", "content", ranges)
-    return marked.mapInArrow(slice_passages, f"key {_KEY}, start int, content binary")
+    return marked.mapInArrow(slice_passages, f"key {KEY_TYPE}, start int, content binary")
 
 
 def _cut(passages: DataFrame, window: int, gram: int) -> DataFrame:
@@ -185,7 +183,7 @@ def _cut(passages: DataFrame, window: int, gram: int) -> DataFrame:
             columns = [cut.anchor, block["key"].take(cut.row), block["start"].to_numpy()[cut.row] + cut.start, content]
             yield pa.record_batch(columns, names=["anchor", "key", "start", "content"])
 
-    return passages.mapInArrow(cut_passages, f"anchor bigint, key {_KEY}, start int, content binary")
+    return passages.mapInArrow(cut_passages, f"anchor bigint, key {KEY_TYPE}, start int, content binary")
 
 
 def _scan(distinct: DataFrame, window: int) -> DataFrame:
@@ -208,7 +206,7 @@ def _scan(distinct: DataFrame, window: int) -> DataFrame:
             yield rows.select(["content", "original"]).take(holders).append_column("repeats", lists)
 
     repeat = "struct<offset: int, length: int, first_doc_id: bigint, first_start: int, is_first: boolean>"
-    schema = f"content binary, original struct<key: {_KEY}, start: int>, repeats array<{repeat}>"
+    schema = f"content binary, original struct<key: {KEY_TYPE}, start: int>, repeats array<{repeat}>"
     by_anchor = distinct.repartition(parallelism(distinct.sparkSession), "anchor")
     return by_anchor.sortWithinPartitions("anchor", "original").mapInArrow(find_repeats, schema)
 
