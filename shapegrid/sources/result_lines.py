@@ -63,7 +63,8 @@ def parse_results(lines: DataFrame) -> DataFrame:
 
 
 def _entries(ids: pa.Array, points: pa.ListArray, rest: pa.Array) -> pa.Array:
-    return _concat("((", ids.cast(pa.string()), ",", _bracketed(points, format_floats(points.flatten())), "),", rest, ")")
+    values = _bracketed(points, format_floats(points.flatten()))
+    return _concat("((", ids.cast(pa.string()), ",", values, "),", rest, ")")
 
 
 def format_floats(values: pa.Array) -> pa.Array:
