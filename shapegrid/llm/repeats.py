@@ -20,11 +20,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shapegrid.llm.batches import binary_column, blocks, flat_bytes, whole_groups
-from shapegrid.llm.corpus import KEY_TYPE, fair_share, row_key, stage, whole_text
+from shapegrid.llm.corpus import KEY_TYPE, fair_share, join_evenly, row_key, stage, whole_text
 from shapegrid.llm.stretches import cut_stretches
 from shapegrid.llm.suffix_array import maximal_repeats
 from shapegrid.operators.skew import crowded_keys, join_salted, over_capacity
@@ -68,14 +68,28 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """``first_doc_id, first_start, length, doc_id, start``: every occurrence of every repeat, in bytes.
 
-    A group is named by its earliest occurrence and its length. Repeats are maximal within a stretch,
-    which is under twice ``min_length``, so a longer one is a chain of overlapping groups. That keeps
-    the output in proportion to the input, which the maximal repeats of many near copies are not.
+    A group is named by its earliest occurrence and its length. Repeats are found stretch by stretch,
+    and joined up for as long as they have the same occurrences. So where a further document shares
+    only the middle of a long repeat, that repeat comes as three overlapping groups. This keeps the
+    output in proportion to the input, which the nested repeats of many near copies are not.
     Odd rows are treated as in :func:`remove_repeats`.
     """
-    found = _RepeatIndex.build(_contents(docs), min_length).occurrences(F.col("repeats"))
-    listed = found.select("key", "start", F.inline("repeats")).withColumn("start", F.col("start") + F.col("offset"))
-    return listed.distinct().select("first_doc_id", "first_start", "length", "key.doc_id", "start")
+    index, group = _RepeatIndex.build(_contents(docs), min_length), ["first_doc_id", "first_start", "length"]
+    found = index.occurrences(F.col("repeats")).select("key", "start", F.inline("repeats"))
+    listed = stage(found.select(*group, "key", (F.col("start") + F.col("offset")).alias("start")).distinct())
+    index.release()
+
+    # Pieces of one repeat have the same occurrences at the same distances from their first.
+    layout = [F.bit_xor(F.xxhash64(F.lit(seed), "key", F.col("start") - F.col("first_start"))) for seed in (0, 1)]
+    pieces = listed.groupBy(*group).agg(F.array(*layout).alias("layout"))
+    along, end = Window.partitionBy("layout").orderBy("first_start"), F.col("first_start") + F.col("length")
+    reach = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opened = pieces.withColumn("opens", reach.isNull() | (F.col("first_start") > reach))
+    chains = opened.withColumn("chain", F.count_if("opens").over(along))
+    whole = (F.max(end).over(Window.partitionBy("layout", "chain")) - F.col("first_start")).alias("whole")
+    heads = chains.select(*group, "opens", whole).where("opens")
+    joined = join_evenly(listed, heads, group, spread_by="key, start")
+    return joined.select("first_doc_id", "first_start", F.col("whole").alias("length"), "key.doc_id", "start")
 
 
 @dataclass(frozen=True)

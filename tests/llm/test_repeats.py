@@ -92,11 +92,13 @@ def test_a_repeat_far_into_a_long_text_is_found(spark):
     assert_same_bag(removal(documents(spark, rows), 100), by_a_set_of_windows(rows, 100))
 
 
-def test_a_group_lists_all_its_occurrences(spark):
-    passage = prose(1)[:100]
+def test_a_group_lists_all_its_occurrences_at_their_full_length(spark):
+    passage, long_passage = prose(1)[:100], prose(3, 300)[:1000]
     rows = [(5, f"12{passage}3"), (3, f"4{passage}5{passage}"), (8, passage), (9, prose(2))]
-    groups = repeat_groups(documents(spark, rows)).collect()
-    assert_same_bag(groups, [(3, 1, 100, *place) for place in [(3, 1), (3, 102), (5, 2), (8, 0)]])
+    rows += [(10, f"é{long_passage}"), (11, f"{long_passage}."), (12, long_passage)]
+    expected = [(3, 1, 100, *place) for place in [(3, 1), (3, 102), (5, 2), (8, 0)]]
+    expected += [(10, 2, 1000, *place) for place in [(10, 2), (11, 0), (12, 0)]]
+    assert_same_bag(repeat_groups(documents(spark, rows)).collect(), expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
