@@ -27,8 +27,8 @@ class PackedCells:
             words[name] |= codes.astype(np.int64) << shift
         return words
 
-    def of_buckets(self) -> list[str]:
-        """SQL for the words of a row with stored ``buckets``."""
+    def of_buckets(self) -> str:
+        """SQL for the words of a row with ``buckets``, as one struct."""
         spec, size = self.model.spec, self.model.axis_size
         lowest = 0 if spec.cell_width is None else size // 2
         lanes = {name: [] for name in self.columns}
@@ -36,7 +36,8 @@ class PackedCells:
             name, shift = self._lane(grid)
             for axis in range(spec.grid_dim):
                 lanes[name].append(f"(buckets[{grid * spec.grid_dim + axis}] + {lowest}) * {size**axis << shift}L")
-        return [" + ".join(terms) for terms in lanes.values()]
+        words = (f"{' + '.join(terms)} AS {name}" for name, terms in lanes.items())
+        return f"struct({', '.join(words)})"
 
     def unpack(self, words: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         """The cell codes of each grid, from one array per word."""

@@ -6,19 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shapegrid.functions.packed_cells import PackedCells
 from shapegrid.model import GridModel, GridSpec
 from shapegrid.operators.sketching import buckets_of, to_postings
 from shapegrid.sources.store import Part, Store
 
-RESERVED_COLUMNS = ("buckets", "version", "outcome")
+PLACEMENT_COLUMNS = ("buckets", "packed_cells", "version")
+RESERVED_COLUMNS = (*PLACEMENT_COLUMNS, "outcome")
 
 
 def placed(store: Store, rows: DataFrame, model: GridModel, condition: str = "true") -> DataFrame:
-    """Add the coming commit's ``version``, and ``buckets`` to the rows that meet ``condition``."""
+    """Add the coming commit's ``version``, and ``buckets`` and ``packed_cells`` to the rows that meet ``condition``."""
     if taken := [name for name in RESERVED_COLUMNS if name in rows.columns]:
         raise ValueError(f"the index uses these column names itself: {', '.join(taken)}")
     bucketed = rows.withColumn("buckets", buckets_of(model, f"if({condition}, points, NULL)"))
-    return bucketed.selectExpr("*", f"{store.version + 1} AS version")
+    packed = f"{PackedCells(model).of_buckets()} AS packed_cells"
+    return bucketed.selectExpr("*", packed, f"{store.version + 1} AS version")
 
 
 def stage_series(store: Store, screened: DataFrame, model: GridModel) -> dict[str, Part]:
@@ -58,5 +61,5 @@ def empty_load(store: Store, screened: DataFrame, model: GridModel) -> dict[str,
 def _as_tables(accepted: Part, rejected: Part) -> dict[str, Part]:
     return {
         "series": accepted.drop("reason", "bad_line", "bad_record"),
-        "quarantine": rejected.drop("buckets", "version"),
+        "quarantine": rejected.drop(*PLACEMENT_COLUMNS),
     }

@@ -3,7 +3,8 @@
 The folder is a :class:`~shapegrid.sources.store.Store`, with the model in its notes and these tables:
 
 ``series``
-    every indexed series once, with its ``points``, its ``buckets`` and any other columns it came with;
+    every indexed series once, with its ``points``, its ``buckets``, those again as a few words of
+    ``packed_cells``, and any other columns it came with;
 ``postings``
     one row per series and grid, for finding candidates without reading any points;
 ``quarantine``, ``rejected_changes``
@@ -74,7 +75,7 @@ class GridIndex:
         """Each usable query's ``k`` nearest among the series that share its cell in ``threshold`` of the grids.
 
         ``carry`` names stored columns, such as ``points``, to return with each match. Votes are
-        counted on the stored buckets, and only the candidates' points are normalised and measured.
+        counted on the packed cells, and only the candidates' points are normalised and measured.
         """
         return search(self.series(), queries, Criteria.voting(self.model, threshold, placed=True), k, carry=carry)
 

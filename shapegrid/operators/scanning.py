@@ -29,7 +29,10 @@ from shapegrid.operators.tiles import PairJob, compare_across, in_shared_bins
 from shapegrid.runtime import Limits, collect_if_small, materialize
 
 _MAX_SCANS = 16
+_MAX_INLINE_QUERIES = 8
 _QUERIES_PER_STEP = 32
+# With more candidates than this share of the series, every page holds one, and listing them skips nothing.
+_MAX_LISTED_SHARE = 0.001
 _ONE_KEY = "array(0L)"
 
 
@@ -64,33 +67,51 @@ def compare_with_queries(
 
 
 def _needed(frame: DataFrame, side: Side) -> DataFrame:
-    return frame.selectExpr(*dict.fromkeys([*side.columns, "points", *(["buckets"] if side.placed else [])]))
+    placement = [name for name in ("buckets", "packed_cells") if side.placed and name in frame.columns]
+    return frame.selectExpr(*dict.fromkeys([*side.columns, "points", *placement]))
 
 
 def _candidate_series(queries: pa.Table, series: DataFrame, model: GridModel, min_votes: int) -> DataFrame:
     """The placed series that have ``min_votes`` with some query.
 
-    Votes are counted on the stored buckets alone, packed into a few words. Only the winners' points are
-    then read; if they are too many to list, the scan of the points applies the same test as it goes.
+    Votes are counted on the packed cells alone: by a plain filter for a few queries, and by NumPy for more.
+    Only the winners' points are then read; if they are too many to list, one scan tests and reads as it goes.
     """
     packing = PackedCells(model)
-    asked = model.cell_codes(model.buckets(znormalize(to_matrix(queries["points"]))[0]))
+    asked = packing.pack(znormalize(to_matrix(queries["points"]))[0])
+    if "packed_cells" not in series.columns:
+        series = series.selectExpr("*", f"{packing.of_buckets()} AS packed_cells")
 
     @F.arrow_udf("boolean")
-    def is_candidate(*words: pa.Array) -> pa.Array:
-        cells = list(packing.unpack([word.to_numpy() for word in words]))
-        found = np.zeros(len(words[0]), bool)
-        for some in np.array_split(asked, math.ceil(asked.shape[1] / _QUERIES_PER_STEP), axis=1):
-            found |= votes_between(some, cells).max(axis=0) >= min_votes
+    def is_candidate(words: pa.Array) -> pa.Array:
+        theirs = list(packing.unpack([word.to_numpy() for word in words.flatten()]))
+        mine, found = np.array(list(packing.unpack(list(asked.values())))), np.zeros(len(words), bool)
+        for first in range(0, mine.shape[1], _QUERIES_PER_STEP):
+            found |= votes_between(mine[:, first : first + _QUERIES_PER_STEP], theirs).max(axis=0) >= min_votes
         return pa.array(found)
 
-    voted = series.where(is_candidate(*map(F.expr, packing.of_buckets())))
-    return only_ids(series, voted, otherwise=voted)
+    def has_votes(query: int) -> str:
+        words = ", ".join(f"{values[query]}L AS {name}" for name, values in asked.items())
+        return f"{packing.votes('packed_cells', f'struct({words})')} >= {min_votes}"
+
+    few = queries.num_rows <= _MAX_INLINE_QUERIES
+    voted = series.where(" OR ".join(map(has_votes, range(queries.num_rows))) if few else is_candidate("packed_cells"))
+    if queries.num_rows * _chance_of_votes(model, min_votes) > _MAX_LISTED_SHARE:
+        return voted
+    # Placing a few candidates again costs less than reading the buckets of the pages that they lie in.
+    return only_ids(series.drop("buckets"), voted, otherwise=voted)
+
+
+def _chance_of_votes(model: GridModel, min_votes: int) -> float:
+    """How often two unrelated series have ``min_votes``, if cells are equally full and grids independent."""
+    grids, same = model.spec.grids, 1 / model.cells_per_grid
+    return float(reduce(np.convolve, [np.array([1 - same, same])] * grids)[min_votes:].sum())
 
 
 def _scan(queries: pa.Table, series: DataFrame, job: PairJob, min_votes: int) -> DataFrame:
     if job.right.placed and min_votes and not job.reach and queries.num_rows:
         series = _candidate_series(queries, series, job.model, min_votes)
+    series = series.drop("packed_cells")
     shared = series.sparkSession.sparkContext.broadcast(queries)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

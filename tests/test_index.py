@@ -108,17 +108,21 @@ def test_a_few_queries_read_only_their_candidates(spark, series, model, path, ca
     batch = queries_frame(spark, POINTS[:10])
     few = index.search(batch.where("query_id < 2"), 0.5)
     few.explain("formatted")
+    assert "bit_count" in capsys.readouterr().out
+    index.search(batch.where("query_id < 2"), 1.0).explain("formatted")
     assert "PushedFilters: [In(series_id" in capsys.readouterr().out
     assert rows(few) == rows(index.search(batch, 0.5).where("query_id < 2"))
     assert index.search(queries_frame(spark, walks(1, length=16, seed=5)), 1.0).isEmpty()
 
 
-@pytest.mark.parametrize(("threshold", "budget"), [(0.25, 1 << 20), (1.0, 1 << 20), (0.5, 4000)])
-def test_only_the_points_of_candidates_reach_python(spark, model, path, threshold, budget):
+@pytest.mark.parametrize(
+    ("count", "threshold", "budget"), [(4, 0.25, 1 << 20), (40, 1.0, 1 << 20), (40, 0.75, 1 << 20), (4, 0.5, 4000)]
+)
+def test_only_the_points_of_candidates_reach_python(spark, model, path, count, threshold, budget):
     session = spark.newSession()
     session.conf.set("spark.shapegrid.broadcastBytes", budget)
     index = build_index(series_frame(session, walks(3000, length=16, seed=3)), path, model)
-    queries, seen = queries_frame(session, POINTS[:4]), session.sparkContext.accumulator(0)
+    queries, seen = queries_frame(session, POINTS[:count]), session.sparkContext.accumulator(0)
 
     class CountingJob(PairJob):
         def read(self, rows, side):
