@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shapegrid.llm.corpus import fair_share, texts
+from shapegrid.llm.corpus import fair_share, stage, texts
 from shapegrid.operators.skew import crowded_keys, with_slices
 from shapegrid.runtime import broadcast_if_small, parallelism
 
@@ -45,14 +45,25 @@ def mark_exact_copies(
     rows = rows.withColumns({"lead": F.substring("content", 1, SPLITTER_BYTES), "checksum": F.xxhash64("content")})
 
     crowded = crowded_keys(rows, ["checksum"], fair_share(rows))
-    sliced = with_slices(rows, crowded, ["checksum"]).withColumn("slice", F.pmod(F.hash("doc_id"), "slices"))
-    order = ["lead", "checksum", "slice"]
-    runs = _equal_runs(sliced.repartitionByRange(parallelism(docs.sparkSession), *order), order, preferred)
+    order = ["lead", "checksum"]
+    if crowded is not None:
+        rows, order = _deal_into_slices(rows, crowded), [*order, "slice"]
+    runs = _equal_runs(rows.repartitionByRange(parallelism(docs.sparkSession), *order), order, preferred)
     if crowded is not None:
         runs = _merge_slices(runs, preferred)
     return runs.select("doc_id", F.col("content").cast("string").alias("text"), "keep_id", "group_size", "kept")
 
 
+def _deal_into_slices(rows: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """Give each row its text's number of ``slices`` and its own ``slice``.
+
+    Copies may share their id too, so they are dealt by position. That is written out, as it need not repeat.
+    """
+    rows = with_slices(rows, crowded, ["checksum"]).withColumn("slice", F.lit(0))
+    dealt = rows.where("slices > 1").withColumn("slice", F.pmod(F.hash(F.monotonically_increasing_id()), "slices"))
+    return rows.where("slices = 1").unionByName(stage(dealt))
+
+
 def _equal_runs(rows: DataFrame, within: list[str], preferred: Column) -> DataFrame:
     """Sort by content, open a ``run`` wherever a row differs from the one before, and total each run."""
     neighbours = Window.partitionBy(*within).orderBy("content", preferred)

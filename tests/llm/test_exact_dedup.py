@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +28,14 @@ def test_groups_match_a_dictionary_when_a_third_of_the_rows_are_one_text(request
     assert_same_bag(marked.collect(), by_dictionary(rows, choose))
 
 
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_copies_that_also_share_their_id_are_spread_over_tasks(spark, shared_id):
+    rows = [(shared_id, "hot")] * 600 + [(n, prose(n, 5)) for n in range(600)]
+    marked = mark_exact_copies(documents(spark, rows)).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_bag([row[:-1] for row in marked], by_dictionary(rows, min))
+    assert max(Counter(row.task for row in marked if row.text == "hot").values()) < 400
+
+
 def test_texts_with_one_checksum_are_still_told_apart(spark, monkeypatch):
     class Colliding:
         def __getattr__(self, name):
