@@ -20,7 +20,7 @@ MAX_TERMS = 4096
 TRAINING_STEPS = 800
 
 # Words also count by their beginnings, so that an unseen inflection shares a term with a known one.
-STEM_CHARS = (4, 6)
+STEM_CHARS = range(3, 8)
 
 
 def hashed_terms(text: Column) -> Column:

@@ -112,6 +112,16 @@ def test_pairs_of_terms_are_learned_where_additive_weights_fail(spark):
     assert held_out_accuracy(rank=0) < 0.8 and held_out_accuracy(rank=8) > 0.97
 
 
+@pytest.mark.parametrize(("stem", "harmless"), [("zot", "zon"), ("grubl", "grubs")])
+def test_an_unseen_inflection_is_known_by_its_stem(spark, stem, harmless):
+    rows = [(n, f"{prose(n, 10)} {harmless if n % 4 else stem}{'aeiou'[n % 5]}") for n in range(200)]
+    labels = small_frame(spark, [(n, int(n % 4 == 0)) for n in range(200)], "doc_id bigint, toxic int")
+    model = fit_toxicity_model(documents(spark, rows), labels, steps=200)
+    unseen = documents(spark, [(n, f"{prose(-1, 10)} {word}ynx") for n, word in enumerate([harmless, stem])])
+    scores = dict(unseen.select("doc_id", model.score()).collect())
+    assert scores[0] < 0.5 < scores[1]
+
+
 def test_odd_rows_and_labels_are_scored(cramped):
     rows = [(n, prose(n, 10) + " Grub!" * (n % 4 == 0)) for n in range(200)] + odd_rows()
     marks = [(n, int(n % 4 == 0)) for n in range(200)] + [(0, 0), (1, None), (None, 1), (777, 1), (9000, 0), (9010, 0)]
