@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from urllib.parse import quote
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -69,11 +68,6 @@ class Folder:
         return self._hadoop_path(self / name)
 
 
-def parts_folder(file_name: str) -> str:
-    """The folder for a file that is written in parts, named as Spark names a partition, whatever the characters."""
-    return f"file_name={quote(file_name, safe='')}"
-
-
 def file_name_of(path: Column, is_uri: bool) -> Column:
     """The name that a file goes by. The parts that Spark writes go by the name of their folder."""
     name = F.regexp_extract(F.substring_index(path, "/", -2), r"([^/]++)(?:/part-.*)?$", 1)

@@ -5,21 +5,26 @@ An object file is a Hadoop sequence file, or a folder of them, whose records eac
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapegrid.functions.arrow import chunks
-from shapegrid.runtime import broadcast_if_small, small_frame
-from shapegrid.sources.folders import Folder, file_name_of, parts_folder
+from shapegrid.runtime import parallelism
+from shapegrid.sources.folders import Folder, file_name_of
 from shapegrid.sources.java_records import DamagedRecord, decode_record
 
 _KEY_CLASS = "org.apache.hadoop.io.NullWritable"
 _VALUE_CLASS = "org.apache.hadoop.io.BytesWritable"
-_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
+
+# A sequence file opens with its version, both class names, two compression flags and a count of metadata entries.
+_HEADER = b"SEQ\x06" + b"".join(bytes([len(name)]) + name.encode() for name in (_KEY_CLASS, _VALUE_CLASS)) + bytes(6)
+# A record length of -1 announces a sync marker.
+_SYNC_ESCAPE = b"\xff" * 4
 
 _RECORDS_PER_CHUNK = 512
 
@@ -58,32 +63,37 @@ def decode_records(records: DataFrame) -> DataFrame:
     return records.select("file_name", "payload").mapInArrow(task, schema)
 
 
-def write_records(records: DataFrame, path: str, part_bytes: int = 64 << 20) -> str:
+def write_records(records: DataFrame, path: str, run_records: int = 16_384) -> str:
     """Restore object files in the new folder ``path`` from rows of ``file_name, record_no, payload``.
 
-    One job writes all parts of all files, a large file in several, and they are then given their names.
+    Each file becomes a folder of parts, over which its records are dealt in runs of ``run_records``.
     Returns the glob that reads them all.
+
+    Spark SQL has no sequence-file sink, but its text sink writes any bytes and ends each row with a
+    line feed. The header and every record are followed by a sync marker whose last byte is that line feed.
     """
-    spark = records.sparkSession
-    folder = Folder(spark, path)
-    sizes = records.groupBy("file_name").agg(F.expr(f"sum(length(payload)) div {part_bytes} + 1"))
-    files, part_names = [], []
-    for name, parts in sorted(sizes.collect()):
-        files.append((name, len(part_names), parts))
-        part_names += [f"{parts_folder(name)}/part-{part:05d}" for part in range(parts)]
-    if not files:
+    folder, tasks = Folder(records.sparkSession, path), parallelism(records.sparkSession)
+    if records.isEmpty():
         return folder.make("empty")
-
-    layout = small_frame(spark, files, "file_name string, first_part int, parts int")
-    numbered = records.join(broadcast_if_small(layout, row_bytes=256), "file_name")
-    in_parts = numbered.repartitionById(len(part_names), F.expr("first_part + pmod(hash(record_no), parts)"))
-    pairs = in_parts.sortWithinPartitions("record_no").select("payload").rdd.map(lambda row: (None, bytearray(row[0])))
-    pairs.saveAsNewAPIHadoopFile(folder / "_parts", _OUTPUT_FORMAT, _KEY_CLASS, _VALUE_CLASS)
-    for number, part_name in enumerate(part_names):
-        folder.move(f"_parts/part-r-{number:05d}", part_name)
+    marker = uuid.uuid4().bytes[:15]
+    payload = F.coalesce("payload", F.lit(b""))
+    size = F.length(payload)
+    record = F.concat(_int32(size + 4), _int32(F.lit(0)), _int32(size), payload, F.lit(_SYNC_ESCAPE + marker))
+    task = F.expr(f"int(pmod(hash(file_name) + record_no div {run_records}, {tasks})) AS task")
+    body = records.select("file_name", task, "record_no", record.alias("content"))
+    headers = body.select("file_name", "task").distinct().withColumn("content", F.lit(_HEADER + marker))
+    dealt = headers.unionByName(body, allowMissingColumns=True).repartitionById(tasks, "task")
+    ordered = dealt.sortWithinPartitions("file_name", F.asc_nulls_first("record_no"))
+    writer = ordered.select("file_name", F.col("content").cast("string")).write.option("maxRecordsPerFile", 0)
+    writer.partitionBy("file_name").text(folder.path, compression="none", lineSep="\n")
     return folder / "file_name=*"
 
 
+def _int32(value: Column) -> Column:
+    """A number that is not negative as four bytes, the highest first."""
+    return F.unhex(F.lpad(F.hex(value), 8, "0"))
+
+
 def _rows_of(payload: bytes) -> list[tuple]:
     try:
         return [(series_id, points, None, None) for series_id, points in decode_record(payload)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+from unittest import mock
 
 import pytest
 from hypothesis import given
@@ -98,11 +99,21 @@ def test_the_archived_records_decode_as_they_do_in_java(spark, data_dir):
 
 def test_records_survive_a_trip_through_files_of_several_parts(spark, odd_dir, tmp_path):
     records = spark.read.parquet(f"{odd_dir}/series_blobs.parquet")
-    pattern = objectfile.write_records(records, f"{tmp_path}/files", part_bytes=20_000)
+    pattern = objectfile.write_records(records, f"{tmp_path}/files", run_records=3)
     assert len(list(tmp_path.glob("files/*.obj/part-*"))) > 5
     assert rows(objectfile.read_records(spark, pattern)) == rows(records.drop("record_no"))
 
 
+def test_one_large_part_is_written_without_python_and_read_in_splits(spark, tmp_path):
+    payload = "unhex(repeat(md5(string(id)), int(id % 40))) AS payload"
+    records = spark.range(3000).selectExpr("'a b%.obj' AS file_name", "id AS record_no", payload)
+    with mock.patch.object(type(records), "rdd", property(lambda _: pytest.fail("rows went through Python"))):
+        pattern = objectfile.write_records(records, f"{tmp_path}/files")
+    found = objectfile.read_records(spark, pattern)
+    assert len(list(tmp_path.glob("files/*/part-*"))) == 1 < found.selectExpr("spark_partition_id()").distinct().count()
+    assert rows(found) == rows(records.drop("record_no"))
+
+
 def test_no_records_give_no_series(spark, odd_dir, tmp_path):
     path = objectfile.write_records(spark.read.parquet(f"{odd_dir}/series_blobs.parquet").limit(0), str(tmp_path))
     assert objectfile.read_objectfile(spark, path).count() == 0
