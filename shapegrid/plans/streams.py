@@ -18,7 +18,7 @@ from shapegrid.index.stored import GridIndex
 from shapegrid.operators.sensors import DAY_KEY
 from shapegrid.operators.sketching import from_postings, with_stats
 from shapegrid.plans.tables import LENGTH, SIMILAR, SPEC, Tables
-from shapegrid.runtime import concurrently
+from shapegrid.runtime import concurrently, materialize
 from shapegrid.sources.store import Store
 from shapegrid.streaming.adaptive import AdaptiveIndex
 from shapegrid.streaming.answers import QueryAnswers, StandingTopK
@@ -108,30 +108,38 @@ def stream_adaptive_refit(spark: SparkSession, data_dir: str, out: str | None =
     """Grow an index three weekly deliveries at a time, refitting it when it drifts, and search it after each step.
 
     Returns the matches of every search, with the state of the index that gave them: its
-    ``indexed_series``, its ``refits`` so far and its remaining ``drift``.
+    ``indexed_series``, its ``refits`` so far and its remaining ``drift``. A step that refits is also
+    searched while the refit runs, under the old bounds; those matches are marked ``during_refit``.
     """
     tables = Tables(spark, data_dir, out)
     series, results = tables.read("time_series"), Store(spark, tables.out("searches"))
     adaptive = AdaptiveIndex(empty_index(series, tables.out("index"), tables.model()))
 
-    def current_matches() -> DataFrame:
-        matches = GridIndex.open(spark, tables.out("index")).search(tables.queries(), SIMILAR)
+    def reopened() -> AdaptiveIndex:
+        return AdaptiveIndex(GridIndex.open(spark, tables.out("index")))
+
+    def matches(reader: AdaptiveIndex, during_refit: bool = False) -> DataFrame:
         state = [
-            f"{adaptive.size()}L AS indexed_series",
-            f"{adaptive.state['refits']} AS refits",
-            f"{adaptive.drift()}D AS drift",
+            f"{results.version + 1} AS search_no",
+            f"{during_refit} AS during_refit",
+            f"{reader.size()}L AS indexed_series",
+            f"{reader.state['refits']} AS refits",
+            f"{reader.drift()}D AS drift",
         ]
-        return matches.selectExpr(
-            f"{results.version + 1} AS search_no", *state, "query_id", "rank", "series_id", "votes", "distance"
-        )
+        found = reader.index.search(tables.queries(), SIMILAR)
+        return found.selectExpr(*state, "query_id", "rank", "series_id", "votes", "distance")
 
     def grow_and_search(batch: DataFrame) -> DataFrame:
-        adaptive(batch)
-        return current_matches()
+        adaptive.grow(batch)
+        grown = reopened()
+        if not adaptive.needs_refit():
+            return matches(grown)
+        _, meanwhile = concurrently(spark, [adaptive.rebalance, lambda: materialize(matches(grown, during_refit=True))])
+        return meanwhile.unionByName(matches(reopened()))
 
     arrivals = Deliveries(series, tables.out("time_series"), "(batch_no - 1) div 3")
     replay([arrivals], OncePerBatch(results, "matches", grow_and_search), tables.out("progress"))
-    return results.read("matches") if results.version else current_matches()
+    return results.read("matches") if results.version else matches(adaptive)
 
 
 def _scattered(column: str) -> str:

@@ -37,12 +37,21 @@ class AdaptiveIndex:
         return float(np.maximum(counts - counts.mean(axis=1, keepdims=True), 0).sum() / max(counts.sum(), 1))
 
     def __call__(self, series: DataFrame) -> None:
-        store = self.index.store
+        self.grow(series)
+        if self.needs_refit():
+            self.rebalance()
+
+    def grow(self, series: DataFrame) -> None:
         parts = stage_append(self.index, series)
-        self._commit(self._current_counts() + self._count(store.read(parts["postings"])), parts)
+        self._commit(self._current_counts() + self._count(self.index.store.read(parts["postings"])), parts)
+
+    def needs_refit(self) -> bool:
+        return self.drift() > self.max_drift and self.size() >= (1 + self.min_growth) * self.state["fitted_on"]
 
+    def rebalance(self) -> None:
+        """Refit the bounds and switch to them. Whoever has opened the index keeps the state that they opened."""
         size, drift = self.size(), self.drift()
-        if drift > self.max_drift and size >= (1 + self.min_growth) * self.state["fitted_on"] and refit(self.index):
+        if refit(self.index):
             self._commit(self._current_counts(), refits=self.state["refits"] + 1, fitted_on=size)
             log.info("refitted on %d series: drift went from %.3f to %.3f", size, drift, self.drift())
 

@@ -13,6 +13,7 @@ from shapegrid.index.stored import GridIndex
 from shapegrid.model import GridSpec
 from shapegrid.operators.fitting import fit
 from shapegrid.operators.health import audit
+from shapegrid.operators.search import search
 from shapegrid.operators.sketching import place
 from shapegrid.plans import streams, streams_sql
 from shapegrid.plans.tables import Tables
@@ -167,7 +168,8 @@ def test_an_index_refits_only_when_its_series_drift(spark, tmp_path):
 
 
 def test_the_last_search_of_a_growing_index_sees_every_series(spark, data_dir, tmp_path):
-    searches = streams.stream_adaptive_refit(spark, data_dir, str(tmp_path))
+    both = streams.stream_adaptive_refit(spark, data_dir, str(tmp_path))
+    searches, meanwhile = both.where("NOT during_refit"), both.where("during_refit AND refits = 0")
     tables, index = Tables(spark, data_dir), GridIndex.open(spark, f"{tmp_path}/index")
     states = sorted(searches.select("search_no", "indexed_series", "refits").distinct().collect())
     assert len(states) == 3 and states[-1].refits >= 1 and states[-1].indexed_series == index.size()
@@ -176,3 +178,6 @@ def test_the_last_search_of_a_growing_index_sees_every_series(spark, data_dir, t
     assert rows(searches.where("search_no = 3").select(*columns)) == rows(
         index.search(tables.queries(), 0.2).select(*columns)
     )
+    arrived = tables.series().where(f"batch_no <= {3 * meanwhile.first().search_no}")
+    under_the_first_model = search(arrived, tables.queries(), tables.criteria())
+    assert rows(meanwhile.select(*columns)) == rows(under_the_first_model.select(*columns))
