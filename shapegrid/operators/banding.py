@@ -23,8 +23,16 @@ from shapegrid.functions.blocks import Side
 from shapegrid.functions.numeric import znormalize
 from shapegrid.functions.packed_cells import PackedCells
 from shapegrid.model import GridModel
+from shapegrid.operators.crowds import PartnerTest, with_partner_in_crowd
 from shapegrid.operators.sketching import ID, points_once
-from shapegrid.operators.tiles import PairJob, compare_across, compare_within, in_bins, in_shared_bins
+from shapegrid.operators.tiles import (
+    PairJob,
+    compare_across,
+    compare_within,
+    in_bins,
+    in_shared_bins,
+    with_fewer_slices,
+)
 from shapegrid.runtime import materialize
 
 # Shuffling and sorting one row of cells costs about as much as comparing this many pairs of them.
@@ -68,23 +76,28 @@ class Bands:
         hashes = (f"xxhash64({', '.join([*within, *packing.cells_in(band)])})" for band in self.grids)
         return f"array({', '.join(hashes)})"
 
-    def with_partner(self, rows: DataFrame, others: DataFrame, crowded: str, eligible: str = "true") -> DataFrame:
-        """The binned rows whose band is the first in which they meet some partner among ``others``.
+    def with_partner(self, rows: DataFrame, others: DataFrame, slices: str, apart: Sequence[str] = ()) -> DataFrame:
+        """At least the binned rows whose band is the first in which they meet some partner among ``others``.
 
-        Crowded bins skip the join, which keeps its groups small; their rows all go on to be tiled.
+        Rows that are equal in the ``apart`` columns are no partners. Bins of several ``slices`` skip
+        the join, which keeps its groups small, and are voted on in tiles.
         """
         packing = PackedCells(self.model)
         conditions = [
             "a.meeting_key = b.meeting_key AND a.band = b.band",
             f"{packing.votes('a', 'b')} >= {self.min_votes}",
-            eligible,
+            " OR ".join(f"a.{name} != b.{name}" for name in apart) or "true",
             *(f"a.band <= {n} OR {packing.differ_in(band, 'a', 'b')}" for n, band in enumerate(self.grids[:-1])),
         ]
-        mine, theirs = rows.where(f"NOT ({crowded})").alias("a"), others.where(f"NOT ({crowded})").alias("b")
+        mine, theirs = rows.where(f"{slices} = 1").alias("a"), others.where(f"{slices} = 1").alias("b")
         partnered = mine.join(
             theirs.hint("merge"), F.expr(" AND ".join(f"({part})" for part in conditions)), "left_semi"
         )
-        return partnered.union(rows.where(crowded))
+        crowds = rows.where(f"{slices} > 1"), others.where(f"{slices} > 1")
+        if crowds[0].isEmpty():
+            return partnered
+        test = PartnerTest(packing, self.min_votes, apart)
+        return partnered.unionByName(with_partner_in_crowd(*crowds, slices, test))
 
 
 def cells_once(series: DataFrame, side: Side, model: GridModel, skip_flat: bool) -> DataFrame:
@@ -136,8 +149,7 @@ class Meetings:
         within: Sequence[str] = (),
     ) -> Meetings:
         binned = in_bins(cells, bands.keys(within), count)
-        different = " OR ".join(f"a.{name} != b.{name}" for name in key)
-        involved = bands.with_partner(binned, binned, "slices > 1", different)
+        (involved,) = with_fewer_slices(slices=bands.with_partner(binned, binned, "slices", apart=key))
         return cls(binned, involved.join(points_once(series, key), list(key)), bands.keys(within))
 
     def compare(self, job: PairJob, both_orders: bool, first_look: bool = False) -> DataFrame:
@@ -150,10 +162,14 @@ def compare_voted_across(left: DataFrame, right: DataFrame, job: PairJob, min_vo
     counts = [rows.count() for rows in cells]
     bands = Bands.covering(job.model, min_votes, min(counts))
     left_bins, right_bins = in_shared_bins(*cells, bands.keys(), max(counts))
+    slices = "greatest(left_slices, right_slices)"
+    left_rows, right_rows = with_fewer_slices(
+        left_slices=bands.with_partner(left_bins, right_bins, slices),
+        right_slices=bands.with_partner(right_bins, left_bins, slices),
+    )
 
-    def involved(series: DataFrame, side: Side, own: DataFrame, other: DataFrame) -> DataFrame:
-        rows = bands.with_partner(own, other, "left_slices > 1 OR right_slices > 1")
+    def with_points(rows: DataFrame, series: DataFrame, side: Side) -> DataFrame:
         return rows.join(points_once(series, side.key), list(side.key))
 
-    sides = involved(left, job.left, left_bins, right_bins), involved(right, job.right, right_bins, left_bins)
+    sides = with_points(left_rows, left, job.left), with_points(right_rows, right, job.right)
     return compare_across(*sides, bands.keys(), job)

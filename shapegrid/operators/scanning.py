@@ -24,6 +24,7 @@ from shapegrid.functions.packed_cells import PackedCells
 from shapegrid.model import GridModel
 from shapegrid.operators.banding import compare_voted_across
 from shapegrid.operators.copies import without_surplus_copies
+from shapegrid.operators.probes import compare_probed_across
 from shapegrid.operators.skew import only_ids
 from shapegrid.operators.tiles import PairJob, compare_across, in_shared_bins
 from shapegrid.runtime import Limits, collect_if_small, materialize
@@ -46,7 +47,7 @@ def compare_with_queries(
     given distinct rows.
     """
     queries, series = _needed(queries, job.left), _needed(series, job.right)
-    row_bytes = 8 * length * (1 + len(job.left.carry)) + 256
+    row_bytes = _row_bytes(length, len(job.left.carry))
     held = collect_if_small(queries, row_bytes)
     if held is not None:
         return _scan(held, series, job, min_votes)
@@ -61,11 +62,20 @@ def compare_with_queries(
 
     series = series.dropDuplicates(list(job.right.key))
     series = materialize(without_surplus_copies(series, job.right.key, job.nearest) if job.nearest else series)
-    if min_votes and not job.reach:
-        return compare_voted_across(queries, series, job, min_votes)
+    if min_votes:
+        return (compare_probed_across if job.reach else compare_voted_across)(queries, series, job, min_votes)
     return compare_across(*in_shared_bins(queries, series, _ONE_KEY, count=0), _ONE_KEY, job)
 
 
+def fits_scans(queries: DataFrame, length: int) -> bool:
+    """Whether a batch is small enough to visit the collection where it lies."""
+    return queries.count() * _row_bytes(length) <= _MAX_SCANS * Limits.of(queries.sparkSession).broadcast_bytes
+
+
+def _row_bytes(length: int, carried: int = 0) -> int:
+    return 8 * length * (1 + carried) + 256
+
+
 def _needed(frame: DataFrame, side: Side) -> DataFrame:
     placement = [name for name in ("buckets", "packed_cells") if side.placed and name in frame.columns]
     return frame.selectExpr(*dict.fromkeys([*side.columns, "points", *placement]))

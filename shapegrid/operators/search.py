@@ -7,6 +7,7 @@ the task that scans the series, so only narrow rows of likely matches are ever s
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shapegrid.functions.arrow import fields
 from shapegrid.functions.blocks import Comparison, Side
 from shapegrid.model import GridModel
-from shapegrid.operators.scanning import compare_with_queries
-from shapegrid.operators.sketching import ID
+from shapegrid.operators.scanning import compare_with_queries, fits_scans
+from shapegrid.operators.sketching import ID, each_once
 from shapegrid.operators.tiles import PairJob, Reducer, match_schema
 from shapegrid.operators.topk import top_k
+from shapegrid.runtime import write_and_read
 
 QUERY_SIDE = Side(key=("query_id",))
 
@@ -113,23 +116,37 @@ def relaxed_search(series: DataFrame, queries: DataFrame, criteria: Criteria, k:
     ``min_votes`` tells where it stopped; at 0 every series qualifies. One scan serves all
     thresholds: it keeps the ``k`` nearest series per query and number of votes, which is enough
     both to find where a query stops and to rank what qualifies there.
+
+    A batch too large for scans first meets the series in bands, for two thirds of the votes and
+    then for one. Only the queries that are still short are compared with every series.
     """
+    settled = []
+    for floor in sorted({2 * criteria.min_votes // 3, min(criteria.min_votes, 1)} - {0}, reverse=True):
+        if fits_scans(queries, criteria.length):
+            break
+        settled.append(write_and_read(_relax_down_to(floor, series, queries, criteria, k)))
+        queries = write_and_read(queries.join(settled[-1], "query_id", "left_anti"))
+    return functools.reduce(DataFrame.unionByName, settled, _relax_down_to(0, series, queries, criteria, k))
+
+
+def _relax_down_to(floor: int, series: DataFrame, queries: DataFrame, criteria: Criteria, k: int) -> DataFrame:
+    """:func:`relaxed_search` for the queries that stop at ``floor`` votes or more."""
     start = criteria.min_votes
 
     def reduce(pairs: Comparison) -> Iterator[pa.Table]:
         levels = np.minimum(pairs.votes, start)
         qualified = np.zeros(len(pairs.left), dtype=np.int64)
-        for level in range(start, -1, -1):
+        for level in range(start, floor - 1, -1):
             mask = pairs.open & (levels == level) & (qualified < k)[:, None]
             qualified += np.count_nonzero(mask, axis=1)
             yield pairs.matches(mask, k)
 
-    schema = match_schema(queries, QUERY_SIDE, series, Side(), voting=True)
-    found = compare_with_queries(queries, series, criteria.length, criteria.job(reduce, schema, QUERY_SIDE, Side(), k))
+    job = criteria.job(reduce, match_schema(queries, QUERY_SIDE, series, Side(), voting=True), QUERY_SIDE, Side(), k)
+    found = compare_with_queries(queries, series, criteria.length, job, floor)
     per_level = top_k(found.selectExpr("*", f"int(least(votes, {start})) AS level"), k, per=["query_id", "level"])
     all_levels = "PARTITION BY query_id ORDER BY level DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     stopped = per_level.selectExpr("*", f"coalesce(nth_value(level, {k}) OVER ({all_levels}), 0) AS min_votes")
-    return top_k(stopped.where("level >= min_votes").drop("level", "rank"), k)
+    return top_k(stopped.where(f"level >= min_votes AND min_votes >= {floor}").drop("level", "rank"), k)
 
 
 def opposite_search(series: DataFrame, queries: DataFrame, criteria: Criteria, k: int = 10) -> DataFrame:
@@ -178,9 +195,22 @@ def time_span(rows: DataFrame, column: str) -> list[str]:
 
 
 def best_per_group(series: DataFrame, queries: DataFrame, criteria: Criteria, group: str) -> DataFrame:
-    """Per query and non-null value of the series' ``group`` column: its ``candidates`` and the nearest one."""
-    matches = all_matches(series.where(f"{group} IS NOT NULL"), queries, criteria, carry=[group])
-    per_group = matches.groupBy("query_id", group).agg(
-        F.expr("count(*) AS candidates"), F.expr("min(struct(distance, series_id)) AS best")
+    """Per query and non-null value of the series' ``group`` column: its ``candidates`` and the nearest one.
+
+    Each block of series hands back one row per query and group, however many candidates it holds.
+    """
+    series, right = each_once(series.where(f"{group} IS NOT NULL"), keep=[group]), Side(carry=[group])
+
+    def reduce(pairs: Comparison) -> Iterator[pa.Table]:
+        nearest_first = pairs.matches(criteria.candidates(pairs)).sort_by("distance")
+        groups = nearest_first.group_by(["query_id", group], use_threads=False)
+        summary = groups.aggregate([("series_id", "first"), ("distance", "first"), ([], "count_all")])
+        yield summary.rename_columns(["query_id", group, "series_id", "distance", "candidates"])
+
+    keys = [*fields(queries, ["query_id"]), *fields(series, [group, "series_id"])]
+    job = criteria.job(reduce, ", ".join([*keys, "distance double, candidates bigint"]), QUERY_SIDE, right)
+    per_block = compare_with_queries(queries, series, criteria.length, job, criteria.min_votes)
+    per_group = per_block.groupBy("query_id", group).agg(
+        F.expr("sum(candidates) AS candidates"), F.expr("min(struct(distance, series_id)) AS best")
     )
     return per_group.selectExpr("query_id", group, "candidates", "best.series_id", "best.distance")

@@ -28,15 +28,18 @@ def points_once(series: DataFrame, key: Sequence[str] = ID) -> DataFrame:
     return series.select(*key, "points").dropDuplicates(list(key))
 
 
-def each_once(series: DataFrame) -> DataFrame:
-    """:func:`points_once` for a scan: only the rows whose id repeats are shuffled, if those ids can be broadcast."""
-    rows = series.select(*ID, "points")
+def each_once(series: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`points_once` for a scan, with the ``keep`` columns.
+
+    Only the rows whose id repeats are shuffled, if those ids can be broadcast.
+    """
+    rows = series.select(*ID, "points", *keep)
     repeated = rows.groupBy(*ID).count().where("count > 1").select(*ID)
     held = collect_if_small(repeated, row_bytes=32)
     if held is None:
-        return points_once(rows)
+        return rows.dropDuplicates(list(ID))
     single, several = (rows.join(broadcast_rows(held, repeated), list(ID), how) for how in ("left_anti", "left_semi"))
-    return single.union(points_once(several))
+    return single.union(several.dropDuplicates(list(ID)))
 
 
 def with_stats(series: DataFrame, keep: Sequence[str] = ID) -> DataFrame:

@@ -97,6 +97,15 @@ def with_shared_slices(left: DataFrame, right: DataFrame) -> list[DataFrame]:
     return sliced
 
 
+def with_fewer_slices(**sides: DataFrame) -> list[DataFrame]:
+    """Count the crowded bins again after rows have left them. Each side is named by the column of its slices."""
+    sliced = list(sides.values())
+    for name, side in sides.items():
+        crowded = crowded_keys(side.where(f"{name} > 1"), BIN, Limits.of(side.sparkSession).tile_rows, name)
+        sliced = [with_slices(rows.drop(name), crowded, BIN, name) for rows in sliced]
+    return sliced
+
+
 def compare_within(
     binned: DataFrame, keys: str, job: PairJob, both_orders: bool, first_look: bool = False
 ) -> DataFrame:

@@ -10,10 +10,11 @@ import pytest
 
 from shapegrid.functions.blocks import Block, Comparison, Side, count_votes
 from shapegrid.model import GridModel, GridSpec
-from shapegrid.operators import voting
-from shapegrid.operators.banding import Bands
+from shapegrid.operators import scanning, voting
+from shapegrid.operators.banding import Bands, Meetings, cells_once
 from shapegrid.operators.fitting import fit
-from shapegrid.operators.search import Criteria, all_matches, relaxed_search, search
+from shapegrid.operators.scanning import compare_with_queries
+from shapegrid.operators.search import QUERY_SIDE, Criteria, all_matches, best_per_group, relaxed_search, search
 from shapegrid.operators.sketching import postings_of
 from shapegrid.operators.skew import join_skewed
 from shapegrid.operators.tiles import PairJob, compare_within, in_bins
@@ -154,5 +155,52 @@ def test_relaxing_ends_at_no_votes_in_a_small_collection(spark):
     assert rows(found.select("rank", "min_votes")) == [(1, 0), (2, 0), (3, 0), (4, 0)]
 
 
+def test_a_large_relaxed_batch_is_settled_in_bands_until_the_rest_fits_a_scan(spark, cramped, monkeypatch):
+    points = np.vstack([walks(60), walks(1) + 0.01 * walks(12, seed=3)])
+    criteria = Criteria.voting(fit(series_frame(spark, walks(400)), GridSpec(96, sample_fraction=1.0)), 0.6)
+    monkeypatch.setattr(scanning, "compare_across", lambda *_: pytest.fail("all pairs were tiled"))
+    scanned, banded = (
+        relaxed_search(series_frame(session, points), queries_frame(session, walks(40)), criteria)
+        for session in (spark, cramped)
+    )
+    stops = [row.min_votes for row in scanned.where("rank = 1").collect()]
+    assert rows(banded) == rows(scanned) and {0, 1, 9} <= set(stops)
+
+
+@pytest.mark.parametrize(("grid_dim", "reach", "min_votes"), [(2, 1, 9), (3, 2, 7)])
+def test_a_large_batch_probes_each_candidate_once_and_few_other_pairs(spark, cramped, grid_dim, reach, min_votes):
+    points = walks(150)
+    model = fit(series_frame(spark, points), GridSpec(96, grid_dim=grid_dim, sample_fraction=1.0))
+    asked = points[:12] + 0.3 * walks(12, seed=5)
+
+    def reduce(pairs: Comparison):
+        yield pairs.matches(pairs.open).select(["query_id", "series_id"])
+
+    job = PairJob(reduce, "query_id bigint, series_id bigint", QUERY_SIDE, Side(), model, reach=reach)
+    met = rows(compare_with_queries(queries_frame(cramped, asked), series_frame(cramped, points), 96, job, min_votes))
+    votes = count_votes(model, model.buckets(normalize(asked)), model.buckets(normalize(points)), reach)
+    candidates = set(map(tuple, np.argwhere(votes >= min_votes).tolist()))
+    assert candidates and candidates <= set(met) and len(met) == len(set(met)) < votes.size / 4
+
+
+def test_a_crowded_bin_fetches_the_points_of_partners_only(cramped):
+    points = np.vstack([walks(500), walks(3)])
+    series = series_frame(cramped, points)
+    model = GridModel.unfitted(GridSpec(96, 120, grid_dim=1, grid_size=2)).with_bounds(np.zeros((120, 2)))
+    cells = cells_once(series, Side(), model, skip_flat=False)
+    meetings = Meetings.in_bands(cells, series, Bands(model, min_votes=120, grids=[[0]]), len(points))
+    assert meetings.binned.where("slices = 1").isEmpty()
+    assert rows(meetings.involved.select("series_id", "slices")) == [(n, 1) for n in (0, 1, 2, 500, 501, 502)]
+
+
+def test_groups_are_counted_over_many_chunks_with_repeats_in_other_partitions(spark):
+    points = walks(9000, length=16)
+    series = series_frame(spark, points).selectExpr("*", "series_id % 3 AS source_id")
+    queries = queries_frame(spark, points[:1])
+    found = best_per_group(series.union(series.where("series_id < 50")), queries, Criteria(16), "source_id")
+    apart = distances(normalize(points[:1]), normalize(points))[0]
+    assert rows(found) == [(0, n, 3000, 3 * apart[n::3].argmin() + n, apart[n::3].min()) for n in range(3)]
+
+
 def test_no_queries_give_no_matches(spark):
     assert search(series_frame(spark, walks(5)), queries_frame(spark, []), Criteria(96)).count() == 0
