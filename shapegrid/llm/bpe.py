@@ -95,6 +95,8 @@ class WordBpe:
 
     def _merge(self, words: pa.Array) -> pa.Array:
         """Each word's ids, packed."""
+        # NumPy cannot reuse what Arrow's pool keeps from splitting the words.
+        pa.default_memory_pool().release_unused()
         data, bounds = flat_bytes(words)
         symbols = self._byte_ids[data]
         symbols[bounds[1:] - 1] = self._last_byte_ids[data[bounds[1:] - 1]]

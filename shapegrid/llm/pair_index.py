@@ -9,6 +9,9 @@ import numpy as np
 # Marks both the edge of a word and a symbol that was merged into its left neighbour.
 _NONE = -1
 
+# Looking up a pair takes ten times the memory of indexing it, so the first entries are made in steps.
+_PAIRS_AT_ONCE = 1 << 17
+
 
 class MergeTable:
     """The merges as rows of ``left, right, merged`` ids, in order of rank."""
@@ -53,7 +56,8 @@ class PairIndex:
         self._before[bounds[:-1]] = self._after[bounds[1:] - 1] = self._after[-1] = _NONE
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._enter(positions[:-1])
+        for first in range(0, len(symbols), _PAIRS_AT_ONCE):
+            self._enter(positions[first : first + _PAIRS_AT_ONCE])
 
     def merge_all(self) -> tuple[np.ndarray, np.ndarray]:
         """Apply the ranks that occur in ascending order; returns the tokens end to end, and the words' bounds."""

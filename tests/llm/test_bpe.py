@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shapegrid.llm import bpe, jobs
+from shapegrid.llm import bpe, jobs, pair_index
 from shapegrid.runtime import small_frame
 from tests.llm.corpora import assert_same_bag, documents, odd_rows, stored_rows
 
@@ -43,6 +43,11 @@ def assert_like_the_package(ours, theirs, texts):
     assert_same_bag(found, [(text, *trip[1:]) for text, trip in zip(texts, round_trips(theirs, texts), strict=True)])
 
 
+def test_a_run_of_one_letter_may_span_the_steps_in_which_the_index_is_filled(ours, theirs, monkeypatch):
+    monkeypatch.setattr(pair_index, "_PAIRS_AT_ONCE", 3)
+    assert_like_the_package(ours, theirs, ["a" * 41, "bookkeeper " + "o" * 10, "!" * 17])
+
+
 @given(st.lists(st.text(), max_size=5))
 def test_any_text_is_encoded_like_the_package(ours, theirs, texts):
     assert_like_the_package(ours, theirs, texts)
