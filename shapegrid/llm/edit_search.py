@@ -34,7 +34,8 @@ def least_distance(pattern: str, text: str) -> int:
             distance += 1
         elif shrank & last_row:
             distance -= 1
-            least = min(least, distance)
+            if not (least := min(least, distance)):
+                break
         grew <<= 1
         rises, falls = (shrank << 1 | ~(level | grew)) & all_rows, grew & level & all_rows
     return least
@@ -45,6 +46,8 @@ class PieceIndex:
 
     The same count shows that, with the pieces in a ring, some spared piece is followed by one with
     at most one error, of which one half is therefore intact. Hits without such a half are skipped.
+    A piece that recurs in an item is entered once, for all its places and without that test, so that a
+    long run of one character costs one step for each hit.
     """
 
     def __init__(self, items: Sequence[str], error_rate: float) -> None:
@@ -52,11 +55,8 @@ class PieceIndex:
         self.budgets = [int(error_rate * len(item)) for item in items]
         places = defaultdict(list)
         for number, (item, budget) in enumerate(zip(items, self.budgets, strict=True)):
-            cuts = list(pairwise(len(item) * n // (budget + 1) for n in range(budget + 2)))
-            for (start, end), (low, high) in zip(cuts, cuts[1:] + cuts[:1], strict=True):
-                middle, drift = (low + high) // 2, 0 if low else budget
-                follower = item[low:middle], item[middle:high], low - drift, high + drift + 1
-                places[item[start:end]].append((number, end - 1, *follower))
+            for piece, place in _cut(item, budget).items():
+                places[piece].append((number, *place))
         self.pieces = ahocorasick.Automaton()
         for piece, found_at in places.items():
             self.pieces.add_word(piece, found_at)
@@ -64,27 +64,35 @@ class PieceIndex:
 
     def search(self, text: str) -> Iterator[tuple[int, int]]:
         """The number and the distance of each item that a normalised text holds within its budget."""
-        starts = defaultdict(set)
+        windows = defaultdict(list)
         for hit, places in self.pieces.iter(text) if self.items else ():
-            for number, last, first_half, second_half, low, high in places:
+            for number, first, last, first_half, second_half, low, high in places:
                 start = hit - last
                 nearby = text[max(start + low, 0) : max(start + high, 0)]
                 if first_half in nearby or second_half in nearby:
-                    starts[number].add(start)
-        for number, found in starts.items():
-            item, budget = self.items[number], self.budgets[number]
-            windows = _merge((max(start - budget, 0), start + len(item) + budget) for start in sorted(found))
-            distance = min(least_distance(item, text[low:high]) for low, high in windows)
-            if distance <= budget:
+                    end, budget = hit - first + len(self.items[number]), self.budgets[number]
+                    _cover(windows[number], max(start - budget, 0), end + budget)
+        for number, ranges in windows.items():
+            distance = min(least_distance(self.items[number], text[low:high]) for low, high in ranges)
+            if distance <= self.budgets[number]:
                 yield number, distance
 
 
-def _merge(windows: Iterator[tuple[int, int]]) -> list[list[int]]:
-    """Ascending ranges with the overlapping ones joined, so that no character is verified twice."""
-    merged: list[list[int]] = []
-    for low, high in windows:
-        if merged and low <= merged[-1][1]:
-            merged[-1][1] = high
+def _cut(item: str, budget: int) -> dict[str, tuple]:
+    """For each distinct piece: where it first and last ends, the halves of the next, and where those may lie."""
+    cuts, pieces = list(pairwise(len(item) * n // (budget + 1) for n in range(budget + 2))), {}
+    for (start, end), (low, high) in zip(cuts, cuts[1:] + cuts[:1], strict=True):
+        piece, middle, drift = item[start:end], (low + high) // 2, 0 if low else budget
+        if piece in pieces:
+            pieces[piece] = pieces[piece][0], end - 1, "", "", 0, 0
         else:
-            merged.append([low, high])
-    return merged
+            pieces[piece] = end - 1, end - 1, item[low:middle], item[middle:high], low - drift, high + drift + 1
+    return pieces
+
+
+def _cover(ranges: list[tuple[int, int]], low: int, high: int) -> None:
+    """Add the range around the latest hit, joined with those it overlaps, so that no character is verified twice."""
+    while ranges and ranges[-1][1] >= low:
+        earlier_low, earlier_high = ranges.pop()
+        low, high = min(low, earlier_low), max(high, earlier_high)
+    ranges.append((low, high))
