@@ -47,8 +47,13 @@ class ByteNetwork:
 
     @classmethod
     def train(cls, windows: np.ndarray, labels: np.ndarray, classes: int, steps: int, seed: int = 0) -> ByteNetwork:
-        """Minimise cross-entropy with Adam. Some windows are cut short, which teaches it short texts."""
+        """Minimise cross-entropy with Adam. Some windows are cut short, which teaches it short texts.
+
+        A class is drawn in proportion to the root of its size, so that rare ones are learned too.
+        """
         random = np.random.default_rng(seed)
+        shares = 1 / np.sqrt(np.bincount(labels)[labels])
+        draws = random.choice(len(windows), (steps, BATCH), p=shares / shares.sum())
         network = cls(
             [random.normal(0, 0.1, (width, 256, FILTERS)).astype(np.float32) for width in WIDTHS],
             random.normal(0, 0.1, (len(WIDTHS) * FILTERS, classes)),
@@ -56,8 +61,7 @@ class ByteNetwork:
         )
         parameters = [*network.kernels, network.weights, network.bias]
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-        for step in range(1, steps + 1):
-            chosen = random.integers(len(windows), size=BATCH)
+        for step, chosen in enumerate(draws, 1):
             batch = _truncate(windows[chosen], random.integers(4, 2 * WINDOW, BATCH))
             rate = 0.03 * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             gradients = network.gradients(batch, labels[chosen])

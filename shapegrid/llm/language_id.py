@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.llm.batches import pieces
-from shapegrid.llm.byte_network import ByteNetwork, cut_windows
+from shapegrid.llm.byte_network import BATCH, WINDOW, ByteNetwork, cut_windows
 from shapegrid.llm.corpus import balanced_sample, whole_text
 
 UNDETERMINED = "und"
@@ -21,10 +22,16 @@ TRAINING_STEPS = 600
 
 _LETTER = r"\p{L}"
 
+# For this many windows of labelled text, the network is shown one window of noise.
+_WINDOWS_PER_NOISE = 12
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in ascending order, and the network that scores them; None if there are none."""
+    """The learned languages in ascending order, and the network that scores them; None if there are none.
+
+    The network's first class is text in no learned language, such as another script.
+    """
 
     languages: list[str]
     network: ByteNetwork | None
@@ -41,17 +48,33 @@ class LanguageModel:
         def language_of(column: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._judge(column[rows]) for rows in pieces(column)])
 
-        return language_of((F.col(text) if isinstance(text, str) else text).cast("string"))
+        return language_of(_as_string(text))
+
+    def share_in(self, languages: Collection[str], text: Column | str = "text") -> Column:
+        """From 0 to 1, how much of a text is in any of ``languages``. It is 0 where :meth:`identify` says ``und``."""
+        wanted = np.array([False, *(name in languages for name in self.languages)])
+
+        @F.arrow_udf("double")
+        def share_of(column: pa.Array) -> pa.Array:
+            shares = [self._chances(column[rows])[:, wanted].sum(axis=1) for rows in pieces(column)]
+            return pa.array(np.concatenate(shares).round(6))
+
+        return share_of(_as_string(text))
 
     def _judge(self, column: pa.Array) -> pa.StructArray:
-        # The first column stands for "und" and stays zero, so it wins only where nothing is scored.
-        chances = np.zeros((len(column), 1 + len(self.languages)))
+        chances = self._chances(column)
+        # With no chance of its own, "und" wins only where nothing is scored.
+        chances[:, 0] = 0
+        names = pa.array([UNDETERMINED, *self.languages]).take(chances.argmax(axis=1))
+        return pa.StructArray.from_arrays([names, pa.array(chances.max(axis=1).round(6))], ["lang", "score"])
+
+    def _chances(self, column: pa.Array) -> np.ndarray:
+        """Each class's chance, averaged over the bytes of each text; all zero for a text that is not scored."""
+        totals = np.zeros((len(column), 1 + len(self.languages)))
         if self.network:
             windows, owner, filled = cut_windows(pc.if_else(pc.match_substring_regex(column, _LETTER), column, ""))
-            np.add.at(chances[:, 1:], owner, self.network.probabilities(windows) * filled[:, None])
-        names = pa.array([UNDETERMINED, *self.languages]).take(chances.argmax(axis=1))
-        scores = np.round(chances.max(axis=1) / np.maximum(chances.sum(axis=1), 0.5), 6)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
+            np.add.at(totals, owner, self.network.probabilities(windows) * filled[:, None])
+        return totals / np.maximum(totals.sum(axis=1, keepdims=True), 0.5)
 
 
 def fit_language_model(
@@ -70,16 +93,38 @@ def fit_language_model(
         return LanguageModel([], None)
     languages, classes = np.unique(sample["label"].to_numpy(), return_inverse=True)
     windows, owner, _ = cut_windows(sample["example"].combine_chunks())
-    return LanguageModel(languages.tolist(), ByteNetwork.train(windows, classes[owner], len(languages), steps))
+    noise = _noise(max(len(windows) // _WINDOWS_PER_NOISE, BATCH))
+    labels = np.pad(classes[owner] + 1, (0, len(noise)))
+    network = ByteNetwork.train(np.vstack([windows, noise]), labels, 1 + len(languages), steps)
+    return LanguageModel(languages.tolist(), network)
 
 
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float, languages: list[str] | None = None
 ) -> DataFrame:
-    """The rows, with all their columns, that are in one of ``languages`` with at least ``min_score``.
+    """The rows, with all their columns, whose chances for ``languages`` add up to at least ``min_score``.
 
-    By default every learned language is wanted. Rows that are ``und`` always go.
+    So a text may mix any number of wanted languages. By default every learned language is wanted.
+    Rows that are ``und`` always go.
     """
+    if not 0 < min_score <= 1:
+        raise ValueError("min_score must be above 0 and at most 1")
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
-    guess = model.identify()
-    return docs.where(guess["lang"].isin(wanted) & (guess["score"] >= min_score))
+    return docs.where(model.share_in(wanted) >= min_score)
+
+
+def _as_string(text: Column | str) -> Column:
+    return (F.col(text) if isinstance(text, str) else text).cast("string")
+
+
+def _noise(count: int) -> np.ndarray:
+    """Windows of no language: each has random characters from one narrow range of Unicode, and some spaces.
+
+    Latin-1 is left out, so that the keys, numbers and addresses in a text do not count against it.
+    """
+    random = np.random.default_rng(0)
+    lowest = np.geomspace(0x100, 0xD000, count).astype(int)
+    codes = lowest[:, None] + random.integers(0, 64, (count, WINDOW))
+    codes[random.random(codes.shape) < random.uniform(0, 0.2, (count, 1))] = ord(" ")
+    encoded = b"".join("".join(map(chr, row)).lower().encode()[:WINDOW] for row in codes.tolist())
+    return np.frombuffer(encoded, np.uint8).reshape(count, WINDOW)

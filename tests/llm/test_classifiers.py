@@ -77,6 +77,22 @@ def test_languages_are_told_from_whole_texts_and_odd_rows_have_a_verdict(cramped
     assert_same_bag(keep_identified(docs, language_model, 0.5, ["aa", "cc"]).collect(), wanted.collect())
 
 
+def test_a_mix_of_wanted_languages_stays_and_an_unknown_script_goes(spark, language_model):
+    mixed = " ".join(prose(5, 200, parts).encode()[:600].decode(errors="ignore") for parts in SYLLABLES.values())
+    unknown = [prose(6, 40, parts) for parts in ("今 天 气 很 好", "न म स्ते आ प", "오 늘 날 씨")]
+    docs = documents(spark, enumerate([mixed, *unknown]))
+    guesses = [guess for (guess,) in docs.select(language_model.identify()).collect()]
+    assert all(guess.lang in SYLLABLES and guess.score < 0.4 for guess in guesses)
+    assert [row.doc_id for row in keep_identified(docs, language_model, 0.4).collect()] == [0]
+    assert keep_identified(docs, language_model, 0.4, ["aa"]).isEmpty()
+
+
+def test_a_language_with_one_labelled_text_is_not_taken_for_noise(spark):
+    rows = [(n, prose(n, 100), "aa") for n in range(500)] + [(500, prose(1, 40, SYLLABLES["cc"]), "cc")]
+    model = fit_language_model(documents(spark, rows), steps=200)
+    assert keep_identified(documents(spark, [(1, prose(2, 40, SYLLABLES["cc"]))]), model, 0.8).count() == 1
+
+
 def test_the_language_sample_ignores_order_and_partitioning(spark, labelled_rows, language_model):
     again = fit_language_model(documents(spark, labelled_rows[::-1]).repartition(5), max_docs=60, steps=100)
     assert np.array_equal(again.network.weights, language_model.network.weights)

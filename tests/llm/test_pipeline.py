@@ -18,6 +18,7 @@ ROWS = [(n, f"kalo mine suta\n{text}" if n < 10 else text, *rest) for n, text, *
     (31, ORIGINAL, "aa", "site 0"),
     (32, f"{ORIGINAL} kalo", "aa", "site 1"),
     (33, f"{prose(7002)} {ITEM.replace('a', 'o', 3)}", "aa", "site 1"),
+    (34, prose(7003, 60, "今 天 气 很 好"), None, "site 1"),
 ]
 
 
@@ -43,7 +44,7 @@ def test_each_stage_takes_effect_on_odd_rows_and_keeps_the_columns(spark, folder
         kept[name] = docs.collect()
     ids = {name: [row.doc_id for row in rows] for name, rows in kept.items()}
 
-    assert not {30, 9000, 9001, 9002} & set(ids["language_id"]) and ids["language_id"].count(9010) == 2
+    assert not {30, 34, 9000, 9001, 9002} & set(ids["language_id"]) and ids["language_id"].count(9010) == 2
     assert_same_bag(zip(ids["line_dedup"]), zip(ids["language_id"]))
     assert all("kalo mine suta" not in row.text and row.n_chars == len(row.text) for row in kept["line_dedup"])
     assert [ids["simhash_near_dedup"].count(n) for n in (31, 32, 33, 9003, 9010, 9011, None)] == [1, 0, 1, 1, 1, 2, 1]
