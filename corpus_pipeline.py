@@ -18,15 +18,15 @@ from shapegrid.llm.line_dedup import strip_boilerplate
 from shapegrid.llm.simhash import drop_near_copies
 from shapegrid.runtime import release
 
-# Low enough for a document that is half in one language and half in another.
+# Low enough for a document that is half in learned languages and half in an unknown script.
 MIN_LANGUAGE_SCORE = 0.4
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are recognised as one of the languages that the corpus is labelled with.
+    """Keep the documents in the languages that the corpus is labelled with, also those that mix several.
 
-    A null label only keeps a document out of training. Null and empty texts go, and so does
-    everything if no document has a label. Repeated rows stay or go together.
+    A null label only keeps a document out of training. Texts that are null, have no letter or are in
+    an unknown script go, and so does everything if no document has a label. Repeated rows stay or go together.
     """
     return keep_identified(docs, fit_language_model(docs), MIN_LANGUAGE_SCORE)
 
