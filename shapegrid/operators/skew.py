@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from shapegrid.runtime import Limits, broadcast_if_small, broadcast_rows, collec
 
 # Up to this many ids are handed to the storage, which can then skip the pages that hold none of them.
 _MAX_PUSHED_IDS = 1000
+_MAX_PUSHED_RANGES = 32
 
 
 def crowded_keys(rows: DataFrame, on: Sequence[str], capacity: int, name: str = "slices") -> DataFrame | None:
@@ -85,10 +88,26 @@ def only_ids(series: DataFrame, wanted: DataFrame, otherwise: DataFrame | None =
 def already_known(arrivals: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys of ``arrivals`` that ``known`` holds too, ready for an anti-join.
 
-    ``known`` is usually far larger. It is cut to the arrivals' range of the last key column, which
-    skips nearly all of it where ids grow over time, and probed with their keys. A small delivery is
-    thus checked without shuffling either side's rows.
+    ``known`` is usually far larger. If the arrivals' keys fit the broadcast budget, it is not shuffled,
+    and only the pages around their ids, the last key column, are read. A few late ids among new
+    ones therefore cost a page each rather than all the history between them.
     """
-    low, high = arrivals.agg(F.min(key[-1]), F.max(key[-1])).first()
-    in_range = known.select(*key).where(F.col(key[-1]).between(low, high))
-    return broadcast_if_small(in_range.join(arrivals.select(*key).distinct(), list(key), "left_semi"), row_bytes=256)
+    keys, column = arrivals.select(*key).dropna().distinct(), key[-1]
+    held = collect_if_small(keys, row_bytes=256)
+    keys = keys if held is None else broadcast_rows(held, keys)
+    if held and pa.types.is_integer(held[column].type):
+        nearby = _in_ranges(column, covering_ranges(held[column].to_numpy(), _MAX_PUSHED_RANGES))
+    else:
+        nearby = F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
+    return broadcast_if_small(known.select(*key).where(nearby).join(keys, list(key), "left_semi"), row_bytes=256)
+
+
+def covering_ranges(ids: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """At most ``most`` inclusive ranges that hold all ids, of which there must be one, and omit the widest gaps."""
+    ids = np.unique(ids).astype(np.int64)
+    widest = np.argsort(np.diff(ids).view(np.uint64))[::-1][: most - 1]
+    return [(int(run[0]), int(run[-1])) for run in np.split(ids, np.sort(widest) + 1)]
+
+
+def _in_ranges(column: str, ranges: list[tuple[int, int]]) -> str:
+    return " OR ".join(f"{column} >= {low} AND {column} <= {high}" for low, high in ranges)

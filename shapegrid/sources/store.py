@@ -10,6 +10,7 @@ only a file system whose rename refuses to replace, such as HDFS, stops two that
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ MAX_FOLDERS = 32
 # Small pages let a filter on the sort order of a file skip most of it.
 _PAGE_ROWS = 1024
 
+# A longer note, such as a model, is written once, and later commits name the commit that holds it.
+_MAX_REPEATED_BYTES = 512
+
 
 @dataclass(frozen=True)
 class Part:
@@ -72,7 +76,10 @@ class Store:
         self.folder = Folder(spark, path)
         self.version = self._latest_version()
         state = self.folder.read_json(_commit_name(self.version)) if self.version else {"tables": {}, "notes": {}}
+        self._noted_in: dict[str, int] = state.get("noted_in", {})
         self.notes: dict = state["notes"]
+        for name in self._noted_in.keys() - self.notes.keys():
+            self.notes[name] = self.folder.read_json(_commit_name(self._noted_in[name]))["notes"][name]
         self.tables = {
             name: Part(tuple(table["folders"]), StructType.fromJson(table["schema"]), table["format"])
             for name, table in state["tables"].items()
@@ -134,13 +141,17 @@ class Store:
         tables = {**({} if start_over else self.tables), **(replace or {})}
         for name, part in (append or {}).items():
             tables[name] = self._compacted(tables[name] + part, name) if name in tables else part
-        notes = {**({} if start_over else self.notes), **(notes or {})}
+        changed, version = dict(notes or {}), self.version + 1
+        notes = {**({} if start_over else self.notes), **changed}
+        noted_in = {name: number for name, number in self._noted_in.items() if name in notes and name not in changed}
+        written = {name: note for name, note in notes.items() if name not in noted_in}
+        noted_in |= {name: version for name, note in written.items() if len(json.dumps(note)) > _MAX_REPEATED_BYTES}
         listed = {
             name: {"folders": part.folders, "schema": part.schema.jsonValue(), "format": part.format}
             for name, part in tables.items()
         }
-        self.folder.write_json(_commit_name(self.version + 1), {"tables": listed, "notes": notes})
-        self.version, self.tables, self.notes = self.version + 1, tables, notes
+        self.folder.write_json(_commit_name(version), {"tables": listed, "notes": written, "noted_in": noted_in})
+        self.version, self.tables, self.notes, self._noted_in = version, tables, notes, noted_in
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed. Their owner may delete them once no job is running."""
