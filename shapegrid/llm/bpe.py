@@ -18,8 +18,8 @@ from shapegrid.llm.batches import binary_column, blocks, flat_bytes, pieces
 from shapegrid.llm.corpus import texts
 from shapegrid.llm.pair_index import MergeTable, PairIndex
 
-# How much of a partition's text shares one pair index.
-BLOCK_BYTES = 8 << 20
+# How much of a partition's text shares one pair index. A worker needs about twelve times as much memory for it.
+BLOCK_BYTES = 3 << 20
 
 # Latin letters and common punctuation: NFC leaves them alone, and all Unicode versions agree on them.
 _PLAIN = r"^[!-~\x{A1}-\x{24F}\x{2010}-\x{2027}]*$"
@@ -95,8 +95,7 @@ class WordBpe:
 
     def _merge(self, words: pa.Array) -> pa.Array:
         """Each word's ids, packed."""
-        # NumPy cannot reuse what Arrow's pool keeps from splitting the words.
-        pa.default_memory_pool().release_unused()
+        _release_unused_memory()
         data, bounds = flat_bytes(words)
         symbols = self._byte_ids[data]
         symbols[bounds[1:] - 1] = self._last_byte_ids[data[bounds[1:] - 1]]
@@ -106,6 +105,12 @@ class WordBpe:
         return pc.coalesce(special, binary_column(ids.astype("<u4"), 4 * bounds))
 
 
+def _release_unused_memory() -> None:
+    """Arrow and NumPy allocate apart, and neither can reuse what the other has freed but keeps."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _convert_and_join(lists: pa.ListArray, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Convert the distinct elements of all lists to bytes, and join those of each list."""
     coded = lists.values.dictionary_encode()
@@ -128,7 +133,7 @@ def encode(docs: DataFrame, tokenizer: WordBpe, round_trip: bool = False) -> Dat
             packed = tokenizer.encode(block["text"])
             counts = pc.divide(pc.binary_length(packed).cast(pa.int64()), 4)
             yield pa.record_batch({"doc_id": block["doc_id"], "n_tokens": counts, "token_ids": packed})
-            pa.default_memory_pool().release_unused()
+            _release_unused_memory()
 
     def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _with_decoded(tokenizer, encode_blocks(batches))
