@@ -10,17 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapegrid.llm import bpe
+from shapegrid.llm.alignment import align_tokens, score_alignments
+from shapegrid.llm.corpus import whole_text
 from shapegrid.llm.decontamination import flag_contaminated
 from shapegrid.llm.exact_dedup import mark_exact_copies
 from shapegrid.llm.language_id import fit_language_model
 from shapegrid.llm.line_dedup import strip_boilerplate
+from shapegrid.llm.periodic_runs import collapse_runs
 from shapegrid.llm.personal_data import SEED_KINDS, find_personal_data
 from shapegrid.llm.repeats import remove_repeats
 from shapegrid.llm.secret_scan import BASE_KINDS, scan_secrets
+from shapegrid.llm.sharding import SHARDS, shard_of, write_shards
 from shapegrid.llm.simhash import group_near_copies
+from shapegrid.llm.token_streams import TokenizerFile
 from shapegrid.llm.toxicity import fit_toxicity_model
+from shapegrid.runtime import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -53,7 +60,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """:func:`token_digests` of any documents, with their packed ids. The folder defaults to ``$TOKENIZER_DIR``."""
-    tokenizer = bpe.WordBpe(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    tokenizer = bpe.WordBpe(_tokenizer_path(tokenizer_dir, TOKENIZER_FILE))
     return bpe.encode(docs, tokenizer, round_trip=True).select(
         "doc_id",
         "n_tokens",
@@ -115,6 +122,58 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and checksums of all runs and of the collapsed text.
+
+    Of equally long runs the first is shown, and then the one with the shorter period. Without a run, that is all null.
+    """
+    ranked = F.transform("runs", lambda run: F.struct((-run.length).alias("shortness"), run.alias("run")))
+    listed = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period))
+    return (
+        collapse_runs(docs)
+        .withColumn("longest", F.array_min(ranked)["run"])
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+            F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+            "n_words",
+            "n_dropped",
+        )
+    )
+
+
+def shard_manifest(spark: SparkSession, data_dir: str, out: str | None = None, shards: int = SHARDS) -> DataFrame:
+    """Write the documents into shards by id, and list what the files hold and where one more shard would put it.
+
+    A document's size is its bytes and one for a separator. ``out`` defaults to a new folder in the shared one.
+    """
+    written = write_shards(read_table(spark, data_dir), out or new_folder(spark, "shards"), shards)
+    return written.select(
+        "doc_id",
+        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of("doc_id", shards + 1).alias("grown_shard"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual those links are."""
+    a, b = (TokenizerFile.read(_tokenizer_path(tokenizer_dir, name)) for name in ALIGNED_TOKENIZER_FILES)
+    scored = score_alignments(align_tokens(read_table(spark, data_dir), a, b))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return scored.withColumn("groups_sha256", digest).drop("groups")
+
+
+def _tokenizer_path(folder: str | None, name: str) -> Path:
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
