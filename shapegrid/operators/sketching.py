@@ -18,7 +18,7 @@ from shapegrid.functions.arrow import Columns, derive, to_column, to_matrix
 from shapegrid.functions.expressions import has_no_null
 from shapegrid.functions.numeric import moments, znormalize
 from shapegrid.model import GridModel, GridSpec
-from shapegrid.runtime import broadcast_rows, collect_if_small
+from shapegrid.operators.membership import split_by_keys
 
 ID = ("series_id",)
 
@@ -31,14 +31,11 @@ def points_once(series: DataFrame, key: Sequence[str] = ID) -> DataFrame:
 def each_once(series: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """:func:`points_once` for a scan, with the ``keep`` columns.
 
-    Only the rows whose id repeats are shuffled, if those ids can be broadcast.
+    Only the rows whose id repeats are shuffled, and a few others if those ids are too many to broadcast.
     """
     rows = series.select(*ID, "points", *keep)
     repeated = rows.groupBy(*ID).count().where("count > 1").select(*ID)
-    held = collect_if_small(repeated, row_bytes=32)
-    if held is None:
-        return rows.dropDuplicates(list(ID))
-    single, several = (rows.join(broadcast_rows(held, repeated), list(ID), how) for how in ("left_anti", "left_semi"))
+    several, single = split_by_keys(rows, repeated, row_bytes=32)
     return single.union(several.dropDuplicates(list(ID)))
 
 

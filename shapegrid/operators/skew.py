@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shapegrid.operators.membership import BloomFilter
 from shapegrid.runtime import Limits, broadcast_if_small, broadcast_rows, collect_if_small, small_frame
 
 # Up to this many ids are handed to the storage, which can then skip the pages that hold none of them.
@@ -71,14 +72,16 @@ def join_salted(
 
 
 def only_ids(series: DataFrame, wanted: DataFrame, otherwise: DataFrame | None = None) -> DataFrame:
-    """``series`` cut down, without a shuffle, to the ids that ``wanted`` holds, if those fit the broadcast budget.
+    """``series`` cut down, without a shuffle, to the ids that ``wanted`` holds.
 
-    If they do not, the result is ``otherwise``, or all of ``series``.
+    If the distinct ids exceed the broadcast budget, the result is ``otherwise``. Without that, a Bloom
+    filter of the ids does the cutting, and lets some other series through as well.
     """
-    held = collect_if_small(wanted.select("series_id"), row_bytes=16)
+    distinct = wanted.select("series_id").dropna().distinct()
+    held = collect_if_small(distinct, row_bytes=16)
     if held is None:
-        return series if otherwise is None else otherwise
-    ids = held["series_id"].drop_null().unique()
+        return _likely_among(series, distinct) if otherwise is None else otherwise
+    ids = held["series_id"].combine_chunks().sort()
     if len(ids) <= _MAX_PUSHED_IDS:
         return series.where(f"series_id IN ({', '.join(map(str, ids.to_pylist())) or 'NULL'})")
     listed = small_frame(series.sparkSession, [[ids.to_numpy()]], "ids array<bigint>")
@@ -90,16 +93,19 @@ def already_known(arrivals: DataFrame, known: DataFrame, key: Sequence[str]) ->
 
     ``known`` is usually far larger. If the arrivals' keys fit the broadcast budget, it is not shuffled,
     and only the pages around their ids, the last key column, are read. A few late ids among new
-    ones therefore cost a page each rather than all the history between them.
+    ones therefore cost a page each rather than all the history between them. Beyond the budget, only
+    the known keys that pass a Bloom filter of the arrivals' are shuffled.
     """
     keys, column = arrivals.select(*key).dropna().distinct(), key[-1]
     held = collect_if_small(keys, row_bytes=256)
-    keys = keys if held is None else broadcast_rows(held, keys)
-    if held and pa.types.is_integer(held[column].type):
-        nearby = _in_ranges(column, covering_ranges(held[column].to_numpy(), _MAX_PUSHED_RANGES))
+    keys, known = keys if held is None else broadcast_rows(held, keys), known.select(*key)
+    if held is None:
+        nearby = _likely_among(known, keys)
+    elif held and pa.types.is_integer(held[column].type):
+        nearby = known.where(in_ranges(column, covering_ranges(held[column].to_numpy(), _MAX_PUSHED_RANGES)))
     else:
-        nearby = F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
-    return broadcast_if_small(known.select(*key).where(nearby).join(keys, list(key), "left_semi"), row_bytes=256)
+        nearby = known.where(F.col(column).between(*keys.agg(F.min(column), F.max(column)).first()))
+    return broadcast_if_small(nearby.join(keys, list(key), "left_semi"), row_bytes=256)
 
 
 def covering_ranges(ids: np.ndarray, most: int) -> list[tuple[int, int]]:
@@ -109,5 +115,17 @@ def covering_ranges(ids: np.ndarray, most: int) -> list[tuple[int, int]]:
     return [(int(run[0]), int(run[-1])) for run in np.split(ids, np.sort(widest) + 1)]
 
 
-def _in_ranges(column: str, ranges: list[tuple[int, int]]) -> str:
-    return " OR ".join(f"{column} >= {low} AND {column} <= {high}" for low, high in ranges)
+def in_ranges(column: str, ranges: list[tuple[int, int]]) -> str:
+    """A filter for inclusive ranges, in a form that lets the storage skip the pages between them."""
+    return " OR ".join(
+        f"{column} = {low}" if low == high else f"{column} >= {low} AND {column} <= {high}" for low, high in ranges
+    )
+
+
+def _likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that pass a Bloom filter of the distinct ``keys``, read only in the range of their last column."""
+    column = keys.columns[-1]
+    count, low, high = keys.agg(F.count("*"), F.min(column), F.max(column)).first()
+    typed = (f"try_cast({field.name} AS {field.dataType.simpleString()})" for field in keys.schema)
+    hashed = f"xxhash64({', '.join(typed)})"
+    return BloomFilter.of(keys, hashed, count).passing(rows.where(F.col(column).between(low, high)), hashed)
