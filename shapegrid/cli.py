@@ -31,8 +31,9 @@ def parse_options(arguments: Sequence[str] | None = None) -> RunOptions:
     data.add_argument("--index", required=True, help="folder of the index")
     data.add_argument("--series", help="collection to index: a path ending in txt, csv or parquet, else object files")
     data.add_argument("--queries", help="series to search for, in any of the same formats")
+    data.add_argument("--collection", help="where a search finds its candidates' points (default: in the index)")
     data.add_argument("--results", help="folder for the results")
-    data.add_argument("--input-format", choices=FORMATS, help="format of both inputs, whatever their paths end in")
+    data.add_argument("--input-format", choices=FORMATS, help="format of all inputs, whatever their paths end in")
     data.add_argument("--result-format", choices=RESULT_FORMATS, default="text")
     data.add_argument("--first-col", type=int, default=1, help="field of a text line where values start (default 1)")
     data.add_argument("--num-partitions", type=int, help="tasks per stage (default: as the Spark session decides)")
@@ -78,6 +79,7 @@ def parse_options(arguments: Sequence[str] | None = None) -> RunOptions:
             first_col=given.first_col,
             shards=_shards(given) if given.jdbc_url else None,
             num_partitions=given.num_partitions,
+            collection=given.collection,
         )
     except ValueError as error:
         parser.error(str(error))

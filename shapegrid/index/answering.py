@@ -15,7 +15,7 @@ from shapegrid.sources.store import Store
 
 RESULT_FORMATS = ("text", "parquet")
 MATCHES = "matches"
-REJECTED_QUERIES = "rejected_queries"
+QUERIES, REJECTED_QUERIES = "queries", "rejected_queries"
 TEXT_FOLDER = "format=text"
 
 
@@ -43,5 +43,5 @@ def publish_answers(
             matches = answer(carry=[]).select("query_id", "rank", "series_id", "votes", "distance")
             results = {MATCHES: store.stage(matches, MATCHES)}
             store.show(None, TEXT_FOLDER)
-    store.commit(replace={**results, REJECTED_QUERIES: refused}, start_over=True)
+    store.commit(replace={**results, QUERIES: asked, REJECTED_QUERIES: refused}, start_over=True)
     return store

@@ -14,6 +14,9 @@ from shapegrid.sources.store import Part, Store
 PLACEMENT_COLUMNS = ("buckets", "packed_cells", "version")
 RESERVED_COLUMNS = (*PLACEMENT_COLUMNS, "outcome")
 
+# Every file of series is in this order, so that fetching a few of them skips most of its pages.
+SERIES_ORDER = ("series_id",)
+
 
 def placed(store: Store, rows: DataFrame, model: GridModel, condition: str = "true") -> DataFrame:
     """Add the coming commit's ``version``, and ``buckets`` and ``packed_cells`` to the rows that meet ``condition``."""
@@ -27,13 +30,14 @@ def placed(store: Store, rows: DataFrame, model: GridModel, condition: str = "tr
 def stage_series(store: Store, screened: DataFrame, model: GridModel) -> dict[str, Part]:
     """Write screened rows in one pass, as new parts of the ``series`` and ``quarantine`` tables."""
     rows = placed(store, screened, model, "reason IS NULL")
-    return _as_tables(*store.stage_screened(rows, "series", order=["series_id"]))
+    return _as_tables(*store.stage_screened(rows, "series", SERIES_ORDER))
 
 
 def stage_series_by(store: Store, screened: DataFrame, model: GridModel, by: str) -> list[dict[str, Part]]:
     """:func:`stage_series`, still in one pass, with separate parts for each value of the column ``by``."""
     rows = placed(store, screened, model, "reason IS NULL")
-    parts = store.stage_by(rows, "series", f"if(reason IS NULL, concat_ws('-', 'load', {by}), 'rejected')")
+    outcome = f"if(reason IS NULL, concat_ws('-', 'load', {by}), 'rejected')"
+    parts = store.stage_by(rows, "series", outcome, SERIES_ORDER)
     nothing = Part((), rows.schema)
     return [
         _as_tables(nothing, part) if name == "rejected" else _as_tables(part, nothing) for name, part in parts.items()

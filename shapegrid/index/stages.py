@@ -28,7 +28,9 @@ SYNC = "shard synchronisation"
 
 @dataclass(frozen=True)
 class RunOptions:
-    """The options of one run. ``series`` and ``queries`` are paths, or frames that were already read.
+    """The options of one run. ``series``, ``queries`` and ``collection`` are paths, or frames already read.
+
+    A search takes its candidates' points from the ``collection`` if it is given one, and else from the index.
 
     ``parameters`` are fields of :class:`GridSpec`. A new index takes the defaults for the others, and
     the most frequent length of its series; an existing index must agree with those given.
@@ -50,6 +52,7 @@ class RunOptions:
     first_col: int = 1
     shards: JdbcShards | None = None
     num_partitions: int | None = None
+    collection: str | DataFrame | None = None
 
     def __post_init__(self) -> None:
         GridSpec(**{"length": 1, **self.parameters})
@@ -61,6 +64,7 @@ class RunOptions:
             f"the input format must be one of {FORMATS}": self.input_format not in (None, *FORMATS),
             f"the result format must be one of {RESULT_FORMATS}": self.result_format not in RESULT_FORMATS,
             "saving results needs a result path": self.searches and self.save_results and not self.result_path,
+            "a collection is only for a run that searches": self.collection is not None and not self.searches,
             "results and index need different folders": self.result_path == self.index_path,
         }
         if found := [problem for problem, applies in problems.items() if applies]:
@@ -157,10 +161,12 @@ def _candidates(index: GridIndex, queries: DataFrame, options: RunOptions) -> Da
 
 
 def _search(index: GridIndex, options: RunOptions, queries: DataFrame, carry: Sequence[str]) -> DataFrame:
-    if not options.shards:
+    if not options.shards and options.collection is None:
         return index.search(queries, options.threshold, options.k, carry)
+    source = index.series() if options.collection is None else options.collection
+    series = _frame(queries.sparkSession, source, read_series, options)
     pairs = _candidates(index, queries, options)
-    return voting.refine(pairs, index.series(), queries, index.model.spec.length, options.k, carry)
+    return voting.refine(pairs, series, queries, index.model.spec.length, options.k, carry)
 
 
 def _save_results(index: GridIndex, queries: DataFrame, options: RunOptions) -> dict:

@@ -6,7 +6,8 @@ The folder is a :class:`~shapegrid.sources.store.Store`, with the model in its n
     every indexed series once, with its ``points``, its ``buckets``, those again as a few words of
     ``packed_cells``, and any other columns it came with;
 ``postings``
-    one row per series and grid, for finding candidates without reading any points;
+    one row per series and grid, for finding candidates without reading any points; those that were put
+    in order also have the number of their ``cell``;
 ``quarantine``, ``rejected_changes``
     the rows that were turned away, each with a ``reason``;
 ``changes``, ``unmerged_changes``
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from shapegrid.model import GridModel
 from shapegrid.operators import voting
 from shapegrid.operators.search import Criteria, search
+from shapegrid.operators.skew import only_ids
 from shapegrid.sources.models import stored_model
 from shapegrid.sources.store import Store
 
@@ -58,7 +60,7 @@ class GridIndex:
         return self.current("series").drop("version")
 
     def postings(self) -> DataFrame:
-        return self.current("postings").drop("version")
+        return self.current("postings").drop("version", "cell")
 
     def quarantine(self) -> DataFrame:
         """The rejected rows of all loads, each once."""
@@ -74,18 +76,41 @@ class GridIndex:
     def search(self, queries: DataFrame, threshold: float, k: int = 10, carry: Sequence[str] = ()) -> DataFrame:
         """Each usable query's ``k`` nearest among the series that share its cell in ``threshold`` of the grids.
 
-        ``carry`` names stored columns, such as ``points``, to return with each match. Votes are
-        counted on the packed cells, and only the candidates' points are normalised and measured.
+        ``carry`` names stored columns, such as ``points``, to return with each match. Only the candidates'
+        points are normalised and measured. Votes are counted on the packed cells, which takes one narrow
+        row per series, or in optimised postings if the batch is so small that its cells hold fewer.
         """
-        return search(self.series(), queries, Criteria.voting(self.model, threshold, placed=True), k, carry=carry)
+        series = self.series()
+        if self._has_few_postings(queries):
+            series = only_ids(series, self.candidates(queries, threshold), otherwise=series)
+        return search(series, queries, Criteria.voting(self.model, threshold, placed=True), k, carry=carry)
+
+    def probe(
+        self,
+        queries: DataFrame,
+        threshold: float,
+        k: int = 10,
+        carry: Sequence[str] = (),
+        collection: DataFrame | None = None,
+    ) -> DataFrame:
+        """:meth:`search` by way of the postings, with the candidates' points taken from any raw ``collection``.
+
+        That defaults to the indexed series. Candidates that it lacks drop out before ranking.
+        """
+        series = self.series() if collection is None else collection
+        return voting.refine(self.candidates(queries, threshold), series, queries, self.model.spec.length, k, carry)
 
     def candidates(self, queries: DataFrame, threshold: float) -> DataFrame:
-        """``query_id, series_id, votes`` for usable queries, from the postings alone."""
-        return voting.candidates(self.postings(), queries, self.model, threshold)
+        """``query_id, series_id, votes`` for usable queries. Of optimised postings, only their cells are read."""
+        return voting.candidates(self.current("postings").drop("version"), queries, self.model, threshold)
 
     def lookup(self, points: Sequence[float], threshold: float) -> DataFrame:
-        """``series_id, votes`` for one query. An optimised index reads only that query's cells."""
-        return voting.lookup(self.postings(), points, self.model, threshold)
+        """``series_id, votes``: :meth:`candidates` for one query."""
+        return voting.lookup(self.current("postings"), points, self.model, threshold)
+
+    def postings_for(self, queries: DataFrame) -> DataFrame:
+        """The postings that a batch of usable queries collides with."""
+        return voting.in_cells_of(self.current("postings"), queries, self.model).drop("version", "cell")
 
     def current(self, table: str) -> DataFrame:
         """The rows of ``series`` or ``postings`` that no change has replaced, with the ``version`` that wrote them."""
@@ -95,6 +120,13 @@ class GridIndex:
             rows = rows.join(changes, F.expr("series_id = changed_id AND version < changed_in"), "left_anti")
         return rows
 
+    def _has_few_postings(self, queries: DataFrame) -> bool:
+        """Whether all postings are in order, and the batch's cells hold about one for every two series, or fewer."""
+        postings, model = self.store.tables["postings"], self.model
+        most = min(model.cells_per_grid // 2, voting.MAX_LISTED_CELLS) // model.spec.grids
+        ordered = "cell" in postings.schema.names and len(postings.folders) == 1
+        return ordered and most > 0 and queries.limit(most + 1).count() <= most
+
 
 class ShardedIndex:
     """Separately stored indexes of different series under one model, used as if they were one."""

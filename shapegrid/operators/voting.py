@@ -18,19 +18,45 @@ from shapegrid.functions.arrow import Columns, derive, to_matrix
 from shapegrid.functions.numeric import to_distance, znormalize
 from shapegrid.model import GridModel, GridSpec
 from shapegrid.operators.sketching import place, points_once, to_postings
-from shapegrid.operators.skew import join_skewed, only_ids
+from shapegrid.operators.skew import covering_ranges, in_ranges, join_skewed, only_ids
 from shapegrid.operators.topk import top_k, with_unmatched
-from shapegrid.runtime import broadcast_rows, collect_if_small, log, materialize, parallelism
+from shapegrid.operators.validation import accepted, screen
+from shapegrid.runtime import broadcast_if_small, broadcast_rows, collect_if_small, log, materialize, parallelism
 
 PAIR = ("query_id", "series_id")
+MAX_LISTED_CELLS = 4096
 
 _MASK_BITS = 64
 _MAX_FILTERED_CELLS = 128
+# More ranges would make the filter's generated code too long for the JVM to compile.
+_MAX_CELL_RANGES = 64
 
 
-def few_queries(model: GridModel) -> int:
-    """Up to this many queries touch so few cells that it pays to tell the storage which."""
-    return min(model.cells_per_grid // 8, _MAX_FILTERED_CELLS // model.spec.grids)
+def with_cell_number(postings: DataFrame, model: GridModel) -> DataFrame:
+    """Add ``cell``, one number that rises with grid and cell, by which :func:`near_cells` finds ordered postings."""
+    terms = (f"{name} * {value}L" for name, value in zip(model.spec.cell_columns, _place_values(model), strict=True))
+    return postings.selectExpr("*", f"{' + '.join(terms)} AS cell")
+
+
+def near_cells(postings: DataFrame, buckets: np.ndarray, model: GridModel) -> DataFrame:
+    """At least the postings in the cells of some rows of buckets, by a filter that the storage can evaluate.
+
+    Where postings have a ``cell``, the list of wanted ones rules out row groups, and a few ranges around
+    them rule out pages. Postings that were loaded since have a null there, and are all read.
+    """
+    spec = model.spec
+    grids = np.tile(np.arange(spec.grids), len(buckets))
+    cells = np.unique(np.column_stack([grids, buckets.reshape(-1, spec.grid_dim)]), axis=0)
+    share = len(cells) / (spec.grids * model.cells_per_grid)
+    if "cell" in postings.columns and 0 < share <= 1 / 2:
+        numbers = np.unique(cells @ _place_values(model))
+        wanted = in_ranges("cell", covering_ranges(numbers, _MAX_CELL_RANGES))
+        if len(numbers) <= MAX_LISTED_CELLS:
+            wanted = f"cell IN ({', '.join(map(str, numbers))}) AND ({wanted})"
+        return postings.where(f"cell IS NULL OR {wanted}")
+    if 0 < share <= 1 / 8 and len(cells) <= _MAX_FILTERED_CELLS:
+        return postings.where(" OR ".join(" AND ".join(map("{} = {}".format, spec.cell_columns, cell)) for cell in cells))
+    return postings
 
 
 def collisions(postings: DataFrame, queries: DataFrame, model: GridModel) -> DataFrame:
@@ -48,15 +74,24 @@ def collisions(postings: DataFrame, queries: DataFrame, model: GridModel) -> Dat
         copied = to_postings(placed, spec, ["query_id"]).selectExpr("*", f"explode(sequence(0, {parts - 1})) AS salt")
         return salted.join(copied.hint("merge"), [*spec.cell_columns, "salt"]).drop("salt")
 
-    if 0 < held.num_rows <= few_queries(model):
-        postings = postings.where(_in_cells(to_matrix(held["buckets"], np.int32), spec))
-    elif held.num_rows > 2 * model.cells_per_grid:
+    postings = near_cells(postings, to_matrix(held["buckets"], np.int32), model)
+    if held.num_rows > 2 * model.cells_per_grid:
         # Collisions will far outnumber postings, so the shuffle that counting needs is done first.
         postings = postings.repartition("series_id")
     asked = queries.sparkSession.createDataFrame(held, placed.schema)
     return postings.join(F.broadcast(to_postings(asked, spec, ["query_id"])), spec.cell_columns)
 
 
+def in_cells_of(postings: DataFrame, queries: DataFrame, model: GridModel) -> DataFrame:
+    """The postings that share their grid and cell with any query, each once."""
+    placed = place(queries, model, "query_id")
+    if (held := collect_if_small(placed, row_bytes=64 * model.spec.grids)) is not None:
+        postings = near_cells(postings, to_matrix(held["buckets"], np.int32), model)
+        placed = queries.sparkSession.createDataFrame(held, placed.schema)
+    cells = to_postings(placed, model.spec, keep=[]).distinct()
+    return postings.join(broadcast_if_small(cells), model.spec.cell_columns, "left_semi")
+
+
 def count_votes(collided: DataFrame, spec: GridSpec, per: Sequence[str] = PAIR) -> DataFrame:
     """``votes`` per pair, and ``grid_masks`` with one bit for each grid, 64 to an element.
 
@@ -88,7 +123,12 @@ def lookup(postings: DataFrame, points: Sequence[float], model: GridModel, thres
     if len(points) != spec.length or None in points:
         raise ValueError(f"a query needs exactly {spec.length} points, none of them null")
     z, _ = znormalize(np.array([points], dtype=np.float64))
-    votes = count_votes(postings.where(_in_cells(model.buckets(z), spec)), spec, per=["series_id"])
+    buckets = model.buckets(z)
+    own = (
+        f"{name} = array({', '.join(map(str, buckets[0, axis :: spec.grid_dim]))})[grid_id]"
+        for axis, name in enumerate(spec.dims)
+    )
+    votes = count_votes(near_cells(postings, buckets, model).where(" AND ".join(own)), spec, per=["series_id"])
     return votes.where(f"votes >= {needed}").select("series_id", "votes")
 
 
@@ -107,18 +147,25 @@ def candidate_stats(pairs: DataFrame, queries: DataFrame, collection_size: int)
 
 
 def fetch_series(pairs: DataFrame, series: DataFrame) -> DataFrame:
-    """Attach each candidate's ``points``. Candidates that ``series`` does not hold are dropped."""
+    """Attach each candidate's ``points``. Candidates that ``series`` does not hold are dropped.
+
+    However many candidates there are, their ids are tested inside the scan, before any points are shuffled.
+    """
     pairs = materialize(pairs)
-    return join_skewed(pairs, points_once(only_ids(series, pairs)), ["series_id"], spread_by="query_id")
+    return _attach_series(pairs, points_once(only_ids(series, pairs)))
+
 
+def attach_queries(pairs: DataFrame, queries: DataFrame, length: int, census: DataFrame | None = None) -> DataFrame:
+    """Attach each pair's ``query_points``, by broadcast if the batch is small.
 
-def attach_queries(pairs: DataFrame, queries: DataFrame, length: int) -> DataFrame:
-    """Attach each pair's ``query_points``, by broadcast if the batch is small."""
+    If it is not, the pairs of each query are counted first, in ``census`` if that holds them more cheaply.
+    """
     points = queries.selectExpr("query_id", "points AS query_points").dropDuplicates(["query_id"])
     held = collect_if_small(points, row_bytes=8 * length + 64)
     if held is not None:
         return pairs.join(broadcast_rows(held, points), "query_id")
-    return join_skewed(materialize(pairs), points, ["query_id"], spread_by="series_id")
+    pairs = materialize(pairs) if census is None else pairs
+    return join_skewed(pairs, points, ["query_id"], spread_by="series_id", census=census)
 
 
 def with_distance(pairs: DataFrame, left: str, right: str, keep: Sequence[str]) -> DataFrame:
@@ -142,10 +189,17 @@ def refine(
 ) -> DataFrame:
     """Rank candidate pairs by exact distance and keep each query's ``k`` nearest.
 
-    ``carry`` may name ``points`` and ``query_points``.
+    ``series`` may be raw: only the candidates' rows are screened, and a candidate that it lacks or holds
+    only in unusable or conflicting rows drops out. ``carry`` may name ``points`` and ``query_points``.
     """
-    both = attach_queries(fetch_series(pairs, series), queries, length)
-    return top_k(with_distance(both, "query_points", "points", keep=[*pairs.columns, *carry]), k)
+    return top_k(measure(materialize(pairs), series, queries, length, carry), k)
+
+
+def measure(pairs: DataFrame, series: DataFrame, queries: DataFrame, length: int, carry: Sequence[str] = ()) -> DataFrame:
+    """The ``distance`` of pairs that are cheap to read, unranked, and otherwise as in :func:`refine`."""
+    rows = only_ids(series.select("series_id", "points", *{"reason"} & set(series.columns)), pairs)
+    both = attach_queries(_attach_series(pairs, accepted(screen(rows, length))), queries, length, census=pairs)
+    return with_distance(both, "query_points", "points", keep=[*pairs.columns, *carry])
 
 
 def refine_and_count(pairs: DataFrame, series: DataFrame, queries: DataFrame, length: int, k: int = 10) -> DataFrame:
@@ -155,8 +209,7 @@ def refine_and_count(pairs: DataFrame, series: DataFrame, queries: DataFrame, le
     The number of series fetched and of candidates gone is logged.
     """
     pairs = materialize(pairs)
-    both = attach_queries(fetch_series(pairs, series), queries, length)
-    measured = materialize(with_distance(both, "query_points", "points", keep=pairs.columns))
+    measured = materialize(measure(pairs, series, queries, length))
     fetched = measured.select("series_id").distinct().count()
     log.info("fetched %d series; %d candidates were gone", fetched, pairs.count() - measured.count())
     ranked = with_unmatched(top_k(measured, k), queries)
@@ -166,10 +219,12 @@ def refine_and_count(pairs: DataFrame, series: DataFrame, queries: DataFrame, le
     return ranked
 
 
-def _in_cells(buckets: np.ndarray, spec: GridSpec) -> str:
-    """A filter for the postings in any cell of some rows of buckets, simple enough for Parquet and JDBC."""
-    cells = {(grid, *cell) for row in buckets for grid, cell in enumerate(row.reshape(spec.grids, -1).tolist())}
-    return " OR ".join(
-        " AND ".join(f"{name} = {value}" for name, value in zip(spec.cell_columns, cell, strict=True))
-        for cell in sorted(cells)
-    )
+def _attach_series(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    return join_skewed(pairs, points, ["series_id"], spread_by="query_id")
+
+
+def _place_values(model: GridModel) -> np.ndarray:
+    """What the grid and each axis count in a cell's number. Axes that would make it overflow count nothing."""
+    spec, size = model.spec, model.axis_size
+    axes = max(count for count in range(spec.grid_dim + 1) if spec.grids * size**count < 2**62)
+    return np.array([size ** (axes - place) if place <= axes else 0 for place in range(spec.grid_dim + 1)])

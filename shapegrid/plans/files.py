@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shapegrid.index.answering import publish_answers
+from shapegrid.index.answering import MATCHES, QUERIES, publish_answers
 from shapegrid.index.building import build_index
+from shapegrid.index.stages import RunOptions, run_stages
 from shapegrid.operators.search import search
+from shapegrid.operators.topk import with_unmatched
 from shapegrid.plans.tables import CLOSE, LENGTH, SIMILAR, SPEC, Tables
 from shapegrid.runtime import concurrently, new_folder
 from shapegrid.sources import objectfile, text
 from shapegrid.sources.readers import read_queries, read_series
 from shapegrid.sources.result_lines import parse_results, read_result_lines
-from shapegrid.sources.store import publish_split
+from shapegrid.sources.store import Store, publish_split
 
 
 def read_series_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -52,6 +54,32 @@ def text_files_search(spark: SparkSession, data_dir: str, out: str | None = None
     return parse_results(read_result_lines(spark, tables.out("results")))
 
 
+def staged_file_collections(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Grow one index from text and object files, then search it against each collection, all by the entry point.
+
+    Runs 1 to 3 build, append and optimise. Runs 4 and 5 measure their candidates in the text files and in
+    the object files, and run 6 in the index. A query without matches has a row of rank 0.
+    """
+    tables = Tables(spark, data_dir, out)
+    restorations = [partial(_text_files, tables, name) for name in ("series_lines", "query_lines")]
+    lines, queries, objects = concurrently(spark, [*restorations, partial(_object_files, tables)])
+
+    def run(**options) -> None:
+        run_stages(spark, RunOptions(tables.out("index"), **options))
+
+    def answer(run_no: int, collection: str | None) -> DataFrame:
+        path = tables.out(f"results-{run_no}")
+        run(queries=queries, threshold=SIMILAR, collection=collection, result_path=path, result_format="parquet")
+        results = Store(spark, path)
+        return with_unmatched(results.read(MATCHES), results.read(QUERIES)).selectExpr(f"{run_no} AS run_no", "*")
+
+    run(series=lines, parameters={"length": LENGTH})
+    run(series=objects, force_build=True)
+    run()
+    searches = [partial(answer, *numbered) for numbered in enumerate([lines, objects, None], start=4)]
+    return reduce(DataFrame.union, concurrently(spark, searches))
+
+
 def write_results_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write each query's close matches as one line of text, and return the lines."""
     tables = Tables(spark, data_dir, out)

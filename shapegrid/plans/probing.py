@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapegrid.index import maintenance
+from shapegrid.index.batches import probe_batches
 from shapegrid.index.building import build_index, empty_index
 from shapegrid.index.mirror import ShardMirror
 from shapegrid.index.stored import ShardedIndex
@@ -90,6 +91,26 @@ def lookup_single_query(spark: SparkSession, data_dir: str, out: str | None = No
     return found.select(F.lit(query.query_id).cast("bigint").alias("query_id"), "series_id", "votes")
 
 
+def probe_optimized_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Answer each week's queries from their own cells, in an index that took its last delivery after being optimised.
+
+    The seconds of the optimisation and of each batch are logged, and noted with the published matches.
+    """
+    tables = Tables(spark, data_dir, out)
+    series, seconds = tables.read("time_series"), {}
+    is_last = F.col("batch_no").eqNullSafe(series.agg(F.max("batch_no")).first()[0])
+    index = build_index(series.where(~is_last), tables.out("index"), tables.model())
+    with timed("index creation", seconds):
+        maintenance.optimize(index)
+    queries = tables.queries().selectExpr("*", "trunc(to_date(asked_at), 'WEEK') AS asked_week")
+    results = Store(spark, tables.out("results"))
+    with scratch_scope(spark):
+        maintenance.append(index, series.where(is_last))
+        matches, per_batch = probe_batches(index, queries, "asked_week", SIMILAR)
+        results.commit(replace={"matches": results.stage(matches, "matches")}, notes={"seconds": seconds | per_batch})
+    return results.read("matches")
+
+
 def union_shards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Spread the collection by source over four indexes under one model, and probe them together."""
     tables = Tables(spark, data_dir, out)

@@ -63,6 +63,18 @@ SEARCH_EXTERNAL_COLLECTION = sql.statement(
        FROM queries LEFT JOIN found USING (query_id) LEFT JOIN counts USING (query_id)""",
 )
 
+PROBE_OPTIMIZED_INDEX = sql.statement(
+    sql.MATCHES,
+    sql.SIMILAR,
+    "weeks AS (SELECT query_id, date_trunc('week', asked_at)::DATE AS asked_week FROM queries)",
+    "cells AS (SELECT DISTINCT asked_week, grid_id, dim_1, dim_2 FROM queries_postings JOIN weeks USING (query_id))",
+    """batches AS (
+        SELECT asked_week AS week, count(series_id) AS batch_postings
+        FROM cells LEFT JOIN series_postings USING (grid_id, dim_1, dim_2) GROUP BY asked_week)""",
+    """SELECT query_id, coalesce(rank, 0) AS rank, series_id, votes, distance, asked_week, batch_postings
+       FROM weeks JOIN batches ON asked_week IS NOT DISTINCT FROM week LEFT JOIN found USING (query_id)""",
+)
+
 SYNC_DATABASE_SHARDS = sql.statement(
     sql.PLACED_SERIES,
     sql.CHANGED_SERIES,

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -33,25 +33,27 @@ _MAX_REPEATED_BYTES = 512
 
 @dataclass(frozen=True)
 class Part:
-    """Written folders, relative to their store, and the schema under which they are read."""
+    """Written folders, relative to their store, the schema under which they are read, and each file's order."""
 
     folders: tuple[str, ...]
     schema: StructType
     format: str = "parquet"
+    order: tuple[str, ...] = ()
 
     def select(self, *names: str) -> Part:
-        return Part(self.folders, StructType([self.schema[name] for name in names]), self.format)
+        order = self.order if set(self.order) <= set(names) else ()
+        return replace(self, schema=StructType([self.schema[name] for name in names]), order=order)
 
     def drop(self, *names: str) -> Part:
         return self.select(*(name for name in self.schema.names if name not in names))
 
     def ending_in(self, outcomes: tuple[str, ...]) -> Part:
         """The folders that :meth:`Store.stage_by` wrote for outcomes with one of these endings."""
-        return Part(tuple(name for name in self.folders if name.endswith(outcomes)), self.schema, self.format)
+        return replace(self, folders=tuple(name for name in self.folders if name.endswith(outcomes)))
 
     def __sub__(self, other: Part) -> Part:
         dropped = set(other.folders)
-        return Part(tuple(name for name in self.folders if name not in dropped), self.schema, self.format)
+        return replace(self, folders=tuple(name for name in self.folders if name not in dropped))
 
     def __add__(self, other: Part) -> Part:
         """Both parts as one table. A column that only one of them has is null in the other."""
@@ -62,7 +64,16 @@ class Part:
                 raise ValueError(
                     f"{field.name} is stored as {known.simpleString()}, not {field.dataType.simpleString()}"
                 )
-        return Part(self.folders + other.folders, StructType(list(fields.values())), self.format)
+        schema = StructType(list(fields.values()))
+        return Part(self.folders + other.folders, schema, self.format, self.order or other.order)
+
+    @classmethod
+    def from_json(cls, table: dict) -> Part:
+        schema = StructType.fromJson(table["schema"])
+        return cls(tuple(table["folders"]), schema, table["format"], tuple(table.get("order", ())))
+
+    def to_json(self) -> dict:
+        return {"folders": self.folders, "schema": self.schema.jsonValue(), "format": self.format, "order": self.order}
 
 
 class Store:
@@ -80,10 +91,7 @@ class Store:
         self.notes: dict = state["notes"]
         for name in self._noted_in.keys() - self.notes.keys():
             self.notes[name] = self.folder.read_json(_commit_name(self._noted_in[name]))["notes"][name]
-        self.tables = {
-            name: Part(tuple(table["folders"]), StructType.fromJson(table["schema"]), table["format"])
-            for name, table in state["tables"].items()
-        }
+        self.tables = {name: Part.from_json(table) for name, table in state["tables"].items()}
 
     def has(self, table: str) -> bool:
         """Whether anything was written to a table."""
@@ -100,23 +108,32 @@ class Store:
             [self.folder / name for name in part.folders]
         )
 
-    def stage(self, rows: DataFrame, label: str, format: str = "parquet") -> Part:
-        """Write rows where no reader looks until they are committed."""
-        name = self._new_name(label)
-        rows.write.format(format).save(self.folder / name)
-        return Part((name,), rows.schema, format)
-
-    def stage_by(self, rows: DataFrame, label: str, outcome: str, order: Sequence[str] = ()) -> dict[str, Part]:
-        """Write rows in one pass as one part per value that the SQL expression ``outcome`` takes.
+    def stage(
+        self, rows: DataFrame, label: str, format: str = "parquet", order: Sequence[str] = (), page_rows: int = 0
+    ) -> Part:
+        """Write rows where no reader looks until they are committed.
 
         Each file is sorted by ``order``, so that filters on those columns can skip most of it.
+        ``page_rows`` sets how finely they can, for rows that are in order already.
         """
         name = self._new_name(label)
+        writer = rows.sortWithinPartitions(*order).write if order else rows.write
+        if order or page_rows:
+            writer = writer.option("parquet.page.row.count.limit", page_rows or _PAGE_ROWS)
+        writer.format(format).save(self.folder / name)
+        return Part((name,), rows.schema, format, tuple(order))
+
+    def stage_by(self, rows: DataFrame, label: str, outcome: str, order: Sequence[str] = ()) -> dict[str, Part]:
+        """:meth:`stage` in one pass, with one part per value that the SQL expression ``outcome`` takes."""
+        name = self._new_name(label)
         labelled = rows.selectExpr("*", f"{outcome} AS outcome").sortWithinPartitions("outcome", *order)
         writer = labelled.write.option("parquet.page.row.count.limit", _PAGE_ROWS) if order else labelled.write
         writer.partitionBy("outcome").parquet(self.folder / name)
         folders = [folder for folder in self.folder.names(name) if folder.startswith("outcome=")]
-        return {folder.removeprefix("outcome="): Part((f"{name}/{folder}",), rows.schema) for folder in folders}
+        return {
+            folder.removeprefix("outcome="): Part((f"{name}/{folder}",), rows.schema, order=tuple(order))
+            for folder in folders
+        }
 
     def stage_split(
         self, rows: DataFrame, label: str, outcome: str, outcomes: Sequence[str], order: Sequence[str] = ()
@@ -146,10 +163,7 @@ class Store:
         noted_in = {name: number for name, number in self._noted_in.items() if name in notes and name not in changed}
         written = {name: note for name, note in notes.items() if name not in noted_in}
         noted_in |= {name: version for name, note in written.items() if len(json.dumps(note)) > _MAX_REPEATED_BYTES}
-        listed = {
-            name: {"folders": part.folders, "schema": part.schema.jsonValue(), "format": part.format}
-            for name, part in tables.items()
-        }
+        listed = {name: part.to_json() for name, part in tables.items()}
         self.folder.write_json(_commit_name(version), {"tables": listed, "notes": written, "noted_in": noted_in})
         self.version, self.tables, self.notes, self._noted_in = version, tables, notes, noted_in
 
@@ -173,8 +187,8 @@ class Store:
         if len(table.folders) <= MAX_FOLDERS:
             return table
         by_size = sorted(table.folders, key=self.folder.size, reverse=True)
-        small = Part(tuple(by_size[MAX_FOLDERS // 2 :]), table.schema, table.format)
-        return table - small + self.stage(self.read(small), label, table.format)
+        small = replace(table, folders=tuple(by_size[MAX_FOLDERS // 2 :]))
+        return table - small + self.stage(self.read(small), label, table.format, table.order)
 
     def _new_name(self, label: str) -> str:
         return f"{self._data}/{self.version + 1:06d}-{label}-{uuid.uuid4().hex[:12]}"
