@@ -25,6 +25,7 @@ from shapegrid.functions.numeric import (
     to_distance,
     znormalize,
 )
+from shapegrid.functions.packed_cells import PackedCells
 from shapegrid.model import GridModel
 
 # Above this share of open pairs, screening all of them by a matrix product beats measuring each.
@@ -37,13 +38,15 @@ _ROUNDING_STEP = 10.0**-DISTANCE_DECIMALS
 class Side:
     """The columns of one side of a comparison and the prefix they get in its output.
 
-    A side that is ``placed`` has stored ``buckets``, which spare a scan the projection.
+    A side that is ``placed`` has stored ``buckets``, which spare a scan the projection. If its
+    ``content`` is ``packed_cells``, it brings no points, and can be voted on but not measured.
     """
 
     key: Sequence[str] = ("series_id",)
     carry: Sequence[str] = ()
     prefix: str = ""
     placed: bool = False
+    content: str = "points"
 
     @property
     def columns(self) -> list[str]:
@@ -63,6 +66,9 @@ class Block:
     @classmethod
     def read(cls, rows: pa.Table, side: Side, model: GridModel | None, skip_flat: bool) -> Block:
         rows = _once_in_key_order(rows, side.key)
+        if side.content == "packed_cells":
+            buckets = PackedCells(model).buckets([word.to_numpy() for word in rows["packed_cells"].flatten()])
+            return cls(side, rows, np.empty((rows.num_rows, 0)), np.zeros(rows.num_rows, bool), buckets)
         z, flat = znormalize(to_matrix(rows["points"]))
         buckets = None
         if model is not None:

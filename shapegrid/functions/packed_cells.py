@@ -21,12 +21,23 @@ class PackedCells:
 
     def pack(self, z: np.ndarray) -> dict[str, np.ndarray]:
         """The words of normalised series, by column."""
-        words = {name: np.zeros(len(z), np.int64) for name in self.columns}
-        for grid, codes in enumerate(self.model.cell_codes(self.model.buckets(z))):
+        return dict(zip(self.columns, self.words(self.model.buckets(z)), strict=True))
+
+    def words(self, buckets: np.ndarray) -> np.ndarray:
+        """One array per word, for a matrix of buckets."""
+        words = np.zeros((len(self.columns), len(buckets)), np.int64)
+        for grid, codes in enumerate(self.model.cell_codes(buckets)):
             name, shift = self._lane(grid)
-            words[name] |= codes.astype(np.int64) << shift
+            words[self.columns.index(name)] |= codes.astype(np.int64) << shift
         return words
 
+    def buckets(self, words: Sequence[np.ndarray]) -> np.ndarray:
+        """The inverse of :meth:`words`."""
+        spec, size = self.model.spec, self.model.axis_size
+        codes = np.array(list(self.unpack(words)), np.int64)[:, None]
+        digits = (codes // size ** np.arange(spec.grid_dim)[:, None] % size).reshape(spec.sketch_size, -1).T
+        return (digits if spec.cell_width is None else digits - size // 2).astype(np.int32)
+
     def of_buckets(self) -> str:
         """SQL for the words of a row with ``buckets``, as one struct."""
         spec, size = self.model.spec, self.model.axis_size
@@ -56,12 +67,29 @@ class PackedCells:
     def votes(self, a: str, b: str) -> str:
         """SQL for their votes. Any difference within a lane is carried into its top bit, and those are counted."""
         terms = [str(self.model.spec.grids)]
-        for name, mask in self._masks(range(self.model.spec.grids)).items():
-            top = mask // ((1 << self._bits) - 1) << (self._bits - 1)
-            difference, rest = f"({a}.{name} ^ {b}.{name})", mask - top
+        for name, (top, rest) in zip(self.columns, self._lane_bits(), strict=True):
+            difference = f"({a}.{name} ^ {b}.{name})"
             terms.append(f"bit_count(((({difference} & {rest}L) + {rest}L) | {difference}) & {top}L)")
         return " - ".join(terms)
 
+    def count_votes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """:meth:`votes` between the series at the same positions of two sides, each with one array per word."""
+        votes = np.full(a.shape[1], self.model.spec.grids)
+        for difference, (top, rest) in zip(a ^ b, self._lane_bits(), strict=True):
+            votes -= np.bitwise_count(((difference & rest) + rest | difference) & top)
+        return votes
+
+    def word_masks(self, grids: Iterable[int]) -> list[int]:
+        """For each word, the bits that hold the cells of ``grids``."""
+        masks = self._masks(grids)
+        return [masks.get(name, 0) for name in self.columns]
+
+    def _lane_bits(self) -> Iterator[tuple[int, int]]:
+        """For each word, the top bit of every lane, and all their other bits."""
+        for mask in self.word_masks(range(self.model.spec.grids)):
+            top = mask // ((1 << self._bits) - 1) << (self._bits - 1)
+            yield top, mask - top
+
     def _lane(self, grid: int) -> tuple[str, int]:
         word, lane = divmod(grid, self._lanes)
         return self.columns[word], lane * self._bits

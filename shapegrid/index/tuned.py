@@ -7,7 +7,8 @@ the most votes that can be asked for. No exact search is needed, and no knowledg
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import replace
 from statistics import NormalDist
 
 import numpy as np
@@ -15,16 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.functions.arrow import Columns, derive, to_matrix
+from shapegrid.functions.arrow import Columns, derive, fields, to_matrix
 from shapegrid.functions.blocks import Comparison, Side
 from shapegrid.functions.numeric import znormalize
+from shapegrid.functions.packed_cells import PackedCells
 from shapegrid.index.building import build_index
 from shapegrid.index.stored import GridIndex
 from shapegrid.model import GridModel, GridSpec
 from shapegrid.operators.scanning import compare_with_queries
 from shapegrid.operators.search import Criteria
-from shapegrid.operators.tiles import match_schema
+from shapegrid.operators.sketching import points_once, with_buckets
+from shapegrid.operators.skew import only_ids
+from shapegrid.operators.tiles import PairJob, Reducer, match_schema
 from shapegrid.operators.topk import top_k
+from shapegrid.operators.voting import measure
 from shapegrid.runtime import materialize
 
 SKETCH_SIZE, GRID_SIZE = 120, 4
@@ -45,42 +50,72 @@ def build_tuned_index(series: DataFrame, path: str, length: int, recall: float,
 
 
 def search_tuned(index: GridIndex, queries: DataFrame) -> tuple[DataFrame, int]:
-    """Full lists for usable queries, and how many exact distances it took in all to find them."""
-    model, recall, k = index.model, *(index.store.notes["tuning"][name] for name in ("recall", "k"))
-    series, probes = index.series(), _PROBES_PER_MATCH * k
-    measured = queries.sparkSession.sparkContext.accumulator(0)
-
-    def scan(asked: DataFrame, side: Side, choose: Callable[[Comparison], np.ndarray], keep: int) -> DataFrame:
-        def reduce(pairs: Comparison) -> Iterator[pa.Table]:
-            chosen = pairs.open & choose(pairs)
-            measured.add(int(chosen.sum()))
-            yield pairs.matches(chosen, keep)
-
-        schema = match_schema(asked, side, series, Side(), voting=True)
-        job = Criteria(model.spec.length, model, placed=True).job(reduce, schema, side, Side(), keep)
-        return compare_with_queries(asked, series, model.spec.length, job)
+    """Full lists for usable queries, and how many exact distances it took in all to find them.
 
-    def best_voted(pairs: Comparison) -> np.ndarray:
-        chosen = np.zeros_like(pairs.open)
-        np.put_along_axis(chosen, np.argsort(~pairs.votes, axis=1, kind="stable")[:, :probes], True, axis=1)
-        return chosen
-
-    def enough_votes(pairs: Comparison) -> np.ndarray:
-        # Flat series are equally far from a query whatever their votes, so the first few always count.
-        first_flat = pairs.right.flat & (np.cumsum(pairs.right.flat) <= k)
-        return (pairs.votes >= pairs.left.column("min_votes")[:, None]) | first_flat
+    Both the probes and the candidates are chosen from packed cells, and only their points are read.
+    """
+    model, recall, k = index.model, *(index.store.notes["tuning"][name] for name in ("recall", "k"))
+    series, packing, length = index.series(), PackedCells(model), model.spec.length
+    placed = with_buckets(points_once(queries, ["query_id"]), model, ["query_id", "points"])
+    queries = materialize(placed.selectExpr("query_id", "points", f"{packing.of_buckets()} AS packed_cells"))
 
     def thresholds(rows: pa.Table) -> Columns:
         z, _ = znormalize(to_matrix(rows["points"]))
         return {"min_votes": votes_for_recall(model, z, rows["radius"].to_numpy(), recall)}
 
-    by_votes = F.expr("dense_rank() OVER (PARTITION BY query_id ORDER BY votes DESC, series_id)")
-    probed = scan(queries, Side(["query_id"]), best_voted, probes).withColumn("rank", by_votes)
-    first = materialize(top_k(probed.where(f"rank <= {probes}"), k).drop("rank"))
+    def enough_votes(pairs: Comparison) -> np.ndarray:
+        return pairs.open & (pairs.votes >= pairs.left.column("min_votes")[:, None])
+
+    def count_askers(pairs: Comparison) -> Iterator[pa.Table]:
+        askers = np.count_nonzero(enough_votes(pairs), axis=0)
+        yield pa.table({"series_id": pairs.right.rows["series_id"], "askers": askers}).filter(askers > 0)
+
+    def measure_candidates(pairs: Comparison) -> Iterator[pa.Table]:
+        yield pairs.matches(enough_votes(pairs), k)
+
+    probes = materialize(_probes(queries, series, model, k))
+    first = materialize(top_k(measure(probes, series, queries, length), k).drop("rank"))
     radii = queries.join(first.groupBy("query_id").agg(F.max("distance").alias("radius")), "query_id")
-    tuned = derive(radii, thresholds, "min_votes int", ["query_id", "points"], reads=["points", "radius"])
-    further = scan(tuned, Side(["query_id"], ["min_votes"]), enough_votes, k).drop("min_votes")
-    return materialize(top_k(first.unionByName(further), k)), measured.value
+    tuned = materialize(derive(radii, thresholds, "min_votes int", queries.columns, reads=["points", "radius"]))
+
+    asking = Side(["query_id"], ["min_votes"])
+    schema = ", ".join([*fields(series, ["series_id"]), "askers bigint"])
+    wanted = materialize(_vote(tuned, asking, series, model, count_askers, schema))
+    schema = match_schema(tuned, asking, series, Side(), voting=True)
+    job = Criteria(length, model).job(measure_candidates, schema, asking, Side(), k)
+    further = compare_with_queries(tuned, only_ids(series, wanted), length, job).select(*first.columns)
+    measured = probes.count() + (wanted.agg(F.sum("askers")).first()[0] or 0)
+    return materialize(top_k(first.union(further), k)), measured
+
+
+def _probes(queries: DataFrame, series: DataFrame, model: GridModel, k: int) -> DataFrame:
+    """``query_id, series_id`` for each query's best-voted series, and for the first ``k`` in the cells of a flat one.
+
+    Flat series are all equally far from a query, and may be its nearest whatever their votes.
+    """
+    count = _PROBES_PER_MATCH * k
+
+    def best_voted(pairs: Comparison) -> Iterator[pa.Table]:
+        best = np.argsort(~pairs.votes, axis=1, kind="stable")[:, :count]
+        i, j = np.arange(len(best)).repeat(best.shape[1]), best.ravel()
+        ids = {"query_id": pairs.left.column("query_id")[i], "series_id": pairs.right.column("series_id")[j]}
+        yield pa.table({**ids, "votes": pairs.votes[i, j].astype(np.int64)})
+
+    schema = ", ".join([*fields(queries, ["query_id"]), *fields(series, ["series_id"]), "votes bigint"])
+    rank = "dense_rank() OVER (PARTITION BY query_id ORDER BY votes DESC, series_id) AS rank"
+    voted = _vote(queries, Side(["query_id"]), series, model, best_voted, schema).selectExpr("*", rank)
+
+    flat_cells = PackedCells(model).pack(np.zeros((1, model.spec.length)))
+    flat = series.where(" AND ".join(f"packed_cells.{name} = {word}L" for name, (word,) in flat_cells.items()))
+    flat_ids = [series_id for (series_id,) in flat.select("series_id").orderBy("series_id").limit(k).collect()]
+    with_flat = queries.select("query_id", F.explode(F.lit(flat_ids)).alias("series_id"))
+    return voted.where(f"rank <= {count}").select("query_id", "series_id").union(with_flat).distinct()
+
+
+def _vote(queries: DataFrame, side: Side, series: DataFrame, model: GridModel, reduce: Reducer, schema: str) -> DataFrame:
+    """Reduce all pairs of a query and a series, which have their votes but no points."""
+    job = PairJob(reduce, schema, replace(side, content="packed_cells"), Side(content="packed_cells"), model)
+    return compare_with_queries(queries, series, len(PackedCells(model).columns), job)
 
 
 def votes_for_recall(model: GridModel, z: np.ndarray, radius: np.ndarray, recall: float) -> np.ndarray:

@@ -49,26 +49,28 @@ class Bands:
     grids: list[list[int]]
 
     @classmethod
-    def covering(cls, model: GridModel, min_votes: int, rows: int) -> Bands:
+    def covering(cls, model: GridModel, min_votes: int, rows: int, band_cost: int = _PAIRS_PER_SHUFFLED_ROW) -> Bands:
         """Bands in which every pair with ``min_votes`` votes meets.
 
         Such a pair disagrees in at most ``m`` grids, so of ``m + r`` groups of grids at least ``r``
         are untouched. A larger ``r`` makes more bands but far fewer chance meetings; it is chosen
-        for a collection of ``rows`` series.
+        for a collection of ``rows`` series, where each band costs as much as ``band_cost`` meetings.
         """
         misses = model.spec.grids - min_votes
-        # Projections of real series are correlated, so cells collide more often than their number suggests.
-        chance = model.cells_per_grid**-0.85
 
-        def bands(intact: int) -> list[list[int]]:
+        def bands(intact: int) -> Bands:
             groups = np.array_split(np.arange(model.spec.grids), misses + intact)
-            return [np.concatenate(chosen).tolist() for chosen in itertools.combinations(groups, intact)]
-
-        def cost(choice: list[list[int]]) -> float:
-            return sum(_PAIRS_PER_SHUFFLED_ROW + rows * chance ** len(band) for band in choice)
+            choices = itertools.combinations(groups, intact)
+            return cls(model, min_votes, [np.concatenate(chosen).tolist() for chosen in choices])
 
         affordable = [r for r in range(1, min_votes + 1) if r == 1 or math.comb(misses + r, r) <= _MAX_BANDS]
-        return cls(model, min_votes, min(map(bands, affordable), key=cost))
+        return min(map(bands, affordable), key=lambda choice: band_cost * len(choice.grids) + rows * choice.chance)
+
+    @property
+    def chance(self) -> float:
+        """In how many bands two unrelated series meet, on average."""
+        # Projections of real series are correlated, so cells collide more often than their number suggests.
+        return sum(self.model.cells_per_grid ** (-0.85 * len(band)) for band in self.grids)
 
     def keys(self, within: Sequence[str] = ()) -> str:
         """SQL for the meeting keys of a row with packed cells."""

@@ -4,12 +4,15 @@ A batch that fits the broadcast budget visits the collection where it lies: one
 of the collection. A batch several times that size does so in as many scans, which cost little beside
 the comparing itself. Only a batch that is a collection in its own right is shuffled with the series:
 by bands of grids if the job needs votes, and otherwise into tiles that cover all pairs.
+
+Stored series bring their packed cells, so a large batch is joined with those instead (see
+``operators.partners``), unless it asks for so few votes that nearly every series would have a partner.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -18,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.functions.arrow import chunks, to_matrix
+from shapegrid.functions.band_lookup import BandLookup
 from shapegrid.functions.blocks import Side, votes_between
 from shapegrid.functions.numeric import znormalize
 from shapegrid.functions.packed_cells import PackedCells
 from shapegrid.model import GridModel
-from shapegrid.operators.banding import compare_voted_across
+from shapegrid.operators.banding import Bands, compare_voted_across
 from shapegrid.operators.copies import without_surplus_copies
+from shapegrid.operators.partners import compare_with_stored, stored_bands
 from shapegrid.operators.probes import compare_probed_across
 from shapegrid.operators.skew import only_ids
 from shapegrid.operators.tiles import PairJob, compare_across, in_shared_bins
@@ -35,6 +40,11 @@ _QUERIES_PER_STEP = 32
 # With more candidates than this share of the series, every page holds one, and listing them skips nothing.
 _MAX_LISTED_SHARE = 0.001
 _ONE_KEY = "array(0L)"
+# Looking up one band, or checking one meeting in it, costs about as much as voting on this many pairs of a block.
+_PAIRS_PER_LOOKUP = 25
+
+# From the packed cells of some series to the blocks of queries and series that are worth comparing.
+_Narrowing = Callable[[np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
 def compare_with_queries(
@@ -46,14 +56,19 @@ def compare_with_queries(
     A repeated series row may be seen once per scanned chunk, so the job must tolerate that or be
     given distinct rows.
     """
-    queries, series = _needed(queries, job.left), _needed(series, job.right)
+    queries, series = _needed(queries, job.left, job.model), _needed(series, job.right, job.model)
     row_bytes = _row_bytes(length, len(job.left.carry))
     held = collect_if_small(queries, row_bytes)
     if held is not None:
         return _scan(held, series, job, min_votes)
 
     queries = materialize(queries.dropDuplicates(list(job.left.key)))
-    size, budget = queries.count() * row_bytes, Limits.of(queries.sparkSession).broadcast_bytes
+    count, budget = queries.count(), Limits.of(queries.sparkSession).broadcast_bytes
+    size = count * row_bytes
+    if _votes_on_stored_cells(job, min_votes):
+        bands = stored_bands(job, min_votes, count)
+        if bands.chance * _PAIRS_PER_LOOKUP < 1 or size > _MAX_SCANS * budget:
+            return compare_with_stored(queries, series, job, bands)
     if size <= _MAX_SCANS * budget:
         scans = math.ceil(size / budget)
         share = f"pmod(xxhash64({', '.join(job.left.key)}), {scans})"
@@ -76,9 +91,27 @@ def _row_bytes(length: int, carried: int = 0) -> int:
     return 8 * length * (1 + carried) + 256
 
 
-def _needed(frame: DataFrame, side: Side) -> DataFrame:
-    placement = [name for name in ("buckets", "packed_cells") if side.placed and name in frame.columns]
-    return frame.selectExpr(*dict.fromkeys([*side.columns, "points", *placement]))
+def _needed(frame: DataFrame, side: Side, model: GridModel | None) -> DataFrame:
+    if not side.placed:
+        return frame.selectExpr(*dict.fromkeys([*side.columns, side.content]))
+    cells = "packed_cells" if "packed_cells" in frame.columns else f"{PackedCells(model).of_buckets()} AS packed_cells"
+    return frame.selectExpr(*dict.fromkeys([*side.columns, "points", "buckets", cells]))
+
+
+def _votes_on_stored_cells(job: PairJob, min_votes: int) -> bool:
+    return job.right.placed and min_votes > 0 and not job.reach
+
+
+def _lookup_bands(model: GridModel, min_votes: int, count: int) -> list[list[int]] | None:
+    """The bands under which a task files ``count`` queries, or None if voting on all pairs is quicker."""
+    bands = Bands.covering(model, min_votes, count, band_cost=1)
+    return bands.grids if _PAIRS_PER_LOOKUP * (len(bands.grids) + count * bands.chance) < count else None
+
+
+def _narrowing(packing: PackedCells, bands: list[list[int]] | None, min_votes: int, asked: np.ndarray) -> _Narrowing:
+    if bands is None:
+        return lambda words: [(np.arange(asked.shape[1]), np.arange(words.shape[1]))]
+    return BandLookup(packing, bands, min_votes, asked).blocks
 
 
 def _candidate_series(queries: pa.Table, series: DataFrame, model: GridModel, min_votes: int) -> DataFrame:
@@ -87,25 +120,26 @@ def _candidate_series(queries: pa.Table, series: DataFrame, model: GridModel, mi
     Votes are counted on the packed cells alone: by a plain filter for a few queries, and by NumPy for more.
     Only the winners' points are then read; if they are too many to list, one scan tests and reads as it goes.
     """
-    packing = PackedCells(model)
-    asked = packing.pack(znormalize(to_matrix(queries["points"]))[0])
-    if "packed_cells" not in series.columns:
-        series = series.selectExpr("*", f"{packing.of_buckets()} AS packed_cells")
+    packing, bands = PackedCells(model), _lookup_bands(model, min_votes, queries.num_rows)
+    asked = np.unique(packing.words(model.buckets(znormalize(to_matrix(queries["points"]))[0])), axis=1)
 
     @F.arrow_udf("boolean")
-    def is_candidate(words: pa.Array) -> pa.Array:
-        theirs = list(packing.unpack([word.to_numpy() for word in words.flatten()]))
-        mine, found = np.array(list(packing.unpack(list(asked.values())))), np.zeros(len(words), bool)
-        for first in range(0, mine.shape[1], _QUERIES_PER_STEP):
-            found |= votes_between(mine[:, first : first + _QUERIES_PER_STEP], theirs).max(axis=0) >= min_votes
-        return pa.array(found)
+    def is_candidate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        blocks, mine = _narrowing(packing, bands, min_votes, asked), np.array(list(packing.unpack(asked)))
+        for cells in batches:
+            words, found = np.array([word.to_numpy() for word in cells.flatten()]), np.zeros(len(cells), bool)
+            for i, j in blocks(words):
+                theirs = list(packing.unpack(words[:, j]))
+                for step in np.array_split(i, math.ceil(len(i) / _QUERIES_PER_STEP)):
+                    found[j] |= votes_between(mine[:, step], theirs).max(axis=0) >= min_votes
+            yield pa.array(found)
 
     def has_votes(query: int) -> str:
-        words = ", ".join(f"{values[query]}L AS {name}" for name, values in asked.items())
+        words = ", ".join(f"{values[query]}L AS {name}" for name, values in zip(packing.columns, asked, strict=True))
         return f"{packing.votes('packed_cells', f'struct({words})')} >= {min_votes}"
 
-    few = queries.num_rows <= _MAX_INLINE_QUERIES
-    voted = series.where(" OR ".join(map(has_votes, range(queries.num_rows))) if few else is_candidate("packed_cells"))
+    few = asked.shape[1] <= _MAX_INLINE_QUERIES
+    voted = series.where(" OR ".join(map(has_votes, range(asked.shape[1]))) if few else is_candidate("packed_cells"))
     if queries.num_rows * _chance_of_votes(model, min_votes) > _MAX_LISTED_SHARE:
         return voted
     # Placing a few candidates again costs less than reading the buckets of the pages that they lie in.
@@ -119,15 +153,25 @@ def _chance_of_votes(model: GridModel, min_votes: int) -> float:
 
 
 def _scan(queries: pa.Table, series: DataFrame, job: PairJob, min_votes: int) -> DataFrame:
-    if job.right.placed and min_votes and not job.reach and queries.num_rows:
+    if _votes_on_stored_cells(job, min_votes) and queries.num_rows:
         series = _candidate_series(queries, series, job.model, min_votes)
-    series = series.drop("packed_cells")
+    series = series.drop("packed_cells") if job.right.placed else series
     shared = series.sparkSession.sparkContext.broadcast(queries)
+    bands = _lookup_bands(job.model, min_votes, queries.num_rows) if min_votes and not job.reach else None
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = None
         for rows in chunks(batches):
             left = job.read(shared.value, job.left) if left is None else left
             yield from job.run(left, job.read(rows, job.right))
 
+    def compare_in_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packing, left = PackedCells(job.model), job.read(shared.value, job.left)
+        lookup = BandLookup(packing, bands, min_votes, packing.words(left.buckets))
+        for rows in chunks(batches):
+            right = job.read(rows, job.right)
+            for i, j in lookup.blocks(packing.words(right.buckets)):
+                yield from job.run(left.take(i), right.take(j))
+
+    task = compare_all if bands is None else compare_in_bands
     return (series if queries.num_rows else series.limit(0)).mapInArrow(task, job.schema)

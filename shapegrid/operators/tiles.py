@@ -73,19 +73,30 @@ def match_schema(left: DataFrame, left_side: Side, right: DataFrame, right_side:
     return ", ".join([*sides, *(["votes bigint"] if voting else []), "distance double", "correlation double"])
 
 
+def per_band(rows: DataFrame, keys: str) -> DataFrame:
+    """Each row once per element of the SQL array ``keys``, as its ``band`` and ``meeting_key``."""
+    return rows.selectExpr("*", f"posexplode({keys}) AS (band, meeting_key)")
+
+
+def with_bins(rows: DataFrame, count: int, per_tile: int = _BINS_PER_TILE) -> DataFrame:
+    """Add the ``bin`` of each meeting key, for bands of about ``count`` rows."""
+    bins = per_tile * count // Limits.of(rows.sparkSession).tile_rows + 1
+    return rows.selectExpr("*", f"pmod(meeting_key, {bins}) AS bin")
+
+
 def in_bins(rows: DataFrame, keys: str, count: int, per_tile: int = _BINS_PER_TILE) -> DataFrame:
     """About ``count`` rows, once per element of the SQL array ``keys``, ready for :func:`compare_within`.
 
     Adds ``band``, ``meeting_key``, ``bin`` and the bin's number of ``slices``, which takes a pass.
     On average ``per_tile`` bins would fill one tile, so only those with a popular key are crowded.
     """
-    binned = _binned(rows, keys, count, per_tile)
+    binned = with_bins(per_band(rows, keys), count, per_tile)
     return with_slices(binned, crowded_keys(binned, BIN, Limits.of(rows.sparkSession).tile_rows), BIN)
 
 
 def in_shared_bins(left: DataFrame, right: DataFrame, keys: str, count: int) -> list[DataFrame]:
     """:func:`in_bins` for :func:`compare_across`."""
-    return with_shared_slices(_binned(left, keys, count), _binned(right, keys, count))
+    return with_shared_slices(*(with_bins(per_band(side, keys), count) for side in (left, right)))
 
 
 def with_shared_slices(left: DataFrame, right: DataFrame) -> list[DataFrame]:
@@ -156,7 +167,7 @@ def compare_across(left: DataFrame, right: DataFrame, keys: str, job: PairJob) -
     def tiled(binned: DataFrame, side: Side, own: str, other: str) -> GroupedData:
         # Aliases keep the two sides' columns apart when both come from one frame.
         return binned.selectExpr(
-            *(f"{name} AS {name}" for name in dict.fromkeys([*side.columns, "points", *BIN])),
+            *(f"{name} AS {name}" for name in dict.fromkeys([*side.columns, side.content, *BIN])),
             f"slice({keys}, 1, band + 1) AS meeting_keys",
             f"pmod(hash({', '.join(side.key)}), {own}_slices) AS {own}_slice",
             f"explode(sequence(0, {other}_slices - 1)) AS {other}_slice",
@@ -166,12 +177,6 @@ def compare_across(left: DataFrame, right: DataFrame, keys: str, job: PairJob) -
     return tiles.applyInArrow(tile, job.schema)
 
 
-def _binned(rows: DataFrame, keys: str, count: int, per_tile: int = _BINS_PER_TILE) -> DataFrame:
-    bins = per_tile * count // Limits.of(rows.sparkSession).tile_rows + 1
-    per_band = rows.selectExpr("*", f"posexplode({keys}) AS (band, meeting_key)")
-    return per_band.selectExpr("*", f"pmod(meeting_key, {bins}) AS bin")
-
-
 def _meeting(left: Block, right: Block, band: int) -> Callable[[np.ndarray], np.ndarray]:
     mine, theirs = (to_matrix(block.rows["meeting_keys"], np.int64) for block in (left, right))
     return lambda step: first_meetings(mine[step], theirs, band)
