@@ -14,7 +14,7 @@ from shapegrid.model import GridModel, GridSpec
 from shapegrid.operators import voting
 from shapegrid.operators.sketching import postings_of
 from shapegrid.sources.jdbc import JdbcShards, ShardWriteError, embedded_shards, open_sharded, save_sharded
-from shapegrid.sources.result_lines import read_result_lines
+from shapegrid.sources.result_lines import parse_results, read_result_lines
 from tests.frames import queries_frame, rows, series_frame, walks
 
 POINTS = walks(80, length=20)
@@ -51,8 +51,27 @@ def test_the_stages_follow_the_options_and_the_folder(spark, inputs, capsys):
         run(*search, "--stats-only", "--grid-size", "8")
 
 
+def test_a_search_measures_its_candidates_in_the_collection_that_it_is_given(spark, inputs):
+    (inputs / "now.csv").write_text("".join(f"{n},{','.join(map(str, POINTS[46]))}\n" for n in (45, 46, 52)))
+    cli.main(["--index", f"{inputs}/index", "--series", f"{inputs}/first.csv"])
+    stored = sorted((inputs / "index").rglob("*"))
+    search = f"--queries {inputs}/queries.csv --threshold 1 --collection {inputs}/now.csv --results {inputs}/results"
+    cli.main(["--index", f"{inputs}/index", *search.split()])
+    matches = parse_results(read_result_lines(spark, f"{inputs}/results")).where("rank > 0")
+    assert rows(matches.selectExpr("query_id", "series_id", "distance > 0")) == [(45, 45, True), (46, 46, False)]
+    assert sorted((inputs / "index").rglob("*")) == stored
+
+
 @pytest.mark.parametrize(
-    "arguments", ["--threshold 1.5", "--grid-dim 4", "-k 0", "--sample-fraction 0", "--queries q.csv --threshold 0.2"]
+    "arguments",
+    [
+        "--threshold 1.5",
+        "--grid-dim 4",
+        "-k 0",
+        "--sample-fraction 0",
+        "--queries q.csv --threshold 0.2",
+        "--collection c.csv",
+    ],
 )
 def test_invalid_options_write_nothing(inputs, arguments):
     with pytest.raises(SystemExit):
@@ -131,6 +150,17 @@ def test_a_failed_shard_is_reported_and_the_retry_doubles_nothing(spark, tmp_pat
         assert {count for _, count in first_shard.groupBy("series_id").count().collect()} == {15}
 
 
+def test_a_failed_write_leaves_no_staging_table(spark):
+    flat, deep = (GridModel.unfitted(GridSpec(20, grid_dim=axes, cell_width=4)) for axes in (2, 3))
+    with embedded_shards(spark, 1) as shards:
+        shards.write(postings_of(series_frame(spark, POINTS[:3]), flat), flat.spec)
+        with pytest.raises(ShardWriteError):
+            shards.write(postings_of(series_frame(spark, POINTS[:3]), deep), deep.spec)
+        tables = spark.read.jdbc(shards.urls[0], "SYS.SYSTABLES").select("TABLENAME", "TABLETYPE").collect()
+        assert [name for name, kind in tables if kind == "T"] == ["POSTINGS"]
+        assert shards.read(spark, flat.spec).count() == 45
+
+
 def test_postings_stored_twice_vote_once(spark):
     model = GridModel.unfitted(GridSpec(20, cell_width=4))
     postings, queries = postings_of(series_frame(spark, POINTS), model), queries_frame(spark, POINTS[:5])
