@@ -35,13 +35,15 @@ def slotted(readings: DataFrame) -> DataFrame:
     return known.selectExpr("*", "to_date(measured_at) AS series_day", f"{slot} AS slot")
 
 
-def sensor_days(readings: DataFrame, min_slots: int = MIN_SLOTS, counts: str = "true") -> DataFrame:
+def sensor_days(
+    readings: DataFrame, min_slots: int = MIN_SLOTS, counts: str = "true", earlier: DataFrame | None = None
+) -> DataFrame:
     """One row per sensor and day of :func:`slotted` readings, in which repeated rows count once.
 
     Readings that meet the condition ``counts`` are ``counted``; the others are only tallied as
-    ``set_aside``. ``slots`` is the number of slots with counted readings and ``readings`` lists each
-    slot's number of them. ``points`` are the slots' averages with gaps interpolated, or null below
-    ``min_slots``.
+    ``set_aside``. ``slots`` is the number of slots with counted readings, and ``readings`` and ``totals``
+    list each slot's number and sum of them. ``points`` are the slots' averages with gaps interpolated,
+    or null below ``min_slots``. A day continues from its row, if any, in an ``earlier`` result.
 
     An ordinary day is shuffled once, whole. A crowded one is reduced first by reading and then by
     slot, so that no task gets more than its ``SLOTS`` totals.
@@ -49,13 +51,14 @@ def sensor_days(readings: DataFrame, min_slots: int = MIN_SLOTS, counts: str = "
 
     def compute(rows: pa.Table) -> Columns:
         counted, seen = (scatter(rows["entries"], name, SLOTS).astype(np.int64) for name in ("counted", "seen"))
-        averages = scatter(rows["entries"], "total", SLOTS) / np.maximum(counted, 1)
+        totals = scatter(rows["entries"], "total", SLOTS)
         return {
             "slots": (counted > 0).sum(axis=1, dtype=np.int32),
             "counted": counted.sum(axis=1),
             "set_aside": (seen - counted).sum(axis=1),
             "readings": counted,
-            "points": fill_gaps(averages, counted > 0),
+            "totals": totals,
+            "points": fill_gaps(totals / np.maximum(counted, 1), counted > 0),
         }
 
     amounts = [f"if({counts}, double(reading), 0) AS total", f"bigint({counts}) AS counted", "1L AS seen"]
@@ -67,7 +70,14 @@ def sensor_days(readings: DataFrame, min_slots: int = MIN_SLOTS, counts: str = "
         entries = ordinary.union(per_slot.agg(F.min("reading_id"), F.sum("total"), F.sum("counted"), F.sum("seen")))
     distinct_entries = F.expr("collect_set(struct(pos, reading_id, total, counted, seen)) AS entries")
     gathered = entries.repartition(*DAY_KEY).groupBy(*DAY_KEY).agg(distinct_entries)
-    added = "slots int, counted bigint, set_aside bigint, readings array<bigint>, points array<double>"
+    if earlier is not None:
+        carried = """transform(totals, (total, pos) -> struct(
+            pos, bigint(NULL) AS reading_id, total, readings[pos] AS counted,
+            readings[pos] + if(pos = 0, set_aside, 0) AS seen))"""
+        both = gathered.join(earlier.select(*DAY_KEY, "totals", "readings", "set_aside"), list(DAY_KEY), "left")
+        gathered = both.selectExpr(*DAY_KEY, f"if(totals IS NULL, entries, concat(entries, {carried})) AS entries")
+    per_slot = "readings array<bigint>, totals array<double>, points array<double>"
+    added = f"slots int, counted bigint, set_aside bigint, {per_slot}"
     days = derive(gathered, compute, added, DAY_KEY, reads=["entries"])
     return days.withColumn("points", F.expr(f"if(slots >= {min_slots}, points, NULL)"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shapegrid.operators.search import Criteria, scan_matches
 from shapegrid.operators.sensors import DAY_KEY, complete, sensor_days, slotted
+from shapegrid.operators.skew import already_known
 from shapegrid.runtime import broadcast_if_small, collect_if_small, materialize
 from shapegrid.sources.store import Part, Store
 
@@ -33,6 +34,9 @@ class DailySeries:
     counted, but has no part in the points. All tables are cut into shards, by date and into
     ``buckets`` by sensor, and a batch rewrites only those in which it brings something new. The
     number of buckets is fixed by the first batch.
+
+    A day keeps the sum and the count of each slot, so stored readings are never shuffled or added up
+    again. Only their ids are read, to tell which arrivals are repeats.
     """
 
     def __init__(self, spark: SparkSession, path: str, late_hours: int = 24, buckets: int = 4) -> None:
@@ -50,9 +54,10 @@ class DailySeries:
         concerned = collect_if_small(arrivals.selectExpr(self._shard).distinct(), row_bytes=32)
         earlier = store.read(stored if concerned is None else stored.ending_in(tuple(concerned[0].to_pylist())))
 
-        added = self._stage_readings(arrivals.distinct().join(earlier, "reading_id", "left_anti"))
+        repeats = already_known(arrivals, earlier, ["reading_id"]) if stored.folders else earlier
+        added = self._stage_readings(arrivals.join(repeats, "reading_id", "left_anti").distinct())
         shards = tuple({outcome.partition("-")[2] for outcome in added})
-        days = _reassembled(store.read(sum(added.values(), nothing)), earlier)
+        days = self._continued(store.read(sum(added.values(), nothing)), shards)
         crowded = tuple(shard for shard in shards if len(stored.ending_in((shard,)).folders) >= _MAX_SHARD_FOLDERS)
         merged = self._stage_readings(store.read(stored.ending_in(crowded))) if crowded else {}
         tables = {name: part - part.ending_in(crowded) for name, part in tables.items()}
@@ -62,13 +67,24 @@ class DailySeries:
 
     def days(self) -> DataFrame:
         """The row of every sensor day. Its ``points`` are null until it is complete."""
-        return self.store.read("days", or_empty=_DAYS)
+        return self.store.read("days", or_empty=_DAYS).drop("totals", "readings")
+
+    def _continued(self, fresh: DataFrame, shards: tuple[str, ...]) -> DataFrame:
+        """The materialised sensor days that have ``fresh`` readings, with those added to what they held."""
+        earlier = None
+        if self.store.has("days"):
+            touched = broadcast_if_small(fresh.select(*DAY_KEY).distinct())
+            stored = self.store.read(self.store.tables["days"].ending_in(shards))
+            earlier = stored.join(touched, list(DAY_KEY), "left_semi").withColumnRenamed("late", "set_aside")
+        days = sensor_days(fresh, counts="NOT late", earlier=earlier)
+        counts = ["counted AS timely", "set_aside AS late", "slots"]
+        return materialize(days.selectExpr(*DAY_KEY, *counts, "points", "totals", "readings"))
 
     def _stage_readings(self, rows: DataFrame) -> dict[str, Part]:
         """One part per table and shard. Rows are gathered by shard first, so that each has few files."""
         outcome = f"concat(if(late, 'late_readings', 'readings'), '-', {self._shard})"
         gathered = rows.selectExpr("*", f"{self._shard} AS shard").hint("rebalance", "shard").drop("shard")
-        return self.store.stage_by(gathered, "readings", outcome)
+        return self.store.stage_by(gathered, "readings", outcome, order=["reading_id"])
 
     def _updated_tables(self, change: _Change) -> dict[str, Part]:
         return {"days": self._updated("days", change.days, change)}
@@ -95,10 +111,3 @@ class SensorAlerts(DailySeries):
         matches = scan_matches(complete(change.days), self.queries, self.criteria, key=DAY_KEY)
         alerts = matches.select("query_id", *DAY_KEY, "votes", "distance")
         return {**super()._updated_tables(change), "alerts": self._updated("alerts", alerts, change)}
-
-
-def _reassembled(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The materialised sensor days that have ``fresh`` readings, from those and the ``earlier`` ones."""
-    touched = broadcast_if_small(fresh.select(*DAY_KEY).distinct())
-    days = sensor_days(fresh.unionByName(earlier.join(touched, list(DAY_KEY), "left_semi")), counts="NOT late")
-    return materialize(days.selectExpr(*DAY_KEY, "counted AS timely", "set_aside AS late", "slots", "points"))
