@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -63,6 +63,12 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`flat_bytes` for characters, with a line feed after each text."""
+    joined = "".join(f"{text}\n" for text in texts).encode("utf-32-le")
+    return np.frombuffer(joined, np.uint32), np.cumsum([0, *(len(text) + 1 for text in texts)])
+
+
 def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The inverse of :func:`flat_bytes`."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,9 @@ WINDOW = 64
 WIDTHS = (2, 3, 5)
 FILTERS = 16
 
+# Windows overlap, so that the widest filter sees every position.
+STRIDE = WINDOW - max(WIDTHS) + 1
+
 # Windows per matrix operation, in training and in use. Their responses fit a processor's cache.
 BATCH = 128
 
@@ -23,12 +27,11 @@ BATCH = 128
 def cut_windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lower-cased texts as rows of ``WINDOW`` bytes, with each row's text and its number of real bytes.
 
-    Windows overlap, so that the widest filter sees every position. A text's last one is padded with zeros.
+    A text's last window is padded with zeros.
     """
     data, bounds = flat_bytes(pc.utf8_lower(column))
-    stride = WINDOW - max(WIDTHS) + 1
-    owner, step = unroll(-(-np.diff(bounds) // stride))
-    starts = bounds[owner] + step * stride
+    owner, step = unroll(-(-np.diff(bounds) // STRIDE))
+    starts = bounds[owner] + step * STRIDE
     filled = np.minimum(bounds[owner + 1] - starts, WINDOW).astype(np.uint8)
     return _truncate(sliding_window_view(np.pad(data, (0, WINDOW)), WINDOW)[starts], filled), owner, filled
 
@@ -46,30 +49,39 @@ class ByteNetwork:
     bias: np.ndarray
 
     @classmethod
-    def train(cls, windows: np.ndarray, labels: np.ndarray, classes: int, steps: int, seed: int = 0) -> ByteNetwork:
-        """Minimise cross-entropy with Adam. Some windows are cut short, which teaches it short texts.
+    def untrained(cls, classes: int) -> ByteNetwork:
+        random = np.random.default_rng(0)
+        kernels = [random.normal(0, 0.1, (width, 256, FILTERS)).astype(np.float32) for width in WIDTHS]
+        return cls(kernels, random.normal(0, 0.1, (len(WIDTHS) * FILTERS, classes)), np.zeros(classes))
+
+    @property
+    def parameters(self) -> list[np.ndarray]:
+        return [*self.kernels, self.weights, self.bias]
+
+    def moved_by(self, change: np.ndarray) -> ByteNetwork:
+        """A network with one number of ``change`` added to each parameter."""
+        parts = np.split(change, np.cumsum([values.size for values in self.parameters])[:-1])
+        *kernels, weights, bias = (
+            values + part.reshape(values.shape).astype(values.dtype)
+            for values, part in zip(self.parameters, parts, strict=True)
+        )
+        return ByteNetwork(kernels, weights, bias)
 
-        A class is drawn in proportion to the root of its size, so that rare ones are learned too.
+    def descend(self, batches: Iterable[tuple[np.ndarray, np.ndarray, float]], random: np.random.Generator) -> np.ndarray:
+        """The sum of the Adam steps that a copy takes down the cross-entropy, on batches of windows, labels and a rate.
+
+        Some windows are cut short, which teaches it short texts.
         """
-        random = np.random.default_rng(seed)
-        shares = 1 / np.sqrt(np.bincount(labels)[labels])
-        draws = random.choice(len(windows), (steps, BATCH), p=shares / shares.sum())
-        network = cls(
-            [random.normal(0, 0.1, (width, 256, FILTERS)).astype(np.float32) for width in WIDTHS],
-            random.normal(0, 0.1, (len(WIDTHS) * FILTERS, classes)),
-            np.zeros(classes),
-        )
-        parameters = [*network.kernels, network.weights, network.bias]
-        means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-        for step, chosen in enumerate(draws, 1):
-            batch = _truncate(windows[chosen], random.integers(4, 2 * WINDOW, BATCH))
-            rate = 0.03 * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            gradients = network.gradients(batch, labels[chosen])
-            for values, gradient, mean, square in zip(parameters, gradients, means, squares, strict=True):
+        network = deepcopy(self)
+        means, squares = ([np.zeros_like(values) for values in self.parameters] for _ in range(2))
+        for step, (windows, labels, rate) in enumerate(batches, 1):
+            gradients = network.gradients(_truncate(windows, random.integers(4, 2 * WINDOW, len(windows))), labels)
+            unbiased = rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            for values, gradient, mean, square in zip(network.parameters, gradients, means, squares, strict=True):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (np.square(gradient) - square)
-                values -= rate * mean / (np.sqrt(square) + 1e-6)
-        return network
+                values -= unbiased * mean / (np.sqrt(square) + 1e-6)
+        return np.concatenate([(new - old).ravel() for new, old in zip(network.parameters, self.parameters, strict=True)])
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The chance of each class for each window."""

@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.operators.skew import crowded_keys, join_salted, join_skewed
+from shapegrid.operators.membership import split_by_keys
+from shapegrid.operators.skew import crowded_keys, join_salted
 from shapegrid.runtime import Limits, broadcast_rows, collect_if_small, parallelism, settings, write_and_read
 
 # Keys have this one type, as stored ones do. A join would cast any other, and then shuffle its rows again.
 KEY_TYPE = "struct<no_id: boolean, doc_id: bigint, checksum: bigint>"
+# What a key takes in a broadcast.
+KEY_BYTES = 96
 
 
 def whole_text() -> Column:
@@ -19,6 +22,10 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_checksum() -> Column:
+    return F.xxhash64(whole_text()).alias("checksum")
+
+
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id``, ``text`` and the given columns alone, so that no other column can clash with an operator's own."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *more)
@@ -58,12 +65,16 @@ def join_evenly(many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: s
     return join_salted(many, few, on, spread_by, crowded_keys(many, on, fair_share(many), "salts"), how)
 
 
-def look_up(many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
-    """An inner join that broadcasts the narrow rows of ``few`` if they fit the budget, and is salted if not."""
+def look_up(many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, distinct: bool = False) -> DataFrame:
+    """An inner join that reads ``many`` once, and broadcasts the narrow rows of ``few`` if they fit the budget.
+
+    If not, only the rows that pass a filter of its keys go on to a salted join; each once, if ``distinct`` allows.
+    """
     held = collect_if_small(few, row_bytes=128)
-    if held is None:
-        return join_skewed(many, few, on, spread_by)
-    return many.join(broadcast_rows(held, few), list(on))
+    if held is not None:
+        return many.join(broadcast_rows(held, few), list(on))
+    likely, _ = split_by_keys(many, few.select(*on), row_bytes=64)
+    return join_evenly(stage(likely.distinct() if distinct else likely), few, on, spread_by)
 
 
 def spans_by_document(rows: DataFrame, spans: DataFrame, *details: str) -> DataFrame:
@@ -73,21 +84,24 @@ def spans_by_document(rows: DataFrame, spans: DataFrame, *details: str) -> DataF
     return rows.join(listed, "row", "left").select("doc_id", F.coalesce("found.span", F.array()).alias("spans"))
 
 
-def balanced_sample(labelled: DataFrame, drawn_by: str, example: Column, max_rows: int) -> DataFrame:
-    """``label, example`` for at most ``max_rows`` rows, with an equal allowance for each label.
+def balanced_sample(docs: DataFrame, labelled: DataFrame, max_docs: int) -> DataFrame:
+    """A stored ``checksum, text, label`` for at most ``max_docs`` whole texts, with an equal allowance for each label.
 
-    Rows are drawn by the hash of the column ``drawn_by``, so the sample does not depend on order or
-    partitioning, and rows that are equal in that column take one place.
+    ``labelled`` pairs each ``label`` with a :func:`text_checksum`. Texts are drawn by that, so the sample
+    does not depend on order or partitioning, and any number of copies take one place.
     """
-    counts = labelled.groupBy("label").count()
-    sizes = counts.limit(max_rows + 1).toArrow()
-    if sizes.num_rows > max_rows:
+    distinct = stage(labelled.select("label", "checksum").distinct())
+    counts = distinct.groupBy("label").count()
+    sizes = counts.limit(max_docs + 1).toArrow()
+    if sizes.num_rows > max_docs:
         raise ValueError("there are too many different labels to learn them from a sample")
-    allowance = max_rows // max(sizes.num_rows, 1)
-    drawn = (
-        labelled.join(broadcast_rows(sizes, counts), "label")
-        .withColumn("draw", F.xxhash64(drawn_by) / 2.0**64 + 0.5)
-        .where(F.col("draw") * F.col("count") <= allowance)
-        .select("draw", "label", example.alias("example"))
+    allowance = max_docs // max(sizes.num_rows, 1)
+    # Only about twice the allowance reach the window that picks the lowest checksums.
+    chosen = (
+        distinct.join(broadcast_rows(sizes, counts), "label")
+        .where((F.col("checksum") / 2.0**64 + 0.5) * F.col("count") <= 2 * allowance + 64)
+        .selectExpr("checksum", "label", "row_number() OVER (PARTITION BY label ORDER BY checksum) AS place")
+        .where(F.col("place") <= allowance)
     )
-    return drawn.distinct().orderBy("draw", "label").limit(max_rows).drop("draw")
+    drawn = docs.select(text_checksum(), whole_text().alias("text")).join(F.broadcast(chosen), "checksum")
+    return stage(drawn.drop("place").distinct())

@@ -1,8 +1,4 @@
-"""A second-order factorization machine over binary features (Rendle, "Factorization Machines").
-
-Products are written with ``einsum``: they are too small to gain from the threads of a BLAS library,
-which stall badly when Spark keeps all cores busy.
-"""
+"""A second-order factorization machine over sparse sets of hashed features (Rendle, "Factorization Machines")."""
 
 from __future__ import annotations
 
@@ -10,9 +6,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from shapegrid.llm.passages import FEATURE_BITS, FeatureSets
+
 BATCH = 128
 RANK = 8
 
+FEATURES = 1 << FEATURE_BITS
+# Features that agree in their lower bits share a column of factors, which keeps the model at 24 MB.
+FACTOR_COLUMNS = 1 << 18
+
 _WEIGHT_RATE, _FACTOR_RATE, _FACTOR_PENALTY = 0.25, 0.5, 0.01
 
 
@@ -21,7 +23,7 @@ class FactorizationMachine:
     """Each feature has a weight and a column of factors, and each pair of features the dot product of their columns.
 
     The sum over pairs is divided by the root of the number of features present, which keeps its
-    noise from drowning the weights in long documents.
+    noise from drowning the weights in large sets.
     """
 
     bias: float
@@ -29,61 +31,77 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
-    def train(cls, packed: np.ndarray, labels: np.ndarray, steps: int, rank: int = RANK) -> FactorizationMachine:
-        """Minimise log loss with AdaGrad, on rows of features packed into bits. Both labels weigh the same.
+    def linear(cls, bias: float, weights: np.ndarray) -> FactorizationMachine:
+        return cls(bias, weights.astype(np.float32), np.zeros((0, 1), np.float32))
+
+    @classmethod
+    def train(cls, examples: FeatureSets, labels: np.ndarray, steps: int, rank: int = RANK) -> FactorizationMachine:
+        """Minimise log loss with AdaGrad, touching only the features of each batch. Both labels weigh the same.
 
         A weight moves at the square of its feature's log odds ratio, so that a few telling terms are
         learned before many incidental ones. Factors move freely, as a pair can tell what neither
         part does. With one label or none, only the bias is set.
         """
-        random, width = np.random.default_rng(0), 8 * packed.shape[1]
-        classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+        random, classes = np.random.default_rng(0), [np.flatnonzero(labels == label) for label in (0, 1)]
         fewest = min(map(len, classes))
         if not fewest:
-            odds = (len(classes[1]) + 0.5) / (len(classes[0]) + 1)
-            return cls(float(np.log(odds)), np.zeros(width), np.zeros((0, width)))
-        negative, positive = (_shares(packed, rows) + 1 / fewest for rows in classes)
+            return cls.linear(float(np.log((len(classes[1]) + 0.5) / (len(classes[0]) + 1))), np.zeros(1))
+        negative, positive = (_shares(examples.take(rows)) + 1 / fewest for rows in classes)
         pace = _WEIGHT_RATE * np.square(np.log(positive / negative))
-        penalty = _FACTOR_PENALTY * np.sqrt((negative + positive) / 2 / fewest)
+        commonness = (negative + positive).reshape(-1, FACTOR_COLUMNS).max(axis=0) / 2
+        penalty = _FACTOR_PENALTY * np.sqrt(commonness / fewest)
 
-        model = cls(0.0, np.zeros(width, np.float32), random.normal(0, 0.05, (rank, width)).astype(np.float32))
-        bias_squares, weight_squares, factor_squares = 1e-3, np.full(width, 1e-3), np.full(width, 1e-3)
+        model = cls(0.0, np.zeros(FEATURES, np.float32), 0.05 * random.standard_normal((rank, FACTOR_COLUMNS), "f"))
+        bias_squares, weight_squares, factor_squares = 1e-3, np.full_like(pace, 1e-3), np.full_like(penalty, 1e-3)
         for _ in range(steps):
             rows = np.concatenate([random.choice(members, BATCH // 2) for members in classes])
-            present = np.unpackbits(packed[rows], axis=1).astype(np.float32)
-            bias, weights, factors = model.gradients(present, labels[rows])
+            batch = examples.take(rows)
+            bias, weights, factors = model.gradients(batch, labels[rows])
+            features, (weights,) = _added_up(batch.features, weights[None])
+            columns, factors = _added_up(batch.features % FACTOR_COLUMNS, factors)
             bias_squares += bias**2
-            weight_squares += np.square(weights)
-            factor_squares += np.square(factors).sum(axis=0)
+            weight_squares[features] += np.square(weights)
+            factor_squares[columns] += np.square(factors).sum(axis=0)
             model.bias -= _FACTOR_RATE * bias / bias_squares**0.5
-            model.weights -= pace * weights / np.sqrt(weight_squares)
-            rate = _FACTOR_RATE / np.sqrt(factor_squares)
-            model.factors[:] = (model.factors - rate * factors) / (1 + rate * penalty)
+            model.weights[features] -= pace[features] * weights / np.sqrt(weight_squares[features])
+            rate = _FACTOR_RATE / np.sqrt(factor_squares[columns])
+            shrinkage = 1 + rate * penalty[columns]
+            for row, slope in zip(model.factors, factors, strict=True):
+                row[columns] = (row[columns] - rate * slope) / shrinkage
         return model
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
-        """The chance of label 1 for each row of a matrix of zeros and ones."""
-        return self._forward(present)[0]
+    def logits(self, sets: FeatureSets) -> np.ndarray:
+        """The log odds of label 1 for each set."""
+        return self._forward(sets)[0]
 
-    def gradients(self, present: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The slope of the mean log loss in the bias, the weights and the factors."""
-        chances, sums, damping = self._forward(present)
-        errors = ((chances - labels) / len(labels)).astype(present.dtype)
-        damped = errors * damping
-        with_all = np.einsum("dk,df->kf", damped[:, None] * sums, present)
-        with_itself = np.einsum("d,df->f", damped, present) * self.factors
-        return float(errors.sum()), np.einsum("d,df->f", errors, present), with_all - with_itself
+    def gradients(self, sets: FeatureSets, labels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The slope of the mean log loss in the bias, and in the weight and the factors of each listed feature."""
+        logits, factors, sums, damping = self._forward(sets)
+        errors, sizes = ((chances(logits) - labels) / len(labels)).astype(factors.dtype), np.diff(sets.bounds)
+        with_others = np.repeat(sums, sizes, axis=1) - factors
+        return float(errors.sum()), np.repeat(errors, sizes), np.repeat(errors * damping, sizes) * with_others
 
-    def _forward(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _forward(self, sets: FeatureSets) -> tuple[np.ndarray, ...]:
         """All pairs are summed at once: the square of the factors' sum, less each feature paired with itself."""
-        sums = np.einsum("df,kf->dk", present, self.factors)
-        pairs = (np.square(sums).sum(axis=1) - np.einsum("df,f->d", present, np.square(self.factors).sum(axis=0))) / 2
-        damping = 1 / np.sqrt(np.maximum(present.sum(axis=1), 1))
-        logits = self.bias + np.einsum("df,f->d", present, self.weights) + damping * pairs
-        return (1 + np.tanh(logits / 2)) / 2, sums, damping
+        factors = self.factors.take(sets.features & self.factors.shape[1] - 1, axis=1)
+        sums = sets.sums(factors)
+        pairs = (np.square(sums).sum(axis=0) - sets.sums(np.einsum("kf,kf->f", factors, factors))) / 2
+        damping = (1 / np.sqrt(np.maximum(np.diff(sets.bounds), 1))).astype(factors.dtype)
+        alone = sets.sums(self.weights.take(sets.features & len(self.weights) - 1))
+        return self.bias + alone + damping * pairs, factors, sums, damping
+
+
+def chances(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
+
+
+def _shares(sets: FeatureSets) -> np.ndarray:
+    """The share of these sets that has each feature."""
+    return (np.bincount(sets.features, minlength=FEATURES) / (len(sets.bounds) - 1)).astype(np.float32)
 
 
-def _shares(packed: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The share of these rows that has each feature."""
-    batches = (rows[first : first + BATCH] for first in range(0, len(rows), BATCH))
-    return sum(np.unpackbits(packed[batch], axis=1).sum(axis=0) for batch in batches) / len(rows)
+def _added_up(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and each row's total for each of them."""
+    distinct, slots = np.unique(keys, return_inverse=True)
+    totals = [np.bincount(slots, row, len(distinct)) for row in rows]
+    return distinct.astype(np.intp), np.array(totals, rows.dtype).reshape(len(rows), len(distinct))

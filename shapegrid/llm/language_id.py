@@ -12,19 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.llm.batches import pieces
-from shapegrid.llm.byte_network import BATCH, WINDOW, ByteNetwork, cut_windows
-from shapegrid.llm.corpus import balanced_sample, whole_text
+from shapegrid.llm.byte_network import ByteNetwork, cut_windows
+from shapegrid.llm.corpus import balanced_sample, text_checksum, whole_text
+from shapegrid.llm.window_training import train_network
+from shapegrid.runtime import scratch_scope
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCS = 12_000
-EXCERPT_CHARS = 600
 TRAINING_STEPS = 600
 
 _LETTER = r"\p{L}"
 
-# For this many windows of labelled text, the network is shown one window of noise.
-_WINDOWS_PER_NOISE = 12
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -82,21 +80,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on the rows that have a label and a letter in their text; an empty table teaches nothing.
 
-    At most ``max_docs`` distinct texts are used, evenly over the languages, and of each one excerpt
-    of ``EXCERPT_CHARS`` characters from a place chosen by its hash. That bounds what is collected.
+    At most ``max_docs`` distinct texts are used, evenly over the languages, and every byte of them.
+    Executors do the training, and only changes to the weights are collected.
     """
     labelled = docs.select(F.col(label).cast("string").alias("label"), whole_text().alias("text"))
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
-    start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1)))
-    sample = balanced_sample(labelled, "text", F.substring("text", start, EXCERPT_CHARS), max_docs).toArrow()
-    if not sample.num_rows:
-        return LanguageModel([], None)
-    languages, classes = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    windows, owner, _ = cut_windows(sample["example"].combine_chunks())
-    noise = _noise(max(len(windows) // _WINDOWS_PER_NOISE, BATCH))
-    labels = np.pad(classes[owner] + 1, (0, len(noise)))
-    network = ByteNetwork.train(np.vstack([windows, noise]), labels, 1 + len(languages), steps)
-    return LanguageModel(languages.tolist(), network)
+    with scratch_scope(docs.sparkSession):
+        sample = balanced_sample(labelled, labelled.select("label", text_checksum()), max_docs)
+        languages = sorted(name for (name,) in sample.select("label").distinct().collect())
+        if not languages:
+            return LanguageModel([], None)
+        numbered = sample.withColumn("label", F.array_position(F.lit(languages), F.col("label")).cast("int"))
+        return LanguageModel(languages, train_network(numbered, steps))
 
 
 def keep_identified(
@@ -115,16 +110,3 @@ def keep_identified(
 
 def _as_string(text: Column | str) -> Column:
     return (F.col(text) if isinstance(text, str) else text).cast("string")
-
-
-def _noise(count: int) -> np.ndarray:
-    """Windows of no language: each has random characters from one narrow range of Unicode, and some spaces.
-
-    Latin-1 is left out, so that the keys, numbers and addresses in a text do not count against it.
-    """
-    random = np.random.default_rng(0)
-    lowest = np.geomspace(0x100, 0xD000, count).astype(int)
-    codes = lowest[:, None] + random.integers(0, 64, (count, WINDOW))
-    codes[random.random(codes.shape) < random.uniform(0, 0.2, (count, 1))] = ord(" ")
-    encoded = b"".join("".join(map(chr, row)).lower().encode()[:WINDOW] for row in codes.tolist())
-    return np.frombuffer(encoded, np.uint8).reshape(count, WINDOW)

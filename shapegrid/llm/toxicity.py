@@ -1,4 +1,9 @@
-"""Scoring toxicity with a factorization machine, which also learns what two terms mean together."""
+"""Scoring toxicity with a factorization machine, which also learns what two terms mean together.
+
+A text is as toxic as its worst passage. So an insult is not diluted by the text around it, and harmless
+words do not add up to one in a long text. Labels belong to whole texts, and training therefore takes turns:
+executors find the worst passage of every labelled text, and the machine is fitted on those passages.
+"""
 
 from __future__ import annotations
 
@@ -7,111 +12,107 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapegrid.llm.batches import flat_bytes
-from shapegrid.llm.corpus import balanced_sample, stage, texts
-from shapegrid.llm.factorization import BATCH, RANK, FactorizationMachine
+from shapegrid.llm.batches import blocks, pieces
+from shapegrid.llm.corpus import balanced_sample, join_evenly, stage, text_checksum
+from shapegrid.llm.factorization import FEATURES, RANK, FactorizationMachine, chances
+from shapegrid.llm.passages import FeatureSets, cut_passages, whole_texts
 from shapegrid.runtime import scratch_scope
 
 MAX_TRAINING_DOCS = 40_000
-MAX_TERMS = 4096
 TRAINING_STEPS = 800
 
-# Words also count by their beginnings, so that an unseen inflection shares a term with a known one.
-STEM_CHARS = range(3, 8)
-
-
-def hashed_terms(text: Column) -> Column:
-    """The distinct 32-bit hashes of a text's lower-cased words and of their stems."""
-    words = F.array_remove(F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")), "")
-    terms = F.transform(words, lambda word: F.array(F.hash(word), *(F.hash(word.substr(1, n)) for n in STEM_CHARS)))
-    return F.array_distinct(F.flatten(terms))
+# The terms and factors of this much text fit a processor's cache.
+_PIECE_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that count, in ascending order, and the machine over them."""
+    """A machine over the hashes of words and stems. It has no vocabulary, so every term reaches a feature."""
 
-    terms: np.ndarray
     machine: FactorizationMachine
 
     def score(self, text: Column | str = "text") -> Column:
-        """From 0 to 1, the chance that a text is toxic if toxic and clean texts were equally common.
+        """From 0 to 1, the chance that a text's worst passage is toxic, if toxic and clean texts were equally common.
 
-        Every word of a text counts, however long it is. Null and empty texts get the score of a text
-        with no known term. Nothing is shuffled, and ids, repeated rows and other columns play no part.
+        Every word of a text counts, however long it is. Null and empty texts get the score of a passage
+        without words. Nothing is shuffled, and ids, repeated rows and other columns play no part.
         """
+        shared = SparkSession.active().sparkContext.broadcast(self.machine)
 
         @F.arrow_udf("double")
-        def toxicity_of(terms: pa.Array) -> pa.Array:
-            chances = [self.machine.probabilities(rows.astype(float)) for rows in _presence(terms, self.terms)]
-            return pa.array(np.concatenate(chances).round(6))
+        def toxicity_of(column: pa.Array) -> pa.Array:
+            cut = (cut_passages(column[rows]) for rows in pieces(column, _PIECE_BYTES))
+            worst = [np.maximum.reduceat(shared.value.logits(passages), firsts) for passages, firsts in cut]
+            return pa.array(chances(np.concatenate(worst, dtype=float)).round(6))
 
-        return toxicity_of(hashed_terms(F.col(text) if isinstance(text, str) else text))
+        return toxicity_of((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
 def fit_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_docs: int = MAX_TRAINING_DOCS,
-    max_terms: int = MAX_TERMS,
-    steps: int = TRAINING_STEPS,
-    rank: int = RANK,
+    docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS, steps: int = TRAINING_STEPS, rank: int = RANK
 ) -> ToxicityModel:
     """Train on the documents that ``labels`` marks with ``doc_id`` and ``toxic``; rank 0 gives a linear model.
 
-    At most ``max_docs`` labelled documents are used, evenly over both labels, and ``max_terms`` of
-    their terms. What is collected is one bit for each document and term. Null ids and labels are
-    skipped, repeated rows count once, and a document with both labels is toxic. Without any labelled
-    document, every text scores below one half.
+    At most ``max_docs`` distinct labelled texts are used, evenly over both labels. They are read whole,
+    and one passage of each is collected in each of two turns. Null ids and labels are skipped, repeated
+    rows count once, and a text with both labels is toxic. Without any labelled document, every text
+    scores below one half.
     """
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int").alias("label"))
-    verdicts = marks.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = balanced_sample(verdicts, "doc_id", F.col("doc_id"), max_docs).toDF("label", "doc_id")
     with scratch_scope(docs.sparkSession):
-        labelled = texts(docs).join(F.broadcast(chosen), "doc_id")
-        sample = stage(labelled.select("doc_id", "label", hashed_terms(F.col("text")).alias("terms")).distinct())
-        terms = _choose_terms(sample, max_terms)
-
-        @F.arrow_udf("binary")
-        def pack(column: pa.Array) -> pa.Array:
-            matrices = (np.packbits(present, axis=1) for present in _presence(column, terms))
-            return pa.array([bytes(row) for matrix in matrices for row in matrix], pa.binary())
-
-        bits = sample.select("doc_id", "label", pack("terms").alias("bits"))
-        rows = bits.orderBy("doc_id", "bits").limit(max_docs).toArrow()
-    packed = flat_bytes(rows["bits"].combine_chunks())[0].reshape(rows.num_rows, _width(terms) // 8)
-    return ToxicityModel(terms, FactorizationMachine.train(packed, rows["label"].to_numpy(), steps, rank))
-
-
-def _choose_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """Half are the terms most tied to a label. Half are the commonest, which may matter only in a pair."""
-    toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
-    counts = stage(
-        sample.select("label", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("docs"), F.sum("label").alias("toxic"))
-        .where("docs > 1")
+        named = stage(docs.select(F.col("doc_id").cast("long"), text_checksum()))
+        marked = join_evenly(named, marks.dropna().distinct(), ["doc_id"], spread_by="checksum")
+        sample = balanced_sample(docs, marked.groupBy("checksum").agg(F.max("label").alias("label")), max_docs)
+
+        first = _worst_passages(sample, _first_guess(sample))
+        second = _worst_passages(sample, _train(first, steps // 4, rank))
+    return ToxicityModel(_train(second, steps, rank))
+
+
+def _first_guess(sample: DataFrame) -> FactorizationMachine:
+    """Weights to find the first passages by: the squared log odds ratios of the terms that recur in toxic texts."""
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            terms = whole_texts(block["text"])
+            features, slots, holders = np.unique(terms.features, return_inverse=True, return_counts=True)
+            toxic = np.bincount(slots, np.repeat(block["label"].to_numpy(), np.diff(terms.bounds)), len(features))
+            yield pa.record_batch({"feature": features, "texts": holders, "toxic": toxic.astype(np.int64)})
+
+    texts, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    ratio = (F.col("toxic") + 1) / ((F.col("texts") - F.col("toxic")) * toxic / max(texts - toxic, 1) + 1)
+    telling = (
+        sample.mapInArrow(count_terms, "feature int, texts bigint, toxic bigint")
+        .groupBy("feature")
+        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .where(ratio > 2)
+        .select("feature", F.pow(F.log(ratio), 2).cast("float").alias("weight"))
+        .toArrow()
     )
-    association = F.pow(F.col("toxic") - toxic_share * F.col("docs"), 2) / F.col("docs")
-    best = (counts.orderBy(by.desc(), "term").limit(max_terms // 2).toArrow() for by in (association, F.col("docs")))
-    return np.unique(np.concatenate([table["term"].to_numpy() for table in best]))
-
-
-def _width(known: np.ndarray) -> int:
-    """The number of features: the known terms, padded to whole bytes."""
-    return 8 * (len(known) // 8 + 1)
-
-
-def _presence(terms: pa.ListArray, known: np.ndarray) -> Iterator[np.ndarray]:
-    """For a few documents at a time, which of the known terms each one has."""
-    for first in range(0, len(terms), BATCH):
-        lists = terms[first : first + BATCH]
-        hashes = lists.flatten().to_numpy()
-        places = known.searchsorted(hashes)
-        found = np.append(known, 1 << 32)[places] == hashes
-        present = np.zeros((len(lists), _width(known)), bool)
-        present[lists.value_parent_indices().to_numpy()[found], places[found]] = True
-        yield present
+    return FactorizationMachine.linear(0, np.bincount(telling["feature"], telling["weight"], FEATURES))
+
+
+def _worst_passages(sample: DataFrame, machine: FactorizationMachine) -> pa.Table:
+    """``label, features`` for the passage of each text that scores highest, the earliest on a tie."""
+    shared = sample.sparkSession.sparkContext.broadcast(machine)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text", _PIECE_BYTES):
+            passages, firsts = cut_passages(block["text"])
+            logits = shared.value.logits(passages)
+            highest = np.repeat(np.maximum.reduceat(logits, firsts), np.diff(firsts, append=len(logits)))
+            worst = np.flatnonzero(logits == highest)
+            chosen = passages.take(worst[worst.searchsorted(firsts)])
+            yield block.select(["checksum", "label"]).append_column("features", chosen.to_arrow())
+
+    picked = sample.mapInArrow(pick, "checksum bigint, label int, features array<int>").toArrow()
+    shared.destroy()
+    return picked.sort_by("checksum")
+
+
+def _train(passages: pa.Table, steps: int, rank: int) -> FactorizationMachine:
+    examples = FeatureSets.of(passages["features"].combine_chunks())
+    return FactorizationMachine.train(examples, passages["label"].to_numpy(), steps, rank)

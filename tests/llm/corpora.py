@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Names that the operators use for columns of their own.
 CLASHING = """
     anchor checksum content count decoded digest dropped fingerprint group_size kept key label line lines matches
-    n_tokens number row salt score site slice spans start terms token_ids
+    n_tokens number row salt score site slice spans start terms token_ids groups known moves runs
 """.split()
 
 
@@ -49,6 +50,13 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return spark.createDataFrame(table).coalesce(2).withColumns({name: F.lit(name) for name in CLASHING})
 
 
+def table_folder(folder: Path, **tables: DataFrame) -> str:
+    """Write tables as the jobs expect to find them."""
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def stored_rows(data_dir: str, table: str = "documents", columns: Sequence[str] = ("doc_id", "text")) -> list[tuple]:
     stored = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
     return [tuple(row.values()) for row in stored.to_pylist()]

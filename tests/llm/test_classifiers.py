@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shapegrid.llm import jobs
-from shapegrid.llm.byte_network import FILTERS, WIDTHS, WINDOW, ByteNetwork
-from shapegrid.llm.factorization import FactorizationMachine
-from shapegrid.llm.language_id import fit_language_model, keep_identified
-from shapegrid.llm.toxicity import fit_toxicity_model
+from shapegrid.llm.byte_network import FILTERS, STRIDE, WIDTHS, WINDOW, ByteNetwork
+from shapegrid.llm.factorization import FactorizationMachine, chances
+from shapegrid.llm.language_id import LanguageModel, fit_language_model, keep_identified
+from shapegrid.llm.passages import FEATURE_BITS, PASSAGE_WORDS, FeatureSets
+from shapegrid.llm.toxicity import ToxicityModel, fit_toxicity_model
 from shapegrid.runtime import small_frame
-from tests.llm.corpora import assert_same_bag, documents, odd_rows, prose, stored_rows
+from tests.llm.corpora import assert_same_bag, documents, odd_rows, prose, stored_rows, table_folder
 
 SYLLABLES = {"aa": "ka lo mi ne su ta ri vo pe du fa gi", "bb": "sch ung ber zt äu ich", "cc": "да не ко жи ры"}
 
@@ -41,15 +45,16 @@ def test_the_network_gradients_equal_finite_differences():
 
 def test_the_machine_sums_all_pairs_and_its_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
-    machine = FactorizationMachine(0.1, chance.normal(0, 0.3, 10), chance.normal(0, 0.5, (3, 10)))
-    present, labels = chance.integers(0, 2, (8, 10)).astype(float), np.arange(8) % 2
+    machine = FactorizationMachine(0.1, chance.normal(0, 0.3, 16), chance.normal(0, 0.5, (3, 16)))
+    present, labels = chance.integers(0, 2, (8, 16)) * (np.arange(8) % 7 > 0)[:, None], np.arange(8) % 2
+    sets = FeatureSets.of(pa.array([np.flatnonzero(row) for row in present]))
     pairs = ((present @ np.triu(machine.factors.T @ machine.factors, 1)) * present).sum(axis=1)
-    logits = 0.1 + present @ machine.weights + pairs / np.sqrt(present.sum(axis=1))
-    assert machine.probabilities(present) == pytest.approx(1 / (1 + np.exp(-logits)))
+    logits = 0.1 + present @ machine.weights + pairs / np.sqrt(present.sum(axis=1).clip(1))
+    assert machine.logits(sets) == pytest.approx(logits)
     assert_slopes(
-        lambda: -np.log(np.abs(1 - labels - machine.probabilities(present))).mean(),
+        lambda: -np.log(np.abs(1 - labels - chances(machine.logits(sets)))).mean(),
         [machine.weights, machine.factors],
-        machine.gradients(present, labels)[1:],
+        [slopes @ np.eye(16)[sets.features] for slopes in machine.gradients(sets, labels)[1:]],
     )
 
 
@@ -104,11 +109,62 @@ def test_without_labels_every_text_is_undetermined(spark):
     assert documents(spark, []).select(model.identify()).collect() == []
 
 
-def test_held_out_languages_are_predicted(spark, data_dir):
-    truth = dict(stored_rows(data_dir, columns=["doc_id", "lang"]))
-    predictions = jobs.language_predictions(spark, data_dir).collect()
+def test_every_part_of_a_long_training_text_is_learned(spark):
+    scripts = ["sch ung ber zt äu ich", "да не ко жи ры", "qo wy xe zz"]
+    long_text = " ".join(prose(n, 2500, parts) for n, parts in enumerate(scripts))
+    rows = [(0, long_text, "long"), *((n, prose(n, 100), "aa") for n in range(1, 40))]
+    model = fit_language_model(documents(spark, rows), steps=100)
+    unseen = documents(spark, [(n, prose(-n, 30, parts)) for n, parts in enumerate(scripts, 1)])
+    assert all(guess.lang == "long" and guess.score > 0.9 for (guess,) in unseen.select(model.identify()).collect())
+
+
+def test_a_much_copied_language_keeps_its_place_in_the_sample(spark):
+    few = documents(spark, [(n, prose(n, 40, SYLLABLES["cc"]), "cc") for n in range(5)])
+    docs = few.selectExpr("doc_id", "explode(array_repeat(text, 20000)) AS text", "lang")
+    others = documents(spark, [(n, prose(n, 40), "aa") for n in range(200)]).select(*docs.columns)
+    assert fit_language_model(docs.union(others), max_docs=20, steps=8).languages == ["aa", "cc"]
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    network = ByteNetwork.untrained(3)
+    network.weights[:] = 0
+    guess = documents(spark, [(1, "word")]).select(LanguageModel(["aa", "bb"], network).identify()).first()[0]
+    assert tuple(guess) == ("aa", 0.333333)
+
+
+def run_twice(spark, monkeypatch, fit, job, folders):
+    """A job's rows, which must be the same for both folders, and the model behind them."""
+    models, original = [], getattr(jobs, fit)
+    monkeypatch.setattr(jobs, fit, lambda *tables: models.append(original(*tables)) or models[-1])
+    first, second = (job(spark, folder).collect() for folder in folders)
+    assert_same_bag(first, second)
+    return first, models[0]
+
+
+def language_by_loops(model, text):
+    data, network, totals = text.lower().encode(), model.network, 0
+    for start in range(0, len(data), STRIDE):
+        window, pooled = data[start : start + WINDOW].ljust(WINDOW, b"\0"), []
+        for kernel in network.kernels:
+            spots = range(WINDOW - len(kernel) + 1)
+            responses = [sum(kernel[n, window[spot + n]] for n in range(len(kernel))) for spot in spots]
+            pooled += list(np.max(responses, axis=0).clip(0))
+        odds = np.exp(pooled @ network.weights + network.bias)
+        totals += odds / odds.sum() * min(len(data) - start, WINDOW)
+    return model.languages[totals[1:].argmax()], pytest.approx(totals[1:].max() / totals.sum(), abs=1e-5)
+
+
+def test_held_out_languages_are_predicted_without_their_labels(spark, data_dir, tmp_path, monkeypatch):
+    wrong = "if(crc32(string(doc_id)) % 4 = 2, 'wrong', lang) AS lang"
+    relabelled = table_folder(tmp_path, documents=jobs.read_table(spark, data_dir).selectExpr("doc_id", "text", wrong))
+    folders = [data_dir, relabelled]
+    predictions, model = run_twice(spark, monkeypatch, "fit_language_model", jobs.language_predictions, folders)
+
+    truth, texts = dict(stored_rows(data_dir, columns=["doc_id", "lang"])), dict(stored_rows(data_dir))
     assert {row.doc_id: row.held_out for row in predictions} == {n: zlib.crc32(b"%d" % n) % 4 == 2 for n in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in predictions if row.held_out]) > 0.97
+    for row in predictions[:40]:
+        assert (row.lang_pred, row.score) == language_by_loops(model, texts[row.doc_id])
 
 
 def test_pairs_of_terms_are_learned_where_additive_weights_fail(spark):
@@ -156,11 +212,62 @@ def test_without_labels_nothing_is_toxic(spark):
     assert documents(spark, []).select(model.score()).collect() == []
 
 
-def test_held_out_toxic_documents_score_above_clean_ones(spark, data_dir):
-    truth = dict(stored_rows(data_dir, "labels", ["doc_id", "toxic"]))
-    scored = jobs.toxicity_scores(spark, data_dir).collect()
+def test_many_thousand_telling_terms_are_all_learned(spark):
+    chance = random.Random(0)
+    words = ["".join(chance.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(12_000)]
+    rows = [(n, f"{prose(n, 3)} {words[n % 12_000]}") for n in range(36_000)]
+    labels = small_frame(spark, [(n, n % 2) for n, _ in rows], "doc_id bigint, toxic int")
+    model = fit_toxicity_model(documents(spark, rows), labels)
+    unseen = documents(spark, [(n, f"{word} {prose(-n, 3)}") for n, word in enumerate(words)])
+    assert np.mean([(score >= 0.5) == n % 2 for n, score in unseen.select("doc_id", model.score()).collect()]) > 0.95
+
+
+def test_an_insult_at_the_end_of_long_training_texts_is_learned(spark):
+    rows = [(n, prose(n, 1500) + " zot" * (n % 4 == 0)) for n in range(120)]
+    labels = small_frame(spark, [(n, int(n % 4 == 0)) for n in range(120)], "doc_id bigint, toxic int")
+    model = fit_toxicity_model(documents(spark, rows), labels, steps=200)
+    unseen = documents(spark, [(0, prose(-1, 200)), (1, f"zot {prose(-1, 200)}")])
+    scores = dict(unseen.select("doc_id", model.score()).collect())
+    assert scores[0] < 0.5 < scores[1]
+
+
+def test_a_score_of_exactly_one_half_counts_as_toxic(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "fit_toxicity_model", lambda *_: ToxicityModel(FactorizationMachine.linear(0, np.zeros(1))))
+    assert jobs.toxicity_scores(spark, data_dir).select("score", "predicted").distinct().collect() == [(0.5, 1)]
+
+
+def toxicity_by_loops(machine, text):
+    def scramble(value):
+        value = value * 0x9E3779B97F4A7C15 % 2**64
+        return (value ^ value >> 31) * 0x9E3779B97F4A7C15 % 2**64
+
+    def feature(term, whole):
+        return scramble(whole + sum(scramble(n << 21 | ord(letter)) for n, letter in enumerate(term))) >> 64 - FEATURE_BITS
+
+    words, logits = re.findall(r"[^\W_]+", text.lower()), []
+    for first in range(0, max(len(words) - PASSAGE_WORDS // 2, 1), PASSAGE_WORDS // 2):
+        passage = set(words[first : first + PASSAGE_WORDS])
+        stems = {word[:size] for word, size in itertools.product(passage, range(3, 8)) if size <= len(word)}
+        features = np.array([*{feature(word, 1) for word in passage} | {feature(stem, 0) for stem in stems}], int)
+        factors = machine.factors[:, features % machine.factors.shape[1]]
+        pairs = np.triu(factors.T @ factors, 1).sum() / max(len(features), 1) ** 0.5
+        logits.append(machine.bias + machine.weights[features].sum() + pairs)
+    return pytest.approx(1 / (1 + np.exp(-max(logits))), abs=1e-4)
+
+
+def test_held_out_toxic_documents_score_above_clean_ones_without_their_labels(spark, data_dir, tmp_path, monkeypatch):
+    flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
+    docs, labels = (jobs.read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    folders = [data_dir, table_folder(tmp_path, documents=docs.repartition(3), labels=labels.selectExpr("doc_id", flipped))]
+    scored, model = run_twice(spark, monkeypatch, "fit_toxicity_model", jobs.toxicity_scores, folders)
+
+    truth, texts = dict(stored_rows(data_dir, "labels", ["doc_id", "toxic"])), dict(stored_rows(data_dir))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
     held_out = [row for row in scored if row.held_out and row.doc_id in truth]
     clean, toxic = (np.array([row.score for row in held_out if truth[row.doc_id] == label]) for label in (0, 1))
     assert (toxic[:, None] > clean).mean() > 0.85
     assert np.mean([row.predicted == truth[row.doc_id] for row in held_out]) > 0.92
+    assert all(row.score == toxicity_by_loops(model.machine, texts[row.doc_id]) for row in held_out)
+
+    harmless = [texts[row.doc_id] for row in scored if truth.get(row.doc_id) == 0 and not row.predicted]
+    assert len(harmless) > 300 and documents(spark, [(1, " ".join(harmless))]).select(model.score()).first()[0] < 0.5
