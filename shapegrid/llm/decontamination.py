@@ -2,52 +2,50 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.functions.arrow import fields
-from shapegrid.llm.batches import each
-from shapegrid.llm.corpus import row_key, stage, whole_text, with_row_key
+from shapegrid.llm.batches import blocks, each
+from shapegrid.llm.corpus import KEY_BYTES, KEY_TYPE, join_evenly, row_key, stage, whole_text, with_row_key
 from shapegrid.llm.edit_search import PieceIndex, normalize
-from shapegrid.runtime import Limits, broadcast_if_small
+from shapegrid.llm.piece_hashes import item_keys, text_keys
+from shapegrid.operators.membership import BloomFilter, split_by_keys, without_keys
+from shapegrid.runtime import Limits, release
 
 ERROR_RATE = 0.1
-MIN_CHARS = 16
 
-# The index of a block of items is about this many times as large as their text.
+# The index of some items is about this many times as large as their text.
 _INDEX_GROWTH = 32
+# The hashes of this much text fit a processor's cache.
+_HASHED_BYTES = 1 << 16
 
 
-def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, min_chars: int = MIN_CHARS
-) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """``key, item_id, distance`` for each document, by its row key, and each item that it holds.
 
     ``benchmark`` has ``item_id`` and ``text``. A document holds an item if some part of it is within
     ``floor(error_rate * length)`` character edits of the item, ignoring case and the kind of white
-    space. No such match is missed. Null items and those under ``min_chars`` characters, which any
-    text might hold by chance, match nothing.
+    space. No such match is missed, however short the item; only null and blank items match nothing.
 
-    The documents are never shuffled. The benchmark is broadcast in blocks within the broadcast
-    budget, and the documents are scanned once for each block.
+    A benchmark whose index fits the broadcast budget visits the documents in one scan. A larger one,
+    of any size, takes two scans and a join on the hashes of its pieces.
     """
-    if not 0 <= error_rate < 1 or min_chars < 1:
-        raise ValueError("error_rate must be at least 0 and below 1, and min_chars at least 1")
+    if not 0 <= error_rate < 1:
+        raise ValueError("error_rate must be at least 0 and below 1")
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    blocks = math.ceil(size * _INDEX_GROWTH / Limits.of(docs.sparkSession).broadcast_bytes)
+    size = _INDEX_GROWTH * (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0)
     rows = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    scans = (_scan(rows, items.where(in_block == block), error_rate, min_chars) for block in range(blocks))
-    return reduce(DataFrame.union, scans)
+    budget = Limits.of(docs.sparkSession).broadcast_bytes
+    if size <= budget:
+        return stage(_scan(rows, items, error_rate))
+    return stage(_join(rows, items, error_rate, parts=size // max(budget, 1) + 1))
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **matching: float) -> DataFrame:
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """``doc_id, contaminated, matches`` for every row; a match is ``distance, item_id``, closest first.
 
     Null and empty texts are clean, and long ones are searched whole. Repeated rows and null ids each
@@ -55,7 +53,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **matching: float)
     benchmark flags nothing, and no documents give no rows.
     """
     matches = F.sort_array(F.collect_set(F.struct("distance", "item_id"))).alias("matches")
-    found = benchmark_matches(docs, benchmark, **matching).groupBy("key").agg(matches)
+    found = benchmark_matches(docs, benchmark, error_rate).groupBy("key").agg(matches)
     return (
         docs.select(row_key().alias("key"))
         .join(stage(found), "key", "left")
@@ -67,27 +65,85 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **matching: float)
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **matching: float) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """The rows that :func:`flag_contaminated` finds clean, with all their columns."""
-    quoting = benchmark_matches(docs, benchmark, **matching).select("key").distinct()
-    return with_row_key(docs).join(broadcast_if_small(quoting, row_bytes=256), "key", "left_anti").select("row.*")
+    quoting = benchmark_matches(docs, benchmark, error_rate).select("key").distinct()
+    return without_keys(with_row_key(docs), quoting, KEY_BYTES).select("row.*")
 
 
-def _scan(rows: DataFrame, items: DataFrame, error_rate: float, min_chars: int) -> DataFrame:
-    """The matches of one block of items, written out so that its index can be dropped."""
-    block = items.toArrow()
-    normalized = [normalize(text) for text in block["text"].to_pylist()]
-    usable = [number for number, text in enumerate(normalized) if len(text) >= min_chars]
-    item_ids = block["item_id"].combine_chunks().take(pa.array(usable, pa.int32()))
-    index = PieceIndex([normalized[number] for number in usable], error_rate)
+def _scan(rows: DataFrame, items: DataFrame, error_rate: float) -> DataFrame:
+    """Search every document with one index of all items."""
+    held = items.toArrow()
+    item_ids, index = held["item_id"].combine_chunks(), PieceIndex(_normalized(held["text"]), error_rate)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = (index.search(normalize(text)) for text in each(batch["text"]))
-            if hits := [(row, *match) for row, matches in enumerate(found) for match in matches]:
-                row, number, distance = (pa.array(values, pa.int32()) for values in zip(*hits, strict=True))
-                columns = [batch["key"].take(row), item_ids.take(number), distance]
-                yield pa.record_batch(columns, names=["key", "item_id", "distance"])
+            hits = [(row, *match) for row, matches in enumerate(found) for match in matches]
+            yield from _as_matches(hits, batch["key"], item_ids)
 
-    schema = ", ".join([*fields(rows, ["key"]), *fields(items, ["item_id"]), "distance int"])
-    return stage(rows.mapInArrow(search, schema))
+    return rows.mapInArrow(search, _match_schema(items))
+
+
+def _join(rows: DataFrame, items: DataFrame, error_rate: float, parts: int) -> DataFrame:
+    """Search each suspect document with an index of only the items that it shares a key with.
+
+    Those are handed over in up to ``parts`` lists, so none is larger than a broadcast would be.
+    """
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            (item_ids, texts), first, hits = block["items"].flatten().flatten(), 0, []
+            for row, (text, count) in enumerate(zip(each(block["text"]), block["items"].value_lengths().to_pylist())):
+                index = PieceIndex(_normalized(texts[first : first + count]), error_rate)
+                hits += [(row, first + number, distance) for number, distance in index.search(normalize(text))]
+                first += count
+            yield from _as_matches(hits, block["key"], item_ids)
+
+    items = stage(items.withColumn("item", F.monotonically_increasing_id()))
+    suspects = _sharing_a_key(rows, items, error_rate)
+    named = join_evenly(suspects, items, ["item"], spread_by="key")
+    lists = named.groupBy("key", F.pmod(F.xxhash64("item"), F.lit(parts))).agg(
+        F.collect_list(F.struct("item_id", "text")).alias("items")
+    )
+    suspected, _ = split_by_keys(rows, suspects.select("key").distinct(), KEY_BYTES)
+    return suspected.distinct().join(lists.select("key", "items"), "key").mapInArrow(verify, _match_schema(items))
+
+
+def _sharing_a_key(rows: DataFrame, items: DataFrame, error_rate: float) -> DataFrame:
+    """``key, item`` for the exact piece hits. Only hashes that pass a Bloom filter of the items' leave the scan."""
+
+    def list_item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text", _HASHED_BYTES):
+            for keys in item_keys(_normalized(block["text"]), error_rate):
+                yield keys.set_column(0, "item", block["item"].take(keys["number"]))
+
+    def list_text_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text", _HASHED_BYTES):
+            row, hashed = text_keys(_normalized(block["text"]), widths, wanted.value)
+            yield pa.record_batch({"key": block["key"].take(row), "hashed": hashed})
+
+    keys = stage(items.mapInArrow(list_item_keys, "item bigint, width bigint, piece bigint, hashed bigint"))
+    count, widths = keys.agg(F.count("*"), F.collect_set("width")).first()
+    entries = keys.selectExpr("explode(array(piece, ~hashed)) AS entry")
+    wanted = rows.sparkSession.sparkContext.broadcast(BloomFilter.of(entries, "entry", 2 * count).for_tasks())
+    hits = stage(rows.mapInArrow(list_text_keys, f"key {KEY_TYPE}, hashed bigint"))
+    shared = join_evenly(hits, keys.select("hashed", "item").distinct(), ["hashed"], spread_by="key")
+    suspects = stage(shared.select("key", "item").distinct())
+    release(keys, hits)
+    return suspects
+
+
+def _normalized(column: pa.Array | pa.ChunkedArray) -> list[str]:
+    return [normalize(text) for text in column.to_pylist()]
+
+
+def _as_matches(hits: list[tuple[int, int, int]], keys: pa.Array, item_ids: pa.Array) -> Iterator[pa.RecordBatch]:
+    """A batch for the hits, if any, each given by the position of its key, that of its item, and its distance."""
+    if hits:
+        row, number, distance = (pa.array(values, pa.int32()) for values in zip(*hits, strict=True))
+        yield pa.record_batch({"key": keys.take(row), "item_id": item_ids.take(number), "distance": distance})
+
+
+def _match_schema(items: DataFrame) -> str:
+    return ", ".join([f"key {KEY_TYPE}", *fields(items, ["item_id"]), "distance int"])
