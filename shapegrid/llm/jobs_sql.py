@@ -1,6 +1,6 @@
 """DuckDB SQL that states the results of the text jobs that SQL can state."""
 
-from shapegrid.llm.line_dedup import BOILERPLATE_RATIO, MIN_PAGES
+from shapegrid.llm.line_dedup import BOILERPLATE_RATIO
 
 EXACT_COPIES = """
 SELECT doc_id,
@@ -13,24 +13,25 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
 BOILERPLATE_REMOVAL = f"""
-WITH numbered AS MATERIALIZED (
-    SELECT doc_id, source, text, row_number() OVER () AS page, count(*) OVER (PARTITION BY source) AS site_pages
-    FROM documents
+WITH pages AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS page, count(*) OVER (PARTITION BY site) AS site_pages
+    FROM (SELECT DISTINCT source AS site, coalesce(text, '') AS content FROM documents)
 ), lines AS (
-    SELECT page, source, site_pages, line, number, trim(line, ' ' || chr(9) || chr(13)) AS trimmed
+    SELECT page, site, site_pages, line, number, trim(line, ' ' || chr(9) || chr(13)) AS trimmed
     FROM (
         SELECT *, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
-        FROM (SELECT page, source, site_pages, string_split(text, chr(10)) AS parts FROM numbered)
+        FROM (SELECT page, site, site_pages, string_split(content, chr(10)) AS parts FROM pages)
     )
 ), judged AS (
-    SELECT *, trimmed != '' AND pages >= {MIN_PAGES} AND pages / site_pages > {BOILERPLATE_RATIO} AS dropped
-    FROM (SELECT *, count(DISTINCT page) OVER (PARTITION BY source, trimmed) AS pages FROM lines)
+    SELECT *, trimmed != '' AND repeats / site_pages > {BOILERPLATE_RATIO} AS dropped
+    FROM (SELECT *, count(DISTINCT page) OVER (PARTITION BY site, trimmed) - 1 AS repeats FROM lines)
 ), rebuilt AS (
     SELECT page,
            count(*) FILTER (dropped) AS n_dropped,
-           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), '') AS text
+           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), '') AS stripped
     FROM judged GROUP BY page
 )
-SELECT doc_id, source, coalesce(n_dropped, 0) AS n_dropped, rebuilt.text
-FROM numbered LEFT JOIN rebuilt USING (page)
+SELECT doc_id, source, n_dropped, if(text IS NULL, NULL, stripped) AS text
+FROM documents JOIN pages ON source IS NOT DISTINCT FROM site AND coalesce(text, '') = content
+JOIN rebuilt USING (page)
 """

@@ -5,71 +5,94 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.llm.corpus import look_up, row_key, stage, with_row_key
+from shapegrid.llm.corpus import look_up, row_key, stage, text_checksum
+from shapegrid.operators.skew import join_skewed
+from shapegrid.runtime import Limits, release
 
 BOILERPLATE_RATIO = 0.01
-MIN_PAGES = 3
+
+# What a site and each of its boilerplate lines take in a broadcast.
+_SITE_BYTES, _LINE_BYTES = 160, 16
 
 
 def strip_boilerplate(
     docs: DataFrame,
     host: Column | str = "source",
     ratio: float = BOILERPLATE_RATIO,
-    min_pages: int = MIN_PAGES,
+    keep_first: bool = False,
     dropped_as: str | None = None,
 ) -> DataFrame:
     """Every row of ``docs``, with the boilerplate lines of its host taken out of ``text``.
 
-    A line is boilerplate if the pages of a host that contain it, divided by all pages of that host,
-    exceed ``ratio``. It must also be on ``min_pages`` pages, or a small site would lose every line.
-    Lines are compared without the white space around them, and blank lines stay. ``host`` may be
-    an expression such as ``try_parse_url(url, 'HOST')``. If ``dropped_as`` is given, a column of
-    that name lists the numbers of the dropped lines, from 0.
+    A line is boilerplate if the pages of a host that repeat it, which are all that contain it but
+    one, divided by all pages of that host, exceed ``ratio``. That one rule holds for hosts of every
+    size. Lines are compared without the white space around them, and blank lines stay. ``host`` may
+    be an expression such as ``try_parse_url(url, 'HOST')``. With ``keep_first``, a line stays on the
+    page with the smallest id that has it, so that no text vanishes from the corpus. If ``dropped_as``
+    is given, a column of that name lists the numbers of the dropped lines, from 0.
 
-    Only hashes of lines are shuffled by host, after partial counting. The texts are joined with
-    their verdicts by row, so a host of any size spreads over all tasks.
+    Only hashes of lines are shuffled, after partial counting. A host has at most ``1 / ratio``
+    average pages' worth of boilerplate, whatever its size. While that of all hosts fits the broadcast
+    budget, lines are stripped inside the scan; beyond it, pages meet their host's in a salted join.
 
     No row is dropped: a page of nothing but boilerplate becomes empty, and null and empty texts stay
-    as they are, though they count as pages. Pages with a null host form one site. A repeated row is
-    another page, and a line repeated within a page counts once. A line exactly at the ratio stays.
-    Null ids, long texts and other columns pass through, and an empty table gives no rows.
+    as they are. Equal texts of one host, repeated rows included, are one page and share its result.
+    Pages with a null host form one site, and a line repeated within a page counts once. A line exactly
+    at the ratio stays. Null ids come last, long texts and other columns pass through, and an empty
+    table gives no rows.
     """
-    host = F.col(host) if isinstance(host, str) else host
-    pages = docs.select(row_key(host).alias("key"), F.xxhash64(host).alias("site"), _line_hashes().alias("lines"))
-    boilerplate = stage(_boilerplate(pages, ratio, min_pages))
-
-    lines = pages.select("key", "site", F.posexplode_outer("lines").alias("number", "line"))
-    hits = look_up(lines, boilerplate, ["site", "line"], spread_by="key")
-    verdicts = hits.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("dropped"))
-
-    judged = with_row_key(docs, host).join(verdicts, "key", "left")
-    judged = judged.withColumn("lines", _lines(F.when(F.col("dropped").isNotNull(), F.col("row.text"))))
-    numbers = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")
-    kept = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
+    site = F.xxhash64(F.col(host) if isinstance(host, str) else host).alias("site")
+    sites = _boilerplate_by_site(docs, site, ratio, keep_first)
+    rows = docs.select(site, text_checksum(), F.struct("*").alias("row"))
+    size = sites.agg(F.sum(_SITE_BYTES + _LINE_BYTES * F.size("known").cast("long"))).first()[0] or 0
+    if size <= Limits.of(docs.sparkSession).broadcast_bytes:
+        joined = rows.join(F.broadcast(sites), "site", "left")
+    else:
+        joined = join_skewed(rows, sites, ["site"], "row.doc_id, checksum", "left")
+
+    split = joined.withColumn("lines", F.split(F.when(F.col("known").isNotNull(), F.col("row.text")), "\n"))
+    judged = split.withColumn("goes", F.transform(_hashes(F.col("lines")), _is_dropped))
+    kept = F.array_join(F.zip_with("lines", "goes", lambda line, goes: F.when(~goes, line)), "\n")
     row = F.col("row").withField("text", F.coalesce(kept, "row.text"))
     if dropped_as:
-        row = row.withField(dropped_as, F.coalesce("dropped", F.array()))
+        numbers = F.array_compact(F.transform("goes", lambda goes, number: F.when(goes, number)))
+        row = row.withField(dropped_as, F.coalesce(numbers, F.array()))
     return judged.select(F.inline(F.array(row)))
 
 
-def _boilerplate(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """``site, line`` for the lines that exceed the ratio."""
+def _boilerplate_by_site(docs: DataFrame, site: Column, ratio: float, keep_first: bool) -> DataFrame:
+    """Per ``site``: the ascending hashes ``known``, the text that ``keeps`` each, and the ``strides`` to search them."""
+    lines = F.array_distinct(F.array_compact(_hashes(F.split("text", "\n")))).alias("lines")
+    copies = docs.select(site, row_key().alias("key"), lines).groupBy("site", "key.checksum")
+    pages = stage(copies.agg(F.min("key").alias("key"), F.first("lines").alias("lines")))
+
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
+    keeper = F.min("key")["checksum"] if keep_first else F.lit(None).cast("long")
     repeated = (
-        pages.select("site", F.explode_outer(F.array_distinct("lines")).alias("line"))
+        pages.select("site", "key", F.explode("lines").alias("line"))
         .groupBy("site", "line")
-        .agg(F.count("line").alias("pages"))
-        .where(F.col("pages") >= min_pages)
+        .agg((F.count("*") - 1).alias("repeats"), keeper.alias("keeper"))
+        .where("repeats > 0")
     )
-    shares = look_up(repeated, totals, ["site"], spread_by="line")
-    return shares.where(F.col("pages") / F.col("site_pages") > ratio).select("site", "line")
+    boilerplate = look_up(repeated, totals, ["site"], spread_by="line").where(F.expr("repeats / site_pages") > ratio)
+    listed = boilerplate.groupBy("site").agg(F.sort_array(F.collect_list(F.struct("line", "keeper"))).alias("found"))
+    strides = "transform(sequence(int(log2(size(found))), 0), power -> shiftleft(1, power)) AS strides"
+    sites = stage(listed.selectExpr("site", "found.line AS known", "found.keeper AS keeps", strides))
+    release(pages)
+    return sites
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
+def _hashes(lines: Column) -> Column:
+    """The hash of each trimmed line, or null for a blank one."""
+    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r")))
+    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
-def _line_hashes() -> Column:
-    """The hash of each trimmed line of ``text``, or null for a blank one."""
-    trimmed = F.transform(_lines(F.col("text")), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+def _is_dropped(line: Column) -> Column:
+    """Whether a binary search finds the hash among its site's, and this page is not the one that keeps it."""
+    return F.aggregate(
+        "strides",
+        F.lit(0),
+        lambda low, stride: F.when(F.get("known", low + stride) <= line, low + stride).otherwise(low),
+        lambda low: F.get("known", low).eqNullSafe(line) & ~F.get("keeps", low).eqNullSafe(F.col("checksum")),
+    )

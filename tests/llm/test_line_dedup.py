@@ -1,48 +1,95 @@
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
+import pytest
 from pyspark.sql import functions as F
 
 from shapegrid.llm import jobs, jobs_sql
-from shapegrid.llm.line_dedup import strip_boilerplate
-from tests.llm.corpora import CLASHING, assert_same_bag, documents, odd_rows
+from shapegrid.llm.line_dedup import BOILERPLATE_RATIO, strip_boilerplate
+from tests.llm.corpora import CLASHING, assert_same_bag, documents, odd_rows, stored_rows
+from tests.plans import fixed_plans, operators
 from tests.sql_check import assert_same_rows, run_sql
 
 
+def by_counting_pages(rows, ratio, keep_first=False):
+    pages, holders = defaultdict(dict), defaultdict(list)
+    for _, text, _, host in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
+        pages[host].setdefault(text or "")
+    for host, texts in pages.items():
+        for text in texts:
+            for line in {line.strip(" \t\r") for line in text.split("\n")} - {""}:
+                holders[host, line].append(text)
+
+    def stays(line, text, host):
+        found = holders[host, line.strip(" \t\r")]
+        return (len(found) - 1) / len(pages[host]) <= ratio or (keep_first and found[0] == text)
+
+    return [
+        (doc_id, text and "\n".join(line for line in text.split("\n") if stays(line, text, host)))
+        for doc_id, text, _, host in rows
+    ]
+
+
 def test_a_line_is_judged_against_the_pages_of_its_own_host(spark):
     small = [(n, f"menu\nsmall {n}\n\n  menu \r" if n < 3 else f"small {n}", None, "small") for n in range(4)]
-    at_ratio = [(10 + n, f"menu\nlarge {n}" if n < 3 else None, None, "large") for n in range(6)]
-    too_few = [(20, "menu\nmenu\nmenu", None, "tiny"), (21, "menu", None, "tiny")]
-    docs = documents(spark, small + at_ratio + too_few)
-    stripped = strip_boilerplate(docs, ratio=0.5, dropped_as="gone")
+    at_ratio = [(10 + n, f"menu\nlarge {n}" if n < 3 else f"large {n}", None, "large") for n in range(5)]
+    alone = [(20, "menu\nmenu\nmenu", None, "alone")]
+    pair = [(30, "menu\none", None, "pair"), (31, "menu\ntwo", None, "pair")]
+    docs = documents(spark, small + at_ratio + alone + pair)
+    stripped = strip_boilerplate(docs, ratio=0.4, dropped_as="gone")
     assert stripped.columns == [*docs.columns, "gone"]
 
     found = {row.doc_id: row for row in stripped.collect()}
     assert [(found[n].text, found[n].gone) for n in (0, 3)] == [("small 0\n", [0, 3]), ("small 3", [])]
-    assert all(found[doc_id].text == text for doc_id, text, *_ in at_ratio + too_few)
+    assert all(found[doc_id].text == text for doc_id, text, *_ in at_ratio + alone)
+    assert (found[30].text, found[31].text) == ("one", "two")
     assert [found[0][name] for name in CLASHING] == CLASHING
 
 
 def test_the_host_can_come_from_a_url(spark):
-    rows = [(n, f"footer\npage {n}", None, f"https://{'a' if n < 3 else 'b'}.example/{n}") for n in range(5)]
+    rows = [(n, f"footer\npage {n}", None, f"https://{host}.example/{n}") for n, host in enumerate("aaabc")]
     stripped = strip_boilerplate(documents(spark, rows), F.try_parse_url("source", F.lit("HOST")))
     assert [row.doc_id for row in stripped.orderBy("doc_id").collect() if "footer" in row.text] == [3, 4]
 
 
-def test_odd_rows_pass_through_and_a_hot_host_is_salted(cramped):
+def test_odd_rows_and_copies_pass_through_and_a_hot_host_is_salted(cramped):
     hot = [(n, f"banner {n % 4}\nbody {n}", None, "hot") for n in range(200)]
-    others = [(300 + n, "only boilerplate", None, f"site {n % 3}") for n in range(9)]
-    stripped = strip_boilerplate(documents(cramped, hot + others + odd_rows()), ratio=0.2, min_pages=3)
-    repeated_thrice = odd_rows()[5][1]
+    bare = [(300 + n, "only boilerplate" + " " * n, None, f"site {n % 3}") for n in range(9)]
+    copies = [(400 + n, "a text\nwith copies", None, "mirror") for n in range(9)]
+    stripped = strip_boilerplate(documents(cramped, hot + bare + copies + odd_rows()), ratio=0.2)
     expected = [(n, f"body {n}") for n in range(200)] + [(300 + n, "") for n in range(9)]
-    expected += [(doc_id, "" if text == repeated_thrice else text) for doc_id, text in odd_rows()]
-    assert_same_bag(stripped.select("doc_id", "text").collect(), expected)
+    assert_same_bag(stripped.select("doc_id", "text").collect(), expected + [row[:2] for row in copies] + odd_rows())
+
+
+@pytest.mark.parametrize(("session", "keep_first"), [("spark", False), ("spark", True), ("cramped", True)])
+def test_hosts_of_every_size_equal_counting_pages(request, session, keep_first):
+    chance = random.Random(0)
+
+    def page():
+        return "\n".join(f"line {int(chance.paretovariate(0.4))}{chance.choice(['', ' ', chr(10)])}" for _ in range(4))
+
+    rows = [(n, page(), None, f"host {int(chance.paretovariate(0.7))}") for n in range(600)]
+    rows += [(1000 + n, *row[1:]) for n, row in enumerate(rows[:50])] + [(2000, None, None, "host 1")]
+    stripped = strip_boilerplate(documents(request.getfixturevalue(session), rows), ratio=0.05, keep_first=keep_first)
+    assert_same_bag(stripped.select("doc_id", "text").collect(), by_counting_pages(rows, 0.05, keep_first))
+
+
+def test_long_pages_of_boilerplate_are_stripped_inside_the_scan(spark):
+    shared = "\n".join(f"line {n}" for n in range(60_000))
+    stripped = strip_boilerplate(documents(fixed_plans(spark), [(n, f"{shared}\npage {n}") for n in range(2)]))
+    assert sorted(row.text for row in stripped.collect()) == ["page 0", "page 1"]
+    assert "Exchange" not in [node.nodeName() for node in operators(stripped)]
 
 
 def test_an_empty_table_gives_no_rows(spark):
     assert strip_boilerplate(documents(spark, [])).collect() == []
 
 
-def test_the_job_matches_its_sql(spark, data_dir):
+def test_the_job_matches_its_sql_and_counting_pages(spark, data_dir):
     result = jobs.boilerplate_removal(spark, data_dir).toArrow()
     assert any(result["n_dropped"].to_pylist())
     assert_same_rows(result, run_sql(jobs_sql.BOILERPLATE_REMOVAL, data_dir))
+    expected = by_counting_pages(stored_rows(data_dir, columns=["doc_id", "text", "lang", "source"]), BOILERPLATE_RATIO)
+    assert_same_bag(zip(result["doc_id"].to_pylist(), result["text"].to_pylist(), strict=True), expected)
