@@ -11,11 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shapegrid.llm.corpus import join_evenly, spans_by_document, stage, texts
-from shapegrid.runtime import release
-
-# How many characters on each side of a mention are searched for its neighbouring words.
-_CONTEXT_CHARS = 48
+from shapegrid.llm.bootstrapping import discover
+from shapegrid.llm.corpus import look_up, row_key, spans_by_document, stage, texts
 
 
 def _digits(value: Column) -> Column:
@@ -53,122 +50,68 @@ RULES = {
     "ip": Rule(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "0-9", _is_address),
     "card": Rule(r"[0-9](?:[\x20-]?[0-9])++", "0-9", _is_card),
     "phone": Rule(r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda value: F.length(_digits(value)).between(9, 15)),
-    # What might be an identifier: a token with a digit, an underscore or an at sign. Only its context can tell.
-    "context": Rule(
-        r"(?<![\p{L}\w@./+-])(?=[\p{L}./+-]*+[0-9_@])"
-        r"\+?[\p{L}\w@]++(?:(?:[./+-]|(?<=[0-9])\x20(?=[0-9]))[\p{L}\w@]++)*+",
-        "0-9_@",
-        lambda value: F.length(value) >= 5,
-    ),
 }
-SEED_KINDS = ("email", "ip", "card", "phone")
+SEED_KINDS = tuple(RULES)
 
 
-def find_personal_data(docs: DataFrame, min_confidence: float = 0.8, generations: int = 4) -> DataFrame:
+def find_personal_data(docs: DataFrame, min_confidence: float = 0.8, min_share: float = 0.05) -> DataFrame:
     """``doc_id, spans`` for every row; a span is ``kind, start, end, confidence``.
 
     Email and IP addresses, card and phone numbers are found by rule, with confidence 1. They seed
-    :func:`discover`, and every mention of an identifier that it discovers is a span of the kind
-    ``context``. Spans count code points, exclude their end, and are ordered by start and then as in
-    ``RULES``. The texts are read once; all later steps work on mentions alone.
+    :func:`~shapegrid.llm.bootstrapping.discover`, whose finds are spans of the kind ``context``. Spans
+    count code points, exclude their end, and are ordered by start and then as in ``RULES``.
 
     Null and empty texts have no spans, and long ones are scanned whole. Repeated rows each get their
     spans but lend a pattern no more weight. Null ids pass through, other columns are ignored, and an
     empty table gives no rows.
     """
-    scanned = stage(_scan(texts(docs)))
-    mentions = stage(_locate(scanned))
-    discovered = discover(mentions, min_confidence, generations)
-
-    seeds = mentions.where("is_seed").withColumn("confidence", F.lit(1.0))
-    others = join_evenly(mentions.where("NOT is_seed"), discovered, ["instance"], spread_by="row")
-    return spans_by_document(scanned, seeds.unionByName(others), "confidence")
-
-
-def discover(mentions: DataFrame, min_confidence: float, generations: int) -> DataFrame:
-    """``instance, confidence`` for the unseen identifiers that trusted patterns point to.
-
-    ``mentions`` has ``instance, is_seed, patterns``, which make a graph of patterns and distinct
-    instances. A pattern's confidence is the summed confidence of its instances over their number
-    plus one, so a pattern seen a few times proves little. Patterns that reach ``min_confidence``
-    vouch independently for all their instances, which in the next generation vouch for further
-    patterns. That ends when nothing is added, or after ``generations`` steps away from the seeds.
-    """
-    links = mentions.select("instance", "is_seed", F.explode("patterns").alias("pattern"))
-    edges = stage(links.groupBy("pattern", "instance").agg(F.max("is_seed").alias("is_seed")))
-    discovered, count = edges.select("instance", F.lit(0.0).alias("confidence")).limit(0), 0
-    for _ in range(generations):
-        trust = F.when(F.col("is_seed"), 1.0).otherwise(F.col("confidence"))
-        patterns = (
-            join_evenly(edges, discovered, ["instance"], spread_by="pattern", how="left")
-            .groupBy("pattern")
-            .agg(F.round(F.sum(trust) / (F.count("*") + 1), 6).alias("confidence"))
-            .where(F.col("confidence") >= min_confidence)
-        )
-        vouched = join_evenly(edges.where("NOT is_seed"), patterns, ["pattern"], spread_by="instance")
-        belief = F.round(1 - F.product(1 - F.col("confidence")), 6).alias("confidence")
-        earlier, discovered = discovered, stage(vouched.groupBy("instance").agg(belief))
-        release(earlier)
-        if count == (count := discovered.count()):
-            break
-    return discovered
+    if not 0 < min_confidence <= 1:
+        raise ValueError("min_confidence must be above 0 and at most 1")
+    rows = texts(docs, row_key().alias("key"))
+    scanned = stage(_scan(rows))
+    seeds = stage(_locate(scanned))
+    spans = seeds.drop("instance").withColumn("confidence", F.lit(1.0))
+    if (discovered := discover(rows.drop("doc_id"), seeds, min_confidence, min_share)) is not None:
+        per_row = look_up(scanned.select("key", "row"), stage(discovered), ["key"], spread_by="row")
+        spans = spans.unionByName(per_row.withColumns({"rule": F.lit(len(RULES)), "kind": F.lit("context")}))
+    return spans_by_document(scanned, spans, "confidence")
 
 
 def _scan(rows: DataFrame) -> DataFrame:
-    """``row, doc_id, matches``: every match of every rule, with the text between it and its neighbours."""
-    marks = F.array_join(F.regexp_extract_all("text", F.lit("[0-9_@+]+"), 0), "")
+    """``row, key, doc_id, matches``: every match of every rule, with the length of the text skipped before it."""
+    marks = F.array_join(F.regexp_extract_all("text", F.lit("[0-9@+]+"), 0), "")
     rows = rows.withColumn("marks", marks)
     for kind, rule in RULES.items():
         text = F.when(F.col("marks").rlike(f"[{rule.needs}]"), F.col("text")).otherwise("")
         rows = rows.withColumn(kind, F.regexp_extract_all(text, F.lit(rule.pattern), 0))
         rows = rows.withColumn(f"{kind}_gaps", F.when(F.size(kind) > 0, F.split("text", rule.pattern)))
     matches = F.concat(*(_describe(number, kind) for number, kind in enumerate(RULES)))
-    return rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", matches.alias("matches"))
+    return rows.select(F.monotonically_increasing_id().alias("row"), "key", "doc_id", matches.alias("matches"))
 
 
 def _describe(number: int, kind: str) -> Column:
-    gaps = F.col(f"{kind}_gaps")
-    return F.transform(
+    gaps = F.slice(F.coalesce(f"{kind}_gaps", F.array()), 1, F.size(kind))
+    return F.zip_with(
         kind,
-        lambda value, index: F.struct(
+        gaps,
+        lambda value, gap: F.struct(
             F.lit(number).alias("rule"),
             F.lit(kind).alias("kind"),
-            index.alias("index"),
-            F.length(gaps[index]).alias("skipped"),
+            F.length(gap).alias("skipped"),
             F.length(value).alias("length"),
             RULES[kind].accepts(value).alias("accepted"),
             F.xxhash64(value).alias("instance"),
-            F.right(gaps[index], F.lit(_CONTEXT_CHARS)).alias("before"),
-            F.left(gaps[index + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
         ),
     )
 
 
 def _locate(scanned: DataFrame) -> DataFrame:
-    """The accepted matches with their positions and patterns, less the tokens that overlap a seed."""
+    """The accepted matches with their positions."""
     so_far = Window.partitionBy("row", "rule").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
-    placed = (
-        scanned.select("row", F.inline("matches"))
-        .repartition("row")
+    return (
+        scanned.select("row", "key", F.posexplode("matches").alias("index", "match"))
+        .select("row", "key", "index", "match.*")
         .withColumn("end", F.sum(F.col("skipped") + F.col("length")).over(so_far).cast("int"))
         .where("accepted")
-        .withColumns({"start": F.col("end") - F.col("length"), "is_seed": F.col("kind").isin(*SEED_KINDS)})
-    )
-    is_seed, document = F.col("is_seed"), Window.partitionBy("row")
-    overlaps = (F.max(F.when(is_seed, F.col("end"))).over(document.orderBy("start")) > F.col("start")) | (
-        F.min(F.when(is_seed, F.col("start"))).over(document.orderBy(F.desc("start"))) < F.col("end")
-    )
-    return (
-        placed.withColumn("overlaps", overlaps)
-        .where("is_seed OR overlaps IS NOT TRUE")
-        .select("row", "rule", "kind", "start", "end", "is_seed", "instance", _patterns().alias("patterns"))
+        .select("row", "key", "rule", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "instance")
     )
-
-
-def _patterns() -> Column:
-    """The word before a mention, the two words before it, and the words on both sides, such as ``call _ today``."""
-    before, after = (F.trim(F.regexp_replace(F.lower(side), r"\s+", " ")) for side in ("before", "after"))
-    last_word = F.concat(F.substring_index(before, " ", -1), F.lit(" _"))
-    last_two = F.concat(F.substring_index(before, " ", -2), F.lit(" _"))
-    around = F.concat_ws(" ", last_word, F.substring_index(after, " ", 1))
-    return F.when(before != "", F.array(last_word, last_two, around))

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
+
+import pytest
 
 from shapegrid.llm import jobs
 from shapegrid.llm.personal_data import find_personal_data
@@ -47,7 +51,7 @@ def test_base_spans_match_plain_regular_expressions(cramped):
     weights = [2, 2, 2, 2, 2, 3, 2, 1, 1, 12, 3, 4, 1, 6, 1, 1, 1]
     rows = [(n, "".join(chance.choices(parts, weights, k=80))) for n in range(300)]
     rows += [*odd_rows(), rows[0], (None, rows[1][1]), (500, "a@b.c_d@e.f+g@h.i")]
-    spans = seed_spans(find_personal_data(documents(cramped, rows), generations=1))
+    spans = seed_spans(find_personal_data(documents(cramped, rows)))
     assert {span[0] for _, listed in spans for span in listed} == set(PLAIN_RULES)
     assert_same_bag(spans, [(doc_id, base_spans(text or "")) for doc_id, text in rows])
 
@@ -58,22 +62,72 @@ def test_long_runs_take_neither_quadratic_time_nor_the_stack(spark):
     assert_same_bag(seed_spans(find_personal_data(documents(spark, rows))), expected)
 
 
-def test_seeds_teach_patterns_that_discover_identifiers_over_two_generations(spark):
+def context_spans(docs, **options):
+    found = find_personal_data(docs, **options).collect()
+    return [(n, *span[1:]) for n, spans in found for span in spans if span.kind == "context"]
+
+
+def by_plain_bootstrapping(texts, min_confidence=0.8, min_share=0.05):
+    """Every token is in the graph from the start. It suits texts whose tokens lie between single spaces."""
+    mentions, slots, seeds = defaultdict(list), defaultdict(set), set()
+    for n, text in enumerate(texts):
+        seeds |= {text[start:end] for _, start, end in base_spans(text)}
+        words = [None, *text.lower().split(), None]
+        for place, token in enumerate(re.finditer(r"\S+", text), 1):
+            contexts = [(words[place - 1],), (words[place - 2], words[place - 1]), (words[place - 1], 0, words[place + 1])]
+            mentions[token[0]].append(((n, *token.span()), contexts if place > 1 else []))
+            for pattern in mentions[token[0]][-1][1]:
+                slots[pattern].add(token[0])
+
+    trust, earlier = dict.fromkeys(seeds, 1), None
+    while trust != earlier:
+        scores = {pattern: sum(trust.get(token, 0) for token in slot) / (len(slot) + 1) for pattern, slot in slots.items()}
+        trusted = {pattern: round(score, 6) for pattern, score in scores.items() if round(score, 6) >= min_confidence}
+        earlier, trust, spans = trust, dict.fromkeys(seeds, 1), []
+        for token in set().union(*map(slots.get, trusted)) - seeds:
+            belief = round(1 - math.prod(1 - score for pattern, score in trusted.items() if token in slots[pattern]), 6)
+            places = [place for place, patterns in mentions[token] if trusted.keys() & patterns]
+            if len(places) / len(mentions[token]) >= min_share:
+                trust[token], places = belief, [place for place, _ in mentions[token]]
+            spans += [(*place, belief) for place in places]
+    return spans
+
+
+def assert_same_scores(actual, expected):
+    assert {span[:3]: span[3] for span in actual} == pytest.approx({span[:3]: span[3] for span in expected}, abs=1e-5)
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_seeds_teach_patterns_that_discover_any_token_over_two_generations(request, session):
+    handles = ["maria.lopez", "ml_7", "Zoë", "q", *(f"handle_{n}" for n in range(8))]
     texts = [f"please write to person{n}@mail.example soon" for n in range(80)]
-    texts += [f"please write to handle_{n} soon" for n in range(12)]
+    texts += [f"Please write to {handle} soon" for handle in [*handles, "me"]] + ["it is me"] * 30
     # No seed follows these words; only the handles that were just discovered vouch for them.
-    texts += [f"posted by handle_{n} today" for n in range(12)] + ["posted by stranger_7 today"]
-    texts += [f"order number item_{n} shipped" for n in range(20)] + ["order number one@mail.example shipped"]
-    texts += ["ask stranger_7"]
-    docs = documents(spark, enumerate(texts))
-
-    def discovered(generations):
-        found = find_personal_data(docs, generations=generations).collect()
-        return [texts[n][span.start : span.end] for n, spans in found for span in spans if span.kind == "context"]
-
-    handles = [f"handle_{n}" for n in range(12)] * 2
-    assert sorted(discovered(1)) == sorted(handles)
-    assert sorted(discovered(4)) == sorted([*handles, "stranger_7", "stranger_7"])
+    texts += [f"posted by {handle} today" for handle in [*handles, "stranger_7"]] + ["ask stranger_7"]
+    texts += [f"order number item_{n} shipped" for n in range(20)]
+    texts += [f"order number buyer{n}@mail.example shipped" for n in range(9)]
+
+    spans = context_spans(documents(request.getfixturevalue(session), enumerate(texts)))
+    assert sorted(texts[n][start:end] for n, start, end, _ in spans) == sorted([*handles, "stranger_7"] * 2 + ["me"])
+    assert_same_scores(spans, by_plain_bootstrapping(texts))
+
+
+def test_discovery_goes_on_until_the_scores_settle(spark):
+    def name(generation, n):
+        return f"user{generation}x{n}" if generation else f"seed{n}@mail.example"
+
+    texts = [f"step{step} {name(step + later, n)}" for step in range(6) for later in (0, 1) for n in range(5)]
+    spans = context_spans(documents(spark, enumerate(texts)), min_confidence=0.25)
+    assert {n for n, *_ in spans} == set(range(5, 60))
+    assert_same_scores(spans, by_plain_bootstrapping(texts, min_confidence=0.25))
+
+
+def test_discovered_spans_are_placed_in_repeated_rows_and_behind_long_contexts(spark):
+    label = "😀 " + "contact" * 20 + " :\n\t"
+    text = "".join(f"{label}ann{n % 2}; " for n in range(3000)) + " " * 100_000
+    rows = [(n, f"{label}+1 (555) 010-{n:04d}") for n in range(40)] + [(None, text)] * 2
+    expected = [(None, *match.span()) for match in re.finditer("ann.", text)] * 2
+    assert_same_bag((span[:3] for span in context_spans(documents(spark, rows))), expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
