@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.llm.batches import each
-from shapegrid.llm.corpus import join_evenly, row_key, stage, whole_text, with_row_key
+from shapegrid.llm.corpus import KEY_BYTES, join_evenly, row_key, stage, whole_text, with_row_key
 from shapegrid.llm.pivot_tables import close_links
 from shapegrid.operators.graph import connected_components
+from shapegrid.operators.membership import split_by_keys, without_keys
 from shapegrid.runtime import release
 
 SHINGLE_WORDS = 4
@@ -61,10 +62,17 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row, with all its columns, of each group of :func:`group_near_copies`: the one with the smallest id.
 
-    Of rows that agree in both id and text, any one stays.
+    Of rows that agree in both id and text, any one stays. The others are dropped inside the scan, so
+    only such repeated rows are shuffled, and those that a filter lets through if the losers are very many.
     """
-    leaders = _with_leaders(docs, shingle_words, max_distance).where("key = leader").select("key")
-    return with_row_key(docs).dropDuplicates(["key"]).join(leaders.distinct(), "key").select("row.*")
+    grouped = _with_leaders(docs, shingle_words, max_distance).where("group_size > 1")
+    counted = grouped.groupBy("key", F.expr("key != leader AS loses")).count()
+    affected = stage(counted.where("loses OR count > 1"))
+    rows = without_keys(with_row_key(docs), affected.where("loses").select("key"), KEY_BYTES)
+    if not (repeated := affected.where("NOT loses").select("key")).isEmpty():
+        several, single = split_by_keys(rows, repeated, KEY_BYTES)
+        rows = single.union(several.dropDuplicates(["key"]))
+    return rows.select("row.*")
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
