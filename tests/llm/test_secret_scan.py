@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import defaultdict
 
 from shapegrid.llm import jobs
 from shapegrid.llm.secret_scan import scan_secrets
@@ -59,6 +60,22 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     ]
 
 
+def test_ownership_equals_counting_sets_of_holders(cramped):
+    chance, holders, rows = random.Random(1), defaultdict(set), []
+    for doc_id in range(500):
+        value = hashlib.sha256(b"%d" % chance.paretovariate(0.5)).hexdigest()[:15]
+        repository, owner = (chance.choice([None, *names]) for names in ("123456", "abc"))
+        rows.append((doc_id, f"token={value} " * chance.randint(1, 2), repository, owner))
+        holders[value].add((owner, repository))
+    expected = [
+        (doc_id, len(holders[value]), len({owner for owner, _ in holders[value]}))
+        for doc_id, text, *_ in rows
+        for _, value in ASSIGN.findall(text)
+    ]
+    found = scan_secrets(documents(cramped, rows), repository="lang", owner="source").collect()
+    assert_same_bag([(n, span.repositories, span.owners) for n, spans in found for span in spans], expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
 
