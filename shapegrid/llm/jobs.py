@@ -112,13 +112,20 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats an earlier passage, and a checksum of what is left."""
-    return remove_repeats(read_table(spark, data_dir)).select(
+    """How much of each document repeats an earlier passage, and a checksum of what is left.
+
+    Each maximal repeat is reported with the document that holds it first: how many such groups that has,
+    how often they occur in the corpus, and its longest.
+    """
+    return remove_repeats(read_table(spark, data_dir), with_groups=True).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.zeroifnull("groups.count").alias("n_groups"),
+        F.zeroifnull("groups.occurrences").alias("group_occurrences"),
+        *(F.col(f"groups.longest.{name}").alias(f"longest_group_{name}") for name in ("start", "length", "occurrences")),
     )
 
 

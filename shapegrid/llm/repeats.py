@@ -8,6 +8,7 @@ No task could hold a suffix array of the corpus, so it is built in independent p
    too many is replaced by longer anchors, in the end by whole windows, so every part is bounded.
 3. Each task builds the enhanced suffix array of its anchors' stretches and scans it for maximal repeats.
 4. A salted join hands the repeats of a stretch to all its occurrences.
+5. For groups, the intervals are extended across stretches (see :mod:`shapegrid.llm.interval_paths`).
 
 Hashes only decide what is compared with what. Repeats are found by comparing bytes.
 """
@@ -20,13 +21,16 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shapegrid.functions.arrow import fields
 from shapegrid.llm.batches import binary_column, blocks, flat_bytes, whole_groups
 from shapegrid.llm.corpus import KEY_TYPE, fair_share, join_evenly, row_key, stage, whole_text
+from shapegrid.llm.interval_paths import PATH, follow_paths, mark_stretches, maximal_intervals
 from shapegrid.llm.stretches import cut_stretches
-from shapegrid.llm.suffix_array import maximal_repeats
+from shapegrid.llm.suffix_array import DIVERSE, maximal_repeats
+from shapegrid.operators.membership import split_by_keys
 from shapegrid.operators.skew import crowded_keys, join_salted, over_capacity
 from shapegrid.runtime import parallelism, release
 
@@ -35,61 +39,77 @@ MIN_LENGTH = 100
 # The most distinct stretches of one anchor that go into one suffix array.
 _MAX_VARIANTS = 20_000
 
+# The bytes before and after a passage or a stretch; DIVERSE where nothing that includes them repeats.
+_FLANKS = ["before", "after"]
+_GROUPS = "struct<count: bigint, occurrences: bigint, longest: struct<length: int, occurrences: bigint, start: int>>"
 
-def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+
+def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, with_groups: bool = False) -> DataFrame:
     """``doc_id, n_bytes, removed, kept`` for every row: the maximal removed ``start, end`` and the bytes that are left.
 
     A byte goes if it is covered by ``min_length`` bytes of UTF-8 that also start earlier, in a
     document with a smaller id or in its own. Repeats are judged on the input, may overlap, and never
     cross documents. A cut can split a character, so ``kept`` is binary.
 
+    ``with_groups`` adds ``groups``, on those of :func:`repeat_groups` that first occur in the document:
+    their ``count``, their ``occurrences`` in the corpus, and the ``longest``, on a tie the most frequent
+    and then the last. It is null without any.
+
     A null text is empty, texts under ``min_length`` bytes stay, and long ones are searched whole.
     Rows that agree in id and text are one document, and each gets its result. Null ids come after
     all others, and different texts under one id are ordered by their hash. Other columns are
     ignored, and an empty table gives no rows.
     """
     rows = _contents(docs)
-    index = _RepeatIndex.build(rows, min_length)
-    # The repeats in one stretch all overlap, so together they are one span.
-    later = F.filter("repeats", lambda repeat: ~repeat["is_first"])
-    spans = index.occurrences(_extent(F.col("repeats")).alias("in_copy"), _extent(later).alias("in_original"))
-    span = F.when(F.struct("key", "start") == F.col("original"), F.col("in_original")).otherwise(F.col("in_copy"))
-    cuts = stage(
-        spans.select("key", (F.col("start") + span["low"]).alias("low"), (F.col("start") + span["high"]).alias("high"))
-        .where("low IS NOT NULL")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("ranges"))
-    )
-    index.release()
+    found = _repeats_by_document(rows, min_length)
+    cuts = found.select("key", "ranges")
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
-    return rows.join(cuts, "key", "left").select("key.doc_id", "content", "ranges").mapInArrow(_apply_cuts, schema)
+    if with_groups:
+        summary = F.struct(F.count("*"), F.sum("occurrences"), F.max(F.struct("length", "occurrences", "first.start")))
+        groups = maximal_intervals(follow_paths(found, min_length)).groupBy("first.key")
+        cuts = cuts.join(stage(groups.agg(summary.cast(_GROUPS).alias("groups"))), "key", "left")
+        schema += f", groups {_GROUPS}"
+    marked = rows.join(cuts, "key", "left").select("key.doc_id", "content", *cuts.columns[1:])
+    return marked.mapInArrow(_apply_cuts, schema)
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """``first_doc_id, first_start, length, doc_id, start``: every occurrence of every repeat, in bytes.
+    """``first_doc_id, first_start, length, doc_id, start``: every occurrence of every maximal repeat, in bytes.
 
-    A group is named by its earliest occurrence and its length. Repeats are found stretch by stretch,
-    and joined up for as long as they have the same occurrences. So where a further document shares
-    only the middle of a long repeat, that repeat comes as three overlapping groups. This keeps the
-    output in proportion to the input, which the nested repeats of many near copies are not.
-    Odd rows are treated as in :func:`remove_repeats`.
+    A repeat of at least ``min_length`` bytes is maximal if its occurrences differ in the byte before
+    them and in the byte after them, where the edge of a text differs from everything. A group is named
+    by its earliest occurrence and its length. Groups nest, so those of many near copies or of a periodic
+    text can have far more occurrences than the input has bytes. Odd rows are treated as in :func:`remove_repeats`.
     """
-    index, group = _RepeatIndex.build(_contents(docs), min_length), ["first_doc_id", "first_start", "length"]
-    found = index.occurrences(F.col("repeats")).select("key", "start", F.inline("repeats"))
-    listed = stage(found.select(*group, "key", (F.col("start") + F.col("offset")).alias("start")).distinct())
-    index.release()
+    found = _repeats_by_document(_contents(docs), min_length)
+    paths = stage(follow_paths(found, min_length))
+    release(found)
+    members = paths.select(*PATH, "key", "start", F.col("length").alias("reach"))
+    joined = join_evenly(members, maximal_intervals(paths), PATH, spread_by="key, start").where("length <= reach")
+    return joined.selectExpr(
+        "first.key.doc_id AS first_doc_id", "first.start AS first_start", "length", "key.doc_id", "start"
+    )
 
-    # Pieces of one repeat have the same occurrences at the same distances from their first.
-    layout = [F.bit_xor(F.xxhash64(F.lit(seed), "key", F.col("start") - F.col("first_start"))) for seed in (0, 1)]
-    pieces = listed.groupBy(*group).agg(F.array(*layout).alias("layout"))
-    along, end = Window.partitionBy("layout").orderBy("first_start"), F.col("first_start") + F.col("length")
-    reach = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    opened = pieces.withColumn("opens", reach.isNull() | (F.col("first_start") > reach))
-    chains = opened.withColumn("chain", F.count_if("opens").over(along))
-    whole = (F.max(end).over(Window.partitionBy("layout", "chain")) - F.col("first_start")).alias("whole")
-    heads = chains.select(*group, "opens", whole).where("opens")
-    joined = join_evenly(listed, heads, group, spread_by="key, start")
-    return joined.select("first_doc_id", "first_start", F.col("whole").alias("length"), "key.doc_id", "start")
+
+def _repeats_by_document(rows: DataFrame, window: int) -> DataFrame:
+    """For each ``key`` with repeats: the ascending ``ranges`` that also start earlier, and its marked ``stretches``."""
+    index = _RepeatIndex.build(_each_once(rows), window)
+    # The repeats in one stretch all overlap, so together they are one span.
+    later = F.filter("repeats", lambda repeat: ~repeat["is_first"])
+    extents = _extent(F.col("repeats")).alias("in_copy"), _extent(later).alias("in_original")
+    span = F.when(F.struct("key", "start") == F.col("original"), F.col("in_original")).otherwise(F.col("in_copy"))
+    low, high = ((F.col("start") + span[edge]).alias(edge) for edge in ("low", "high"))
+    found = stage(
+        index.occurrences(*extents, F.col("marks"))
+        .select("key", "start", "marks", low, high)
+        .groupBy("key")
+        .agg(
+            F.expr("sort_array(collect_list(struct(low, high)) FILTER (WHERE low IS NOT NULL)) AS ranges"),
+            F.expr("collect_list(struct(start, marks)) FILTER (WHERE length(marks) > 0) AS stretches"),
+        )
+    )
+    index.release()
+    return found
 
 
 @dataclass(frozen=True)
@@ -106,12 +126,14 @@ class _RepeatIndex:
         if window < 1:
             raise ValueError("min_length must be at least 1")
         grams = sorted({max(window // 3 - 1, 1), max(3 * window // 4, 1), window})
-        passages = stage(_suspect_passages(rows, window, grams[0]))
+        unique_flanks = dict.fromkeys(_FLANKS, F.lit(DIVERSE).cast("short"))
+        passages = stage(_suspect_passages(rows, window, grams[0]).withColumns(unique_flanks))
         levels, tables = [], []
         for gram in grams:
             stretches = _cut(passages, window, gram)
             original = F.min(F.struct("key", "start")).alias("original")
-            distinct = stage(stretches.groupBy("anchor", "content").agg(original, F.count("*").alias("count")))
+            equal = stretches.groupBy("anchor", "content", *_FLANKS)
+            distinct = stage(equal.agg(original, F.count("*").alias("count")))
             tables += [passages, distinct]
             crowded = crowded_keys(distinct, ["anchor"], min(2 * fair_share(distinct), _MAX_VARIANTS))
             if crowded is None or gram == window:
@@ -123,7 +145,8 @@ class _RepeatIndex:
 
     def occurrences(self, *wanted: Column) -> DataFrame:
         """``key, start, original`` of each stretch with ``repeats``, and the ``wanted`` expressions of those."""
-        digest = F.substring(F.unhex(F.sha2("content", 256)), 1, 16).alias("digest")
+        flanked = F.concat(F.concat_ws(" ", *_FLANKS, F.lit("")).cast("binary"), "content")
+        digest = F.substring(F.unhex(F.sha2(flanked, 256)), 1, 16).alias("digest")
         scanned = _scan(self.distinct, self.window).select(digest, "original", *wanted)
         capacity = fair_share(self.distinct)
         frequent = self.distinct.where(F.col("count") > capacity).select(digest, "count")
@@ -135,7 +158,17 @@ class _RepeatIndex:
 
 
 def _contents(docs: DataFrame) -> DataFrame:
-    return docs.select(row_key().alias("key"), whole_text().cast("binary").alias("content"))
+    return docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), whole_text().cast("binary").alias("content"))
+
+
+def _each_once(rows: DataFrame) -> DataFrame:
+    """The rows without their repeats. Only those whose id is null or not unique are shuffled to find them."""
+    named = rows.withColumn("name", F.xxhash64("doc_id"))
+    repeated = named.groupBy("name").count().where("count > 1").select("name")
+    if repeated.isEmpty():
+        return rows
+    several, single = split_by_keys(named, repeated, row_bytes=16)
+    return single.union(several.distinct()).drop("name")
 
 
 def _extent(repeats: Column) -> Column:
@@ -166,7 +199,6 @@ def _suspect_passages(rows: DataFrame, window: int, gram: int) -> DataFrame:
             columns = [block["key"].take(row), low.astype(np.int32), _substrings(data, bounds[row] + low, size)]
             yield pa.record_batch(columns, names=["key", "start", "content"])
 
-    rows = rows.withColumn("doc_id", F.col("key.doc_id"))
     lone = (
         rows.select("doc_id", "content")
         .mapInArrow(list_anchors, "anchor bigint, doc_id bigint, start int, windows int")
@@ -187,40 +219,40 @@ def _suspect_passages(rows: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _cut(passages: DataFrame, window: int, gram: int) -> DataFrame:
-    """``anchor, key, start, content`` for the stretches of passages."""
+    """``anchor, key, start, content, before, after`` for the stretches of passages."""
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "content"):
             data, bounds = flat_bytes(block["content"])
             cut = cut_stretches(data, bounds, window, gram)
-            content = _substrings(data, bounds[cut.row] + cut.start, cut.windows + window - 1)
-            columns = [cut.anchor, block["key"].take(cut.row), block["start"].to_numpy()[cut.row] + cut.start, content]
-            yield pa.record_batch(columns, names=["anchor", "key", "start", "content"])
+            low, size = bounds[cut.row] + cut.start, cut.windows + window - 1
+            start, before, after = (block[name].to_numpy()[cut.row] for name in ("start", *_FLANKS))
+            before = np.where(cut.start > 0, data[low - 1], before)
+            after = np.where(low + size < bounds[cut.row + 1], data.take(low + size, mode="clip"), after)
+            columns = [cut.anchor, block["key"].take(cut.row), start + cut.start, _substrings(data, low, size)]
+            yield pa.record_batch([*columns, before, after], names=["anchor", "key", "start", "content", *_FLANKS])
 
-    return passages.mapInArrow(cut_passages, f"anchor bigint, key {KEY_TYPE}, start int, content binary")
+    schema = f"anchor bigint, key {KEY_TYPE}, start int, content binary, before smallint, after smallint"
+    return passages.mapInArrow(cut_passages, schema)
 
 
 def _scan(distinct: DataFrame, window: int) -> DataFrame:
-    """``content, original, repeats`` for the distinct stretches that hold a maximal repeat."""
+    """The distinct stretches that hold a maximal repeat, with those ``repeats`` and the ``marks`` that extend them."""
+    kept = ["content", *_FLANKS, "original"]
 
     def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "anchor"):
-            found = maximal_repeats(*flat_bytes(rows["content"]), rows["count"].to_numpy() > 1, window)
-            key, start = rows["original"].flatten()
-            repeats = {
-                "offset": found.offset,
-                "length": found.length,
-                "first_doc_id": key.field("doc_id").take(found.first_row),
-                "first_start": start.to_numpy()[found.first_row] + found.first_offset,
-                "is_first": (found.row == found.first_row) & (found.offset == found.first_offset),
-            }
+            (data, bounds), counts = flat_bytes(rows["content"]), rows["count"].to_numpy()
+            found = maximal_repeats(data, bounds, counts > 1, window)
+            is_first = (found.row == found.first_row) & (found.offset == found.first_offset)
+            entries = pa.record_batch({"offset": found.offset, "length": found.length, "is_first": is_first})
             holders, firsts = np.unique(found.row, return_index=True)
-            entries = pa.record_batch(repeats).to_struct_array()
-            lists = pa.ListArray.from_arrays(np.append(firsts, len(entries)), entries)
-            yield rows.select(["content", "original"]).take(holders).append_column("repeats", lists)
+            lists = pa.ListArray.from_arrays(np.append(firsts, len(entries)), entries.to_struct_array())
+            marks = mark_stretches(data, bounds, [rows[name].to_numpy() for name in _FLANKS], counts, found, window)
+            yield rows.select(kept).append_column("marks", marks).take(holders).append_column("repeats", lists)
 
-    repeat = "struct<offset: int, length: int, first_doc_id: bigint, first_start: int, is_first: boolean>"
-    schema = f"content binary, original struct<key: {KEY_TYPE}, start: int>, repeats array<{repeat}>"
+    added = "marks binary, repeats array<struct<offset: int, length: int, is_first: boolean>>"
+    schema = ", ".join([*fields(distinct, kept), added])
     by_anchor = distinct.repartition(parallelism(distinct.sparkSession), "anchor")
     return by_anchor.sortWithinPartitions("anchor", "original").mapInArrow(find_repeats, schema)
 
@@ -241,7 +273,9 @@ def _apply_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = [(edge - bounds[row]).astype(np.int32) for edge in (low, high)]
         spans = pa.StructArray.from_arrays(local, ["start", "end"])
         columns = [block["doc_id"], np.diff(bounds), pa.ListArray.from_arrays(firsts, spans), kept]
-        yield pa.record_batch(columns, names=["doc_id", "n_bytes", "removed", "kept"])
+        more = block.drop_columns(["doc_id", "content", "ranges"])
+        names = ["doc_id", "n_bytes", "removed", "kept", *more.column_names]
+        yield pa.record_batch([*columns, *more.columns], names=names)
 
 
 def _flat_ranges(ranges: pa.ListArray) -> tuple[np.ndarray, ...]:

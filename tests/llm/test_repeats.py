@@ -101,8 +101,63 @@ def test_a_group_lists_all_its_occurrences_at_their_full_length(spark):
     assert_same_bag(repeat_groups(documents(spark, rows)).collect(), expected)
 
 
+def test_a_shared_middle_does_not_split_a_long_repeat(spark):
+    passage = prose(3, 300)[:1000]
+    docs = documents(spark, [(1, f"1{passage}2"), (2, f"34{passage}5"), (3, f"6{passage[400:700]}7")])
+    expected = [(1, 1, 1000, 1, 1), (1, 1, 1000, 2, 2), (1, 401, 300, 1, 401), (1, 401, 300, 2, 402), (1, 401, 300, 3, 1)]
+    assert_same_bag(repeat_groups(docs).collect(), expected)
+
+
+def groups_by_every_length(rows, min_length):
+    """The ascending occurrences and the length of each maximal repeat."""
+    texts = {doc_id: (text or "").encode() for doc_id, text in rows}
+    places = [(doc_id, start) for doc_id in sorted(texts) for start in range(len(texts[doc_id]))]
+    for length in range(min_length, max(map(len, texts.values())) + 1):
+        equal = defaultdict(list)
+        for doc_id, start in places:
+            if start + length <= len(texts[doc_id]):
+                equal[texts[doc_id][start : start + length]].append((doc_id, start))
+        repeated = [found for found in equal.values() if len(found) > 1]
+        places = [place for found in repeated for place in found]
+        for found in repeated:
+            lefts = {texts[n][start - 1 : start] or (n, start) for n, start in found}
+            rights = {texts[n][start + length : start + length + 1] or (n, start) for n, start in found}
+            if len(lefts) > 1 and len(rights) > 1:
+                yield found, length
+
+
+def nested_copies(seed):
+    """Texts that are cut from earlier ones and edited, so that repeats nest and edits recur."""
+    chance, texts = random.Random(seed), [prose(seed, 40), "ab" * 25 + "c" + "ab" * 20, "z" * 40]
+    for _ in range(70):
+        source = chance.choice([texts[0], *texts[-20:]])
+        text = source[chance.choice([0, 0, 5, 17]) : len(source) - chance.choice([0, 0, 9])]
+        place = chance.randrange(0, len(text) + 1, 7)
+        texts.append(text[:place] + chance.choice(["", "é", "x", chance.choice(texts)[:30]]) + text[place + 1 :])
+    return [*enumerate(texts), (0, texts[0]), (100, texts[0]), (101, None), *[(102, prose(-seed, 9))] * 2]
+
+
+@pytest.mark.parametrize(("session", "length"), [("spark", 12), ("spark", 5), ("cramped", 25)])
+def test_nested_groups_equal_a_brute_force(request, session, length):
+    rows = nested_copies(length)
+    groups = list(groups_by_every_length(rows, length))
+    docs = documents(request.getfixturevalue(session), rows)
+    expected = [(*found[0], size, *place) for found, size in groups for place in found]
+    assert len(groups) > 100
+    assert_same_bag(repeat_groups(docs, length).collect(), expected)
+
+
+def test_groups_are_reported_with_the_document_that_holds_them_first(spark):
+    rows, led = nested_copies(1), defaultdict(list)
+    for found, size in groups_by_every_length(rows, 20):
+        led[found[0][0]].append((size, len(found), found[0][1]))
+    summaries = {n: (len(groups), sum(group[1] for group in groups), max(groups)) for n, groups in led.items()}
+    reported = remove_repeats(documents(spark, rows), 20, with_groups=True).select("doc_id", "groups").collect()
+    assert_same_bag(reported, [(doc_id, summaries.get(doc_id)) for doc_id, _ in rows])
+
+
 def test_an_empty_table_gives_no_rows(spark):
-    assert remove_repeats(documents(spark, [])).collect() == []
+    assert remove_repeats(documents(spark, []), with_groups=True).collect() == []
 
 
 def test_the_job_equals_a_set_of_all_windows(spark, data_dir):
@@ -110,4 +165,7 @@ def test_the_job_equals_a_set_of_all_windows(spark, data_dir):
         (doc_id, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
         for doc_id, size, removed, kept in by_a_set_of_windows(stored_rows(data_dir), 100)
     ]
-    assert_same_bag(jobs.repeat_removal(spark, data_dir).collect(), expected)
+    report = jobs.repeat_removal(spark, data_dir).collect()
+    assert_same_bag((row[:5] for row in report), expected)
+    leaders = [row for row in report if row.n_groups]
+    assert leaders and all(row.longest_group_length >= 100 and row.group_occurrences >= 2 for row in leaders)
