@@ -16,7 +16,7 @@ from shapegrid.llm.jobs import read_table, tokenize
 from shapegrid.llm.language_id import fit_language_model, keep_identified
 from shapegrid.llm.line_dedup import strip_boilerplate
 from shapegrid.llm.simhash import drop_near_copies
-from shapegrid.runtime import release
+from shapegrid.runtime import log, release
 
 # Low enough for a document that is half in learned languages and half in an unknown script.
 MIN_LANGUAGE_SCORE = 0.4
@@ -26,17 +26,25 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Keep the documents in the languages that the corpus is labelled with, also those that mix several.
 
     A null label only keeps a document out of training. Texts that are null, have no letter or are in
-    an unknown script go, and so does everything if no document has a label. Repeated rows stay or go together.
+    an unknown script go. Repeated rows stay or go together. If no document has a label, nothing can be
+    judged, so every row stays and a warning is logged.
     """
-    return keep_identified(docs, fit_language_model(docs), MIN_LANGUAGE_SCORE)
+    model = fit_language_model(docs)
+    if not model.languages:
+        log.warning("no document has a language label, so none is rejected for its language")
+        return docs
+    return keep_identified(docs, model, MIN_LANGUAGE_SCORE)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that a source repeats on many pages, and bring ``n_chars`` up to date.
 
-    Every row stays, also a repeated or emptied one. Null sources are one source, and null texts stay null.
+    The first page that has a line keeps it, so even a text that fills a source with its near copies
+    reaches the next stage whole. Every row stays, also a repeated or emptied one. Null sources are one
+    source, and null texts stay null.
     """
-    return strip_boilerplate(docs, host="source").withColumn("n_chars", F.length("text").cast("long"))
+    stripped = strip_boilerplate(docs, host="source", keep_first=True)
+    return stripped.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
