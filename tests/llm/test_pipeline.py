@@ -7,7 +7,8 @@ import pytest
 import corpus_pipeline
 from shapegrid.llm import jobs
 from shapegrid.runtime import small_frame, write_and_read
-from tests.llm.corpora import assert_same_bag, documents, odd_rows, prose
+from tests.llm.corpora import assert_same_bag, documents, odd_rows, prose, table_folder
+from tests.plans import fixed_plans, shuffles_of
 
 ITEM = prose(7000, 30)
 ORIGINAL = prose(7001, 3000)
@@ -31,7 +32,7 @@ def folder(spark, tmp_path_factory) -> str:
 
 
 def test_the_run_encodes_exactly_the_cleaned_documents(spark, folder):
-    expected = jobs.tokenize(documents(spark, [*CLEAN, (31, ORIGINAL)]))
+    expected = jobs.tokenize(documents(spark, [*ROWS[:2], *CLEAN[2:], (31, ORIGINAL)]))
     assert_same_bag(corpus_pipeline.run(spark, folder).collect(), expected.collect())
 
 
@@ -46,13 +47,53 @@ def test_each_stage_takes_effect_on_odd_rows_and_keeps_the_columns(spark, folder
 
     assert not {30, 34, 9000, 9001, 9002} & set(ids["language_id"]) and ids["language_id"].count(9010) == 2
     assert_same_bag(zip(ids["line_dedup"]), zip(ids["language_id"]))
-    assert all("kalo mine suta" not in row.text and row.n_chars == len(row.text) for row in kept["line_dedup"])
+    assert {row.doc_id for row in kept["line_dedup"] if "kalo mine suta" in row.text} == {0, 1}
+    assert all(row.n_chars == len(row.text) for row in kept["line_dedup"])
     assert [ids["simhash_near_dedup"].count(n) for n in (31, 32, 33, 9003, 9010, 9011, None)] == [1, 0, 1, 1, 1, 2, 1]
     assert set(ids["simhash_near_dedup"]) - set(ids["benchmark_decontamination"]) == {33}
     assert all(row["key"] == "key" for row in kept["benchmark_decontamination"])
     assert_same_bag(zip(ids["bpe"]), zip(ids["benchmark_decontamination"]))
 
 
+def test_copies_and_a_cluster_that_fills_a_host_each_leave_one_whole_document(spark, tmp_path):
+    copied, body = ("\n".join(prose(seed + line, 12) for line in range(40)) for seed in (8000, 8100))
+    rows = [(n, prose(n)) for n in range(37)] + [(50 + n, copied) for n in range(3)]
+    rows += [(60 + n, f"{body}\n{prose(8200 + n // 2, 3)}") for n in range(20)]
+    docs = documents(spark, [(*row, "aa", "site") for row in rows])
+    folder = table_folder(tmp_path, documents=docs, benchmark=small_frame(spark, [], "item_id bigint, text string"))
+    encoded = {row.doc_id: row for row in corpus_pipeline.run(spark, folder).collect()}
+    whole = jobs.tokenize(docs.where("doc_id <= 50 OR doc_id = 60")).collect()
+    assert all(encoded.pop(row.doc_id) == row for row in whole)
+    assert not {51, 52, 61} & set(encoded) and all(row.n_tokens < 20 for row in encoded.values())
+
+
+def test_a_corpus_without_language_labels_is_kept_with_a_warning(spark, folder, caplog):
+    docs = documents(spark, odd_rows())
+    assert_same_bag(corpus_pipeline.filter_language(spark, docs, folder).collect(), docs.collect())
+    assert "no document has a language label" in caplog.text
+
+
+def test_each_later_stage_takes_null_and_empty_texts_directly(spark, folder):
+    rows, stages = odd_rows(), dict(corpus_pipeline.STAGES)
+
+    def kept_by(name):
+        return stages[name](spark, documents(spark, rows), folder)
+
+    for name in ("line_dedup", "benchmark_decontamination"):
+        assert_same_bag(kept_by(name).select("doc_id", "text").collect(), rows)
+    survivors = [rows[n] for n in (0, 3, 4, 5, 7, 8, 9)]
+    assert_same_bag(kept_by("simhash_near_dedup").select("doc_id", "text").collect(), survivors)
+    tokenized = kept_by("bpe").selectExpr("doc_id", "n_tokens > 0").collect()
+    assert_same_bag(tokenized, [(doc_id, bool(text and text.strip())) for doc_id, text in rows])
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "simhash_near_dedup", "benchmark_decontamination"])
+def test_a_verdict_is_applied_without_shuffling_text(spark, folder, name):
+    session = fixed_plans(spark)
+    result = dict(corpus_pipeline.STAGES)[name](session, jobs.read_table(session, folder), folder)
+    assert not shuffles_of(result, "text:string")
+
+
 def test_every_stage_accepts_an_empty_table(spark, folder):
     for _, apply in corpus_pipeline.STAGES:
         assert apply(spark, documents(spark, []), folder).collect() == []
