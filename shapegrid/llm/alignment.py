@@ -17,7 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.llm.batches import binary_column, blocks, flat_bytes
+from shapegrid.functions.arrow import Columns
+from shapegrid.llm.batches import binary_column, blocks, flat_bytes, pieces
 from shapegrid.llm.corpus import stage, texts
 from shapegrid.llm.diagonals import A_ENDS, B_ENDS, BOTH_END, align, linked_tokens
 from shapegrid.llm.token_streams import Speller, TokenizerFile
@@ -25,7 +26,9 @@ from shapegrid.operators.skew import join_skewed
 from shapegrid.runtime import Limits, collect_if_small, release, settings
 
 # Text that is encoded at a time. The more it is, the more of its words are repeats.
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 3 << 20
+# Text that is aligned, or packed ids that are scored, at a time. Each token then takes several 64-bit numbers.
+_STEP_BYTES = 1 << 19
 _BYTES_PER_COUNT = 24
 
 _SIZES = ["n_a", "n_b", "n_groups", "n_links"]
@@ -48,7 +51,8 @@ def align_tokens(docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> DataFra
         spellers = None
         for block in blocks(batches, "text", _BLOCK_BYTES):
             spellers = spellers or (a.load(), b.load())
-            yield pa.record_batch({"doc_id": block["doc_id"], **_align_texts(block["text"], *spellers)})
+            yield from _align_block(block, *spellers)
+            pa.default_memory_pool().release_unused()
 
     return texts(docs).mapInArrow(align_blocks, f"{_SIZED}, a_ids binary, b_ids binary, moves binary")
 
@@ -61,7 +65,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "a_ids"):
+        for block in blocks(batches, "a_ids", _STEP_BYTES):
             yield pa.record_batch(pc.value_counts(_Links.of(block).pairs()).flatten(), names=["pair", "links"])
 
     per_block = aligned.select(*_Links.COLUMNS).mapInArrow(count, "pair bigint, links bigint")
@@ -97,7 +101,7 @@ def score_alignments(aligned: DataFrame) -> DataFrame:
         known = pd.Index(shared.value["pair"].to_numpy())
         # An unknown pair is looked up at -1, where it adds nothing.
         is_best, count = (np.append(shared.value[name].to_numpy(), 0) for name in ("is_best", "links"))
-        for block in blocks(batches, "a_ids"):
+        for block in blocks(batches, "a_ids", _STEP_BYTES):
             links = _Links.of(block)
             found, bounds = known.get_indexer(links.pairs()), _bounds(block["n_links"])
             columns = {name: block[name] for name in ["doc_id", *_SIZES]}
@@ -114,7 +118,7 @@ def _score_rare_links(rows: DataFrame, counts: DataFrame, frequent: Broadcast) -
 
     def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pd.Index(frequent.value["pair"].to_numpy())
-        for block in blocks(batches, "a_ids"):
+        for block in blocks(batches, "a_ids", _STEP_BYTES):
             pairs = _Links.of(block).pairs()
             owners = np.repeat(block["row"].to_numpy(), block["n_links"].to_numpy())
             yield pa.record_batch({"row": owners, "pair": pairs}).filter(known.get_indexer(pairs) < 0)
@@ -126,9 +130,15 @@ def _score_rare_links(rows: DataFrame, counts: DataFrame, frequent: Broadcast) -
     return scores
 
 
-def _align_texts(column: pa.Array, a: Speller, b: Speller) -> dict[str, np.ndarray | pa.Array]:
-    spaced = pc.binary_join_element_wise(b" ", column.cast(pa.binary()), b"")
+def _align_block(block: pa.RecordBatch, a: Speller, b: Speller) -> Iterator[pa.RecordBatch]:
+    spaced = pc.binary_join_element_wise(b" ", block["text"].cast(pa.binary()), b"")
     both = [speller.tokens(spaced) for speller in (a, b)]
+    for rows in pieces(spaced, _STEP_BYTES):
+        aligned = _align_texts(block["text"][rows], [lists[rows] for lists in both], a, b)
+        yield pa.record_batch({"doc_id": block["doc_id"][rows], **aligned})
+
+
+def _align_texts(column: pa.Array, both: list[pa.ListArray], a: Speller, b: Speller) -> Columns:
     usable = pc.and_(pc.greater(pc.binary_length(column), 0), pc.and_(*(lists.is_valid() for lists in both)))
     a_ids, b_ids = (lists.filter(usable).flatten().to_numpy() for lists in both)
     n_a, n_b = (pc.if_else(usable, lists.value_lengths(), 0).cast(pa.int64()) for lists in both)

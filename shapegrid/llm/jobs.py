@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shapegrid.llm import bpe
 from shapegrid.llm.alignment import align_tokens, score_alignments
-from shapegrid.llm.corpus import whole_text
+from shapegrid.llm.corpus import stage, whole_text
 from shapegrid.llm.decontamination import flag_contaminated
 from shapegrid.llm.exact_dedup import mark_exact_copies
 from shapegrid.llm.language_id import fit_language_model
@@ -24,11 +24,14 @@ from shapegrid.llm.sharding import SHARDS, shard_of, write_shards
 from shapegrid.llm.simhash import group_near_copies
 from shapegrid.llm.token_streams import TokenizerFile
 from shapegrid.llm.toxicity import fit_toxicity_model
-from shapegrid.runtime import new_folder
+from shapegrid.runtime import new_folder, settings
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
+# A batch on its way to Python is held twice outside the JVM's heap, and once more by the worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
@@ -172,9 +175,10 @@ def shard_manifest(spark: SparkSession, data_dir: str, out: str | None = None, s
 def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual those links are."""
     a, b = (TokenizerFile.read(_tokenizer_path(tokenizer_dir, name)) for name in ALIGNED_TOKENIZER_FILES)
-    scored = score_alignments(align_tokens(read_table(spark, data_dir), a, b))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    return scored.withColumn("groups_sha256", digest).drop("groups")
+    with settings(spark, _SMALL_BATCHES):
+        scored = score_alignments(align_tokens(read_table(spark, data_dir), a, b))
+        return stage(scored.withColumn("groups_sha256", digest).drop("groups"))
 
 
 def _tokenizer_path(folder: str | None, name: str) -> Path:

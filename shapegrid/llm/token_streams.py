@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -100,6 +101,8 @@ def _after_space(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 
 def _byte_level(content: bytes) -> tuple[Encode, list[bytes]]:
+    # A task has one core, and each further thread of the package would hold memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
