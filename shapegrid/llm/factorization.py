@@ -12,18 +12,21 @@ BATCH = 128
 RANK = 8
 
 FEATURES = 1 << FEATURE_BITS
-# Features that agree in their lower bits share a column of factors, which keeps the model at 24 MB.
-FACTOR_COLUMNS = 1 << 18
+# Features that agree in their lower bits share a row of factors, which keeps the model at 24 MB.
+_FACTOR_ROWS = 1 << 18
 
-_WEIGHT_RATE, _FACTOR_RATE, _FACTOR_PENALTY = 0.25, 0.5, 0.01
+# A feature is common once it is in this share of the examples.
+COMMON_SHARE = 0.08
+
+_FACTOR_RATE, _FACTOR_PENALTY = 0.5, 0.01
 
 
 @dataclass
 class FactorizationMachine:
-    """Each feature has a weight and a column of factors, and each pair of features the dot product of their columns.
+    """Each feature has a weight and a row of factors, and each pair of features the dot product of their rows.
 
     The sum over pairs is divided by the root of the number of features present, which keeps its
-    noise from drowning the weights in large sets.
+    noise from drowning the weights in large sets. Both tables have a power of two of entries.
     """
 
     bias: float
@@ -32,63 +35,65 @@ class FactorizationMachine:
 
     @classmethod
     def linear(cls, bias: float, weights: np.ndarray) -> FactorizationMachine:
-        return cls(bias, weights.astype(np.float32), np.zeros((0, 1), np.float32))
+        return cls(bias, weights.astype(np.float32), np.zeros((1, 0), np.float32))
 
     @classmethod
-    def train(cls, examples: FeatureSets, labels: np.ndarray, steps: int, rank: int = RANK) -> FactorizationMachine:
+    def train(
+        cls, examples: FeatureSets, labels: np.ndarray, pace: np.ndarray, steps: int, rank: int = RANK
+    ) -> FactorizationMachine:
         """Minimise log loss with AdaGrad, touching only the features of each batch. Both labels weigh the same.
 
-        A weight moves at the square of its feature's log odds ratio, so that a few telling terms are
-        learned before many incidental ones. Factors move freely, as a pair can tell what neither
-        part does. With one label or none, only the bias is set.
+        Each weight moves at its own ``pace``. Factors move whatever the labels, as a pair can tell what
+        neither part does, but the more slowly the rarer their feature is, or they would only memorise
+        the examples. With one label or none, only the bias is set.
         """
         random, classes = np.random.default_rng(0), [np.flatnonzero(labels == label) for label in (0, 1)]
         fewest = min(map(len, classes))
         if not fewest:
             return cls.linear(float(np.log((len(classes[1]) + 0.5) / (len(classes[0]) + 1))), np.zeros(1))
-        negative, positive = (_shares(examples.take(rows)) + 1 / fewest for rows in classes)
-        pace = _WEIGHT_RATE * np.square(np.log(positive / negative))
-        commonness = (negative + positive).reshape(-1, FACTOR_COLUMNS).max(axis=0) / 2
-        penalty = _FACTOR_PENALTY * np.sqrt(commonness / fewest)
+        shares = sum(_shares(examples.take(members)) for members in classes) / 2
+        mobility = np.minimum(shares / COMMON_SHARE, 1)
+        penalty, agility = _FACTOR_PENALTY * np.sqrt((shares + 1 / fewest) / fewest), _FACTOR_RATE * mobility**2
 
-        model = cls(0.0, np.zeros(FEATURES, np.float32), 0.05 * random.standard_normal((rank, FACTOR_COLUMNS), "f"))
-        bias_squares, weight_squares, factor_squares = 1e-3, np.full_like(pace, 1e-3), np.full_like(penalty, 1e-3)
+        start = 0.05 * mobility[:, None] * random.standard_normal((_FACTOR_ROWS, rank), np.float32)
+        model = cls(0.0, np.zeros(FEATURES, np.float32), start)
+        bias_squares, weight_squares, factor_squares = 1e-3, model.weights + 1e-3, np.full_like(penalty, 1e-3)
         for _ in range(steps):
-            rows = np.concatenate([random.choice(members, BATCH // 2) for members in classes])
-            batch = examples.take(rows)
-            bias, weights, factors = model.gradients(batch, labels[rows])
-            features, (weights,) = _added_up(batch.features, weights[None])
-            columns, factors = _added_up(batch.features % FACTOR_COLUMNS, factors)
+            batch = np.concatenate([random.choice(members, BATCH // 2) for members in classes])
+            features, bias, weights, factors = model.gradients(examples.take(batch), labels[batch])
+            rows = features & _FACTOR_ROWS - 1
             bias_squares += bias**2
             weight_squares[features] += np.square(weights)
-            factor_squares[columns] += np.square(factors).sum(axis=0)
+            factor_squares[rows] += np.einsum("fk,fk->f", factors, factors)
             model.bias -= _FACTOR_RATE * bias / bias_squares**0.5
             model.weights[features] -= pace[features] * weights / np.sqrt(weight_squares[features])
-            rate = _FACTOR_RATE / np.sqrt(factor_squares[columns])
-            shrinkage = 1 + rate * penalty[columns]
-            for row, slope in zip(model.factors, factors, strict=True):
-                row[columns] = (row[columns] - rate * slope) / shrinkage
+            rate = (agility[rows] / np.sqrt(factor_squares[rows]))[:, None]
+            model.factors[rows] = (model._factors_of(features) - rate * factors) / (1 + rate * penalty[rows, None])
         return model
 
     def logits(self, sets: FeatureSets) -> np.ndarray:
         """The log odds of label 1 for each set."""
         return self._forward(sets)[0]
 
-    def gradients(self, sets: FeatureSets, labels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The slope of the mean log loss in the bias, and in the weight and the factors of each listed feature."""
-        logits, factors, sums, damping = self._forward(sets)
-        errors, sizes = ((chances(logits) - labels) / len(labels)).astype(factors.dtype), np.diff(sets.bounds)
-        with_others = np.repeat(sums, sizes, axis=1) - factors
-        return float(errors.sum()), np.repeat(errors, sizes), np.repeat(errors * damping, sizes) * with_others
+    def gradients(self, sets: FeatureSets, labels: np.ndarray) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
+        """These sets' features, and the slope of the mean log loss in the bias, their weights and their factors."""
+        logits, sums, damping = self._forward(sets)
+        errors = ((chances(logits) - labels) / len(labels)).astype(sums.dtype)
+        damped = (errors * damping)[:, None]
+        features, totals = sets.sums_by_feature(np.column_stack([errors, damped, damped * sums]))
+        return features, float(errors.sum()), totals[:, 0], totals[:, 2:] - totals[:, 1:2] * self._factors_of(features)
 
-    def _forward(self, sets: FeatureSets) -> tuple[np.ndarray, ...]:
+    def _forward(self, sets: FeatureSets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All pairs are summed at once: the square of the factors' sum, less each feature paired with itself."""
-        factors = self.factors.take(sets.features & self.factors.shape[1] - 1, axis=1)
+        factors = self._factors_of(sets.features)
         sums = sets.sums(factors)
-        pairs = (np.square(sums).sum(axis=0) - sets.sums(np.einsum("kf,kf->f", factors, factors))) / 2
+        pairs = (np.square(sums).sum(axis=1) - sets.sums(np.einsum("fk,fk->f", factors, factors))) / 2
         damping = (1 / np.sqrt(np.maximum(np.diff(sets.bounds), 1))).astype(factors.dtype)
         alone = sets.sums(self.weights.take(sets.features & len(self.weights) - 1))
-        return self.bias + alone + damping * pairs, factors, sums, damping
+        return self.bias + alone + damping * pairs, sums, damping
+
+    def _factors_of(self, features: np.ndarray) -> np.ndarray:
+        return self.factors.take(features & len(self.factors) - 1, axis=0)
 
 
 def chances(logits: np.ndarray) -> np.ndarray:
@@ -96,12 +101,6 @@ def chances(logits: np.ndarray) -> np.ndarray:
 
 
 def _shares(sets: FeatureSets) -> np.ndarray:
-    """The share of these sets that has each feature."""
-    return (np.bincount(sets.features, minlength=FEATURES) / (len(sets.bounds) - 1)).astype(np.float32)
-
-
-def _added_up(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and each row's total for each of them."""
-    distinct, slots = np.unique(keys, return_inverse=True)
-    totals = [np.bincount(slots, row, len(distinct)) for row in rows]
-    return distinct.astype(np.intp), np.array(totals, rows.dtype).reshape(len(rows), len(distinct))
+    """The share of these sets that uses each row of factors."""
+    counts = np.bincount(sets.features & _FACTOR_ROWS - 1, minlength=_FACTOR_ROWS)
+    return (counts / (len(sets.bounds) - 1)).astype(np.float32)

@@ -14,7 +14,7 @@ from shapegrid.llm.batches import code_points, unroll
 FEATURE_BITS = 22
 
 # A passage starts every half of this many words, so two words at most that half apart always share one.
-PASSAGE_WORDS = 128
+PASSAGE_WORDS = 256
 
 # Words also count by their beginnings, so that an unseen inflection shares a term with a known one.
 STEM_CHARS = range(3, 8)
@@ -39,12 +39,24 @@ class FeatureSets(NamedTuple):
         return FeatureSets.of(self.to_arrow().take(sets))
 
     def sums(self, values: np.ndarray) -> np.ndarray:
-        """Each set's total of values that are given for all features along the last axis."""
+        """Each set's total of values, or of rows, that are given for all listed features."""
         filled = np.diff(self.bounds) > 0
-        totals = np.zeros((*values.shape[:-1], len(filled)), values.dtype)
-        totals[..., filled] = np.add.reduceat(values, self.bounds[:-1][filled], axis=-1)
+        totals = np.zeros((len(filled), *values.shape[1:]), values.dtype)
+        totals[filled] = np.add.reduceat(values, self.bounds[:-1][filled])
         return totals
 
+    def sums_by_feature(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct features, and for each the total of the rows that are given for the sets that hold it."""
+        holders = np.repeat(np.arange(len(rows)), np.diff(self.bounds))
+        entries = np.sort(self.features.astype(np.int64) << 32 | holders)
+        features, holders = entries >> 32, entries.astype(np.int32)
+        opens = np.diff(features, prepend=-1) > 0
+        totals = rows.take(holders[opens], axis=0)
+        # Most features are in one set only, and need no sum.
+        alone = opens & np.roll(opens, -1)
+        totals[~alone[opens]] = np.add.reduceat(rows.take(holders[~alone], axis=0), np.flatnonzero(opens[~alone]))
+        return features[opens], totals
+
 
 def cut_passages(column: pa.Array) -> tuple[FeatureSets, np.ndarray]:
     """The passages of all texts, and where those of each text start. A text without words has one empty passage."""
@@ -79,12 +91,12 @@ def _hashed_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
     places = (np.arange(sizes.sum()) - np.repeat(firsts, sizes)).view(np.uint64)
     totals = np.append(np.uint64(0), np.cumsum(_scramble(places << 21 | codes[in_word])))
-    stemmed = [np.flatnonzero(sizes >= size) for size in STEM_CHARS]
-    stems = (totals[firsts[words] + size] - totals[firsts[words]] for size, words in zip(STEM_CHARS, stemmed, strict=True))
+    stemmed = {size: np.flatnonzero(sizes >= size) for size in STEM_CHARS}
+    stems = (totals[firsts[words] + size] - totals[firsts[words]] for size, words in stemmed.items())
     # Adding one sets a whole word apart from the stem that is spelled alike.
     hashes = np.concatenate([totals[firsts + sizes] - totals[firsts] + 1, *stems])
     features = (_scramble(hashes) >> 64 - FEATURE_BITS).view(np.int64)
-    return features, np.concatenate([np.arange(len(sizes)), *stemmed]), starts.searchsorted(bounds)
+    return features, np.concatenate([np.arange(len(sizes)), *stemmed.values()]), starts.searchsorted(bounds)
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Scoring toxicity with a factorization machine, which also learns what two terms mean together.
 
-A text is as toxic as its worst passage. So an insult is not diluted by the text around it, and harmless
-words do not add up to one in a long text. Labels belong to whole texts, and training therefore takes turns:
-executors find the worst passage of every labelled text, and the machine is fitted on those passages.
+A text is as toxic as its worst passage. So an insult is not drowned by the text around it, and harmless
+words do not add up to one in a long text. Labels belong to whole texts, so executors first count all
+their terms by label and find each text's most suspect passage. The machine is fitted on those.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shapegrid.llm.batches import blocks, pieces
 from shapegrid.llm.corpus import balanced_sample, join_evenly, stage, text_checksum
-from shapegrid.llm.factorization import FEATURES, RANK, FactorizationMachine, chances
+from shapegrid.llm.factorization import COMMON_SHARE, FEATURES, RANK, FactorizationMachine, chances
 from shapegrid.llm.passages import FeatureSets, cut_passages, whole_texts
 from shapegrid.runtime import scratch_scope
 
@@ -26,6 +26,13 @@ TRAINING_STEPS = 800
 
 # The terms and factors of this much text fit a processor's cache.
 _PIECE_BYTES = 1 << 17
+# The passages of this many texts take at most 25 MB.
+_TEXTS_PER_COLLECT = 4096
+
+_WEIGHT_RATE, _SLOWEST_PACE = 0.15, 0.001
+
+# Every passage is a chance to look bad by accident, so a text's odds are divided by this power of their number.
+_DISCOUNT = 0.2
 
 
 @dataclass(frozen=True)
@@ -35,7 +42,7 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def score(self, text: Column | str = "text") -> Column:
-        """From 0 to 1, the chance that a text's worst passage is toxic, if toxic and clean texts were equally common.
+        """From 0 to 1, the chance that a text is toxic if toxic and clean texts were equally common.
 
         Every word of a text counts, however long it is. Null and empty texts get the score of a passage
         without words. Nothing is shuffled, and ids, repeated rows and other columns play no part.
@@ -45,8 +52,9 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity_of(column: pa.Array) -> pa.Array:
             cut = (cut_passages(column[rows]) for rows in pieces(column, _PIECE_BYTES))
-            worst = [np.maximum.reduceat(shared.value.logits(passages), firsts) for passages, firsts in cut]
-            return pa.array(chances(np.concatenate(worst, dtype=float)).round(6))
+            worst = [_by_text(shared.value.logits(passages), firsts) for passages, firsts in cut]
+            highest, counts = np.hstack(worst)
+            return pa.array(chances(highest - _DISCOUNT * np.log(counts)).round(6))
 
         return toxicity_of((F.col(text) if isinstance(text, str) else text).cast("string"))
 
@@ -57,23 +65,26 @@ def fit_toxicity_model(
     """Train on the documents that ``labels`` marks with ``doc_id`` and ``toxic``; rank 0 gives a linear model.
 
     At most ``max_docs`` distinct labelled texts are used, evenly over both labels. They are read whole,
-    and one passage of each is collected in each of two turns. Null ids and labels are skipped, repeated
-    rows count once, and a text with both labels is toxic. Without any labelled document, every text
-    scores below one half.
+    and one passage of each is collected. Null ids and labels are skipped, repeated rows count once, and
+    a text with both labels is toxic. Without any labelled document, every text scores below one half.
     """
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int").alias("label"))
     with scratch_scope(docs.sparkSession):
         named = stage(docs.select(F.col("doc_id").cast("long"), text_checksum()))
         marked = join_evenly(named, marks.dropna().distinct(), ["doc_id"], spread_by="checksum")
         sample = balanced_sample(docs, marked.groupBy("checksum").agg(F.max("label").alias("label")), max_docs)
+        suspicion, pace = _weigh_terms(sample)
+        passages = _worst_passages(sample, FactorizationMachine.linear(0, suspicion))
+    examples = FeatureSets.of(passages["features"].combine_chunks())
+    return ToxicityModel(FactorizationMachine.train(examples, passages["label"].to_numpy(), pace, steps, rank))
 
-        first = _worst_passages(sample, _first_guess(sample))
-        second = _worst_passages(sample, _train(first, steps // 4, rank))
-    return ToxicityModel(_train(second, steps, rank))
 
+def _weigh_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each feature, how suspect it makes a passage, and the pace at which its weight is to be learned.
 
-def _first_guess(sample: DataFrame) -> FactorizationMachine:
-    """Weights to find the first passages by: the squared log odds ratios of the terms that recur in toxic texts."""
+    Both follow the square of its log odds ratio, so that a few telling terms are learned before many
+    incidental ones. A term that neither recurs in toxic texts nor is common could only memorise, and is slow.
+    """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -83,16 +94,25 @@ def _first_guess(sample: DataFrame) -> FactorizationMachine:
             yield pa.record_batch({"feature": features, "texts": holders, "toxic": toxic.astype(np.int64)})
 
     texts, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    ratio = (F.col("toxic") + 1) / ((F.col("texts") - F.col("toxic")) * toxic / max(texts - toxic, 1) + 1)
-    telling = (
+    clean = (F.col("texts") - F.col("toxic")) * toxic / max(texts - toxic, 1)
+    ratio, share = (F.col("toxic") + 1) / (clean + 1), (F.col("toxic") + clean) / max(2 * toxic, 1)
+    telling, commonness = F.pow(F.log(ratio), 2), F.pow(F.least(share / COMMON_SHARE, F.lit(1)), 2)
+    notable = (
         sample.mapInArrow(count_terms, "feature int, texts bigint, toxic bigint")
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where(ratio > 2)
-        .select("feature", F.pow(F.log(ratio), 2).cast("float").alias("weight"))
+        .select(
+            "feature",
+            F.when(ratio > 2, telling).otherwise(0).cast("float").alias("suspicion"),
+            (_WEIGHT_RATE * telling * F.when(ratio > 2, 1).otherwise(commonness)).cast("float").alias("pace"),
+        )
+        .where(F.col("pace") > _SLOWEST_PACE)
         .toArrow()
     )
-    return FactorizationMachine.linear(0, np.bincount(telling["feature"], telling["weight"], FEATURES))
+    suspicion, pace = np.zeros(FEATURES, np.float32), np.full(FEATURES, _SLOWEST_PACE, np.float32)
+    features = notable["feature"].to_numpy()
+    suspicion[features], pace[features] = notable["suspicion"], notable["pace"]
+    return suspicion, pace
 
 
 def _worst_passages(sample: DataFrame, machine: FactorizationMachine) -> pa.Table:
@@ -103,16 +123,17 @@ def _worst_passages(sample: DataFrame, machine: FactorizationMachine) -> pa.Tabl
         for block in blocks(batches, "text", _PIECE_BYTES):
             passages, firsts = cut_passages(block["text"])
             logits = shared.value.logits(passages)
-            highest = np.repeat(np.maximum.reduceat(logits, firsts), np.diff(firsts, append=len(logits)))
-            worst = np.flatnonzero(logits == highest)
+            worst = np.flatnonzero(logits == np.repeat(*_by_text(logits, firsts)))
             chosen = passages.take(worst[worst.searchsorted(firsts)])
             yield block.select(["checksum", "label"]).append_column("features", chosen.to_arrow())
 
-    picked = sample.mapInArrow(pick, "checksum bigint, label int, features array<int>").toArrow()
+    count = sample.count() // _TEXTS_PER_COLLECT + 1
+    parts = (sample.where(F.pmod("checksum", F.lit(count)) == number) for number in range(count))
+    picked = [part.mapInArrow(pick, "checksum bigint, label int, features array<int>").toArrow() for part in parts]
     shared.destroy()
-    return picked.sort_by("checksum")
+    return pa.concat_tables(picked).sort_by("checksum")
 
 
-def _train(passages: pa.Table, steps: int, rank: int) -> FactorizationMachine:
-    examples = FeatureSets.of(passages["features"].combine_chunks())
-    return FactorizationMachine.train(examples, passages["label"].to_numpy(), steps, rank)
+def _by_text(logits: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's highest logit and its number of passages."""
+    return np.maximum.reduceat(logits, firsts), np.diff(firsts, append=len(logits))

@@ -45,16 +45,16 @@ def test_the_network_gradients_equal_finite_differences():
 
 def test_the_machine_sums_all_pairs_and_its_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
-    machine = FactorizationMachine(0.1, chance.normal(0, 0.3, 16), chance.normal(0, 0.5, (3, 16)))
+    machine = FactorizationMachine(0.1, chance.normal(0, 0.3, 16), chance.normal(0, 0.5, (16, 3)))
     present, labels = chance.integers(0, 2, (8, 16)) * (np.arange(8) % 7 > 0)[:, None], np.arange(8) % 2
     sets = FeatureSets.of(pa.array([np.flatnonzero(row) for row in present]))
-    pairs = ((present @ np.triu(machine.factors.T @ machine.factors, 1)) * present).sum(axis=1)
+    pairs = ((present @ np.triu(machine.factors @ machine.factors.T, 1)) * present).sum(axis=1)
     logits = 0.1 + present @ machine.weights + pairs / np.sqrt(present.sum(axis=1).clip(1))
     assert machine.logits(sets) == pytest.approx(logits)
     assert_slopes(
         lambda: -np.log(np.abs(1 - labels - chances(machine.logits(sets)))).mean(),
         [machine.weights, machine.factors],
-        [slopes @ np.eye(16)[sets.features] for slopes in machine.gradients(sets, labels)[1:]],
+        machine.gradients(sets, labels)[2:],
     )
 
 
@@ -231,9 +231,11 @@ def test_an_insult_at_the_end_of_long_training_texts_is_learned(spark):
     assert scores[0] < 0.5 < scores[1]
 
 
-def test_a_score_of_exactly_one_half_counts_as_toxic(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(jobs, "fit_toxicity_model", lambda *_: ToxicityModel(FactorizationMachine.linear(0, np.zeros(1))))
-    assert jobs.toxicity_scores(spark, data_dir).select("score", "predicted").distinct().collect() == [(0.5, 1)]
+def test_a_score_of_exactly_one_half_counts_as_toxic(spark, tmp_path, monkeypatch):
+    undecided = ToxicityModel(FactorizationMachine.linear(0, np.zeros(1)))
+    monkeypatch.setattr(jobs, "fit_toxicity_model", lambda *_: undecided)
+    folder = table_folder(tmp_path, documents=documents(spark, [(1, "word")]), labels=spark.range(1).toDF("doc_id"))
+    assert jobs.toxicity_scores(spark, folder).select("score", "predicted").collect() == [(0.5, 1)]
 
 
 def toxicity_by_loops(machine, text):
@@ -242,23 +244,25 @@ def toxicity_by_loops(machine, text):
         return (value ^ value >> 31) * 0x9E3779B97F4A7C15 % 2**64
 
     def feature(term, whole):
-        return scramble(whole + sum(scramble(n << 21 | ord(letter)) for n, letter in enumerate(term))) >> 64 - FEATURE_BITS
+        total = sum(scramble(place << 21 | ord(letter)) for place, letter in enumerate(term))
+        return scramble(total + whole) >> 64 - FEATURE_BITS
 
     words, logits = re.findall(r"[^\W_]+", text.lower()), []
     for first in range(0, max(len(words) - PASSAGE_WORDS // 2, 1), PASSAGE_WORDS // 2):
         passage = set(words[first : first + PASSAGE_WORDS])
         stems = {word[:size] for word, size in itertools.product(passage, range(3, 8)) if size <= len(word)}
         features = np.array([*{feature(word, 1) for word in passage} | {feature(stem, 0) for stem in stems}], int)
-        factors = machine.factors[:, features % machine.factors.shape[1]]
-        pairs = np.triu(factors.T @ factors, 1).sum() / max(len(features), 1) ** 0.5
+        factors = machine.factors[features % len(machine.factors)]
+        pairs = np.triu(factors @ factors.T, 1).sum() / max(len(features), 1) ** 0.5
         logits.append(machine.bias + machine.weights[features].sum() + pairs)
-    return pytest.approx(1 / (1 + np.exp(-max(logits))), abs=1e-4)
+    return pytest.approx(1 / (1 + np.exp(-max(logits)) * len(logits) ** 0.2), abs=1e-4)
 
 
 def test_held_out_toxic_documents_score_above_clean_ones_without_their_labels(spark, data_dir, tmp_path, monkeypatch):
     flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
     docs, labels = (jobs.read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    folders = [data_dir, table_folder(tmp_path, documents=docs.repartition(3), labels=labels.selectExpr("doc_id", flipped))]
+    relabelled = table_folder(tmp_path, documents=docs.repartition(3), labels=labels.selectExpr("doc_id", flipped))
+    folders = [data_dir, relabelled]
     scored, model = run_twice(spark, monkeypatch, "fit_toxicity_model", jobs.toxicity_scores, folders)
 
     truth, texts = dict(stored_rows(data_dir, "labels", ["doc_id", "toxic"])), dict(stored_rows(data_dir))
