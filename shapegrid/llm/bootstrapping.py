@@ -110,7 +110,7 @@ class _Graph:
         return stage(patterns.join(bounds, "pattern", "left").where(at_best >= self._min_confidence).drop("at_least"))
 
     def _count_instances(self, patterns: DataFrame) -> DataFrame:
-        """``pattern, at_least``: the set bits of a bitmap of its instances, just large enough to rule the pattern out."""
+        """``pattern, at_least``: the set bits of a bitmap of its instances, just large enough to rule it out."""
         bit = F.pmod("instance", F.ceil(4 * F.col("known") / self._min_confidence) + 64).alias("bit")
         words = self._filling(patterns).select("pattern", bit).groupBy("pattern", F.expr("bit div 64"))
         counted = words.agg(F.expr("bit_count(bit_or(shiftleft(1L, int(bit % 64)))) AS bits"))

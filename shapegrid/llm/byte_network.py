@@ -67,7 +67,9 @@ class ByteNetwork:
         )
         return ByteNetwork(kernels, weights, bias)
 
-    def descend(self, batches: Iterable[tuple[np.ndarray, np.ndarray, float]], random: np.random.Generator) -> np.ndarray:
+    def descend(
+        self, batches: Iterable[tuple[np.ndarray, np.ndarray, float]], random: np.random.Generator
+    ) -> np.ndarray:
         """The sum of the Adam steps that a copy takes down the cross-entropy, on batches of windows, labels and a rate.
 
         Some windows are cut short, which teaches it short texts.
@@ -81,7 +83,7 @@ class ByteNetwork:
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (np.square(gradient) - square)
                 values -= unbiased * mean / (np.sqrt(square) + 1e-6)
-        return np.concatenate([(new - old).ravel() for new, old in zip(network.parameters, self.parameters, strict=True)])
+        return np.concatenate(list(map(np.subtract, network.parameters, self.parameters)), axis=None)
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The chance of each class for each window."""

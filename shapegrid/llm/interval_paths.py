@@ -68,7 +68,7 @@ def mark_stretches(
 def follow_paths(marked: DataFrame, window: int) -> DataFrame:
     """One row per head and path that it is on, from each document's ``key`` and list of ``start, marks``.
 
-    The row has the head's ``key``, ``start`` and ``left`` byte, and the ``length`` after which it turns off by ``byte``.
+    It has the head's ``key``, ``start`` and ``left`` byte, and the ``length`` after which it turns off by ``byte``.
     """
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +107,12 @@ def maximal_intervals(paths: DataFrame) -> DataFrame:
         F.expr(f"min(byte) = {DIVERSE} OR min(byte) != max(byte) AS scatters"),
     )
     deeper = Window.partitionBy(*PATH).orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {"occurrences": F.sum("leavers"), "first": F.min("first"), "lowest": F.min("lowest"), "highest": F.max("highest")}
+    totals = {
+        "occurrences": F.sum("leavers"),
+        "first": F.min("first"),
+        "lowest": F.min("lowest"),
+        "highest": F.max("highest"),
+    }
     intervals = leaving.withColumns({name: total.over(deeper) for name, total in totals.items()})
     maximal = f"occurrences > 1 AND (scatters OR occurrences > leavers) AND (lowest = {DIVERSE} OR lowest != highest)"
     return intervals.where(maximal).select(*PATH, "length", "occurrences", "first")
@@ -118,7 +123,8 @@ def _classify(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, window:
     listed = np.zeros(len(data), bool)
     listed[starts] = True
     starts = np.flatnonzero(listed)
-    coded = binary_column(sliding_window_view(data, window)[starts], window * np.arange(len(starts) + 1)).dictionary_encode()
+    windows = binary_column(sliding_window_view(data, window)[starts], window * np.arange(len(starts) + 1))
+    coded = windows.dictionary_encode()
     return bounds.searchsorted(starts, "right") - 1, starts, coded.indices.to_numpy().astype(np.int64), coded.dictionary
 
 

@@ -128,7 +128,9 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"),
         F.zeroifnull("groups.count").alias("n_groups"),
         F.zeroifnull("groups.occurrences").alias("group_occurrences"),
-        *(F.col(f"groups.longest.{name}").alias(f"longest_group_{name}") for name in ("start", "length", "occurrences")),
+        F.col("groups.longest.start").alias("longest_group_start"),
+        F.col("groups.longest.length").alias("longest_group_length"),
+        F.col("groups.longest.occurrences").alias("longest_group_occurrences"),
     )
 
 

@@ -61,7 +61,7 @@ def strip_boilerplate(
 
 
 def _boilerplate_by_site(docs: DataFrame, site: Column, ratio: float, keep_first: bool) -> DataFrame:
-    """Per ``site``: the ascending hashes ``known``, the text that ``keeps`` each, and the ``strides`` to search them."""
+    """Per ``site``: the ascending hashes ``known``, the text that ``keeps`` each, and ``strides`` to search them."""
     lines = F.array_distinct(F.array_compact(_hashes(F.split("text", "\n")))).alias("lines")
     copies = docs.select(site, row_key().alias("key"), lines).groupBy("site", "key.checksum")
     pages = stage(copies.agg(F.min("key").alias("key"), F.first("lines").alias("lines")))

@@ -55,7 +55,9 @@ def text_keys(texts: Sequence[str], widths: Iterable[int], wanted: BloomBits) ->
     return tuple(np.unique(np.hstack(found), axis=1))
 
 
-def _followed(codes: np.ndarray, width: int, piece: np.ndarray, end: np.ndarray, shifts: list[int]) -> Iterator[np.ndarray]:
+def _followed(
+    codes: np.ndarray, width: int, piece: np.ndarray, end: np.ndarray, shifts: list[int]
+) -> Iterator[np.ndarray]:
     """The pieces' hashes mixed with the first half of what follows them, and with the second half at each shift."""
     if half := width // 2:
         halves = _hashes(codes, half)

@@ -158,7 +158,8 @@ class _RepeatIndex:
 
 
 def _contents(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), whole_text().cast("binary").alias("content"))
+    content = whole_text().cast("binary").alias("content")
+    return docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), content)
 
 
 def _each_once(rows: DataFrame) -> DataFrame:

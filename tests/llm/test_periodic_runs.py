@@ -58,7 +58,7 @@ def test_every_short_text_of_two_symbols():
 
 NESTED = st.recursive(
     st.text("abc", max_size=3),
-    lambda inner: st.builds(lambda parts, times: "".join(parts) * times, st.lists(inner, max_size=3), st.integers(1, 7)),
+    lambda inner: st.builds(str.__mul__, st.lists(inner, max_size=3).map("".join), st.integers(1, 7)),
     max_leaves=6,
 ).map(lambda text: text[:600])
 

@@ -74,14 +74,15 @@ def by_plain_bootstrapping(texts, min_confidence=0.8, min_share=0.05):
         seeds |= {text[start:end] for _, start, end in base_spans(text)}
         words = [None, *text.lower().split(), None]
         for place, token in enumerate(re.finditer(r"\S+", text), 1):
-            contexts = [(words[place - 1],), (words[place - 2], words[place - 1]), (words[place - 1], 0, words[place + 1])]
-            mentions[token[0]].append(((n, *token.span()), contexts if place > 1 else []))
-            for pattern in mentions[token[0]][-1][1]:
+            second, left, right = words[place - 2], words[place - 1], words[place + 1]
+            patterns = [f"{left} _", f"{second} {left} _", f"{left} _ {right}"] if left else []
+            mentions[token[0]].append(((n, *token.span()), patterns))
+            for pattern in patterns:
                 slots[pattern].add(token[0])
 
     trust, earlier = dict.fromkeys(seeds, 1), None
     while trust != earlier:
-        scores = {pattern: sum(trust.get(token, 0) for token in slot) / (len(slot) + 1) for pattern, slot in slots.items()}
+        scores = {name: sum(trust.get(token, 0) for token in slot) / (len(slot) + 1) for name, slot in slots.items()}
         trusted = {pattern: round(score, 6) for pattern, score in scores.items() if round(score, 6) >= min_confidence}
         earlier, trust, spans = trust, dict.fromkeys(seeds, 1), []
         for token in set().union(*map(slots.get, trusted)) - seeds:

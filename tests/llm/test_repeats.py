@@ -104,7 +104,8 @@ def test_a_group_lists_all_its_occurrences_at_their_full_length(spark):
 def test_a_shared_middle_does_not_split_a_long_repeat(spark):
     passage = prose(3, 300)[:1000]
     docs = documents(spark, [(1, f"1{passage}2"), (2, f"34{passage}5"), (3, f"6{passage[400:700]}7")])
-    expected = [(1, 1, 1000, 1, 1), (1, 1, 1000, 2, 2), (1, 401, 300, 1, 401), (1, 401, 300, 2, 402), (1, 401, 300, 3, 1)]
+    expected = [(1, 1, 1000, *place) for place in [(1, 1), (2, 2)]]
+    expected += [(1, 401, 300, *place) for place in [(1, 401), (2, 402), (3, 1)]]
     assert_same_bag(repeat_groups(docs).collect(), expected)
 
 
