@@ -112,7 +112,9 @@ def _probes(queries: DataFrame, series: DataFrame, model: GridModel, k: int) ->
     return voted.where(f"rank <= {count}").select("query_id", "series_id").union(with_flat).distinct()
 
 
-def _vote(queries: DataFrame, side: Side, series: DataFrame, model: GridModel, reduce: Reducer, schema: str) -> DataFrame:
+def _vote(
+    queries: DataFrame, side: Side, series: DataFrame, model: GridModel, reduce: Reducer, schema: str
+) -> DataFrame:
     """Reduce all pairs of a query and a series, which have their votes but no points."""
     job = PairJob(reduce, schema, replace(side, content="packed_cells"), Side(content="packed_cells"), model)
     return compare_with_queries(queries, series, len(PackedCells(model).columns), job)

@@ -46,8 +46,8 @@ class BloomFilter:
         word, mask = _place(hashed, size, probes)
         words = ", ".join(f"bit_or(if(word % {_ROW_WORDS} = {n}, mask, 0L))" for n in range(_ROW_WORDS))
         bits = rows.selectExpr(f"{word} AS word", f"{mask} AS mask")
-        table = bits.groupBy(F.expr(f"word div {_ROW_WORDS} AS bloom_row")).agg(F.expr(f"array({words}) AS bloom_words"))
-        return cls(write_and_read(table), size, probes)
+        per_row = bits.groupBy(F.expr(f"word div {_ROW_WORDS} AS bloom_row"))
+        return cls(write_and_read(per_row.agg(F.expr(f"array({words}) AS bloom_words"))), size, probes)
 
     def passing(self, rows: DataFrame, hashed: str) -> DataFrame:
         """All rows whose hash was entered, and a few others."""

@@ -7,6 +7,7 @@ on only those of partners; the others are never shuffled, copied or normalised.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -50,8 +51,9 @@ def compare_with_stored(queries: DataFrame, series: DataFrame, job: PairJob, ban
     fetched, _ = split_by_keys(series, stored.select(*packing.columns).distinct(), 16 * len(packing.columns) + 16)
     partners = _thinned(write_and_read(fetched), packing.columns, job)
     count = max(asked.count(), stored.count())
-    sides = (_in_their_bands(*side, count) for side in ((queries, asked, job.left.key), (partners, stored, job.right.key)))
-    return compare_across(*with_shared_slices(*sides), bands.keys(), job)
+    left = _in_their_bands(queries, asked, job.left.key, count)
+    right = _in_their_bands(partners, stored, job.right.key, count)
+    return compare_across(*with_shared_slices(left, right), bands.keys(), job)
 
 
 def partner_signatures(queries: DataFrame, series: DataFrame, bands: Bands) -> list[DataFrame]:
@@ -85,7 +87,7 @@ def _thinned(series: DataFrame, cells: list[str], job: PairJob) -> DataFrame:
     return ordinary.unionByName(write_and_read(without_surplus_copies(crowds, job.right.key, job.nearest)))
 
 
-def _in_their_bands(rows: DataFrame, signatures: DataFrame, key: list[str], count: int) -> DataFrame:
+def _in_their_bands(rows: DataFrame, signatures: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     """Each row once for every band that is listed with its signature, in bins made for ``count`` rows."""
     cells = signatures.drop("band", "meeting_key").columns
     held = collect_if_small(signatures, row_bytes=16 * len(signatures.columns))

@@ -55,7 +55,8 @@ def near_cells(postings: DataFrame, buckets: np.ndarray, model: GridModel) -> Da
             wanted = f"cell IN ({', '.join(map(str, numbers))}) AND ({wanted})"
         return postings.where(f"cell IS NULL OR {wanted}")
     if 0 < share <= 1 / 8 and len(cells) <= _MAX_FILTERED_CELLS:
-        return postings.where(" OR ".join(" AND ".join(map("{} = {}".format, spec.cell_columns, cell)) for cell in cells))
+        each_cell = (" AND ".join(map("{} = {}".format, spec.cell_columns, cell)) for cell in cells)
+        return postings.where(" OR ".join(each_cell))
     return postings
 
 
@@ -195,7 +196,9 @@ def refine(
     return top_k(measure(materialize(pairs), series, queries, length, carry), k)
 
 
-def measure(pairs: DataFrame, series: DataFrame, queries: DataFrame, length: int, carry: Sequence[str] = ()) -> DataFrame:
+def measure(
+    pairs: DataFrame, series: DataFrame, queries: DataFrame, length: int, carry: Sequence[str] = ()
+) -> DataFrame:
     """The ``distance`` of pairs that are cheap to read, unranked, and otherwise as in :func:`refine`."""
     rows = only_ids(series.select("series_id", "points", *{"reason"} & set(series.columns)), pairs)
     both = attach_queries(_attach_series(pairs, accepted(screen(rows, length))), queries, length, census=pairs)

@@ -56,8 +56,8 @@ def test_ids_of_another_integer_type_are_not_lost(spark):
 @pytest.mark.parametrize("job", [probing.fetch_candidates, probing.topk_per_query, probing.keep_unmatched_queries])
 def test_beyond_the_budget_ids_are_tested_below_every_shuffle_of_points(spark, data_dir, job):
     result = job(fixed_plans(spark, 256), data_dir)
-    (test,) = (node for node in operators(result) if "bloom_words" in node.simpleString(25) and "Join" in node.nodeName())
-    scanned = test.left()
+    joins = (node for node in operators(result) if node.nodeName() == "BroadcastHashJoin")
+    (scanned,) = (join.left() for join in joins if "bloom_words" in join.simpleString(25))
     assert scans_of(scanned, "points") and "Exchange" not in [node.nodeName() for node in operators(scanned)]
     assert sum("series_id" in list(scan.schema().fieldNames()) for scan in scans_of(result, "points")) == 1
 

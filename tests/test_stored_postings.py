@@ -51,7 +51,7 @@ def test_a_batch_reads_its_cells_of_ordered_postings_and_all_of_later_ones(spark
     assert rows(index.probe(queries, 0.2).select(MATCH)) == rows(index.search(queries, 0.2).select(MATCH))
 
 
-@pytest.mark.parametrize("spec", [GridSpec(96, cell_width=4.0), GridSpec(96, 60, grid_dim=20), GridSpec(96, grid_dim=3)])
+@pytest.mark.parametrize("spec", [GridSpec(96, cell_width=4.0), GridSpec(96, 60, 20), GridSpec(96, 30, 3)])
 def test_ordering_changes_no_answer_for_signed_or_very_many_cells(spark, tmp_path, spec):
     index = build_index(series_frame(spark, POINTS[:300]), str(tmp_path), spec)
     queries = queries_frame(spark, POINTS[:9])
