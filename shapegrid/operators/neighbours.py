@@ -83,10 +83,10 @@ def knn_graph(
     series: DataFrame,
     length: int,
     k: int = 10,
-    recall: float = 0.87,
-    margin: float = 0.05,
+    recall: float = 0.93,
+    margin: float = 0.03,
     confidence: float = 0.999,
-    pivots: PivotLists = PivotLists(),
+    pivots: PivotLists = PivotLists(lists=4),
 ) -> DataFrame:
     """``series_id, rank, neighbor_id, distance``: about the ``k`` nearest others of each non-flat series.
 

@@ -141,7 +141,7 @@ def test_which_correlated_pairs_are_found_depends_on_no_other_row_and_no_limit(s
 
 
 def test_the_neighbour_graph_is_mostly_right(setup):
-    assert graph_recall(collection.knn_graph(*setup).toPandas(), brute.load(setup[1]).without_flat(), 10) >= 0.8
+    assert graph_recall(collection.knn_graph(*setup).toPandas(), brute.load(setup[1]).without_flat(), 10) >= 0.9
 
 
 def test_pivot_lists_reach_the_recall_over_several_levels_whatever_the_limits(spark, cramped):
