@@ -165,6 +165,8 @@ def _search(index: GridIndex, options: RunOptions, queries: DataFrame, carry: Se
         return index.search(queries, options.threshold, options.k, carry)
     source = index.series() if options.collection is None else options.collection
     series = _frame(queries.sparkSession, source, read_series, options)
+    if not options.shards:
+        return index.probe(queries, options.threshold, options.k, carry, series)
     pairs = _candidates(index, queries, options)
     return voting.refine(pairs, series, queries, index.model.spec.length, options.k, carry)
 

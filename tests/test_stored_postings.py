@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from shapegrid.functions.blocks import count_votes
 from shapegrid.index.batches import probe_batches
 from shapegrid.index.building import build_index
 from shapegrid.index.maintenance import append, optimize, refit
@@ -131,7 +132,8 @@ def test_searches_of_file_collections_equal_a_brute_force(spark, data_dir, tmp_p
     listed = [(series_id, points.tolist()) for series_id, points in lines.items()]
     model = fit(spark.createDataFrame(listed, "series_id bigint, points array<float>"), GridSpec(96))
     indexed, expected = objects | lines, []
-    votes = brute.votes(shapes(queries), shapes(indexed), model.weights, model.bounds)
+    # Sampled series lie exactly on the bounds, so their projections must be summed in position order.
+    votes = count_votes(model, *(model.quantize(model.sketch(shapes(side))) for side in (queries, indexed)))
     for run_no, collection in enumerate([lines, objects, indexed], start=4):
         for query_id, counts, apart in zip(queries, votes, brute.distances(shapes(queries), shapes(collection))):
             voted = dict(zip(indexed, counts.tolist(), strict=True))
