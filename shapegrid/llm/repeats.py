@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.functions.arrow import fields
@@ -29,7 +29,7 @@ from shapegrid.llm.batches import binary_column, blocks, flat_bytes, whole_group
 from shapegrid.llm.corpus import KEY_TYPE, fair_share, join_evenly, row_key, stage, whole_text
 from shapegrid.llm.interval_paths import PATH, follow_paths, mark_stretches, maximal_intervals
 from shapegrid.llm.stretches import cut_stretches
-from shapegrid.llm.suffix_array import DIVERSE, maximal_repeats
+from shapegrid.llm.suffix_array import DIVERSE, Occurrences, maximal_repeats
 from shapegrid.operators.membership import split_by_keys
 from shapegrid.operators.skew import crowded_keys, join_salted, over_capacity
 from shapegrid.runtime import parallelism, release
@@ -41,6 +41,8 @@ _MAX_VARIANTS = 20_000
 
 # The bytes before and after a passage or a stretch; DIVERSE where nothing that includes them repeats.
 _FLANKS = ["before", "after"]
+# What the repeats in a stretch cover: all of them in a copy, and in the original those that also start earlier.
+_EXTENTS = ["copy_low", "copy_high", "original_low", "original_high"]
 _GROUPS = "struct<count: bigint, occurrences: bigint, longest: struct<length: int, occurrences: bigint, start: int>>"
 
 
@@ -94,14 +96,15 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 def _repeats_by_document(rows: DataFrame, window: int) -> DataFrame:
     """For each ``key`` with repeats: the ascending ``ranges`` that also start earlier, and its marked ``stretches``."""
     index = _RepeatIndex.build(_each_once(rows), window)
-    # The repeats in one stretch all overlap, so together they are one span.
-    later = F.filter("repeats", lambda repeat: ~repeat["is_first"])
-    extents = _extent(F.col("repeats")).alias("in_copy"), _extent(later).alias("in_original")
-    span = F.when(F.struct("key", "start") == F.col("original"), F.col("in_original")).otherwise(F.col("in_copy"))
-    low, high = ((F.col("start") + span[edge]).alias(edge) for edge in ("low", "high"))
+    is_original = F.struct("key", "start") == F.col("original")
+    low, high = (
+        (F.col("start") + F.when(is_original, F.col(f"original_{edge}")).otherwise(F.col(f"copy_{edge}"))).alias(edge)
+        for edge in ("low", "high")
+    )
     found = stage(
-        index.occurrences(*extents, F.col("marks"))
+        index.occurrences()
         .select("key", "start", "marks", low, high)
+        .where("low IS NOT NULL OR length(marks) > 0")
         .groupBy("key")
         .agg(
             F.expr("sort_array(collect_list(struct(low, high)) FILTER (WHERE low IS NOT NULL)) AS ranges"),
@@ -143,11 +146,11 @@ class _RepeatIndex:
             passages = stage(stretches.join(crowded, "anchor", "left_semi").drop("anchor"))
         return cls(*(reduce(DataFrame.unionByName, frames) for frames in zip(*levels, strict=True)), tables, window)
 
-    def occurrences(self, *wanted: Column) -> DataFrame:
-        """``key, start, original`` of each stretch with ``repeats``, and the ``wanted`` expressions of those."""
+    def occurrences(self) -> DataFrame:
+        """``key, start`` of each stretch that holds a repeat, and what :func:`_scan` tells about it."""
         flanked = F.concat(F.concat_ws(" ", *_FLANKS, F.lit("")).cast("binary"), "content")
         digest = F.substring(F.unhex(F.sha2(flanked, 256)), 1, 16).alias("digest")
-        scanned = _scan(self.distinct, self.window).select(digest, "original", *wanted)
+        scanned = _scan(self.distinct, self.window).select(digest, "original", "marks", *_EXTENTS)
         capacity = fair_share(self.distinct)
         frequent = self.distinct.where(F.col("count") > capacity).select(digest, "count")
         crowded = over_capacity(frequent, ["digest"], capacity, "salts")
@@ -172,9 +175,12 @@ def _each_once(rows: DataFrame) -> DataFrame:
     return single.union(several.distinct()).drop("name")
 
 
-def _extent(repeats: Column) -> Column:
-    ends = F.transform(repeats, lambda repeat: repeat["offset"] + repeat["length"])
-    return F.struct(F.array_min(repeats["offset"]).alias("low"), F.array_max(ends).alias("high"))
+def _extent(found: Occurrences, counted: np.ndarray | slice, stretches: int) -> list[pa.Array]:
+    """Where the ``counted`` repeats of each stretch start and end, if it has any. They all overlap."""
+    low, high = np.full(stretches, np.iinfo(np.int32).max, np.int32), np.zeros(stretches, np.int32)
+    np.minimum.at(low, found.row[counted], found.offset[counted])
+    np.maximum.at(high, found.row[counted], (found.offset + found.length)[counted])
+    return [pa.array(edge, mask=high == 0) for edge in (low, high)]
 
 
 def _suspect_passages(rows: DataFrame, window: int, gram: int) -> DataFrame:
@@ -238,22 +244,21 @@ def _cut(passages: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _scan(distinct: DataFrame, window: int) -> DataFrame:
-    """The distinct stretches that hold a maximal repeat, with those ``repeats`` and the ``marks`` that extend them."""
+    """The distinct stretches that hold a maximal repeat, with their extents and the ``marks`` that extend them."""
     kept = ["content", *_FLANKS, "original"]
 
     def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "anchor"):
             (data, bounds), counts = flat_bytes(rows["content"]), rows["count"].to_numpy()
             found = maximal_repeats(data, bounds, counts > 1, window)
-            is_first = (found.row == found.first_row) & (found.offset == found.first_offset)
-            entries = pa.record_batch({"offset": found.offset, "length": found.length, "is_first": is_first})
-            holders, firsts = np.unique(found.row, return_index=True)
-            lists = pa.ListArray.from_arrays(np.append(firsts, len(entries)), entries.to_struct_array())
+            is_later = (found.row != found.first_row) | (found.offset != found.first_offset)
+            extents = [*_extent(found, slice(None), len(rows)), *_extent(found, is_later, len(rows))]
             marks = mark_stretches(data, bounds, [rows[name].to_numpy() for name in _FLANKS], counts, found, window)
-            yield rows.select(kept).append_column("marks", marks).take(holders).append_column("repeats", lists)
+            columns = [*rows.select(kept).columns, marks, *extents]
+            described = pa.record_batch(columns, names=[*kept, "marks", *_EXTENTS])
+            yield described.filter(described["copy_low"].is_valid())
 
-    added = "marks binary, repeats array<struct<offset: int, length: int, is_first: boolean>>"
-    schema = ", ".join([*fields(distinct, kept), added])
+    schema = ", ".join([*fields(distinct, kept), "marks binary", *(f"{name} int" for name in _EXTENTS)])
     by_anchor = distinct.repartition(parallelism(distinct.sparkSession), "anchor")
     return by_anchor.sortWithinPartitions("anchor", "original").mapInArrow(find_repeats, schema)
 
