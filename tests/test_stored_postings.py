@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shapegrid.functions.blocks import count_votes
+from shapegrid.functions.numeric import znormalize
 from shapegrid.index.batches import probe_batches
 from shapegrid.index.building import build_index
 from shapegrid.index.maintenance import append, optimize, refit
@@ -122,7 +123,7 @@ def test_searches_of_file_collections_equal_a_brute_force(spark, data_dir, tmp_p
         return agreeing(row.values() for row in parsed.to_pylist())
 
     def shapes(collection):
-        return brute.normalize(np.array(list(collection.values())))
+        return znormalize(np.array(list(collection.values())))[0]
 
     decoded = []
     for record in brute.rows_of(data_dir, "series_blobs"):
@@ -132,7 +133,7 @@ def test_searches_of_file_collections_equal_a_brute_force(spark, data_dir, tmp_p
     listed = [(series_id, points.tolist()) for series_id, points in lines.items()]
     model = fit(spark.createDataFrame(listed, "series_id bigint, points array<float>"), GridSpec(96))
     indexed, expected = objects | lines, []
-    # Sampled series lie exactly on the bounds, so their projections must be summed in position order.
+    # Sampled series lie exactly on the bounds, so all their sums must be taken in position order.
     votes = count_votes(model, *(model.quantize(model.sketch(shapes(side))) for side in (queries, indexed)))
     for run_no, collection in enumerate([lines, objects, indexed], start=4):
         for query_id, counts, apart in zip(queries, votes, brute.distances(shapes(queries), shapes(collection))):
