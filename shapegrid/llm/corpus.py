@@ -91,17 +91,14 @@ def balanced_sample(docs: DataFrame, labelled: DataFrame, max_docs: int) -> Data
     does not depend on order or partitioning, and any number of copies take one place.
     """
     distinct = stage(labelled.select("label", "checksum").distinct())
-    counts = distinct.groupBy("label").count()
+    counts = distinct.groupBy("label").agg(F.count("*").alias("count"), F.min("checksum").alias("lowest"))
     sizes = counts.limit(max_docs + 1).toArrow()
     if sizes.num_rows > max_docs:
         raise ValueError("there are too many different labels to learn them from a sample")
     allowance = max_docs // max(sizes.num_rows, 1)
-    # Only about twice the allowance reach the window that picks the lowest checksums.
-    chosen = (
-        distinct.join(broadcast_rows(sizes, counts), "label")
-        .where((F.col("checksum") / 2.0**64 + 0.5) * F.col("count") <= 2 * allowance + 64)
-        .selectExpr("checksum", "label", "row_number() OVER (PARTITION BY label ORDER BY checksum) AS place")
-        .where(F.col("place") <= allowance)
-    )
-    drawn = docs.select(text_checksum(), whole_text().alias("text")).join(F.broadcast(chosen), "checksum")
-    return stage(drawn.drop("place").distinct())
+    # Checksums are spread evenly, so a text's place within its label can be told without sorting them.
+    place = (F.col("checksum").cast("double") - F.col("lowest")) / 2.0**64 * F.col("count")
+    placed = distinct.join(broadcast_rows(sizes, counts), "label").where(place < allowance)
+    chosen = placed.orderBy(place, "label").limit(max_docs).select("checksum", "label")
+    drawn = docs.select(text_checksum(), whole_text().alias("text"))
+    return stage(drawn.join(broadcast_rows(chosen.toArrow(), chosen), "checksum").distinct())
