@@ -88,9 +88,11 @@ def _thinned(series: DataFrame, cells: list[str], job: PairJob) -> DataFrame:
 
 
 def _in_their_bands(rows: DataFrame, signatures: DataFrame, key: Sequence[str], count: int) -> DataFrame:
-    """Each row once for every band that is listed with its signature, in bins made for ``count`` rows."""
+    """Each row once for every band that is listed with its signature, in bins for ``count`` rows of all bands."""
     cells = signatures.drop("band", "meeting_key").columns
     held = collect_if_small(signatures, row_bytes=16 * len(signatures.columns))
     if held is None:
-        return with_bins(join_skewed(rows, signatures, cells, spread_by=", ".join(key)), count)
-    return with_bins(rows.join(broadcast_rows(held, signatures), cells), count)
+        banded = join_skewed(rows, signatures, cells, spread_by=", ".join(key))
+    else:
+        banded = rows.join(broadcast_rows(held, signatures), cells)
+    return with_bins(banded, count, per_tile=1)

@@ -5,8 +5,8 @@ of the collection. A batch several times that size does so in as many scans, whi
 the comparing itself. Only a batch that is a collection in its own right is shuffled with the series:
 by bands of grids if the job needs votes, and otherwise into tiles that cover all pairs.
 
-Stored series bring their packed cells, so a large batch is joined with those instead (see
-``operators.partners``), unless it asks for so few votes that nearly every series would have a partner.
+Stored series bring their packed cells, so a batch is joined with those as soon as that beats scanning
+(see ``operators.partners``), which is late if it asks for so few votes that most series have a partner.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ from shapegrid.operators.tiles import PairJob, compare_across, in_shared_bins
 from shapegrid.runtime import Limits, collect_if_small, materialize
 
 _MAX_SCANS = 16
+# A join on stored cells costs about as much as this many scans.
+_SCANS_PER_JOIN = 4
 _MAX_INLINE_QUERIES = 8
 _QUERIES_PER_STEP = 32
 # With more candidates than this share of the series, every page holds one, and listing them skips nothing.
@@ -67,7 +69,8 @@ def compare_with_queries(
     size = count * row_bytes
     if _votes_on_stored_cells(job, min_votes):
         bands = stored_bands(job, min_votes, count)
-        if bands.chance * _PAIRS_PER_LOOKUP < 1 or size > _MAX_SCANS * budget:
+        selective = bands.chance * _PAIRS_PER_LOOKUP < 1
+        if size > (_SCANS_PER_JOIN if selective else _MAX_SCANS) * budget:
             return compare_with_stored(queries, series, job, bands)
     if size <= _MAX_SCANS * budget:
         scans = math.ceil(size / budget)
