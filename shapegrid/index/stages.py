@@ -156,8 +156,7 @@ def _candidates(index: GridIndex, queries: DataFrame, options: RunOptions) -> Da
     mirror = ShardMirror(index, options.shards)
     if not mirror.is_current():
         raise ValueError("the index has changed since its postings were written to the databases; run without a search")
-    postings, model = mirror.open()
-    return voting.candidates(postings, queries, model, options.threshold)
+    return mirror.candidates(queries, options.threshold)
 
 
 def _search(index: GridIndex, options: RunOptions, queries: DataFrame, carry: Sequence[str]) -> DataFrame:

@@ -90,14 +90,3 @@ def query_cost(summaries: DataFrame, queries: DataFrame, model: GridModel) -> Da
         F.expr("coalesce(sum(postings), 0) AS collisions"),
         F.expr("hll_sketch_estimate(hll_union_agg(members, true)) AS touched_series"),
     )
-
-
-def cell_changes(before: DataFrame, after: DataFrame, spec: GridSpec) -> DataFrame:
-    """Per cell of either state of some postings: its ``postings`` after, and the series ``added`` and ``removed``."""
-    both = before.selectExpr("*", "false AS later").unionByName(after.selectExpr("*", "true AS later"))
-    series = both.groupBy(*spec.cell_columns, "series_id").agg(
-        F.expr("min(later) AS new"), F.expr("max(later) AS held")
-    )
-    return series.groupBy(*spec.cell_columns).agg(
-        F.expr("count_if(held) AS postings"), F.expr("count_if(new) AS added"), F.expr("count_if(NOT held) AS removed")
-    )

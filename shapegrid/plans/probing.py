@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from shapegrid.index import maintenance
 from shapegrid.index.batches import probe_batches
 from shapegrid.index.building import build_index, empty_index
-from shapegrid.index.mirror import ShardMirror
+from shapegrid.index.mirror import ShardMirror, shard_candidates
 from shapegrid.index.stored import ShardedIndex
 from shapegrid.operators import health, voting
 from shapegrid.operators.changes import series_after_changes
 from shapegrid.operators.sketching import in_cell_order, postings_of
 from shapegrid.operators.topk import with_unmatched
 from shapegrid.plans.tables import CLOSE, LENGTH, SIMILAR, SPEC, Tables
-from shapegrid.runtime import concurrently, materialize, scratch_scope, timed
+from shapegrid.runtime import concurrently, materialize, scratch_scope, timed, write_and_read
 from shapegrid.sources.jdbc import JdbcShards, embedded_shards, open_sharded, save_sharded
 from shapegrid.sources.models import stored_model
 from shapegrid.sources.store import Store, publish
@@ -127,7 +127,7 @@ def union_shards(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def postings_jdbc(
     spark: SparkSession, data_dir: str, out: str | None = None, shards: JdbcShards | None = None
 ) -> DataFrame:
-    """Keep the postings in relational ``shards``, and find the queries' candidates from there.
+    """Keep the postings in relational ``shards``, and let those count the queries' votes.
 
     Without ``shards``, four databases inside this process are used, which only a local session can do.
     """
@@ -135,8 +135,9 @@ def postings_jdbc(
     model = tables.model()
     with nullcontext(shards) if shards else embedded_shards(spark, SHARDS) as databases:
         save_sharded(postings_of(tables.series(), model), model, databases, tables.out("shards"))
-        postings, stored_model = open_sharded(spark, tables.out("shards"), databases.properties)
-        return materialize(voting.candidates(postings, tables.queries(), stored_model, SIMILAR))
+        access = {"properties": databases.properties, "connections": databases.connections}
+        noted, noted_model = open_sharded(spark, tables.out("shards"), **access)
+        return materialize(shard_candidates(noted, noted_model, tables.queries(), SIMILAR))
 
 
 def sync_database_shards(
@@ -145,6 +146,7 @@ def sync_database_shards(
     """Keep ``shards`` in step with an index through its life, and tell how each step changed each cell there.
 
     The steps are one append per delivery, the feed of corrections, the last append once more, and a refit.
+    The databases count their own cells, so no posting is read back.
     """
     tables = Tables(spark, data_dir, out)
     series = tables.series()
@@ -158,14 +160,13 @@ def sync_database_shards(
         ("retry", partial(maintenance.append, index, deliveries[-1] if deliveries else series)),
         ("refit", partial(maintenance.refit, index)),
     ]
-    held, reports = index.postings(), []
+    reports = []
     with nullcontext(shards) if shards else embedded_shards(spark, SHARDS) as databases:
         mirror = ShardMirror(index, databases)
         for number, (kind, step) in enumerate(steps, start=1):
             step()
             mirror.sync()
-            before, held = held, materialize(mirror.open()[0])
-            changed = health.cell_changes(before, held, SPEC)
+            changed = write_and_read(mirror.last_changes())
             reports.append(changed.selectExpr(f"{number} AS step_no", f"'{kind}' AS step_kind", "*"))
     return reduce(DataFrame.union, reports)
 

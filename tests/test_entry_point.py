@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
-from unittest import mock
 
 import pytest
 
@@ -16,6 +15,7 @@ from shapegrid.operators.sketching import postings_of
 from shapegrid.sources.jdbc import JdbcShards, ShardWriteError, embedded_shards, open_sharded, save_sharded
 from shapegrid.sources.result_lines import parse_results, read_result_lines
 from tests.frames import queries_frame, rows, series_frame, walks
+from tests.patching import replaced
 
 POINTS = walks(80, length=20)
 
@@ -118,7 +118,7 @@ def test_an_append_sends_the_databases_only_its_own_postings(spark, inputs):
         sent.append(postings.count())
         write(shards, postings, *arguments, **options)
 
-    with embedded_shards(spark, 2) as shards, mock.patch.object(JdbcShards, "write", counting):
+    with embedded_shards(spark, 2) as shards, replaced(JdbcShards, "write", counting):
         for name in ("first.csv", "more.txt", "more.txt"):
             run_stages(spark, RunOptions(f"{inputs}/index", f"{inputs}/{name}", force_build=True, shards=shards))
     assert sent == [50 * 15, 30 * 15, 0]
@@ -144,7 +144,8 @@ def test_a_failed_shard_is_reported_and_the_retry_doubles_nothing(spark, tmp_pat
             open_sharded(spark, str(tmp_path))
 
         save_sharded(postings, model, replace(shards, series_per_batch=7), str(tmp_path))
-        stored, stored_model = open_sharded(spark, str(tmp_path))
+        noted, stored_model = open_sharded(spark, str(tmp_path))
+        stored = noted.read(spark, model.spec)
         assert rows(stored.select(*postings.columns)) == rows(postings) and stored_model == model
         first_shard = replace(shards, urls=shards.urls[:1]).read(spark, model.spec)
         assert {count for _, count in first_shard.groupBy("series_id").count().collect()} == {15}
