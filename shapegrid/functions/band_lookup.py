@@ -16,6 +16,7 @@ from shapegrid.functions.packed_cells import PackedCells
 _SERIES_PER_BLOCK = 512
 # The queries under a key that holds more are compared as a block, and not listed for each series.
 _MAX_LISTED = 16
+_PAIRS_PER_STEP = 1 << 16
 _MULTIPLIER = 0x2545F4914F6CDD1D
 
 
@@ -45,6 +46,17 @@ class BandLookup:
             if len(series):
                 yield queries, series
 
+    def voted_pairs(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In bounded steps, the positions among the filed and among ``words`` of each meeting with enough votes."""
+        groups = self._groups.get_indexer(self._keys(words).ravel())
+        hits = np.flatnonzero(groups >= 0)
+        steps = np.cumsum(self._sizes[groups[hits]]) // _PAIRS_PER_STEP
+        for step in np.split(hits, np.flatnonzero(np.diff(steps)) + 1):
+            filed, hit = self._members_of(groups[step])
+            met = (step % max(words.shape[1], 1))[hit]
+            votes = self._packing.count_votes(self._words.take(filed, axis=1), words.take(met, axis=1))
+            yield filed[votes >= self._min_votes], met[votes >= self._min_votes]
+
     def _narrow(self, groups: np.ndarray, series: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count the votes behind each hit on a small group, since most are by chance."""
         large = self._sizes[groups] > _MAX_LISTED
@@ -67,3 +79,21 @@ class BandLookup:
             keys = keys * _MULTIPLIER
             keys = (keys ^ keys >> 29) + (word & mask[:, None])
         return keys * _MULTIPLIER
+
+
+def partners_by_band(
+    packing: PackedCells, bands: list[list[int]], min_votes: int, left: np.ndarray, right: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each band, masks of the left and the right rows that first meet a row with enough votes in it.
+
+    The right side is filed under one band at a time, so memory stays at a few numbers per row.
+    """
+    masks = np.array([packing.word_masks(band) for band in bands])[:, :, None]
+    for number, band in enumerate(bands):
+        left_found, right_found = np.zeros(left.shape[1], bool), np.zeros(right.shape[1], bool)
+        for j, i in BandLookup(packing, [band], min_votes, right).voted_pairs(left):
+            for earlier in masks[:number] if len(i) else ():
+                apart = ((left[:, i] ^ right[:, j]) & earlier).any(axis=0)
+                i, j = i[apart], j[apart]
+            left_found[i] = right_found[j] = True
+        yield left_found, right_found

@@ -3,17 +3,22 @@
 A series' *signature* is all its cells. Signatures alone decide who has a partner, and equal ones count
 once, so a group of copies of any size is one row. Stored points are read in a single scan, which passes
 on only those of partners; the others are never shuffled, copied or normalised.
+
+A signature is some thirty times smaller than a query, so those of a batch can often be broadcast although
+its points cannot. The join then happens inside the scan of the stored cells, and only otherwise by a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shapegrid.functions.arrow import Columns, derive, to_matrix
+from shapegrid.functions.arrow import Columns, chunks, derive, to_matrix
+from shapegrid.functions.band_lookup import partners_by_band
 from shapegrid.functions.numeric import znormalize
 from shapegrid.functions.packed_cells import PackedCells
 from shapegrid.operators.banding import Bands
@@ -29,6 +34,9 @@ _PAIRS_PER_FILTERED_ROW = 100
 # A signature with more series than this is searched for copies that no list has room for.
 _MAX_UNTHINNED = 64
 
+# Stored signatures that a task joins at a time. All broadcast ones are hashed again for each such chunk.
+_SIGNATURES_PER_CHUNK = 1 << 19
+
 _SLICES = "greatest(left_slices, right_slices)"
 
 
@@ -57,15 +65,38 @@ def compare_with_stored(queries: DataFrame, series: DataFrame, job: PairJob, ban
 
 
 def partner_signatures(queries: DataFrame, series: DataFrame, bands: Bands) -> list[DataFrame]:
-    """The signatures of either side that have a partner, each with the bands in which it may first meet one.
-
-    A stored series' band reaches the shuffle only if it passes a Bloom filter of the queries' bands.
-    """
+    """The signatures of either side that have a partner, each with the bands in which it may first meet one."""
     cells = PackedCells(bands.model).columns
-    distinct = write_and_read(queries.select(*cells).distinct())
+    distinct, stored = queries.select(*cells).distinct(), series.select(*cells)
+    held = collect_if_small(distinct, row_bytes=16 * len(cells))
+    return _join_by_shuffle(distinct, stored, bands) if held is None else _join_in_scan(held, stored, bands)
+
+
+def _join_in_scan(asked: pa.Table, stored: DataFrame, bands: Bands) -> list[DataFrame]:
+    """Each task joins its own signatures with the queries', and hands on only those that have a partner."""
+    packing, shared = PackedCells(bands.model), stored.sparkSession.sparkContext.broadcast(asked)
+    partners = partial(partners_by_band, packing, bands.grids, bands.min_votes)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chunks(batches, _SIGNATURES_PER_CHUNK):
+            distinct = rows.group_by(packing.columns, use_threads=False).aggregate([])
+            sides = [np.array([side[name].to_numpy() for name in packing.columns]) for side in (shared.value, distinct)]
+            for band, found in enumerate(partners(*sides)):
+                for side, (words, has_partner) in enumerate(zip(sides, found, strict=True)):
+                    labels = np.repeat(np.int32([[band], [side]]), has_partner.sum(), axis=1)
+                    yield pa.record_batch([*words[:, has_partner], *labels], names=[*packing.columns, "band", "side"])
+
+    joined = stored.mapInArrow(join, f"{packing.schema}, band int, side int").distinct()
+    both = write_and_read(joined.selectExpr("*", f"{bands.keys()}[band] AS meeting_key"))
+    return [both.where(f"side = {side}").drop("side") for side in (0, 1)]
+
+
+def _join_by_shuffle(queries: DataFrame, stored: DataFrame, bands: Bands) -> list[DataFrame]:
+    """A stored signature's band reaches the shuffle only if it passes a Bloom filter of the queries' bands."""
+    distinct, cells = write_and_read(queries), queries.columns
     asked, count = per_band(distinct, bands.keys()), distinct.count()
     wanted = BloomFilter.of(asked, "meeting_key", count * len(bands.grids))
-    met = write_and_read(wanted.passing(per_band(series.select(*cells), bands.keys()), "meeting_key").distinct())
+    met = write_and_read(wanted.passing(per_band(stored, bands.keys()), "meeting_key").distinct())
 
     size = max(count, met.count() // len(bands.grids))
     sides = with_shared_slices(with_bins(asked, size), with_bins(met, size))

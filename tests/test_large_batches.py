@@ -5,9 +5,11 @@ from __future__ import annotations
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shapegrid.functions.band_lookup import BandLookup
+from shapegrid.functions import band_lookup
+from shapegrid.functions.band_lookup import BandLookup, partners_by_band
 from shapegrid.functions.blocks import count_votes
 from shapegrid.functions.packed_cells import PackedCells
 from shapegrid.index import tuned
@@ -20,6 +22,7 @@ from shapegrid.operators.search import Criteria, all_matches, search
 from shapegrid.runtime import write_and_read
 from tests.brute_force import distances, normalize, votes
 from tests.frames import queries_frame, rows, series_frame, walks
+from tests.patching import forbidden, replaced
 
 # Unrelated walks, a family of near copies, and many flat series, which are all copies of one another.
 SERIES = np.vstack([walks(3000), walks(1, seed=1) + 0.02 * walks(150, seed=2), np.ones((400, 96))]).astype(np.float32)
@@ -77,6 +80,34 @@ def test_a_lookup_puts_each_voted_pair_into_one_block_and_few_others(model, true
     assert (seen[true_votes >= min_votes] == 1).all() and seen.max() == 1 and seen.mean() < 0.1
 
 
+@pytest.mark.parametrize("min_votes", [3, 9, 15])
+def test_each_side_is_marked_in_exactly_the_bands_where_it_first_meets_a_partner(model, true_votes, min_votes):
+    packing, bands = PackedCells(model), Bands.covering(model, min_votes, 10**6).grids
+    asked, stored = (model.buckets(normalize(points.astype(float))) for points in (ASKED, SERIES))
+    i, j = np.nonzero(true_votes >= min_votes)
+    same = (asked[i] == stored[j]).reshape(-1, 15, 2).all(axis=2)
+    first = np.argmax([same[:, band].all(axis=1) for band in bands], axis=0)
+    with mock.patch.object(band_lookup, "_PAIRS_PER_STEP", 300):
+        found = list(partners_by_band(packing, bands, min_votes, packing.words(asked), packing.words(stored)))
+    assert [[set(np.flatnonzero(side)) for side in sides] for sides in found] == [
+        [set(i[first == band]), set(j[first == band])] for band in range(len(bands))
+    ]
+
+
+def test_signatures_that_fit_a_broadcast_find_the_partners_that_a_shuffle_does(spark, model):
+    packing, bands = PackedCells(model), Bands.covering(model, 9, len(ASKED))
+    sides = [pa.table(packing.pack(normalize(points.astype(float)))) for points in (ASKED, SERIES)]
+
+    def partnered(budget: int) -> list[list[tuple]]:
+        frames = map(session_with(spark, broadcastBytes=budget).createDataFrame, sides)
+        return [rows(side) for side in partners.partner_signatures(*frames, bands)]
+
+    with forbidden(partners, "_join_by_shuffle"):
+        in_scan = partnered(200_000)
+    with forbidden(partners, "_join_in_scan"):
+        assert in_scan == partnered(30_000) and all(in_scan)
+
+
 def test_a_broadcast_batch_is_looked_up_in_bands_with_or_without_an_index(spark, model, true_matches, tmp_path):
     series, queries = series_frame(spark, SERIES), queries_frame(spark, ASKED)
     indexed = build_index(series, str(tmp_path), model).search(queries.union(queries.limit(5)), 0.6)
@@ -84,7 +115,7 @@ def test_a_broadcast_batch_is_looked_up_in_bands_with_or_without_an_index(spark,
         assert rows(found.select("query_id", "rank", "series_id", "votes")) == true_matches
 
 
-@pytest.mark.parametrize(("budget", "surplus"), [(200_000, 0), (2000, 30)])
+@pytest.mark.parametrize(("budget", "surplus"), [(200_000, 0), (30_000, 0), (2000, 30)])
 def test_beyond_the_budget_only_the_points_of_partners_leave_the_scan(
     spark, model, true_votes, true_matches, tmp_path, budget, surplus
 ):
@@ -97,7 +128,7 @@ def test_beyond_the_budget_only_the_points_of_partners_leave_the_scan(
             copied.append({row.series_id for row in stored.select("series_id").collect()})
         return stored
 
-    with mock.patch.object(partners, "write_and_read", noting):
+    with replaced(partners, "write_and_read", noting):
         found = index.search(queries_frame(session, ASKED), 0.6)
     assert rows(found.select("query_id", "rank", "series_id", "votes")) == true_matches
     assert not set(found.inputFiles()) & set(index.series().inputFiles())
@@ -127,7 +158,7 @@ def test_a_tuned_search_fetches_only_the_series_that_it_measures(spark, tmp_path
         fetched.append(only_ids(series, wanted))
         return fetched[-1]
 
-    with mock.patch.object(tuned, "only_ids", noting), mock.patch.object(voting, "only_ids", noting):
+    with replaced(tuned, "only_ids", noting), replaced(voting, "only_ids", noting):
         matches, measured = tuned.search_tuned(index, queries_frame(spark, ASKED[210:212]))
     assert matches.count() == 20 and len(fetched) == 2
     assert sum(frame.count() for frame in fetched) <= measured < len(SERIES) / 5
