@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.index.stored import GridIndex
+from shapegrid.operators.sketching import to_postings, with_buckets
 from shapegrid.operators.topk import with_unmatched
-from shapegrid.runtime import concurrently, timed, write_and_read
+from shapegrid.runtime import concurrently, release, timed, write_and_read
 
 
 def probe_batches(
@@ -22,15 +23,25 @@ def probe_batches(
     took are logged and returned.
     """
     seconds: dict[str, float] = {}
+    queries = write_and_read(queries)
 
-    def answer(value: object) -> DataFrame:
+    def answer(value: object, postings: int) -> DataFrame:
         label = F.lit(value).cast(queries.schema[by].dataType)
         batch = queries.where(F.col(by).eqNullSafe(label))
         with timed(f"batch {value}", seconds):
             ranked = index.probe(batch, threshold, k).select("query_id", "rank", "series_id", "votes", "distance")
-            read = F.lit(index.postings_for(batch).count()).cast("bigint")
+            read = F.lit(postings).cast("bigint")
             return write_and_read(with_unmatched(ranked, batch).withColumns({by: label, "batch_postings": read}))
 
-    values = [value for (value,) in queries.select(by).distinct().collect()] or [None]
-    answers = concurrently(queries.sparkSession, [partial(answer, value) for value in values])
+    batches = _postings_per_batch(index, queries, by).collect() or [(None, 0)]
+    answers = concurrently(queries.sparkSession, [partial(answer, *batch) for batch in batches])
+    release(queries)
     return reduce(DataFrame.union, answers), seconds
+
+
+def _postings_per_batch(index: GridIndex, queries: DataFrame, by: str) -> DataFrame:
+    """Each value of ``by`` with the number of postings in its cells. A cell that many batches want is read once."""
+    spec = index.model.spec
+    sizes = index.postings_for(queries).groupBy(*spec.cell_columns).agg(F.count("*").alias("batch_postings"))
+    cells = to_postings(with_buckets(queries, index.model, [by]), spec, [by]).distinct()
+    return cells.join(sizes, spec.cell_columns, "left").groupBy(by).agg(F.zeroifnull(F.sum("batch_postings")))
