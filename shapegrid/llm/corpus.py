@@ -54,6 +54,18 @@ def stage(frame: DataFrame) -> DataFrame:
         return write_and_read(frame)
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """A stored table in enough parts to keep the cores busy.
+
+    Parquet splits only between row groups. A table with so few that over half the cores would idle in
+    every pass is dealt out and staged once; any other is returned as it is.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(docs.inputFiles()) >= cores or 2 * docs.select(F.spark_partition_id()).distinct().count() >= cores:
+        return docs
+    return stage(docs.repartition(cores))
+
+
 def fair_share(rows: DataFrame) -> int:
     """How many rows one key may have before it is split: no more than an even share of one task."""
     spark = rows.sparkSession

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from shapegrid.llm import jobs
+from shapegrid.llm.corpus import spread
 from shapegrid.runtime import small_frame, write_and_read
 from tests.llm.corpora import assert_same_bag, documents, odd_rows, prose, table_folder
 from tests.plans import fixed_plans, shuffles_of
@@ -97,3 +98,10 @@ def test_a_verdict_is_applied_without_shuffling_text(spark, folder, name):
 def test_every_stage_accepts_an_empty_table(spark, folder):
     for _, apply in corpus_pipeline.STAGES:
         assert apply(spark, documents(spark, []), folder).collect() == []
+
+
+def test_only_a_table_that_would_leave_cores_idle_is_dealt_out(spark):
+    cores, docs = spark.sparkContext.defaultParallelism, spark.range(0, 1000, 1, 1).toDF("doc_id")
+    dealt = spread(write_and_read(docs))
+    assert 2 * len(dealt.inputFiles()) >= cores and sorted(dealt.collect()) == docs.collect()
+    assert spread(dealt) is dealt
