@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapegrid.llm.corpus import stage
+from shapegrid.llm.corpus import spread, stage
 from shapegrid.llm.decontamination import drop_contaminated
 from shapegrid.llm.jobs import read_table, tokenize
 from shapegrid.llm.language_id import fit_language_model, keep_identified
@@ -76,7 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_table(spark, sf_dir)
+    docs = spread(read_table(spark, sf_dir))
     for _, apply in STAGES:
         earlier, docs = docs, stage(apply(spark, docs, sf_dir))
         release(earlier)
