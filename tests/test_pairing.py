@@ -21,6 +21,7 @@ from shapegrid.operators.tiles import PairJob, compare_within, in_bins
 from shapegrid.operators.topk import merge_top_k
 from tests.brute_force import distances, normalize
 from tests.frames import queries_frame, rows, series_frame, walks
+from tests.patching import forbidden
 
 
 def comparison(left: np.ndarray, right: np.ndarray) -> Comparison:
@@ -155,14 +156,14 @@ def test_relaxing_ends_at_no_votes_in_a_small_collection(spark):
     assert rows(found.select("rank", "min_votes")) == [(1, 0), (2, 0), (3, 0), (4, 0)]
 
 
-def test_a_large_relaxed_batch_is_settled_in_bands_until_the_rest_fits_a_scan(spark, cramped, monkeypatch):
+def test_a_large_relaxed_batch_is_settled_in_bands_until_the_rest_fits_a_scan(spark, cramped):
     points = np.vstack([walks(60), walks(1) + 0.01 * walks(12, seed=3)])
     criteria = Criteria.voting(fit(series_frame(spark, walks(400)), GridSpec(96, sample_fraction=1.0)), 0.6)
-    monkeypatch.setattr(scanning, "compare_across", lambda *_: pytest.fail("all pairs were tiled"))
-    scanned, banded = (
-        relaxed_search(series_frame(session, points), queries_frame(session, walks(40)), criteria)
-        for session in (spark, cramped)
-    )
+    with forbidden(scanning, "compare_across"):
+        scanned, banded = (
+            relaxed_search(series_frame(session, points), queries_frame(session, walks(40)), criteria)
+            for session in (spark, cramped)
+        )
     stops = [row.min_votes for row in scanned.where("rank = 1").collect()]
     assert rows(banded) == rows(scanned) and {0, 1, 9} <= set(stops)
 
