@@ -6,6 +6,7 @@ import json
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import islice
+from threading import current_thread, main_thread
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -129,7 +130,11 @@ def test_only_the_points_of_candidates_reach_python(spark, model, path, count, t
             seen.add(rows.num_rows if side.placed else 0)
             return super().read(rows, side)
 
-    with mock.patch("shapegrid.operators.search.PairJob", CountingJob):
+    def own_job(*arguments, **options) -> PairJob:
+        """Jobs that run in the background must not add to the count."""
+        return (CountingJob if current_thread() is main_thread() else PairJob)(*arguments, **options)
+
+    with mock.patch("shapegrid.operators.search.PairJob", own_job):
         found = index.search(queries, threshold)
     assert rows(found) == rows(search(index.series(), queries, Criteria.voting(model, threshold)))
     assert 0 < seen.value == index.candidates(queries, threshold).select("series_id").distinct().count() < 3000
