@@ -18,10 +18,12 @@ import pyarrow.compute as pc
 from shapegrid.functions.arrow import to_matrix, with_columns
 from shapegrid.functions.numeric import (
     DISTANCE_DECIMALS,
+    as_targets,
     rough_error,
     rough_squared_distances,
     rounded_distance_range,
     squared_distances,
+    squared_distances_to,
     to_distance,
     znormalize,
 )
@@ -79,6 +81,11 @@ class Block:
     def __len__(self) -> int:
         return len(self.z)
 
+    @cached_property
+    def coarse(self) -> np.ndarray:
+        """The series as 32-bit targets, which rule out far pairs at half the cost. No result is taken from them."""
+        return as_targets(self.z, np.float32)
+
     def take(self, positions: np.ndarray) -> Block:
         """The series at the given ascending positions."""
         if len(positions) == len(self):
@@ -157,14 +164,12 @@ class Comparison:
 
     def _contenders(self, mask: np.ndarray, k: int) -> np.ndarray:
         """Drop the pairs that cannot be among a left row's ``k`` nearest, even after rounding."""
-        error = rough_error(self.left.z.shape[1])
-        squares = self.rough_squares if mask.all() else np.where(mask, self.rough_squares, np.inf)
-        # The k-th smallest of some groups' minima is at least the k-th smallest value, and quicker to find.
-        groups = min(_GROUPS_PER_MATCH * k, len(self.right))
-        grouped = squares[:, : len(self.right) // groups * groups].reshape(len(squares), -1, groups)
-        kth = squares.min(axis=1) if k == 1 else np.partition(grouped.min(axis=1), k - 1, axis=1)[:, k - 1]
-        farthest = np.square(np.sqrt(kth + error) + _ROUNDING_STEP) + error
-        mask = mask & (squares <= farthest[:, None])
+        length, groups = self.left.z.shape[1], min(_GROUPS_PER_MATCH * k, len(self.right))
+        coarse = squared_distances_to(self.left.z, self.right.coarse)
+        mask = _about_nearest(mask, coarse, rough_error(length, np.float32), k, groups)
+        if np.count_nonzero(mask) <= len(self.left) * groups:
+            return mask
+        mask = _about_nearest(mask, self.rough_squares.copy(), rough_error(length), k, groups)
         before = 2 * mask.size
         while len(self.left) * groups < (remaining := np.count_nonzero(mask)) < 0.9 * before:
             mask, before = self._break_ties(mask, k), remaining
@@ -219,6 +224,16 @@ def first_meetings(left: np.ndarray, right: np.ndarray, band: int) -> np.ndarray
     return mask
 
 
+def _about_nearest(mask: np.ndarray, squares: np.ndarray, error: float, k: int, groups: int) -> np.ndarray:
+    """The pairs of ``mask`` that may be among a row's ``k`` nearest. The other pairs' ``squares`` are overwritten."""
+    np.copyto(squares, np.inf, where=~mask)
+    # The k-th smallest of some groups' minima is at least the k-th smallest value, and quicker to find.
+    grouped = squares[:, : squares.shape[1] // groups * groups].reshape(len(squares), -1, groups)
+    kth = squares.min(axis=1) if k == 1 else np.partition(grouped.min(axis=1), k - 1, axis=1)[:, k - 1]
+    farthest = np.square(np.sqrt(kth + error) + _ROUNDING_STEP) + error
+    return mask & (squares <= farthest[:, None])
+
+
 def _is_dense(mask: np.ndarray) -> bool:
     return np.count_nonzero(mask) > _DENSE_SHARE * mask.size
 

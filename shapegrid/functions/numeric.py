@@ -66,13 +66,23 @@ def squared_distances(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.
 
 def rough_squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared distances of all rows to all rows by one matrix product, good to :func:`rough_error`."""
-    extended_left = np.column_stack([-2.0 * left, _squared_norms(left), np.ones(len(left))])
-    return extended_left @ np.column_stack([right, np.ones(len(right)), _squared_norms(right)]).T
+    return squared_distances_to(left, as_targets(right))
 
 
-def rough_error(length: int) -> float:
+def as_targets(rows: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+    """Rows in the form that :func:`squared_distances_to` multiplies by."""
+    return np.hstack([rows, np.ones((len(rows), 1)), _squared_norms(rows)[:, None]], dtype=dtype)
+
+
+def squared_distances_to(rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """:func:`rough_squared_distances` in the precision of the ``targets``."""
+    extended = [-2.0 * rows, _squared_norms(rows)[:, None], np.ones((len(rows), 1))]
+    return np.hstack(extended, dtype=targets.dtype) @ targets.T
+
+
+def rough_error(length: int, dtype: type = np.float64) -> float:
     """Worst rounding error of :func:`rough_squared_distances` on normalised series."""
-    return 2 * length * _relative_error(length)
+    return 2 * length * _relative_error(length, dtype)
 
 
 def rounded_distance_range(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,6 +113,6 @@ def _squared_norms(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)
 
 
-def _relative_error(length: int) -> float:
+def _relative_error(length: int, dtype: type = np.float64) -> float:
     """How far two ways of summing a squared distance can differ, as a share of the two rows' squared norms."""
-    return 3 * (length + 4) * float(np.finfo(np.float64).eps)
+    return 3 * (length + 4) * float(np.finfo(dtype).eps)

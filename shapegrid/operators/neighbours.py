@@ -9,28 +9,32 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.functions.arrow import with_columns
-from shapegrid.functions.blocks import Comparison, Side
+from shapegrid.functions.arrow import chunks, fields, with_columns
+from shapegrid.functions.blocks import Block, Comparison, Side
 from shapegrid.functions.expressions import in_sample
 from shapegrid.functions.numeric import to_distance
+from shapegrid.functions.pivots import PivotLevels
 from shapegrid.operators.copies import CopyGroups, fingerprints
 from shapegrid.operators.search import Criteria, scan_matches
 from shapegrid.operators.sketching import points_once
-from shapegrid.operators.tiles import PairJob, compare_across, compare_within, in_bins, in_shared_bins
+from shapegrid.operators.skew import only_ids
+from shapegrid.operators.tiles import PairJob, Waves, compare_across, compare_within, in_bins, in_shared_bins
 from shapegrid.operators.topk import top_k
-from shapegrid.runtime import concurrently, log, materialize
+from shapegrid.runtime import Limits, log, materialize, release, write_and_free, write_and_read
 
 _NEAREST = "series_id bigint, nearest array<struct<distance: double, neighbor_id: bigint>>"
 _LISTED = Side(["series_id", "pivot_id"])
 _LIST_KEY = "array(xxhash64(pivot_id))"
+_ENLISTED_ROWS = 8192
 
 # Suspects are checked against growing shares of the collection, and most drop out after the first.
 _SIXTEENTHS = (0, 1, 4, 16)
@@ -48,35 +52,82 @@ class PivotLists:
         if self.lists < 1 or self.series_per_pivot < 2:
             raise ValueError("a series needs at least one list, and a pivot at least two series")
 
-    def neighbours(self, shapes: DataFrame, count: int, k: int, first_look: bool = False) -> DataFrame:
-        """The ``k`` nearest among the series that share a list, for each of ``count`` distinct series."""
+    def neighbours(self, shapes: DataFrame, length: int, count: int, k: int, first_look: bool = False) -> DataFrame:
+        """The ``k`` nearest among the series that share a list, for each of ``count`` distinct series. Stored."""
+        listed = self._enlist(shapes, shapes, length, count)
         # More bins than lists, so that a tile seldom holds two.
-        binned = in_bins(self._enlist(shapes, count), _LIST_KEY, count * self.lists, per_tile=32)
-        found = compare_within(binned, _LIST_KEY, _nearest_job(k, _LISTED), both_orders=True, first_look=first_look)
-        return _merged(found, k)
-
-    def _enlist(self, shapes: DataFrame, count: int) -> DataFrame:
-        """Each series once for each ``pivot_id`` among its nearest pivots.
+        binned = in_bins(_per_list(listed), _LIST_KEY, count * self.lists, per_tile=32)
+        waves, job = Waves.within(binned, count, first_look), _nearest_job(k, _LISTED)
+        compare = partial(compare_within, both_orders=True, first_look=first_look, tasks=waves.tasks)
+        nearest = _merged_in_turn((compare(binned.where(share), _LIST_KEY, job) for share in waves.shares), k)
+        release(listed)
+        return nearest
+
+    def recall(self, truth: DataFrame, shapes: DataFrame, length: int) -> float:
+        """The share of the neighbours in ``truth`` that are on a list with their series, and so would be found."""
+        due = truth.selectExpr("series_id", "explode(nearest.neighbor_id) AS neighbor_id")
+        ids = due.selectExpr("explode(array(series_id, neighbor_id)) AS series_id").distinct()
+        listed = self._enlist(only_ids(shapes, ids), shapes, length, ids.count())
+        mine = listed.select("series_id", "pivot_ids")
+        both = due.join(mine, "series_id").join(mine.toDF("neighbor_id", "other_ids"), "neighbor_id")
+        share = both.selectExpr("coalesce(avg(int(arrays_overlap(pivot_ids, other_ids))), 1D)").first()[0]
+        release(listed)
+        return share
+
+    def _enlist(self, some: DataFrame, shapes: DataFrame, length: int, count: int) -> DataFrame:
+        """``some`` of the ``shapes``, about ``count``, each with the ``pivot_ids`` of its nearest pivots.
 
         The pivots have pivots of their own, level above level. All series start on one list, and on
         each level down they move to the lists of the nearest pivots that share a list with them.
+        Levels that fit the broadcast budget are passed inside one scan, and any below those in tiles.
         """
-        listed = shapes.selectExpr("*", "0L AS pivot_id")
-        for is_pivot in reversed(list(self._levels(shapes))):
-            binned = in_shared_bins(listed, listed.where(is_pivot), _LIST_KEY, count)
-            nearest = _merged(compare_across(*binned, _LIST_KEY, _nearest_job(self.lists, _LISTED)), self.lists)
-            listed = materialize(shapes.join(nearest, "series_id"))
-            listed = listed.selectExpr("series_id", "points", "explode(nearest.neighbor_id) AS pivot_id")
+        levels = dict(reversed(list(self._levels(shapes))))
+        capacity = Limits.of(shapes.sparkSession).broadcast_bytes // (4 * length + 32)
+        held = [is_pivot for is_pivot, size in levels.items() if size <= capacity]
+        tiled = list(levels)[len(held) :]
+        if tiled:
+            some = some.where(f"NOT ({tiled[-1]})").union(shapes.where(tiled[-1]))
+        listed = self._enlist_in_scan(some, shapes, held) if held else some.selectExpr("*", "array(0L) AS pivot_ids")
+        job = _nearest_job(self.lists, _LISTED)
+        for is_pivot in tiled:
+            sides = in_shared_bins(_per_list(listed), _per_list(listed.where(is_pivot)), _LIST_KEY, count)
+            shares = Waves.of(shapes.sparkSession, count * self.lists, count).shares
+            found = (compare_across(*(side.where(share) for side in sides), _LIST_KEY, job) for share in shares)
+            above, nearest = listed, _merged_in_turn(found, self.lists)
+            pivot_ids = nearest.selectExpr("series_id", "nearest.neighbor_id AS pivot_ids")
+            listed = write_and_free(some.join(pivot_ids, "series_id"))
+            release(above, nearest)
+        return listed
+
+    def _enlist_in_scan(self, some: DataFrame, shapes: DataFrame, levels: list[str]) -> DataFrame:
+        tables = [shapes.where(is_pivot).toArrow() for is_pivot in levels]
+        shipped, lists = shapes.sparkSession.sparkContext.broadcast(tables), self.lists
+
+        def read(rows: pa.Table) -> Block:
+            return Block.read(rows, Side(), None, skip_flat=False)
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = [read(rows) for rows in shipped.value]
+            pivots, ids = PivotLevels(blocks, lists), blocks[-1].column("series_id")
+            for block in map(read, chunks(batches, _ENLISTED_ROWS)):
+                i, j = pivots.nearest(block)
+                starts = np.searchsorted(i, np.arange(len(block) + 1)).astype(np.int32)
+                added = {"pivot_ids": pa.ListArray.from_arrays(starts, ids[j])}
+                yield from with_columns(block.rows, added).to_batches()
+
+        schema = ", ".join([*fields(some, some.columns), "pivot_ids array<bigint>"])
+        listed = write_and_free(some.mapInArrow(task, schema))
+        shipped.unpersist()
         return listed
 
-    def _levels(self, shapes: DataFrame) -> Iterator[str]:
-        """The condition for being a pivot on each level, up to where every series would be on all lists."""
+    def _levels(self, shapes: DataFrame) -> Iterator[tuple[str, int]]:
+        """Each level's condition for being a pivot and its size, up to where every series would be on all lists."""
         conditions = []
         for seed in itertools.count(self.seed):
             conditions.append(in_sample(1 / self.series_per_pivot, seed))
-            if shapes.where(is_pivot := " AND ".join(conditions)).count() <= self.lists:
+            if (size := shapes.where(is_pivot := " AND ".join(conditions)).count()) <= self.lists:
                 return
-            yield is_pivot
+            yield is_pivot, size
 
 
 def knn_graph(
@@ -91,9 +142,9 @@ def knn_graph(
     """``series_id, rank, neighbor_id, distance``: about the ``k`` nearest others of each non-flat series.
 
     Distances are exact. Recall is measured on a sample of the series against an exact scan, and the
-    number of lists per series is doubled until it reaches ``recall``. By Hoeffding's inequality the
-    sample is large enough that, with the given ``confidence``, the true recall is at most ``margin``
-    lower. A series whose lists hold fewer than ``k`` others is searched exactly.
+    number of lists per series is raised until it reaches ``recall``; only then is the graph built. By
+    Hoeffding's inequality the sample is large enough that, with the given ``confidence``, the true recall
+    is at most ``margin`` lower. A series whose lists hold fewer than ``k`` others is searched exactly.
     """
     if not 0 <= recall <= 1:
         raise ValueError(f"recall must be in [0, 1], not {recall}")
@@ -101,18 +152,12 @@ def knn_graph(
     count = shapes.count()
     audit_size = -math.log(1 - confidence) / (2 * margin**2)
     audited = shapes.where(in_sample(audit_size / max(count, 1), pivots.seed - 1))
-    graph, truth = concurrently(
-        series.sparkSession,
-        [
-            lambda: materialize(pivots.neighbours(shapes, count, k)),
-            lambda: materialize(_exact_neighbours(audited, shapes, length, k)),
-        ],
-    )
-    while (reached := _recall(graph, truth)) < recall:
-        pivots = replace(pivots, lists=2 * pivots.lists)
-        graph = materialize(pivots.neighbours(shapes, count, k))
+    truth = write_and_read(_exact_neighbours(audited, shapes, length, k))
+    while (reached := pivots.recall(truth, shapes, length)) < recall:
+        pivots = replace(pivots, lists=pivots.lists + max(1, pivots.lists // 3))
     log.info("neighbour graph: recall %.3f on the audited series with %d lists per series", reached, pivots.lists)
 
+    graph = pivots.neighbours(shapes, length, count, k)
     full = graph.where(f"size(nearest) = {min(k, count - 1)}")
     if full.count() < count:
         full = full.union(_exact_neighbours(shapes.join(full, "series_id", "left_anti"), shapes, length, k))
@@ -134,7 +179,7 @@ def discords(
     the bar is then compared with more and more of the collection until it drops below or is exact.
     """
     _, shapes = _distinct_shapes(series, k)
-    listed = pivots.neighbours(shapes, shapes.count(), 1, first_look=True)
+    listed = pivots.neighbours(shapes, length, shapes.count(), 1, first_look=True)
     bounds = materialize(shapes.select("series_id").join(listed, "series_id", "left"))
     distance = F.expr("coalesce(nearest[0].distance, double('Infinity'))")
 
@@ -164,7 +209,11 @@ def discords(
 def _distinct_shapes(series: DataFrame, k: int) -> tuple[CopyGroups, DataFrame]:
     """The non-flat series with their points, but no more copies of one than can matter among ``k`` neighbours."""
     copies = CopyGroups.of(fingerprints(series, skip_flat=True))
-    return copies, materialize(points_once(series).join(copies.lowest(k + 1), "series_id", "left_semi"))
+    return copies, write_and_free(points_once(series).join(copies.lowest(k + 1), "series_id", "left_semi"))
+
+
+def _per_list(listed: DataFrame) -> DataFrame:
+    return listed.selectExpr("series_id", "points", "explode(pivot_ids) AS pivot_id")
 
 
 def _nearest_job(k: int, side: Side) -> PairJob:
@@ -187,14 +236,18 @@ def _merged(lists: DataFrame, k: int, every: DataFrame | None = None) -> DataFra
     return merged if every is None else every.select("series_id").join(merged, "series_id", "left")
 
 
+def _merged_in_turn(waves: Iterable[DataFrame], k: int) -> DataFrame:
+    """:func:`_merged`, stored, with each wave's shuffle files gone before the next wave starts."""
+    waves = iter(waves)
+    merged = write_and_free(_merged(next(waves), k))
+    for found in waves:
+        before, merged = merged, write_and_free(_merged(found.union(merged), k))
+        release(before)
+    return merged
+
+
 def _exact_neighbours(some: DataFrame, shapes: DataFrame, length: int, k: int) -> DataFrame:
     matches = scan_matches(shapes, some.withColumnRenamed("series_id", "query_id"), Criteria(length), k=k + 1)
     nearest = F.expr("sort_array(collect_list(struct(distance, series_id AS neighbor_id)))")
     ranked = top_k(matches.where("series_id != query_id"), k)
     return ranked.groupBy("query_id").agg(nearest).toDF("series_id", "nearest")
-
-
-def _recall(graph: DataFrame, truth: DataFrame) -> float:
-    due = truth.selectExpr("series_id", "size(nearest) AS due", "array_max(nearest.distance) AS radius")
-    hits = "coalesce(array_size(filter(nearest, other -> other.distance <= radius)), 0)"
-    return due.join(graph, "series_id", "left").selectExpr(f"coalesce(sum({hits}) / sum(due), 1D)").first()[0]

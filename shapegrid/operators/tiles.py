@@ -8,12 +8,13 @@ which it meets, so it is seen exactly once. A job reduces the open pairs of a ti
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,7 @@ BIN = ("band", "bin")
 
 _LEFT_ROWS_PER_STEP = 256
 _BINS_PER_TILE = 4
+_TILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,28 @@ class PairJob:
                     yield from rows.to_batches()
 
 
+@dataclass(frozen=True)
+class Waves:
+    """SQL conditions for ``shares`` of the bins, to be compared one after another in ``tasks`` tasks each."""
+
+    shares: list[str]
+    tasks: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, copies: int, series: int) -> Waves:
+        """Waves for ``copies`` rows made from ``series`` series, so that a shuffle holds about one copy of each."""
+        limits, cores = Limits.of(spark), spark.sparkContext.defaultParallelism
+        count = max(1, math.ceil(copies / max(series, limits.wave_rows)))
+        turns = copies // (count * cores * _TILES_PER_TASK * limits.tile_rows) + 1
+        return cls([f"pmod(xxhash64({', '.join(BIN)}), {count}) = {number}" for number in range(count)], turns * cores)
+
+    @classmethod
+    def within(cls, binned: DataFrame, series: int, first_look: bool = False) -> Waves:
+        """The waves for :func:`compare_within`, which copies a row once for each tile that it is in."""
+        tiles = "least(slices, 3)" if first_look else "slices"
+        return cls.of(binned.sparkSession, binned.selectExpr(f"sum({tiles})").first()[0] or 0, series)
+
+
 def match_schema(left: DataFrame, left_side: Side, right: DataFrame, right_side: Side, voting: bool) -> str:
     """The schema of :meth:`Comparison.matches`."""
     sides = [*fields(left, left_side.columns), *fields(right, right_side.columns, right_side.prefix)]
@@ -118,7 +142,7 @@ def with_fewer_slices(**sides: DataFrame) -> list[DataFrame]:
 
 
 def compare_within(
-    binned: DataFrame, keys: str, job: PairJob, both_orders: bool, first_look: bool = False
+    binned: DataFrame, keys: str, job: PairJob, both_orders: bool, first_look: bool = False, tasks: int | None = None
 ) -> DataFrame:
     """Run ``job`` on the pairs of different rows that meet.
 
@@ -132,6 +156,7 @@ def compare_within(
     def compare(block: Block, band: int, i: np.ndarray, j: np.ndarray) -> Iterator[pa.RecordBatch]:
         left, right = replace(block.take(i), side=job.left), block.take(j)
         meeting = _meeting(left, right, band)
+        i, j = (positions.astype(np.min_scalar_type(len(block))) for positions in (i, j))
         return job.run(left, right, lambda step: meeting(step) & in_order(i[step, None], j))
 
     def tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +175,10 @@ def compare_within(
     )
     paired = sliced.selectExpr("*", f"explode(sequence({partners})) AS partner")
     tiles = paired.selectExpr("*", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
-    return tiles.drop("slices", "partner").groupBy(*BIN, "low", "high").applyInArrow(tile, job.schema)
+    tiles = tiles.drop("slices", "partner")
+    if tasks:
+        tiles = tiles.repartition(tasks, *BIN, "low", "high")
+    return tiles.groupBy(*BIN, "low", "high").applyInArrow(tile, job.schema)
 
 
 def compare_across(left: DataFrame, right: DataFrame, keys: str, job: PairJob) -> DataFrame:
@@ -178,7 +206,10 @@ def compare_across(left: DataFrame, right: DataFrame, keys: str, job: PairJob) -
 
 
 def _meeting(left: Block, right: Block, band: int) -> Callable[[np.ndarray], np.ndarray]:
-    mine, theirs = (to_matrix(block.rows["meeting_keys"], np.int64) for block in (left, right))
+    # Keys are replaced by their ranks in the tile, which are narrow and so quicker to compare.
+    keys = np.vstack([to_matrix(block.rows["meeting_keys"], np.int64).reshape(-1, band + 1) for block in (left, right)])
+    ranks = np.array([np.unique(column, return_inverse=True)[1] for column in keys.T], np.min_scalar_type(len(keys)))
+    mine, theirs = np.split(ranks.T, [len(left)])
     return lambda step: first_meetings(mine[step], theirs, band)
 
 

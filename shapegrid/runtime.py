@@ -28,6 +28,9 @@ log = logging.getLogger("shapegrid")
 
 PARALLEL_JOBS = 8
 
+# Small row groups let a table of a few files be read by many tasks.
+_ROW_GROUP_BYTES = 4 << 20
+
 # The folders that this process made for intermediate results: by frame, and by enclosing scratch_scope.
 _scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
@@ -40,6 +43,7 @@ class Limits:
     broadcast_bytes: int
     tile_rows: int
     task_rows: int
+    wave_rows: int
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
@@ -47,6 +51,7 @@ class Limits:
             broadcast_bytes=int(spark.conf.get("spark.shapegrid.broadcastBytes", str(32 << 20))),
             tile_rows=int(spark.conf.get("spark.shapegrid.tileRows", "4096")),
             task_rows=int(spark.conf.get("spark.shapegrid.taskRows", "250000")),
+            wave_rows=int(spark.conf.get("spark.shapegrid.waveRows", "500000")),
         )
 
 
@@ -81,17 +86,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _note_scratch(stored, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
-def write_and_read(frame: DataFrame) -> DataFrame:
+def write_and_read(frame: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """:func:`materialize` for the state of a loop.
 
     A checkpoint inherits its plan's size estimate, which every pass of joins raises to a power until
     planning stalls on the arithmetic. A written table has its true size.
     """
     path = new_folder(frame.sparkSession, "state")
-    frame.write.parquet(path)
+    frame.write.options(**(options or {})).parquet(path)
     return _note_scratch(frame.sparkSession.read.schema(frame.schema).parquet(path), path)
 
 
+def write_and_free(frame: DataFrame) -> DataFrame:
+    """:func:`write_and_read`, after which Spark drops the frame's shuffle files rather than wait for its cleaner."""
+    with settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        return write_and_read(frame, {"parquet.block.size": _ROW_GROUP_BYTES})
+
+
 def release(*frames: DataFrame) -> None:
     """Delete the files behind results of :func:`materialize` or :func:`write_and_read`; other frames are ignored."""
     for frame in frames:
