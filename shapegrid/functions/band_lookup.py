@@ -81,6 +81,29 @@ class BandLookup:
         return keys * _MULTIPLIER
 
 
+def first_partners(
+    packing: PackedCells, earlier: list[list[int]], min_votes: int, keys: np.ndarray, words: np.ndarray
+) -> np.ndarray:
+    """Positions of the series that share their key, but no ``earlier`` band, with another that has ``min_votes``.
+
+    Series are lined up key by key, the most frequent first. Each is compared with the next, then
+    with the next but one, and so on, over the shrinking stretch whose keys reach that far.
+    """
+    _, key_no, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    order = np.argsort(key_no - sizes[key_no] * len(sizes))
+    key_no, words = key_no[order], words.take(order, axis=1)
+    cells, misses = packing.comparable(words), packing.model.spec.grids - min_votes
+    masks = np.array([packing.word_masks(band) for band in earlier], np.int64).reshape(-1, len(words), 1)
+    ends = np.searchsorted(-sizes[key_no], -np.arange(1, sizes.max()))
+    found = np.zeros(len(keys), bool)
+    for gap, end in enumerate(ends.tolist(), start=1):
+        i = np.flatnonzero(packing.count_misses(cells[:, : end - gap], cells[:, gap:end]) <= misses)
+        i = i[(key_no[i] == key_no[i + gap]) & ~(found[i] & found[i + gap])]
+        i = i[((words[:, i] ^ words[:, i + gap]) & masks).any(axis=1).all(axis=0)]
+        found[i] = found[i + gap] = True
+    return order[found]
+
+
 def partners_by_band(
     packing: PackedCells, bands: list[list[int]], min_votes: int, left: np.ndarray, right: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -60,9 +60,14 @@ class PackedCells:
         """SQL expressions that are all equal for two series exactly if their cells in ``grids`` are."""
         return [f"{name} & {mask}L" for name, mask in self._masks(grids).items()]
 
-    def differ_in(self, grids: Iterable[int], a: str, b: str) -> str:
-        """SQL for whether the rows aliased ``a`` and ``b`` have different cells in any of ``grids``."""
-        return " OR ".join(f"(({a}.{name} ^ {b}.{name}) & {mask}L) != 0" for name, mask in self._masks(grids).items())
+    def differ_in_first(self, count: str, bands: Iterable[Iterable[int]], a: str, b: str) -> str:
+        """SQL for whether the rows aliased ``a`` and ``b`` differ in each of the first ``count`` bands of grids.
+
+        It loops over the bands, since a term for each makes a method too long for the JVM to compile.
+        """
+        masks = ", ".join(f"array({', '.join(f'{mask}L' for mask in self.word_masks(band))})" for band in bands)
+        words = (f"(({a}.{name} ^ {b}.{name}) & masks[{word}]) != 0" for word, name in enumerate(self.columns))
+        return f"forall(slice(array({masks}), 1, {count}), masks -> {' OR '.join(words)})"
 
     def votes(self, a: str, b: str) -> str:
         """SQL for their votes. Any difference within a lane is carried into its top bit, and those are counted."""
@@ -79,6 +84,15 @@ class PackedCells:
             votes -= np.bitwise_count(((difference & rest) + rest | difference) & top)
         return votes
 
+    def comparable(self, words: np.ndarray) -> np.ndarray:
+        """The cells in the form that :meth:`count_misses` takes: a row per grid, or per word if a cell is one bit."""
+        return words.view(np.uint64) if self._bits == 1 else np.array(list(self.unpack(words)))
+
+    def count_misses(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """In how many grids :meth:`comparable` cells differ. The axes after the first are broadcast."""
+        differences = np.bitwise_count(a ^ b) if self._bits == 1 else (a != b).view(np.uint8)
+        return differences.sum(axis=0, dtype=np.min_scalar_type(self.model.spec.grids))
+
     def word_masks(self, grids: Iterable[int]) -> list[int]:
         """For each word, the bits that hold the cells of ``grids``."""
         masks = self._masks(grids)

@@ -1,7 +1,7 @@
 """Finding all pairs with enough votes when neither side is small.
 
 A pair with enough votes agrees completely in at least one *band* of grids, so series only need to
-meet those that share a band. Most share one merely by chance. A semi-join on packed cells, a few
+meet those that share a band. Most share one merely by chance. A pass over packed cells, a few
 bytes per series, therefore first finds who really has a partner in which band, and only those
 series' points are fetched and sent to the tiles.
 """
@@ -18,26 +18,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.functions.arrow import Columns, derive, to_matrix
+from shapegrid.functions.arrow import Columns, derive, fields, to_matrix
+from shapegrid.functions.band_lookup import first_partners
 from shapegrid.functions.blocks import Side
 from shapegrid.functions.numeric import znormalize
 from shapegrid.functions.packed_cells import PackedCells
 from shapegrid.model import GridModel
 from shapegrid.operators.crowds import PartnerTest, with_partner_in_crowd
 from shapegrid.operators.sketching import ID, points_once
+from shapegrid.operators.skew import crowded_keys, with_slices
 from shapegrid.operators.tiles import (
+    BIN,
     PairJob,
     compare_across,
     compare_within,
     in_bins,
     in_shared_bins,
+    per_band,
+    with_bins,
     with_fewer_slices,
 )
-from shapegrid.runtime import materialize
+from shapegrid.runtime import Limits, materialize, release, write_and_free
 
 # Shuffling and sorting one row of cells costs about as much as comparing this many pairs of them.
 _PAIRS_PER_SHUFFLED_ROW = 300
+# The same within one collection, whose cells are compared in NumPy.
+_PAIRS_PER_GROUPED_ROW = 600
 _MAX_BANDS = 64
+_BINS_PER_GROUP = 32
 
 
 @dataclass(frozen=True)
@@ -64,7 +72,27 @@ class Bands:
             return cls(model, min_votes, [np.concatenate(chosen).tolist() for chosen in choices])
 
         affordable = [r for r in range(1, min_votes + 1) if r == 1 or math.comb(misses + r, r) <= _MAX_BANDS]
-        return min(map(bands, affordable), key=lambda choice: band_cost * len(choice.grids) + rows * choice.chance)
+        return min(map(bands, affordable), key=lambda choice: choice.cost(rows, band_cost))
+
+    @classmethod
+    def for_self_join(cls, model: GridModel, min_votes: int, rows: int) -> Bands:
+        """:meth:`covering`, or if that is cheaper every choice of ``width`` grids within each of a few groups.
+
+        A pair that agrees in fewer than ``width`` grids of every group cannot have enough votes. For 9
+        votes of 15 this gives 13 bands of three grids, between 7 bands of two and 28 of three or four.
+        """
+        choices = [cls.covering(model, min_votes, rows, _PAIRS_PER_GROUPED_ROW)]
+        for width in range(2, min_votes + 1):
+            count, spare = divmod(min_votes - 1, width - 1)
+            groups = [group.tolist() for group in np.array_split(np.arange(model.spec.grids - spare), count)]
+            if 0 < sum(math.comb(len(group), width) for group in groups) <= _MAX_BANDS:
+                grids = [list(band) for group in groups for band in itertools.combinations(group, width)]
+                choices.append(cls(model, min_votes, grids))
+        return min(choices, key=lambda choice: choice.cost(rows, _PAIRS_PER_GROUPED_ROW))
+
+    def cost(self, rows: int, band_cost: int) -> float:
+        """The work for one of ``rows`` series, in meetings."""
+        return band_cost * len(self.grids) + rows * self.chance
 
     @property
     def chance(self) -> float:
@@ -78,18 +106,16 @@ class Bands:
         hashes = (f"xxhash64({', '.join([*within, *packing.cells_in(band)])})" for band in self.grids)
         return f"array({', '.join(hashes)})"
 
-    def with_partner(self, rows: DataFrame, others: DataFrame, slices: str, apart: Sequence[str] = ()) -> DataFrame:
+    def with_partner(self, rows: DataFrame, others: DataFrame, slices: str) -> DataFrame:
         """At least the binned rows whose band is the first in which they meet some partner among ``others``.
 
-        Rows that are equal in the ``apart`` columns are no partners. Bins of several ``slices`` skip
-        the join, which keeps its groups small, and are voted on in tiles.
+        Bins of several ``slices`` skip the join, which keeps its groups small, and are voted on in tiles.
         """
         packing = PackedCells(self.model)
         conditions = [
             "a.meeting_key = b.meeting_key AND a.band = b.band",
             f"{packing.votes('a', 'b')} >= {self.min_votes}",
-            " OR ".join(f"a.{name} != b.{name}" for name in apart) or "true",
-            *(f"a.band <= {n} OR {packing.differ_in(band, 'a', 'b')}" for n, band in enumerate(self.grids[:-1])),
+            packing.differ_in_first("a.band", self.grids, "a", "b"),
         ]
         mine, theirs = rows.where(f"{slices} = 1").alias("a"), others.where(f"{slices} = 1").alias("b")
         partnered = mine.join(
@@ -98,8 +124,28 @@ class Bands:
         crowds = rows.where(f"{slices} > 1"), others.where(f"{slices} > 1")
         if crowds[0].isEmpty():
             return partnered
-        test = PartnerTest(packing, self.min_votes, apart)
-        return partnered.unionByName(with_partner_in_crowd(*crowds, slices, test))
+        return partnered.unionByName(with_partner_in_crowd(*crowds, slices, PartnerTest(packing, self.min_votes)))
+
+    def with_partner_among(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """:meth:`with_partner` within one collection, as ``key``, cells and ``band``. The rows are shuffled once."""
+        packing, grids, min_votes = PackedCells(self.model), self.grids, self.min_votes
+        columns = [*key, *packing.columns, "band"]
+
+        def partnered(group: pa.Table) -> pa.Table:
+            words = np.array([group[name].to_numpy() for name in packing.columns])
+            earlier = grids[: group["band"][0].as_py()]
+            found = first_partners(packing, earlier, min_votes, group["meeting_key"].to_numpy(), words)
+            return group.select(columns).take(found)
+
+        plain = rows.where("slices = 1").selectExpr(*columns, "meeting_key", f"bin DIV {_BINS_PER_GROUP} AS bins")
+        found = plain.groupBy("band", "bins").applyInArrow(partnered, ", ".join(fields(rows, columns)))
+        crowd = rows.where("slices > 1")
+        if crowd.isEmpty():
+            return found
+        crowd = write_and_free(crowd)
+        in_crowd = with_partner_in_crowd(crowd, crowd, "slices", PartnerTest(packing, self.min_votes, key))
+        release(crowd)
+        return found.union(in_crowd.select(*columns))
 
 
 def cells_once(series: DataFrame, side: Side, model: GridModel, skip_flat: bool) -> DataFrame:
@@ -138,7 +184,7 @@ class Meetings:
         ``cells`` is as :func:`cells_once` makes it, and ``series`` supplies the points.
         """
         count = cells.count()
-        return cls.in_bands(cells, series, Bands.covering(model, min_votes, count), count, key, within)
+        return cls.in_bands(cells, series, Bands.for_self_join(model, min_votes, count), count, key, within)
 
     @classmethod
     def in_bands(
@@ -150,9 +196,17 @@ class Meetings:
         key: Sequence[str] = ID,
         within: Sequence[str] = (),
     ) -> Meetings:
-        binned = in_bins(cells, bands.keys(within), count)
-        (involved,) = with_fewer_slices(slices=bands.with_partner(binned, binned, "slices", apart=key))
-        return cls(binned, involved.join(points_once(series, key), list(key)), bands.keys(within))
+        keys, narrow = bands.keys(within), [*key, *PackedCells(bands.model).columns]
+        binned = in_bins(cells.select(*narrow), keys, count)
+        partnered = bands.with_partner_among(binned, key)
+        met = write_and_free(partnered.groupBy(*narrow).agg(F.expr("collect_set(band) AS bands")))
+        size = met.count()
+        stored = write_and_free(cells.join(met, narrow).join(points_once(series, key), list(key)))
+        release(met)
+        # Far fewer rows are left, so they get bins of their own rather than a tile for every few.
+        involved = with_bins(per_band(stored, keys).where("array_contains(bands, band)").drop("bands"), size)
+        crowded = crowded_keys(involved, BIN, Limits.of(cells.sparkSession).tile_rows)
+        return cls(binned, with_slices(involved, crowded, BIN), keys)
 
     def compare(self, job: PairJob, both_orders: bool, first_look: bool = False) -> DataFrame:
         return compare_within(self.involved, self.keys, job, both_orders, first_look)

@@ -74,7 +74,7 @@ def _components(meetings: Meetings, criteria: Criteria) -> DataFrame:
     job = criteria.job(reduce, _LINKS, Side(), Side())
     links = meetings.compare(job, both_orders=False, first_look=True)
     found = connected_components(links).toDF("series_id", "component")
-    if meetings.binned.where("slices > 2").isEmpty():
+    if meetings.involved.where("slices > 2").isEmpty():
         return found
     crowd = meetings.involved.where("slices > 2").join(found, "series_id", "left")
     crowd = materialize(crowd.withColumn("component", F.coalesce("component", "series_id")))

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 
+from shapegrid.functions.blocks import Side
+from shapegrid.model import GridModel, GridSpec
 from shapegrid.operators import neighbours
+from shapegrid.operators.banding import Bands, Meetings, cells_once
 from shapegrid.operators.neighbours import PivotLists
+from shapegrid.operators.search import Criteria
+from tests.brute_force import normalize
 from tests.frames import rows, series_frame, walks
 from tests.patching import forbidden, replaced
 
@@ -41,3 +48,30 @@ def test_pivots_beyond_the_broadcast_budget_give_the_same_lists(spark, budget):
         for session in (spark, session_with(spark, broadcastBytes=budget, waveRows=1))
     )
     assert in_scan.count() == 600 and rows(in_scan) == rows(in_tiles)
+
+
+@pytest.mark.parametrize("size", [100, 10**6, 10**7, 10**9])
+def test_the_bands_of_a_self_join_lose_no_pair(size):
+    for min_votes in range(1, 16):
+        bands = [set(band) for band in Bands.for_self_join(GridModel.unfitted(GridSpec(8)), min_votes, size).grids]
+        choices = map(set, itertools.combinations(range(15), min_votes))
+        assert all(any(band <= agreeing for band in bands) for agreeing in choices)
+
+
+def test_millions_of_series_meet_in_few_bands_and_send_points_only_where_they_first_meet_a_partner(spark):
+    points = (np.repeat(walks(30), 10, axis=0) + 0.1 * walks(300, seed=1)).astype(np.float32).astype(float)
+    model, series = GridModel.unfitted(GridSpec(96, cell_width=4.0)), series_frame(spark, points)
+    cells = cells_once(series, Side(), model, skip_flat=False)
+    bands = Bands(model, 9, Bands.for_self_join(GridModel.unfitted(GridSpec(96)), 9, 10**7).grids)
+    assert len(bands.grids) == 13
+
+    codes = model.cell_codes(model.buckets(normalize(points)))
+    same = codes[:, :, None] == codes[:, None]
+    i, j = np.nonzero((same.sum(axis=0) >= 9) & ~np.eye(len(points), dtype=bool))
+    first = np.argmax([same[band].all(axis=0)[i, j] for band in bands.grids], axis=0)
+    meetings = Meetings.in_bands(cells, series, bands, len(points))
+    assert sorted(rows(meetings.involved.select("series_id", "band"))) == sorted(set(zip(i, first, strict=True)))
+
+    job = Criteria(96, model, 9).matching(cells, Side(), cells, Side(prefix="other_"))
+    pairs = meetings.compare(job, both_orders=True).select("series_id", "other_series_id")
+    assert len(set(first)) > 7 and sorted(rows(pairs)) == list(zip(i, j, strict=True))
