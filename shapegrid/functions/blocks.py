@@ -90,8 +90,11 @@ class Block:
         """The series at the given ascending positions."""
         if len(positions) == len(self):
             return self
-        buckets = None if self.buckets is None else self.buckets[positions]
-        return Block(self.side, self.rows.take(positions), self.z[positions], self.flat[positions], buckets)
+        unbroken = len(positions) and (np.diff(positions) == 1).all()
+        chosen = slice(int(positions[0]), int(positions[-1]) + 1) if unbroken else positions
+        rows = self.rows[chosen] if unbroken else self.rows.take(positions)
+        buckets = None if self.buckets is None else self.buckets[chosen]
+        return Block(self.side, rows, self.z[chosen], self.flat[chosen], buckets)
 
     def column(self, name: str) -> np.ndarray:
         return self.rows[name].to_numpy()
@@ -127,6 +130,9 @@ class Comparison:
     def within(self, mask: np.ndarray, radius: float) -> np.ndarray:
         """The pairs of ``mask`` whose rounded distance is at most ``radius``."""
         inside = np.zeros_like(mask)
+        if _is_dense(mask):
+            farthest = (radius + _ROUNDING_STEP) ** 2 + rough_error(self.left.z.shape[1], np.float32)
+            mask = mask & (squared_distances_to(self.left.z, self.right.coarse) <= farthest)
         if _is_dense(mask):
             error = rough_error(self.left.z.shape[1])
             inside = mask & (self.rough_squares < max(radius - _ROUNDING_STEP, 0.0) ** 2 - error)

@@ -12,6 +12,7 @@ import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from shapegrid.operators.skew import crowded_keys, with_slices
 from shapegrid.operators.tiles import (
     BIN,
     PairJob,
+    Waves,
     compare_across,
     compare_within,
     in_bins,
@@ -168,6 +170,7 @@ class Meetings:
     binned: DataFrame
     involved: DataFrame
     keys: str
+    count: int
 
     @classmethod
     def by_votes(
@@ -206,10 +209,16 @@ class Meetings:
         # Far fewer rows are left, so they get bins of their own rather than a tile for every few.
         involved = with_bins(per_band(stored, keys).where("array_contains(bands, band)").drop("bands"), size)
         crowded = crowded_keys(involved, BIN, Limits.of(cells.sparkSession).tile_rows)
-        return cls(binned, with_slices(involved, crowded, BIN), keys)
+        return cls(binned, with_slices(involved, crowded, BIN), keys, count)
 
     def compare(self, job: PairJob, both_orders: bool, first_look: bool = False) -> DataFrame:
-        return compare_within(self.involved, self.keys, job, both_orders, first_look)
+        """:func:`compare_within`, in stored waves if the tiles take more copies of points than there are series."""
+        waves = Waves.within(self.involved, self.count, first_look)
+        found = [
+            compare_within(self.involved.where(share), self.keys, job, both_orders, first_look, waves.tasks)
+            for share in waves.shares
+        ]
+        return found[0] if len(found) == 1 else reduce(DataFrame.union, map(write_and_free, found))
 
 
 def compare_voted_across(left: DataFrame, right: DataFrame, job: PairJob, min_votes: int) -> DataFrame:

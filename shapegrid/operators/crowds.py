@@ -10,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from shapegrid.functions.blocks import votes_between
 from shapegrid.functions.packed_cells import PackedCells
 from shapegrid.operators.tiles import BIN, with_shared_slices
 from shapegrid.runtime import release, write_and_read
 
-_OTHERS_PER_STEP = 256
+_OTHERS_PER_STEP = 1024
+_ROWS_PER_STEP = 32
+# Cells are far narrower than points, so a tile takes this many times the rows, and fewer copies are shuffled.
+_TILE_SCALE = 8
 
 
 @dataclass(frozen=True)
@@ -31,16 +33,19 @@ class PartnerTest:
         names = ["meeting_key", *self.apart, *self.packing.columns]
         a, b = ({name: np.asarray(side.field(name)) for name in names} for side in (mine, theirs))
         cells_a, cells_b = (
-            np.array(list(self.packing.unpack([side[name] for name in self.packing.columns]))) for side in (a, b)
+            self.packing.comparable(np.array([side[name] for name in self.packing.columns])) for side in (a, b)
         )
-        found = np.zeros(len(mine), bool)
+        found, misses = np.zeros(len(mine), bool), self.packing.model.spec.grids - self.min_votes
         for start in range(0, len(theirs), _OTHERS_PER_STEP):
-            i, j = np.flatnonzero(~found), slice(start, start + _OTHERS_PER_STEP)
-            partners = votes_between(cells_a[:, i], cells_b[:, j]) >= self.min_votes
-            partners &= a["meeting_key"][i, None] == b["meeting_key"][j]
-            if self.apart:
-                partners &= np.logical_or.reduce([a[name][i, None] != b[name][j] for name in self.apart])
-            found[i] = partners.any(axis=1)
+            looking, j = np.flatnonzero(~found), slice(start, start + _OTHERS_PER_STEP)
+            for i in np.array_split(looking, len(looking) // _ROWS_PER_STEP + 1):
+                partners = self.packing.count_misses(cells_a.take(i, axis=1)[:, :, None], cells_b[:, None, j]) <= misses
+                hit = partners.any(axis=1)
+                i, partners = i[hit], partners[hit]
+                partners &= a["meeting_key"][i, None] == b["meeting_key"][j]
+                if self.apart:
+                    partners &= np.logical_or.reduce([a[name][i, None] != b[name][j] for name in self.apart])
+                found[i] = partners.any(axis=1)
         return found
 
 
@@ -72,6 +77,7 @@ def _ask(rows: DataFrame, others: DataFrame, test: PartnerTest) -> DataFrame:
         partnered = test(mine["row"].combine_chunks(), theirs["row"].combine_chunks())
         return pa.table({"row": mine["row"], "partnered": partnered})
 
-    left, right = with_shared_slices(*(side.selectExpr(*BIN, "struct(*) AS row") for side in (rows, others)))
+    sides = (side.selectExpr(*BIN, "struct(*) AS row") for side in (rows, others))
+    left, right = with_shared_slices(*sides, scale=_TILE_SCALE)
     schema = StructType([left.schema["row"], StructField("partnered", BooleanType())])
     return tiled(left, "left", "right").cogroup(tiled(right, "right", "left")).applyInArrow(tile, schema)

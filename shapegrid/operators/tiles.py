@@ -64,6 +64,9 @@ class PairJob:
             mask = open_pairs(step) if open_pairs else np.ones((len(step), len(right)), dtype=bool)
             met = np.flatnonzero(mask.any(axis=0))
             if len(met):
+                # An unbroken stretch of rows is taken without copying them.
+                if 2 * len(met) > met[-1] - met[0]:
+                    met = np.arange(met[0], met[-1] + 1)
                 mask = mask if len(met) == len(right) else mask.take(met, axis=1)
                 for rows in self.reduce(Comparison(left.take(step), right.take(met), mask, self.model, self.reach)):
                     yield from rows.to_batches()
@@ -123,11 +126,14 @@ def in_shared_bins(left: DataFrame, right: DataFrame, keys: str, count: int) ->
     return with_shared_slices(*(with_bins(per_band(side, keys), count) for side in (left, right)))
 
 
-def with_shared_slices(left: DataFrame, right: DataFrame) -> list[DataFrame]:
-    """Tell the rows of two frames in the same bins their bin's ``left_slices`` and ``right_slices``."""
+def with_shared_slices(left: DataFrame, right: DataFrame, scale: int = 1) -> list[DataFrame]:
+    """Tell the rows of two frames in the same bins their bin's ``left_slices`` and ``right_slices``.
+
+    A slice holds ``scale`` times the usual number of rows.
+    """
     sliced = [left, right]
     for side, name in ((left, "left_slices"), (right, "right_slices")):
-        crowded = crowded_keys(side, BIN, Limits.of(side.sparkSession).tile_rows, name)
+        crowded = crowded_keys(side, BIN, scale * Limits.of(side.sparkSession).tile_rows, name)
         sliced = [with_slices(rows, crowded, BIN, name) for rows in sliced]
     return sliced
 

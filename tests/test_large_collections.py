@@ -5,13 +5,16 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from shapegrid.functions.blocks import Side
+from shapegrid.functions.packed_cells import PackedCells
 from shapegrid.model import GridModel, GridSpec
-from shapegrid.operators import neighbours
+from shapegrid.operators import banding, neighbours, selfjoin
 from shapegrid.operators.banding import Bands, Meetings, cells_once
+from shapegrid.operators.crowds import PartnerTest
 from shapegrid.operators.neighbours import PivotLists
 from shapegrid.operators.search import Criteria
 from tests.brute_force import normalize
@@ -75,3 +78,29 @@ def test_millions_of_series_meet_in_few_bands_and_send_points_only_where_they_fi
     job = Criteria(96, model, 9).matching(cells, Side(), cells, Side(prefix="other_"))
     pairs = meetings.compare(job, both_orders=True).select("series_id", "other_series_id")
     assert len(set(first)) > 7 and sorted(rows(pairs)) == list(zip(i, j, strict=True))
+
+
+def test_a_crowd_votes_on_whole_words_of_planes_rather_than_plane_by_plane():
+    packing = PackedCells(GridModel.unfitted(GridSpec(96, 200, grid_dim=1, grid_size=2)))
+    sides = np.random.default_rng(0).integers(0, 2, (1100, 200))
+    ids = np.arange(len(sides))
+    crowd = pa.StructArray.from_arrays([ids, ids % 2, *packing.words(sides)], ["id", "meeting_key", *packing.columns])
+    with forbidden(packing, "unpack"):
+        found = PartnerTest(packing, 122, apart=["id"])(crowd, crowd)
+    votes = sides @ sides.T + (1 - sides) @ (1 - sides).T
+    partners = (votes >= 122) & (ids[:, None] != ids) & (ids[:, None] % 2 == ids % 2)
+    assert 0.2 < found.mean() < 0.8 and (found == partners.any(axis=1)).all()
+
+
+def test_a_crowd_of_correlated_series_is_compared_in_waves_that_lose_no_pair(spark):
+    points = np.repeat(walks(2), 150, axis=0) + np.random.default_rng(0).normal(0, 0.3, (300, 96))
+    session, sizes, compare = session_with(spark, waveRows=1500, tileRows=100), [], banding.compare_within
+
+    def counted(binned, *arguments):
+        sizes.append(binned.count())
+        return compare(binned, *arguments)
+
+    with replaced(banding, "compare_within", counted):
+        in_waves = rows(selfjoin.correlated_pairs(series_frame(session, points), 96, 0.99))
+    assert max(sizes) < sum(sizes) and len(in_waves) > 1000
+    assert in_waves == rows(selfjoin.correlated_pairs(series_frame(spark, points), 96, 0.99))
