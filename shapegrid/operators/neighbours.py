discord_series: stop rescanning the collection for small subsets

Symptom: discord_series read 5.24 million rows in 73 stages for a table of 253,750 series.
Evidence: Eleven full scans of the stored shapes each served a subset: five for the pivots, three for the suspects' points (85 MB of shuffle each) and three for shares that add up to one pass.
Fix: Read each subset once: count the pivot levels in one scan and collect them in another, keep the suspects' points between rounds, and cut the shares along files so that the others are skipped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1350 -> 1023 s, shuffle 5.51 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 4.73 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 12615 -> 11819 s, shuffle 38.68 -> 13.41 GB, spill 0.00 -> 0.00 GB, read 77.21 -> 31.12 GB, longest task 96 -> 131 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 1278 -> 1124 s, shuffle 5.51 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 4.73 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.functions.arrow import chunks, fields, with_columns
@@ -35,6 +35,8 @@ _NEAREST = "series_id bigint, nearest array<struct<distance: double, neighbor_id
 _LISTED = Side(["series_id", "pivot_id"])
 _LIST_KEY = "array(xxhash64(pivot_id))"
 _ENLISTED_ROWS = 8192
+# With 256 series per pivot, this many levels cover four billion series.
+_LEVELS_PER_SCAN = 4
 
 # Suspects are checked against growing shares of the collection, and most drop out after the first.
 _SIXTEENTHS = (0, 1, 4, 16)
@@ -100,7 +102,9 @@ class PivotLists:
         return listed
 
     def _enlist_in_scan(self, some: DataFrame, shapes: DataFrame, levels: list[str]) -> DataFrame:
-        tables = [shapes.where(is_pivot).toArrow() for is_pivot in levels]
+        flags = {f"on_level_{number}": F.expr(is_pivot) for number, is_pivot in enumerate(levels)}
+        lowest = shapes.where(levels[-1]).withColumns(flags).toArrow()
+        tables = [lowest.select(shapes.columns).filter(lowest[flag]) for flag in flags]
         shipped, lists = shapes.sparkSession.sparkContext.broadcast(tables), self.lists
 
         def read(rows: pa.Table) -> Block:
@@ -122,12 +126,13 @@ class PivotLists:
 
     def _levels(self, shapes: DataFrame) -> Iterator[tuple[str, int]]:
         """Each level's condition for being a pivot and its size, up to where every series would be on all lists."""
-        conditions = []
-        for seed in itertools.count(self.seed):
-            conditions.append(in_sample(1 / self.series_per_pivot, seed))
-            if (size := shapes.where(is_pivot := " AND ".join(conditions)).count()) <= self.lists:
-                return
-            yield is_pivot, size
+        draws = (in_sample(1 / self.series_per_pivot, seed) for seed in itertools.count(self.seed))
+        for conditions in itertools.batched(itertools.accumulate(draws, "{} AND {}".format), _LEVELS_PER_SCAN):
+            sizes = shapes.where(conditions[0]).selectExpr(*map("count_if({})".format, conditions)).first()
+            for is_pivot, size in zip(conditions, sizes, strict=True):
+                if size <= self.lists:
+                    return
+                yield is_pivot, size
 
 
 def knn_graph(
@@ -193,19 +198,37 @@ def discords(
         bar, last_id = leaders[-1]
         clears = (distance > bar) | ((distance == bar) & (F.col("series_id") < last_id))
         suspects = bounds.where(clears).join(F.broadcast(measured), "series_id", "left_anti")
-        for start, end in itertools.pairwise(_SIXTEENTHS):
-            if suspects.isEmpty():
-                break
-            share = shapes.where(f"pmod(xxhash64(series_id), {_SIXTEENTHS[-1]}) BETWEEN {start} AND {end - 1}")
-            offers = _exact_neighbours(shapes.join(suspects, "series_id", "left_semi"), share, length, 1)
-            suspects = materialize(_merged(suspects.dropna().union(offers), 1, every=suspects).where(clears))
-        measured = measured.union(suspects.dropna())
+        if not suspects.isEmpty():
+            measured = measured.union(_confirmed(suspects, clears, shapes, length))
     top = farthest(measured, k).selectExpr("series_id", "inline(nearest)")
     in_order = top.agg(F.expr("sort_array(collect_list(struct(-distance, series_id, neighbor_id, distance))) AS top"))
     ranked = in_order.selectExpr("posexplode(top) AS (pos, one)")
     return ranked.selectExpr("pos + 1 AS rank", "one.series_id", "one.neighbor_id", "one.distance")
 
 
+def _confirmed(suspects: DataFrame, clears: Column, shapes: DataFrame, length: int) -> DataFrame:
+    """The suspects whose exact ``nearest`` still ``clears`` the bar. Their points are fetched only once."""
+    suspects = write_and_read(suspects.join(only_ids(shapes, suspects), "series_id"))
+    for share in _growing_shares(shapes):
+        if suspects.isEmpty():
+            break
+        offers = suspects.drop("points").dropna().union(_exact_neighbours(suspects, share, length, 1))
+        before, suspects = suspects, materialize(_merged(offers, 1, every=suspects).where(clears))
+        release(before)
+    return suspects.drop("points").dropna()
+
+
+def _growing_shares(shapes: DataFrame) -> list[DataFrame]:
+    """The stored ``shapes`` in shares of whole files, so that all shares together read them once.
+
+    Series are dealt to the files by a hash of their id, which makes each share a fair sample.
+    """
+    names = sorted(path.rpartition("/")[2] for path in shapes.inputFiles())
+    cuts = sorted({math.ceil(len(names) * part / _SIXTEENTHS[-1]) for part in _SIXTEENTHS})
+    file_name = shapes.metadataColumn("_metadata")["file_name"]
+    return [shapes.where(file_name.isin(names[start:end])) for start, end in itertools.pairwise(cuts)]
+
+
 def _distinct_shapes(series: DataFrame, k: int) -> tuple[CopyGroups, DataFrame]:
     """The non-flat series with their points, but no more copies of one than can matter among ``k`` neighbours."""
     copies = CopyGroups.of(fingerprints(series, skip_flat=True))
@@ -230,10 +253,10 @@ def _nearest_job(k: int, side: Side) -> PairJob:
 
 
 def _merged(lists: DataFrame, k: int, every: DataFrame | None = None) -> DataFrame:
-    """One list per series from the few that its tiles gave. The series of ``every`` stay even without one."""
+    """One list per series from the few that its tiles gave. The rows of ``every`` stay even without one."""
     nearest = f"slice(sort_array(array_distinct(flatten(collect_list(nearest)))), 1, {k}) AS nearest"
     merged = lists.repartition("series_id").groupBy("series_id").agg(F.expr(nearest))
-    return merged if every is None else every.select("series_id").join(merged, "series_id", "left")
+    return merged if every is None else every.drop("nearest").join(merged, "series_id", "left")
 
 
 def _merged_in_turn(waves: Iterable[DataFrame], k: int) -> DataFrame:
