@@ -4,39 +4,61 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.index.stored import GridIndex
 from shapegrid.operators.sketching import to_postings, with_buckets
 from shapegrid.operators.topk import with_unmatched
-from shapegrid.runtime import concurrently, release, timed, write_and_read
+from shapegrid.runtime import concurrently, log, release, timed, write_and_read
 
 
 def probe_batches(
     index: GridIndex, queries: DataFrame, by: str, threshold: float, k: int = 10
 ) -> tuple[DataFrame, dict[str, float]]:
-    """:meth:`GridIndex.probe` once for each value, null included, of the usable queries' column ``by``.
+    """:meth:`GridIndex.probe` with one batch for each value, null included, of the usable queries' column ``by``.
 
     The rows also hold that value, and ``batch_postings``, the number of postings in the batch's cells.
-    A query without matches has one row of rank 0. Batches run side by side, and the seconds that each
-    took are logged and returned.
+    A query without matches has one row of rank 0.
+
+    Batches look up their own cells side by side. Their candidates lie all over the series, so one scan fetches
+    those of all batches. The seconds of each batch, for its lookup and that shared step, are logged and returned.
     """
-    seconds: dict[str, float] = {}
+    lookups: dict[str, float] = {}
+    shared: dict[str, float] = {}
     queries = write_and_read(queries)
+    numbered = _numbered(queries, by)
+
+    def in_batch(value: object) -> Column:
+        return F.col("batch").eqNullSafe(F.lit(value).cast(queries.schema[by].dataType))
 
-    def answer(value: object, postings: int) -> DataFrame:
-        label = F.lit(value).cast(queries.schema[by].dataType)
-        batch = queries.where(F.col(by).eqNullSafe(label))
-        with timed(f"batch {value}", seconds):
-            ranked = index.probe(batch, threshold, k).select("query_id", "rank", "series_id", "votes", "distance")
-            read = F.lit(postings).cast("bigint")
-            return write_and_read(with_unmatched(ranked, batch).withColumns({by: label, "batch_postings": read}))
+    def look_up(value: object) -> DataFrame:
+        with timed(f"lookup of batch {value}", lookups):
+            batch = numbered.where(in_batch(value)).where("asked_id IS NOT NULL")
+            return write_and_read(index.candidates(batch, threshold))
 
     batches = _postings_per_batch(index, queries, by).collect() or [(None, 0)]
-    answers = concurrently(queries.sparkSession, [partial(answer, *batch) for batch in batches])
-    release(queries)
-    return reduce(DataFrame.union, answers), seconds
+    found = concurrently(queries.sparkSession, [partial(look_up, value) for value, _ in batches])
+    with timed("measuring", shared):
+        ranked = write_and_read(index.probe(numbered, threshold, k, candidates=reduce(DataFrame.union, found)))
+        matches = with_unmatched(ranked, numbered).join(numbered, "query_id")
+        read = F.coalesce(*(F.when(in_batch(value), postings) for value, postings in batches)).cast("bigint")
+        named = matches.withColumns({"query_id": F.col("asked_id"), by: F.col("batch"), "batch_postings": read})
+        columns = dict.fromkeys(["query_id", "rank", "series_id", "votes", "distance", by, "batch_postings"])
+        answers = write_and_read(named.select(*columns))
+    release(queries, numbered, ranked, *found)
+
+    seconds = {f"batch {value}": lookups[f"lookup of batch {value}"] + shared["measuring"] for value, _ in batches}
+    for batch, elapsed in seconds.items():
+        log.info("%s took %.2f s", batch, elapsed)
+    return answers, seconds
+
+
+def _numbered(queries: DataFrame, by: str) -> DataFrame:
+    """Each query of each ``batch`` once, stored under a new ``query_id``, since batches may share an ``asked_id``."""
+    asked = queries.select(F.col(by).alias("batch"), F.col("query_id").alias("asked_id"), "points")
+    once = asked.dropDuplicates(["batch", "asked_id"])
+    return write_and_read(once.withColumn("query_id", F.monotonically_increasing_id()))
 
 
 def _postings_per_batch(index: GridIndex, queries: DataFrame, by: str) -> DataFrame:

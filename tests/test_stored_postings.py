@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from contextlib import suppress
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,12 +18,14 @@ from shapegrid.index.building import build_index
 from shapegrid.index.maintenance import append, optimize, refit
 from shapegrid.index.stored import GridIndex
 from shapegrid.model import GridSpec
+from shapegrid.operators import voting
 from shapegrid.operators.fitting import fit
 from shapegrid.plans import files, files_sql, probing
 from shapegrid.sources import store
 from shapegrid.sources.java_records import DamagedRecord, decode_record
 from tests import brute_force as brute
 from tests.frames import queries_frame, rows, series_frame, walks
+from tests.patching import replaced
 from tests.plans import fixed_plans, metric, scans_of
 from tests.sql_check import run_sql
 
@@ -108,6 +111,29 @@ def test_every_batch_is_timed_and_no_queries_give_no_rows(spark, data_dir, tmp_p
     assert probe_batches(GridIndex.open(spark, f"{tmp_path}/index"), none, "batch", 0.2)[0].collect() == []
 
 
+def test_batches_look_up_their_own_cells_and_share_one_scan_of_the_series(spark, tmp_path):
+    index = build_index(series_frame(spark, POINTS[:300]), str(tmp_path), GridSpec(96))
+    queries = queries_frame(spark, POINTS[:6]).selectExpr("*", "query_id % 3 AS batch")
+    lookups, fetches = mock.Mock(wraps=voting.collisions), mock.Mock(wraps=voting.only_ids)
+    with replaced(voting, "collisions", lookups), replaced(voting, "only_ids", fetches):
+        probe_batches(index, queries, "batch", 0.2)
+    assert (lookups.call_count, fetches.call_count) == (3, 1)
+
+
+def test_batches_stay_apart_with_null_labels_and_null_or_repeated_ids(spark, tmp_path):
+    index = build_index(series_frame(spark, POINTS[:300]), str(tmp_path), GridSpec(96))
+    asked = [(1, 10, "a"), (1, 10, "a"), (1, 20, None), (2, 5000, None), (None, 30, "a"), (3, 10, "a"), (4, 20, None)]
+    queries = spark.createDataFrame(
+        [(query_id, POINTS[n].tolist(), batch) for query_id, n, batch in asked],
+        "query_id bigint, points array<float>, batch string",
+    )
+    in_a, in_null = (index.postings_for(queries.where(f"batch <=> {batch}")).count() for batch in ("'a'", "NULL"))
+    expected = [(1, 1, 10, 15, 0.0, "a", in_a), (None, 0, None, None, None, "a", in_a)]
+    expected += [(1, 1, 20, 15, 0.0, None, in_null), (2, 0, None, None, None, None, in_null)]
+    expected += [(3, 1, 10, 15, 0.0, "a", in_a), (4, 1, 20, 15, 0.0, None, in_null)]
+    assert rows(probe_batches(index, queries, "batch", 1.0)[0]) == sorted(expected, key=repr)
+
+
 def agreeing(pairs):
     """The points of each id whose rows of the right length all agree."""
     variants = defaultdict(dict)
