@@ -40,7 +40,8 @@ def probe_batches(
     batches = _postings_per_batch(index, queries, by).collect() or [(None, 0)]
     found = concurrently(queries.sparkSession, [partial(look_up, value) for value, _ in batches])
     with timed("measuring", shared):
-        ranked = write_and_read(index.probe(numbered, threshold, k, candidates=reduce(DataFrame.union, found)))
+        pairs = reduce(DataFrame.union, found)
+        ranked = write_and_read(index.probe(numbered, threshold, k, candidates=pairs, store_distances=True))
         matches = with_unmatched(ranked, numbered).join(numbered, "query_id")
         read = F.coalesce(*(F.when(in_batch(value), postings) for value, postings in batches)).cast("bigint")
         named = matches.withColumns({"query_id": F.col("asked_id"), by: F.col("batch"), "batch_postings": read})

@@ -93,15 +93,17 @@ class GridIndex:
         carry: Sequence[str] = (),
         collection: DataFrame | None = None,
         candidates: DataFrame | None = None,
+        store_distances: bool = False,
     ) -> DataFrame:
         """:meth:`search` by way of the postings, with the candidates' points taken from any raw ``collection``.
 
         That defaults to the indexed series. Candidates that it lacks drop out before ranking.
         A caller that has already looked up the queries' :meth:`candidates` can pass them in.
+        ``store_distances`` is as in :func:`~shapegrid.operators.voting.refine`.
         """
         series = self.series() if collection is None else collection
         pairs = self.candidates(queries, threshold) if candidates is None else candidates
-        return voting.refine(pairs, series, queries, self.model.spec.length, k, carry)
+        return voting.refine(pairs, series, queries, self.model.spec.length, k, carry, store_distances)
 
     def candidates(self, queries: DataFrame, threshold: float) -> DataFrame:
         """``query_id, series_id, votes`` for usable queries. Of optimised postings, only their cells are read."""

@@ -186,14 +186,22 @@ def with_distance(pairs: DataFrame, left: str, right: str, keep: Sequence[str])
 
 
 def refine(
-    pairs: DataFrame, series: DataFrame, queries: DataFrame, length: int, k: int = 10, carry: Sequence[str] = ()
+    pairs: DataFrame,
+    series: DataFrame,
+    queries: DataFrame,
+    length: int,
+    k: int = 10,
+    carry: Sequence[str] = (),
+    store_distances: bool = False,
 ) -> DataFrame:
     """Rank candidate pairs by exact distance and keep each query's ``k`` nearest.
 
     ``series`` may be raw: only the candidates' rows are screened, and a candidate that it lacks or holds
     only in unusable or conflicting rows drops out. ``carry`` may name ``points`` and ``query_points``.
+    ``store_distances`` writes the measured pairs first, so that no task sorts for both the join and the ranks.
     """
-    return top_k(measure(materialize(pairs), series, queries, length, carry), k)
+    measured = measure(materialize(pairs), series, queries, length, carry)
+    return top_k(materialize(measured) if store_distances else measured, k)
 
 
 def measure(

@@ -120,6 +120,17 @@ def test_batches_look_up_their_own_cells_and_share_one_scan_of_the_series(spark,
     assert (lookups.call_count, fetches.call_count) == (3, 1)
 
 
+def test_batches_are_ranked_apart_from_the_join_that_fetches_their_points(spark, tmp_path):
+    index = build_index(series_frame(spark, POINTS[:300]), str(tmp_path), GridSpec(96))
+    queries = queries_frame(spark, POINTS[:6]).selectExpr("*", "query_id % 3 AS batch")
+    ranking = mock.Mock(wraps=voting.top_k)
+    with replaced(voting, "top_k", ranking):
+        answers, _ = probe_batches(index, queries, "batch", 0.2)
+    assert "Join" not in ranking.call_args.args[0]._jdf.queryExecution().optimizedPlan().toString()
+    columns = ["query_id", "rank", "series_id", "votes", "distance"]
+    assert rows(answers.select(*columns)) == rows(index.probe(queries, 0.2).select(*columns))
+
+
 def test_batches_stay_apart_with_null_labels_and_null_or_repeated_ids(spark, tmp_path):
     index = build_index(series_frame(spark, POINTS[:300]), str(tmp_path), GridSpec(96))
     asked = [(1, 10, "a"), (1, 10, "a"), (1, 20, None), (2, 5000, None), (None, 30, "a"), (3, 10, "a"), (4, 20, None)]
